@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -23,6 +24,9 @@ CURRENT_PRINT_ERA = "2020+"
 # Models are tested on the cards whose id ends in one of these characters, and learn from the others.
 HELD_OUT_ENDINGS = ("0", "1", "2")
 
+# Fragments of this length are short enough to be shared by terms and long enough to be rare in texts.
+_FRAGMENT = 4
+
 
 def whole_stat(stat: ColumnOrName) -> Column:
     """Power or toughness as a whole number, else null.
@@ -38,12 +42,19 @@ def whole_stat(stat: ColumnOrName) -> Column:
 
 
 def matched_terms(text: ColumnOrName, terms: Sequence[str]) -> Column:
-    """The terms that occur in a text in any case, also inside other words or terms."""
-    vocabulary = constant(
-        [{"term": term, "needle": term.lower()} for term in terms], "array<struct<term:string,needle:string>>"
+    """The terms that occur in a text in any case, also inside other words or terms; none for a null text.
+
+    Terms that share a fragment are only searched for in the texts that hold that fragment.
+    """
+    groups = constant(
+        _by_shared_fragment(terms), "array<struct<fragment:string,members:array<struct<term:string,needle:string>>>>"
     )
-    found = bind(F.lower(text), lambda lowered: F.filter(vocabulary, lambda it: lowered.contains(it["needle"])))
-    return found["term"]
+
+    def found_in(lowered: Column) -> Column:
+        candidates = F.filter(groups, lambda group: lowered.contains(group["fragment"]))["members"]
+        return F.filter(F.flatten(candidates), lambda candidate: lowered.contains(candidate["needle"]))
+
+    return bind(F.lower(text), found_in)["term"]
 
 
 def keyword_points(text: ColumnOrName, terms: Sequence[str]) -> Column:
@@ -117,3 +128,17 @@ def print_era(print_date: ColumnOrName) -> Column:
 def is_held_out(card_id: ColumnOrName) -> Column:
     """The column ``held_out``. It depends on the id alone, so a card never changes sides between runs."""
     return F.right(card_id, F.lit(1)).isin(*HELD_OUT_ENDINGS).alias("held_out")
+
+
+def _by_shared_fragment(terms: Sequence[str]) -> list[dict]:
+    """Group terms under that fragment of theirs which occurs in the most other terms."""
+
+    def fragments(needle: str) -> set[str]:
+        return {needle[start : start + _FRAGMENT] for start in range(max(len(needle) - _FRAGMENT, 0) + 1)}
+
+    popularity = Counter(fragment for term in terms for fragment in fragments(term.lower()))
+    groups = defaultdict(list)
+    for term in terms:
+        shared = max(sorted(fragments(term.lower())), key=popularity.get)
+        groups[shared].append({"term": term, "needle": term.lower()})
+    return [{"fragment": fragment, "members": members} for fragment, members in groups.items()]

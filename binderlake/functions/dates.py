@@ -15,15 +15,22 @@ RELEASE_DATE_KEYS = ("date", "value", "text", "original")
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
-_ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-
 
 def lenient_date(text: ColumnOrName, pattern: str | None = None) -> Column:
     """The calendar day written exactly ``yyyy-MM-dd``, or in ``pattern``; null for any other text."""
     text = as_column(text)
     if pattern is not None:
         return F.try_to_date(text, pattern)
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    # The cast also takes padding, short fields, a trailing time and year 0. Checking a few places rules
+    # those out several times faster than a pattern would.
+    is_shaped = (
+        (F.octet_length(text) == 10)
+        & (F.substring(text, 5, 1) == "-")
+        & (F.substring(text, 8, 1) == "-")
+        & F.substring(text, 10, 1).between("0", "9")
+        & (text >= "0001")
+    )
+    return F.when(is_shaped, text.try_cast("date"))
 
 
 def release_date_text(raw: ColumnOrName) -> Column:

@@ -10,49 +10,29 @@ from binderlake.functions.core import ColumnOrName, bind
 # Matches every JSON object and lets the parser skip what is inside it.
 ANY_OBJECT = "struct<_unread:string>"
 
-_STRICT_JSON = {"columnNameOfCorruptRecord": "damaged", "allowSingleQuotes": "false"}
 
+def parse_document(body: str, data_type: str) -> Column:
+    """The named column as a struct of ``data_type``; null unless the whole text is one object of that type."""
+    return F.expr(_document_sql(body, data_type))
 
-def parse_document(body: ColumnOrName, data_type: str) -> Column:
-    """The body as a struct of ``data_type``; null unless the whole body is one object of that type.
 
-    ``from_json`` alone ignores whatever follows the first value and keeps the readable part of a
-    document that was cut off. Parsing the body inside a frame exposes both: the frame only closes
-    cleanly around exactly one complete value.
-    """
-    framed = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    parsed = F.from_json(framed, f"values array<{data_type}>, closed boolean, damaged string", _STRICT_JSON)
-
-    def only_value(frame: Column) -> Column:
-        intact = frame["closed"] & frame["damaged"].isNull() & (F.size(frame["values"]) == 1)
-        return F.when(intact, frame["values"][0])
-
-    return bind(parsed, only_value)
-
-
-def raw_entries(body: ColumnOrName) -> Column:
-    """A document's ``data`` as a map of variants in written order; null for an unreadable document.
-
-    A variant cannot hold an object that repeats a key. Such a value is kept as text, so that it
-    does not take the rest of its document with it.
-    """
-    whole = parse_document(body, "struct<data:map<string,variant>>")["data"]
-    one_by_one = F.transform_values(
-        parse_document(body, "struct<data:map<string,string>>")["data"],
-        lambda _, text: F.coalesce(F.try_parse_json(text), text.cast("variant")),
-    )
-    return F.coalesce(whole, one_by_one)
+def raw_entries(body: str) -> Column:
+    """A document's ``data`` as a map of variants in written order; null for an unreadable document."""
+    return F.expr(_raw_entries_sql(body))
 
 
-def typed_entries(body: ColumnOrName, value_type: str) -> Column:
+def typed_entries(body: str, value_type: str) -> Column:
     """Like :func:`raw_entries`, with values of ``value_type``. A mistyped part is null on its own.
 
     A well-typed document is read in one pass that skips all undeclared keys. Only the others pay
     for the slower reading through variants.
     """
-    well_typed = parse_document(body, f"struct<data:map<string,{value_type}>>")["data"]
-    mistyped = F.transform_values(raw_entries(body), lambda _, value: F.try_variant_get(value, "$", value_type))
-    return F.coalesce(well_typed, mistyped)
+    return F.expr(
+        f"""coalesce(
+            {_entries_sql(body, value_type)},
+            transform_values({_raw_entries_sql(body)}, (key, value) -> try_variant_get(value, '$', '{value_type}'))
+        )"""
+    )
 
 
 def json_shape(value: ColumnOrName) -> Column:
@@ -68,3 +48,29 @@ def json_shape(value: ColumnOrName) -> Column:
         )
 
     return bind(F.schema_of_variant(value), name)
+
+
+def _document_sql(body: str, data_type: str) -> str:
+    # from_json alone ignores whatever follows the first value, and keeps the readable part of a document
+    # that was cut off. A frame exposes both, as it only closes cleanly around exactly one complete value.
+    return f"""transform(
+        array(from_json(
+            concat('{{"items":[', `{body}`, '],"closed":true}}'),
+            'items array<{data_type}>, closed boolean, damaged string',
+            map('columnNameOfCorruptRecord', 'damaged', 'allowSingleQuotes', 'false')
+        )),
+        frame -> IF(frame.closed AND frame.damaged IS NULL AND size(frame.items) = 1, frame.items[0], NULL)
+    )[0]"""
+
+
+def _entries_sql(body: str, value_type: str) -> str:
+    return f"{_document_sql(body, f'struct<data:map<string,{value_type}>>')}.data"
+
+
+def _raw_entries_sql(body: str) -> str:
+    # A variant cannot hold an object that repeats a key. Such a value is kept as text, so that it does
+    # not take the rest of its document with it.
+    return f"""coalesce(
+        {_entries_sql(body, "variant")},
+        transform_values({_entries_sql(body, "string")}, (key, text) -> coalesce(try_parse_json(text), text::variant))
+    )"""

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binderlake.functions.core import any_of
 from binderlake.functions.dates import lenient_date
 from binderlake.functions.documents import raw_entries, typed_entries
 from binderlake.functions.money import mean_across, round_cents
+from binderlake.operators.selection import with_computed
 
 # The stores whose quotes are averaged, in the order in which they are added up.
 STORES = ("cardmarket", "tcgplayer", "manapool", "cardkingdom")
@@ -62,13 +62,9 @@ def current(delivered: DataFrame, *totals: Column) -> DataFrame:
 
 def flatten_quotes(payloads: DataFrame, stores: Sequence[str] = STORES) -> DataFrame:
     """One row for each quote: ``uuid, store, path, date, quote``. An empty series leaves a row of nulls."""
-    every_series = [
-        F.struct(F.lit(store).alias("store"), F.lit(path).alias("path"), series_of(store, path).alias("series"))
-        for store in stores
-        for path in PATHS
-    ]
+    every_series = ", ".join(f"('{store}', '{path}', paper.{store}.{path} AS series)" for store in stores for path in PATHS)
     return (
-        payloads.select("uuid", F.inline(F.array(*every_series)))
+        payloads.selectExpr("uuid", f"inline(array({every_series})) AS (store, path, series)")
         .filter(F.col("series").isNotNull())
         .select("uuid", "store", "path", F.explode_outer("series").alias("date", "quote"))
     )
@@ -76,23 +72,21 @@ def flatten_quotes(payloads: DataFrame, stores: Sequence[str] = STORES) -> DataF
 
 def flag_foil_mode(payloads: DataFrame, stores: Sequence[str] = STORES) -> DataFrame:
     """Add ``is_foil_price``: true if no store lists a normal price, not even a null one."""
-    has_normal = any_of(F.size(_or_empty(series_of(store, NORMAL_PATH))) > 0 for store in stores)
-    return payloads.withColumn("is_foil_price", ~has_normal)
+    no_normal = " AND ".join(f"coalesce(size(paper.{store}.{NORMAL_PATH}), 0) < 1" for store in stores)
+    return payloads.withColumn("is_foil_price", F.expr(no_normal))
 
 
 def chosen_path(store: str) -> Column:
-    """The path that counts for a store. A preferred foil series hides the other even if it is empty."""
+    """The path of a store's :func:`chosen_series`."""
     preferred, fallback = FOIL_PATHS
-    return (
-        F.when(~F.col("is_foil_price"), NORMAL_PATH)
-        .when(series_of(store, preferred).isNotNull(), preferred)
-        .otherwise(fallback)
-    )
+    foil_path = f"nvl2(paper.{store}.{preferred}, '{preferred}', '{fallback}')"
+    return F.expr(f"IF(is_foil_price, {foil_path}, '{NORMAL_PATH}')")
 
 
 def chosen_series(store: str) -> Column:
-    """The series at a store's :func:`chosen_path`; empty rather than null."""
-    return _or_empty(F.coalesce(*(F.when(chosen_path(store) == path, series_of(store, path)) for path in PATHS)))
+    """The series that counts for a store, never null. A preferred foil series hides the other even if empty."""
+    foil = ", ".join(f"paper.{store}.{path}" for path in FOIL_PATHS)
+    return F.expr(f"coalesce(IF(is_foil_price, coalesce({foil}), paper.{store}.{NORMAL_PATH}), map())")
 
 
 def select_price_series(payloads: DataFrame, stores: Sequence[str] = STORES) -> DataFrame:
@@ -111,24 +105,22 @@ def quote_dates(stores: Sequence[str] = STORES) -> Column:
     return F.array_distinct(F.concat(*map(F.map_keys, stores)))
 
 
-def align_store_quotes(series: DataFrame, stores: Sequence[str] = STORES, *, keep_empty: bool = False) -> DataFrame:
-    """One row for each ``date`` text in any store's series, each store's column holding its quote or null.
-
-    Other columns are repeated. With ``keep_empty``, a row without dates remains with a null date.
-    """
-    first, *others = stores
-    days = F.transform_values(first, lambda _, quote: F.struct(quote.alias(first)))
-    for count, store in enumerate(others, start=1):
-        days = _add_store(days, stores[:count], store)
-    explode = F.explode_outer if keep_empty else F.explode
+def align_store_quotes(series: DataFrame, stores: Sequence[str] = STORES) -> DataFrame:
+    """One row for each ``date`` text in any store's series, each store's column holding its quote or null."""
+    days, fields = _zip_series(stores, "quotes")
     kept = [column for column in series.columns if column not in stores]
-    return series.select(*kept, explode(days).alias("date", "quotes")).select(*kept, "date", "quotes.*")
+    quotes = (F.col(field).alias(store) for store, field in zip(stores, fields))
+    return series.select(*kept, F.explode(F.expr(days)).alias("date", "quotes")).select(*kept, "date", *quotes)
+
 
+def daily_prices(series: DataFrame, stores: Sequence[str] = STORES) -> DataFrame:
+    """:func:`align_store_quotes` with each day's ``price``."""
+    return with_mean_price(align_store_quotes(series, stores), stores)
 
-def daily_prices(series: DataFrame, stores: Sequence[str] = STORES, *, keep_empty: bool = False) -> DataFrame:
-    """:func:`align_store_quotes` with ``price``: the mean of the day's quotes, to the cent."""
-    aligned = align_store_quotes(series, stores, keep_empty=keep_empty)
-    return aligned.withColumn("price", mean_across(stores)).withColumn("price", round_cents("price"))
+
+def with_mean_price(quotes: DataFrame, stores: Sequence[str] = STORES) -> DataFrame:
+    """Add ``price``: the mean of the quotes in the stores' columns, to the cent; null without a quote."""
+    return with_computed(quotes.withColumn("price", mean_across(stores)), "price", round_cents("price"))
 
 
 def day_counts(documents: DataFrame, stores: Sequence[str] = STORES) -> DataFrame:
@@ -144,25 +136,30 @@ def current_prices(documents: DataFrame, stores: Sequence[str] = STORES) -> Data
     Returns ``uuid, file_id, is_foil_price, price_date, price, priced_days``. A payload without such a
     day has 0 ``priced_days``. Payloads are summarized where they are parsed, so no quote is shuffled.
     """
-    days = daily_prices(select_price_series(paper_payloads(documents, stores), stores), stores, keep_empty=True)
-    summaries = (
-        days.withColumn("date", F.when(F.col("price").isNotNull(), lenient_date("date")))
-        .groupBy(*_DELIVERY, "is_foil_price")
-        .agg(
-            F.max("date").alias("price_date"),
-            F.max_by("price", "date").alias("price"),
-            F.count("date").alias("priced_days"),
-        )
+    quoted = (F.expr(f"map_keys(map_filter({store}, (day, quote) -> quote <> double('NaN')))") for store in stores)
+    real_days = F.filter(F.array_distinct(F.concat(*quoted)), lambda day: lenient_date(day).isNotNull())
+    last_days = (
+        select_price_series(paper_payloads(documents, stores), stores)
+        .withColumn("days", real_days)
+        .withColumn("last_day", F.array_max("days"))
+        .withColumns({store: F.try_element_at(store, "last_day") for store in stores})
+    )
+    summaries = with_mean_price(last_days, stores).select(
+        *_DELIVERY,
+        "is_foil_price",
+        F.col("last_day").cast("date").alias("price_date"),
+        "price",
+        F.size("days").cast("long").alias("priced_days"),
     )
     return current(summaries)
 
 
-def _or_empty(series: Column) -> Column:
-    return F.coalesce(series, F.create_map().cast(SERIES_TYPE))
-
-
-def _add_store(days: Column, aligned: Sequence[str], store: str) -> Column:
-    def widen(_: Column, quotes: Column, quote: Column) -> Column:
-        return F.struct(*(quotes[name].alias(name) for name in aligned), quote.alias(store))
-
-    return F.map_zip_with(days, store, widen)
+def _zip_series(stores: Sequence[str], field: str) -> tuple[str, list[str]]:
+    """SQL that merges series by date, halves at a time, and where each store's quote ends up in ``field``."""
+    if len(stores) == 1:
+        return stores[0], [field]
+    half = len(stores) // 2
+    front, front_fields = _zip_series(stores[:half], f"{field}.front")
+    back, back_fields = _zip_series(stores[half:], f"{field}.back")
+    merged = f"map_zip_with({front}, {back}, (day, front, back) -> named_struct('front', front, 'back', back))"
+    return merged, front_fields + back_fields

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from binderlake.functions.cards import has_type
@@ -18,6 +18,15 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.filter, (F.col(column).isNotNull() for column in columns), rows)
 
 
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value on which later steps may filter.
+
+    Spark moves a filter below a projection by repeating the projected expression at each mention.
+    It cannot move one below a generator, so passing the value through one has it computed only once.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def filter_by_type(cards: DataFrame, word: str = "creature") -> DataFrame:
     """Cards whose ``types`` hold a whole word, in any case."""
     return cards.filter(has_type("types", word))

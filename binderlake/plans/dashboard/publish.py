@@ -17,10 +17,14 @@ from binderlake.sources.store import TableStore
 from binderlake.sources.tables import Source, open_tables
 
 
-def write_dashboard(spark: SparkSession, warehouse: Source, output: str) -> TableStore:
+def write_dashboard(
+    spark: SparkSession, warehouse: Source, output: str, keyword_terms: DataFrame | None = None
+) -> TableStore:
     """Compute all data sets from one state of the warehouse and replace those in ``output`` together."""
     store = TableStore(spark, output)
     tables = open_tables(spark, warehouse)
+    if keyword_terms is not None:
+        tables = {name: tables[name] for name in WAREHOUSE_TABLES} | {"keyword_terms": keyword_terms}
     # Scoring texts and finding latest prices are the costly steps, and several data sets share each.
     shared = {"scores": charts.era_scores(tables), "priced": charts.price_by_characteristic(spark, tables)}
     scores, priced = run_together(spark, lambda name: materialize(shared[name], name), shared).values()
@@ -53,11 +57,7 @@ def run_day(
     """The one call for a daily scheduler: refresh the warehouse and, if that succeeds, the dashboard."""
     require_settings(catalog=catalog, prices=prices, warehouse=warehouse, output=output)
     Refresh(spark, catalog, prices, warehouse, run_id=run_id).run()
-    loaded = TableStore(spark, warehouse)
-    tables = {name: loaded[name] for name in WAREHOUSE_TABLES}
-    if keyword_terms is not None:
-        tables["keyword_terms"] = keyword_terms
-    return write_dashboard(spark, tables, output)
+    return write_dashboard(spark, warehouse, output, keyword_terms)
 
 
 def publish_dashboard(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -22,10 +22,13 @@ _SKETCH_BITS = 14
 def quotes_against_stored_price(spark: SparkSession, source: Source) -> DataFrame:
     """Every usable quote beside the stored price that was in force on its day, however old that is."""
     tables = open_tables(spark, source)
-    quotes = usable_quotes(tables["quote_feed"]).select("quote_id", F.col("uuid").alias("card_id"), "date", "price")
-    in_force = price_in_force(quotes, tables["card_price"])
+    feed = tables["quote_feed"]
+    quotes = usable_quotes(feed).select("quote_id", F.col("uuid").alias("card_id"), "date", "price").distinct()
+    # A few days too many do no harm, and finding them takes only two columns of the feed.
+    days = feed.select(F.col("uuid").alias("card_id"), F.col("quote_date").try_cast("date").alias("date"))
+    in_force = price_in_force(days, tables["card_price"])
     ratio = F.when(F.col("stored_price") > 0, F.col("price") / F.col("stored_price"))
-    return lookup_join(quotes.distinct(), in_force, ["card_id", "date"], spread_by=["quote_id"], keys_like=quotes).select(
+    return lookup_join(quotes, in_force, ["card_id", "date"], spread_by=["quote_id"], keys_like=days).select(
         "quote_id",
         F.col("card_id").alias("uuid"),
         F.col("date").alias("quote_date"),

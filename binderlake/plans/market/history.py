@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from binderlake.functions.core import add_up
 from binderlake.functions.money import cents, from_cents
-from binderlake.operators.selection import top_per_group
+from binderlake.operators.selection import top_per_group, with_computed
 from binderlake.operators.series import card_days, first_price, last_price, price_per_day
 from binderlake.operators.volatility import card_weeks, with_price_stats, with_week
 from binderlake.sources.tables import Source, open_tables, read_table
@@ -57,20 +58,24 @@ def weekly_top_movers(spark: SparkSession, source: Source, *, k: int = TOP_MOVER
 def price_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """The days on which a card costs more than twice, or less than half, its median of the last two weeks."""
     before = card_days().rangeBetween(-SPIKE_HISTORY_DAYS, -1)
-    today, history, days = F.col("cents"), F.col("history"), F.size("history")
-    middle = (F.get(history, F.shiftright(days - 1, 1)) + F.get(history, F.shiftright(days, 1))) / 2
-    direction = F.when(today > middle * SPIKE_FACTOR, "up").when(today * SPIKE_FACTOR < middle, "down")
-    return (
+    today, median, days = F.col("cents"), F.col("median"), F.size("history")
+    middle_two = (F.get("history", F.shiftright(place, 1)) for place in (days - 1, days))
+    direction = F.when(today > median * SPIKE_FACTOR, "up").when(today * SPIKE_FACTOR < median, "down")
+    histories = (
         price_per_day(read_table(spark, source, "card_price"))
         .withColumn("cents", cents("price"))
         .withColumn("history", F.sort_array(F.collect_list(today).over(before)))
-        .filter((days >= MIN_SPIKE_HISTORY_DAYS) & (middle > 0) & direction.isNotNull())
+        .withColumn("history_days", days)
+    )
+    return (
+        with_computed(histories, "median", F.when(days >= MIN_SPIKE_HISTORY_DAYS, add_up(middle_two) / 2))
+        .filter((median > 0) & direction.isNotNull())
         .select(
             "card_id",
             "date",
             "price",
-            from_cents(middle, "decimal(9,3)").alias("baseline"),
-            days.alias("history_days"),
+            from_cents(median, "decimal(9,3)").alias("baseline"),
+            "history_days",
             direction.alias("direction"),
         )
     )

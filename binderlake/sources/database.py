@@ -8,8 +8,7 @@ from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from binderlake.schemas import CARD_TABLES, MAX_LENGTHS, REQUIRED_COLUMNS, TABLES, WAREHOUSE_TABLES
 from binderlake.session import require_settings
@@ -26,24 +25,15 @@ _ID_BOUNDS = "123456789abcdef"
 class Database:
     """A database that executors read and write in parallel. Column names are quoted and lower-case.
 
-    ``text_type`` is the database's type for text of any length. ``options`` go to Spark's JDBC
-    source; ``numPartitions`` among them limits the number of connections.
+    ``options`` go to Spark's JDBC source; ``numPartitions`` among them limits the number of connections.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str | None,
-        user: str | None,
-        password: str | None,
-        *,
-        text_type: str = "TEXT",
-        **options: str,
-    ):
+    def __init__(self, spark: SparkSession, url: str | None, user: str | None, password: str | None, **options: str):
         connection = dict(zip(CONNECTION_SETTINGS, (url, user, password)))
         require_settings(**connection)
         self.spark = spark
-        self._text_type = text_type
+        self._spark_sql = spark._jvm.org.apache.spark.sql
+        self._dialect = self._spark_sql.jdbc.JdbcDialects.get(url)
         self._options = {"numPartitions": "16", "fetchsize": "10000", **options, **connection}
 
     @classmethod
@@ -115,13 +105,12 @@ class Database:
         Tasks commit one by one, and a task whose executor is lost after its commit is run again.
         So rows only move on if the database holds exactly as many as Spark sent.
         """
-        staging, sent = f"staging_{uuid4().hex}", Observation()
+        staging, sent = f"staging_{uuid4().hex}", rows.count()
         try:
-            writer = rows.observe(sent, F.count("*").alias("rows")).write.format("jdbc")
-            writer.options(**self._options, dbtable=staging, batchsize=batch_rows).save()
+            rows.write.format("jdbc").options(**self._options, dbtable=staging, batchsize=batch_rows).save()
             (arrived,) = self.query(f'SELECT COUNT(*) AS "arrived" FROM {staging}').first()
-            if arrived != sent.get["rows"]:
-                raise RuntimeError(f"Sent {sent.get['rows']} rows but {arrived} arrived; nothing was stored.")
+            if arrived != sent:
+                raise RuntimeError(f"Sent {sent} rows but {arrived} arrived; nothing was stored.")
             yield staging, arrived
         finally:
             if staging in self:
@@ -130,12 +119,9 @@ class Database:
     @contextmanager
     def _transaction(self) -> Iterator:
         # Spark's connection factory also finds JDBC libraries that were added with --jars or --packages.
-        jvm = self.spark._jvm
-        spark_sql = jvm.org.apache.spark.sql
-        options = spark_sql.execution.datasources.jdbc.JDBCOptions(
-            jvm.PythonUtils.toScalaMap(self._options | {"dbtable": "card"})
-        )
-        connection = spark_sql.jdbc.JdbcDialects.get(options.url()).createConnectionFactory(options).apply(-1)
+        settings = self.spark._jvm.PythonUtils.toScalaMap(self._options | {"dbtable": "card"})
+        options = self._spark_sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connection = self._dialect.createConnectionFactory(options).apply(-1)
         try:
             connection.setAutoCommit(False)
             yield connection
@@ -146,8 +132,10 @@ class Database:
 
     def _column_definition(self, table: str, column: str) -> str:
         kind = TABLES[table][column]
-        if kind == "string":
-            kind = f"VARCHAR({MAX_LENGTHS[column]})" if column in MAX_LENGTHS else self._text_type
+        if column in MAX_LENGTHS:
+            kind = f"VARCHAR({MAX_LENGTHS[column]})"
+        elif kind == "string":
+            kind = "TEXT" if self._options["url"].startswith("jdbc:postgresql:") else "CLOB"
         words = [f'"{column}"', kind.upper()]
         if column in REQUIRED_COLUMNS:
             words.append("NOT NULL")

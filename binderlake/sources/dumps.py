@@ -6,50 +6,55 @@ documents in those three columns. ``file_id`` is a document's place in the dump.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from binderlake.schemas import schema_of
 from binderlake.session import run_together
-from binderlake.sources.folders import Folder
-from binderlake.sources.scratch import scratch_path
+from binderlake.sources.folders import Folder, arrow_uri
+from binderlake.sources.scratch import materialize, scratch_path
+from binderlake.sources.splitting import PIECE_BYTES, split_document
 
 ARCHIVE_SUFFIX = ".parquet"
 
-# A numbered file carries its place in its name: 17.json, prices_17.json or prices_17.json.gz.
-_FILE_NUMBER = r"(?:^|[/_.])(-?[0-9]{1,19})\.json[^/]*$"
-_WHOLE_JSON_FILES = {"wholetext": "true", "pathGlobFilter": "*.{json,json.gz,json.bz2}"}
+# A numbered file carries its place in its name, like 17.json or prices_17.json.
+_FILE_NUMBER = r"[/_.](-?[0-9]+)\.json$"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The documents of an archive, a folder of JSON files or a single JSON file.
 
     If all files are numbered, and differently, the numbers are their ids. Otherwise they are
-    counted from 1 in the order of their paths.
+    counted from 1 in the order of their paths. A dump that is one file of more than ``piece_bytes``
+    is read as a run of documents of about that size, so that no task has to hold it whole.
     """
     path = str(path).rstrip("/")
     if path.endswith(ARCHIVE_SUFFIX):
         return spark.read.schema(schema_of("catalog_files")).parquet(path)
-    files = spark.read.format("text").options(**_WHOLE_JSON_FILES).load(path)
-    paths = sorted(files.inputFiles())
-    numbers = {int(match[1]) for file in paths if (match := re.search(_FILE_NUMBER, file))}
-    if len(numbers) == len(paths):
-        return _as_documents(files, _file_number().alias("file_id"))
-    places = spark.createDataFrame(enumerate(paths, start=1), "file_id bigint, file string")
-    named = _as_documents(files, F.input_file_name().alias("file"))
-    return places.join(named, "file").drop("file")
+    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(path, pathGlobFilter="*.json")
+    count, numbers, size, first, received_at = files.agg(
+        F.count("*"), F.count_distinct(_file_number()), F.sum("length"), F.min("path"), F.min("modificationTime")
+    ).first()
+    if count == 1 and size > piece_bytes:
+        pieces = split_document(spark, arrow_uri(first), size, piece_bytes)
+        return pieces.select("file_id", F.lit(received_at).alias("received_at"), "body")
+    if numbers == count:
+        return _as_documents(files.withColumn("file_id", _file_number()))
+    places = files.select("path", F.row_number().over(Window.orderBy("path")).cast("long").alias("file_id"))
+    return _as_documents(files.join(materialize(places, "file-order"), "path"))
 
 
 def stream_documents(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """The numbered JSON files that arrive in a folder, as a stream. Each must appear whole."""
-    files = spark.readStream.format("text").options(**_WHOLE_JSON_FILES, **options).load(str(folder))
-    unnumbered = F.raise_error(F.concat(F.lit("A streamed file needs a number: "), F.col("_metadata.file_name")))
-    return _as_documents(files, F.coalesce(_file_number(), unnumbered).alias("file_id"))
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    files = reader.load(str(folder), pathGlobFilter="*.json", **options)
+    unnumbered = F.raise_error(F.concat(F.lit("A streamed file needs a number: "), F.col("path")))
+    return _as_documents(files.withColumn("file_id", F.coalesce(_file_number(), unnumbered)))
 
 
 def unpack_documents(documents: DataFrame, folder: str) -> None:
@@ -60,10 +65,10 @@ def unpack_documents(documents: DataFrame, folder: str) -> None:
     """
     destination = Folder(documents.sparkSession, folder)
     destination.create()
-    uri = re.sub(r"^s3a:", "s3:", destination.uri)
+    uri = arrow_uri(destination.qualified_path)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = arrow_fs.FileSystem.from_uri(uri)
+        files, path = FileSystem.from_uri(uri)
         for batch in batches:
             for file_id, body in zip(batch["file_id"], batch["body"]):
                 with files.open_output_stream(f"{path}/{file_id}.json") as file:
@@ -88,9 +93,8 @@ def json_folders(spark: SparkSession, data_dir: str, *dumps: str) -> list[str]:
 
 
 def _file_number() -> Column:
-    return F.regexp_extract("_metadata.file_name", _FILE_NUMBER, 1).try_cast("bigint")
+    return F.regexp_extract("path", _FILE_NUMBER, 1).try_cast("bigint")
 
 
-def _as_documents(files: DataFrame, identity: Column) -> DataFrame:
-    received_at = F.col("_metadata.file_modification_time").alias("received_at")
-    return files.select(identity, received_at, F.col("value").alias("body"))
+def _as_documents(files: DataFrame) -> DataFrame:
+    return files.selectExpr("file_id", "modificationTime AS received_at", "string(content) AS body")

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def arrow_uri(qualified_path: str) -> str:
+    """A path as Spark reports it, as the URI by which Arrow opens it inside a task."""
+    scheme, _, rest = qualified_path.partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+
+
 class Folder:
     """A folder, reached through the session's Hadoop settings and credentials."""
 
@@ -16,7 +23,7 @@ class Folder:
         self._files = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
-    def uri(self) -> str:
+    def qualified_path(self) -> str:
         """The path with its scheme, so that it means the same outside Spark."""
         return self._files.makeQualified(self._locate()).toString()
 

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from binderlake.functions.core import add_up, any_of
-from binderlake.functions.money import count_present, mean_across, round_cents
+from binderlake.functions.core import add_up
+from binderlake.functions.money import count_present
 from binderlake.functions.text import fill_default
-from binderlake.operators.prices import FOIL_PATHS, NORMAL_PATH, PATHS, STORES
+from binderlake.operators.prices import FOIL_PATHS, NORMAL_PATH, PATHS, STORES, with_mean_price
 from binderlake.operators.quotes import usable_quotes
 from binderlake.schemas import STAGED_PRICE
 from binderlake.sources.tables import Source
@@ -85,12 +85,8 @@ def _priced(days: DataFrame) -> DataFrame:
         store: F.coalesce(*(F.when(_holds(chosen, store, path), _quote(store, path)) for path in PATHS))
         for store in STORES
     }
-    summary = {
-        "is_foil_price": ~_has_normal(F.col("known")),
-        "stores": count_present(STORES),
-        "price": mean_across(STORES),
-    }
-    return days.withColumns(quotes).withColumns(summary).withColumn("price", round_cents("price"))
+    summary = {"is_foil_price": ~_has_normal(F.col("known")), "stores": count_present(STORES)}
+    return with_mean_price(days.withColumns(quotes).withColumns(summary))
 
 
 def _chosen(known: Column) -> Column:
@@ -100,11 +96,15 @@ def _chosen(known: Column) -> Column:
         F.when(_holds(known, store, preferred), _bit(store, preferred)).otherwise(_bit(store, fallback))
         for store in STORES
     )
-    return F.when(_has_normal(known), sum(_bit(store, NORMAL_PATH) for store in STORES)).otherwise(foil)
+    return F.when(_has_normal(known), _normal_bits()).otherwise(foil)
 
 
 def _has_normal(known: Column) -> Column:
-    return any_of(_holds(known, store, NORMAL_PATH) for store in STORES)
+    return known.bitwiseAND(_normal_bits()) != 0
+
+
+def _normal_bits() -> int:
+    return sum(_bit(store, NORMAL_PATH) for store in STORES)
 
 
 def _holds(bits: Column, store: str, path: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from binderlake.functions.dates import MICROS_PER_SECOND, time_slot, utc_day
 from binderlake.operators.quotes import ACCEPTED, has_valid_price, quote_outcome
-from binderlake.operators.selection import drop_incomplete
+from binderlake.operators.selection import drop_incomplete, with_computed
 from binderlake.schemas import schema_of
 from binderlake.sources.store import TableStore
 from binderlake.sources.tables import Source
@@ -44,13 +44,14 @@ def unseen_quotes(quotes: DataFrame, seen: DataFrame) -> DataFrame:
 
 def keep_quotes(quotes: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Append each good quote to one table, and each other to a quarantine with the reason."""
+    is_good = F.col("outcome") == ACCEPTED
 
     def step(batch: Batch) -> Changes:
-        judged = batch.share(unseen_quotes(batch.rows, stored_quotes(batch.store)).withColumn("outcome", quote_outcome()))
-        is_good = F.col("outcome") == ACCEPTED
-        return {ACCEPTED_QUOTES: judged.filter(is_good), QUARANTINED_QUOTES: judged.filter(~is_good)}
+        # Copies have the same outcome, so each table only needs to be checked for its own kind.
+        sorted_out = {ACCEPTED_QUOTES: batch.rows.filter(is_good), QUARANTINED_QUOTES: batch.rows.filter(~is_good)}
+        return {table: unseen_quotes(rows, table.read(batch.store)) for table, rows in sorted_out.items()}
 
-    return start_stream(quotes, target, step, every)
+    return start_stream(with_computed(quotes, "outcome", quote_outcome()), target, step, every)
 
 
 def stored_quotes(store: TableStore) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from binderlake.functions.dates import time_slot
-from binderlake.operators.joins import lookup_join
 from binderlake.operators.quotes import usable_quotes
 from binderlake.operators.series import with_previous
 from binderlake.sources.tables import Source
@@ -48,7 +47,7 @@ def keep_quote_jumps(quotes: DataFrame, target: str, every: str | None = None) -
     """Append an alert whenever a store's quote for a card doubles or halves.
 
     Quotes must arrive in the order of ``received_at`` and ``quote_id``; copies may come at any later
-    time. Only the last quote of each series is remembered, and whatever is not after it is a copy.
+    time. Only the last quote of each series is remembered. What is not after all of those is a copy.
     """
     return start_stream(usable_quotes(quotes).select(*_SERIES, *_ARRIVAL, "price"), target, _find_jumps, every)
 
@@ -71,25 +70,20 @@ def stream_repricing_sessions(spark: SparkSession, source: Source, deliveries: i
 
 
 def _find_jumps(batch: Batch) -> Changes:
-    arrived = batch.share(batch.rows)
-    remembered = LAST_QUOTES.read(batch.store, keys=arrived.select(*_SERIES).distinct())
-    quotes = arrived.unionByName(remembered)
+    arrival = F.struct(*_ARRIVAL)
+    handled = LAST_QUOTES.changes(batch.store).agg(F.max(arrival)).scalar()
+    fresh = batch.rows.filter(F.coalesce(arrival > handled, F.lit(True)))
+    newest = batch.share(fresh.groupBy(*_SERIES).agg(F.max(F.struct(*_ARRIVAL, "price")).alias("last")))
+    quotes = fresh.distinct().unionByName(LAST_QUOTES.read(batch.store, keys=newest.select(*_SERIES)))
     price, previous = F.col("price"), F.col("previous_price")
     direction = F.when(price >= previous * JUMP_FACTOR, "up").when(price * JUMP_FACTOR <= previous, "down")
     jumps = (
-        with_previous(quotes.distinct(), _SERIES, _ARRIVAL, "price", time_slot("received_at", _STRETCH_SECONDS))
+        with_previous(quotes, _SERIES, _ARRIVAL, "price", time_slot("received_at", _STRETCH_SECONDS))
         .withColumnRenamed("previous", "previous_price")
         .withColumn("direction", direction)
         .filter(F.col("direction").isNotNull())
     )
-    # Late copies sort before the remembered quote, so they can only raise alerts up to that one.
-    handled = remembered.select(*_SERIES, F.struct(*_ARRIVAL).alias("handled"))
-    placed = lookup_join(jumps, handled, _SERIES, "left", spread_by=["quote_id"], keys_like=arrived)
-    last = quotes.groupBy(*_SERIES).agg(F.max(F.struct(*_ARRIVAL, "price")).alias("last"))
-    return {
-        QUOTE_JUMPS: placed.filter(F.col("handled").isNull() | (F.struct(*_ARRIVAL) > F.col("handled"))),
-        LAST_QUOTES: last.select(*_SERIES, "last.*"),
-    }
+    return {QUOTE_JUMPS: jumps, LAST_QUOTES: newest.select(*_SERIES, "last.*")}
 
 
 def _extend_sessions(batch: Batch) -> Changes:

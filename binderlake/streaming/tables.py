@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from binderlake.sources.store import StoredTable, TableStore
 
@@ -29,21 +30,24 @@ class LiveTable:
     schema: str
     key: tuple[str, ...] = ()
 
+    def changes(self, store: TableStore) -> DataFrame:
+        """All stored changes, superseded ones included. Unlike :meth:`read` this never needs a shuffle."""
+        return store.load(self._stored(store))
+
     def read(self, store: TableStore, *, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, if wanted only those that match ``keys`` (some key columns) and ``where``.
 
         Both are applied before older changes are weeded out. So if ``where`` holds for any change of
         a key, it must hold for the latest too.
         """
-        stored = store.tables.get(self.name, self._empty)
-        changes = store.load(stored)
+        changes = self.changes(store)
         if where is not None:
             changes = changes.filter(where)
         if keys is not None:
             changes = changes.join(keys, keys.columns, "left_semi")
         if not self.key:
             return changes
-        latest = self._latest(changes) if len(stored.parts) > 1 else changes
+        latest = self._latest(changes) if len(self._stored(store).parts) > 1 else changes
         return latest.filter(~F.col(REMOVED)).drop(SEQUENCE, REMOVED)
 
     def write(self, store: TableStore, changes: DataFrame) -> StoredTable:
@@ -51,16 +55,17 @@ class LiveTable:
         batch = store.version + 1
         defaults = {SEQUENCE: F.lit(batch), REMOVED: F.lit(False)}
         filled = changes.withColumns({name: value for name, value in defaults.items() if name not in changes.columns})
-        table = store.extended(self.name, store.write(self.name, filled.to(store.load(self._empty).schema)))
+        table = self._stored(store)
+        table += store.write(self.name, filled.to(StructType.fromDDL(table.schema)))
         if (count := _parts_to_merge(batch)) == 1:
             return table
         recent = store.load(StoredTable(table.schema, table.parts[-count:]))
         merged = store.write(self.name, self._latest(recent) if self.key else recent)
         return StoredTable(table.schema, table.parts[:-count]) + merged
 
-    @property
-    def _empty(self) -> StoredTable:
-        return StoredTable(f"{self.schema}, {SEQUENCE} bigint, {REMOVED} boolean" if self.key else self.schema, [])
+    def _stored(self, store: TableStore) -> StoredTable:
+        schema = f"{self.schema}, {SEQUENCE} bigint, {REMOVED} boolean" if self.key else self.schema
+        return store.tables.get(self.name, StoredTable(schema, []))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*(column for column in changes.columns if column not in self.key))

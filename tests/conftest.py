@@ -48,3 +48,9 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **{table: [] for table in TABLES})
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def folder(request) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(request.param)
