@@ -18,7 +18,7 @@ from binderlake.registry import all_plans
 from binderlake.schemas import DUMP_TABLES, WAREHOUSE_TABLES, schema_of
 from binderlake.session import build_session, require_settings
 from binderlake.sources.database import BATCH_ROWS, Database
-from binderlake.sources.dumps import read_documents, stream_documents
+from binderlake.sources.dumps import read_documents, read_dumps, stream_documents
 from binderlake.sources.store import TableStore
 from binderlake.sources.tables import Tables, open_tables
 from binderlake.streaming import daily, dumps, ingest, prices, repricing
@@ -27,6 +27,9 @@ from binderlake.streaming.runner import stream_table
 # Given in place of a folder, this stands for the database that the JDBC settings name.
 DATABASE = "database"
 
+# A stream works off a backlog in batches of at most this much input for each core of the cluster.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 # Each streaming job with the table whose rows it reads.
 STREAMS = {
     "first_printings": (dumps.keep_first_printings, "catalog_files"),
@@ -110,7 +113,7 @@ def _refresh(options: Namespace) -> None:
 def _merge(options: Namespace) -> None:
     """Merge the dumps into an existing warehouse, keeping its history."""
     spark = _session()
-    load = stage_load(read_documents(spark, options.catalog), read_documents(spark, options.prices))
+    load = stage_load(*read_dumps(spark, options.catalog, options.prices))
     store = TableStore(spark, options.warehouse)
     maintenance.merge_cards(store, load)
     maintenance.merge_prices(store, load)
@@ -151,7 +154,11 @@ def _stream(options: Namespace) -> None:
     if job is prices.keep_weekly_volatility:
         require_settings(cards=options.cards)
         static_tables["card_mana"] = _source(spark, options.cards)["card_mana"]
-    rows = stream_documents(spark, options.inbox) if table in DUMP_TABLES else stream_table(spark, options.inbox, table)
+    limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    if table in DUMP_TABLES:
+        rows = stream_documents(spark, options.inbox, **limit)
+    else:
+        rows = stream_table(spark, options.inbox, table, **limit)
     job(rows, options.target, options.every, **static_tables).awaitTermination()
 
 

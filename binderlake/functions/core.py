@@ -36,3 +36,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def add_up(terms: Iterable[Column]) -> Column:
     """Add from left to right. The order matters for floating-point terms."""
     return reduce(operator.add, terms)
+
+
+def varies(value: ColumnOrName) -> Column:
+    """Aggregate: whether a group holds two different values. Rounding can leave a constant's variance above 0."""
+    return F.min(value) < F.max(value)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binderlake.functions.core import constant
+from binderlake.operators.keywords import each_term_and_null
 
 
 def naive_bayes(training: DataFrame, label: str, terms: str, vocabulary: Sequence[str]) -> Column:
@@ -18,10 +19,8 @@ def naive_bayes(training: DataFrame, label: str, terms: str, vocabulary: Sequenc
     Training is one count by label and term, with add-one smoothing. Without training rows the
     prediction is null.
     """
-    # The null term that every row gains counts the rows of each label.
-    each_term = F.explode(F.array_append(terms, F.lit(None).cast("string"))).alias("term")
     counts: dict[str, Counter] = defaultdict(Counter)
-    for name, term, rows in training.select(label, each_term).groupBy(label, "term").count().collect():
+    for name, term, rows in training.select(label, each_term_and_null(terms)).groupBy(label, "term").count().collect():
         counts[name][term] = rows
     if not counts:
         return F.lit(None).cast("string")
@@ -33,5 +32,5 @@ def naive_bayes(training: DataFrame, label: str, terms: str, vocabulary: Sequenc
         gains = constant(log_odds, "map<string,double>")
         return F.aggregate(terms, F.lit(with_no_term), lambda score, term: score + gains[term])
 
-    scores = (F.struct(log_likelihood(seen).alias("score"), F.lit(name).alias("label")) for name, seen in counts.items())
+    scores = (F.struct(log_likelihood(counts[name]).alias("score"), F.lit(name).alias("label")) for name in counts)
     return F.array_max(F.array(*scores))["label"]

@@ -16,6 +16,8 @@ _MAX_ITERATIONS = 300
 _CENTER_TOLERANCE = 0.002
 # With heavy tails the default of two seeding steps can find nothing but outliers.
 _SEEDING_STEPS = 5
+# A feature that varies less than this is constant but for rounding.
+_ROUNDING_NOISE = 1e-13
 
 
 def with_clusters(rows: DataFrame, features: Sequence[str], k: int, starts: int = 3) -> DataFrame:
@@ -25,9 +27,13 @@ def with_clusters(rows: DataFrame, features: Sequence[str], k: int, starts: int
     read many times, so it should be a stored table.
     """
     scales = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in features)).first()
-    if not any(spread for _, spread in scales):
+    standardized = [
+        (F.col(name) - mean) / spread
+        for name, (mean, spread) in zip(features, scales)
+        if spread and spread > _ROUNDING_NOISE
+    ]
+    if not standardized:
         return rows.withColumn("cluster", F.lit(0))
-    standardized = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(features, scales) if spread]
     points = rows.withColumn("_point", array_to_vector(F.array(*standardized)))
 
     def fit(seed: int) -> KMeansModel:

@@ -10,8 +10,8 @@ cards. The answers are joined back to the cards at the end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby, islice
+from collections.abc import Callable, Iterator, Mapping
+from itertools import count, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,70 +22,51 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from binderlake.functions.core import constant
 from binderlake.functions.text import fill_default
 from binderlake.operators.joins import lookup_join
+from binderlake.operators.selection import union_all
 from binderlake.sources.scratch import materialize
 
+# The most cells of one cost and color that a task is ever given.
+TASK_CELLS = 1_000_000
+
 _RIVALS = ("cmc", "colors")
 _STATS = ("power", "toughness")
 _CELL = (*_RIVALS, *_STATS, "day")
+_LINK = {"generation": "integer", "previous_id": "string", "origin_id": "string"}
 
 _STAT_BITS = 31
 _OUTPUT_BATCH_ROWS = 10_000
 
 
 def outclassed_by(creatures: DataFrame) -> DataFrame:
-    """For each creature, how many outclass it, the earliest of them, and the days until that one.
-
-    "Stat at least as high" is split into a few disjoint ranges. Every cell offers itself to the
-    ranges that hold its stats and asks the ranges above them. A running total from the latest day
-    backwards then answers all questions in a pair of ranges at once.
-    """
+    """For each creature, how many outclass it, the earliest of them, and the days until that one."""
     cards = _by_cell(creatures)
-    offering = F.col("offering")
-    later = (
-        Window.partitionBy(*_RIVALS, "power_range", "toughness_range")
-        .orderBy(F.desc("day"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    in_range = {
-        "better": F.sum(F.when(offering, F.col("cards"))).over(later),
-        "first": F.min(F.when(offering, F.struct("day", "lowest_id"))).over(later),
-    }
-    answers = (
-        _cells(cards)
-        .join(_stat_ranges(cards), [*_RIVALS, *_STATS])
-        .withColumns(in_range)
-        .filter(~offering & F.col("better").isNotNull())
-        .groupBy(*_CELL)
-        .agg(F.sum("better").alias("better"), F.min("first").alias("first"))
-    )
-    return lookup_join(cards, answers, _CELL, "left", spread_by=["card_id"]).select(
+    cells = _cells(cards).withColumn("first", F.struct("day", "lowest_id"))
+    better = _across_rivals(cells, _stat_ranges(cards, upward=True), {"cards": F.sum, "first": F.min}, upward=True)
+    return lookup_join(cards, better, _CELL, "left", spread_by=["card_id"]).select(
         "card_id",
         F.date_from_unix_date("day").alias("print_date"),
-        fill_default("better", 0).alias("outclassed_by"),
+        fill_default("cards", 0).alias("outclassed_by"),
         F.col("first.lowest_id").alias("first_better_id"),
         (F.col("first.day") - F.col("day")).alias("days_until"),
     )
 
 
-def outclassing_chains(creatures: DataFrame) -> DataFrame:
+def outclassing_chains(creatures: DataFrame, task_cells: int = TASK_CELLS) -> DataFrame:
     """For each creature, the longest line of ever weaker ones behind it.
 
     ``generation`` is the length of that line, ``previous_id`` the next card in it (the lowest id if
-    there is a choice) and ``origin_id`` its end. Each generation builds on earlier ones, so the cells
-    of one cost and color are streamed in date order. A task only keeps the best line for each pair
-    of stats in memory.
+    there is a choice) and ``origin_id`` its end. A cost and color with up to ``task_cells`` cells is
+    swept once, in date order, by one task. A larger one is spread over the cluster and takes a pass
+    for each generation.
     """
     cards = _by_cell(creatures)
-    schema = cards.select(*_CELL).schema.add("generation", "integer")
-    schema = schema.add("previous_id", "string").add("origin_id", "string")
-    arrow_schema = to_arrow_schema(schema)
-
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        linked = _link_cells(cell for batch in batches for cell in batch.to_pylist())
-        while rows := list(islice(linked, _OUTPUT_BATCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    links = _cells(cards).repartition(*_RIVALS).sortWithinPartitions(*_RIVALS, "day").mapInArrow(sweep, schema)
+    cells = materialize(_cells(cards), "cells")
+    crowded = cells.groupBy(*_RIVALS).count().filter(F.col("count") > task_cells)
+    if crowded.isEmpty():
+        links = _link_in_tasks(cells)
+    else:
+        few, many = (lookup_join(cells, crowded, _RIVALS, how, spread_by=_CELL) for how in ("left_anti", "left_semi"))
+        links = _link_in_tasks(few).unionByName(_link_in_passes(many))
     return lookup_join(cards, links, _CELL, "left", spread_by=["card_id"]).select(
         "card_id",
         fill_default("generation", 1).alias("generation"),
@@ -103,18 +84,43 @@ def _cells(cards: DataFrame) -> DataFrame:
     return cards.groupBy(*_CELL).agg(F.count("*").alias("cards"), F.min("card_id").alias("lowest_id"))
 
 
-def _stat_ranges(cards: DataFrame) -> DataFrame:
+def _across_rivals(
+    cells: DataFrame, ranges: DataFrame, aggregates: Mapping[str, Callable[[Column], Column]], *, upward: bool
+) -> DataFrame:
+    """Aggregate columns over the cells that outclass each cell (``upward``), or over those it outclasses.
+
+    "Stat at least as high" is split into a few disjoint ranges. Every cell offers its values to the
+    ranges that hold its stats and asks the ranges beyond them. A running aggregate along the calendar
+    then answers all questions in a pair of ranges at once. A cell without such rivals gets nulls or no row.
+    """
+    offering = F.col("offering")
+    other_days = (
+        Window.partitionBy(*_RIVALS, "power_range", "toughness_range")
+        .orderBy(F.desc("day") if upward else F.asc("day"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    offered = {name: total(F.when(offering, F.col(name))).over(other_days) for name, total in aggregates.items()}
+    return (
+        cells.join(ranges, [*_RIVALS, *_STATS])
+        .withColumns(offered)
+        .filter(~offering)
+        .groupBy(*_CELL)
+        .agg(*(total(F.col(name)).alias(name) for name, total in aggregates.items()))
+    )
+
+
+def _stat_ranges(cells: DataFrame, *, upward: bool) -> DataFrame:
     """For each pair of stats, the pairs of ranges to which it is ``offering`` itself and those it asks."""
     rivals = Window.partitionBy(*_RIVALS)
-    pairs = cards.select(*_RIVALS, *_STATS).distinct().withColumn("offering", F.explode(F.lit([True, False])))
+    pairs = cells.select(*_RIVALS, *_STATS).distinct().withColumn("offering", F.explode(F.lit([True, False])))
     for stat in _STATS:
-        rank = F.dense_rank().over(rivals.orderBy(stat)).cast("long") - 1
+        rank = F.dense_rank().over(rivals.orderBy(F.asc(stat) if upward else F.desc(stat))).cast("long") - 1
         with_ranks = pairs.withColumn("rank", rank).withColumn("top", F.max("rank").over(rivals))
         pairs = with_ranks.withColumn(f"{stat}_range", _ranges(F.col("rank"), F.col("top")))
     for stat in _STATS:
         pairs = pairs.withColumn(f"{stat}_range", F.explode(f"{stat}_range"))
-    better_in_one = (F.col("power_range") > 0) | (F.col("toughness_range") > 0)
-    return pairs.filter(better_in_one).drop("rank", "top")
+    differs_in_one = (F.col("power_range") > 0) | (F.col("toughness_range") > 0)
+    return pairs.filter(differs_in_one).drop("rank", "top")
 
 
 def _ranges(rank: Column, top: Column) -> Column:
@@ -131,6 +137,36 @@ def _ranges(rank: Column, top: Column) -> Column:
     return F.array_append(wider, -rank - 1)
 
 
+def _link_in_passes(cells: DataFrame) -> DataFrame:
+    """The links of the cells past generation 1. Pass ``n`` finds all cells of generation ``n`` or later."""
+    reached = materialize(cells.select(*_CELL, "lowest_id", F.col("lowest_id").alias("origin_id")), "generation")
+    ranges = materialize(_stat_ranges(reached, upward=False), "stat-ranges")
+    passes = []
+    for generation in count(2):
+        lines = reached.withColumn("line", F.struct(F.col("lowest_id").alias("previous_id"), "origin_id"))
+        continued = _across_rivals(lines, ranges, {"line": F.min}, upward=False).filter(F.col("line").isNotNull())
+        reached = materialize(continued.join(reached, list(_CELL)).select(*_CELL, "lowest_id", "line.*"), "generation")
+        passes.append(reached.withColumn("generation", F.lit(generation)))
+        if reached.isEmpty():
+            last = union_all(passes).groupBy(*_CELL).agg(F.max(F.struct(*_LINK)).alias("link"))
+            return last.select(*_CELL, "link.*")
+
+
+def _link_in_tasks(cells: DataFrame) -> DataFrame:
+    """The same links from a sweep, for which a task keeps only the best line for each pair of stats."""
+    schema = cells.select(*_CELL).schema
+    for name, kind in _LINK.items():
+        schema = schema.add(name, kind)
+    arrow_schema = to_arrow_schema(schema)
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        linked = _link_cells(cell for batch in batches for cell in batch.to_pylist())
+        while rows := list(islice(linked, _OUTPUT_BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return cells.repartition(*_RIVALS).sortWithinPartitions(*_RIVALS, "day").mapInArrow(sweep, schema)
+
+
 # A line as (-generation, id of its last card, id of its first card), so that the best one is the least.
 _Line = tuple[int, str, str]
 

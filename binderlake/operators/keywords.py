@@ -1,8 +1,9 @@
-"""Finding keyword terms in rules texts."""
+"""The keyword terms that earn a card power points."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from binderlake.sources.tables import Tables
 
@@ -41,3 +42,11 @@ def terms_of(keyword_terms: DataFrame) -> list[str]:
     if len(terms) > MAX_TERMS:
         raise ValueError(f"keyword_terms holds more than {MAX_TERMS} terms.")
     return sorted(term for (term,) in terms)
+
+
+def each_term_and_null(terms: str) -> Column:
+    """A row for each item of a list column, and one with a null ``term``.
+
+    Grouping by ``term`` then yields the total over all cards in the same pass, as the null group.
+    """
+    return F.explode(F.array_append(terms, F.lit(None).cast("string"))).alias("term")

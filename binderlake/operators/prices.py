@@ -62,7 +62,9 @@ def current(delivered: DataFrame, *totals: Column) -> DataFrame:
 
 def flatten_quotes(payloads: DataFrame, stores: Sequence[str] = STORES) -> DataFrame:
     """One row for each quote: ``uuid, store, path, date, quote``. An empty series leaves a row of nulls."""
-    every_series = ", ".join(f"('{store}', '{path}', paper.{store}.{path} AS series)" for store in stores for path in PATHS)
+    every_series = ", ".join(
+        f"('{store}', '{path}', paper.{store}.{path} AS series)" for store in stores for path in PATHS
+    )
     return (
         payloads.selectExpr("uuid", f"inline(array({every_series})) AS (store, path, series)")
         .filter(F.col("series").isNotNull())

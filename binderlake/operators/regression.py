@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from binderlake.functions.core import add_up, constant
+from binderlake.functions.core import add_up, constant, varies
 
 # How far the trial steps of the robust fit lean from Newton's method (near 0) to reweighting (1).
 _DAMPINGS = (1.0, 0.3, 0.1, 0.03, 0.01, 1e-3, 1e-4, 1e-5, 1e-7, 1e-10)
@@ -25,14 +25,16 @@ def least_squares(training: DataFrame, features: Sequence[Column], targets: Sequ
     the predictions are null.
     """
     variables = [*features, *map(F.col, targets)]
-    rows, means, covariances = training.agg(
+    rows, varying, means, covariances = training.agg(
         F.count("*"),
+        F.array(*map(varies, features)),
         F.array(*map(F.avg, variables)),
         F.array(*(F.array(*(F.covar_pop(feature, other) for other in variables)) for feature in features)),
     ).first()
     if not rows:
         return [F.lit(None).cast("double") for _ in targets]
-    among_features, with_targets = np.hsplit(np.array(covariances), [len(features)])
+    exact = np.array(covariances) * np.outer(varying, varying + [True] * len(targets))
+    among_features, with_targets = np.hsplit(exact, [len(features)])
     feature_means, target_means = np.split(np.array(means), [len(features)])
     slopes = np.linalg.lstsq(among_features, with_targets, rcond=1e-13)[0]
     intercepts = target_means - feature_means @ slopes

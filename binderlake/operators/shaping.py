@@ -99,7 +99,7 @@ def complete_prices(prices: DataFrame) -> DataFrame:
 
 def history_cards(cards: DataFrame) -> DataFrame:
     """Printings for exploration: lists stay lists, and only the joke flag and print date are cleaned."""
-    cleaned = {"is_funny": fill_default("is_funny", False), "print_date": iso_timestamp_text(release_date("print_date"))}
+    cleaned = {"is_funny": stored_value("is_funny"), "print_date": iso_timestamp_text(stored_value("print_date"))}
     return cards.withColumns(cleaned).select(*CARD_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from binderlake.functions.core import varies
 from binderlake.operators.selection import drop_incomplete
 
 # A parabola through fewer points says nothing about a trend.
@@ -18,14 +19,15 @@ def line_fit(x: str, y: str) -> list[Column]:
 
     There is no line unless ``x`` varies. A constant ``y`` is fitted perfectly, with ``r2`` 1.
     """
+    complete = F.col(x).isNotNull() & F.col(y).isNotNull()
+    x_varies, y_varies = (varies(F.when(complete, F.col(name))) for name in (x, y))
     explained = F.pow(F.regr_sxy(y, x), 2) / (F.regr_sxx(y, x) * F.regr_syy(y, x))
-    r2 = F.when(F.regr_sxx(y, x) > 0, F.when(F.regr_syy(y, x) > 0, explained).otherwise(1.0))
-    return [
-        F.regr_count(y, x).alias("n"),
-        F.regr_slope(y, x).alias("slope"),
-        F.regr_intercept(y, x).alias("intercept"),
-        r2.alias("r2"),
-    ]
+    line = {
+        "slope": F.regr_slope(y, x),
+        "intercept": F.regr_intercept(y, x),
+        "r2": F.when(y_varies, explained).otherwise(1.0),
+    }
+    return [F.regr_count(y, x).alias("n"), *(F.when(x_varies, value).alias(name) for name, value in line.items())]
 
 
 def linear_trend(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:

@@ -70,8 +70,14 @@ def peak_week(weekly: DataFrame) -> DataFrame:
 
 
 def rows_in_peak(card_price: DataFrame, peak: DataFrame) -> DataFrame:
-    """The price rows of the one week in ``peak``, each with that week's statistics."""
-    return with_week(card_price.select("card_id", "date", "price")).join(F.broadcast(peak), "week_start")
+    """The price rows of the one week in ``peak``, each with that week's statistics.
+
+    The week is fetched first. As plain dates its bounds reach the scan, which skips other weeks' files.
+    """
+    values = peak.first() or [None] * len(peak.columns)
+    statistics = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(peak.schema, values)}
+    in_week = F.col("date").between(statistics["week_start"], F.date_add(statistics["week_start"], 6))
+    return card_price.filter(in_week).select("card_id", "date", "price").withColumns(statistics)
 
 
 def top_deviations(rows: DataFrame, cards: DataFrame, k: int) -> DataFrame:
@@ -83,5 +89,5 @@ def top_deviations(rows: DataFrame, cards: DataFrame, k: int) -> DataFrame:
     order = [F.desc("scaled_deviation"), F.desc("price"), "card_id", "date"]
     measured = rows.withColumn("scaled_deviation", scaled_deviation(F.col("price")))
     farthest = top_per_group(measured, ["card_id"], order, k).join(cards, "card_id").orderBy(*order).limit(k)
-    numbered = top_per_group(farthest, ["week_start"], order, k)
+    numbered = top_per_group(with_week(farthest), ["week_start"], order, k)
     return numbered.withColumn("abs_deviation", exact_share(F.col("scaled_deviation")))

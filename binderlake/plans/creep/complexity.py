@@ -7,9 +7,9 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from binderlake.functions.cards import matched_terms
-from binderlake.operators.cards import card_wide, text_lengths
-from binderlake.operators.keywords import read_terms
+from binderlake.functions.core import varies
+from binderlake.operators.cards import card_terms, text_lengths
+from binderlake.operators.keywords import each_term_and_null, read_terms
 from binderlake.operators.quantiles import value_counts
 from binderlake.operators.regression import huber_line
 from binderlake.sources.literals import literal_table
@@ -25,13 +25,11 @@ OUTLIER_CHARACTERS = 100.0
 def keyword_use_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each year's cards use each keyword term, and in which year the term first appeared."""
     tables = open_tables(spark, source)
-    # The null term that every card gains counts all cards of a year in the same pass.
-    terms = F.array_append(matched_terms("text", read_terms(tables)), F.lit(None).cast("string"))
     cards_of_year = F.max("cards").over(Window.partitionBy("year"))
     return (
-        tables["card"]
+        card_terms(tables, read_terms(tables))
         .filter(F.col("print_date").isNotNull())
-        .select(F.explode(terms).alias("term"), F.year("print_date").alias("year"))
+        .select(each_term_and_null("terms"), F.year("print_date").alias("year"))
         .groupBy("term", "year")
         .agg(F.count("*").alias("cards"))
         .withColumn("share", F.col("cards") / cards_of_year)
@@ -44,10 +42,10 @@ def robust_complexity_trend(
     spark: SparkSession, source: Source, *, threshold: float = OUTLIER_CHARACTERS
 ) -> DataFrame:
     """The line of text length on print year with the least Huber loss; null without two different years."""
-    lengths = text_lengths(card_wide(open_tables(spark, source)))
+    lengths = text_lengths(open_tables(spark, source))
     points = lengths.select((F.col("year") - BASE_YEAR).alias("x"), F.col("txt_len").alias("y"))
     counts = materialize(value_counts(points, ["x"], "y"), "text-lengths")
-    cards, has_line = counts.agg(F.sum("weight"), F.min("x") < F.max("x")).first()
+    cards, has_line = counts.agg(F.sum("weight"), varies("x")).first()
     line = asdict(huber_line(counts, threshold)) if has_line else {}
     result = literal_table(spark, [{"n": cards or 0} | line], "n bigint, slope double, level double, mean_loss double")
     return result.withColumnRenamed("level", f"level_{BASE_YEAR}")

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from binderlake.operators.cards import card_wide, dated_creatures, scored_creatures
+from binderlake.operators.cards import dated_creatures, scored_creatures
 from binderlake.operators.dominance import outclassed_by, outclassing_chains
-from binderlake.operators.keywords import read_terms
 from binderlake.operators.quantiles import value_counts
 from binderlake.sources.tables import Source, open_tables
 
 
 def power_creep_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Creature scores for each mana cost and year, against all earlier creatures of that cost."""
-    tables = open_tables(spark, source)
-    scored = scored_creatures(card_wide(tables), read_terms(tables)).withColumn("year", F.year("print_date"))
+    scored = scored_creatures(open_tables(spark, source)).withColumn("year", F.year("print_date"))
     points, weight = F.col("power_points"), F.col("weight")
     earlier = Window.partitionBy("cmc").orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
     history = {
@@ -38,9 +36,9 @@ def power_creep_by_year(spark: SparkSession, source: Source) -> DataFrame:
 
 def outclassed_creatures(spark: SparkSession, source: Source) -> DataFrame:
     """For each creature, how many later ones beat it at the same cost and colors, and which did so first."""
-    return outclassed_by(dated_creatures(card_wide(open_tables(spark, source))))
+    return outclassed_by(dated_creatures(open_tables(spark, source)))
 
 
 def power_creep_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Each creature's place in the longest line of ever stronger creatures of its cost and colors."""
-    return outclassing_chains(dated_creatures(card_wide(open_tables(spark, source))))
+    return outclassing_chains(dated_creatures(open_tables(spark, source)))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from binderlake.functions.cards import color_count
 from binderlake.functions.money import round_for_report
 from binderlake.operators import cards, volatility
-from binderlake.operators.keywords import read_terms
 from binderlake.operators.moments import exact_share
 from binderlake.operators.quantiles import box_stats
 from binderlake.operators.selection import filter_by_key, order_series
@@ -44,13 +43,13 @@ def power_creep_curves(spark: SparkSession, source: Source, *, year: int = CREEP
 
 def complexity_creep(spark: SparkSession, source: Source) -> DataFrame:
     """Each card's text length and print year, beside the straight line through all of them."""
-    lengths = cards.text_lengths(card_wide(spark, source)).drop("card_class")
+    lengths = cards.text_lengths(open_tables(spark, source)).drop("card_class")
     return with_linear_fit(lengths, "year", "txt_len")
 
 
 def complexity_trend(spark: SparkSession, source: Source) -> DataFrame:
     """By how many characters rules texts grow in a year: for creatures, for other cards and for all."""
-    lengths = cards.text_lengths(card_wide(spark, source))
+    lengths = cards.text_lengths(open_tables(spark, source))
     in_two_groups = lengths.withColumn("card_class", F.explode(F.array("card_class", F.lit("All"))))
     return linear_trend(in_two_groups, "year", "txt_len", ["card_class"])
 
@@ -81,11 +80,7 @@ def price_volatility_by_color(
 ) -> DataFrame:
     """The standard deviation of all prices in each week, by number of colors, in drawing order."""
     tables = open_tables(spark, source)
-    weeks = volatility.card_weeks(tables["card_price"]).join(volatility.color_groups(tables["card_mana"]), "card_id")
-    series = volatility.weekly_price_stats(weeks, ["color_amount"], min_rows=min_rows).select(
-        *volatility.COLOR_WEEK, F.col("stddev_price").alias("price_volatility"), "sample_size"
-    )
-    return order_series(series, volatility.COLOR_WEEK)
+    return volatility_series(volatility.card_weeks(tables["card_price"]), tables, min_rows)
 
 
 def color_anomaly(
@@ -93,26 +88,13 @@ def color_anomaly(
 ) -> DataFrame:
     """Explain a color group's most volatile week by the ``k`` prices farthest from that week's mean."""
     tables = open_tables(spark, source)
-    cohort = color_cohort(tables, colors)
-    peak = cohort_peak(tables["card_price"], cohort)
-    return volatility.top_deviations(volatility.rows_in_peak(tables["card_price"], peak), cohort, k).select(
-        "position",
-        "week_start",
-        F.col("date").alias("price_date"),
-        "card_id",
-        "name",
-        "price",
-        round_for_report(exact_share(F.col("cents_sum"))).alias("week_avg_price"),
-        round_for_report("stddev_price").alias("week_stddev_price"),
-        "sample_size",
-        round_for_report("abs_deviation").alias("abs_deviation"),
-    )
+    return anomaly_table(volatility.card_weeks(tables["card_price"]), tables, colors, k)
 
 
 def era_scores(tables: Tables, year: int = CREEP_YEAR) -> DataFrame:
     """The scored creatures with their ``era``, which is ``pre-<year>`` or ``post-<year>``."""
     era = F.when(F.col("print_date") < date(year, 1, 1), f"pre-{year}").otherwise(f"post-{year}")
-    scored = cards.scored_creatures(cards.card_wide(tables), read_terms(tables))
+    scored = cards.scored_creatures(tables)
     return scored.select("card_id", "name", era.alias("era"), "cmc", "keyword_points", "power_points")
 
 
@@ -132,13 +114,39 @@ def price_boxes(priced: DataFrame, by: str) -> DataFrame:
     return box_stats(priced, "price", ["cmc_bucket", by])
 
 
+def volatility_series(weeks: DataFrame, tables: Tables, min_rows: int = volatility.MIN_SAMPLE) -> DataFrame:
+    """The volatility chart, from the weekly moments of single cards."""
+    colored = weeks.join(volatility.color_groups(tables["card_mana"]), "card_id")
+    series = volatility.weekly_price_stats(colored, ["color_amount"], min_rows=min_rows).select(
+        *volatility.COLOR_WEEK, F.col("stddev_price").alias("price_volatility"), "sample_size"
+    )
+    return order_series(series, volatility.COLOR_WEEK)
+
+
+def anomaly_table(weeks: DataFrame, tables: Tables, colors: int = ANOMALY_COLORS, k: int = ANOMALY_ROWS) -> DataFrame:
+    """The anomaly table, from the weekly moments of single cards. Figures are rounded after ranking."""
+    cohort = color_cohort(tables, colors)
+    rows = volatility.rows_in_peak(tables["card_price"], cohort_peak(weeks, cohort))
+    return volatility.top_deviations(rows, cohort, k).select(
+        "position",
+        "week_start",
+        F.col("date").alias("price_date"),
+        "card_id",
+        "name",
+        "price",
+        round_for_report(exact_share(F.col("cents_sum"))).alias("week_avg_price"),
+        round_for_report("stddev_price").alias("week_stddev_price"),
+        "sample_size",
+        round_for_report("abs_deviation").alias("abs_deviation"),
+    )
+
+
 def color_cohort(tables: Tables, colors: int = ANOMALY_COLORS) -> DataFrame:
     """``card_id, name`` of the cards whose identity has this many colors."""
     counted = tables["card_mana"].withColumn("color_count", color_count("color_id"))
     return filter_by_key(counted, "color_count", [colors]).join(tables["card"], "card_id").select("card_id", "name")
 
 
-def cohort_peak(card_price: DataFrame, cohort: DataFrame) -> DataFrame:
+def cohort_peak(weeks: DataFrame, cohort: DataFrame) -> DataFrame:
     """The statistics of the week in which a cohort's prices are spread widest; no row if none qualifies."""
-    weeks = volatility.card_weeks(card_price).join(cohort, "card_id", "left_semi")
-    return volatility.peak_week(volatility.weekly_price_stats(weeks))
+    return volatility.peak_week(volatility.weekly_price_stats(weeks.join(cohort, "card_id", "left_semi")))

@@ -11,7 +11,8 @@ WITH sums AS (
            n * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s2 * s3) + s2 * (s1 * s3 - s2 * s2) AS det,
            CASE WHEN n < 3 THEN NULL
                 WHEN levels = 1 THEN [t0 / n, 0, 0]
-                WHEN levels = 2 THEN [(t0 * s2 - t1 * s1) / (n * s2 - s1 * s1), (n * t1 - s1 * t0) / (n * s2 - s1 * s1), 0]
+                WHEN levels = 2
+                    THEN [(t0 * s2 - t1 * s1) / (n * s2 - s1 * s1), (n * t1 - s1 * t0) / (n * s2 - s1 * s1), 0]
                 ELSE [(t0 * (s2 * s4 - s3 * s3) - t1 * (s1 * s4 - s2 * s3) + t2 * (s1 * s3 - s2 * s2)) / det,
                       (t1 * (n * s4 - s2 * s2) - t0 * (s1 * s4 - s2 * s3) - t2 * (n * s3 - s1 * s2)) / det,
                       (t0 * (s1 * s3 - s2 * s2) - t1 * (n * s3 - s1 * s2) + t2 * (n * s2 - s1 * s1)) / det]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from binderlake.operators.cards import era_prices
 from binderlake.operators.selection import union_tagged
+from binderlake.operators.volatility import card_weeks
 from binderlake.plans.dashboard import charts
 from binderlake.plans.warehouse.refresh import Refresh
 from binderlake.schemas import DUMP_TABLES, WAREHOUSE_TABLES
@@ -14,7 +15,7 @@ from binderlake.session import require_settings, run_together
 from binderlake.sources.dumps import json_folders
 from binderlake.sources.scratch import materialize, scratch_path
 from binderlake.sources.store import TableStore
-from binderlake.sources.tables import Source, open_tables
+from binderlake.sources.tables import Source, Tables, open_tables
 
 
 def write_dashboard(
@@ -25,22 +26,11 @@ def write_dashboard(
     tables = open_tables(spark, warehouse)
     if keyword_terms is not None:
         tables = {name: tables[name] for name in WAREHOUSE_TABLES} | {"keyword_terms": keyword_terms}
-    # Scoring texts and finding latest prices are the costly steps, and several data sets share each.
-    shared = {"scores": charts.era_scores(tables), "priced": charts.price_by_characteristic(spark, tables)}
-    scores, priced = run_together(spark, lambda name: materialize(shared[name], name), shared).values()
-    datasets = {
-        "power_creep": charts.fitted_scores(scores),
-        "power_creep_curves": charts.score_curves(scores),
-        "complexity_creep": charts.complexity_creep(spark, tables),
-        "complexity_trend": charts.complexity_trend(spark, tables),
-        "price_by_characteristic": priced,
-        "price_by_characteristic_boxes": charts.price_boxes(priced, "card_class"),
-        "price_volatility_by_color": charts.price_volatility_by_color(spark, tables),
-        "color_anomaly": charts.color_anomaly(spark, tables),
-        "price_by_era_and_cmc": era_prices(priced),
-        "price_by_era_boxes": charts.price_boxes(era_prices(priced), "print_era"),
-    }
-    store.publish(store.write_all(datasets), datasets=list(datasets))
+    # The data sets of a section share their costly first step, and sections run side by side.
+    sections = (_power_section, _complexity_section, _price_section, _volatility_section)
+    written = run_together(spark, lambda section: store.write_all(section(spark, tables)), sections)
+    datasets = {name: table for section in written.values() for name, table in section.items()}
+    store.publish(datasets, datasets=list(datasets))
     return store
 
 
@@ -83,3 +73,33 @@ def daily_run(spark: SparkSession, data_dir: str, target: str | None = None) ->
         keyword_terms=inputs["keyword_terms"] if "keyword_terms" in inputs else None,
     )
     return published["price_volatility_by_color"]
+
+
+def _power_section(_: SparkSession, tables: Tables) -> dict[str, DataFrame]:
+    scores = materialize(charts.era_scores(tables), "scores")
+    return {"power_creep": charts.fitted_scores(scores), "power_creep_curves": charts.score_curves(scores)}
+
+
+def _complexity_section(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
+    return {
+        "complexity_creep": charts.complexity_creep(spark, tables),
+        "complexity_trend": charts.complexity_trend(spark, tables),
+    }
+
+
+def _price_section(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
+    priced = materialize(charts.price_by_characteristic(spark, tables), "latest-prices")
+    return {
+        "price_by_characteristic": priced,
+        "price_by_characteristic_boxes": charts.price_boxes(priced, "card_class"),
+        "price_by_era_and_cmc": era_prices(priced),
+        "price_by_era_boxes": charts.price_boxes(era_prices(priced), "print_era"),
+    }
+
+
+def _volatility_section(_: SparkSession, tables: Tables) -> dict[str, DataFrame]:
+    weeks = materialize(card_weeks(tables["card_price"]), "card-weeks")
+    return {
+        "price_volatility_by_color": charts.volatility_series(weeks, tables),
+        "color_anomaly": charts.anomaly_table(weeks, tables),
+    }

@@ -96,7 +96,8 @@ def top_deviations(spark: SparkSession, source: Source, k: int = charts.ANOMALY_
     """The anomaly table for cards of all colors: the ``k`` most deviant prices of the most volatile week."""
     tables = open_tables(spark, source)
     known = tables["card"].select("card_id", "name")
-    rows = volatility.rows_in_peak(tables["card_price"], charts.cohort_peak(tables["card_price"], known))
+    peak = charts.cohort_peak(volatility.card_weeks(tables["card_price"]), known)
+    rows = volatility.rows_in_peak(tables["card_price"], peak)
     return volatility.top_deviations(rows, known, k).select(
         "position", "card_id", "name", "date", "price", F.col("abs_deviation").cast("double")
     )
@@ -110,8 +111,8 @@ def linear_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 def quadratic_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The parabola of bare power on mana cost for each print era: power creep without the keywords."""
-    creatures = cards.dated_creatures(charts.card_wide(spark, source))
-    return trends.quadratic_trend(creatures.withColumn("print_era", print_era("print_date")), "cmc", "power", ["print_era"])
+    creatures = cards.dated_creatures(open_tables(spark, source), print_era=print_era("print_date"))
+    return trends.quadratic_trend(creatures, "cmc", "power", ["print_era"])
 
 
 def box_stats(spark: SparkSession, source: Source, method: str = "hazen") -> DataFrame:
@@ -121,4 +122,4 @@ def box_stats(spark: SparkSession, source: Source, method: str = "hazen") -> Dat
 
 
 def _peak(tables: Tables) -> DataFrame:
-    return charts.cohort_peak(tables["card_price"], charts.color_cohort(tables))
+    return charts.cohort_peak(volatility.card_weeks(tables["card_price"]), charts.color_cohort(tables))

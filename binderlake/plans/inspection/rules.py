@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from binderlake.functions import cards, dates, money
 from binderlake.functions.documents import json_shape
 from binderlake.operators import prices, volatility
-from binderlake.operators.cards import card_wide, scored_creatures
+from binderlake.operators.cards import scored_creatures
 from binderlake.operators.catalog import flatten_catalog
 from binderlake.operators.keywords import read_terms
 from binderlake.operators.moments import exact_share
@@ -82,8 +82,7 @@ def keyword_points(spark: SparkSession, source: Source) -> DataFrame:
 
 def power_points(spark: SparkSession, source: Source) -> DataFrame:
     """The combinations of stats and keyword points among dated creatures, and the score of each."""
-    tables = open_tables(spark, source)
-    scored = scored_creatures(card_wide(tables), read_terms(tables))
+    scored = scored_creatures(open_tables(spark, source))
     return _outcomes(scored, ["power", "toughness", "keyword_points"], F.col("power_points"))
 
 

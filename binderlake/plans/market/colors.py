@@ -97,11 +97,12 @@ def color_price_index(spark: SparkSession, source: Source) -> DataFrame:
     is_matched = F.col("day_before").isNotNull()
     today, day_before = F.sum(F.when(is_matched, F.col("today"))), F.sum("day_before")
     link = F.when((today > 0) & (day_before > 0), today / day_before).otherwise(1.0)
+    so_far = Window.partitionBy("color_amount").orderBy("date")
     return (
         _day_pairs(open_tables(spark, source))
         .groupBy("color_amount", "date")
         .agg(F.count_if(is_matched).alias("matched_cards"), link.alias("link"))
-        .withColumn("index_value", INDEX_BASE * F.product("link").over(Window.partitionBy("color_amount").orderBy("date")))
+        .withColumn("index_value", INDEX_BASE * F.product("link").over(so_far))
     )
 
 

@@ -56,7 +56,11 @@ def weekly_top_movers(spark: SparkSession, source: Source, *, k: int = TOP_MOVER
 
 
 def price_spikes(spark: SparkSession, source: Source) -> DataFrame:
-    """The days on which a card costs more than twice, or less than half, its median of the last two weeks."""
+    """The days on which a card costs more than twice, or less than half, its median of the last two weeks.
+
+    Most cards never move that far at all, and are set aside before any moving median is computed.
+    """
+    card = card_days().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = card_days().rangeBetween(-SPIKE_HISTORY_DAYS, -1)
     today, median, days = F.col("cents"), F.col("median"), F.size("history")
     middle_two = (F.get("history", F.shiftright(place, 1)) for place in (days - 1, days))
@@ -64,6 +68,8 @@ def price_spikes(spark: SparkSession, source: Source) -> DataFrame:
     histories = (
         price_per_day(read_table(spark, source, "card_price"))
         .withColumn("cents", cents("price"))
+        .withColumn("can_spike", F.max(today).over(card) > F.min(today).over(card) * SPIKE_FACTOR)
+        .filter("can_spike")
         .withColumn("history", F.sort_array(F.collect_list(today).over(before)))
         .withColumn("history_days", days)
     )

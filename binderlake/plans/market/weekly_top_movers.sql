@@ -5,7 +5,7 @@ WITH closes AS (
 ), moves AS (
     SELECT this.week_start, CASE WHEN this.price > prior.price THEN 'up' ELSE 'down' END AS direction,
            this.card_id, prior.price AS previous_close, this.price AS close_price,
-           (abs(this.price - prior.price) * 100)::HUGEINT * 100000000000000000000 // (prior.price * 100)::HUGEINT AS size
+           (abs(this.price - prior.price) * 100)::HUGEINT * 1e20::HUGEINT // (prior.price * 100)::HUGEINT AS size
     FROM closes this JOIN closes prior ON this.card_id = prior.card_id AND this.week_start = prior.week_start + 7
     WHERE this.price > 0 AND prior.price > 0 AND this.price <> prior.price
 )

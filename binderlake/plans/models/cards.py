@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binderlake.functions.cards import COLOR_LETTERS, color_pips, is_held_out, keyword_points, matched_terms, print_era
+from binderlake.functions.cards import COLOR_LETTERS, color_pips, is_held_out, keyword_points, print_era
 from binderlake.functions.text import fill_default
-from binderlake.operators.cards import card_wide, whole_creatures
+from binderlake.operators.cards import card_terms, whole_creatures
 from binderlake.operators.classification import naive_bayes
 from binderlake.operators.keywords import read_terms
 from binderlake.operators.regression import least_squares
@@ -22,7 +22,7 @@ _STATS = ("power", "toughness")
 
 def predict_stats_from_pips(spark: SparkSession, source: Source) -> DataFrame:
     """Predict each creature's power and toughness from the color symbols in its mana cost."""
-    creatures = whole_creatures(card_wide(open_tables(spark, source)))
+    creatures = whole_creatures(open_tables(spark, source))
     examples = creatures.select("card_id", color_pips("mana_cost").alias("pips"), is_held_out("card_id"), *_STATS)
     return _with_predicted_stats(examples, [F.col("pips")[place] for place in range(len(COLOR_LETTERS))])
 
@@ -30,14 +30,12 @@ def predict_stats_from_pips(spark: SparkSession, source: Source) -> DataFrame:
 def predict_stats_from_text(spark: SparkSession, source: Source) -> DataFrame:
     """Predict each creature's power and toughness from the length of its text and its keyword points."""
     tables = open_tables(spark, source)
-    examples = whole_creatures(card_wide(tables)).select(
-        "card_id",
-        fill_default(F.length("text"), 0).alias("txt_len"),
-        keyword_points("text", read_terms(tables)).alias("keyword_points"),
-        is_held_out("card_id"),
-        *_STATS,
-    )
-    return _with_predicted_stats(examples, [F.col("txt_len"), F.col("keyword_points")])
+    features = {
+        "txt_len": fill_default(F.length("text"), 0),
+        "keyword_points": keyword_points("text", read_terms(tables)),
+    }
+    examples = whole_creatures(tables, **features).select("card_id", *features, is_held_out("card_id"), *_STATS)
+    return _with_predicted_stats(examples, list(map(F.col, features)))
 
 
 def impute_print_era(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,11 +43,11 @@ def impute_print_era(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     terms = read_terms(tables)
     is_dated = F.col("print_date").isNotNull()
-    described = tables["card"].select(
+    described = card_terms(tables, terms).select(
         "card_id",
         print_era("print_date").alias("print_era"),
         (is_dated & is_held_out("card_id")).alias("held_out"),
-        matched_terms("text", terms).alias("terms"),
+        "terms",
     )
     examples = materialize(described, "examples")
     training = examples.filter(F.col("print_era").isNotNull() & ~F.col("held_out"))

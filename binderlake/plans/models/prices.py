@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binderlake.functions.cards import COLOR_LETTERS, card_class, cmc_bucket, cmc_bucket_labels, is_held_out, matched_terms
+from binderlake.functions.cards import (
+    COLOR_LETTERS,
+    card_class,
+    cmc_bucket,
+    cmc_bucket_labels,
+    is_held_out,
+    matched_terms,
+)
 from binderlake.functions.text import occurrences
 from binderlake.operators.cards import enrich_latest_price
 from binderlake.operators.clustering import with_clusters
@@ -54,9 +61,10 @@ def price_drivers(spark: SparkSession, source: Source, *, penalty: float = 1.0)
     }
     features = F.concat(
         F.array_compact(F.array(*(F.when(applies, name) for name, applies in traits.items()))),
-        F.transform(matched_terms("text", terms), lambda term: F.concat(F.lit("term:"), term)),
+        F.transform("terms", lambda term: F.concat(F.lit("term:"), term)),
     )
-    priced = enrich_latest_price(latest_price(tables["card_price"]), tables).filter(F.col("price") > 0)
+    latest = latest_price(tables["card_price"]).filter(F.col("price") > 0)
+    priced = enrich_latest_price(latest, tables, terms=matched_terms("text", terms))
     names = [*traits, *(f"term:{term}" for term in terms)]
     fitted = indicator_ridge(priced.select(features.alias("features"), F.log("price").alias("target")), names, penalty)
     rows = [{"feature": name, "cards": cards, "coefficient": weight} for name, (cards, weight) in zip(names, fitted)]

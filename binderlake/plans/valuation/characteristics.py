@@ -7,9 +7,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from binderlake.functions.cards import matched_terms
 from binderlake.functions.money import cents, from_cents
-from binderlake.operators.keywords import read_terms
+from binderlake.operators.cards import card_terms
+from binderlake.operators.keywords import each_term_and_null, read_terms
 from binderlake.operators.quantiles import median_cents, rank_correlation, ranked, ranked_in_blocks, value_counts
 from binderlake.operators.selection import top_per_group
 from binderlake.operators.series import latest_price
@@ -68,10 +68,9 @@ def keyword_price_premium(spark: SparkSession, source: Source) -> DataFrame:
     """For each keyword term, the latest prices of the cards that use it against those of all other cards."""
     tables = open_tables(spark, source)
     terms = read_terms(tables)
-    priced = latest_price(tables["card_price"]).join(tables["card"], "card_id")
-    # The null term that every card gains yields the totals over all cards in the same pass.
-    used = F.explode(F.array_append(matched_terms("text", terms), F.lit(None).cast("string")))
-    counts = ranked(value_counts(priced.withColumn("term", used), ["term"], "price"), ["term"], "price")
+    priced = latest_price(tables["card_price"]).join(card_terms(tables, terms), "card_id")
+    uses = priced.select("price", each_term_and_null("terms"))
+    counts = ranked(value_counts(uses, ["term"], "price"), ["term"], "price")
     summary = counts.groupBy("term").agg(
         F.sum("weight").alias("cards"),
         F.sum(cents("price") * F.col("weight")).alias("total"),

@@ -43,16 +43,15 @@ class StagedLoad:
 
     def accepted(self) -> dict[str, DataFrame]:
         """The four tables as they are stored. A faulty card is in none; a faulty price is left out alone."""
-        prices = self.prices.filter(F.size(_price_faults()) == 0).withColumn("price", to_money("price"))
+        prices = self.prices.filter(~_is_rejected_price()).withColumn("price", to_money("price"))
         return _card_tables(self.accepted_cards()) | {"card_price": prices.select(columns_of("card_price"))}
 
     def rejected(self) -> dict[str, DataFrame]:
         """The quarantine: all rows that are not accepted, with the rules that they or their card break."""
+        all_broken = F.concat(fill_default("broken_rules", []), constraints.broken_row_rules("card_price"))
         return {
             "rejected_cards": self.cards.filter(F.col("broken_rules").isNotNull()),
-            "rejected_prices": self.prices.withColumn("broken_rules", _price_faults()).filter(
-                F.size("broken_rules") > 0
-            ),
+            "rejected_prices": self.prices.filter(_is_rejected_price()).withColumn("broken_rules", all_broken),
         }
 
 
@@ -136,5 +135,5 @@ def _card_tables(cards: DataFrame) -> dict[str, DataFrame]:
     return {table: cards.select(columns_of(table)) for table in CARD_TABLES}
 
 
-def _price_faults() -> Column:
-    return F.concat(fill_default("broken_rules", []), constraints.broken_row_rules("card_price"))
+def _is_rejected_price() -> Column:
+    return F.col("broken_rules").isNotNull() | constraints.breaks_a_row_rule("card_price")

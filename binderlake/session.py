@@ -12,13 +12,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These only affect speed and memory. Results are the same on a session with Spark's defaults.
-RECOMMENDED_SETTINGS = {
+# All these settings only affect speed and memory. Results are the same with Spark's defaults.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A dump can be millions of small files, of which a task should take hundreds rather than 32.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,9 +31,13 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("binderlake").config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session. Without ``master``, ``spark-submit`` decides; its tuning also overrides the defaults here."""
+    builder = SparkSession.builder.appName("binderlake").config(map=_STARTUP_SETTINGS | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in _DEFAULT_SETTINGS.items():
+        spark.conf.set(name, configured.get(name, value))
+    return spark
 
 
 def require_settings(**settings: object) -> None:

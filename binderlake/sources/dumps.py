@@ -49,6 +49,12 @@ def read_documents(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTE
     return _as_documents(files.join(materialize(places, "file-order"), "path"))
 
 
+def read_dumps(spark: SparkSession, *paths: str) -> list[DataFrame]:
+    """:func:`read_documents` for several dumps, whose files are listed side by side."""
+    documents = run_together(spark, lambda path: read_documents(spark, path), paths)
+    return [documents[path] for path in paths]
+
+
 def stream_documents(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """The numbered JSON files that arrive in a folder, as a stream. Each must appear whole."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)

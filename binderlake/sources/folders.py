@@ -46,6 +46,11 @@ class Folder:
         self._files.deleteOnExit(self._locate(name))
         return f"{self.path}/{name}"
 
+    def move(self, name: str, destination: Folder) -> None:
+        """Move an entry into another folder that does not have one of this name."""
+        if destination.has(name) or not self._files.rename(self._locate(name), destination._locate(name)):
+            raise OSError(f"Cannot move {self.path}/{name} to {destination.path}")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from binderlake.schemas import DUMP_TABLES, WAREHOUSE_TABLES, schema_of
 from binderlake.sources.database import BATCH_ROWS, Database
-from binderlake.sources.dumps import json_folders, read_documents
+from binderlake.sources.dumps import json_folders, read_documents, read_dumps
 from binderlake.sources.folders import Folder
 from binderlake.sources.store import VERSIONS_FOLDER, TableStore
 
@@ -74,7 +74,7 @@ def read_table(
 def read_json_dumps(spark: SparkSession, source: Source, *dumps: str) -> list[DataFrame]:
     """The documents of the named dumps. Those of a data folder are read from JSON files, as delivered."""
     if isinstance(source, str | PathLike):
-        return [read_documents(spark, folder) for folder in json_folders(spark, str(source), *dumps)]
+        return read_dumps(spark, *json_folders(spark, str(source), *dumps))
     return [source[dump] for dump in dumps]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from binderlake.schemas import schema_of
 from binderlake.session import require_settings, run_together
+from binderlake.sources.folders import Folder
 from binderlake.sources.scratch import scratch_path
 from binderlake.sources.store import TableStore
 from binderlake.sources.tables import Source, read_table
@@ -18,8 +19,8 @@ from binderlake.streaming.tables import LiveTable
 # The fewest deliveries with which a replay stops, resumes and updates what it has stored.
 REPLAY_DELIVERIES = 2
 
-# A backlog is worked off in batches of at most this much input for each core of the cluster.
-BATCH_BYTES_PER_CORE = 256 * 2**20
+# A delivery of a large table holds about this many input splits for each core of the cluster.
+_SPLITS_PER_CORE = 4
 
 
 class Batch:
@@ -76,10 +77,9 @@ def start_stream(
     return timed.foreachBatch(apply).start()
 
 
-def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the declared schema of ``table``."""
-    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema_of(table)).option("maxBytesPerTrigger", limit).parquet(str(folder))
+def stream_table(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
+    """The Parquet files that arrive in or below a folder, as a stream with the declared schema of ``table``."""
+    return spark.readStream.schema(schema_of(table)).options(recursiveFileLookup=True, **options).parquet(str(folder))
 
 
 def replay(
@@ -91,19 +91,25 @@ def replay(
 ) -> TableStore:
     """Feed a stored table to a job in the order it arrived, and return the store that the job filled.
 
-    The table is cut into ``deliveries`` equal spans of time. The job is started anew for each, and so
-    continues from its checkpoint and its tables alone.
+    The table is cut into equal spans of time: ``deliveries`` of them, or more if it is large. Each is
+    one batch. The job is started anew for each, and so continues from its checkpoint and tables alone.
     """
     rows = read_table(spark, source, table)
-    folder = scratch_path(spark, "replay")
-    delivery = _delivery_number(rows, deliveries)
-    for number in range(deliveries):
-        rows.filter(delivery == number).write.mode("append").parquet(f"{folder}/inbox")
-        job(stream_table(spark, f"{folder}/inbox", table), f"{folder}/target").awaitTermination()
-    return TableStore(spark, f"{folder}/target")
-
-
-def _delivery_number(rows: DataFrame, deliveries: int) -> Column:
+    work = Folder(spark, scratch_path(spark, "replay"))
+    pending, inbox, target = (Folder(spark, f"{work.path}/{name}") for name in ("pending", "inbox", "target"))
+    rows.withColumn("delivery", _delivery_label(rows, deliveries)).write.partitionBy("delivery").parquet(pending.path)
+    inbox.create()
+    for delivery in pending.names("delivery=*"):
+        pending.move(delivery, inbox)
+        job(stream_table(spark, inbox.path, table), target.path).awaitTermination()
+    return TableStore(spark, target.path)
+
+
+def _delivery_label(rows: DataFrame, at_least: int) -> Column:
+    """The number of the delivery that a row belongs to, padded so that labels sort in order."""
     arrival = F.unix_seconds("received_at") if "received_at" in rows.columns else F.unix_date("date").cast("long")
-    first, last = (bound or 0 for bound in rows.agg(F.min(arrival), F.max(arrival)).first())
-    return F.floor((arrival - first) * deliveries / (last - first + 1))
+    bounds = rows.withColumn("split", F.spark_partition_id()).agg(F.min(arrival), F.max(arrival), F.max("split"))
+    first, last, splits = (bound or 0 for bound in bounds.first())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    deliveries = max(at_least, splits // (cores * _SPLITS_PER_CORE))
+    return F.format_string("%09d", F.floor((arrival - first) * deliveries / (last - first + 1)))

@@ -28,11 +28,6 @@ def database(spark, url) -> Database:
     return Database(spark, url, USER, PASSWORD)
 
 
-@pytest.fixture(scope="module")
-def small_dir(data_root) -> str:
-    return str(data_root / "sf0.001")
-
-
 def test_missing_settings_fail_before_any_connection(spark, monkeypatch, url):
     monkeypatch.setenv("BINDERLAKE_JDBC_URL", url)
     with pytest.raises(ValueError, match="Missing settings: user, password"):
@@ -51,7 +46,8 @@ def test_the_warehouse_survives_a_round_trip_and_a_failed_replacement(spark, dat
         assert database[name].dtypes == rows.dtypes
         assert_same_rows(database[name], rows)
     assert_same_rows(price_by_characteristic(spark, database), stated_result(small_dir, "price_by_characteristic"))
-    assert rows_of(read_table(spark, database, query="SELECT COUNT(*) AS cards FROM card")) == [(tables["card"].count(),)]
+    counted = read_table(spark, database, query="SELECT COUNT(*) AS cards FROM card")
+    assert rows_of(counted) == [(tables["card"].count(),)]
     assert database.query("SELECT tablename FROM sys.systables WHERE tablename LIKE 'STAGING%'").isEmpty()
 
 

@@ -74,7 +74,8 @@ def test_a_later_file_replaces_a_payload_whole_even_with_null(spark):
 def test_other_stores_can_be_averaged(spark, stores, price):
     paper = {store: {"retail": {"normal": {"d1": quote}}} for store, quote in {A: 1, B: 2, "elsewhere": 6}.items()}
     documents = frames(spark, price_files=[document(1, {"u": {"paper": paper}})])["price_files"]
-    assert rows_of(price_steps.daily_prices(price_steps.current_series(documents, stores), stores), "price") == [(price,)]
+    days = price_steps.daily_prices(price_steps.current_series(documents, stores), stores)
+    assert rows_of(days, "price") == [(price,)]
 
 
 def test_first_printing_follows_the_file_not_the_alphabet(spark):
@@ -94,7 +95,7 @@ def test_exported_records_keep_each_card_together(spark, sample_dir, tmp_path):
 def test_payload_lookup_answers_every_request(spark, folder, tmp_path):
     stated = rows_of(stated_result(folder, "current_payloads"), "uuid", "file_id", "payload")
     payloads = {uuid: (True, file_id, json.loads(payload)) for uuid, file_id, payload in stated}
-    quoted = Counter(row["uuid"] for row in stated_result(folder, "flatten_quotes").to_pylist() if row["quote"] is not None)
+    quoted = Counter(stated_result(folder, "flatten_quotes").drop_null()["uuid"].to_pylist())
     requests = rows_of(pq.read_table(f"{folder}/card_requests.parquet"), "request_id", "uuid")
 
     answers = rows_of(prices.lookup_price_payloads(spark, folder, str(tmp_path)))
@@ -128,8 +129,9 @@ def tangled_document(random: Random) -> dict:
     def text() -> str:
         return "".join(random.choices(['"', "\\", "{", "}", "[", "]", ",", "é", '"data":{', "\\" * 9], k=6))
 
-    data = {f"{number}{text()}": random.choice([None, text(), [text(), {"data": {"a": 1, "b": 2}}]]) for number in range(25)}
-    return {"meta": {"data": {"a": 1, "b": text()}}, 'x"data': {"a": 1, "b": 2}, "data": data | {"z": "\\" * 700}, "y": [1, 2]}
+    decoy = {"data": {"a": 1, "b": text()}}
+    data = {f"{number}{text()}": random.choice([None, text(), [text(), decoy]]) for number in range(25)}
+    return {"meta": decoy, 'x"data': {"a": 1, "b": 2}, "data": data | {"z": "\\" * 700}, "y": [1, 2]}
 
 
 @pytest.mark.parametrize(("piece_bytes", "indent"), [(173, None), (250, 1), (1_000, None)])

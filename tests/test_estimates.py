@@ -122,7 +122,8 @@ def test_the_robust_trend_converges_when_nearly_all_points_are_outliers(spark, s
 
 
 def test_weekly_boxes_have_the_quartiles_of_numpy(spark, folder):
-    weeks = grouped(rows_of(query_folder(folder, "SELECT date_trunc('week', date)::DATE, price::DOUBLE FROM card_price")), 1)
+    prices = query_folder(folder, "SELECT date_trunc('week', date)::DATE, price::DOUBLE FROM card_price")
+    weeks = grouped(rows_of(prices), 1)
     expected = [(*week, len(it), *np.percentile(it, [25, 50, 75], method="hazen")) for week, it in weeks.items()]
     assert_same_rows(analysis_steps.box_stats(spark, folder).select("week_start", "n", "q1", "median", "q3"), expected)
 

@@ -85,11 +85,13 @@ def test_lenient_date_takes_another_pattern(check):
 
 
 def test_weeks_start_on_monday(check):
-    check(dates.week_start("value"), "date", {date(2026, 6, 21): date(2026, 6, 15), date(2026, 6, 22): date(2026, 6, 22)})
+    sunday, monday = date(2026, 6, 21), date(2026, 6, 22)
+    check(dates.week_start("value"), "date", {sunday: date(2026, 6, 15), monday: monday})
 
 
 def test_days_are_utc_whatever_the_session_zone(check):
-    cases = {datetime(2026, 1, 1, 23, 59, tzinfo=UTC): date(2026, 1, 1), datetime(1969, 12, 31, 1, tzinfo=UTC): date(1969, 12, 31)}
+    moments = [datetime(2026, 1, 1, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 1, tzinfo=UTC)]
+    cases = {moment: moment.date() for moment in moments}
     check(dates.utc_day("value"), "timestamp", cases)
     check(dates.iso_timestamp_text("value"), "date", {date(2020, 1, 2): "2020-01-02T00:00:00Z", None: None})
 

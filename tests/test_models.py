@@ -50,7 +50,8 @@ def test_stats_from_pips(spark, folder):
 
 def test_stats_from_text(spark, folder):
     result = cards.predict_stats_from_text(spark, folder).toArrow()
-    features = "coalesce(length(text), 0), (SELECT count(*) FROM keyword_terms WHERE contains(lower(text), lower(term)))"
+    points = "SELECT count(*) FROM keyword_terms WHERE contains(lower(text), lower(term))"
+    features = f"coalesce(length(text), 0), ({points})"
     expected = query_folder(folder, f"SELECT card_id, {features}, {HELD_OUT}, p.whole AS p, t.whole AS t {CREATURES}")
     assert_same_rows(result.select(range(6)), expected)
     for stat in ("power", "toughness"):
@@ -75,8 +76,8 @@ def test_price_effects_solve_the_ridge_problem(spark, folder):
     names = ["intercept", "creature", *map("cmc:{}".format, buckets), *map("color:{}".format, "WUBRG")]
     names += map("term:{}".format, terms)
     design = [
-        [1, kind == "Creature", *(bucket == it for it in buckets), *(it in colors for it in "WUBRG"), *uses(text, terms)]
-        for kind, bucket, colors, text, _ in rows
+        [1, kind == "Creature", *(cost == it for it in buckets), *(it in colors for it in "WUBRG"), *uses(text, terms)]
+        for kind, cost, colors, text, _ in rows
     ]
     design = np.array(design, dtype=int).reshape(len(rows), len(names))
     penalty = np.eye(len(names))[1:]
@@ -112,7 +113,7 @@ def test_print_eras_are_the_likeliest_under_naive_bayes(spark, folder):
 def test_held_out_cards_teach_nothing(spark, sample_dir, plan, table, column, altered, prediction):
     tables = {name: read_table(spark, sample_dir, name) for name in (*WAREHOUSE_TABLES, "keyword_terms")}
     leaking = tables | {table: tables[table].withColumn(column, F.expr(f"IF({HELD_OUT}, {altered}, {column})"))}
-    assert_same_rows(plan(spark, leaking).select("card_id", prediction), plan(spark, tables).select("card_id", prediction))
+    assert_same_rows(*(plan(spark, source).select("card_id", prediction) for source in (leaking, tables)))
     only_held_out = tables | {table: tables[table].filter(HELD_OUT)}
     assert set(rows_of(plan(spark, only_held_out), prediction)) == {(None,)}
 

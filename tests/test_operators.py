@@ -63,7 +63,8 @@ def test_previous_values_cross_the_cuts_of_a_series(spark):
 
 
 def test_the_spread_of_large_and_nearly_equal_prices_is_exact(spark):
-    groups = {"equal": [999999.99] * 50, "close": [999999.99] * 500 + [999999.98], "signs": [-5, 0.01, -0.02], "one": [1]}
+    top = 999999.99
+    groups = {"equal": [top] * 50, "close": [top] * 500 + [999999.98], "signs": [-5, 0.01, -0.02], "one": [1]}
     spreads = grouped_prices(spark, groups).groupBy("name").agg(*price_moments()).select("name", stddev_price())
     for name, spread in spreads.collect():
         prices = [Fraction(str(price)) for price in groups[name]]
@@ -99,7 +100,8 @@ def test_trends_by_hand(spark):
         "one cost": [(4, 1), (4, 2), (4, 6)],
         "two cards": [(0, 3), (1, 3)],
     }
-    rows = spark.createDataFrame([(name, *it) for name, its in groups.items() for it in its], "name string, x int, y int")
+    points = [(name, x, y) for name, pairs in groups.items() for x, y in pairs]
+    rows = spark.createDataFrame(points, "name string, x int, y int")
     assert_same_rows(
         quadratic_trend(rows, "x", "y", ["name"]),
         [
@@ -152,7 +154,8 @@ def test_clipping_is_the_same_within_tasks_and_across_them(spark, task_prices):
 
 @pytest.mark.parametrize("task_edges", [TASK_EDGES, 20, 0])
 def test_components_of_a_chain_a_star_and_a_ring(spark, task_edges):
-    chain, star, ring = ([f"{name}{number}" for number in range(size)] for name, size in (("c", 60), ("s", 700), ("r", 3)))
+    sizes = {"chain": 60, "star": 700, "ring": 3}
+    chain, star, ring = ([f"{name}{number}" for number in range(size)] for name, size in sizes.items())
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise(ring * 2)]
     components = connected_components(spark.createDataFrame(edges, "a string, b string"), task_edges)
     members = components.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
@@ -162,14 +165,15 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, task_edges):
 def test_outclassing_equals_a_comparison_of_all_pairs(spark):
     random, stats = Random(0), [*range(12), 64, 999, 2**31 - 1]
     rows = [
-        (f"c{random.random()}", 3, "G", random.choice(stats), random.choice(stats), MONDAY + timedelta(day))
+        (f"c{random.random()}", 3, random.choice("GGGW"), *random.choices(stats, k=2), MONDAY + timedelta(day))
         for day in sorted(random.choices(range(40), k=400))
     ]
     schema = "card_id string, cmc int, colors string, power bigint, toughness bigint, print_date date"
     creatures = spark.createDataFrame(rows, schema)
 
     def beats(better: tuple, worse: tuple) -> bool:
-        return better[5] > worse[5] and better[3] >= worse[3] and better[4] >= worse[4] and better[3:5] != worse[3:5]
+        stronger = better[3] >= worse[3] and better[4] >= worse[4] and better[3:5] != worse[3:5]
+        return stronger and better[1:3] == worse[1:3] and better[5] > worse[5]
 
     outclassed, chains = [], {}
     for card in rows:
@@ -180,6 +184,7 @@ def test_outclassing_equals_a_comparison_of_all_pairs(spark):
         chains[card[0]] = (card[0], generation + 1, previous, origin)
     assert_same_rows(outclassed_by(creatures), outclassed)
     assert_same_rows(outclassing_chains(creatures), list(chains.values()))
+    assert_same_rows(outclassing_chains(creatures, task_cells=200), list(chains.values()))
 
 
 def test_null_and_empty_values_are_counted_apart(spark):

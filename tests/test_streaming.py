@@ -56,7 +56,7 @@ JOBS = [
 
 
 @pytest.mark.parametrize(("job", "table", "read", "spec"), JOBS, ids=[job.__name__ for job, *_ in JOBS])
-def test_shuffled_deliveries_and_crashes_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job, table, read, spec):
+def test_arrival_order_and_crashes_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job, table, read, spec):
     random = Random(0)
     rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
     random.shuffle(rows)
@@ -121,9 +121,11 @@ def test_an_older_json_file_does_not_bring_a_blanked_price_back(spark, tmp_path,
 
 def test_parts_are_merged_as_batches_pile_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "PARTS_PER_MERGE", 3)
-    table, store, parts = tables.LiveTable("counters", "name bigint, batch int", key=("name",)), TableStore(spark, tmp_path), []
+    table = tables.LiveTable("counters", "name bigint, batch int", key=("name",))
+    store, parts = TableStore(spark, tmp_path), []
     for batch in range(10):
-        store.publish({table.name: table.write(store, spark.range(10 - batch).selectExpr("id AS name", f"{batch} AS batch"))})
+        changes = spark.range(10 - batch).selectExpr("id AS name", f"{batch} AS batch")
+        store.publish({table.name: table.write(store, changes)})
         parts.append(len(store.tables[table.name].parts))
     assert parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
     assert rows_of(table.read(store)) == [(name, 9 - name) for name in range(10)]

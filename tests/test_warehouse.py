@@ -73,7 +73,7 @@ def stop(*_, **__):
 def test_refresh_replaces_the_tables_and_quarantines_the_rest(spark, dumps, old_warehouse):
     report = Refresh(spark, *dumps, old_warehouse).run()
     store = TableStore(spark, old_warehouse)
-    assert {name: dict(store[name].dtypes) for name in WAREHOUSE_TABLES} == {name: TABLES[name] for name in WAREHOUSE_TABLES}
+    assert all(dict(store[name].dtypes) == TABLES[name] for name in WAREHOUSE_TABLES)
     assert rows_of(store["card_mana"], "card_id", "cmc") == [("sound", 2), ("undated", 0)]
     assert rows_of(store["card_price"]) == [("sound", Decimal("1.50"), MONDAY, "A,B")]
     assert rows_of(store["rejected_cards"], "name", "broken_rules") == [
@@ -87,10 +87,11 @@ def test_refresh_replaces_the_tables_and_quarantines_the_rest(spark, dumps, old_
         ("twin", 4, ["card.card_id.primary_key"]),
     ]
     assert report.shared_ids == 4
-    assert report.rows_written == dict.fromkeys(CARD_TABLES, 2) | {"card_price": 1, "rejected_cards": 3, "rejected_prices": 3}
+    quarantined = {"rejected_cards": 3, "rejected_prices": 3}
+    assert report.rows_written == dict.fromkeys(CARD_TABLES, 2) | {"card_price": 1} | quarantined
 
 
-def test_a_stopped_refresh_is_invisible_and_its_restart_only_does_the_rest(spark, dumps, load, old_warehouse, monkeypatch):
+def test_a_stopped_refresh_is_invisible_and_resumes(spark, dumps, load, old_warehouse, monkeypatch):
     before, write, written = contents(spark, old_warehouse), TableStore.write, []
 
     def write_and_stop_at_prices(store, name, rows, **options):
@@ -197,11 +198,12 @@ def test_archiving_again_and_further_never_loses_or_doubles_a_row(spark, old_war
 
 @pytest.mark.parametrize(("batch_rows", "stop_after"), [(1, 3), (7, 1), (7, 0), (100, 1)])
 def test_appending_resumes_without_loss_or_doubling(spark, tmp_path, batch_rows, stop_after):
-    rows = frames(spark, card_price=[price_row("same", 0, 1)] * 15 + [price_row("other", 1, 2)])["card_price"]
+    mostly_copies = [price_row("same", 0, 1)] * 15 + [price_row("other", 1, 2)]
+    rows = frames(spark, card_price=mostly_copies)["card_price"].coalesce(2)
 
     def append(**limits) -> Progress:
         target = TableStore(spark, tmp_path / "target")
-        return append_in_batches(rows.coalesce(2), target, "card_price", tmp_path / "work", batch_rows=batch_rows, **limits)
+        return append_in_batches(rows, target, "card_price", tmp_path / "work", batch_rows=batch_rows, **limits)
 
     partial = append(max_batches=stop_after)
     assert TableStore(spark, tmp_path / "target")["card_price"].count() == partial.rows <= batch_rows * stop_after
