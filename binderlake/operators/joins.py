@@ -41,9 +41,11 @@ def lookup_join(
 ) -> DataFrame:
     """``facts.join(dimension, on, how)`` for an inner, left, semi or anti join, with hot keys salted.
 
-    The facts of a hot key are dealt into slices by a hash of ``spread_by``, which a retried task
-    reproduces, and only that key's dimension rows are copied to each slice. Finding the hot keys
-    reads the facts once more, or ``keys_like`` if that has about the same keys and is cheaper.
+    The facts of a hot key are dealt into slices, and only that key's dimension rows are copied to each
+    slice. A row's slice is a hash of ``spread_by`` and of its partition, which parts even exact copies.
+    Unlike a random number or a row counter, it is the same when a task is retried.
+
+    Finding the hot keys reads the facts once more, or ``keys_like`` if that has about the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched dimension rows of hot keys.")
@@ -56,7 +58,7 @@ def lookup_join(
     is_hot = F.xxhash64(*on) == F.col("_hot_key")
     slices = F.coalesce("_slices", F.lit(1))
     dealt = facts.join(hot_table, is_hot, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(*spread_by), slices).alias("_slice")
+        *facts.columns, F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), slices).alias("_slice")
     )
     copied = dimension.join(hot_table, is_hot, "left").select(
         *dimension.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")

@@ -86,13 +86,18 @@ def unpack_documents(documents: DataFrame, folder: str) -> None:
 
 
 def json_folders(spark: SparkSession, data_dir: str, *dumps: str) -> list[str]:
-    """The folders with the JSON files of the named dumps. A dump that is only archived is unpacked first."""
+    """The folders with the JSON files of the named dumps. A dump that is only archived is unpacked first.
+
+    If Arrow cannot reach the scratch space, the archive itself is returned; it holds the same documents.
+    """
 
     def folder_of(dump: str) -> str:
         if Folder(spark, data_dir).has(dump):
             return f"{data_dir}/{dump}"
-        folder = scratch_path(spark, dump)
-        unpack_documents(read_documents(spark, f"{data_dir}/{dump}{ARCHIVE_SUFFIX}"), folder)
+        archive, folder = f"{data_dir}/{dump}{ARCHIVE_SUFFIX}", scratch_path(spark, dump)
+        if not Folder(spark, folder).is_open_to_arrow():
+            return archive
+        unpack_documents(read_documents(spark, archive), folder)
         return folder
 
     return list(run_together(spark, folder_of, dumps).values())

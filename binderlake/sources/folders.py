@@ -5,6 +5,8 @@ from __future__ import annotations
 from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,14 @@ class Folder:
         """The path with its scheme, so that it means the same outside Spark."""
         return self._files.makeQualified(self._locate()).toString()
 
+    def is_open_to_arrow(self) -> bool:
+        """Whether Arrow knows this file system too, so that Python tasks can open its files."""
+        try:
+            FileSystem.from_uri(arrow_uri(self.qualified_path))
+        except (ArrowException, OSError):
+            return False
+        return True
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._locate(name))

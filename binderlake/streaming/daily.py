@@ -1,7 +1,7 @@
 """The daily mean price across stores, kept current from live quotes and their late corrections.
 
-A *series* is a store and path. Spark's state holds the latest quote of all twelve for each card and
-day. Which of them count depends on the series that the card has ever had, kept as one bit for each.
+A *series* is a store and path. There are twelve, each with a bit of its own. Which of them count for a
+card depends on all the series that it has ever had.
 """
 
 from __future__ import annotations
@@ -12,18 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from binderlake.functions.core import add_up
+from binderlake.functions.core import add_up, constant
 from binderlake.functions.money import count_present
 from binderlake.functions.text import fill_default
 from binderlake.operators.prices import FOIL_PATHS, NORMAL_PATH, PATHS, STORES, with_mean_price
 from binderlake.operators.quotes import usable_quotes
+from binderlake.operators.selection import drop_incomplete, union_all
 from binderlake.schemas import STAGED_PRICE
 from binderlake.sources.tables import Source
 from binderlake.streaming.runner import REPLAY_DELIVERIES, Batch, Changes, replay, start_stream
 from binderlake.streaming.tables import REMOVED, LiveTable
 
-_SERIES = tuple(product(STORES, PATHS))
-# Up to this many card ids are broadcast to find their earlier days; more are shuffled.
+_BITS = {series: 1 << place for place, series in enumerate(product(STORES, PATHS))}
+_NORMAL_BITS = sum(_BITS[store, NORMAL_PATH] for store in STORES)
+
+# Up to this many card ids are broadcast to find their earlier quotes; more are shuffled.
 _BROADCAST_CARDS = 500_000
 
 DAILY_PRICES = LiveTable(
@@ -31,7 +34,10 @@ DAILY_PRICES = LiveTable(
     f"uuid string, date date, is_foil_price boolean, stores int, price {STAGED_PRICE}",
     key=("uuid", "date"),
 )
-DAY_QUOTES = LiveTable("day_quotes", "uuid string, date date, quotes array<double>", key=("uuid", "date"))
+# Each batch's last quote for a card, day and series.
+DAY_QUOTES = LiveTable(
+    "day_quotes", "uuid string, date date, series int, quote struct<quoted_at:timestamp,quote_id:bigint,price:double>"
+)
 KNOWN_SERIES = LiveTable("known_series", "uuid string, known int", key=("uuid",))
 
 
@@ -39,13 +45,15 @@ def keep_daily_prices(quotes: DataFrame, target: str, every: str | None = None)
     """Keep one mean price for each card and day, by the same choice of series as the batch load.
 
     A card's first normal quote, or a store's first preferred foil quote, changes that choice. The
-    card's earlier days are then repriced, and withdrawn if no chosen quote is left.
+    card's earlier days are then repriced, and withdrawn if no chosen quote is left. Only the last
+    quote of a series and day counts, so copies need no attention.
     """
-    store, path = F.col("store"), F.col("path")
-    quote = F.struct("quoted_at", "quote_id", "price")
-    latest = (F.max(F.when((store == name) & (path == kind), quote))["price"] for name, kind in _SERIES)
-    listed = usable_quotes(quotes).filter(store.isin(*STORES) & path.isin(*PATHS))
-    return start_stream(listed.groupBy("uuid", "date").agg(F.array(*latest).alias("quotes")), target, _reprice, every)
+    bits = {store: {path: _BITS[store, path] for path in PATHS} for store in STORES}
+    series = constant(bits, "map<string,map<string,int>>")[F.col("store")][F.col("path")]
+    described = usable_quotes(quotes).select(
+        "uuid", "date", series.alias("series"), F.struct("quoted_at", "quote_id", "price").alias("quote")
+    )
+    return start_stream(drop_incomplete(described, ["series"]), target, _reprice, every)
 
 
 def stream_daily_prices(spark: SparkSession, source: Source, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
@@ -54,66 +62,55 @@ def stream_daily_prices(spark: SparkSession, source: Source, deliveries: int = R
 
 
 def _reprice(batch: Batch) -> Changes:
-    days = batch.share(batch.rows.repartition("uuid"))
-    quoted = add_up(F.when(_quote(*series).isNotNull(), _bit(*series)).otherwise(0) for series in _SERIES)
-    before, known = F.col("before"), F.col("known")
-    cards = batch.share(
-        days.groupBy("uuid")
-        .agg(F.bit_or(quoted).alias("quoted"))
-        .join(KNOWN_SERIES.read(batch.store), "uuid", "left")
-        .withColumn("before", fill_default("known", 0))
-        .withColumn("known", before.bitwiseOR(F.col("quoted")))
-        .withColumn("chosen", _chosen(known))
-        .withColumn("switched", F.col("chosen").bitwiseXOR(_chosen(before)).bitwiseAND(before) != 0)
-    )
-    affected = days
+    fresh = batch.share(batch.rows.groupBy("uuid", "date", "series").agg(F.max("quote").alias("quote")))
+    cards = batch.share(_series_choices(fresh, KNOWN_SERIES.read(batch.store)))
+    is_recent = F.col("date") >= fresh.agg(F.min("date")).scalar()
+    needed = [fresh, DAY_QUOTES.read(batch.store, keys=fresh.select("uuid", "date"), where=is_recent)]
     switched = cards.filter("switched").select("uuid")
     if count := switched.count():
-        earlier = DAY_QUOTES.read(batch.store, keys=F.broadcast(switched) if count <= _BROADCAST_CARDS else switched)
-        affected = days.unionByName(earlier.join(days, list(DAY_QUOTES.key), "left_anti"))
-    prices = _priced(affected.join(cards, "uuid")).withColumn(REMOVED, F.col("stores") == 0)
+        keys = F.broadcast(switched) if count <= _BROADCAST_CARDS else switched
+        needed.append(DAY_QUOTES.read(batch.store, keys=keys))
+    prices = _mean_prices(union_all(needed).join(cards, "uuid")).withColumn(REMOVED, F.col("stores") == 0)
     return {
-        DAY_QUOTES: days,
-        KNOWN_SERIES: cards.filter(known != before),
+        DAY_QUOTES: fresh,
+        KNOWN_SERIES: cards.filter(F.col("known") != F.col("before")),
         DAILY_PRICES: prices.filter(F.col("switched") | ~F.col(REMOVED)),
     }
 
 
-def _priced(days: DataFrame) -> DataFrame:
-    chosen = F.col("chosen")
-    quotes = {
-        store: F.coalesce(*(F.when(_holds(chosen, store, path), _quote(store, path)) for path in PATHS))
-        for store in STORES
-    }
-    summary = {"is_foil_price": ~_has_normal(F.col("known")), "stores": count_present(STORES)}
-    return with_mean_price(days.withColumns(quotes).withColumns(summary))
-
+def _series_choices(fresh: DataFrame, known_series: DataFrame) -> DataFrame:
+    """Each quoted card's series ``before`` the batch, ``known`` after it, and ``chosen``.
 
-def _chosen(known: Column) -> Column:
-    """The bits of the series that count, one for each store, given those that a card has had."""
-    preferred, fallback = FOIL_PATHS
-    foil = add_up(
-        F.when(_holds(known, store, preferred), _bit(store, preferred)).otherwise(_bit(store, fallback))
-        for store in STORES
+    A card has ``switched`` if one of its earlier series no longer counts.
+    """
+    before, known = F.col("before"), F.col("known")
+    return (
+        fresh.groupBy("uuid")
+        .agg(F.bit_or("series").alias("quoted"))
+        .join(known_series, "uuid", "left")
+        .withColumn("before", fill_default("known", 0))
+        .withColumn("known", before.bitwiseOR(F.col("quoted")))
+        .withColumn("chosen", _chosen(known))
+        .withColumn("switched", _overlap(F.col("chosen").bitwiseXOR(_chosen(before)), before))
     )
-    return F.when(_has_normal(known), _normal_bits()).otherwise(foil)
-
-
-def _has_normal(known: Column) -> Column:
-    return known.bitwiseAND(_normal_bits()) != 0
 
 
-def _normal_bits() -> int:
-    return sum(_bit(store, NORMAL_PATH) for store in STORES)
+def _mean_prices(quotes: DataFrame) -> DataFrame:
+    def last_price(store: str) -> Column:
+        counts = _overlap(F.col("series").bitwiseAND(F.col("chosen")), sum(_BITS[store, path] for path in PATHS))
+        return F.max(F.when(counts, F.col("quote")))["price"].alias(store)
 
+    is_foil = ~_overlap(F.col("known"), _NORMAL_BITS)
+    days = quotes.groupBy("uuid", "date", "switched", is_foil.alias("is_foil_price")).agg(*map(last_price, STORES))
+    return with_mean_price(days.withColumn("stores", count_present(STORES)))
 
-def _holds(bits: Column, store: str, path: str) -> Column:
-    return bits.bitwiseAND(_bit(store, path)) != 0
 
-
-def _bit(store: str, path: str) -> int:
-    return 1 << _SERIES.index((store, path))
+def _chosen(known: Column) -> Column:
+    """The series that count, one for each store, given those that a card has had."""
+    choices = ([_BITS[store, path] for path in FOIL_PATHS] for store in STORES)
+    foil = add_up(F.when(_overlap(known, preferred), preferred).otherwise(fallback) for preferred, fallback in choices)
+    return F.when(_overlap(known, _NORMAL_BITS), _NORMAL_BITS).otherwise(foil)
 
 
-def _quote(store: str, path: str) -> Column:
-    return F.col("quotes")[_SERIES.index((store, path))]
+def _overlap(series: Column, others: Column | int) -> Column:
+    return series.bitwiseAND(others) != 0

@@ -29,6 +29,8 @@ class Batch:
     def __init__(self, rows: DataFrame, store: TableStore):
         self.rows, self.store = rows, store
         self._cached: list[DataFrame] = []
+        # A stream has a session of its own. There, cached rows should get as many partitions as their size needs.
+        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
 
     def share(self, rows: DataFrame) -> DataFrame:
         """Cache rows that several tables are computed from, until the batch is done."""
