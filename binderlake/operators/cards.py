@@ -6,9 +6,7 @@ whatever is derived from a text is computed first, and only that is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binderlake.functions.cards import (
@@ -16,42 +14,36 @@ from binderlake.functions.cards import (
     cmc_bucket,
     colors_or_colorless,
     complexity_features,
-    keyword_points,
-    matched_terms,
     power_points,
     print_era,
     whole_stat,
 )
-from binderlake.operators.keywords import read_terms
+from binderlake.operators.keywords import card_terms
 from binderlake.operators.selection import drop_incomplete, filter_by_type
 from binderlake.operators.series import latest_price
-from binderlake.sources.tables import Tables
-
+from binderlake.sources.tables import Tables, replacing
 
-def card_wide(tables: Tables, card: DataFrame | None = None) -> DataFrame:
-    """One row with all columns for each card that is in all three card tables.
 
-    A ``card`` with fewer rows or more columns may stand in for the stored table.
-    """
-    card = tables["card"] if card is None else card
-    return card.join(tables["card_types"], "card_id").join(tables["card_mana"], "card_id")
+def card_wide(tables: Tables) -> DataFrame:
+    """One row with all columns for each card that is in all three card tables."""
+    return tables["card"].join(tables["card_types"], "card_id").join(tables["card_mana"], "card_id")
 
 
-def whole_creatures(tables: Tables, **derived: Column) -> DataFrame:
-    """The creatures with whole ``power`` and ``toughness``, as numbers, and columns ``derived`` from ``card``."""
+def whole_creatures(tables: Tables) -> DataFrame:
+    """The creatures whose ``power`` and ``toughness`` are whole numbers, with both as numbers."""
     stats = {stat: whole_stat(stat) for stat in ("power", "toughness")}
-    with_stats = drop_incomplete(tables["card"].withColumns(stats | derived), list(stats))
-    return filter_by_type(card_wide(tables, with_stats), "creature")
+    with_stats = drop_incomplete(tables["card"].withColumns(stats), list(stats))
+    return filter_by_type(card_wide(replacing(tables, card=with_stats)), "creature")
 
 
-def dated_creatures(tables: Tables, **derived: Column) -> DataFrame:
+def dated_creatures(tables: Tables) -> DataFrame:
     """The :func:`whole_creatures` that have a print date, and so can show a trend."""
-    return drop_incomplete(whole_creatures(tables, **derived), ["print_date"])
+    return drop_incomplete(whole_creatures(tables), ["print_date"])
 
 
 def scored_creatures(tables: Tables) -> DataFrame:
     """The :func:`dated_creatures` with their ``keyword_points`` and ``power_points``."""
-    creatures = dated_creatures(tables, keyword_points=keyword_points("text", read_terms(tables)))
+    creatures = dated_creatures(replacing(tables, card=card_terms(tables)))
     return creatures.withColumn("power_points", power_points("power", "toughness", "keyword_points"))
 
 
@@ -59,18 +51,12 @@ def text_lengths(tables: Tables) -> DataFrame:
     """``card_id, year, txt_len, card_class`` of the cards that have a print date and a text."""
     complete = drop_incomplete(tables["card"], ["print_date", "text"])
     lengths = complete.select("card_id", *complexity_features("print_date", "text"))
-    return card_wide(tables, lengths).select(*lengths.columns, card_class("types").alias("card_class"))
-
-
-def card_terms(tables: Tables, terms: Sequence[str]) -> DataFrame:
-    """``card_id, print_date, terms``: the keyword terms that each card's text holds."""
-    return tables["card"].select("card_id", "print_date", matched_terms("text", terms).alias("terms"))
+    return card_wide(replacing(tables, card=lengths)).select(*lengths.columns, card_class("types").alias("card_class"))
 
 
-def enrich_latest_price(latest: DataFrame, tables: Tables, *, with_types: bool = True, **derived: Column) -> DataFrame:
+def enrich_latest_price(latest: DataFrame, tables: Tables, *, with_types: bool = True) -> DataFrame:
     """Latest prices with their rows of ``card`` and ``card_mana``, and of ``card_types`` where there is one."""
-    card = tables["card"].select("*", *(value.alias(name) for name, value in derived.items()))
-    enriched = latest.join(card, "card_id").join(tables["card_mana"], "card_id")
+    enriched = latest.join(tables["card"], "card_id").join(tables["card_mana"], "card_id")
     if with_types:
         enriched = enriched.join(tables["card_types"], "card_id", "left")
     return drop_incomplete(enriched, ["price", "cmc"])

@@ -10,24 +10,29 @@ from pyspark.sql import functions as F
 
 from binderlake.sources.literals import literal_table
 
-# A key is hot if it holds more than this fraction of the rows, so there are at most 1,000 hot keys.
-HOT_SHARE = 0.001
+# A slice of a hot key is as large as a shuffle partition, but at most this share of all rows.
+MAX_SLICE_SHARE = 0.001
 # A key with fewer rows than this never needs more than one task.
 MIN_SLICE_ROWS = 500
 
-_MAX_HOT_KEYS = round(1 / HOT_SHARE)
-_TRACKED_KEYS = 10 * _MAX_HOT_KEYS
+# Enough sampled rows to tell a key's size to about a tenth of a slice.
+_SAMPLED_ROWS_PER_SLICE = 100
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """The hash of each hot key with the number of slices it needs, from one pass over the key columns.
+    """The hash of each key that fills more than one slice, with the number of slices it needs.
 
-    The counts come from a sketch of fixed size. They steer balance only, never a result.
+    There cannot be more such keys than slices, however many rows there are. Sizes are estimated from
+    a sample of the key columns. They steer balance only, never a result.
     """
-    commonest = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(_MAX_HOT_KEYS), F.lit(_TRACKED_KEYS))
-    total, candidates = rows.agg(F.count("*"), commonest).first()
-    slice_rows = max(total * HOT_SHARE, MIN_SLICE_ROWS)
-    return {key: math.ceil(count / slice_rows) for key, count in candidates if count > slice_rows}
+    total = rows.count()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(total * min(MAX_SLICE_SHARE, 1 / partitions), MIN_SLICE_ROWS)
+    if total <= slice_rows:
+        return {}
+    sample = rows.select(F.xxhash64(*on).alias("key")).sample(_SAMPLED_ROWS_PER_SLICE / slice_rows, seed=0)
+    hot = sample.groupBy("key").count().filter(F.col("count") > _SAMPLED_ROWS_PER_SLICE)
+    return {key: math.ceil(count / _SAMPLED_ROWS_PER_SLICE) for key, count in hot.collect()}
 
 
 def lookup_join(
@@ -45,7 +50,7 @@ def lookup_join(
     slice. A row's slice is a hash of ``spread_by`` and of its partition, which parts even exact copies.
     Unlike a random number or a row counter, it is the same when a task is retried.
 
-    Finding the hot keys reads the facts once more, or ``keys_like`` if that has about the same keys.
+    Finding the hot keys counts and samples the facts, or ``keys_like`` if that has about the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched dimension rows of hot keys.")

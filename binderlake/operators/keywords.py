@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from binderlake.functions.cards import matched_terms
+from binderlake.functions.text import fill_default
+from binderlake.operators.joins import lookup_join
+from binderlake.sources.literals import literal_table
 from binderlake.sources.tables import Tables
 
 # The game's keyword abilities. Each earns a card one power point.
@@ -27,21 +31,37 @@ PHRASES = ("destroy target", "draw", "search your library", "add")
 
 DEFAULT_TERMS = (*(ability.strip() for ability in ABILITIES.split(",")), *PHRASES)
 
-# The terms are a setting that becomes part of every query plan, so their number is checked.
+# The most terms that become part of a query plan or the features of a model.
 MAX_TERMS = 4_000
+# A longer list of terms is joined with the texts on this many leading characters.
+_START_LENGTH = 6
 
 
-def read_terms(tables: Tables) -> list[str]:
-    """The terms in the source's ``keyword_terms`` table, or :data:`DEFAULT_TERMS` if it has none."""
-    return terms_of(tables["keyword_terms"]) if "keyword_terms" in tables else list(DEFAULT_TERMS)
+def term_table(tables: Tables) -> DataFrame:
+    """The ``term`` column of the source's ``keyword_terms``, or of :data:`DEFAULT_TERMS` if it has none."""
+    if "keyword_terms" in tables:
+        return tables["keyword_terms"].select("term")
+    return literal_table(tables["card"].sparkSession, [{"term": term} for term in DEFAULT_TERMS], "term string")
 
 
-def terms_of(keyword_terms: DataFrame) -> list[str]:
-    """The terms of a table, sorted. A table too large to be a list of keywords is refused, not cut."""
-    terms = keyword_terms.select("term").take(MAX_TERMS + 1)
-    if len(terms) > MAX_TERMS:
-        raise ValueError(f"keyword_terms holds more than {MAX_TERMS} terms.")
-    return sorted(term for (term,) in terms)
+def model_terms(tables: Tables) -> list[str]:
+    """The terms as a sorted list. More than a model can take are refused, not cut."""
+    terms = _at_most(term_table(tables), MAX_TERMS)
+    if terms is None:
+        raise ValueError(f"A model cannot take more than {MAX_TERMS} keyword terms.")
+    return terms
+
+
+def card_terms(tables: Tables, max_terms: int = MAX_TERMS) -> DataFrame:
+    """``card`` with the ``terms`` that each text holds, and their number as ``keyword_points``."""
+    card, vocabulary = tables["card"], term_table(tables)
+    terms = _at_most(vocabulary, max_terms)
+    if terms is None:
+        found = card.join(_match_by_join(card, vocabulary), "card_id", "left")
+        found = found.withColumn("terms", fill_default("terms", []))
+    else:
+        found = card.withColumn("terms", matched_terms("text", terms))
+    return found.withColumn("keyword_points", F.size("terms"))
 
 
 def each_term_and_null(terms: str) -> Column:
@@ -50,3 +70,24 @@ def each_term_and_null(terms: str) -> Column:
     Grouping by ``term`` then yields the total over all cards in the same pass, as the null group.
     """
     return F.explode(F.array_append(terms, F.lit(None).cast("string"))).alias("term")
+
+
+def _at_most(vocabulary: DataFrame, limit: int) -> list[str] | None:
+    rows = vocabulary.take(limit + 1)
+    return sorted(term for (term,) in rows) if len(rows) <= limit else None
+
+
+def _match_by_join(card: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``card_id, terms`` of the cards with a match. Each place in a text meets the terms that start like it."""
+    needles = vocabulary.withColumn("needle", F.lower("term"))
+    needles = needles.withColumn("start", F.substring("needle", 1, _START_LENGTH))
+    longest, start_lengths = needles.agg(F.max(F.length("needle")), F.collect_set(F.length("start"))).first()
+    stretches = F.regexp_extract_all(F.lower("text"), F.lit(f"(?s)(?=(.{{0,{longest}}}))"))
+    starts = F.array(*(F.substring("stretch", 1, length) for length in start_lengths))
+    places = card.select("card_id", F.explode(stretches).alias("stretch")).withColumn("start", F.explode(starts))
+    return (
+        lookup_join(places, needles, ["start"], spread_by=["card_id"])
+        .filter(F.startswith("stretch", "needle"))
+        .groupBy("card_id")
+        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    )

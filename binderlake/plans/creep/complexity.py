@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from binderlake.functions.core import varies
-from binderlake.operators.cards import card_terms, text_lengths
-from binderlake.operators.keywords import each_term_and_null, read_terms
+from binderlake.operators.cards import text_lengths
+from binderlake.operators.keywords import card_terms, each_term_and_null
 from binderlake.operators.quantiles import value_counts
 from binderlake.operators.regression import huber_line
 from binderlake.sources.literals import literal_table
@@ -24,10 +24,9 @@ OUTLIER_CHARACTERS = 100.0
 
 def keyword_use_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each year's cards use each keyword term, and in which year the term first appeared."""
-    tables = open_tables(spark, source)
     cards_of_year = F.max("cards").over(Window.partitionBy("year"))
     return (
-        card_terms(tables, read_terms(tables))
+        card_terms(open_tables(spark, source))
         .filter(F.col("print_date").isNotNull())
         .select(each_term_and_null("terms"), F.year("print_date").alias("year"))
         .groupBy("term", "year")

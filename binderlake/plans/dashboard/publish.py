@@ -10,12 +10,12 @@ from binderlake.operators.selection import union_tagged
 from binderlake.operators.volatility import card_weeks
 from binderlake.plans.dashboard import charts
 from binderlake.plans.warehouse.refresh import Refresh
-from binderlake.schemas import DUMP_TABLES, WAREHOUSE_TABLES
+from binderlake.schemas import DUMP_TABLES
 from binderlake.session import require_settings, run_together
 from binderlake.sources.dumps import json_folders
 from binderlake.sources.scratch import materialize, scratch_path
 from binderlake.sources.store import TableStore
-from binderlake.sources.tables import Source, Tables, open_tables
+from binderlake.sources.tables import Source, Tables, open_tables, replacing
 
 
 def write_dashboard(
@@ -25,7 +25,7 @@ def write_dashboard(
     store = TableStore(spark, output)
     tables = open_tables(spark, warehouse)
     if keyword_terms is not None:
-        tables = {name: tables[name] for name in WAREHOUSE_TABLES} | {"keyword_terms": keyword_terms}
+        tables = replacing(tables, keyword_terms=keyword_terms)
     # The data sets of a section share their costly first step, and sections run side by side.
     sections = (_power_section, _complexity_section, _price_section, _volatility_section)
     written = run_together(spark, lambda section: store.write_all(section(spark, tables)), sections)

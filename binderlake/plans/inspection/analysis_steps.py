@@ -111,7 +111,7 @@ def linear_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 def quadratic_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The parabola of bare power on mana cost for each print era: power creep without the keywords."""
-    creatures = cards.dated_creatures(open_tables(spark, source), print_era=print_era("print_date"))
+    creatures = cards.dated_creatures(open_tables(spark, source)).withColumn("print_era", print_era("print_date"))
     return trends.quadratic_trend(creatures, "cmc", "power", ["print_era"])
 
 

@@ -14,7 +14,7 @@ from binderlake.functions.documents import json_shape
 from binderlake.operators import prices, volatility
 from binderlake.operators.cards import scored_creatures
 from binderlake.operators.catalog import flatten_catalog
-from binderlake.operators.keywords import read_terms
+from binderlake.operators.keywords import card_terms
 from binderlake.operators.moments import exact_share
 from binderlake.operators.shaping import stored_value
 from binderlake.sources.tables import Source, open_tables, read_table
@@ -76,8 +76,7 @@ def whole_stat(spark: SparkSession, source: Source) -> DataFrame:
 
 def keyword_points(spark: SparkSession, source: Source) -> DataFrame:
     """How many rules texts earn each number of keyword points."""
-    tables = open_tables(spark, source)
-    return _outcomes(tables["card"], [], cards.keyword_points("text", read_terms(tables)))
+    return _outcomes(card_terms(open_tables(spark, source)), [], F.col("keyword_points"))
 
 
 def power_points(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,7 +15,7 @@ from binderlake.sources.tables import Source, Tables, open_tables
 
 PRICE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 # An estimated quantile is off by at most one part in this many of its group's rows.
-QUANTILE_ACCURACY = 1_000
+QUANTILE_ACCURACY = 400
 
 INDEX_BASE = 100
 

@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binderlake.functions.cards import COLOR_LETTERS, color_pips, is_held_out, keyword_points, print_era
+from binderlake.functions.cards import COLOR_LETTERS, color_pips, is_held_out, print_era
 from binderlake.functions.text import fill_default
-from binderlake.operators.cards import card_terms, whole_creatures
+from binderlake.operators.cards import whole_creatures
 from binderlake.operators.classification import naive_bayes
-from binderlake.operators.keywords import read_terms
+from binderlake.operators.keywords import card_terms, model_terms
 from binderlake.operators.regression import least_squares
 from binderlake.sources.scratch import materialize
-from binderlake.sources.tables import Source, open_tables
+from binderlake.sources.tables import Source, open_tables, replacing
 
 _STATS = ("power", "toughness")
 
@@ -30,20 +30,18 @@ def predict_stats_from_pips(spark: SparkSession, source: Source) -> DataFrame:
 def predict_stats_from_text(spark: SparkSession, source: Source) -> DataFrame:
     """Predict each creature's power and toughness from the length of its text and its keyword points."""
     tables = open_tables(spark, source)
-    features = {
-        "txt_len": fill_default(F.length("text"), 0),
-        "keyword_points": keyword_points("text", read_terms(tables)),
-    }
-    examples = whole_creatures(tables, **features).select("card_id", *features, is_held_out("card_id"), *_STATS)
-    return _with_predicted_stats(examples, list(map(F.col, features)))
+    described = card_terms(tables).withColumn("txt_len", fill_default(F.length("text"), 0))
+    features = [F.col("txt_len"), F.col("keyword_points")]
+    creatures = whole_creatures(replacing(tables, card=described))
+    return _with_predicted_stats(creatures.select("card_id", *features, is_held_out("card_id"), *_STATS), features)
 
 
 def impute_print_era(spark: SparkSession, source: Source) -> DataFrame:
     """Guess every card's print era from its keywords, so that undated cards can join the era analyses."""
     tables = open_tables(spark, source)
-    terms = read_terms(tables)
+    terms = model_terms(tables)
     is_dated = F.col("print_date").isNotNull()
-    described = card_terms(tables, terms).select(
+    described = card_terms(tables).select(
         "card_id",
         print_era("print_date").alias("print_era"),
         (is_dated & is_held_out("card_id")).alias("held_out"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binderlake.functions.core import add_up
+from binderlake.functions.text import fill_default
 from binderlake.operators.series import card_days, price_per_day
 from binderlake.sources.scratch import materialize
 from binderlake.sources.tables import Source, read_table
@@ -34,7 +35,7 @@ def forecast_next_week_price(spark: SparkSession, source: Source) -> DataFrame:
     card_price = read_table(spark, source, "card_price")
     target_day = F.lit(card_price.agg(F.max("date")).first()[0]).cast("date")
     known = card_price.filter((F.col("date") <= F.date_sub(target_day, HORIZON_DAYS)) & (F.col("price") > 0))
-    history = materialize(_jumps(price_per_day(known)), "price-jumps")
+    history = materialize(_backtest(_jumps(price_per_day(known))), "backtest")
     actual = price_per_day(card_price.filter(F.col("date") == target_day))
     predicted = F.col("last_price") * F.exp(-_share_undone(history) * F.col("jump"))
     forecast = history.filter(F.col("last_price").isNotNull()).join(actual, "card_id", "left").select(
@@ -65,17 +66,27 @@ def _jumps(days: DataFrame) -> DataFrame:
     )
 
 
-def _share_undone(history: DataFrame) -> Column:
-    """For a row's ``jump``, the share that best predicted past changes, within the risk budget."""
-    jump, change, is_last = F.col("jump"), F.col("change"), F.col("last_price").isNotNull()
+def _backtest(jumps: DataFrame) -> DataFrame:
+    """For each card and ``band``: the ``errors`` that each share would have made, and the last price and jump."""
+    jump, change = F.col("jump"), F.col("change")
     band = add_up((F.abs(jump) > edge).cast("int") for edge in JUMP_BANDS)
+    return jumps.groupBy("card_id", band.alias("band")).agg(
+        F.count(change).alias("examples"),
+        F.array(*(F.sum(F.abs(change + share * jump)) for share in SHARES)).alias("errors"),
+        F.max("last_price").alias("last_price"),
+        F.max_by(jump, "last_price").alias("jump"),
+    )
+
+
+def _share_undone(history: DataFrame) -> Column:
+    """For a row's ``band``, the share that best predicted past changes, within the risk budget."""
     bands = (
-        history.groupBy(band.alias("band"))
+        history.groupBy("band")
         .agg(
-            F.count(change).alias("examples"),
-            F.array(*(F.sum(F.abs(change + share * jump)) for share in SHARES)).alias("errors"),
-            F.count_if(is_last).alias("cards"),
-            F.sum(F.when(is_last, F.abs(jump)).otherwise(0.0)).alias("open_jumps"),
+            F.sum("examples").alias("examples"),
+            F.array(*(F.sum(F.col("errors")[place]) for place in range(len(SHARES)))).alias("errors"),
+            F.count("last_price").alias("cards"),
+            fill_default(F.sum(F.abs("jump")), 0.0).alias("open_jumps"),
         )
         .collect()
     )
@@ -88,4 +99,4 @@ def _share_undone(history: DataFrame) -> Column:
         return F.lit(0.0)
     usual_error = sum(row.errors[0] or 0.0 for row in bands) / sum(row.examples for row in bands)
     affordable = RISK_BUDGET * usual_error * sum(row.cards for row in bands)
-    return F.lit(shares)[band] * min(1.0, affordable / at_stake)
+    return F.lit(shares)[F.col("band")] * min(1.0, affordable / at_stake)

@@ -5,23 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binderlake.functions.cards import (
-    COLOR_LETTERS,
-    card_class,
-    cmc_bucket,
-    cmc_bucket_labels,
-    is_held_out,
-    matched_terms,
-)
+from binderlake.functions.cards import COLOR_LETTERS, card_class, cmc_bucket, cmc_bucket_labels, is_held_out
 from binderlake.functions.text import occurrences
 from binderlake.operators.cards import enrich_latest_price
 from binderlake.operators.clustering import with_clusters
-from binderlake.operators.keywords import read_terms
+from binderlake.operators.keywords import card_terms, model_terms
 from binderlake.operators.regression import indicator_ridge, least_squares
 from binderlake.operators.series import latest_price, price_per_day
 from binderlake.sources.literals import literal_table
 from binderlake.sources.scratch import materialize
-from binderlake.sources.tables import Source, open_tables, read_table
+from binderlake.sources.tables import Source, open_tables, read_table, replacing
 
 BEHAVIOR_CLUSTERS = 6
 # A card needs this many days with a price above 0 to show any behavior.
@@ -52,7 +45,7 @@ def price_drivers(spark: SparkSession, source: Source, *, penalty: float = 1.0)
     The cheapest cost bucket is the baseline. A ridge penalty keeps rare keywords from being overrated.
     """
     tables = open_tables(spark, source)
-    terms = read_terms(tables)
+    terms = model_terms(tables)
     traits = {
         "intercept": F.lit(True),
         "creature": card_class("types") == "Creature",
@@ -64,7 +57,7 @@ def price_drivers(spark: SparkSession, source: Source, *, penalty: float = 1.0)
         F.transform("terms", lambda term: F.concat(F.lit("term:"), term)),
     )
     latest = latest_price(tables["card_price"]).filter(F.col("price") > 0)
-    priced = enrich_latest_price(latest, tables, terms=matched_terms("text", terms))
+    priced = enrich_latest_price(latest, replacing(tables, card=card_terms(tables)))
     names = [*traits, *(f"term:{term}" for term in terms)]
     fitted = indicator_ridge(priced.select(features.alias("features"), F.log("price").alias("target")), names, penalty)
     rows = [{"feature": name, "cards": cards, "coefficient": weight} for name, (cards, weight) in zip(names, fitted)]

@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from binderlake.functions.money import cents, from_cents
-from binderlake.operators.cards import card_terms
-from binderlake.operators.keywords import each_term_and_null, read_terms
+from binderlake.operators.keywords import card_terms, each_term_and_null, term_table
 from binderlake.operators.quantiles import median_cents, rank_correlation, ranked, ranked_in_blocks, value_counts
 from binderlake.operators.selection import top_per_group
 from binderlake.operators.series import latest_price
 from binderlake.plans.dashboard.charts import price_by_characteristic, price_by_era_and_cmc
 from binderlake.schemas import STAGED_PRICE
-from binderlake.sources.literals import literal_table
 from binderlake.sources.scratch import materialize
 from binderlake.sources.tables import Source, open_tables
 
@@ -55,7 +53,7 @@ def price_by_subtype(spark: SparkSession, source: Source) -> DataFrame:
         F.max_by("card_id", "price").alias("top_card_id"),
     )
     subtypes = materialize(summary, "subtypes")
-    # Ranking the distinct medians in blocks keeps the whole table out of any single task.
+    # Only the totals of the blocks meet in one task, and the price type allows for 20,000 blocks at most.
     medians = value_counts(subtypes, [], "median_price")
     higher = F.col("group_size") - F.col("below") - F.col("weight")
     ranks = ranked_in_blocks(medians, [], "median_price", F.floor(F.col("median_price") / 100)).select(
@@ -67,8 +65,7 @@ def price_by_subtype(spark: SparkSession, source: Source) -> DataFrame:
 def keyword_price_premium(spark: SparkSession, source: Source) -> DataFrame:
     """For each keyword term, the latest prices of the cards that use it against those of all other cards."""
     tables = open_tables(spark, source)
-    terms = read_terms(tables)
-    priced = latest_price(tables["card_price"]).join(card_terms(tables, terms), "card_id")
+    priced = latest_price(tables["card_price"]).join(card_terms(tables), "card_id")
     uses = priced.select("price", each_term_and_null("terms"))
     counts = ranked(value_counts(uses, ["term"], "price"), ["term"], "price")
     summary = counts.groupBy("term").agg(
@@ -84,7 +81,7 @@ def keyword_price_premium(spark: SparkSession, source: Source) -> DataFrame:
         "other_mean_price": F.try_divide(overall["total"] - total, (overall["cards"] - cards) * 100),
     }
     return (
-        literal_table(spark, [{"term": term} for term in terms], "term string")
+        term_table(tables)
         .join(by_term, "term", "left")
         .fillna({"cards": 0, "total": 0})
         .withColumns(means)

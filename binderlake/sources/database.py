@@ -140,7 +140,7 @@ class Database:
         if column in REQUIRED_COLUMNS:
             words.append("NOT NULL")
         if column == "card_id" and table in CARD_TABLES:
-            words.append("PRIMARY KEY" if table == "card" else 'REFERENCES card ("card_id")')
+            words.append("PRIMARY KEY" if table == "card" else 'PRIMARY KEY REFERENCES card ("card_id")')
         return " ".join(words)
 
 

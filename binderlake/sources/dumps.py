@@ -16,37 +16,49 @@ from pyspark.sql import functions as F
 from binderlake.schemas import schema_of
 from binderlake.session import run_together
 from binderlake.sources.folders import Folder, arrow_uri
+from binderlake.sources.literals import literal_table
 from binderlake.sources.scratch import materialize, scratch_path
-from binderlake.sources.splitting import PIECE_BYTES, split_document
+from binderlake.sources.splitting import PIECE_BYTES, split_documents
 
 ARCHIVE_SUFFIX = ".parquet"
 
 # A numbered file carries its place in its name, like 17.json or prices_17.json.
 _FILE_NUMBER = r"[/_.](-?[0-9]+)\.json$"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_JSON_FILES = "*.json"
+_PIECES_PER_FILE = 1_000_000
 
 
 def read_documents(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The documents of an archive, a folder of JSON files or a single JSON file.
 
     If all files are numbered, and differently, the numbers are their ids. Otherwise they are
-    counted from 1 in the order of their paths. A dump that is one file of more than ``piece_bytes``
-    is read as a run of documents of about that size, so that no task has to hold it whole.
+    counted from 1 in the order of their paths.
+
+    A file of more than twice ``piece_bytes`` is read as a run of documents, so that no task has to
+    hold it whole. To make room for those in the order, all ids of such a dump are multiplied by a million.
     """
     path = str(path).rstrip("/")
     if path.endswith(ARCHIVE_SUFFIX):
         return spark.read.schema(schema_of("catalog_files")).parquet(path)
-    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(path, pathGlobFilter="*.json")
-    count, numbers, size, first, received_at = files.agg(
-        F.count("*"), F.count_distinct(_file_number()), F.sum("length"), F.min("path"), F.min("modificationTime")
-    ).first()
-    if count == 1 and size > piece_bytes:
-        pieces = split_document(spark, arrow_uri(first), size, piece_bytes)
-        return pieces.select("file_id", F.lit(received_at).alias("received_at"), "body")
+    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(path, pathGlobFilter=_JSON_FILES)
+    is_large = F.col("length") > 2 * piece_bytes
+    totals = (F.count("*"), F.count_distinct(_file_number()), F.bool_or(is_large))
+    count, numbers, has_large = files.agg(*totals).first()
+    # Spark leaves out files of no length, but an audit must see them.
+    if empty := Folder(spark, path).empty_files(_JSON_FILES, filled=count):
+        listed = [{"path": file, "length": 0, "content": ""} for file in empty]
+        files = files.unionByName(literal_table(spark, listed, _FILE_SCHEMA))
+        count, numbers, _ = files.agg(*totals).first()
+
+    documents = _in_pieces(files, is_large, piece_bytes) if has_large else files
     if numbers == count:
-        return _as_documents(files.withColumn("file_id", _file_number()))
-    places = files.select("path", F.row_number().over(Window.orderBy("path")).cast("long").alias("file_id"))
-    return _as_documents(files.join(materialize(places, "file-order"), "path"))
+        documents = documents.withColumn("file_id", _file_number())
+    else:
+        documents = documents.join(_path_order(files), "path")
+    if has_large:
+        documents = documents.withColumn("file_id", F.col("file_id") * _PIECES_PER_FILE + F.col("piece"))
+    return _as_documents(documents)
 
 
 def read_dumps(spark: SparkSession, *paths: str) -> list[DataFrame]:
@@ -58,7 +70,7 @@ def read_dumps(spark: SparkSession, *paths: str) -> list[DataFrame]:
 def stream_documents(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """The numbered JSON files that arrive in a folder, as a stream. Each must appear whole."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.load(str(folder), pathGlobFilter="*.json", **options)
+    files = reader.load(str(folder), pathGlobFilter=_JSON_FILES, **options)
     unnumbered = F.raise_error(F.concat(F.lit("A streamed file needs a number: "), F.col("path")))
     return _as_documents(files.withColumn("file_id", F.coalesce(_file_number(), unnumbered)))
 
@@ -103,6 +115,18 @@ def json_folders(spark: SparkSession, data_dir: str, *dumps: str) -> list[str]:
     return list(run_together(spark, folder_of, dumps).values())
 
 
+def _in_pieces(files: DataFrame, is_large: Column, piece_bytes: int) -> DataFrame:
+    sizes = dict(files.filter(is_large).select("path", "length").collect())
+    whole = files.filter(~is_large).withColumn("piece", F.lit(0))
+    return whole.unionByName(split_documents(files.sparkSession, sizes, piece_bytes), allowMissingColumns=True)
+
+
+def _path_order(files: DataFrame) -> DataFrame:
+    # One task numbers the paths, which Spark has already listed in one place. No content is read.
+    place = F.row_number().over(Window.orderBy("path")).cast("long")
+    return materialize(files.select("path", place.alias("file_id")), "file-order")
+
+
 def _file_number() -> Column:
     return F.regexp_extract("path", _FILE_NUMBER, 1).try_cast("bigint")
 

@@ -43,7 +43,19 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names of the entries that match a glob pattern, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._files.globStatus(self._locate(pattern)) or ())
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching the others from the JVM."""
+        entries = self._matches(pattern)
+        return entries[-1].getPath().getName() if entries else None
+
+    def empty_files(self, pattern: str, filled: int) -> list[str]:
+        """The paths of the matching files without content, given how many of the matches are ``filled``."""
+        entries = self._matches(pattern)
+        if len(entries) <= filled:
+            return []
+        return [entry.getPath().toString() for entry in entries if entry.isFile() and not entry.getLen()]
 
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
@@ -80,5 +92,8 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._locate(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._locate(pattern)) or ()
+
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,4 +1,4 @@
-"""Reading one very large dump document as many small ones, in parallel.
+"""Reading a very large dump document as many small ones, in parallel.
 
 Spark reads a JSON document in one task. Here the file is cut between the entries of its ``data``
 object instead, and each piece is wrapped in the rest of the document, ``meta`` included. The pieces
@@ -12,16 +12,19 @@ inside a string and if it does not, and adding those up gives every range its tr
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Mapping
+from itertools import groupby, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from binderlake.sources.folders import arrow_uri
+
 PIECE_BYTES = 16 * 2**20
 
 _DATA_KEY = re.compile(rb'[{,]\s*"data"\s*:\s*\{\Z')
@@ -29,62 +32,77 @@ _DATA_KEY = re.compile(rb'[{,]\s*"data"\s*:\s*\{\Z')
 _LOOK_BACK = 1_024
 # The nesting depth inside the values of the outermost object.
 _DATA_DEPTH = 2
+# Where a document starts and ends: in no string and at depth 0.
+_OUTSIDE = (False, 0)
+
+# For each byte: whether it is a bracket or comma, and how it changes the depth.
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b"{}[],"))
+_DEPTH_STEPS = np.isin(np.arange(256), list(b"{[")).astype(np.int64) - np.isin(np.arange(256), list(b"}]"))
 
 
-def split_document(spark: SparkSession, uri: str, size: int, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """``file_id, body`` for the pieces of a file of ``size`` bytes. An entry of ``data`` is never divided.
+def split_documents(spark: SparkSession, sizes: Mapping[str, int], piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """``path, piece, content`` for files of the given sizes. An entry of ``data`` is never divided.
 
-    A file that is cut off or has no ``data`` object raises ``ValueError``: it is the whole dump, and
-    loading it as an empty one would help nobody.
+    A file that is cut off or has no ``data`` object cannot be read. It gives one piece without content.
     """
-    ranges = [{"start": start, "end": min(start + piece_bytes, size)} for start in range(0, size, piece_bytes)]
-    changes = _for_each(spark, uri, ranges, _nesting_change, "start long, end long, flips boolean, deeper array<long>")
-    placed, in_string, depth = [], False, 0
-    for start, end, flips, deeper in sorted(changes.collect()):
-        placed.append({"start": start, "end": end, "in_string": in_string, "depth": depth})
-        in_string, depth = in_string != flips, depth + deeper[in_string]
-
-    found = _for_each(spark, uri, placed, _landmarks, "opens array<long>, closes array<long>, cuts array<long>")
-    opens, closes, cuts = (sorted(at for places in kind for at in places) for kind in zip(*found.collect()))
-    if in_string or depth or not opens:
-        raise ValueError(f"{uri} is not a complete JSON object with a data object.")
+    ranges = [
+        {"path": path, "start": start, "end": min(start + piece_bytes, size)}
+        for path, size in sizes.items()
+        for start in range(0, size, piece_bytes)
+    ]
+    changes = _for_each(spark, ranges, _nesting_change, "start long, end long, flips boolean, deeper array<long>")
+    placed, reached = [], dict.fromkeys(sizes, _OUTSIDE)
+    for path, start, end, flips, deeper in sorted(changes.collect()):
+        in_string, depth = reached[path]
+        placed.append({"path": path, "start": start, "end": end, "in_string": in_string, "depth": depth})
+        reached[path] = in_string != flips, depth + deeper[in_string]
+
+    found = _for_each(spark, placed, _landmarks, "opens array<long>, closes array<long>, cuts array<long>")
+    pieces = [
+        {"path": path, "piece": number, "spans": spans}
+        for path, landmarks in groupby(sorted(found.collect()), attrgetter("path"))
+        for number, spans in enumerate(_piece_spans(list(landmarks), sizes[path], reached[path] == _OUTSIDE))
+    ]
+    return _for_each(spark, pieces, _read_piece, "piece long, content binary")
+
+
+def _piece_spans(landmarks: list[Row], size: int, is_complete: bool) -> list[list[list[int]]]:
+    """For each piece of a file, the byte spans that make it up: the head, its own entries and the tail."""
+    opens, closes, cuts = (sorted(at for row in landmarks for at in row[kind]) for kind in ("opens", "closes", "cuts"))
+    if not (is_complete and opens):
+        return [[[0, 0]]]
     opening = opens[-1]
     closing = min(at for at in closes if at > opening)
-
-    def read_piece(file: pa.NativeFile, file_id: int, after: int, until: int) -> dict:
-        parts = (_read(file, *span) for span in ((0, opening + 1), (after + 1, until), (closing, size)))
-        return {"file_id": file_id, "body": b"".join(parts)}
-
     bounds = pairwise([opening, *(at for at in cuts if opening < at < closing), closing])
-    pieces = [{"file_id": number, "after": after, "until": until} for number, (after, until) in enumerate(bounds, 1)]
-    read = _for_each(spark, uri, pieces, read_piece, "file_id long, body binary")
-    return read.selectExpr("file_id", "string(body) AS body")
+    return [[[0, opening + 1], [after + 1, until], [closing, size]] for after, until in bounds]
 
 
-def _for_each(spark: SparkSession, uri: str, items: list[dict], work: Callable[..., dict], schema: str) -> DataFrame:
-    """One row of ``work(file, **item)`` for each item, each in a task of its own."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+def _for_each(spark: SparkSession, items: list[dict], work: Callable[..., dict], columns: str) -> DataFrame:
+    """For each item, in a task of its own: its ``path`` and what ``work`` makes of that file and its other values."""
+    schema = StructType.fromDDL(f"path string, {columns}")
+    arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = FileSystem.from_uri(uri)
-        with files.open_input_file(path) as file:
-            for item in (item for batch in batches for item in batch.to_pylist()):
-                yield pa.RecordBatch.from_pylist([work(file, **item)], arrow_schema)
+        for item in (item for batch in batches for item in batch.to_pylist()):
+            path = item.pop("path")
+            files, location = FileSystem.from_uri(arrow_uri(path))
+            with files.open_input_file(location) as file:
+                yield pa.RecordBatch.from_pylist([{"path": path} | work(file, **item)], arrow_schema)
 
     return spark.createDataFrame(pa.Table.from_pylist(items)).repartition(len(items)).mapInArrow(run, schema)
 
 
 def _nesting_change(file: pa.NativeFile, start: int, end: int) -> dict:
+    """Whether a range ends on the other side of a quotation mark, and how much deeper from either side."""
     _, marks, quoted, flips = _punctuation(file, start, end)
-    steps = _depth_steps(marks)
+    steps = _DEPTH_STEPS[marks]
     return {"start": start, "end": end, "flips": flips, "deeper": [steps[~quoted].sum(), steps[quoted].sum()]}
 
 
 def _landmarks(file: pa.NativeFile, start: int, end: int, in_string: bool, depth: int) -> dict:
     """Where in a range ``data`` opens, where top-level values close, and its first possible cut."""
     places, marks, quoted, _ = _punctuation(file, start, end)
-    places, marks = places[quoted == in_string], marks[quoted == in_string]
-    steps = _depth_steps(marks)
+    places, steps = places[quoted == in_string], _DEPTH_STEPS[marks[quoted == in_string]]
     depths = depth + steps.cumsum()
     openings = places[(steps > 0) & (depths == _DATA_DEPTH)].tolist()
     return {
@@ -94,6 +112,10 @@ def _landmarks(file: pa.NativeFile, start: int, end: int, in_string: bool, depth
     }
 
 
+def _read_piece(file: pa.NativeFile, piece: int, spans: list[list[int]]) -> dict:
+    return {"piece": piece, "content": b"".join(_read(file, *span) for span in spans)}
+
+
 def _punctuation(file: pa.NativeFile, start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
     """A range's brackets and commas: their places, their bytes, and whether an odd number of the range's
     quotation marks precedes each. Last comes whether that number is odd for the whole range.
@@ -103,7 +125,7 @@ def _punctuation(file: pa.NativeFile, start: int, end: int) -> tuple[np.ndarray,
         text = b" " + text[1:]
     codes = np.frombuffer(text.replace(b"\\\\", b"  ").replace(b'\\"', b"  "), np.uint8)
     quotes = np.flatnonzero(codes == ord('"'))
-    places = np.flatnonzero(np.isin(codes, list(b"{}[],")))
+    places = np.flatnonzero(_IS_PUNCTUATION[codes])
     return start + places, codes[places], np.searchsorted(quotes, places) % 2 == 1, len(quotes) % 2 == 1
 
 
@@ -118,9 +140,5 @@ def _is_escaped(file: pa.NativeFile, at: int) -> bool:
             return (at - run_start) % 2 == 1
 
 
-def _depth_steps(marks: np.ndarray) -> np.ndarray:
-    return np.isin(marks, list(b"{[")).astype(np.int64) - np.isin(marks, list(b"}]"))
-
-
 def _read(file: pa.NativeFile, start: int, end: int) -> bytes:
     return file.read_at(end - start, start)

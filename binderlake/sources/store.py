@@ -64,8 +64,8 @@ class TableStore:
         self.tables: dict[str, StoredTable] = {}
         self.notes: dict = {}
         self._versions = Folder(spark, f"{self.root}/{VERSIONS_FOLDER}")
-        if published := self._versions.names("*.json"):
-            listing = json.loads(self._versions.read_text(published[-1]))
+        if latest := self._versions.last_name("*.json"):
+            listing = json.loads(self._versions.read_text(latest))
             self.version, self.notes = listing["version"], listing["notes"]
             self.tables = {name: StoredTable(**table) for name, table in listing["tables"].items()}
 

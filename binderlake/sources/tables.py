@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from os import PathLike
 from typing import Protocol
 
@@ -53,6 +54,11 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return TableStore(spark, folder.path) if folder.has(VERSIONS_FOLDER) else DataFolder(spark, folder)
 
 
+def replacing(tables: Tables, **stand_ins: DataFrame) -> Tables:
+    """The same tables with some replaced or added."""
+    return ChainMap(stand_ins, tables)
+
+
 def read_table(
     spark: SparkSession, source: Source, table: str | None = None, query: str | None = None
 ) -> DataFrame:

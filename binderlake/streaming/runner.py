@@ -22,6 +22,13 @@ REPLAY_DELIVERIES = 2
 # A delivery of a large table holds about this many input splits for each core of the cluster.
 _SPLITS_PER_CORE = 4
 
+# These go to the session of its own that Spark gives each stream. What a batch caches is read a few
+# times and dropped, so it is not worth compressing, and needs no more partitions than its size calls for.
+_BATCH_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": False,
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
+}
+
 
 class Batch:
     """One batch of a stream: its ``rows``, and the ``store`` as the batch before left it."""
@@ -29,8 +36,8 @@ class Batch:
     def __init__(self, rows: DataFrame, store: TableStore):
         self.rows, self.store = rows, store
         self._cached: list[DataFrame] = []
-        # A stream has a session of its own. There, cached rows should get as many partitions as their size needs.
-        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+        for setting, value in _BATCH_SETTINGS.items():
+            rows.sparkSession.conf.set(setting, value)
 
     def share(self, rows: DataFrame) -> DataFrame:
         """Cache rows that several tables are computed from, until the batch is done."""
@@ -97,21 +104,21 @@ def replay(
     one batch. The job is started anew for each, and so continues from its checkpoint and tables alone.
     """
     rows = read_table(spark, source, table)
-    work = Folder(spark, scratch_path(spark, "replay"))
-    pending, inbox, target = (Folder(spark, f"{work.path}/{name}") for name in ("pending", "inbox", "target"))
-    rows.withColumn("delivery", _delivery_label(rows, deliveries)).write.partitionBy("delivery").parquet(pending.path)
+    work = scratch_path(spark, "replay")
+    pending, inbox, target = (Folder(spark, f"{work}/{name}") for name in ("pending", "inbox", "target"))
+    numbered = rows.withColumn("delivery", _delivery_number(rows, deliveries))
+    numbered.write.option("parquet.enable.dictionary", False).partitionBy("delivery").parquet(pending.path)
     inbox.create()
-    for delivery in pending.names("delivery=*"):
+    for delivery in sorted(pending.names("delivery=*"), key=lambda name: int(name.removeprefix("delivery="))):
         pending.move(delivery, inbox)
         job(stream_table(spark, inbox.path, table), target.path).awaitTermination()
     return TableStore(spark, target.path)
 
 
-def _delivery_label(rows: DataFrame, at_least: int) -> Column:
-    """The number of the delivery that a row belongs to, padded so that labels sort in order."""
+def _delivery_number(rows: DataFrame, at_least: int) -> Column:
     arrival = F.unix_seconds("received_at") if "received_at" in rows.columns else F.unix_date("date").cast("long")
     bounds = rows.withColumn("split", F.spark_partition_id()).agg(F.min(arrival), F.max(arrival), F.max("split"))
     first, last, splits = (bound or 0 for bound in bounds.first())
     cores = rows.sparkSession.sparkContext.defaultParallelism
     deliveries = max(at_least, splits // (cores * _SPLITS_PER_CORE))
-    return F.format_string("%09d", F.floor((arrival - first) * deliveries / (last - first + 1)))
+    return F.floor((arrival - first) * deliveries / (last - first + 1))

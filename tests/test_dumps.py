@@ -110,7 +110,7 @@ def test_an_archive_survives_unpacking(spark, awkward_dir, tmp_path):
     archive = read_documents(spark, f"{awkward_dir}/catalog_files.parquet")
     unpack_documents(archive, str(tmp_path / "with space"))
     unpacked = read_documents(spark, tmp_path / "with space")
-    assert_same_rows(unpacked.select("file_id", "body"), archive.filter("body <> ''").select("file_id", "body"))
+    assert_same_rows(unpacked.select("file_id", "body"), archive.select("file_id", "body").dropna())
 
 
 @pytest.mark.parametrize(
@@ -145,8 +145,12 @@ def test_a_large_file_is_read_in_pieces_that_add_up_to_it(spark, tmp_path, piece
     assert all(piece | {"data": None} == whole | {"data": None} for piece in pieces)
 
 
-@pytest.mark.parametrize("body", ['{"data": {"a": 1, "b": {"c": 2}, "d": 3', '{"meta": {"a": 1}, "data": [1, 2, 3]}'])
-def test_a_large_file_that_is_cut_off_or_has_no_data_is_refused(spark, tmp_path, body):
-    (tmp_path / "all.json").write_text(body)
-    with pytest.raises(ValueError, match="not a complete JSON object"):
-        read_documents(spark, tmp_path, piece_bytes=16)
+def test_large_files_keep_their_place_among_others_and_broken_ones_harm_none(spark, tmp_path):
+    # Deliberately corrupted documents, made up for this test.
+    cut_off, no_data = '{"data": {"x": 1, "y": {"c": 2}, "z": 3', '{"meta": {"a": 1}, "data": [1, 2, 3]}'
+    bodies = ['{"data": {"a": 1}}', '{"data": {"b": 1, "c": [1, 2], "d": 3}}', cut_off, no_data, '{"data": {"e": 1}}']
+    for number, body in enumerate(bodies, start=8):
+        (tmp_path / f"{number}.json").write_text(body)
+    documents = rows_of(read_documents(spark, tmp_path, piece_bytes=10), "file_id", "body")
+    assert [key for _, body in documents if body for key in json.loads(body)["data"]] == list("abcde")
+    assert [file_id for file_id, body in documents if not body] == [10_000_000, 11_000_000]

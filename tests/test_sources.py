@@ -7,11 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from binderlake.operators import keywords
 from binderlake.plans.inspection.analysis_steps import latest_price
 from binderlake.sources import scratch
 from binderlake.sources.store import TableStore, publish_table
-from binderlake.sources.tables import append_table, open_tables, read_table
+from binderlake.sources.tables import append_table, read_table
 from tests.support import MONDAY, frames, price_row, rows_of
 
 
@@ -66,13 +65,3 @@ def test_only_a_local_session_may_use_a_local_folder():
     assert scratch.shared_folder(session_with("local[2]", {})).startswith("file:")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session_with("yarn", {}))
-
-
-def test_keyword_terms_come_from_the_source_if_it_has_them(spark, awkward_dir):
-    assert "Embercall" in keywords.read_terms(open_tables(spark, awkward_dir))
-    assert keywords.read_terms({}) == list(keywords.DEFAULT_TERMS)
-
-
-def test_an_outsized_keyword_table_is_refused(spark):
-    with pytest.raises(ValueError, match="more than"):
-        keywords.terms_of(spark.range(keywords.MAX_TERMS + 1).selectExpr("string(id) AS term"))
