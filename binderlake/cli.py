@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -61,6 +62,12 @@ _ARGUMENTS = {
     "--every": {"help": "keep running and look for input this often, such as '1 minute'"},
     "--cards": {"help": "for weekly_volatility, the source of card_mana"},
     "plan": {"help": "a name that the 'plans' command lists"},
+    "--set": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a further argument of the plan, such as k=10 or target=lake/audit",
+    },
     "--output": {"help": "a new folder for the whole result as Parquet; without it the first rows are shown"},
 }
 
@@ -91,7 +98,7 @@ def _parser() -> ArgumentParser:
     command("export", _export, "--source")
     command("append", _append, "--source", "--target", "--work-dir", "--table", "--batch-rows")
     command("stream", _stream, "job", "--inbox", "--target", "--every", "--cards")
-    command("query", _query, "plan", "--source", "--output")
+    command("query", _query, "plan", "--source", "--set", "--output")
     command("plans", _plans)
     command("unused", _unused, "--target")
     return parser
@@ -168,7 +175,7 @@ def _query(options: Namespace) -> None:
         raise SystemExit(f"There is no plan {options.plan!r}; see 'binderlake plans'.")
     spark = _session()
     source = Database.from_settings(spark) if options.source == DATABASE else options.source
-    result = all_plans()[options.plan](spark, source)
+    result = all_plans()[options.plan](spark, source, **dict(map(_named_value, options.set)))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -187,6 +194,15 @@ def _unused(options: Namespace) -> None:
         print(folder)
 
 
+def _named_value(setting: str) -> tuple[str, object]:
+    """A value is a number or boolean if JSON reads it as one, and text otherwise."""
+    name, _, text = setting.partition("=")
+    try:
+        return name, json.loads(text)
+    except ValueError:
+        return name, text
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 

@@ -1,9 +1,9 @@
-"""A many-to-one join that stays balanced when a few keys hold a large share of the rows."""
+"""Joins that adapt to their keys: hot ones are salted, and few are broadcast."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ MAX_SLICE_SHARE = 0.001
 # A key with fewer rows than this never needs more than one task.
 MIN_SLICE_ROWS = 500
 
+# The most ids or names that are broadcast, a few tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
+
 # Enough sampled rows to tell a key's size to about a tenth of a slice.
 _SAMPLED_ROWS_PER_SLICE = 100
 
@@ -69,3 +72,17 @@ def lookup_join(
         *dimension.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
     return dealt.join(copied, [*on, "_slice"], how).drop("_slice")
+
+
+def reduce_for_keys(
+    rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """``reduce(rows)``, an aggregate by the columns of ``keys``, for those keys only.
+
+    Up to ``max_keys`` are broadcast and applied first, so that no other row is shuffled. More are
+    joined to the reduced rows, among which no key is hot.
+    """
+    wanted = keys.distinct()
+    if wanted.count() <= max_keys:
+        return reduce(rows.join(F.broadcast(wanted), keys.columns, "left_semi"))
+    return reduce(rows).join(wanted, keys.columns, "left_semi")

@@ -138,6 +138,7 @@ def current_prices(documents: DataFrame, stores: Sequence[str] = STORES) -> Data
     Returns ``uuid, file_id, is_foil_price, price_date, price, priced_days``. A payload without such a
     day has 0 ``priced_days``. Payloads are summarized where they are parsed, so no quote is shuffled.
     """
+    # The comparison drops null quotes as well as NaN.
     quoted = (F.expr(f"map_keys(map_filter({store}, (day, quote) -> quote <> double('NaN')))") for store in stores)
     real_days = F.filter(F.array_distinct(F.concat(*quoted)), lambda day: lenient_date(day).isNotNull())
     last_days = (

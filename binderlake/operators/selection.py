@@ -32,10 +32,8 @@ def filter_by_type(cards: DataFrame, word: str = "creature") -> DataFrame:
     return cards.filter(has_type("types", word))
 
 
-def filter_by_key(rows: DataFrame, column: str, values: Sequence | DataFrame) -> DataFrame:
-    """Rows whose ``column`` equals one of a few values, or of any number in a table's column of that name."""
-    if isinstance(values, DataFrame):
-        return rows.join(values.select(column).distinct(), column, "left_semi")
+def filter_by_key(rows: DataFrame, column: str, values: Sequence) -> DataFrame:
+    """Rows whose ``column`` equals one of a few values."""
     return rows.filter(F.col(column).isin(*values))
 
 

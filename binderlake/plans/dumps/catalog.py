@@ -9,9 +9,8 @@ from binderlake.functions.dates import release_date
 from binderlake.functions.text import fill_default
 from binderlake.operators import catalog
 from binderlake.operators.graph import connected_components
-from binderlake.operators.joins import lookup_join
+from binderlake.operators.joins import lookup_join, reduce_for_keys
 from binderlake.operators.profiling import record_lines
-from binderlake.operators.selection import filter_by_key
 from binderlake.sources.scratch import materialize, scratch_path
 from binderlake.sources.tables import Source, read_json_dumps, read_table
 
@@ -41,17 +40,18 @@ def first_per_name(spark: SparkSession, source: Source) -> DataFrame:
     return catalog.name_index(read_table(spark, source, "catalog_files"))
 
 
-def export_records(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
+def export_records(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the cards named in ``card_requests`` to a new text folder, one ``column: value`` line a field.
 
     Returns the lines with their card and position.
     """
-    cards = catalog.first_per_name(catalog.flatten_catalog(read_table(spark, source, "catalog_files")))
-    requested = filter_by_key(cards, "name", read_table(spark, source, "card_requests"))
+    printings = catalog.flatten_catalog(read_table(spark, source, "catalog_files"))
+    names = read_table(spark, source, "card_requests").select("name")
+    requested = reduce_for_keys(printings, catalog.first_per_name, names)
     dated = requested.withColumn("print_date", release_date("print_date"))
     records = materialize(dated.select("name", record_lines(dated, catalog.CARD_COLUMNS).alias("lines")), "records")
     # A whole card is one row of the writer, which keeps its lines together and in order.
-    records.select(F.array_join("lines", "\n")).write.text(folder or scratch_path(spark, "exported-records"))
+    records.select(F.array_join("lines", "\n")).write.text(target or scratch_path(spark, "exported-records"))
     return records.select("name", F.posexplode("lines").alias("place", "line")).select(
         "name", (F.col("place") + 1).alias("field_pos"), F.substring_index("line", ":", 1).alias("column_name"), "line"
     )

@@ -9,8 +9,7 @@ from binderlake.functions.core import add_up
 from binderlake.functions.documents import ANY_OBJECT, typed_entries
 from binderlake.functions.text import fill_default
 from binderlake.operators import prices
-from binderlake.operators.joins import lookup_join
-from binderlake.operators.selection import filter_by_key
+from binderlake.operators.joins import lookup_join, reduce_for_keys
 from binderlake.sources.store import publish_table
 from binderlake.sources.tables import Source, read_json_dumps, read_table
 
@@ -65,14 +64,14 @@ def lookup_price_payloads(spark: SparkSession, source: Source, target: str | Non
     Each payload that was found is also stored once, in the table ``payloads`` of ``target``.
     """
     requests = read_table(spark, source, "card_requests").select("request_id", "uuid")
-    payloads = prices.current(prices.raw_payloads(read_table(spark, source, "price_files")))
+    payloads = prices.raw_payloads(read_table(spark, source, "price_files"))
     quotes = add_up(
         _quote_count(F.try_variant_get("payload", f"$.paper.{store}.{path}", prices.SERIES_TYPE))
         for store in prices.STORES
         for path in prices.PATHS
     )
     text = F.when(~F.is_variant_null("payload"), F.to_json("payload"))
-    found = filter_by_key(payloads, "uuid", requests).select(
+    found = reduce_for_keys(payloads, prices.current, requests.select("uuid")).select(
         "uuid", "file_id", text.alias("payload"), quotes.alias("quotes")
     )
     stored = publish_table(found, "payloads", target)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from binderlake.functions.core import add_up, constant
 from binderlake.functions.money import count_present
 from binderlake.functions.text import fill_default
+from binderlake.operators.joins import MAX_BROADCAST_KEYS
 from binderlake.operators.prices import FOIL_PATHS, NORMAL_PATH, PATHS, STORES, with_mean_price
 from binderlake.operators.quotes import usable_quotes
 from binderlake.operators.selection import drop_incomplete, union_all
@@ -26,9 +27,6 @@ from binderlake.streaming.tables import REMOVED, LiveTable
 _BITS = {series: 1 << place for place, series in enumerate(product(STORES, PATHS))}
 _NORMAL_BITS = sum(_BITS[store, NORMAL_PATH] for store in STORES)
 
-# Up to this many card ids are broadcast to find their earlier quotes; more are shuffled.
-_BROADCAST_CARDS = 500_000
-
 DAILY_PRICES = LiveTable(
     "daily_prices",
     f"uuid string, date date, is_foil_price boolean, stores int, price {STAGED_PRICE}",
@@ -68,7 +66,7 @@ def _reprice(batch: Batch) -> Changes:
     needed = [fresh, DAY_QUOTES.read(batch.store, keys=fresh.select("uuid", "date"), where=is_recent)]
     switched = cards.filter("switched").select("uuid")
     if count := switched.count():
-        keys = F.broadcast(switched) if count <= _BROADCAST_CARDS else switched
+        keys = F.broadcast(switched) if count <= MAX_BROADCAST_KEYS else switched
         needed.append(DAY_QUOTES.read(batch.store, keys=keys))
     prices = _mean_prices(union_all(needed).join(cards, "uuid")).withColumn(REMOVED, F.col("stores") == 0)
     return {

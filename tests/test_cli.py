@@ -47,6 +47,13 @@ def test_append_then_stream_the_appended_files(spark, run, small_dir, tmp_path):
     assert_same_rows(chart, stated_result(small_dir, "stream_weekly_volatility"))
 
 
+def test_a_plan_takes_further_arguments(spark, run, small_dir, tmp_path):
+    run(f"query top_deviations --source {small_dir} --set k=2 --output {tmp_path}/top")
+    run(f"query compact_price_periods --source {small_dir} --set target={tmp_path}/periods")
+    assert spark.read.parquet(f"{tmp_path}/top").count() == 2
+    assert "price_periods" in TableStore(spark, tmp_path / "periods")
+
+
 def test_every_plan_is_listed_and_documented(run, capsys):
     run("plans")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_plans())

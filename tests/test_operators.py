@@ -18,7 +18,7 @@ from binderlake.operators import quantiles
 from binderlake.operators.clipping import TASK_PRICES, clip_outliers
 from binderlake.operators.dominance import outclassed_by, outclassing_chains
 from binderlake.operators.graph import TASK_EDGES, connected_components
-from binderlake.operators.joins import hot_keys, lookup_join
+from binderlake.operators.joins import hot_keys, lookup_join, reduce_for_keys
 from binderlake.operators.moments import price_moments, stddev_price
 from binderlake.operators.profiling import null_empty_profile
 from binderlake.operators.series import with_previous
@@ -44,16 +44,24 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed_facts, how):
     assert_same_rows(salted, skewed_facts.join(dimension, "key", how))
 
 
-def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark):
+@pytest.mark.parametrize("spread_by", ["id", "key"], ids=["distinct rows", "exact copies"])
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, spread_by):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    facts = session.range(30_000).selectExpr("id", "IF(id % 3 = 0, 7, id) AS key")
-    joined = lookup_join(facts, session.range(100).toDF("key"), ["key"], "left", spread_by=["id"])
+    facts = session.range(30_000, numPartitions=32).selectExpr("id", "IF(id % 3 = 0, 7, id) AS key")
+    joined = lookup_join(facts, session.range(100).toDF("key"), ["key"], "left", spread_by=[spread_by])
     tasks = Counter(task for key, task in rows_of(joined.select("key", F.spark_partition_id())) if key == 7)
     assert len(tasks) > 2 and max(tasks.values()) < 5_000
 
 
+@pytest.mark.parametrize("max_keys", [0, 100])
+def test_reducing_for_few_keys_or_for_many_is_the_same(spark, skewed_facts, max_keys):
+    keys = spark.createDataFrame([(7,), (7,), (8,), (None,), (-1,)], "key bigint")
+    counts = reduce_for_keys(skewed_facts, lambda rows: rows.groupBy("key").count(), keys, max_keys)
+    assert rows_of(counts) == [(7, 3_000), (8, 1)]
+
+
 def test_previous_values_cross_the_cuts_of_a_series(spark):
     random = Random(0)
     rows = [(random.choice("aaab"), at, random.choice([None, 1, 2, 3])) for at in random.sample(range(2_000), 400)]
