@@ -20,13 +20,16 @@ from binderlake.schemas import DUMP_TABLES, WAREHOUSE_TABLES, schema_of
 from binderlake.session import build_session, require_settings
 from binderlake.sources.database import BATCH_ROWS, Database
 from binderlake.sources.dumps import read_documents, read_dumps, stream_documents
+from binderlake.sources.metastore import CatalogTables
 from binderlake.sources.store import TableStore
-from binderlake.sources.tables import Tables, open_tables
+from binderlake.sources.tables import Source, Tables, open_tables
 from binderlake.streaming import daily, dumps, ingest, prices, repricing
 from binderlake.streaming.runner import stream_table
 
 # Given in place of a folder, this stands for the database that the JDBC settings name.
 DATABASE = "database"
+# Followed by a name, this stands for a namespace of Spark's catalog.
+NAMESPACE = "namespace:"
 
 # A stream works off a backlog in batches of at most this much input for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -48,7 +51,7 @@ _ARGUMENTS = {
     "--catalog": {"required": True, "help": "the catalog dump: a JSON file, a folder of them, or an archive"},
     "--prices": {"required": True, "help": "the price dump, likewise"},
     "--warehouse": {"required": True, "help": "the folder of the warehouse"},
-    "--source": {"required": True, "help": f"a data folder, a table store, or '{DATABASE}'"},
+    "--source": {"required": True, "help": f"a data folder, a table store, '{DATABASE}' or '{NAMESPACE}NAME'"},
     "--target": {"required": True, "help": "where to store the result"},
     "--run-id": {"help": "a name for this run, under which it resumes after a stop"},
     "--strict": {"action": "store_true", "help": "fail on any violation instead of quarantining rows"},
@@ -57,6 +60,8 @@ _ARGUMENTS = {
     "--table": {"default": "card_price", "choices": WAREHOUSE_TABLES},
     "--work-dir": {"required": True, "help": "a shared folder for this job; pass it again to resume"},
     "--batch-rows": {"type": int, "default": BATCH_ROWS},
+    "--namespace": {"required": True, "help": "a namespace of Spark's catalog without these tables"},
+    "--buckets": {"type": int, "required": True, "help": "enough for a bucket of prices to suit one task"},
     "job": {"choices": STREAMS},
     "--inbox": {"required": True, "help": "the folder in which input files arrive"},
     "--every": {"help": "keep running and look for input this often, such as '1 minute'"},
@@ -96,6 +101,7 @@ def _parser() -> ArgumentParser:
     command("roll", _roll, "--prices", "--warehouse", "--days")
     command("dashboard", _dashboard, "--source", "--target", "--keyword-terms")
     command("export", _export, "--source")
+    command("bucket", _bucket, "--source", "--namespace", "--buckets")
     command("append", _append, "--source", "--target", "--work-dir", "--table", "--batch-rows")
     command("stream", _stream, "job", "--inbox", "--target", "--every", "--cards")
     command("query", _query, "plan", "--source", "--set", "--output")
@@ -136,20 +142,26 @@ def _roll(options: Namespace) -> None:
 def _dashboard(options: Namespace) -> None:
     """Publish the dashboard's data from a warehouse."""
     spark = _session()
-    write_dashboard(spark, _source(spark, options.source), options.target, _keyword_terms(spark, options))
+    write_dashboard(spark, _tables(spark, options.source), options.target, _keyword_terms(spark, options))
 
 
 def _export(options: Namespace) -> None:
     """Replace the four tables in the database with those of a warehouse, in one transaction."""
     spark = _session()
-    print(Database.from_settings(spark).replace_warehouse(_source(spark, options.source)))
+    print(Database.from_settings(spark).replace_warehouse(_tables(spark, options.source)))
+
+
+def _bucket(options: Namespace) -> None:
+    """Copy a warehouse into bucketed tables, on which analyses by card need no shuffle."""
+    spark = _session()
+    CatalogTables(spark, options.namespace).add_bucketed(_tables(spark, options.source), options.buckets)
 
 
 def _append(options: Namespace) -> None:
     """Append a table to a folder or to 'database' in bounded batches."""
     spark = _session()
     target = Database.from_settings(spark) if options.target == DATABASE else TableStore(spark, options.target)
-    rows = _source(spark, options.source)[options.table]
+    rows = _tables(spark, options.source)[options.table]
     append_in_batches(rows, target, options.table, options.work_dir, batch_rows=options.batch_rows)
 
 
@@ -160,7 +172,7 @@ def _stream(options: Namespace) -> None:
     static_tables = {}
     if job is prices.keep_weekly_volatility:
         require_settings(cards=options.cards)
-        static_tables["card_mana"] = _source(spark, options.cards)["card_mana"]
+        static_tables["card_mana"] = _tables(spark, options.cards)["card_mana"]
     limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
     if table in DUMP_TABLES:
         rows = stream_documents(spark, options.inbox, **limit)
@@ -174,7 +186,7 @@ def _query(options: Namespace) -> None:
     if options.plan not in all_plans():
         raise SystemExit(f"There is no plan {options.plan!r}; see 'binderlake plans'.")
     spark = _session()
-    source = Database.from_settings(spark) if options.source == DATABASE else options.source
+    source = _source(spark, options.source)
     result = all_plans()[options.plan](spark, source, **dict(map(_named_value, options.set)))
     if options.output:
         result.write.parquet(options.output)
@@ -207,8 +219,14 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _source(spark: SparkSession, source: str) -> Tables:
-    return Database.from_settings(spark) if source == DATABASE else open_tables(spark, source)
+def _source(spark: SparkSession, text: str) -> Source:
+    if text == DATABASE:
+        return Database.from_settings(spark)
+    return CatalogTables(spark, text.removeprefix(NAMESPACE)) if text.startswith(NAMESPACE) else text
+
+
+def _tables(spark: SparkSession, text: str) -> Tables:
+    return open_tables(spark, _source(spark, text))
 
 
 def _keyword_terms(spark: SparkSession, options: Namespace) -> DataFrame | None:

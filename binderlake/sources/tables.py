@@ -16,7 +16,7 @@ from binderlake.sources.store import VERSIONS_FOLDER, TableStore
 
 
 class Tables(Protocol):
-    """Tables by name: a data folder, a table store, a database or a plain dict of DataFrames."""
+    """Tables by name: a data folder, a table store, a database, a namespace or a dict of DataFrames."""
 
     def __contains__(self, name: str) -> bool: ...
 

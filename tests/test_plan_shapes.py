@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from binderlake.cli import main
 from binderlake.registry import all_plans
+from binderlake.sources.metastore import CatalogTables
+from tests.support import assert_same_rows, stated_result
 
 
 @pytest.fixture
@@ -15,8 +18,8 @@ def explain(spark, small_dir, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
 
-    def formatted(plan: str) -> str:
-        all_plans()[plan](session, small_dir).explain("formatted")
+    def formatted(plan: str, namespace: str | None = None) -> str:
+        all_plans()[plan](session, CatalogTables(session, namespace) if namespace else small_dir).explain("formatted")
         return capsys.readouterr().out
 
     return formatted
@@ -72,3 +75,10 @@ def test_top_rows_are_cut_before_the_shuffle(explain, plan):
 @pytest.mark.parametrize("plan", ["outclassed_creatures", "quotes_against_stored_price", "keyword_use_by_year"])
 def test_rows_are_never_compared_in_all_pairs(explain, plan):
     assert not re.search(r"NestedLoop|Cartesian|Join condition: (?!None)", explain(plan))
+
+
+def test_bucketed_tables_need_no_shuffle_by_card(spark, small_dir, explain):
+    main(["bucket", "--source", small_dir, "--namespace", "by_card", "--buckets", "3"])
+    for plan in ("card_wide", "price_by_characteristic", "weekly_card_prices", "price_spikes"):
+        assert shuffled_columns(explain(plan, "by_card")) == []
+        assert_same_rows(all_plans()[plan](spark, CatalogTables(spark, "by_card")), stated_result(small_dir, plan))
