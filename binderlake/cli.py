@@ -126,8 +126,10 @@ def _refresh(options: Namespace) -> None:
 def _merge(options: Namespace) -> None:
     """Merge the dumps into an existing warehouse, keeping its history."""
     spark = _session()
-    load = stage_load(*read_dumps(spark, options.catalog, options.prices))
     store = TableStore(spark, options.warehouse)
+    if not all(table in store for table in WAREHOUSE_TABLES):
+        raise SystemExit(f"There is no warehouse in {options.warehouse}; run 'binderlake refresh' first.")
+    load = stage_load(*read_dumps(spark, options.catalog, options.prices))
     maintenance.merge_cards(store, load)
     maintenance.merge_prices(store, load)
 

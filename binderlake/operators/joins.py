@@ -63,7 +63,8 @@ def lookup_join(
 
     listed = [{"_hot_key": key, "_slices": slices} for key, slices in hot.items()]
     hot_table = F.broadcast(literal_table(facts.sparkSession, listed, "_hot_key bigint, _slices bigint"))
-    is_hot = F.xxhash64(*on) == F.col("_hot_key")
+    # Equal keys only hash alike if they have the same type, which a join does not require.
+    is_hot = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in on)) == F.col("_hot_key")
     slices = F.coalesce("_slices", F.lit(1))
     dealt = facts.join(hot_table, is_hot, "left").select(
         *facts.columns, F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), slices).alias("_slice")

@@ -38,7 +38,7 @@ def skewed_facts(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed_facts, how):
-    dimension = spark.range(4_000).selectExpr("id div 2 AS key", "id AS value")
+    dimension = spark.range(4_000).selectExpr("int(id div 2) AS key", "id AS value")
     salted = lookup_join(skewed_facts, dimension, ["key"], how, spread_by=["id"])
     assert len(hot_keys(skewed_facts, ["key"])) == 2
     assert_same_rows(salted, skewed_facts.join(dimension, "key", how))
