@@ -12,24 +12,25 @@ from binderlake.sources.literals import literal_table
 from binderlake.sources.tables import Tables
 
 # The game's keyword abilities. Each earns a card one power point.
-ABILITIES = """
-    Adapt, Affinity, Alliance, Annihilator, Ascend, Assist, Aura swap, Banding, Battle cry, Bestow,
-    Bloodthirst, Boast, Bushido, Buyback, Cascade, Champion, Changeling, Cipher, Conspire, Convoke, Crew,
-    Cycling, Dash, Deathtouch, Defender, Delve, Dethrone, Devour, Double strike, Dredge, Echo, Enchant,
-    Enlist, Entwine, Epic, Equip, Escalate, Escape, Exhume, Exploit, Extort, Fading, Fear, First strike,
-    Flash, Flashback, Flying, Forecast, Fortify, Goad, Graft, Gravestorm, Haunt, Haste, Hexproof,
-    Hidden agenda, Horsemanship, Indestructible, Infect, Intimidate, Investigate, Jump-start, Kicker,
-    Landwalk, Lifelink, Living weapon, Madness, Manifest, Menace, Mentor, Miracle, Modular, Morph, Mutate,
-    Myriad, Ninjutsu, Offering, Outlast, Overload, Persist, Phasing, Poisonous, Proliferate, Protection,
-    Prowess, Prowl, Rampage, Reach, Rebound, Recover, Reinforce, Renown, Replicate, Riot, Ripple,
-    Sacrifice, Scry, Shadow, Shroud, Skulk, Soulbond, Split second, Storm, Sunburst, Surge, Surveil,
-    Suspend, Swampwalk, Tempting offer, Totem armor, Toxic, Trample, Transmute, Tribal, Undying, Unearth,
-    Vanishing, Vigilance, Ward
-"""
+ABILITIES = (
+    "Adapt", "Affinity", "Alliance", "Annihilator", "Ascend", "Assist", "Aura swap", "Banding", "Battle cry",
+    "Bestow", "Bloodthirst", "Boast", "Bushido", "Buyback", "Cascade", "Champion", "Changeling", "Cipher",
+    "Conspire", "Convoke", "Crew", "Cycling", "Dash", "Deathtouch", "Defender", "Delve", "Dethrone", "Devour",
+    "Double strike", "Dredge", "Echo", "Enchant", "Enlist", "Entwine", "Epic", "Equip", "Escalate", "Escape",
+    "Exhume", "Exploit", "Extort", "Fading", "Fear", "First strike", "Flash", "Flashback", "Flying", "Forecast",
+    "Fortify", "Goad", "Graft", "Gravestorm", "Haunt", "Haste", "Hexproof", "Hidden agenda", "Horsemanship",
+    "Indestructible", "Infect", "Intimidate", "Investigate", "Jump-start", "Kicker", "Landwalk", "Lifelink",
+    "Living weapon", "Madness", "Manifest", "Menace", "Mentor", "Miracle", "Modular", "Morph", "Mutate",
+    "Myriad", "Ninjutsu", "Offering", "Outlast", "Overload", "Persist", "Phasing", "Poisonous", "Proliferate",
+    "Protection", "Prowess", "Prowl", "Rampage", "Reach", "Rebound", "Recover", "Reinforce", "Renown",
+    "Replicate", "Riot", "Ripple", "Sacrifice", "Scry", "Shadow", "Shroud", "Skulk", "Soulbond", "Split second",
+    "Storm", "Sunburst", "Surge", "Surveil", "Suspend", "Swampwalk", "Tempting offer", "Totem armor", "Toxic",
+    "Trample", "Transmute", "Tribal", "Undying", "Unearth", "Vanishing", "Vigilance", "Ward",
+)
 # Phrases of strong effects, which earn a point like an ability.
 PHRASES = ("destroy target", "draw", "search your library", "add")
 
-DEFAULT_TERMS = (*(ability.strip() for ability in ABILITIES.split(",")), *PHRASES)
+DEFAULT_TERMS = ABILITIES + PHRASES
 
 # The most terms that become part of a query plan or the features of a model.
 MAX_TERMS = 4_000
