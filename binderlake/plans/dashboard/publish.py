@@ -65,13 +65,9 @@ def daily_run(spark: SparkSession, data_dir: str, target: str | None = None) ->
     """Run the day from the dumps in a data folder; returns the volatility series as published."""
     root = scratch_path(spark, "day") if target is None else target
     inputs = open_tables(spark, data_dir)
-    published = run_day(
-        spark,
-        *json_folders(spark, data_dir, *DUMP_TABLES),
-        f"{root}/warehouse",
-        f"{root}/dashboard",
-        keyword_terms=inputs["keyword_terms"] if "keyword_terms" in inputs else None,
-    )
+    terms = inputs["keyword_terms"] if "keyword_terms" in inputs else None
+    with json_folders(spark, data_dir, *DUMP_TABLES) as dumps:
+        published = run_day(spark, *dumps, f"{root}/warehouse", f"{root}/dashboard", keyword_terms=terms)
     return published["price_volatility_by_color"]
 
 

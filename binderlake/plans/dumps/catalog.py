@@ -12,7 +12,7 @@ from binderlake.operators.graph import connected_components
 from binderlake.operators.joins import lookup_join, reduce_for_keys
 from binderlake.operators.profiling import record_lines
 from binderlake.sources.scratch import materialize, scratch_path
-from binderlake.sources.tables import Source, read_json_dumps, read_table
+from binderlake.sources.tables import Source, open_json_dumps, read_table
 
 # Cards of this supertype are in nearly every set, so sharing one says nothing about two sets.
 UBIQUITOUS_SUPERTYPE = "Basic"
@@ -20,14 +20,15 @@ UBIQUITOUS_SUPERTYPE = "Basic"
 
 def read_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """A table of contents: the sets of each readable catalog file, in the order they were written."""
-    (documents,) = read_json_dumps(spark, source, "catalog_files")
-    return catalog.catalog_sets(documents, ["card_id"]).select(
-        "file_id",
-        "set_pos",
-        "set_code",
-        fill_default(F.array_size("cards"), 0).alias("card_count"),
-        F.get("cards", 0)["uuid"].alias("first_uuid"),
-    )
+    with open_json_dumps(spark, source, "catalog_files") as (documents,):
+        sets = catalog.catalog_sets(documents, ["card_id"]).select(
+            "file_id",
+            "set_pos",
+            "set_code",
+            fill_default(F.array_size("cards"), 0).alias("card_count"),
+            F.get("cards", 0)["uuid"].alias("first_uuid"),
+        )
+        return materialize(sets, "sets")
 
 
 def flatten_catalog(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,21 +10,21 @@ from binderlake.functions.documents import ANY_OBJECT, typed_entries
 from binderlake.functions.text import fill_default
 from binderlake.operators import prices
 from binderlake.operators.joins import lookup_join, reduce_for_keys
+from binderlake.sources.scratch import materialize
 from binderlake.sources.store import publish_table
-from binderlake.sources.tables import Source, read_json_dumps, read_table
+from binderlake.sources.tables import Source, open_json_dumps, read_table
 
 
 def read_prices(spark: SparkSession, source: Source) -> DataFrame:
     """For each printing: how often it was delivered, and the file, state and stores of its current payload."""
-    (documents,) = read_json_dumps(spark, source, "price_files")
-    payloads = prices.deliveries(documents, typed_entries("body", f"struct<paper:map<string,{ANY_OBJECT}>>"))
     paper = F.col("payload.paper")
     status = F.when(F.col("payload").isNull(), "not_object").when(paper.isNull(), "no_paper").otherwise("ok")
     stores = F.sort_array(F.array_distinct(F.map_keys(F.map_filter(paper, lambda _, store: store.isNotNull()))))
-    described = payloads.withColumns({"status": status, "stores": fill_default(stores, [])}).drop("payload")
-    return prices.current(described, F.count_distinct("file_id").alias("deliveries")).select(
-        "uuid", "file_id", "deliveries", "status", "stores"
-    )
+    with open_json_dumps(spark, source, "price_files") as (documents,):
+        payloads = prices.deliveries(documents, typed_entries("body", f"struct<paper:map<string,{ANY_OBJECT}>>"))
+        described = payloads.withColumns({"status": status, "stores": fill_default(stores, [])}).drop("payload")
+        current = prices.current(described, F.count_distinct("file_id").alias("deliveries"))
+        return materialize(current.select("uuid", "file_id", "deliveries", "status", "stores"), "payload-states")
 
 
 def flatten_quotes(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binderlake.sources.database import BATCH_ROWS, Database
-from binderlake.sources.scratch import scratch_path
+from binderlake.sources.scratch import scratch_folder
 from binderlake.sources.store import StoredTable, TableStore, open_target
 from binderlake.sources.tables import Source, read_table
 
@@ -115,12 +115,12 @@ def append_price_batches(spark: SparkSession, source: Source, target: str | Data
     """
     prices = read_table(spark, source, "card_price")
     destination = target if isinstance(target, Database) else open_target(spark, target, "appended")
-    work_dir = scratch_path(spark, "batches")
     batch_rows = min(BATCH_ROWS, max(prices.count() // 2, 1))
-    append_in_batches(prices, destination, "card_price", work_dir, batch_rows=batch_rows, max_batches=1)
-    if isinstance(destination, TableStore):
-        destination = TableStore(spark, destination.root)
-    append_in_batches(prices, destination, "card_price", work_dir, batch_rows=batch_rows)
+    with scratch_folder(spark) as work_dir:
+        append_in_batches(prices, destination, "card_price", work_dir, batch_rows=batch_rows, max_batches=1)
+        if isinstance(destination, TableStore):
+            destination = TableStore(spark, destination.root)
+        append_in_batches(prices, destination, "card_price", work_dir, batch_rows=batch_rows)
     return read_table(spark, {"card_price": destination["card_price"]}, query=DAILY_TOTALS_QUERY)
 
 

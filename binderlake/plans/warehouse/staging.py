@@ -18,7 +18,7 @@ from binderlake.operators.prices import STORES, current_series, daily_prices, da
 from binderlake.schemas import CARD_TABLES, DUMP_TABLES, columns_of
 from binderlake.sources.scratch import materialize
 from binderlake.sources.store import publish_table
-from binderlake.sources.tables import Source, read_json_dumps
+from binderlake.sources.tables import Source, open_json_dumps
 
 logger = logging.getLogger(__name__)
 
@@ -90,15 +90,16 @@ def card_mana_table(spark: SparkSession, source: Source, target: str | None = No
 
 def card_price_table(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Stage ``card_price``: one mean price for each kept card and real day, with the card's set codes."""
-    catalog, prices = read_json_dumps(spark, source, *DUMP_TABLES)
-    series = shaping.attach_printings(current_series(prices), _named_cards(catalog, ["card_id", "printings"]))
-    rows = shaping.complete_prices(shaping.dated_prices(series))
-    return publish_table(rows.select(columns_of("card_price")), "staged_card_price", target)
+    with open_json_dumps(spark, source, *DUMP_TABLES) as (catalog, prices):
+        series = shaping.attach_printings(current_series(prices), _named_cards(catalog, ["card_id", "printings"]))
+        rows = shaping.complete_prices(shaping.dated_prices(series))
+        return publish_table(rows.select(columns_of("card_price")), "staged_card_price", target)
 
 
 def check_constraints(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
     """Count the rows of a load that break each rule of the warehouse. With ``strict``, any is an error."""
-    tables = stage_load(*read_json_dumps(spark, source, *DUMP_TABLES)).unvalidated()
+    with open_json_dumps(spark, source, *DUMP_TABLES) as dumps:
+        tables = stage_load(*dumps).unvalidated()
     if strict:
         constraints.require_valid(tables)
     return constraints.check_constraints(tables)
@@ -106,10 +107,10 @@ def check_constraints(spark: SparkSession, source: Source, *, strict: bool = Fal
 
 def card_price_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every kept card's fields beside each of its days of store quotes, unvalidated, for exploration."""
-    catalog, prices = read_json_dumps(spark, source, *DUMP_TABLES)
-    cards = materialize(shaping.history_cards(first_per_name(flatten_catalog(catalog))), "named_cards")
-    series = current_series(prices).withColumns({"card_id": F.col("uuid"), "days": F.size(quote_dates())})
-    matched = materialize(lookup_join(cards, series, ["card_id"], spread_by=["name"]), "card_series")
+    with open_json_dumps(spark, source, *DUMP_TABLES) as (catalog, prices):
+        cards = materialize(shaping.history_cards(first_per_name(flatten_catalog(catalog))), "named_cards")
+        series = current_series(prices).withColumns({"card_id": F.col("uuid"), "days": F.size(quote_dates())})
+        matched = materialize(lookup_join(cards, series, ["card_id"], spread_by=["name"]), "card_series")
     overlap = shaping.overlap_counts(matched, matched.select("card_id", "days").distinct()).first()
     logger.info(
         "%d shared ids leave %d cards and %d daily prices", overlap.shared_ids, overlap.card_rows, overlap.price_rows
@@ -125,10 +126,10 @@ def _named_cards(catalog: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _stage_card_table(spark: SparkSession, source: Source, table: str, target: str | None) -> DataFrame:
-    catalog, prices = read_json_dumps(spark, source, *DUMP_TABLES)
-    cards = materialize(_named_cards(catalog, list(dict.fromkeys(["name", *columns_of(table)]))), "named_cards")
-    rows = shaping.keep_shared(cards, day_counts(prices)).select(columns_of(table))
-    return publish_table(rows, f"staged_{table}", target)
+    with open_json_dumps(spark, source, *DUMP_TABLES) as (catalog, prices):
+        cards = materialize(_named_cards(catalog, list(dict.fromkeys(["name", *columns_of(table)]))), "named_cards")
+        rows = shaping.keep_shared(cards, day_counts(prices)).select(columns_of(table))
+        return publish_table(rows, f"staged_{table}", target)
 
 
 def _card_tables(cards: DataFrame) -> dict[str, DataFrame]:

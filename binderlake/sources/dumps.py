@@ -7,6 +7,8 @@ documents in those three columns. ``file_id`` is a document's place in the dump.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -17,7 +19,7 @@ from binderlake.schemas import schema_of
 from binderlake.session import run_together
 from binderlake.sources.folders import Folder, arrow_uri
 from binderlake.sources.literals import literal_table
-from binderlake.sources.scratch import materialize, scratch_path
+from binderlake.sources.scratch import materialize, scratch_folder
 from binderlake.sources.splitting import PIECE_BYTES, split_documents
 
 ARCHIVE_SUFFIX = ".parquet"
@@ -78,8 +80,8 @@ def stream_documents(spark: SparkSession, folder: str, **options: object) -> Dat
 def unpack_documents(documents: DataFrame, folder: str) -> None:
     """Write each document to ``folder/<file_id>.json``, from the executors.
 
-    A repeated task writes the same bytes to the same names, so a lost executor does no harm. A
-    document without a body was never delivered and gets no file.
+    Each file appears whole, and a repeated task gives it the same bytes, so even an executor that was
+    given up for lost does no harm. A document without a body was never delivered and gets no file.
     """
     destination = Folder(documents.sparkSession, folder)
     destination.create()
@@ -87,32 +89,37 @@ def unpack_documents(documents: DataFrame, folder: str) -> None:
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = FileSystem.from_uri(uri)
+        draft = f"{path}/_draft-{uuid4().hex}"
         for batch in batches:
             for file_id, body in zip(batch["file_id"], batch["body"]):
-                with files.open_output_stream(f"{path}/{file_id}.json") as file:
+                with files.open_output_stream(draft) as file:
                     file.write(body.as_buffer())
+                files.move(draft, f"{path}/{file_id}.json")
             yield pa.record_batch({"files": [batch.num_rows]})
 
     delivered = documents.select("file_id", "body").dropna()
     delivered.mapInArrow(write_files, "files bigint").write.format("noop").mode("append").save()
 
 
-def json_folders(spark: SparkSession, data_dir: str, *dumps: str) -> list[str]:
-    """The folders with the JSON files of the named dumps. A dump that is only archived is unpacked first.
+@contextmanager
+def json_folders(spark: SparkSession, data_dir: str, *dumps: str) -> Iterator[list[str]]:
+    """The folders with the JSON files of the named dumps, for the length of a ``with`` block.
 
-    If Arrow cannot reach the scratch space, the archive itself is returned; it holds the same documents.
+    A dump that is only archived is unpacked into scratch space. If Arrow cannot reach that, the
+    archive itself is given; it holds the same documents.
     """
-
-    def folder_of(dump: str) -> str:
-        if Folder(spark, data_dir).has(dump):
-            return f"{data_dir}/{dump}"
-        archive, folder = f"{data_dir}/{dump}{ARCHIVE_SUFFIX}", scratch_path(spark, dump)
-        if not Folder(spark, folder).is_open_to_arrow():
-            return archive
-        unpack_documents(read_documents(spark, archive), folder)
-        return folder
-
-    return list(run_together(spark, folder_of, dumps).values())
+    with scratch_folder(spark) as scratch:
+
+        def folder_of(dump: str) -> str:
+            if Folder(spark, data_dir).has(dump):
+                return f"{data_dir}/{dump}"
+            archive = f"{data_dir}/{dump}{ARCHIVE_SUFFIX}"
+            if not Folder(spark, scratch).is_open_to_arrow():
+                return archive
+            unpack_documents(read_documents(spark, archive), f"{scratch}/{dump}")
+            return f"{scratch}/{dump}"
+
+        yield list(run_together(spark, folder_of, dumps).values())
 
 
 def _in_pieces(files: DataFrame, is_large: Column, piece_bytes: int) -> DataFrame:

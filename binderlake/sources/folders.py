@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -68,6 +70,15 @@ class Folder:
         self._files.deleteOnExit(self._locate(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder for the length of a ``with`` block, and give its path."""
+        own_folder = self.create_temporary(prefix)
+        try:
+            yield own_folder
+        finally:
+            self._files.delete(self._hadoop_path(own_folder), True)
+
     def move(self, name: str, destination: Folder) -> None:
         """Move an entry into another folder that does not have one of this name."""
         if destination.has(name) or not self._files.rename(self._locate(name), destination._locate(name)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from binderlake.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PREFIX = "binderlake"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,7 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path inside a new folder that lasts as long as the application."""
-    return f"{Folder(spark, shared_folder(spark)).create_temporary('binderlake')}/{purpose}"
+    return f"{Folder(spark, shared_folder(spark)).create_temporary(_PREFIX)}/{purpose}"
+
+
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder that is removed after a ``with`` block, for bulky copies that no result reads."""
+    return Folder(spark, shared_folder(spark)).temporary(_PREFIX)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

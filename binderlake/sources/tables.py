@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import ChainMap
+from collections.abc import Iterator
+from contextlib import contextmanager
 from os import PathLike
 from typing import Protocol
 
@@ -77,11 +79,17 @@ def read_table(
     return spark.sql(f"WITH {definitions} SELECT * FROM (\n{escaped}\n)", **named)
 
 
-def read_json_dumps(spark: SparkSession, source: Source, *dumps: str) -> list[DataFrame]:
-    """The documents of the named dumps. Those of a data folder are read from JSON files, as delivered."""
+@contextmanager
+def open_json_dumps(spark: SparkSession, source: Source, *dumps: str) -> Iterator[list[DataFrame]]:
+    """The documents of the named dumps, to be read within a ``with`` block.
+
+    Those of a data folder are read from JSON files, the form in which they are delivered.
+    """
     if isinstance(source, str | PathLike):
-        return read_dumps(spark, *json_folders(spark, str(source), *dumps))
-    return [source[dump] for dump in dumps]
+        with json_folders(spark, str(source), *dumps) as folders:
+            yield read_dumps(spark, *folders)
+    else:
+        yield [source[dump] for dump in dumps]
 
 
 def append_table(rows: DataFrame, target: TableStore | Database, table: str, batch_rows: int = BATCH_ROWS) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from binderlake.schemas import schema_of
 from binderlake.session import require_settings, run_together
 from binderlake.sources.folders import Folder
-from binderlake.sources.scratch import scratch_path
+from binderlake.sources.scratch import scratch_folder, scratch_path
 from binderlake.sources.store import TableStore
 from binderlake.sources.tables import Source, read_table
 from binderlake.streaming.tables import LiveTable
@@ -104,15 +104,16 @@ def replay(
     one batch. The job is started anew for each, and so continues from its checkpoint and tables alone.
     """
     rows = read_table(spark, source, table)
-    work = scratch_path(spark, "replay")
-    pending, inbox, target = (Folder(spark, f"{work}/{name}") for name in ("pending", "inbox", "target"))
     numbered = rows.withColumn("delivery", _delivery_number(rows, deliveries))
-    numbered.write.option("parquet.enable.dictionary", False).partitionBy("delivery").parquet(pending.path)
-    inbox.create()
-    for delivery in sorted(pending.names("delivery=*"), key=lambda name: int(name.removeprefix("delivery="))):
-        pending.move(delivery, inbox)
-        job(stream_table(spark, inbox.path, table), target.path).awaitTermination()
-    return TableStore(spark, target.path)
+    target = scratch_path(spark, "replay")
+    with scratch_folder(spark) as work:
+        pending, inbox = Folder(spark, f"{work}/pending"), Folder(spark, f"{work}/inbox")
+        numbered.write.option("parquet.enable.dictionary", False).partitionBy("delivery").parquet(pending.path)
+        inbox.create()
+        for delivery in sorted(pending.names("delivery=*"), key=lambda name: int(name.removeprefix("delivery="))):
+            pending.move(delivery, inbox)
+            job(stream_table(spark, inbox.path, table), target).awaitTermination()
+    return TableStore(spark, target)
 
 
 def _delivery_number(rows: DataFrame, at_least: int) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -12,9 +13,9 @@ import pytest
 
 from binderlake.operators import prices as price_steps
 from binderlake.plans.dumps import catalog, prices
-from binderlake.sources.dumps import read_documents, unpack_documents
+from binderlake.sources.dumps import json_folders, read_documents, unpack_documents
 from binderlake.sources.store import TableStore
-from tests.support import assert_same_rows, document, frames, normal_prices, rows_of, stated_result
+from tests.support import assert_same_rows, document, frames, normal_prices, rows_of, stated_result, write_tables
 
 A, B = "cardmarket", "tcgplayer"
 
@@ -113,6 +114,17 @@ def test_an_archive_survives_unpacking(spark, awkward_dir, tmp_path):
     assert_same_rows(unpacked.select("file_id", "body"), archive.select("file_id", "body").dropna())
 
 
+def test_only_the_unpacked_copy_of_a_dump_is_removed(spark, tmp_path):
+    write_tables(tmp_path, catalog_files=[document(1, {})])
+    (tmp_path / "price_files").mkdir()
+    (tmp_path / "price_files" / "7.json").write_text('{"data": {"u": null}}')
+    with json_folders(spark, str(tmp_path), "catalog_files", "price_files") as (unpacked, delivered):
+        assert Path(unpacked.removeprefix("file:"), "1.json").exists()
+    assert not Path(unpacked.removeprefix("file:")).exists()
+    assert Path(delivered) == tmp_path / "price_files"
+    assert rows_of(prices.read_prices(spark, tmp_path)) == [("u", 7, 1, "not_object", [])]
+
+
 @pytest.mark.parametrize(
     ("names", "ids"),
     [(["prices_10.json", "9.json"], [10, 9]), (["M21.json", "10E.json"], [2, 1]), (["b_1.json", "a_1.json"], [2, 1])],
