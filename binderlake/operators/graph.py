@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from binderlake.operators.joins import lookup_join
 from binderlake.sources.scratch import materialize
 
+Node = str | int
+
 # Once a graph has shrunk to this many edges, one task finishes it faster than further shuffles would.
 TASK_EDGES = 250_000
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """``node, component`` for the nodes of the edges ``a, b``. A component is named after one of its nodes.
+    """``node, component`` for the edges ``a, b`` of strings or longs. A component is named after one of its nodes.
 
     Every pass merges each node into the neighbor with the lowest hash. That shrinks the graph by a
     constant share whatever its shape, so long chains need only a logarithmic number of passes
@@ -30,7 +32,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         merges.append(materialize(_merge_targets(edges, seed), "merges"))
         edges = materialize(_contract(edges, merges[-1]), "edges")
 
-    components = edges.select("a", "b").repartition(1).mapInArrow(_union_find, "node string, component string")
+    kind = edges.schema["a"].dataType.simpleString()
+    components = edges.select("a", "b").repartition(1).mapInArrow(_union_find, f"node {kind}, component {kind}")
     for merged in reversed(merges):
         outcome = components.withColumnRenamed("node", "target")
         traced = lookup_join(merged, outcome, ["target"], "left", spread_by=["node"])
@@ -57,9 +60,9 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
+    parents: dict[Node, Node] = {}
 
-    def root(node: str) -> str:
+    def root(node: Node) -> Node:
         while (parent := parents.setdefault(node, node)) != node:
             parents[node] = node = parents[parent]
         return node
