@@ -13,15 +13,21 @@ from pyspark.sql import functions as F
 
 from binderlake.llm import bpe
 from binderlake.llm.contamination import find_contamination
+from binderlake.llm.extraction import extract_main_text, train_content_model
 from binderlake.llm.frames import by_blocks
 from binderlake.llm.language import identify_language, train_language_models
+from binderlake.llm.layouts import composed_pages
+from binderlake.llm.licenses import scan_licenses
 from binderlake.llm.near_duplicates import group_near_duplicates
 from binderlake.llm.repeats import remove_repeats
+from binderlake.llm.toxicity import score_toxicity, train_toxicity
 from binderlake.llm.urls import ALLOW, BLOCK, judge_urls
 from binderlake.sources.literals import literal_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+TOXIC_FROM = 0.7
+
 URL_RULES = (
     (ALLOW, "com", "/"),
     (BLOCK, "example.com", "/en/"),
@@ -41,6 +47,11 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.load_vocabulary(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, and where and how it words them."""
+    return scan_licenses(read(spark, data_dir, "documents")).select("doc_id", "licenses", "findings")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
@@ -60,6 +71,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "contaminated", overlap.alias("overlap"), "matches")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the third that is ``held_out``."""
+    documents, held_out = read(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = train_toxicity(documents, read(spark, data_dir, "labels").filter(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's URL judged by ``URL_RULES``. What no rule covers is allowed."""
     rules = [dict(zip(("verdict", "host", "path"), rule)) for rule in URL_RULES]
@@ -81,6 +100,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a model trained on the built-in layouts."""
+    extracted = extract_main_text(read(spark, data_dir, "pages"), train_content_model(composed_pages(spark)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of the tokens and of their decoding."""
     vocabulary = default_vocabulary(tokenizer_dir)
