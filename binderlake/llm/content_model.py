@@ -96,7 +96,11 @@ def node_features(forest: Forest) -> Features:
     kind, hint, parent = forest.kind, forest.hint, forest.parent
     link_share = forest.subtree_sums(forest.link_letters) / np.maximum(letters, 1)
     in_article = forest.path_sums((kind == Kind.ARTICLE) | (hint == Hint.CONTENT)) > 0
-    zones, leads_to_core = _zones(forest, leaves, in_article)
+    is_header = (kind == Kind.HEADER) | (hint == Hint.HEADER)
+    furniture = forest.path_sums((kind > Kind.HEADER) | (hint > Hint.HEADER) | is_header & ~in_article)
+    is_box = np.isin(kind, _CONTAINERS) & ((leaves > 1) | (hint == Hint.CONTENT)) & ~is_header
+    core, title = _landmarks(forest, is_box, furniture, in_article)
+    zone, leads_to_core = _zones(forest, core, title)
     # Parts of an article that is split in several boxes look like the box with its core.
     core_style = np.full(len(kind), -1)
     core_style[parent[leads_to_core & (forest.depth > 0)]] = forest.style[leads_to_core & (forest.depth > 0)]
@@ -106,14 +110,15 @@ def node_features(forest: Forest) -> Features:
     def binned(values: np.ndarray, bins: tuple) -> tuple[np.ndarray, int]:
         return np.digitize(values, bins), len(bins) + 1
 
-    tag, purpose, zone = (kind, len(Kind)), (hint, len(Hint)), zones
+    tag, purpose, aside = (kind, len(Kind)), (hint, len(Hint)), (furniture > furniture[core], 2)
     links, length = binned(link_share, _LINK_SHARE_BINS), binned(letters, _LENGTH_BINS)
     size, usual = binned(leaves, _LEAF_BINS), binned(family_share, (0.2, 0.5))
     has_control = forest.subtree_sums(kind == Kind.CONTROL) > 0, 2
+    like_core = forest.style == core_style[parent], 2
     groups = [
         [],
-        *([single] for single in (tag, purpose, zone, links, length)),
-        *([zone, other] for other in (tag, purpose, links, size, has_control, (forest.style == core_style[parent], 2))),
+        *([single] for single in (tag, purpose, aside, zone, links, length)),
+        *([zone, other] for other in (tag, purpose, aside, links, size, has_control, like_core)),
         *([tag, other] for other in (links, usual, (kind[parent], len(Kind)))),
         [zone, tag, (in_article[parent], 2)],
     ]
@@ -134,22 +139,26 @@ def _potentials(features: Features, weights: np.ndarray) -> tuple[np.ndarray, np
     return np.stack([not_content, not_content + log_odds], axis=1), own * features.share
 
 
-def _zones(forest: Forest, leaves: np.ndarray, in_article: np.ndarray) -> tuple[tuple[np.ndarray, int], np.ndarray]:
-    """Where each node lies from its page's landmarks: the core, which is the box richest in prose, and the title."""
-    kind, hint, page, nodes = forest.kind, forest.hint, forest.page, np.arange(len(forest.kind))
-    is_header = (kind == Kind.HEADER) | (hint == Hint.HEADER)
-    furniture = forest.path_sums((kind > Kind.HEADER) | (hint > Hint.HEADER) | is_header & ~in_article)
-    is_box = np.isin(kind, _CONTAINERS) & ((leaves > 1) | (hint == Hint.CONTENT)) & ~is_header
+def _landmarks(
+    forest: Forest, is_box: np.ndarray, furniture: np.ndarray, in_article: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node its page's core, which is the box richest in prose, and the title that belongs to it."""
+    kind, page, nodes = forest.kind, forest.page, np.arange(len(forest.kind))
     box = forest.path_sums(nodes * (is_box | (kind == Kind.ARTICLE) | (kind == Kind.ROOT)), np.maximum)
-    prose = np.bincount(box, (forest.letters - forest.link_letters) * 0.01**furniture, len(nodes))
-    is_title = (kind == Kind.TITLE) & (leaves > 0)
-    titled = np.bincount(box, is_title & (furniture == furniture[box]), len(nodes)) > 0
+    prose = np.bincount(box, (forest.letters - forest.link_letters) * 0.001**furniture, len(nodes))
+    titled = np.bincount(box, (kind == Kind.TITLE) & (furniture == furniture[box]), len(nodes)) > 0
     core = _best_of_page(prose * np.where(in_article, 8, 1) * np.where(titled, 8, 1 + 2 * titled[forest.parent]), page)
 
-    in_core, leads_to_core = (sums(nodes == core) > 0 for sums in (forest.path_sums, forest.subtree_sums))
-    is_title &= (furniture <= furniture[core]) & (in_core | (nodes < core))
+    in_core = forest.path_sums(nodes == core) > 0
+    is_title = (kind == Kind.TITLE) & (furniture <= furniture[core]) & (in_core | (nodes < core))
     title = _best_of_page(is_title * (in_core + 1 / (1 + abs(nodes - core))), page)
-    title = np.where(is_title[title], title, core)
+    return core, np.where(is_title[title], title, core)
+
+
+def _zones(forest: Forest, core: np.ndarray, title: np.ndarray) -> tuple[tuple[np.ndarray, int], np.ndarray]:
+    """Where each node lies from the landmarks, with the number of such zones, and whether it leads to the core."""
+    page, nodes = forest.page, np.arange(len(forest.kind))
+    in_core, leads_to_core = (sums(nodes == core) > 0 for sums in (forest.path_sums, forest.subtree_sums))
     in_title, leads_to_title = (sums(nodes == title) > 0 for sums in (forest.path_sums, forest.subtree_sums))
     in_scope = forest.path_sums(nodes == _best_of_page(forest.depth * (leads_to_core & leads_to_title), page)) > 0
     places = [leads_to_core, in_title | leads_to_title, nodes < title, in_core, nodes < core, in_scope]

@@ -45,21 +45,25 @@ class _Composer(random.Random):
         self.blocks: list[str] = []
         self.markup = self.choice(("semantic", "semantic", "named", "named", "opaque", "bare"))
         self.telling = self.markup in ("semantic", "named")
+        self.in_table = not self.telling and self.chance(0.25)
         self.paragraph_tag = self.choice(("p",) * 7 + ("div", "br"))
 
     def page(self) -> str:
+        if self.chance(0.08):
+            return self.article(boxed=self.chance(0.4))
         top = self.some(0.7, self.site_header, self.menu) + self.some(0.4, self.notice, self.advert)
         before = self.some(0.2, self.sidebar, self.menu, self.advert)
-        middle = before + self.article() + self.some(0.4, self.comments, self.sidebar, self.advert, self.form)
+        middle = before + self.article(boxed=not (self.telling or self.in_table) or self.chance(0.8))
+        middle += self.some(0.4, self.comments, self.sidebar, self.advert, self.form)
         bottom = self.some(0.3, self.sidebar, self.notice) + self.some(0.9, self.footer)
-        if not self.telling and self.chance(0.25):
-            middle = f"<table><tr><td>{self.links()}</td><td>{middle}</td></tr></table>"
-        elif self.chance(0.5):
+        if self.in_table:
+            return f"<table><tr><td>{top}<tr><td>{self.links()}<td>{middle}<tr><td>{self.filler(9)}{bottom}</table>"
+        if self.chance(0.5):
             middle = self.box(self.choice((Hint.NONE, Hint.CONTENT)), middle)
         body = top + middle + bottom
         return self.choice((body, body, body, self.box(Hint.NONE, body), f"<form>{body}</form>"))
 
-    def article(self) -> str:
+    def article(self, boxed: bool) -> str:
         tag = self.choice(("h1", "h1", "h1", "h1", "h2", ""))
         title = tag and f"<{tag}>{self.content(10)}</{tag}>"
         if title and self.telling and self.chance(0.3):
@@ -68,7 +72,7 @@ class _Composer(random.Random):
         parts = self.choice((["{}"], ["{}"], [part], [part] * self.randint(2, 3)))
         body = "".join(wrapper.format(self.passage()) for wrapper in parts)
         extras = self.some(0.25, self.details, self.comments, self.sidebar, self.footer) if self.telling else ""
-        if parts[0] != "{}" and title.startswith("<h1") and self.chance(0.2):
+        if not boxed or parts[0] != "{}" and title.startswith("<h1") and self.chance(0.1):
             return title + body
         return self.box(Hint.CONTENT, self.some(0.1, self.menu) + title + body + extras + self.some(0.1, self.form))
 
@@ -119,7 +123,9 @@ class _Composer(random.Random):
 
     def comments(self) -> str:
         shape = self.box(self.choice((Hint.COMMENTS, Hint.NONE)), self.choice(("<b>{}</b>{}", "<h4>{}</h4>{}", "{1}")))
-        posts = "".join(shape.format(self.filler(3), self.prose()) for _ in range(self.randint(1, 4)))
+        if self.markup == "semantic" and self.chance(0.4):
+            shape = "<article><p>{}</p>{}</article>"
+        posts = "".join(shape.format(self.filler(3), self.prose()) for _ in range(self.choice((1, 2, 3, 10))))
         return self.box(Hint.COMMENTS, self.choice(("", f"<h2>{self.filler(2)}</h2>")) + posts)
 
     def footer(self) -> str:
