@@ -26,6 +26,7 @@ from binderlake.sources.scratch import materialize
 # An item without an answer of its own is taken to end in it.
 _CLOSING_WORDS = 3
 # Common words line up by chance, so a match must also hold this share of the IDF of the item's words.
+# An answer that the benchmark states counts toward it, which the closing words do already.
 _MIN_WEIGHT_SHARE = 0.5
 _COSINES_PER_STEP = 1 << 18
 
@@ -56,6 +57,13 @@ class _Item:
     words: list[int]
     answer: list[int]
     weights: dict[int, float]
+    needed_weight: float
+
+    @classmethod
+    def of(cls, item_id: int | None, words: list[int], answer: list[int], weights: np.ndarray) -> _Item:
+        own_weights = dict(zip(words + answer, weights[words + answer].tolist()))
+        needed_weight = _MIN_WEIGHT_SHARE * sum(map(own_weights.get, set(words)))
+        return cls(item_id, words, answer or words[-_CLOSING_WORDS:], own_weights, needed_weight)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -114,10 +122,7 @@ def _search_for(block: pa.Table, texts: DataFrame, search: Search) -> DataFrame:
         weights, corpus_passages = latent.inverse_frequencies(corpus, queries, len(vocabulary) + 1)
         space = latent.term_vectors(corpus, corpus_passages, queries, weights, search.rank, search.power_iterations)
         columns = block["item_id"], queries, _term_lists(vocabulary, answers)
-        items = [
-            _Item(item_id, words, answer or words[-_CLOSING_WORDS:], dict(zip(words, weights[words].tolist())))
-            for item_id, words, answer in zip(*(column.to_pylist() for column in columns))
-        ]
+        items = [_Item.of(*values, weights) for values in zip(*(column.to_pylist() for column in columns))]
         return materialize(corpus.mapInArrow(partial(_scan, search, space, queries, items), schema), "matches")
 
 
@@ -171,7 +176,7 @@ def _candidates(
 
 def _confirm(item: _Item, nearby: list[int], search: Search) -> tuple[float, bool] | None:
     """The overlap and whether the answer is there, if these words hold the item."""
-    if sum(map(item.weights.get, item.weights.keys() & nearby)) < _MIN_WEIGHT_SHARE * sum(item.weights.values()):
+    if sum(map(item.weights.get, item.weights.keys() & nearby)) < item.needed_weight:
         return None
     overlap = common_subsequence_length(item.words, nearby) / len(item.words)
     has_answer = any(nearby[start : start + len(item.answer)] == item.answer for start in range(len(nearby)))
