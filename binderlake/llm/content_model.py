@@ -92,7 +92,8 @@ def node_features(forest: Forest) -> Features:
     letters, leaves = forest.subtree_sums(forest.letters), forest.subtree_sums(forest.kind == Kind.TEXT)
     share = letters / np.maximum(letters[forest.depth == 0][forest.page], 1)
     # Some sites wrap all of a page in one form, which then says nothing.
-    forest = replace(forest, kind=np.where((forest.kind == Kind.FORM) & (share > 0.9) & (leaves > 3), Kind.BOX, forest.kind))
+    wraps_page = (forest.kind == Kind.FORM) & (share > 0.9) & (leaves > 3)
+    forest = replace(forest, kind=np.where(wraps_page, Kind.BOX, forest.kind))
     kind, hint, parent = forest.kind, forest.hint, forest.parent
     link_share = forest.subtree_sums(forest.link_letters) / np.maximum(letters, 1)
     in_article = forest.path_sums((kind == Kind.ARTICLE) | (hint == Hint.CONTENT)) > 0

@@ -83,8 +83,8 @@ class _Composer(random.Random):
         return self.paragraph() + "".join(later)
 
     def paragraph(self) -> str:
-        text = self.content(self.choice((3, 15, 60, 60, 150)))
-        return f"{text}<br><br>" if self.paragraph_tag == "br" else f"<{self.paragraph_tag}>{text}</{self.paragraph_tag}>"
+        text, tag = self.content(self.choice((3, 15, 60, 60, 150))), self.paragraph_tag
+        return f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def structure(self) -> str:
         shape = self.choice(

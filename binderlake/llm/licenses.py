@@ -32,6 +32,8 @@ _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+?(?=v\d)|[^\W\d_]+")
 _FILLERS = frozenset({"v", "version"})
 # Adding or dropping one of these changes what a statement means.
 _REVERSALS = frozenset({"no", "not", "never", "non", "only", "except"})
+# A negation shortly before a statement, in its sentence, voids it.
+_DENIAL = re.compile(r"(?i)(?:\bnot|\bnever|\bno longer|n['’]t)(?: +\w+){0,2} +\Z")
 _WINNERS = 6
 # A template that achieves less of its possible saving is not worth aligning.
 _MIN_SAVING = 0.25
@@ -106,7 +108,7 @@ class _Scanner:
                 findings.append(match)
             elif match.end - match.start > findings[-1].end - findings[-1].start:
                 findings[-1] = match
-        return [finding for finding in findings if not _is_denied(text, finding.start)]
+        return [found for found in findings if not _DENIAL.search(text, max(found.start - 60, 0), found.start)]
 
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
         """The stretches around cues. A long one comes in pieces that overlap by the longest statement."""
@@ -157,8 +159,8 @@ class _Scanner:
         lost = self._essentials[number].intersection(missing)
         if similarity < self._min_similarity or foreign or lost or _REVERSALS.intersection(missing + added):
             return None
-        span = block[first].start, block[last].end
-        return len(paired), _Finding(*span, self._templates[number].license, min(saving, 1.0), similarity, missing, added)
+        span, name = (block[first].start, block[last].end), self._templates[number].license
+        return len(paired), _Finding(*span, name, min(saving, 1.0), similarity, missing, added)
 
 
 def _words(text: str, start: int = 0, end: int | None = None) -> list[_Word]:
@@ -174,8 +176,3 @@ def _words(text: str, start: int = 0, end: int | None = None) -> list[_Word]:
 
 def _spell(words: list[str]) -> bytes:
     return " ".join(["", *words, ""]).encode()
-
-
-def _is_denied(text: str, start: int) -> bool:
-    """Whether a negation stands shortly before a statement, in its sentence."""
-    return bool(re.search(r"(?i)(?:\bnot|\bnever|\bno longer|n['’]t)(?: +\w+){0,2} +\Z", text[max(start - 60, 0) : start]))

@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from binderlake.llm import arrays
@@ -109,16 +109,16 @@ def _train_dictionaries(sample: DataFrame, size: int, store: Store) -> list[Dict
     def uses(texts: DataFrame) -> DataFrame:
         return texts.select("doc_id", "toxic", "fold", words.alias("word")).withColumn("word", F.explode("word"))
 
-    counts = (
-        F.struct(*(F.count_if(kind & (F.col("fold") != fold)) for kind in (F.col("toxic"), ~F.col("toxic"))), F.lit(fold))
-        for fold in range(_FOLDS + 1)
-    )
+    def counts_without(fold: int) -> Column:
+        is_used = F.col("fold") != fold
+        return F.struct(F.count_if(is_used & F.col("toxic")), F.count_if(is_used & ~F.col("toxic")), F.lit(fold))
+
     evidence = F.col("in_toxic") * math.log(_TOXIC_SHARE / usual_share)
     evidence += F.col("in_ordinary") * math.log((1 - _TOXIC_SHARE) / (1 - usual_share))
     judged = store(
         uses(sample)
         .groupBy("word")
-        .agg(F.array(*counts).alias("counts"))
+        .agg(F.array(*map(counts_without, range(_FOLDS + 1))).alias("counts"))
         .select("word", F.inline("counts").alias("in_toxic", "in_ordinary", "left_out"))
         .withColumn("evidence", evidence)
         .filter((F.col("evidence") > _MIN_EVIDENCE) | (F.col("evidence") < 0) & (F.col("in_ordinary") > 1))
@@ -161,11 +161,13 @@ def _features(dictionaries: Dictionaries, remembered: dict[bytes, int], texts: p
         remembered.clear()
     words, offsets = _words(texts)
     encoded = words.dictionary_encode()
-    distinct = [remembered[word] if word in remembered else measure(word) for word in encoded.dictionary.to_numpy(False)]
-    degrees = np.array(distinct, np.int8)[encoded.indices.to_numpy()]
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    measures = [remembered[word] if word in remembered else measure(word) for word in distinct]
+    degrees = np.array(measures, np.int8)[encoded.indices.to_numpy()]
     leaning = (np.diff(np.searchsorted(np.flatnonzero(degrees > below), offsets)) for below in range(len(_DEGREES)))
     quorums = 1, 2, np.maximum(np.diff(offsets) / 100, 1), np.maximum(np.diff(offsets) / 50, 2)
-    return np.column_stack([np.ones(len(texts)), *(np.minimum(count / needed, 1) for count in leaning for needed in quorums)])
+    reached = (np.minimum(count / needed, 1) for count in leaning for needed in quorums)
+    return np.column_stack([np.ones(len(texts)), *reached])
 
 
 def _feature_lists(dictionaries: Dictionaries, remembered: dict[bytes, int], texts: pa.Array) -> pa.Array:

@@ -47,8 +47,8 @@ def test_answers_blocks_and_odd_rows(spark):
     clashing = documents(spark, rows).withColumn("matches", F.lit("old"))
     found = results(find_contamination(clashing, table(spark, ITEMS, benchmark * 2), Search(block_bytes=800)))
     assert len(found) == len(rows)
-    matches = {row["doc_id"]: row["matches"] for row in found if row["contaminated"]}
-    assert {doc_id: [match["item_id"] for match in own] for doc_id, own in matches.items()} == {1: [0], 2: [1], None: [None]}
+    items = {row["doc_id"]: [match["item_id"] for match in row["matches"]] for row in found if row["contaminated"]}
+    assert items == {1: [0], 2: [1], None: [None]}
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):

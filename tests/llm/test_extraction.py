@@ -66,7 +66,8 @@ def test_the_sample_pages_give_exactly_their_articles(weights, sample_dir):
 def test_accuracy_on_layouts_that_were_not_trained_on(weights):
     pages = [compose_page(seed) for seed in range(10_000, 10_300)]
     texts = main_texts(weights, pa.array([page["html"] for page in pages])).to_pylist()
-    found, wanted = ({line for text in some for line in text.split()} for some in (texts, (it["main_text"] for it in pages)))
+    found = {block for text in texts for block in text.splitlines()}
+    wanted = {block for page in pages for block in page["main_text"].splitlines()}
     assert len(found & wanted) > 0.96 * max(len(found), len(wanted))
 
 

@@ -38,7 +38,8 @@ def test_likeness_estimates_the_collision_probability(spark):
         "unrelated": halves,
     }
     rows = [(kind, *pair) for kind, pairs in kinds.items() for pair in pairs]
-    printed = with_fingerprint(with_fingerprint(table(spark, "kind string, a string, b string", rows), "a", "a"), "b", "b")
+    texts = table(spark, "kind string, a string, b string", rows)
+    printed = with_fingerprint(with_fingerprint(texts, "a", "a"), "b", "b")
     found = dict(printed.groupBy("kind").agg(F.avg(likeness("a", "b"))).collect())
     expected = {kind: np.mean([collision_probability(*pair) for pair in pairs]) for kind, pairs in kinds.items()}
     assert found == pytest.approx(expected, abs=0.05)

@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from binderlake.llm.language import ORDER, identify_language, train_language_models
 from tests.llm.corpora import documents, odd_rows, prose, results, table
 
-SYLLABLES = {"north": "ka lo mi tu ser né ga ri bo fun dal es", "south": "ka lo ach ung sch ei ver zu", "east": "да не ко"}
+SYLLABLES = {
+    "north": "ka lo mi tu ser né ga ri bo fun dal es",
+    "south": "ka lo ach ung sch ei ver zu",
+    "east": "да не ко",
+}
 LABELLED = [(name, prose(seed, 60, syllables)) for name, syllables in SYLLABLES.items() for seed in range(60)]
 SCHEMA = "lang string, text string"
 
 
 @pytest.fixture(scope="module")
 def models(spark) -> dict:
-    return train_language_models(table(spark, SCHEMA, [*LABELLED, (None, "unlabelled"), ("mute", "123"), ("mute", None)]))
+    useless = [(None, "unlabelled"), ("mute", "123"), ("mute", None)]
+    return train_language_models(table(spark, SCHEMA, LABELLED + useless))
 
 
 def cross_entropy_by_formula(training: list[str], text: str) -> float:
@@ -67,11 +72,13 @@ def test_odd_rows(spark, models):
 
 def test_a_tie_goes_to_the_first_name_and_no_model_names_nothing(spark, models):
     text = documents(spark, [(1, "kalo")])
-    (tied,), (unjudged,) = (results(identify_language(text, some)) for some in (dict.fromkeys("ab", models["north"]), {}))
+    (tied,) = results(identify_language(text, dict.fromkeys("ab", models["north"])))
+    (unjudged,) = results(identify_language(text, {}))
     assert (tied["lang_pred"], tied["score"], unjudged["lang_pred"], unjudged["rejected"]) == ("a", 0.5, "und", False)
 
 
 def test_a_bounded_model_still_identifies(spark):
-    small = train_language_models(table(spark, SCHEMA, LABELLED), max_ngrams=900)
+    texts = table(spark, SCHEMA, LABELLED)
+    small = train_language_models(texts, max_ngrams=900)
     assert sum(len(order.hashes) for model in small.values() for order in model.shares) <= 900
-    assert all(row["lang_pred"] == row["lang"] for row in results(identify_language(table(spark, SCHEMA, LABELLED), small)))
+    assert all(row["lang_pred"] == row["lang"] for row in results(identify_language(texts, small)))

@@ -27,7 +27,8 @@ STATEMENTS = {
 
 def test_statements_templates_and_odd_rows(spark):
     as_comments = {textwrap.indent(textwrap.fill(it.wording, 60), " * "): [it.license] for it in TEMPLATES}
-    expected = {f"{prose(1, 300)}\n{text}\n{prose(2, 300)}": names for text, names in (STATEMENTS | as_comments).items()}
+    before, after = prose(1, 300), prose(2, 300)
+    expected = {f"{before}\n{text}\n{after}": names for text, names in (STATEMENTS | as_comments).items()}
     rows = [*enumerate(expected), *odd_rows(-20)]
     found = results(scan_licenses(documents(spark, rows).withColumn("licenses", F.lit("old"))))
     assert len(found) == len(rows)

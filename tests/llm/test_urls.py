@@ -29,7 +29,11 @@ def test_verdicts_equal_a_search_of_all_rules(spark, capsys):
     for row in found:
         host, path = re.match(r"([^/?#]*)([^?#]*)", (row["url"] or "").partition("://")[2]).groups()
         host = host.encode().lower().decode()
-        fitting = [(end + start, say) for say, end, start in rules if f".{host}".endswith(f".{end}") and path.startswith(start)]
+        fitting = [
+            (ending + beginning, verdict)
+            for verdict, ending, beginning in rules
+            if f".{host}".endswith(f".{ending}") and path.startswith(beginning)
+        ]
         rule, verdict = max(fitting, key=lambda fit: len(fit[0]), default=(None, "allow"))
         assert (row["host"], row["path"], row["rule"], row["verdict"]) == (host, path, rule, verdict)
     judged.explain(True)
