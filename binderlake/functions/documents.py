@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,12 @@ from binderlake.functions.core import ColumnOrName, bind
 # Matches every JSON object and lets the parser skip what is inside it.
 ANY_OBJECT = "struct<_unread:string>"
 
+# The states of a delivered file.
+OK, MISSING, MALFORMED, NO_DATA = "ok", "missing", "malformed", "no_data"
+
+# A key that no document can know, and so cannot forge.
+_FRAME_KEY = f"frame_{uuid4().hex}"
+
 
 def parse_document(body: str, data_type: str) -> Column:
     """The named column as a struct of ``data_type``; null unless the whole text is one object of that type."""
@@ -21,20 +29,31 @@ def raw_entries(body: str) -> Column:
     return F.expr(_raw_entries_sql(body))
 
 
-def typed_entries(body: str, value_type: str) -> Column:
+def typed_entries(body: str, value_type: str, from_variant: str | None = None) -> Column:
     """Like :func:`raw_entries`, with values of ``value_type``. A mistyped part is null on its own.
 
-    A well-typed document is read in one pass that skips all undeclared keys. Only the others pay
-    for the slower reading through variants.
+    A well-typed document is read in one pass that skips all undeclared keys. Only the others pay for
+    the slower reading through variants. ``from_variant`` is SQL that converts such a ``value`` otherwise.
     """
+    converted = from_variant or f"try_variant_get(value, '$', '{value_type}')"
     return F.expr(
         f"""coalesce(
             {_entries_sql(body, value_type)},
-            transform_values({_raw_entries_sql(body)}, (key, value) -> try_variant_get(value, '$', '{value_type}'))
+            transform_values({_raw_entries_sql(body)}, (key, value) -> {converted})
         )"""
     )
 
 
+def document_status(body: str, has_entries: Column) -> Column:
+    """The state of a document. It is only parsed again if its entries could not be read."""
+    return (
+        F.when(has_entries, OK)
+        .when(F.col(body).isNull() | (F.col(body) == ""), MISSING)
+        .when(parse_document(body, ANY_OBJECT).isNull(), MALFORMED)
+        .otherwise(NO_DATA)
+    )
+
+
 def json_shape(value: ColumnOrName) -> Column:
     """The JSON type of a variant: ``absent``, ``string``, ``object``, ``list`` or ``other``."""
 
@@ -52,14 +71,16 @@ def json_shape(value: ColumnOrName) -> Column:
 
 def _document_sql(body: str, data_type: str) -> str:
     # from_json alone ignores whatever follows the first value, and keeps the readable part of a document
-    # that was cut off. A frame exposes both, as it only closes cleanly around exactly one complete value.
+    # that was cut off. A frame exposes both: its end mark is the second item only after exactly one value.
+    item_type = f"struct<{_FRAME_KEY}:boolean,{data_type.removeprefix('struct<')}"
+    items = f"frame.{_FRAME_KEY}"
     return f"""transform(
         array(from_json(
-            concat('{{"items":[', `{body}`, '],"closed":true}}'),
-            'items array<{data_type}>, closed boolean, damaged string',
+            concat('{{"{_FRAME_KEY}":[', `{body}`, ',{{"{_FRAME_KEY}":true}}]}}'),
+            '{_FRAME_KEY} array<{item_type}>, damaged string',
             map('columnNameOfCorruptRecord', 'damaged', 'allowSingleQuotes', 'false')
         )),
-        frame -> IF(frame.closed AND frame.damaged IS NULL AND size(frame.items) = 1, frame.items[0], NULL)
+        frame -> IF(frame.damaged IS NULL AND get({items}, 1).{_FRAME_KEY}, {items}[0], NULL)
     )[0]"""
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from binderlake.functions.documents import typed_entries
 from binderlake.functions.text import lenient_number
+from binderlake.sources.dumps import with_entries
 
 # Each column of a printing, with its key in the dump and the type as which it is parsed.
 CARD_FIELDS = {
@@ -45,16 +46,14 @@ def catalog_sets(
     """One row for each set of each readable document: ``file_id, set_pos, set_code, cards``.
 
     Only the card fields behind ``columns`` are parsed. The release date may be any JSON value. It
-    is a variant, which knows its JSON type, or with ``dates_as_text`` the text as it was written.
+    is a variant, which knows its JSON type, or with ``dates_as_text`` the text as it was written. A single
+    value where a list belongs is a list of that value's text.
     """
     fields = dict(CARD_FIELDS[column] for column in columns)
     if dates_as_text:
         fields = {key: "string" if kind == "variant" else kind for key, kind in fields.items()}
-    card_type = ",".join(f"{key}:{kind}" for key, kind in fields.items())
-    sets = F.posexplode(typed_entries("body", f"struct<cards:array<struct<{card_type}>>>"))
-    return documents.select("file_id", sets.alias("set_pos", "set_code", "set")).select(
-        "file_id", "set_pos", "set_code", "set.cards"
-    )
+    sets = typed_entries("body", f"struct<cards:{_cards_type(fields)}>", _lenient_set_sql(fields))
+    return with_entries(documents, sets, "set_pos", "set_code", "set").select("*", "set.cards").drop("set")
 
 
 def flatten_catalog(
@@ -103,3 +102,22 @@ def ids_per_name(documents: DataFrame) -> DataFrame:
     """The distinct pairs of ``name`` and ``card_id``, with the ``place`` where each first occurs."""
     printings = flatten_catalog(documents, ["name", "card_id"])
     return printings.groupBy("name", "card_id").agg(F.min(catalog_place()).alias("place"))
+
+
+def _cards_type(fields: dict[str, str]) -> str:
+    return f"array<struct<{','.join(f'{key}:{kind}' for key, kind in fields.items())}>>"
+
+
+def _lenient_set_sql(fields: dict[str, str]) -> str | None:
+    """SQL that reads a set from the variant ``value`` and wraps single values that should be lists."""
+    lists = [key for key, kind in fields.items() if kind.startswith("array")]
+    if not lists:
+        return None
+
+    def member(key: str) -> str:
+        text, items = (f"try_variant_get(card.{key}, '$', '{kind}')" for kind in ("string", fields[key]))
+        return f"coalesce({items}, nvl2({text}, array({text}), NULL))" if key in lists else f"card.{key}"
+
+    cards = f"try_variant_get(value, '$.cards', '{_cards_type(fields | dict.fromkeys(lists, 'variant'))}')"
+    members = ", ".join(f"'{key}', {member(key)}" for key in fields)
+    return f"named_struct('cards', transform({cards}, card -> named_struct({members})))"

@@ -12,10 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from binderlake.functions.core import add_up
 from binderlake.functions.dates import lenient_date
 from binderlake.functions.documents import raw_entries, typed_entries
 from binderlake.functions.money import mean_across, round_cents
 from binderlake.operators.selection import with_computed
+from binderlake.sources.dumps import with_entries
 
 # The stores whose quotes are averaged, in the order in which they are added up.
 STORES = ("cardmarket", "tcgplayer", "manapool", "cardkingdom")
@@ -33,7 +35,7 @@ _DELIVERY = ("uuid", "file_id", "entry_pos")
 
 def deliveries(documents: DataFrame, entries: Column) -> DataFrame:
     """``file_id, entry_pos, uuid, payload`` for each of the parsed ``entries`` of each document."""
-    return documents.select("file_id", F.posexplode(entries).alias("entry_pos", "uuid", "payload"))
+    return with_entries(documents, entries, "entry_pos", "uuid", "payload")
 
 
 def raw_payloads(documents: DataFrame) -> DataFrame:
@@ -120,6 +122,16 @@ def daily_prices(series: DataFrame, stores: Sequence[str] = STORES) -> DataFrame
     return with_mean_price(align_store_quotes(series, stores), stores)
 
 
+def daily_means(series: DataFrame, stores: Sequence[str] = STORES) -> DataFrame:
+    """Replace the stores' series by ``means``, a map from date text to unrounded mean. Rows without a date go."""
+    days, fields = _zip_series(stores, "quotes")
+    quotes = [f"nanvl({field}, NULL)" for field in fields]
+    total = " + ".join(f"coalesce({quote}, 0D)" for quote in quotes)
+    present = " + ".join(f"int(isnotnull({quote}))" for quote in quotes)
+    means = F.expr(f"transform_values({days}, (day, quotes) -> try_divide({total}, {present}))")
+    return series.filter(add_up(map(F.size, stores)) > 0).withColumn("means", means).drop("is_foil_price", *stores)
+
+
 def with_mean_price(quotes: DataFrame, stores: Sequence[str] = STORES) -> DataFrame:
     """Add ``price``: the mean of the quotes in the stores' columns, to the cent; null without a quote."""
     return with_computed(quotes.withColumn("price", mean_across(stores)), "price", round_cents("price"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from binderlake.functions.dates import lenient_date, release_date_text
-from binderlake.functions.documents import ANY_OBJECT, json_shape, parse_document, typed_entries
+from binderlake.functions.documents import ANY_OBJECT, OK, document_status, json_shape, typed_entries
 from binderlake.operators import shaping
 from binderlake.operators.catalog import CARD_COLUMNS, catalog_place, flatten_catalog, ids_per_name, name_index
 from binderlake.operators.joins import lookup_join
@@ -24,30 +24,14 @@ COMPARED_FIELDS = ("text", "power", "toughness", "mana_cost", "converted_mana_co
 def audit_dump_files(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The state and size of every delivered file, and which earlier file it repeats.
 
-    Files that cannot be read are stored with their bodies in ``quarantined_files``. Copies are
-    recognized by their SHA-256 digest, so no body is ever shuffled.
+    Files that cannot be read are stored in ``quarantined_files``, with their bodies unless they are too
+    large for one row. Copies are recognized by their SHA-256 digest, so no body is ever shuffled.
     """
     tables = open_tables(spark, source)
-    documents = union_tagged({"catalog": tables["catalog_files"], "prices": tables["price_files"]}, "dump")
-    is_readable = F.col("entries").isNotNull()
-    status = (
-        F.when(is_readable, "ok")
-        .when(F.col("body").isNull() | (F.col("body") == ""), "missing")
-        .when(parse_document("body", ANY_OBJECT).isNull(), "malformed")
-        .otherwise("no_data")
-    )
-    keys = F.array_distinct(F.map_keys(typed_entries("body", ANY_OBJECT)))
-    described = documents.withColumn("entries", F.array_size(keys).cast("long")).select(
-        "dump",
-        "file_id",
-        status.alias("status"),
-        F.octet_length("body").cast("long").alias("bytes"),
-        "entries",
-        F.when(is_readable, F.sha2("body", 256)).alias("digest"),
-        F.when(~is_readable, F.col("body")).alias("body"),
-    )
-    files = materialize(described, "dump-files")
-    publish_table(files.filter(~is_readable).select("dump", "file_id", "status", "body"), "quarantined_files", target)
+    dumps = {"catalog": _describe_files(tables["catalog_files"]), "prices": _describe_files(tables["price_files"])}
+    files = materialize(union_tagged(dumps, "dump"), "dump-files")
+    unreadable = files.filter(F.col("status") != OK).select("dump", "file_id", "status", "body")
+    publish_table(unreadable, "quarantined_files", target)
 
     originals = files.groupBy("dump", "digest").agg(F.min("file_id").alias("original"))
     traced = lookup_join(files.drop("body"), originals, ["dump", "digest"], "left", spread_by=["file_id"])
@@ -143,3 +127,36 @@ def reprint_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         )
         .filter(F.col("distinct_values") > 1)
     )
+
+
+def _describe_files(documents: DataFrame) -> DataFrame:
+    """``file_id, status, bytes, entries``, with the ``digest`` of a readable file and the ``body`` of another."""
+    keys = F.array_distinct(F.map_keys(typed_entries("body", ANY_OBJECT)))
+    if "split" in documents.columns:
+        whole = _describe_files(documents.filter(F.col("split").isNull()).drop("split"))
+        pieces = documents.filter(F.col("split").isNotNull()).select("file_id", "split.*", "body", keys.alias("keys"))
+        return whole.unionByName(_describe_split_files(pieces), allowMissingColumns=True)
+    is_readable = F.col("entries").isNotNull()
+    return documents.withColumn("entries", F.array_size(keys).cast("long")).select(
+        "file_id",
+        document_status("body", is_readable).alias("status"),
+        F.octet_length("body").cast("long").alias("bytes"),
+        "entries",
+        F.when(is_readable, F.sha2("body", 256)).alias("digest"),
+        F.when(~is_readable, F.col("body")).alias("body"),
+    )
+
+
+def _describe_split_files(pieces: DataFrame) -> DataFrame:
+    """Equal files are cut alike, so the digests of their pieces recognize them too."""
+    digested = materialize(pieces.withColumn("digest", F.sha2("body", 256)).drop("body"), "dump-pieces")
+    entries = digested.select("file_id", F.explode("keys")).distinct().groupBy("file_id").count()
+    digests = F.sort_array(F.collect_list(F.struct("piece", "digest")))["digest"].alias("digests")
+    is_readable = F.col("status") == OK
+    return digested.groupBy("file_id", "status", "bytes").agg(digests).join(entries, "file_id", "left").select(
+        "file_id",
+        "status",
+        "bytes",
+        F.when(is_readable, F.coalesce("count", F.lit(0))).alias("entries"),
+        F.when(is_readable, F.sha2(F.concat_ws(" ", "bytes", "digests"), 256)).alias("digest"),
+    )

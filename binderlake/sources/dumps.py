@@ -2,79 +2,100 @@
 
 A dump is either a folder of UTF-8 ``*.json`` files or an archive: a Parquet table that holds the
 documents in those three columns. ``file_id`` is a document's place in the dump.
+
+A very large file comes as several rows with one id. Such a dump has a further column ``split`` (see
+``splitting``), by which :func:`with_entries` gives each entry its place in the whole file.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from binderlake.operators.quantiles import ranked_in_blocks
 from binderlake.schemas import schema_of
 from binderlake.session import run_together
-from binderlake.sources.folders import Folder, arrow_uri
-from binderlake.sources.literals import literal_table
+from binderlake.sources.folders import Folder, arrow_uri, listed_paths
 from binderlake.sources.scratch import materialize, scratch_folder
 from binderlake.sources.splitting import PIECE_BYTES, split_documents
 
+logger = logging.getLogger(__name__)
+
+PIECE_SETTING = "spark.binderlake.pieceBytes"
 ARCHIVE_SUFFIX = ".parquet"
 
 # A numbered file carries its place in its name, like 17.json or prices_17.json.
 _FILE_NUMBER = r"[/_.](-?[0-9]+)\.json$"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _JSON_FILES = "*.json"
-_PIECES_PER_FILE = 1_000_000
 
 
-def read_documents(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def read_documents(
+    spark: SparkSession, path: str, piece_bytes: int | None = None, *, with_empty_files: bool = True
+) -> DataFrame:
     """The documents of an archive, a folder of JSON files or a single JSON file.
 
-    If all files are numbered, and differently, the numbers are their ids. Otherwise they are
-    counted from 1 in the order of their paths.
+    A numbered file has its number as its id. Files without a number, or with one that an earlier path
+    has, are counted on from the highest number, or from 1, in the order of their paths.
 
-    A file of more than twice ``piece_bytes`` is read as a run of documents, so that no task has to
-    hold it whole. To make room for those in the order, all ids of such a dump are multiplied by a million.
+    A file of more than twice ``piece_bytes``, by default ``spark.binderlake.pieceBytes`` or 16 MiB, is read
+    in pieces so that no task has to hold it whole. That changes no result.
     """
     path = str(path).rstrip("/")
     if path.endswith(ARCHIVE_SUFFIX):
         return spark.read.schema(schema_of("catalog_files")).parquet(path)
+    piece_bytes = piece_bytes or int(spark.conf.get(PIECE_SETTING, str(PIECE_BYTES)))
     files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(path, pathGlobFilter=_JSON_FILES)
-    is_large = F.col("length") > 2 * piece_bytes
-    totals = (F.count("*"), F.count_distinct(_file_number()), F.bool_or(is_large))
-    count, numbers, has_large = files.agg(*totals).first()
-    # Spark leaves out files of no length, but an audit must see them.
-    if empty := Folder(spark, path).empty_files(_JSON_FILES, filled=count):
-        listed = [{"path": file, "length": 0, "content": ""} for file in empty]
-        files = files.unionByName(literal_table(spark, listed, _FILE_SCHEMA))
-        count, numbers, _ = files.agg(*totals).first()
-
-    documents = _in_pieces(files, is_large, piece_bytes) if has_large else files
-    if numbers == count:
-        documents = documents.withColumn("file_id", _file_number())
-    else:
-        documents = documents.join(_path_order(files), "path")
-    if has_large:
-        documents = documents.withColumn("file_id", F.col("file_id") * _PIECES_PER_FILE + F.col("piece"))
-    return _as_documents(documents)
+    paths, is_large = listed_paths(files), F.col("length") > 2 * piece_bytes
+    large = files.filter(is_large).drop("content")
+    count, numbers, highest, large_bytes = (
+        paths.unionByName(large.select("length"), allowMissingColumns=True)
+        .agg(F.count("path"), F.count_distinct(_file_number()), F.max(_file_number()), F.sum("length"))
+        .first()
+    )
+
+    documents = _with_body(files.filter(~is_large))
+    if large_bytes:
+        pieces = split_documents(large, large_bytes // piece_bytes, piece_bytes)
+        documents = documents.unionByName(pieces, allowMissingColumns=True)
+    if with_empty_files:
+        # Spark lists files of no length but never reads them.
+        empty = paths.join(files.select("path"), "path", "left_anti").withColumn("body", F.lit(""))
+        documents = documents.unionByName(empty, allowMissingColumns=True)
+    file_id = _file_number()
+    if numbers < count:
+        documents = documents.join(_stray_ids(paths, (highest or 0) + 1), "path", "left")
+        file_id = F.coalesce("stray_id", file_id)
+    return _as_documents(documents, file_id)
 
 
 def read_dumps(spark: SparkSession, *paths: str) -> list[DataFrame]:
-    """:func:`read_documents` for several dumps, whose files are listed side by side."""
-    documents = run_together(spark, lambda path: read_documents(spark, path), paths)
+    """:func:`read_documents` for several dumps that are to be loaded, whose files are listed side by side."""
+    documents = run_together(spark, lambda path: read_documents(spark, path, with_empty_files=False), paths)
     return [documents[path] for path in paths]
 
 
+def with_entries(documents: DataFrame, entries: Column, place: str, key: str, value: str) -> DataFrame:
+    """``file_id`` and, under the given names, the place, key and value of each of the parsed ``entries``."""
+    exploded = documents.select("*", F.posexplode(entries).alias(place, key, value))
+    if "split" in documents.columns:
+        exploded = exploded.withColumn(place, F.col(place) + F.coalesce("split.entries_before", F.lit(0)))
+    return exploded.select("file_id", place, key, value)
+
+
 def stream_documents(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """The numbered JSON files that arrive in a folder, as a stream. Each must appear whole."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.load(str(folder), pathGlobFilter=_JSON_FILES, **options)
     unnumbered = F.raise_error(F.concat(F.lit("A streamed file needs a number: "), F.col("path")))
-    return _as_documents(files.withColumn("file_id", F.coalesce(_file_number(), unnumbered)))
+    return _as_documents(_with_body(files), F.coalesce(_file_number(), unnumbered))
 
 
 def unpack_documents(documents: DataFrame, folder: str) -> None:
@@ -106,7 +127,7 @@ def json_folders(spark: SparkSession, data_dir: str, *dumps: str) -> Iterator[li
     """The folders with the JSON files of the named dumps, for the length of a ``with`` block.
 
     A dump that is only archived is unpacked into scratch space. If Arrow cannot reach that, the
-    archive itself is given; it holds the same documents.
+    archive itself is given, with a warning; it holds the same documents.
     """
     with scratch_folder(spark) as scratch:
 
@@ -115,6 +136,7 @@ def json_folders(spark: SparkSession, data_dir: str, *dumps: str) -> Iterator[li
                 return f"{data_dir}/{dump}"
             archive = f"{data_dir}/{dump}{ARCHIVE_SUFFIX}"
             if not Folder(spark, scratch).is_open_to_arrow():
+                logger.warning("Tasks cannot write files to %s, so %s is read without unpacking.", scratch, archive)
                 return archive
             unpack_documents(read_documents(spark, archive), f"{scratch}/{dump}")
             return f"{scratch}/{dump}"
@@ -122,21 +144,23 @@ def json_folders(spark: SparkSession, data_dir: str, *dumps: str) -> Iterator[li
         yield list(run_together(spark, folder_of, dumps).values())
 
 
-def _in_pieces(files: DataFrame, is_large: Column, piece_bytes: int) -> DataFrame:
-    sizes = dict(files.filter(is_large).select("path", "length").collect())
-    whole = files.filter(~is_large).withColumn("piece", F.lit(0))
-    return whole.unionByName(split_documents(files.sparkSession, sizes, piece_bytes), allowMissingColumns=True)
-
-
-def _path_order(files: DataFrame) -> DataFrame:
-    # One task numbers the paths, which Spark has already listed in one place. No content is read.
-    place = F.row_number().over(Window.orderBy("path")).cast("long")
-    return materialize(files.select("path", place.alias("file_id")), "file-order")
+def _stray_ids(paths: DataFrame, first_id: int) -> DataFrame:
+    """``path, stray_id`` for the files that have no number of their own."""
+    owners = paths.groupBy(_file_number().alias("number")).agg(F.min("path").alias("path")).dropna()
+    in_order = paths.join(owners, "path", "left_anti").orderBy("path")
+    ranges = materialize(in_order.withColumns({"weight": F.lit(1), "range": F.spark_partition_id()}), "file-order")
+    ranked = ranked_in_blocks(ranges, [], "path", F.col("range"))
+    return materialize(ranked.select("path", (F.col("below") + first_id).alias("stray_id")), "file-ids")
 
 
 def _file_number() -> Column:
     return F.regexp_extract("path", _FILE_NUMBER, 1).try_cast("bigint")
 
 
-def _as_documents(files: DataFrame) -> DataFrame:
-    return files.selectExpr("file_id", "modificationTime AS received_at", "string(content) AS body")
+def _with_body(files: DataFrame) -> DataFrame:
+    return files.selectExpr("path", "modificationTime", "string(content) AS body")
+
+
+def _as_documents(files: DataFrame, file_id: Column) -> DataFrame:
+    split = {"split"}.intersection(files.columns)
+    return files.select(file_id.alias("file_id"), F.col("modificationTime").alias("received_at"), "body", *split)

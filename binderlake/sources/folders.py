@@ -9,7 +9,8 @@ from uuid import uuid4
 
 from pyarrow import ArrowException
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def arrow_uri(qualified_path: str) -> str:
@@ -18,6 +19,15 @@ def arrow_uri(qualified_path: str) -> str:
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
 
 
+def listed_paths(files: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan, also of empty ones. The list stays in the JVM."""
+    spark = files.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    path = F.url_decode(F.replace(F.regexp_replace("value", "^([^:/]+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
+    return DataFrame(listed, spark).select(path.alias("path"))
+
+
 class Folder:
     """A folder, reached through the session's Hadoop settings and credentials."""
 
@@ -52,13 +62,6 @@ class Folder:
         entries = self._matches(pattern)
         return entries[-1].getPath().getName() if entries else None
 
-    def empty_files(self, pattern: str, filled: int) -> list[str]:
-        """The paths of the matching files without content, given how many of the matches are ``filled``."""
-        entries = self._matches(pattern)
-        if len(entries) <= filled:
-            return []
-        return [entry.getPath().toString() for entry in entries if entry.isFile() and not entry.getLen()]
-
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
         self._files.mkdirs(self._locate())

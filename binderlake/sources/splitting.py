@@ -1,119 +1,177 @@
-"""Reading a very large dump document as many small ones, in parallel.
+"""Reading a very large dump document as many small ones, in parallel, with the result of reading it whole.
 
-Spark reads a JSON document in one task. Here the file is cut between the entries of its ``data``
-object instead, and each piece is wrapped in the rest of the document, ``meta`` included. The pieces
-are numbered in order, so "first" and "last" mean the same as in the whole.
+Spark reads a JSON document in one task. Here the file is cut at commas between the members of its
+outermost object, or between the entries of such a member, and each piece gets the brackets that make
+it a document again. The file is readable exactly if all its pieces are.
 
-A cut must be a comma directly inside ``data`` and outside any string. A task cannot know either from
-its own byte range. So a first pass reports how each range changes the nesting, both if it starts
-inside a string and if it does not, and adding those up gives every range its true start.
+A task cannot know from its own byte range whether a comma is in a string, or how deep it lies. So a
+first pass reports on each range for every state in which it might start. Running totals then give
+the true states, and a second pass reads the pieces.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator, Mapping
-from itertools import groupby, pairwise
-from operator import attrgetter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from binderlake.functions.documents import ANY_OBJECT, MALFORMED, NO_DATA, OK, document_status, typed_entries
+from binderlake.functions.text import fill_default
 from binderlake.sources.folders import arrow_uri
+from binderlake.sources.scratch import materialize
 
 PIECE_BYTES = 16 * 2**20
 
-_DATA_KEY = re.compile(rb'[{,]\s*"data"\s*:\s*\{\Z')
-# How far back a task looks for the key of a value, or at a time for the backslashes before its range.
+# The nesting depth between the members of the outermost object, and between the entries of a member.
+_MEMBER_DEPTH, _ENTRY_DEPTH = 1, 2
+# How far back a task looks at a time for the backslashes before its range.
 _LOOK_BACK = 1_024
-# The nesting depth inside the values of the outermost object.
-_DATA_DEPTH = 2
-# Where a document starts and ends: in no string and at depth 0.
-_OUTSIDE = (False, 0)
 
 # For each byte: whether it is a bracket or comma, and how it changes the depth.
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b"{}[],"))
 _DEPTH_STEPS = np.isin(np.arange(256), list(b"{[")).astype(np.int64) - np.isin(np.arange(256), list(b"}]"))
 
+# A member's heading runs from after the comma before its key to the bracket that opens its value.
+_HEADING = "struct<after: long, bracket: long>"
+_READING = f"in_string boolean, depth long, cut long, in_member boolean, at_cut {_HEADING}, at_end {_HEADING}"
+_RANGE_REPORT = f"flips boolean, deeper array<long>, readings array<struct<{_READING}>>"
 
-def split_documents(spark: SparkSession, sizes: Mapping[str, int], piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """``path, piece, content`` for files of the given sizes. An entry of ``data`` is never divided.
 
-    A file that is cut off or has no ``data`` object cannot be read. It gives one piece without content.
+def split_documents(files: DataFrame, tasks: int, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """``path, modificationTime, body, split`` for the pieces of files as Spark lists them. No entry is divided.
+
+    ``split`` holds the ``piece``'s place, the number of ``entries_before`` it, and the ``bytes`` and
+    ``status`` of the whole file. A file that cannot be read is one row without a body.
     """
-    ranges = [
-        {"path": path, "start": start, "end": min(start + piece_bytes, size)}
-        for path, size in sizes.items()
-        for start in range(0, size, piece_bytes)
-    ]
-    changes = _for_each(spark, ranges, _nesting_change, "start long, end long, flips boolean, deeper array<long>")
-    placed, reached = [], dict.fromkeys(sizes, _OUTSIDE)
-    for path, start, end, flips, deeper in sorted(changes.collect()):
-        in_string, depth = reached[path]
-        placed.append({"path": path, "start": start, "end": end, "in_string": in_string, "depth": depth})
-        reached[path] = in_string != flips, depth + deeper[in_string]
-
-    found = _for_each(spark, placed, _landmarks, "opens array<long>, closes array<long>, cuts array<long>")
-    pieces = [
-        {"path": path, "piece": number, "spans": spans}
-        for path, landmarks in groupby(sorted(found.collect()), attrgetter("path"))
-        for number, spans in enumerate(_piece_spans(list(landmarks), sizes[path], reached[path] == _OUTSIDE))
-    ]
-    return _for_each(spark, pieces, _read_piece, "piece long, content binary")
-
-
-def _piece_spans(landmarks: list[Row], size: int, is_complete: bool) -> list[list[list[int]]]:
-    """For each piece of a file, the byte spans that make it up: the head, its own entries and the tail."""
-    opens, closes, cuts = (sorted(at for row in landmarks for at in row[kind]) for kind in ("opens", "closes", "cuts"))
-    if not (is_complete and opens):
-        return [[[0, 0]]]
-    opening = opens[-1]
-    closing = min(at for at in closes if at > opening)
-    bounds = pairwise([opening, *(at for at in cuts if opening < at < closing), closing])
-    return [[[0, opening + 1], [after + 1, until], [closing, size]] for after, until in bounds]
-
-
-def _for_each(spark: SparkSession, items: list[dict], work: Callable[..., dict], columns: str) -> DataFrame:
-    """For each item, in a task of its own: its ``path`` and what ``work`` makes of that file and its other values."""
-    schema = StructType.fromDDL(f"path string, {columns}")
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))).alias("start")
+    ranges = files.select("path", "length", starts).withColumn("end", F.least(F.col("start") + piece_bytes, "length"))
+    scanned = _for_each(ranges, tasks, _scan_range, _RANGE_REPORT)
+    pieces = _for_each(_piece_bounds(scanned), tasks, _read_piece, "body binary")
+    pieces = pieces.select("path", "length", "start", F.col("body").cast("string"))
+    counted = pieces.withColumn("entries", F.array_size(F.map_keys(typed_entries("body", ANY_OBJECT))))
+    judged = materialize(counted.withColumn("status", document_status("body", F.col("entries").isNotNull())), "pieces")
+
+    file, in_order = Window.partitionBy("path"), Window.partitionBy("path").orderBy("start")
+    is_damaged = F.bool_or(~F.col("status").isin(OK, NO_DATA)).over(file)
+    split = F.struct(
+        F.row_number().over(in_order).alias("piece"),
+        _total_before(F.col("entries")).cast("int").alias("entries_before"),
+        F.col("length").alias("bytes"),
+        F.when(is_damaged, MALFORMED).when(F.count("entries").over(file) > 0, OK).otherwise(NO_DATA).alias("status"),
+    )
+    is_readable = F.col("split.status") == OK
+    # The bodies stay out of the windows, which would bring all of a file into one task.
+    verdicts = judged.select("path", "start", split.alias("split")).filter(is_readable | (F.col("split.piece") == 1))
+    dated = materialize(verdicts.join(files.select("path", "modificationTime"), "path"), "piece-verdicts")
+    body = F.when(is_readable, F.col("body")).alias("body")
+    return judged.join(dated, ["path", "start"]).select("path", "modificationTime", body, "split")
+
+
+def _earlier_ranges() -> WindowSpec:
+    return Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _total_before(value: Column) -> Column:
+    return fill_default(F.sum(value).over(_earlier_ranges()), 0)
+
+
+def _piece_bounds(scanned: DataFrame) -> DataFrame:
+    """The cuts ``before`` and ``after`` each piece, null at the file's ends, and if its brackets are ``closed``."""
+    flips, deeper = F.col("flips").cast("int"), F.col("deeper")[F.col("in_string").cast("int")]
+    file, reading = Window.partitionBy("path"), F.col("reading")
+
+    def is_true(assumed: Column) -> Column:
+        return (assumed["in_string"] == F.col("in_string")) & (assumed["depth"] == F.col("depth"))
+
+    heading = (
+        F.coalesce(reading["at_cut"][end], F.max(reading["at_end"][end]).over(_earlier_ranges())).alias(end)
+        for end in ("after", "bracket")
+    )
+    cut = F.struct(reading["cut"].alias("at"), F.when(reading["in_member"], F.struct(*heading)).alias("heading"))
+    is_first = F.col("start") == 0
+    return (
+        scanned.withColumn("in_string", _total_before(flips) % 2 == 1)
+        .withColumn("depth", _total_before(deeper))
+        .withColumn("closed", (F.sum(flips).over(file) % 2 == 0) & (F.sum(deeper).over(file) == 0))
+        .withColumn("reading", F.get(F.filter("readings", is_true), 0))
+        .withColumn("before", F.when(~is_first, cut))
+        .filter(is_first | F.col("closed") & F.col("before.at").isNotNull())
+        .select("path", "length", "start", "closed", "before")
+        .withColumn("after", F.lead("before").over(file.orderBy("start")))
+    )
+
+
+def _for_each(items: DataFrame, tasks: int, work: Callable[[pa.NativeFile, dict], dict], columns: str) -> DataFrame:
+    """Add what ``work`` makes of each item and the file at its ``path``."""
+    schema = StructType([*items.schema, *StructType.fromDDL(columns)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for item in (item for batch in batches for item in batch.to_pylist()):
-            path = item.pop("path")
-            files, location = FileSystem.from_uri(arrow_uri(path))
+            files, location = FileSystem.from_uri(arrow_uri(item["path"]))
             with files.open_input_file(location) as file:
-                yield pa.RecordBatch.from_pylist([{"path": path} | work(file, **item)], arrow_schema)
-
-    return spark.createDataFrame(pa.Table.from_pylist(items)).repartition(len(items)).mapInArrow(run, schema)
+                yield pa.RecordBatch.from_pylist([item | work(file, item)], arrow_schema)
 
+    return items.repartition(tasks).mapInArrow(run, schema)
 
-def _nesting_change(file: pa.NativeFile, start: int, end: int) -> dict:
-    """Whether a range ends on the other side of a quotation mark, and how much deeper from either side."""
-    _, marks, quoted, flips = _punctuation(file, start, end)
-    steps = _DEPTH_STEPS[marks]
-    return {"start": start, "end": end, "flips": flips, "deeper": [steps[~quoted].sum(), steps[quoted].sum()]}
 
+def _scan_range(file: pa.NativeFile, span: dict) -> dict:
+    """Whether a range ends on the other side of a quotation mark, how much deeper from either side, and its readings.
 
-def _landmarks(file: pa.NativeFile, start: int, end: int, in_string: bool, depth: int) -> dict:
-    """Where in a range ``data`` opens, where top-level values close, and its first possible cut."""
-    places, marks, quoted, _ = _punctuation(file, start, end)
-    places, steps = places[quoted == in_string], _DEPTH_STEPS[marks[quoted == in_string]]
-    depths = depth + steps.cumsum()
-    openings = places[(steps > 0) & (depths == _DATA_DEPTH)].tolist()
-    return {
-        "opens": [at for at in openings if _DATA_KEY.search(_read(file, max(at - _LOOK_BACK, 0), at + 1))],
-        "closes": places[(steps < 0) & (depths == _DATA_DEPTH - 1)].tolist(),
-        "cuts": places[(steps == 0) & (depths == _DATA_DEPTH)][:1].tolist(),
+    No depth is negative, so only three depths at the start would put a place to cut into the range.
+    """
+    places, marks, quoted, flips = _punctuation(file, span["start"], span["end"])
+    deeper, readings = [], []
+    for in_string in (False, True):
+        outside, steps = places[quoted == in_string], _DEPTH_STEPS[marks[quoted == in_string]]
+        changes = steps.cumsum()
+        deeper.append(steps.sum())
+        for depth in np.arange(_ENTRY_DEPTH + 1) - changes.min(initial=0):
+            readings.append({"in_string": in_string, "depth": depth} | _landmarks(outside, steps, depth + changes))
+    return {"flips": flips, "deeper": deeper, "readings": readings}
+
+
+def _landmarks(places: np.ndarray, steps: np.ndarray, depths: np.ndarray) -> dict:
+    """A range's first place to cut, and the last ends of headings before that place and in all the range."""
+    ends = {
+        "after": places[(steps >= 0) & (depths == _MEMBER_DEPTH)],
+        "bracket": places[(steps > 0) & (depths == _ENTRY_DEPTH)],
     }
 
-
-def _read_piece(file: pa.NativeFile, piece: int, spans: list[list[int]]) -> dict:
-    return {"piece": piece, "content": b"".join(_read(file, *span) for span in spans)}
+    def last_before(limit: float) -> dict:
+        return {end: found[found < limit][-1] for end, found in ends.items() if (found < limit).any()}
+
+    landmarks = {"at_end": last_before(np.inf)}
+    for first in np.flatnonzero((steps == 0) & (depths >= _MEMBER_DEPTH) & (depths <= _ENTRY_DEPTH))[:1]:
+        cut = places[first]
+        landmarks |= {"cut": cut, "in_member": bool(depths[first] == _ENTRY_DEPTH), "at_cut": last_before(cut)}
+    return landmarks
+
+
+def _read_piece(file: pa.NativeFile, piece: dict) -> dict:
+    if not piece["closed"]:
+        return {"body": None}
+    before, after = piece["before"], piece["after"]
+    body = _read(file, before["at"] + 1 if before else 0, after["at"] if after else piece["length"])
+    # A comma with nothing on one side is an error that cutting there would hide.
+    content = body.strip()
+    if before and content[:1] in b"]}" or after and content[-1:] in b"[{":
+        return {"body": None}
+    if before:
+        body = b"{" + _heading(file, before) + body
+    if after:
+        body += _heading(file, after)[-1:].translate(bytes.maketrans(b"[{", b"]}")) + b"}"
+    return {"body": body}
+
+
+def _heading(file: pa.NativeFile, cut: dict) -> bytes:
+    return _read(file, cut["heading"]["after"] + 1, cut["heading"]["bracket"] + 1) if cut["heading"] else b""
 
 
 def _punctuation(file: pa.NativeFile, start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:

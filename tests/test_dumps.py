@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from random import Random
@@ -13,7 +14,11 @@ import pytest
 
 from binderlake.operators import prices as price_steps
 from binderlake.plans.dumps import catalog, prices
-from binderlake.sources.dumps import json_folders, read_documents, unpack_documents
+from binderlake.plans.quality.audits import audit_dump_files
+from binderlake.plans.warehouse.maintenance import dump_day
+from binderlake.plans.warehouse.refresh import refresh_warehouse
+from binderlake.sources.dumps import PIECE_SETTING, json_folders, read_documents, unpack_documents
+from binderlake.sources.folders import Folder
 from binderlake.sources.store import TableStore
 from tests.support import assert_same_rows, document, frames, normal_prices, rows_of, stated_result, write_tables
 
@@ -127,7 +132,12 @@ def test_only_the_unpacked_copy_of_a_dump_is_removed(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("names", "ids"),
-    [(["prices_10.json", "9.json"], [10, 9]), (["M21.json", "10E.json"], [2, 1]), (["b_1.json", "a_1.json"], [2, 1])],
+    [
+        (["prices_10.json", "9.json"], [10, 9]),
+        (["M21.json", "10E.json"], [2, 1]),
+        (["b_1.json", "a_1.json"], [2, 1]),
+        (["10.json", "9.json", "a 100%+b.json"], [10, 9, 11]),
+    ],
 )
 def test_files_are_ordered_by_number_or_else_by_name(spark, tmp_path, names, ids):
     for name in [*names, "notes.txt"]:
@@ -135,6 +145,38 @@ def test_files_are_ordered_by_number_or_else_by_name(spark, tmp_path, names, ids
     assert_same_rows(read_documents(spark, tmp_path).select("body", "file_id"), list(zip(names, ids)))
 
 
+def test_a_stray_file_does_not_reorder_the_numbered_ones(spark, tmp_path):
+    (tmp_path / "price_files").mkdir()
+    bodies = {number: document(number, {"u": normal_prices({"d": number})})["body"] for number in (9, 10)}
+    for name, body in (bodies | {"notes": "junk", "empty": ""}).items():
+        (tmp_path / "price_files" / f"{name}.json").write_text(body)
+    assert rows_of(prices.daily_prices(spark, tmp_path), "price") == [(10,)]
+
+
+def test_an_archive_that_cannot_be_unpacked_is_read_with_a_warning(spark, small_dir, monkeypatch, caplog):
+    monkeypatch.setattr(Folder, "is_open_to_arrow", lambda _: False)
+    with json_folders(spark, small_dir, "price_files") as (folder,):
+        assert folder.endswith(".parquet") and "without unpacking" in caplog.text
+
+
+def test_a_body_must_be_exactly_one_value(spark):
+    # Deliberately corrupted documents, made up for this test.
+    endings = ("", '],"x":[1', ',null],"x":[1', '],"closed":true}', ",{}", "]}", " 1")
+    files = [{"file_id": number, "body": '{"data":{"A":{}}}' + ending} for number, ending in enumerate(endings)]
+    audit = audit_dump_files(spark, frames(spark, catalog_files=files, price_files=[]))
+    assert rows_of(audit, "file_id", "status") == list(enumerate(["ok"] + ["malformed"] * 6))
+
+
+def test_a_single_value_in_a_list_field_is_kept_as_text(spark):
+    mistyped = {"name": "One", "types": "Creature", "subtypes": 7, "supertypes": None}
+    cards = [mistyped, {"name": "Two", "types": ["Land"]}]
+    printings = catalog.flatten_catalog(spark, frames(spark, catalog_files=[document(1, {"A": {"cards": cards}})]))
+    assert rows_of(printings, "name", "types", "sub_types", "super_types") == [
+        ("One", ["Creature"], ["7"], None),
+        ("Two", ["Land"], None, None),
+    ]
+
+
 def tangled_document(random: Random) -> dict:
     """A made-up document whose strings are full of what the splitter looks for."""
 
@@ -151,18 +193,60 @@ def test_a_large_file_is_read_in_pieces_that_add_up_to_it(spark, tmp_path, piece
     whole = tangled_document(Random(piece_bytes))
     (tmp_path / "all.json").write_text(json.dumps(whole, indent=indent, ensure_ascii=False), encoding="utf-8")
     documents = read_documents(spark, tmp_path / "all.json", piece_bytes)
-    pieces = [json.loads(body) for _, body in rows_of(documents, "file_id", "body")]
+    pieces = [json.loads(body) for _, body in rows_of(documents.select("split.piece", "body"))]
     assert len(pieces) > 1
-    assert [entry for piece in pieces for entry in piece["data"].items()] == list(whole["data"].items())
-    assert all(piece | {"data": None} == whole | {"data": None} for piece in pieces)
+    assert [entry for piece in pieces for entry in piece.get("data", {}).items()] == list(whole["data"].items())
+    assert {key for piece in pieces for key in piece} == set(whole)
+
+
+@pytest.fixture(scope="module")
+def damaged_dumps(tmp_path_factory) -> Path:
+    """Both dumps as JSON files: sound and repeated ones, and deliberately corrupted ones made up for the tests."""
+    damages = [
+        lambda body: body,
+        lambda body: body[:-70],
+        lambda body: body[:-200] + body[-200:].replace(": {", ": oops{", 1),
+        lambda body: body.replace('"data"', '"other"'),
+        lambda body: body.replace('"data"', '"other"').replace("}, ", "} ", 3),
+        lambda body: body[:-2] + " " * 300 + "," + body[-2:],
+        lambda body: f"[{body}, {body}]",
+        lambda body: f'{body[:-1]}, "pad": {list(range(200))}, "meta": {{"date": "2026-05-01"}}}}',
+        lambda _: '{"data": {"tiny": null}}',
+        lambda _: "",
+    ]
+    entries = {
+        "catalog_files": lambda name: {"cards": [{"name": name, "uuid": name}]},
+        "price_files": lambda name: normal_prices({"2026-01-05": len(name)}),
+    }
+    root = tmp_path_factory.mktemp("damaged")
+    for dump, entry in entries.items():
+        (root / dump).mkdir()
+        for file_id, damage in enumerate(damages, start=1):
+            names = ["shared", *(f"card {file_id}.{number}" for number in range(12))]
+            (root / dump / f"{file_id}.json").write_text(damage(document(0, {it: entry(it) for it in names})["body"]))
+        (root / dump / "20.json").write_text((root / dump / "1.json").read_text())
+    return root
+
+
+@pytest.fixture(scope="module")
+def splitting_session(spark):
+    session = spark.newSession()
+    session.conf.set(PIECE_SETTING, 250)
+    return session
 
 
-def test_large_files_keep_their_place_among_others_and_broken_ones_harm_none(spark, tmp_path):
-    # Deliberately corrupted documents, made up for this test.
-    cut_off, no_data = '{"data": {"x": 1, "y": {"c": 2}, "z": 3', '{"meta": {"a": 1}, "data": [1, 2, 3]}'
-    bodies = ['{"data": {"a": 1}}', '{"data": {"b": 1, "c": [1, 2], "d": 3}}', cut_off, no_data, '{"data": {"e": 1}}']
-    for number, body in enumerate(bodies, start=8):
-        (tmp_path / f"{number}.json").write_text(body)
-    documents = rows_of(read_documents(spark, tmp_path, piece_bytes=10), "file_id", "body")
-    assert [key for _, body in documents if body for key in json.loads(body)["data"]] == list("abcde")
-    assert [file_id for file_id, body in documents if not body] == [10_000_000, 11_000_000]
+@pytest.mark.parametrize(
+    ("plan", "rows"),
+    [(catalog.read_catalog, 40), (prices.read_prices, 26), (audit_dump_files, 22), (refresh_warehouse, 25)],
+)
+def test_reading_in_pieces_changes_no_result(spark, splitting_session, damaged_dumps, plan, rows):
+    whole = plan(spark, str(damaged_dumps)).toArrow()
+    assert len(whole) == rows
+    assert_same_rows(plan(splitting_session, str(damaged_dumps)), whole)
+
+
+def test_a_split_file_keeps_its_id_and_its_day(splitting_session, damaged_dumps):
+    documents = read_documents(splitting_session, damaged_dumps / "price_files")
+    pieces = dict(rows_of(documents.groupBy("file_id").count()))
+    assert [file_id for file_id, count in pieces.items() if count > 1] == [1, 8, 20]
+    assert dump_day(documents) == date(2026, 5, 1)
