@@ -1,36 +1,46 @@
-"""Bernoulli naive Bayes over the keyword terms that a text holds."""
+"""Bernoulli naive Bayes over the keyword terms that a text holds, for any number of terms."""
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binderlake.functions.core import constant
+from binderlake.functions.text import fill_default
+from binderlake.operators.joins import lookup_join
 from binderlake.operators.keywords import each_term_and_null
+from binderlake.sources.scratch import materialize
 
+# Log odds are added as whole multiples of this, so that their order cannot part equal texts.
+_UNIT = 2.0**-32
 
-def naive_bayes(training: DataFrame, label: str, terms: str, vocabulary: Sequence[str]) -> Column:
-    """Learn a ``label`` with few values from the list column ``terms``; returns the predicted label.
 
-    Training is one count by label and term, with add-one smoothing. Without training rows the
-    prediction is null.
+def naive_bayes(examples: DataFrame, label: Column, vocabulary_size: int) -> DataFrame:
+    """Replace the list column ``terms`` of distinct ``examples`` by a ``prediction`` of ``label``.
+
+    The label has few values, and rows where it is null are not learned from. The model is a table of
+    counts by term, with add-one smoothing, that is joined to the terms of each row. Without a label to
+    learn from the prediction is null.
     """
-    counts: dict[str, Counter] = defaultdict(Counter)
-    for name, term, rows in training.select(label, each_term_and_null(terms)).groupBy(label, "term").count().collect():
-        counts[name][term] = rows
-    if not counts:
-        return F.lit(None).cast("string")
-
-    def log_likelihood(seen: Counter) -> Column:
-        chances = {term: (seen[term] + 1) / (seen[None] + 2) for term in vocabulary}
-        with_no_term = math.log(seen[None]) + sum(math.log1p(-chance) for chance in chances.values())
-        log_odds = {term: math.log(chance / (1 - chance)) for term, chance in chances.items()}
-        gains = constant(log_odds, "map<string,double>")
-        return F.aggregate(terms, F.lit(with_no_term), lambda score, term: score + gains[term])
-
-    scores = (F.struct(log_likelihood(counts[name]).alias("score"), F.lit(name).alias("label")) for name in counts)
-    return F.array_max(F.array(*scores))["label"]
+    others = [column for column in examples.columns if column != "terms"]
+    uses = examples.select(*others, label.alias("label"), each_term_and_null("terms"))
+    sizes = dict(examples.groupBy(label.alias("label")).count().dropna().collect())
+    if not sizes:
+        return examples.select(*others, F.lit(None).cast("string").alias("prediction"))
+    by_label = F.array(*(F.count_if(F.col("label") == name) for name in sizes)).alias("seen")
+    counts = materialize(uses.dropna(subset=["label", "term"]).groupBy("term").agg(by_label), "term-counts")
+
+    def seen(place: int) -> Column:
+        return fill_default(F.col("seen")[place], 0)
+
+    # Each label starts from the likelihood of a text without any term. Only seen terms are rows here.
+    absences = (F.sum(F.log1p(-seen(place) / (size + 1))) for place, size in enumerate(sizes.values()))
+    scores = []
+    for place, ((name, size), absence) in enumerate(zip(sizes.items(), counts.agg(*absences).first())):
+        with_no_term = math.log(size) + vocabulary_size * math.log1p(-1 / (size + 2)) + (absence or 0.0)
+        gain = F.when(F.col("term").isNull(), 0.0).otherwise(F.log((seen(place) + 1) / (size + 1 - seen(place))))
+        score = F.sum(F.rint(gain / _UNIT).cast("long")) * _UNIT + with_no_term
+        scores.append(F.struct(score.alias("score"), F.lit(name).alias("label")))
+    weighed = lookup_join(uses, counts, ["term"], "left", spread_by=others)
+    return weighed.groupBy(*others).agg(F.array_max(F.array(*scores))["label"].alias("prediction"))

@@ -32,7 +32,7 @@ PHRASES = ("destroy target", "draw", "search your library", "add")
 
 DEFAULT_TERMS = ABILITIES + PHRASES
 
-# The most terms that become part of a query plan or the features of a model.
+# The most terms that become part of a query plan.
 MAX_TERMS = 4_000
 # A longer list of terms is joined with the texts on this many leading characters.
 _START_LENGTH = 6
@@ -45,14 +45,6 @@ def term_table(tables: Tables) -> DataFrame:
     return literal_table(tables["card"].sparkSession, [{"term": term} for term in DEFAULT_TERMS], "term string")
 
 
-def model_terms(tables: Tables) -> list[str]:
-    """The terms as a sorted list. More than a model can take are refused, not cut."""
-    terms = _at_most(term_table(tables), MAX_TERMS)
-    if terms is None:
-        raise ValueError(f"A model cannot take more than {MAX_TERMS} keyword terms.")
-    return terms
-
-
 def card_terms(tables: Tables, max_terms: int = MAX_TERMS) -> DataFrame:
     """``card`` with the ``terms`` that each text holds, and their number as ``keyword_points``."""
     card, vocabulary = tables["card"], term_table(tables)

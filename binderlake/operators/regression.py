@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from binderlake.functions.core import add_up, constant, varies
+from binderlake.sources.scratch import materialize
+
+# The feature that every row of a ridge regression has, and that is not penalized.
+INTERCEPT = "intercept"
+# The most entries of a Gram matrix that are collected, about 100 MB. A larger one is multiplied by tasks.
+MAX_COLLECTED_ENTRIES = 4_000_000
 
 # How far the trial steps of the robust fit lean from Newton's method (near 0) to reweighting (1).
 _DAMPINGS = (1.0, 0.3, 0.1, 0.03, 0.01, 1e-3, 1e-4, 1e-5, 1e-7, 1e-10)
@@ -44,35 +51,60 @@ def least_squares(training: DataFrame, features: Sequence[Column], targets: Sequ
     ]
 
 
-def indicator_ridge(rows: DataFrame, names: Sequence[str], penalty: float = 1.0) -> list[tuple[int, float]]:
-    """Ridge regression of ``target`` on features that are 0 or 1: each one's number of rows and weight.
+def indicator_ridge(rows: DataFrame, penalty: float = 1.0, max_entries: int = MAX_COLLECTED_ENTRIES) -> DataFrame:
+    """Ridge regression of ``target`` on features that are 0 or 1: ``feature, cards, coefficient`` for those that occur.
 
-    The column ``features`` lists the names of those that are 1. The first name is the intercept, which
-    every row should list and which is not penalized.
+    The column ``features`` lists the names of those that are 1. One pass counts how often two features
+    occur together. Conjugate gradients then solve the equations from these sparse counts, so only
+    vectors with one number for each feature are ever held whole.
     """
-    places = {name: place for place, name in enumerate(names)}
-    width = len(names)
-
-    def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((width, width + 1))
-        for batch in batches:
-            present = batch["features"].flatten().dictionary_encode()
-            columns = np.array([places[name] for name in present.dictionary.to_pylist()], dtype=int)
-            design = np.zeros((batch.num_rows, width + 1))
-            design[batch["features"].value_parent_indices().to_numpy(), columns[present.indices.to_numpy()]] = 1
-            design[:, width] = batch["target"].to_numpy()
-            sums += design[:, :width].T @ design
-        row, column = sums.nonzero()
-        yield pa.record_batch({"row": row, "column": column, "total": sums[row, column]})
-
-    partial = rows.select("features", "target").mapInArrow(normal_equations, "row bigint, column bigint, total double")
-    sums = np.zeros((width, width + 1))
-    for row, column, total in partial.groupBy("row", "column").sum("total").collect():
-        sums[row, column] = total
-    gram, moments = sums[:, :width], sums[:, width]
-    penalties = np.diag([0.0] + [penalty] * (width - 1))
-    weights = np.linalg.solve(gram + penalties, moments) if gram.any() else np.zeros(width)
-    return list(zip(map(round, gram.diagonal().tolist()), weights.tolist()))
+    pairs = rows.withColumn("feature", F.explode("features")).withColumn("other", F.explode("features"))
+    sums = pairs.groupBy("feature", "other").agg(F.count("*").alias("cards"), F.sum("target").alias("moment"))
+    gram = materialize(sums.withColumns({"row": F.xxhash64("feature"), "column": F.xxhash64("other")}), "gram")
+    diagonal = gram.filter(F.col("feature") == F.col("other"))
+    known = diagonal.select("row", "cards", "moment", F.col("feature") != INTERCEPT).toArrow().sort_by("row")
+    ids, cards, moments, is_penalized = (column.to_numpy() for column in known.columns)
+
+    gram_times = _multiplier(gram.select("row", "column", "cards"), ids, max_entries)
+    penalties = penalty * is_penalized
+    weights = _conjugate_gradients(lambda vector: gram_times(vector) + penalties * vector, moments, cards + penalties)
+    fitted = rows.sparkSession.createDataFrame(pa.table({"row": ids, "coefficient": weights}))
+    return diagonal.join(fitted, "row").select("feature", "cards", "coefficient")
+
+
+def _multiplier(entries: DataFrame, ids: np.ndarray, max_entries: int) -> Callable[[np.ndarray], np.ndarray]:
+    """The product of a sparse matrix with a vector. Its rows and columns are named by the sorted ``ids``."""
+
+    def located(part: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        row, column, value = (values.to_numpy() for values in part.columns)
+        return np.searchsorted(ids, row), np.searchsorted(ids, column), value
+
+    def times(row: np.ndarray, column: np.ndarray, value: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(row, value * vector[column], len(ids))
+
+    def times_in_tasks(vector: np.ndarray) -> np.ndarray:
+        def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row, column, value in map(located, batches):
+                yield pa.record_batch({"row": row, "product": value * vector[column]})
+
+        sums = entries.mapInArrow(products, "row bigint, product double").groupBy("row").sum("product").toArrow()
+        return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(ids))
+
+    fits = len(ids) ** 2 <= max_entries or entries.count() <= max_entries
+    return partial(times, *located(entries.toArrow())) if fits else times_in_tasks
+
+
+def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Solve ``times(x) = goal`` to full precision, for a positive definite matrix whose diagonal is ``scale``."""
+    solution, residual, direction = np.zeros(len(goal)), goal, goal / scale
+    error = first_error = residual @ direction
+    while error > 1e-28 * first_error:
+        pushed = times(direction)
+        step = error / (direction @ pushed)
+        solution, residual = solution + step * direction, residual - step * pushed
+        error, error_before = residual @ (residual / scale), error
+        direction = residual / scale + error / error_before * direction
+    return solution
 
 
 @dataclass(frozen=True)

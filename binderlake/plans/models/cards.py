@@ -12,7 +12,7 @@ from binderlake.functions.cards import COLOR_LETTERS, color_pips, is_held_out, p
 from binderlake.functions.text import fill_default
 from binderlake.operators.cards import whole_creatures
 from binderlake.operators.classification import naive_bayes
-from binderlake.operators.keywords import card_terms, model_terms
+from binderlake.operators.keywords import card_terms, term_table
 from binderlake.operators.regression import least_squares
 from binderlake.sources.scratch import materialize
 from binderlake.sources.tables import Source, open_tables, replacing
@@ -39,7 +39,6 @@ def predict_stats_from_text(spark: SparkSession, source: Source) -> DataFrame:
 def impute_print_era(spark: SparkSession, source: Source) -> DataFrame:
     """Guess every card's print era from its keywords, so that undated cards can join the era analyses."""
     tables = open_tables(spark, source)
-    terms = model_terms(tables)
     is_dated = F.col("print_date").isNotNull()
     described = card_terms(tables).select(
         "card_id",
@@ -47,9 +46,9 @@ def impute_print_era(spark: SparkSession, source: Source) -> DataFrame:
         (is_dated & is_held_out("card_id")).alias("held_out"),
         "terms",
     )
-    examples = materialize(described, "examples")
-    training = examples.filter(F.col("print_era").isNotNull() & ~F.col("held_out"))
-    return examples.withColumn("predicted_era", naive_bayes(training, "print_era", "terms", terms)).drop("terms")
+    known_era = F.when(~F.col("held_out"), F.col("print_era"))
+    predicted = naive_bayes(materialize(described, "examples"), known_era, term_table(tables).count())
+    return predicted.withColumnRenamed("prediction", "predicted_era")
 
 
 def _with_predicted_stats(examples: DataFrame, features: list[Column]) -> DataFrame:

@@ -9,8 +9,8 @@ from binderlake.functions.cards import COLOR_LETTERS, card_class, cmc_bucket, cm
 from binderlake.functions.text import occurrences
 from binderlake.operators.cards import enrich_latest_price
 from binderlake.operators.clustering import with_clusters
-from binderlake.operators.keywords import card_terms, model_terms
-from binderlake.operators.regression import indicator_ridge, least_squares
+from binderlake.operators.keywords import card_terms, term_table
+from binderlake.operators.regression import INTERCEPT, indicator_ridge, least_squares
 from binderlake.operators.series import latest_price, price_per_day
 from binderlake.sources.literals import literal_table
 from binderlake.sources.scratch import materialize
@@ -45,9 +45,8 @@ def price_drivers(spark: SparkSession, source: Source, *, penalty: float = 1.0)
     The cheapest cost bucket is the baseline. A ridge penalty keeps rare keywords from being overrated.
     """
     tables = open_tables(spark, source)
-    terms = model_terms(tables)
     traits = {
-        "intercept": F.lit(True),
+        INTERCEPT: F.lit(True),
         "creature": card_class("types") == "Creature",
         **{f"cmc:{bucket}": cmc_bucket("cmc") == bucket for bucket in cmc_bucket_labels()[1:]},
         **{f"color:{letter}": F.col("colors").contains(letter) for letter in COLOR_LETTERS},
@@ -58,10 +57,11 @@ def price_drivers(spark: SparkSession, source: Source, *, penalty: float = 1.0)
     )
     latest = latest_price(tables["card_price"]).filter(F.col("price") > 0)
     priced = enrich_latest_price(latest, replacing(tables, card=card_terms(tables)))
-    names = [*traits, *(f"term:{term}" for term in terms)]
-    fitted = indicator_ridge(priced.select(features.alias("features"), F.log("price").alias("target")), names, penalty)
-    rows = [{"feature": name, "cards": cards, "coefficient": weight} for name, (cards, weight) in zip(names, fitted)]
-    return literal_table(spark, rows, "feature string, cards bigint, coefficient double")
+    fitted = indicator_ridge(priced.select(features.alias("features"), F.log("price").alias("target")), penalty)
+    names = literal_table(spark, [{"feature": name} for name in traits], "feature string").union(
+        term_table(tables).select(F.concat(F.lit("term:"), "term"))
+    )
+    return names.join(fitted, "feature", "left").fillna(0)
 
 
 def cluster_price_behavior(spark: SparkSession, source: Source, *, k: int = BEHAVIOR_CLUSTERS) -> DataFrame:

@@ -12,8 +12,8 @@ from tests.support import assert_same_rows, frames, rows_of
 
 
 def test_terms_come_from_the_source_if_it_has_them(spark, awkward_dir):
-    assert keywords.model_terms(open_tables(spark, awkward_dir)) == sorted(TERMS)
-    assert keywords.model_terms(frames(spark, card=[])) == sorted(keywords.DEFAULT_TERMS)
+    assert_same_rows(keywords.term_table(open_tables(spark, awkward_dir)), list(zip(TERMS)))
+    assert_same_rows(keywords.term_table(frames(spark, card=[])), list(zip(keywords.DEFAULT_TERMS)))
 
 
 @pytest.mark.parametrize("max_terms", [keywords.MAX_TERMS, 0])
@@ -25,9 +25,3 @@ def test_terms_are_found_in_the_plan_or_by_a_join(spark, awkward_dir, max_terms)
         for card_id, text in rows_of(tables["card"], "card_id", "text")
     ]
     assert_same_rows(keywords.card_terms(tables, max_terms).select("card_id", F.sort_array("terms")), expected)
-
-
-def test_a_model_refuses_more_terms_than_it_can_take(spark):
-    vocabulary = spark.range(keywords.MAX_TERMS + 1).selectExpr("string(id) AS term")
-    with pytest.raises(ValueError, match="more than"):
-        keywords.model_terms({"keyword_terms": vocabulary})

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
+import shutil
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from binderlake.operators.regression import indicator_ridge
 from binderlake.plans.models import cards, prices
 from binderlake.plans.models.forecast import forecast_errors, forecast_next_week_price
 from binderlake.schemas import WAREHOUSE_TABLES
 from binderlake.sources.tables import read_table
 from binderlake.specs import spec_sql
-from tests.support import assert_same_rows, frames, price_row, query_folder, rows_of
+from tests.support import assert_same_rows, frames, price_row, query_folder, rows_of, write_tables
 
 HELD_OUT = "right(card_id, 1) IN ('0', '1', '2')"
 CREATURES = f"""
@@ -69,6 +73,29 @@ def test_price_from_reprints(spark, folder):
     assert_least_squares(result.to_pylist(), lambda row: [math.log1p(row["reprints"])], "log_price")
 
 
+@pytest.fixture(scope="module")
+def many_terms_dir(tmp_path_factory, small_dir) -> str:
+    """The smallest warehouse with 5,000 terms of three letters each."""
+    folder = tmp_path_factory.mktemp("many-terms")
+    for table in WAREHOUSE_TABLES:
+        shutil.copy(f"{small_dir}/{table}.parquet", folder)
+    terms = islice(product(ascii_lowercase, repeat=3), 0, 15_000, 3)
+    return write_tables(folder, keyword_terms=[{"term": "".join(letters)} for letters in terms])
+
+
+with_any_number_of_terms = pytest.mark.parametrize(
+    "folder", ["sample_dir", "awkward_dir", "empty_dir", "many_terms_dir"], indirect=True
+)
+
+
+@pytest.mark.parametrize("max_entries", [100, 0])
+def test_a_ridge_by_hand_with_its_matrix_collected_or_not(spark, max_entries):
+    rows = [(["intercept"], 1.0), (["intercept", "a"], 4.0)]
+    fitted = indicator_ridge(spark.createDataFrame(rows, "features array<string>, target double"), 1.0, max_entries)
+    assert_same_rows(fitted, [("intercept", 2, 2.0), ("a", 1, 1.0)])
+
+
+@with_any_number_of_terms
 def test_price_effects_solve_the_ridge_problem(spark, folder):
     terms, buckets = terms_in(folder), ["3-4", "5-6", "7+"]
     priced = f"FROM ({spec_sql('price_by_characteristic')}) JOIN card USING (card_id) WHERE price > 0"
@@ -85,6 +112,7 @@ def test_price_effects_solve_the_ridge_problem(spark, folder):
     assert_same_rows(prices.price_drivers(spark, folder), list(zip(names, design.sum(axis=0), weights)))
 
 
+@with_any_number_of_terms
 def test_print_eras_are_the_likeliest_under_naive_bayes(spark, folder):
     result = cards.impute_print_era(spark, folder).toArrow()
     dated = f"card LEFT JOIN ({spec_sql('print_era')}) USING (print_date)"
