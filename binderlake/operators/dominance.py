@@ -10,14 +10,14 @@ cards. The answers are joined back to the cards at the end.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from itertools import count, groupby, islice
-from operator import itemgetter
+from collections.abc import Callable, Mapping
+from itertools import count, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from binderlake.functions.core import constant
 from binderlake.functions.text import fill_default
@@ -25,8 +25,9 @@ from binderlake.operators.joins import lookup_join
 from binderlake.operators.selection import union_all
 from binderlake.sources.scratch import materialize
 
-# The most cells of one cost and color that a task is ever given.
+# The most cells of one cost and color that a task is ever given, and the most combinations of their stats.
 TASK_CELLS = 1_000_000
+_TASK_GRID = 10_000_000
 
 _RIVALS = ("cmc", "colors")
 _STATS = ("power", "toughness")
@@ -34,7 +35,7 @@ _CELL = (*_RIVALS, *_STATS, "day")
 _LINK = {"generation": "integer", "previous_id": "string", "origin_id": "string"}
 
 _STAT_BITS = 31
-_OUTPUT_BATCH_ROWS = 10_000
+_CELLS_PER_STEP = 4_096
 
 
 def outclassed_by(creatures: DataFrame) -> DataFrame:
@@ -61,7 +62,9 @@ def outclassing_chains(creatures: DataFrame, task_cells: int = TASK_CELLS) -> Da
     """
     cards = _by_cell(creatures)
     cells = materialize(_cells(cards), "cells")
-    crowded = cells.groupBy(*_RIVALS).count().filter(F.col("count") > task_cells)
+    grid = F.approx_count_distinct("power") * F.approx_count_distinct("toughness")
+    is_crowded = (F.count("*") > task_cells) | (grid > _TASK_GRID)
+    crowded = cells.groupBy(*_RIVALS).agg(is_crowded.alias("crowded")).filter("crowded")
     if crowded.isEmpty():
         links = _link_in_tasks(cells)
     else:
@@ -153,71 +156,56 @@ def _link_in_passes(cells: DataFrame) -> DataFrame:
 
 
 def _link_in_tasks(cells: DataFrame) -> DataFrame:
-    """The same links from a sweep, for which a task keeps only the best line for each pair of stats."""
+    """The same links from one sweep over each cost and color."""
     schema = cells.select(*_CELL).schema
     for name, kind in _LINK.items():
         schema = schema.add(name, kind)
-    arrow_schema = to_arrow_schema(schema)
-
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        linked = _link_cells(cell for batch in batches for cell in batch.to_pylist())
-        while rows := list(islice(linked, _OUTPUT_BATCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    return cells.repartition(*_RIVALS).sortWithinPartitions(*_RIVALS, "day").mapInArrow(sweep, schema)
-
-
-# A line as (-generation, id of its last card, id of its first card), so that the best one is the least.
-_Line = tuple[int, str, str]
-
-
-class _BestLines:
-    """The best line among creatures up to a power and toughness: a sparse two-dimensional Fenwick tree."""
-
-    def __init__(self) -> None:
-        self._nodes: dict[tuple[int, int], _Line] = {}
-
-    def add(self, power: int, toughness: int, line: _Line) -> None:
-        for row in self._containing(power):
-            for column in self._containing(toughness):
-                known = self._nodes.get((row, column))
-                if known is not None and known <= line:
-                    break
-                self._nodes[row, column] = line
-
-    def best_below(self, power: int, toughness: int) -> _Line | None:
-        lines = (
-            self._nodes.get((row, column))
-            for top_power, top_toughness in ((power - 1, toughness), (power, toughness - 1))
-            for row in self._making_up(top_power)
-            for column in self._making_up(top_toughness)
-        )
-        return min(filter(None, lines), default=None)
-
-    @staticmethod
-    def _containing(stat: int) -> Iterator[int]:
-        node = stat + 1
-        while node <= 2**_STAT_BITS:
-            yield node
-            node += node & -node
-
-    @staticmethod
-    def _making_up(stat: int) -> Iterator[int]:
-        node = stat + 1
-        while node:
-            yield node
-            node &= node - 1
-
-
-def _link_cells(cells: Iterator[dict]) -> Iterator[dict]:
-    """The cells, sorted by rivals and day, that outclass another, each with the line that it continues."""
-    for _, rivals in groupby(cells, itemgetter(*_RIVALS)):
-        lines = _BestLines()
-        for _, same_day in groupby(rivals, itemgetter("day")):
-            # Cards of one day cannot outclass each other, so all look back before any is added.
-            looked_back = [(cell, lines.best_below(cell["power"], cell["toughness"])) for cell in same_day]
-            for cell, continued in looked_back:
-                depth, previous_id, origin_id = continued or (0, None, cell["lowest_id"])
-                lines.add(cell["power"], cell["toughness"], (depth - 1, cell["lowest_id"], origin_id))
-                if continued:
-                    yield cell | {"generation": 1 - depth, "previous_id": previous_id, "origin_id": origin_id}
+    return cells.groupBy(*_RIVALS).applyInArrow(_sweep, schema)
+
+
+def _sweep(cells: pa.Table) -> pa.Table:
+    """Go through rival cells a day at a time, keeping the best line up to each pair of stats in a Fenwick tree.
+
+    A line is one number, its generation above the place of its last card in descending order of ids.
+    """
+    cells = cells.sort_by([("lowest_id", "descending")])
+    (power, holding_power, up_to_power), (toughness, holding_toughness, up_to_toughness) = (
+        _fenwick_axis(cells[stat].to_numpy()) for stat in _STATS
+    )
+    tree = np.zeros((len(holding_power) + 1, len(holding_toughness) + 1), np.int64)
+
+    def best_up_to(powers: np.ndarray, toughnesses: np.ndarray) -> np.ndarray:
+        return tree[up_to_power[powers, :, None], up_to_toughness[toughnesses, None]].max(axis=(1, 2))
+
+    continued, origins = np.zeros(len(cells), np.int64), np.arange(len(cells))
+    by_day = pc.sort_indices(cells["day"]).to_numpy().astype(np.int64)
+    _, day_starts = np.unique(cells["day"].to_numpy()[by_day], return_index=True)
+    for start, end in pairwise([*day_starts, len(cells)]):
+        steps = [by_day[low : min(low + _CELLS_PER_STEP, end)] for low in range(start, end, _CELLS_PER_STEP)]
+        # Cards of one day cannot outclass each other, so all look back before any is added.
+        for step in steps:
+            weaker, frailer = best_up_to(power[step] - 1, toughness[step]), best_up_to(power[step], toughness[step] - 1)
+            continued[step] = np.maximum(weaker, frailer)
+        for step in steps:
+            generations, previous = np.divmod(continued[step], len(cells))
+            origins[step] = np.where(generations > 0, origins[previous], step)
+            nodes = holding_power[power[step], :, None], holding_toughness[toughness[step], None]
+            np.maximum.at(tree, nodes, ((generations + 1) * len(cells) + step)[:, None, None])
+
+    generations, previous = np.divmod(continued, len(cells))
+    ids = cells["lowest_id"]
+    links = [pa.array(generations + 1, pa.int32()), ids.take(previous), ids.take(origins)]
+    return pa.table([*cells.select(_CELL).columns, *links], [*_CELL, *_LINK]).filter(generations > 0)
+
+
+def _fenwick_axis(stats: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The dense ranks of a stat from 1, and for each rank the nodes that hold it and those that add up to it.
+
+    Rows are filled up with a node beyond the last, which is never read, or with 0, which is never written.
+    """
+    distinct, ranks = np.unique(stats, return_inverse=True)
+    holding, up_to = [np.arange(len(distinct) + 1)], [np.arange(len(distinct) + 1)]
+    for _ in range(len(distinct).bit_length() - 1):
+        holding.append(np.minimum(holding[-1] + (holding[-1] & -holding[-1]), len(distinct) + 1))
+        up_to.append(up_to[-1] & up_to[-1] - 1)
+    return ranks + 1, np.column_stack(holding), np.column_stack(up_to)

@@ -1,13 +1,13 @@
 """Exact ranks, quantiles and box plots that never gather a group's rows in one place.
 
 Rows are first reduced to a count for each distinct value, which every task does for its own rows.
-Ranks are running totals over those counts. For prices and dates their number is bounded by the
-type, not by the number of rows. Other values can be cut into blocks that are ranked side by side.
+Ranks are running totals over those counts. A group's values are cut into blocks that are ranked side
+by side, and only the totals of its blocks meet in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Whiskers reach the last value within this many box heights of the box.
 WHISKER_REACH = 1.5
 
+# A block of stored prices is this wide. It holds at most 10,000 of them, and there are at most 20,000 blocks.
+_PRICE_BLOCK = 100
+
 
 def value_counts(rows: DataFrame, by: Sequence[str], value: str, *more: Column) -> DataFrame:
     """Each group's distinct values with their ``weight``, the number of rows, and ``more`` aggregates."""
@@ -39,21 +42,28 @@ def ranked(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 def ranked_in_blocks(counts: DataFrame, by: Sequence[str], value: str, block: Column) -> DataFrame:
     """:func:`ranked` for groups with too many distinct values for one task.
 
-    ``block`` must not decrease as the value grows, and neither it nor ``by`` may be null. ``counts``
-    is read twice: once for the totals of the blocks, and once to rank within them.
+    ``block`` must not decrease as the value grows. ``counts`` is read twice, for the totals of the blocks
+    and to rank within them. If it has no further columns, Spark serves both from one shuffle.
     """
-    keys = [*by, "_block"]
-    blocked = counts.withColumn("_block", block)
-    offsets = ranked(blocked.groupBy(*keys).agg(F.sum("weight").alias("weight")), by, "_block")
+    # As a struct the key is never null, so null groups join, and no filter makes the two readings differ.
+    blocked = counts.withColumn("_key", F.struct(*by, block.alias("_block"))).drop(*by).repartition("_key")
+    totals = blocked.groupBy("_key").agg(F.sum(F.when(F.col(value).isNotNull(), F.col("weight"))).alias("weight"))
+    offsets = ranked(totals.select("*", "_key.*"), by, "_block")
     return (
-        ranked(blocked, keys, value)
+        ranked(blocked, ["_key"], value)
         .drop("group_size")
-        .join(offsets.select(*keys, F.col("below").alias("_offset"), "group_size"), keys)
+        .join(offsets.select("_key", F.col("below").alias("_offset"), "group_size"), "_key")
         .withColumn("below", F.col("below") + F.col("_offset"))
-        .drop("_block", "_offset")
+        .select("*", "_key.*")
+        .drop("_key", "_block", "_offset")
     )
 
 
+def ranked_prices(counts: DataFrame, by: Sequence[str], value: str = "price") -> DataFrame:
+    """:func:`ranked_in_blocks` for amounts in the range of a stored price."""
+    return ranked_in_blocks(counts, by, value, F.floor(F.col(value).cast("double") / _PRICE_BLOCK))
+
+
 def quantile(value: ColumnOrName, p: float, method: str = "hazen") -> Column:
     """Aggregate over :func:`ranked` counts: the ``p`` quantile, interpolated between two ranks.
 
@@ -78,9 +88,10 @@ def box_stats(rows: DataFrame, value: str, by: Sequence[str], method: str = "haz
 
     Quartiles are found in cents, where they are exact, so a value on a fence is never misjudged.
     """
-    group, amount = Window.partitionBy(*by), cents(value)
-    counts = ranked(value_counts(rows.filter(F.col(value).isNotNull()), by, value), by, value)
-    boxed = counts.withColumns({name: quantile(amount, p, method).over(group) for name, p in QUARTILES.items()})
+    group, amount = F.struct(*by).alias("_group"), cents(value)
+    counts = ranked_prices(value_counts(rows.filter(F.col(value).isNotNull()), by, value), by, value)
+    quartiles = counts.groupBy(group).agg(*(quantile(amount, p, method).alias(name) for name, p in QUARTILES.items()))
+    boxed = counts.select("*", group).join(quartiles, "_group")
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     within = amount.between(F.col("q1") - reach, F.col("q3") + reach)
     return boxed.groupBy(*by).agg(
@@ -94,23 +105,23 @@ def box_stats(rows: DataFrame, value: str, by: Sequence[str], method: str = "haz
     )
 
 
-def rank_correlation(cells: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
-    """Spearman's coefficient for each group as ``n, rank_correlation``; null if ``x`` or ``y`` is constant.
+def rank_correlation(cells: DataFrame, by: Sequence[str], day: str, price: str) -> DataFrame:
+    """Spearman's coefficient of a date and a price for each group as ``n, rank_correlation``; null if one is constant.
 
-    ``cells`` holds the distinct combinations of ``by``, ``x`` and ``y`` with their ``weight``. It is
+    ``cells`` holds the distinct combinations of ``by``, ``day`` and ``price`` with their ``weight``. It is
     read three times. Tied values share the mean of their ranks.
     """
     weight = F.col("weight")
 
-    def centered_ranks(value: str, name: str) -> DataFrame:
-        counts = ranked(cells.groupBy(*by, value).agg(F.sum(weight).alias("weight")), by, value)
+    def centered_ranks(rank: Callable[..., DataFrame], value: str, name: str) -> DataFrame:
+        counts = rank(cells.groupBy(*by, value).agg(F.sum(weight).alias("weight")), by, value)
         return counts.select(*by, value, (F.col("below") + (weight - F.col("group_size")) / 2).alias(name))
 
     dx, dy = F.col("dx"), F.col("dy")
     scale = F.sqrt(F.sum(weight * dx * dx) * F.sum(weight * dy * dy))
     return (
-        cells.join(centered_ranks(x, "dx"), [*by, x])
-        .join(centered_ranks(y, "dy"), [*by, y])
+        cells.join(centered_ranks(ranked, day, "dx"), [*by, day])
+        .join(centered_ranks(ranked_prices, price, "dy"), [*by, price])
         .groupBy(*by)
         .agg(F.sum(weight).alias("n"), F.try_divide(F.sum(weight * dx * dy), scale).alias("rank_correlation"))
     )

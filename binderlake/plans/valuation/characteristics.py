@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from binderlake.functions.money import cents, from_cents
 from binderlake.operators.keywords import card_terms, each_term_and_null, term_table
-from binderlake.operators.quantiles import median_cents, rank_correlation, ranked, ranked_in_blocks, value_counts
+from binderlake.operators.quantiles import median_cents, rank_correlation, ranked_prices, value_counts
 from binderlake.operators.selection import top_per_group
 from binderlake.operators.series import latest_price
 from binderlake.plans.dashboard.charts import price_by_characteristic, price_by_era_and_cmc
@@ -30,7 +30,7 @@ def price_cube(spark: SparkSession, source: Source) -> DataFrame:
     subsets = [[*subset, "price"] for size in range(len(keys) + 1) for subset in combinations(keys, size)]
     counts = finest.groupingSets(subsets, *keys, "price").agg(F.sum("weight").alias("weight"))
     total = F.sum(cents("price") * F.col("weight"))
-    return ranked(counts, keys, "price").groupBy(*keys).agg(
+    return ranked_prices(counts, keys).groupBy(*keys).agg(
         F.sum("weight").alias("cards"),
         from_cents(total, STAGED_PRICE).alias("total_price"),
         (total / (F.sum("weight") * 100)).alias("mean_price"),
@@ -46,17 +46,16 @@ def price_by_subtype(spark: SparkSession, source: Source) -> DataFrame:
     counts = value_counts(
         priced.withColumn("sub_type", F.explode(items)), ["sub_type"], "price", F.min("card_id").alias("card_id")
     )
-    summary = ranked(counts, ["sub_type"], "price").groupBy("sub_type").agg(
+    summary = ranked_prices(materialize(counts, "subtype-prices"), ["sub_type"]).groupBy("sub_type").agg(
         F.sum("weight").alias("cards"),
         from_cents(median_cents(), "decimal(9,3)").alias("median_price"),
         F.max("price").alias("max_price"),
         F.max_by("card_id", "price").alias("top_card_id"),
     )
     subtypes = materialize(summary, "subtypes")
-    # Only the totals of the blocks meet in one task, and the price type allows for 20,000 blocks at most.
     medians = value_counts(subtypes, [], "median_price")
     higher = F.col("group_size") - F.col("below") - F.col("weight")
-    ranks = ranked_in_blocks(medians, [], "median_price", F.floor(F.col("median_price") / 100)).select(
+    ranks = ranked_prices(medians, [], "median_price").select(
         "median_price", (higher + 1).cast("int").alias("price_rank")
     )
     return subtypes.join(ranks, "median_price").select(*subtypes.columns, "price_rank")
@@ -67,7 +66,7 @@ def keyword_price_premium(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     priced = latest_price(tables["card_price"]).join(card_terms(tables), "card_id")
     uses = priced.select("price", each_term_and_null("terms"))
-    counts = ranked(value_counts(uses, ["term"], "price"), ["term"], "price")
+    counts = ranked_prices(value_counts(uses, ["term"], "price"), ["term"])
     summary = counts.groupBy("term").agg(
         F.sum("weight").alias("cards"),
         F.sum(cents("price") * F.col("weight")).alias("total"),
