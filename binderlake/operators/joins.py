@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binderlake.sources.literals import literal_table
@@ -18,6 +18,9 @@ MIN_SLICE_ROWS = 500
 # The most ids or names that are broadcast, a few tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
 
+# A Bloom filter has a 64-bit word for every four keys, but no more words than this, about 64 MB.
+_MAX_BLOOM_WORDS = 4_000_000
+
 # Enough sampled rows to tell a key's size to about a tenth of a slice.
 _SAMPLED_ROWS_PER_SLICE = 100
 
@@ -87,3 +90,24 @@ def reduce_for_keys(
     if wanted.count() <= max_keys:
         return reduce(rows.join(F.broadcast(wanted), keys.columns, "left_semi"))
     return reduce(rows).join(wanted, keys.columns, "left_semi")
+
+
+def key_filter(
+    keys: DataFrame, on: str, also: Column | None = None, max_keys: int = MAX_BROADCAST_KEYS
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter that drops, at the scan and without a shuffle, rows whose column ``on`` is not among ``keys``.
+
+    Up to ``max_keys`` rows of keys are broadcast, and a row must ``also`` meet a condition with one of its
+    key's. More become a Bloom filter of bounded size. That lets some other rows through, so what follows
+    must not depend on their absence.
+    """
+    count, lowest, highest = keys.agg(F.count("*"), F.min(on), F.max(on)).first()
+    if count <= max_keys:
+        wanted, matches = keys.withColumnRenamed(on, "_wanted"), F.col(on) == F.col("_wanted")
+        matches = matches if also is None else matches & also
+    else:
+        word = F.pmod(F.xxhash64(on), F.lit(min(count // 4 + 1, _MAX_BLOOM_WORDS)))
+        bits = F.expr(" | ".join(f"shiftleft(1L, hash({probe}, `{on}`) & 63)" for probe in range(4)))
+        wanted = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        matches = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return lambda rows: rows.filter(F.col(on).between(lowest, highest)).join(F.broadcast(wanted), matches, "left_semi")

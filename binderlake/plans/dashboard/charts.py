@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from binderlake.functions.cards import color_count
 from binderlake.functions.money import round_for_report
 from binderlake.operators import cards, volatility
+from binderlake.operators.joins import key_filter
 from binderlake.operators.moments import exact_share
 from binderlake.operators.quantiles import box_stats
 from binderlake.operators.selection import filter_by_key, order_series
@@ -87,8 +89,7 @@ def color_anomaly(
     spark: SparkSession, source: Source, *, colors: int = ANOMALY_COLORS, k: int = ANOMALY_ROWS
 ) -> DataFrame:
     """Explain a color group's most volatile week by the ``k`` prices farthest from that week's mean."""
-    tables = open_tables(spark, source)
-    return anomaly_table(volatility.card_weeks(tables["card_price"]), tables, colors, k)
+    return anomaly_table(open_tables(spark, source), colors=colors, k=k)
 
 
 def era_scores(tables: Tables, year: int = CREEP_YEAR) -> DataFrame:
@@ -123,10 +124,14 @@ def volatility_series(weeks: DataFrame, tables: Tables, min_rows: int = volatili
     return order_series(series, volatility.COLOR_WEEK)
 
 
-def anomaly_table(weeks: DataFrame, tables: Tables, colors: int = ANOMALY_COLORS, k: int = ANOMALY_ROWS) -> DataFrame:
-    """The anomaly table, from the weekly moments of single cards. Figures are rounded after ranking."""
-    cohort = color_cohort(tables, colors)
-    rows = volatility.rows_in_peak(tables["card_price"], cohort_peak(weeks, cohort))
+def anomaly_table(
+    tables: Tables, weeks: DataFrame | None = None, colors: int = ANOMALY_COLORS, k: int = ANOMALY_ROWS
+) -> DataFrame:
+    """The anomaly table, from the ``weeks`` of single cards if they are at hand. Figures are rounded after ranking."""
+    cohort, in_cohort = color_cohort(tables, colors), cohort_filter(tables, colors)
+    prices = in_cohort(tables["card_price"])
+    weeks = volatility.card_weeks(prices) if weeks is None else in_cohort(weeks)
+    rows = volatility.rows_in_peak(prices, cohort_peak(weeks, cohort))
     return volatility.top_deviations(rows, cohort, k).select(
         "position",
         "week_start",
@@ -143,10 +148,19 @@ def anomaly_table(weeks: DataFrame, tables: Tables, colors: int = ANOMALY_COLORS
 
 def color_cohort(tables: Tables, colors: int = ANOMALY_COLORS) -> DataFrame:
     """``card_id, name`` of the cards whose identity has this many colors."""
-    counted = tables["card_mana"].withColumn("color_count", color_count("color_id"))
-    return filter_by_key(counted, "color_count", [colors]).join(tables["card"], "card_id").select("card_id", "name")
+    return _ids_with_colors(tables, colors).join(tables["card"], "card_id").select("card_id", "name")
+
+
+def cohort_filter(tables: Tables, colors: int = ANOMALY_COLORS) -> Callable[[DataFrame], DataFrame]:
+    """A filter that drops the rows of other cards than the cohort's before they are shuffled."""
+    return key_filter(_ids_with_colors(tables, colors), "card_id")
 
 
 def cohort_peak(weeks: DataFrame, cohort: DataFrame) -> DataFrame:
     """The statistics of the week in which a cohort's prices are spread widest; no row if none qualifies."""
     return volatility.peak_week(volatility.weekly_price_stats(weeks.join(cohort, "card_id", "left_semi")))
+
+
+def _ids_with_colors(tables: Tables, colors: int) -> DataFrame:
+    counted = tables["card_mana"].withColumn("color_count", color_count("color_id"))
+    return filter_by_key(counted, "color_count", [colors]).select("card_id")

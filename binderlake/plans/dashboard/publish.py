@@ -12,6 +12,7 @@ from binderlake.plans.dashboard import charts
 from binderlake.plans.warehouse.refresh import Refresh
 from binderlake.schemas import DUMP_TABLES
 from binderlake.session import require_settings, run_together
+from binderlake.sources.database import Database
 from binderlake.sources.dumps import json_folders
 from binderlake.sources.scratch import materialize, scratch_path
 from binderlake.sources.store import TableStore
@@ -38,7 +39,7 @@ def run_day(
     spark: SparkSession,
     catalog: str,
     prices: str,
-    warehouse: str,
+    warehouse: str | Database,
     output: str,
     *,
     keyword_terms: DataFrame | None = None,
@@ -97,5 +98,5 @@ def _volatility_section(_: SparkSession, tables: Tables) -> dict[str, DataFrame]
     weeks = materialize(card_weeks(tables["card_price"]), "card-weeks")
     return {
         "price_volatility_by_color": charts.volatility_series(weeks, tables),
-        "color_anomaly": charts.anomaly_table(weeks, tables),
+        "color_anomaly": charts.anomaly_table(tables, weeks),
     }

@@ -122,4 +122,5 @@ def box_stats(spark: SparkSession, source: Source, method: str = "hazen") -> Dat
 
 
 def _peak(tables: Tables) -> DataFrame:
-    return charts.cohort_peak(volatility.card_weeks(tables["card_price"]), charts.color_cohort(tables))
+    prices = charts.cohort_filter(tables)(tables["card_price"])
+    return charts.cohort_peak(volatility.card_weeks(prices), charts.color_cohort(tables))

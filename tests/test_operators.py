@@ -18,7 +18,7 @@ from binderlake.operators import quantiles
 from binderlake.operators.clipping import TASK_PRICES, clip_outliers
 from binderlake.operators.dominance import outclassed_by, outclassing_chains
 from binderlake.operators.graph import TASK_EDGES, connected_components
-from binderlake.operators.joins import hot_keys, lookup_join, reduce_for_keys
+from binderlake.operators.joins import hot_keys, key_filter, lookup_join, reduce_for_keys
 from binderlake.operators.moments import price_moments, stddev_price
 from binderlake.operators.profiling import null_empty_profile
 from binderlake.operators.series import with_previous
@@ -62,6 +62,13 @@ def test_reducing_for_few_keys_or_for_many_is_the_same(spark, skewed_facts, max_
     assert rows_of(counts) == [(7, 3_000), (8, 1)]
 
 
+@pytest.mark.parametrize("max_keys", [1_000, 10])
+def test_a_key_filter_keeps_all_wanted_rows_and_few_others(spark, max_keys):
+    only_wanted = key_filter(spark.range(0, 5_000, 25), "id", max_keys=max_keys)
+    kept = {key for (key,) in only_wanted(spark.range(5_000)).collect()}
+    assert kept >= set(range(0, 5_000, 25)) and len(kept) <= (200 if max_keys > 200 else 300)
+
+
 def test_previous_values_cross_the_cuts_of_a_series(spark):
     random = Random(0)
     rows = [(random.choice("aaab"), at, random.choice([None, 1, 2, 3])) for at in random.sample(range(2_000), 400)]

@@ -63,6 +63,29 @@ def test_scans_read_only_what_is_needed(explain):
     assert "GreaterThanOrEqual(date," in explain("color_anomaly")
 
 
+@pytest.mark.parametrize("plan", ["color_anomaly", "peak_week"])
+def test_the_cohort_is_applied_before_prices_are_shuffled(explain, plan):
+    tree, *steps = explain(plan).split("\n\n")
+    (scan,) = (re.search(r"\(\d+\)", step)[0] for step in steps if "price:decimal" in step)
+    above_scan = tree[: tree.index(scan)].rpartition("Exchange")[2]
+    assert "BroadcastHashJoin LeftSemi" in above_scan
+
+
+@pytest.mark.parametrize(
+    "plan", ["box_stats", "price_by_era_boxes", "price_cube", "print_date_price_correlation"]
+)
+def test_prices_are_ranked_in_blocks(explain, plan):
+    windows = re.findall(r"windowspecdefinition\(([^()]*), price#\d+ ASC", explain(plan))
+    assert windows and all(partition.startswith("_key") for partition in windows)
+
+
+def test_a_box_plot_scans_its_prices_once(spark, small_dir, capsys):
+    boxes = all_plans()["box_stats"](spark, small_dir)
+    boxes.collect()
+    boxes.explain()
+    assert len(set(re.findall(r"FileScan parquet \[\S*", capsys.readouterr().out.partition("Initial Plan")[0]))) == 1
+
+
 def test_the_latest_price_needs_no_sort(explain):
     assert "Sort" not in explain("latest_price")
 
