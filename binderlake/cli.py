@@ -50,7 +50,7 @@ STREAMS = {
 _ARGUMENTS = {
     "--catalog": {"required": True, "help": "the catalog dump: a JSON file, a folder of them, or an archive"},
     "--prices": {"required": True, "help": "the price dump, likewise"},
-    "--warehouse": {"required": True, "help": "the folder of the warehouse"},
+    "--warehouse": {"required": True, "help": f"the folder of the warehouse; to refresh, also '{DATABASE}'"},
     "--source": {"required": True, "help": f"a data folder, a table store, '{DATABASE}' or '{NAMESPACE}NAME'"},
     "--target": {"required": True, "help": "where to store the result"},
     "--run-id": {"help": "a name for this run, under which it resumes after a stop"},
@@ -113,14 +113,15 @@ def _parser() -> ArgumentParser:
 def _daily(options: Namespace) -> None:
     """Refresh the warehouse, then publish the dashboard's data."""
     spark = _session()
-    folders = (options.catalog, options.prices, options.warehouse, options.target)
-    run_day(spark, *folders, keyword_terms=_keyword_terms(spark, options), run_id=options.run_id)
+    places = (options.catalog, options.prices, _warehouse(spark, options), options.target)
+    run_day(spark, *places, keyword_terms=_keyword_terms(spark, options), run_id=options.run_id)
 
 
 def _refresh(options: Namespace) -> None:
     """Rebuild the four warehouse tables from the dumps."""
-    folders = (options.catalog, options.prices, options.warehouse)
-    Refresh(_session(), *folders, run_id=options.run_id, strict=options.strict).run()
+    spark = _session()
+    places = (options.catalog, options.prices, _warehouse(spark, options))
+    Refresh(spark, *places, run_id=options.run_id, strict=options.strict).run()
 
 
 def _merge(options: Namespace) -> None:
@@ -129,9 +130,7 @@ def _merge(options: Namespace) -> None:
     store = TableStore(spark, options.warehouse)
     if not all(table in store for table in WAREHOUSE_TABLES):
         raise SystemExit(f"There is no warehouse in {options.warehouse}; run 'binderlake refresh' first.")
-    load = stage_load(*read_dumps(spark, options.catalog, options.prices))
-    maintenance.merge_cards(store, load)
-    maintenance.merge_prices(store, load)
+    maintenance.merge_load(store, stage_load(*read_dumps(spark, options.catalog, options.prices)))
 
 
 def _roll(options: Namespace) -> None:
@@ -221,6 +220,10 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _warehouse(spark: SparkSession, options: Namespace) -> str | Database:
+    return Database.from_settings(spark) if options.warehouse == DATABASE else options.warehouse
+
+
 def _source(spark: SparkSession, text: str) -> Source:
     if text == DATABASE:
         return Database.from_settings(spark)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from itertools import islice
 from typing import NamedTuple
 from uuid import uuid4
@@ -11,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binderlake.sources.database import BATCH_ROWS, Database
-from binderlake.sources.scratch import scratch_folder
+from binderlake.sources.scratch import shared_folder
 from binderlake.sources.store import StoredTable, TableStore, open_target
 from binderlake.sources.tables import Source, read_table
 
 logger = logging.getLogger(__name__)
 
+# Each wave of batches is one commit. A long job sends larger waves rather than more of them.
+_MAX_WAVES = 100
+
 DAILY_TOTALS_QUERY = """
     SELECT date,
            count(*) AS row_count,
@@ -81,26 +85,35 @@ def append_in_batches(
     *,
     batch_rows: int = BATCH_ROWS,
     max_batches: int | None = None,
+    job: str | None = None,
 ) -> Progress:
     """Append rows in batches of at most ``batch_rows``, or only the next ``max_batches`` of them.
 
     The rows are first cut into files in ``work_dir``. That fixes which batch a row belongs to, even
-    among identical rows. Batches are then sent as many at a time as the cluster has cores. A call
+    among identical rows. Batches are then sent at least as many at a time as the cluster has cores. A call
     with the same ``work_dir`` continues the same job, after the last batch that the target holds.
+
+    ``job`` is the name, of up to 32 characters, by which the target knows the job. By default it is random.
     """
     spark = rows.sparkSession
     work = TableStore(spark, work_dir)
-    if not work.version:
-        _cut_into_batches(rows, work, batch_rows)
-    batches, job = work.tables["batches"], work.notes["job"]
+    job = work.notes.get("job") or job or uuid4().hex
     if isinstance(target, Database):
         ledger = _DatabaseLedger(target, table, job)
     else:
-        ledger = _StoreLedger(target, table, batches.schema, job)
+        ledger = _StoreLedger(target, table, rows.schema.toNullable().toDDL(), job)
 
     done = ledger.progress()
+    if not work.version:
+        if done.batches and done.rows == rows.count():
+            return done
+        if done.batches:
+            raise FileNotFoundError(f"The target holds a part of job {job}, but its batches are not in {work_dir}.")
+        _cut_into_batches(rows, work, batch_rows, job)
+    batches = work.tables["batches"]
+    wave_size = max(spark.sparkContext.defaultParallelism, math.ceil(work.notes["total_batches"] / _MAX_WAVES))
     pending = islice(islice(work["sizes"].orderBy("file").toLocalIterator(), done.batches, None), max_batches)
-    while wave := list(islice(pending, spark.sparkContext.defaultParallelism)):
+    while wave := list(islice(pending, wave_size)):
         files = [f"{batches.parts[0]}/{batch.file}" for batch in wave]
         done = Progress(done.batches + len(wave), done.rows + sum(batch.rows for batch in wave))
         ledger.append(work.load(StoredTable(batches.schema, files)), batch_rows, done)
@@ -111,21 +124,27 @@ def append_in_batches(
 def append_price_batches(spark: SparkSession, source: Source, target: str | Database | None = None) -> DataFrame:
     """Copy ``card_price`` to a folder or database, with a stop after the first batch and a restart.
 
-    Returns daily totals of the target, to be reconciled with those of the source.
+    The job is named after the content of the table, and keeps its batches under that name: in the target's
+    ``_appends``, or for a database in the shared folder. So calling it again with the same target resumes a
+    failed job and adds nothing to a finished one. Returns daily totals of the target, to be reconciled
+    with those of the source.
     """
     prices = read_table(spark, source, "card_price")
     destination = target if isinstance(target, Database) else open_target(spark, target, "appended")
-    batch_rows = min(BATCH_ROWS, max(prices.count() // 2, 1))
-    with scratch_folder(spark) as work_dir:
-        append_in_batches(prices, destination, "card_price", work_dir, batch_rows=batch_rows, max_batches=1)
-        if isinstance(destination, TableStore):
-            destination = TableStore(spark, destination.root)
-        append_in_batches(prices, destination, "card_price", work_dir, batch_rows=batch_rows)
+    content = F.concat_ws(" ", F.count("*"), F.sum(F.xxhash64(*prices.columns).cast("decimal(28,0)")))
+    count, job = prices.agg(F.count("*"), F.md5(content)).first()
+    work_dir = f"{shared_folder(spark) if destination is target else destination.root}/_appends/{job}"
+    settings = {"batch_rows": min(BATCH_ROWS, max(count // 2, 1)), "job": job}
+    append_in_batches(prices, destination, "card_price", work_dir, max_batches=1, **settings)
+    if isinstance(destination, TableStore):
+        destination = TableStore(spark, destination.root)
+    append_in_batches(prices, destination, "card_price", work_dir, **settings)
     return read_table(spark, {"card_price": destination["card_price"]}, query=DAILY_TOTALS_QUERY)
 
 
-def _cut_into_batches(rows: DataFrame, work: TableStore, batch_rows: int) -> None:
+def _cut_into_batches(rows: DataFrame, work: TableStore, batch_rows: int, job: str) -> None:
     batches = work.write("batches", rows, maxRecordsPerFile=batch_rows)
     per_file = work.load(batches).groupBy(F.col("_metadata.file_name").alias("file"))
     sizes = work.write("sizes", per_file.agg(F.count("*").alias("rows")))
-    work.publish({"batches": batches, "sizes": sizes}, job=uuid4().hex, total_rows=work.load(batches).count())
+    files, total_rows = work.load(sizes).agg(F.count("*"), F.sum("rows")).first()
+    work.publish({"batches": batches, "sizes": sizes}, job=job, total_batches=files, total_rows=total_rows or 0)

@@ -1,6 +1,7 @@
 """Changing a stored warehouse in place: merging a new load, archiving old prices, compacting history.
 
-Each job publishes once, so a stop leaves the target as it was and a second run is harmless.
+Each job publishes once, so a stop leaves the target as it was and a second run is harmless. A merge
+replaces ``rejected_cards`` and ``rejected_prices`` with what its own load could not store.
 """
 
 from __future__ import annotations
@@ -29,12 +30,15 @@ WINDOW_DAYS = 90
 ARCHIVE_TABLE = "card_price_archive"
 
 
+def merge_load(store: TableStore, load: StagedLoad) -> None:
+    """:func:`merge_cards` and :func:`merge_prices` in one step, so that no reader sees one without the other."""
+    merged, untouched = _write_merged_prices(store, load)
+    store.publish(store.write_all(_merged_cards(store, load) | load.rejected()) | {"card_price": untouched + merged})
+
+
 def merge_cards(store: TableStore, load: StagedLoad) -> None:
     """Upsert a load's accepted cards into the three card tables, and list them in ``card_changes``."""
-    incoming = load.accepted()
-    merged = {name: merging.upsert(store[name], incoming[name], "card_id") for name in CARD_TABLES}
-    changes = merging.card_changes(merging.all_cards(store), load.accepted_cards())
-    store.publish(store.write_all(merged | {"card_changes": changes}))
+    store.publish(store.write_all(_merged_cards(store, load) | {"rejected_cards": load.rejected()["rejected_cards"]}))
 
 
 def merge_prices(store: TableStore, load: StagedLoad) -> DataFrame:
@@ -42,12 +46,9 @@ def merge_prices(store: TableStore, load: StagedLoad) -> DataFrame:
 
     Only the months that the load touches are read and rewritten, however long the history is.
     """
-    incoming = load.accepted()["card_price"]
-    (months,) = incoming.agg(F.collect_set(F.trunc("date", "month"))).first()
-    touched, untouched = store.tables["card_price"].split_months(lambda month: month in months)
-    merged = store.write("card_price", merging.merged_prices(store.load(touched), incoming), month_of="date")
-    # The table keeps its own four columns; the two that describe the merge stay behind in the files.
-    store.publish({"card_price": untouched + merged})
+    merged, untouched = _write_merged_prices(store, load)
+    rejected = store.write("rejected_prices", load.rejected()["rejected_prices"])
+    store.publish({"card_price": untouched + merged, "rejected_prices": rejected})
     kept = store.load(untouched).withColumns({"old_price": F.col("price"), "action": F.lit("kept")})
     return store.load(merged).unionByName(kept)
 
@@ -72,7 +73,9 @@ def archive_prices(store: TableStore, first_live_day: date) -> None:
 def dump_day(documents: DataFrame) -> date | None:
     """The latest real day that a readable document states as its ``meta.date``."""
     meta = parse_document("body", f"struct<meta:variant,data:{ANY_OBJECT}>")
-    stated = documents.select(F.inline(F.array(meta))).filter(F.col("data").isNotNull())
+    # A piece only has a body if its file is readable, though it need not be the piece with the data.
+    is_piece = F.col("split").isNotNull() if "split" in documents.columns else F.lit(False)
+    stated = documents.select("*", F.inline(F.array(meta))).filter(F.col("data").isNotNull() | is_piece)
     return stated.agg(F.max(lenient_date(F.try_variant_get("meta", "$.date", "string")))).first()[0]
 
 
@@ -125,3 +128,17 @@ def compact_price_periods(spark: SparkSession, source: Source, target: str | Non
         )
     )
     return publish_table(periods.drop("period"), "price_periods", target)
+
+
+def _merged_cards(store: TableStore, load: StagedLoad) -> dict[str, DataFrame]:
+    incoming = load.accepted()
+    merged = {name: merging.upsert(store[name], incoming[name], "card_id") for name in CARD_TABLES}
+    return merged | {"card_changes": merging.card_changes(merging.all_cards(store), load.accepted_cards())}
+
+
+def _write_merged_prices(store: TableStore, load: StagedLoad) -> tuple[StoredTable, StoredTable]:
+    """The rewritten months, with two columns that describe the merge, and the others with the table's own four."""
+    incoming = load.accepted()["card_price"]
+    (months,) = incoming.agg(F.collect_set(F.trunc("date", "month"))).first()
+    touched, untouched = store.tables["card_price"].split_months(lambda month: month in months)
+    return store.write("card_price", merging.merged_prices(store.load(touched), incoming), month_of="date"), untouched

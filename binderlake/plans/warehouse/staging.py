@@ -9,12 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binderlake.functions.money import to_money
+from binderlake.functions.dates import lenient_date
+from binderlake.functions.money import round_cents, to_money
 from binderlake.functions.text import fill_default
 from binderlake.operators import constraints, shaping
 from binderlake.operators.catalog import CARD_COLUMNS, CATALOG_ORDER, first_per_name, flatten_catalog
 from binderlake.operators.joins import lookup_join
-from binderlake.operators.prices import STORES, current_series, daily_prices, day_counts, quote_dates
+from binderlake.operators.prices import STORES, current_series, daily_means, daily_prices, day_counts, quote_dates
+from binderlake.operators.selection import with_computed
 from binderlake.schemas import CARD_TABLES, DUMP_TABLES, columns_of
 from binderlake.sources.scratch import materialize
 from binderlake.sources.store import publish_table
@@ -22,20 +24,24 @@ from binderlake.sources.tables import Source, open_json_dumps
 
 logger = logging.getLogger(__name__)
 
+# The name under which a load keeps its series, one for each id that the two dumps share.
+SERIES = "card_series"
+
 
 @dataclass(frozen=True)
 class StagedLoad:
-    """The priced cards of a load and their daily prices, before anything is rejected.
+    """The priced cards of a load and their price series, before anything is rejected.
 
-    In both, ``broken_rules`` lists what is wrong with the card. It is null for a sound card.
+    ``series`` has one row for each id, with the map of its daily ``means``. It is only spread into days
+    on the way to its destination. In both, ``broken_rules`` lists what is wrong with the card, or is null.
     """
 
     cards: DataFrame
-    prices: DataFrame
+    series: DataFrame
 
     def unvalidated(self) -> dict[str, DataFrame]:
         """The four tables with all their rows."""
-        return _card_tables(self.cards) | {"card_price": self.prices.select(columns_of("card_price"))}
+        return _card_tables(self.cards) | {"card_price": _price_rows(self.series).drop("broken_rules")}
 
     def accepted_cards(self) -> DataFrame:
         """The sound cards, with the columns of all three card tables."""
@@ -43,15 +49,16 @@ class StagedLoad:
 
     def accepted(self) -> dict[str, DataFrame]:
         """The four tables as they are stored. A faulty card is in none; a faulty price is left out alone."""
-        prices = self.prices.filter(~_is_rejected_price()).withColumn("price", to_money("price"))
+        prices = _price_rows(self.series).filter(~_is_rejected_price()).withColumn("price", to_money("price"))
         return _card_tables(self.accepted_cards()) | {"card_price": prices.select(columns_of("card_price"))}
 
     def rejected(self) -> dict[str, DataFrame]:
         """The quarantine: all rows that are not accepted, with the rules that they or their card break."""
         all_broken = F.concat(fill_default("broken_rules", []), constraints.broken_row_rules("card_price"))
+        suspects = _price_rows(self.series.filter(F.col("broken_rules").isNotNull() | F.col("has_outsized_mean")))
         return {
             "rejected_cards": self.cards.filter(F.col("broken_rules").isNotNull()),
-            "rejected_prices": self.prices.filter(_is_rejected_price()).withColumn("broken_rules", all_broken),
+            "rejected_prices": suspects.filter(_is_rejected_price()).withColumn("broken_rules", all_broken),
         }
 
 
@@ -60,17 +67,18 @@ def stage_load(
 ) -> StagedLoad:
     """Parse each dump once. ``keep`` stores an intermediate result under a name and returns it.
 
-    Cards are judged before their series are spread into days. Each price row so carries its card's
-    verdict from the start, and the largest table is never shuffled.
+    Cards are judged while each series is still one row. A price row so carries its card's verdict from
+    the start, and the largest table is neither shuffled nor written more than once.
     """
     cards = keep(_named_cards(catalog, [*shaping.WIDE_COLUMNS, "printings"]), "named_cards")
     faults = constraints.faulty_cards(_card_tables(cards))
     series = shaping.attach_printings(current_series(prices), cards).join(faults, "card_id", "left")
-    # A card counts as priced even if all its days are incomplete, so those are dropped only afterwards.
-    days = keep(shaping.dated_prices(series), "card_days")
-    verdicts = days.select("card_id", "broken_rules").distinct()
+    # Only a series with a mean near the limit can lose single days to the quarantine.
+    is_outsized = F.exists(F.map_values("means"), lambda mean: F.abs(mean) > constraints.PRICE_LIMIT - 1)
+    series = keep(daily_means(series).withColumn("has_outsized_mean", is_outsized), SERIES)
+    verdicts = series.select("card_id", "broken_rules")
     priced = lookup_join(cards.select(*shaping.WIDE_COLUMNS), verdicts, ["card_id"], spread_by=["name"])
-    return StagedLoad(keep(priced, "priced_cards"), shaping.complete_prices(days))
+    return StagedLoad(keep(priced, "priced_cards"), series)
 
 
 def card_table(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -136,5 +144,11 @@ def _card_tables(cards: DataFrame) -> dict[str, DataFrame]:
     return {table: cards.select(columns_of(table)) for table in CARD_TABLES}
 
 
+def _price_rows(series: DataFrame) -> DataFrame:
+    days = series.select("card_id", "printings", "broken_rules", F.explode("means").alias("date", "price"))
+    priced = with_computed(with_computed(days, "price", round_cents("price")), "date", lenient_date("date"))
+    return shaping.complete_prices(priced).select(*columns_of("card_price"), "broken_rules")
+
+
 def _is_rejected_price() -> Column:
     return F.col("broken_rules").isNotNull() | constraints.breaks_a_row_rule("card_price")

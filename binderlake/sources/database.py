@@ -9,6 +9,7 @@ from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from binderlake.schemas import CARD_TABLES, MAX_LENGTHS, REQUIRED_COLUMNS, TABLES, WAREHOUSE_TABLES
 from binderlake.session import require_settings
@@ -18,14 +19,15 @@ CONNECTION_SETTINGS = ("url", "user", "password")
 # The most rows that are sent to a target in one piece.
 BATCH_ROWS = 200_000
 
-# Card ids are hexadecimal, so these bounds cut a table into 16 ranges of about equal size.
-_ID_BOUNDS = "123456789abcdef"
+# Card ids are hexadecimal, so their first four digits cut a table into ranges of about equal size.
+_ID_PREFIXES = 16**4
 
 
 class Database:
     """A database that executors read and write in parallel. Column names are quoted and lower-case.
 
-    ``options`` go to Spark's JDBC source; ``numPartitions`` among them limits the number of connections.
+    ``options`` go to Spark's JDBC source; ``numPartitions`` among them sets the number of connections,
+    and thereby of the tasks that read or write a table.
     """
 
     def __init__(self, spark: SparkSession, url: str | None, user: str | None, password: str | None, **options: str):
@@ -54,12 +56,13 @@ class Database:
 
     def __getitem__(self, table: str) -> DataFrame:
         """A table. Warehouse tables are read in ranges of ``card_id``, one task for each."""
-        ranges = None
-        if table in WAREHOUSE_TABLES:
+        parts, ranges = min(int(self._options["numPartitions"]), _ID_PREFIXES), None
+        if table in WAREHOUSE_TABLES and parts > 1:
+            bounds = [f"{part * _ID_PREFIXES // parts:04x}" for part in range(1, parts)]
             ranges = [
-                f"\"card_id\" < '{_ID_BOUNDS[0]}' OR \"card_id\" IS NULL",
-                *(f"\"card_id\" >= '{low}' AND \"card_id\" < '{high}'" for low, high in pairwise(_ID_BOUNDS)),
-                f"\"card_id\" >= '{_ID_BOUNDS[-1]}'",
+                f"\"card_id\" < '{bounds[0]}' OR \"card_id\" IS NULL",
+                *(f"\"card_id\" >= '{low}' AND \"card_id\" < '{high}'" for low, high in pairwise(bounds)),
+                f"\"card_id\" >= '{bounds[-1]}'",
             ]
         return self.spark.read.jdbc(self._options["url"], table, predicates=ranges, properties=self._options)
 
@@ -86,16 +89,25 @@ class Database:
             self.execute(_copy(rows, staging, table), *also)
         return count
 
-    def replace_warehouse(self, tables: Mapping[str, DataFrame], batch_rows: int = BATCH_ROWS) -> dict[str, int]:
-        """Replace the rows of all four warehouse tables in one transaction. Returns the row counts."""
-        counts, copies = {}, []
+    def replace_warehouse(
+        self, tables: Mapping[str, DataFrame], batch_rows: int = BATCH_ROWS, also: Sequence[str] = ()
+    ) -> dict[str, int]:
+        """Replace the rows of all four warehouse tables in one transaction. Returns the row counts.
+
+        The tables named in ``also``, such as the quarantine, are replaced with them. They have no keys or
+        limits, and their lists are stored as text.
+        """
+        names, counts, copies = [*WAREHOUSE_TABLES, *also], {}, []
         with ExitStack() as cleanup:
-            for table in WAREHOUSE_TABLES:
-                self.create(table)
-                rows = tables[table]
+            for table in names:
+                rows = _lists_as_text(tables[table])
+                if table in also:
+                    rows.limit(0).write.format("jdbc").options(**self._options, dbtable=table).mode("ignore").save()
+                else:
+                    self.create(table)
                 staging, counts[table] = cleanup.enter_context(self._staged(rows, batch_rows))
                 copies.append(_copy(rows, staging, table))
-            self.execute(*(f"DELETE FROM {table}" for table in reversed(WAREHOUSE_TABLES)), *copies)
+            self.execute(*(f"DELETE FROM {table}" for table in reversed(names)), *copies)
         return counts
 
     @contextmanager
@@ -144,6 +156,10 @@ class Database:
         return " ".join(words)
 
 
+def _lists_as_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.array_join(name, ", ") for name, kind in rows.dtypes if kind.startswith("array")})
+
+
 def _copy(rows: DataFrame, staging: str, table: str) -> str:
     columns = ", ".join(f'"{column}"' for column in rows.columns)
     return f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"

@@ -7,10 +7,12 @@ from uuid import uuid4
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from binderlake.cli import main
 from binderlake.plans.dashboard.charts import price_by_characteristic
 from binderlake.plans.warehouse.append import append_in_batches, append_price_batches
 from binderlake.schemas import WAREHOUSE_TABLES
 from binderlake.sources.database import Database
+from binderlake.sources.store import TableStore
 from binderlake.sources.tables import append_table, open_tables, read_table
 from tests.support import assert_same_rows, frames, price_row, rows_of, stated_result
 
@@ -51,6 +53,16 @@ def test_the_warehouse_survives_a_round_trip_and_a_failed_replacement(spark, dat
     assert database.query("SELECT tablename FROM sys.systables WHERE tablename LIKE 'STAGING%'").isEmpty()
 
 
+def test_the_daily_run_loads_a_database(spark, database, url, small_dir, tmp_path, monkeypatch):
+    for setting, value in {"URL": url, "USER": USER, "PASSWORD": PASSWORD}.items():
+        monkeypatch.setenv(f"BINDERLAKE_JDBC_{setting}", value)
+    dumps = f"--catalog {small_dir}/catalog_files.parquet --prices {small_dir}/price_files.parquet"
+    main(f"daily {dumps} --warehouse database --target {tmp_path}".split())
+    assert_same_rows(database["card_price"], stated_result(small_dir, "accepted_prices"))
+    assert_same_rows(TableStore(spark, tmp_path)["price_volatility_by_color"], stated_result(small_dir, "daily_run"))
+    assert "broken_rules" in database["rejected_cards"].columns
+
+
 def test_ids_of_any_form_are_read_back(spark, database):
     rows = frames(spark, card_price=[price_row(card_id, 0, 1) for card_id in ("", "0", "1", "9z", "Z", "f", "é")])
     assert append_table(rows["card_price"], database, "card_price") == 7

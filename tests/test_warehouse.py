@@ -12,7 +12,7 @@ import pytest
 from binderlake.operators.constraints import ConstraintViolation, check_constraints
 from binderlake.plans.dashboard.publish import run_day
 from binderlake.plans.warehouse import maintenance
-from binderlake.plans.warehouse.append import Progress, append_in_batches
+from binderlake.plans.warehouse.append import Progress, append_in_batches, append_price_batches
 from binderlake.plans.warehouse.refresh import Refresh, adopt_tables
 from binderlake.plans.warehouse.staging import stage_load
 from binderlake.schemas import CARD_TABLES, TABLES, WAREHOUSE_TABLES
@@ -104,9 +104,9 @@ def test_a_stopped_refresh_is_invisible_and_resumes(spark, dumps, load, old_ware
         Refresh(spark, *dumps, old_warehouse, run_id="monday").run()
     assert contents(spark, old_warehouse) == before
 
-    Refresh(spark, *dumps, old_warehouse, run_id="monday").run()
+    assert Refresh(spark, *dumps, old_warehouse, run_id="monday").run().shared_ids == 4
     assert contents(spark, old_warehouse) == {name: rows_of(rows) for name, rows in load.accepted().items()}
-    assert written.count("card_days") == 1
+    assert written.count("card_series") == 1
 
 
 def test_another_run_does_not_pick_up_the_work_of_a_stopped_one(spark, dumps, tmp_path):
@@ -165,7 +165,7 @@ def test_nothing_is_analyzed_after_a_failed_load(spark, dumps, tmp_path, monkeyp
     assert not (tmp_path / "dashboard").exists()
 
 
-@pytest.mark.parametrize("merge", [maintenance.merge_cards, maintenance.merge_prices])
+@pytest.mark.parametrize("merge", [maintenance.merge_cards, maintenance.merge_prices, maintenance.merge_load])
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, load, old_warehouse, monkeypatch, merge):
     before = contents(spark, old_warehouse)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -179,6 +179,18 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, load, old_warehous
     assert contents(spark, old_warehouse) == merged != before
 
 
+def test_a_merge_publishes_once_and_keeps_what_it_rejects(spark, load, old_warehouse):
+    store = TableStore(spark, old_warehouse)
+    version = store.version
+    maintenance.merge_load(store, load)
+    assert TableStore(spark, old_warehouse).version == version + 1
+    assert [store[name].count() for name in ("rejected_cards", "rejected_prices")] == [3, 3]
+
+
+def test_a_load_stages_one_row_for_each_shared_id(load):
+    assert rows_of(load.series, "card_id") == [("sound",), ("strong",), ("twin",), ("undated",)]
+
+
 def test_a_price_merge_rewrites_only_the_months_it_touches(spark, load, old_warehouse):
     store = TableStore(spark, old_warehouse)
     before = set(store.tables["card_price"].parts)
@@ -211,3 +223,19 @@ def test_appending_resumes_without_loss_or_doubling(spark, tmp_path, batch_rows,
     stored = TableStore(spark, tmp_path / "target")["card_price"]
     assert_same_rows(stored, rows)
     assert max(count for _, count in stored.groupBy("_metadata.file_path").count().collect()) <= batch_rows
+
+
+def test_the_append_job_can_be_called_again_after_a_failure_and_after_its_end(spark, tmp_path, monkeypatch):
+    source = frames(spark, card_price=[price_row("same", 0, 1)] * 5 + [price_row("other", 1, 2)])
+    publish = TableStore.publish
+
+    def publish_one_wave(store, tables, **notes):
+        return stop() if store.root == str(tmp_path) and store.notes else publish(store, tables, **notes)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(TableStore, "publish", publish_one_wave)
+        append_price_batches(spark, source, str(tmp_path))
+    assert 0 < TableStore(spark, tmp_path)["card_price"].count() < 6
+    for _ in range(2):
+        append_price_batches(spark, source, str(tmp_path))
+        assert_same_rows(TableStore(spark, tmp_path)["card_price"], source["card_price"])
