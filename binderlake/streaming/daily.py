@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from binderlake.functions.core import add_up, constant
 from binderlake.functions.money import count_present
 from binderlake.functions.text import fill_default
-from binderlake.operators.joins import MAX_BROADCAST_KEYS
+from binderlake.operators.joins import key_filter
 from binderlake.operators.prices import FOIL_PATHS, NORMAL_PATH, PATHS, STORES, with_mean_price
 from binderlake.operators.quotes import usable_quotes
 from binderlake.operators.selection import drop_incomplete, union_all
@@ -34,9 +34,11 @@ DAILY_PRICES = LiveTable(
 )
 # Each batch's last quote for a card, day and series.
 DAY_QUOTES = LiveTable(
-    "day_quotes", "uuid string, date date, series int, quote struct<quoted_at:timestamp,quote_id:bigint,price:double>"
+    "day_quotes",
+    "uuid string, date date, series int, quote struct<quoted_at:timestamp,quote_id:bigint,price:double>",
+    layout=("uuid", "date"),
 )
-KNOWN_SERIES = LiveTable("known_series", "uuid string, known int", key=("uuid",))
+KNOWN_SERIES = LiveTable("known_series", "uuid string, known int", key=("uuid",), layout=("uuid",))
 
 
 def keep_daily_prices(quotes: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -61,13 +63,14 @@ def stream_daily_prices(spark: SparkSession, source: Source, deliveries: int = R
 
 def _reprice(batch: Batch) -> Changes:
     fresh = batch.share(batch.rows.groupBy("uuid", "date", "series").agg(F.max("quote").alias("quote")))
-    cards = batch.share(_series_choices(fresh, KNOWN_SERIES.read(batch.store)))
-    is_recent = F.col("date") >= fresh.agg(F.min("date")).scalar()
-    needed = [fresh, DAY_QUOTES.read(batch.store, keys=fresh.select("uuid", "date"), where=is_recent)]
-    switched = cards.filter("switched").select("uuid")
-    if count := switched.count():
-        keys = F.broadcast(switched) if count <= MAX_BROADCAST_KEYS else switched
-        needed.append(DAY_QUOTES.read(batch.store, keys=keys))
+    days = fresh.select("uuid", "date")
+    of_quoted_cards = key_filter(fresh.select("uuid").distinct(), "uuid")
+    cards = batch.share(_series_choices(fresh, KNOWN_SERIES.read(batch.store, of_quoted_cards)))
+    first_day, switches = cards.agg(F.min("first_day"), F.count_if("switched")).first()
+    recent = DAY_QUOTES.read(batch.store, of_quoted_cards).filter(F.col("date") >= F.lit(first_day))
+    needed = [fresh, recent.join(days, days.columns, "left_semi")]
+    if switches:
+        needed.append(DAY_QUOTES.read(batch.store, key_filter(cards.filter("switched").select("uuid"), "uuid")))
     prices = _mean_prices(union_all(needed).join(cards, "uuid")).withColumn(REMOVED, F.col("stores") == 0)
     return {
         DAY_QUOTES: fresh,
@@ -84,7 +87,7 @@ def _series_choices(fresh: DataFrame, known_series: DataFrame) -> DataFrame:
     before, known = F.col("before"), F.col("known")
     return (
         fresh.groupBy("uuid")
-        .agg(F.bit_or("series").alias("quoted"))
+        .agg(F.bit_or("series").alias("quoted"), F.min("date").alias("first_day"))
         .join(known_series, "uuid", "left")
         .withColumn("before", fill_default("known", 0))
         .withColumn("known", before.bitwiseOR(F.col("quoted")))

@@ -102,7 +102,7 @@ def _add_activity(batch: Batch) -> Changes:
         .withColumn("window_start", F.timestamp_seconds(F.col("slot") * ACTIVITY_SLIDE_SECONDS))
         .drop("slot")
     )
-    stored = STORE_ACTIVITY.read(batch.store, keys=added.select(*STORE_ACTIVITY.key))
+    stored = STORE_ACTIVITY.read(batch.store, lambda rows: rows.join(added, list(STORE_ACTIVITY.key), "left_semi"))
     totals = (F.sum(count).alias(count) for count in ("quotes", "bad_prices", "late_quotes"))
     windows = added.unionByName(stored).groupBy(*STORE_ACTIVITY.key).agg(*totals, F.max("max_delay").alias("max_delay"))
     return {SEEN_QUOTES: fresh, STORE_ACTIVITY: windows}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from binderlake.functions.dates import time_slot
+from binderlake.operators.joins import key_filter
 from binderlake.operators.quotes import usable_quotes
 from binderlake.operators.series import with_previous
 from binderlake.sources.tables import Source
@@ -16,6 +18,8 @@ from binderlake.streaming.ingest import SEEN_QUOTES, unseen_quotes
 from binderlake.streaming.runner import REPLAY_DELIVERIES, Batch, Changes, replay, start_stream
 from binderlake.streaming.tables import REMOVED, LiveTable
 
+logger = logging.getLogger(__name__)
+
 # A quote raises an alert at this many times the one before it, or at that fraction of it.
 JUMP_FACTOR = 2
 # A longer pause between two quotes of a card ends a session.
@@ -34,12 +38,14 @@ LAST_QUOTES = LiveTable(
     "last_quotes",
     "uuid string, store string, path string, received_at timestamp, quote_id bigint, price double",
     key=_SERIES,
+    layout=_SERIES,
 )
 SESSIONS = LiveTable(
     "repricing_sessions",
     "uuid string, first_at timestamp, last_at timestamp, quotes bigint, stores array<string>, "
     "min_price double, max_price double",
     key=("uuid", "first_at"),
+    layout=("uuid", "first_at"),
 )
 
 
@@ -47,7 +53,8 @@ def keep_quote_jumps(quotes: DataFrame, target: str, every: str | None = None) -
     """Append an alert whenever a store's quote for a card doubles or halves.
 
     Quotes must arrive in the order of ``received_at`` and ``quote_id``; copies may come at any later
-    time. Only the last quote of each series is remembered. What is not after all of those is a copy.
+    time. Only the last quote of each series is remembered. What is not after all of those is taken
+    for a copy. Such quotes are logged and counted in the note ``passed_over``, so that a late file shows.
     """
     return start_stream(usable_quotes(quotes).select(*_SERIES, *_ARRIVAL, "price"), target, _find_jumps, every)
 
@@ -69,12 +76,23 @@ def stream_repricing_sessions(spark: SparkSession, source: Source, deliveries: i
     return sessions.withColumn("stores", F.size("stores"))
 
 
+def _advance(batch: Batch) -> DataFrame:
+    """The quotes that arrived after the last one handled, which is then noted anew."""
+    arrival, notes = F.array(F.unix_micros("received_at"), "quote_id"), batch.store.notes
+    handled = notes.get("last_arrival")
+    is_fresh = F.lit(True) if handled is None else arrival > F.lit(handled).cast("array<bigint>")
+    last, stale = batch.rows.agg(F.max(F.when(is_fresh, arrival)), F.count_if(~is_fresh)).first()
+    batch.notes |= {"last_arrival": last or handled, "passed_over": notes.get("passed_over", 0) + stale}
+    if stale:
+        logger.warning("Took %d quotes for copies, because later ones were handled already.", stale)
+    return batch.rows.filter(is_fresh)
+
+
 def _find_jumps(batch: Batch) -> Changes:
-    arrival = F.struct(*_ARRIVAL)
-    handled = LAST_QUOTES.changes(batch.store).agg(F.max(arrival)).scalar()
-    fresh = batch.rows.filter(F.coalesce(arrival > handled, F.lit(True)))
+    fresh = _advance(batch)
     newest = batch.share(fresh.groupBy(*_SERIES).agg(F.max(F.struct(*_ARRIVAL, "price")).alias("last")))
-    quotes = fresh.distinct().unionByName(LAST_QUOTES.read(batch.store, keys=newest.select(*_SERIES)))
+    of_quoted_cards = key_filter(newest.select("uuid").distinct(), "uuid")
+    quotes = fresh.distinct().unionByName(LAST_QUOTES.read(batch.store, of_quoted_cards))
     price, previous = F.col("price"), F.col("previous_price")
     direction = F.when(price >= previous * JUMP_FACTOR, "up").when(price * JUMP_FACTOR <= previous, "down")
     jumps = (
@@ -101,8 +119,10 @@ def _extend_sessions(batch: Batch) -> Changes:
         F.max("price").alias("max_price"),
     )
     gap = timedelta(seconds=SESSION_GAP_SECONDS)
-    within_reach = F.col("last_at") >= fresh.agg(F.min("quoted_at") - gap).scalar()
-    stored = SESSIONS.read(batch.store, where=within_reach)
+    reaches = batch.share(slots).groupBy("uuid").agg((F.min("first_at") - gap).alias("since"))
+    within_reach = key_filter(reaches, "uuid", also=F.col("last_at") >= F.col("since"))
+    is_recent = F.col("last_at") >= reaches.agg(F.min("since")).scalar()
+    stored = SESSIONS.read(batch.store, lambda changes: within_reach(changes.filter(is_recent)))
     return {SEEN_QUOTES: fresh, SESSIONS: _join_spans(slots.unionByName(stored, allowMissingColumns=True), gap)}
 
 

@@ -31,10 +31,11 @@ _BATCH_SETTINGS = {
 
 
 class Batch:
-    """One batch of a stream: its ``rows``, and the ``store`` as the batch before left it."""
+    """One batch of a stream: its ``rows``, the ``store`` as the batch before left it, and ``notes`` to publish."""
 
     def __init__(self, rows: DataFrame, store: TableStore):
         self.rows, self.store = rows, store
+        self.notes: dict[str, object] = {}
         self._cached: list[DataFrame] = []
         for setting, value in _BATCH_SETTINGS.items():
             rows.sparkSession.conf.set(setting, value)
@@ -79,7 +80,7 @@ def start_stream(
             written = run_together(store.spark, lambda table: table.write(store, changes[table]), changes)
         finally:
             batch.release()
-        store.publish({table.name: stored for table, stored in written.items()}, batch_id=batch_id)
+        store.publish({table.name: stored for table, stored in written.items()}, batch_id=batch_id, **batch.notes)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{target}/_checkpoint")
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,28 +24,26 @@ PARTS_PER_MERGE = 8
 class LiveTable:
     """An append-only table or, with a ``key``, one whose rows are upserted and removed.
 
-    A batch only writes its own changes, at most one for each key. Readers pick the latest.
+    A batch only writes its own changes, at most one for each key. Readers pick the latest. Parts
+    are sorted by ``layout``, so that a scan for some of those values skips the other files and pages.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    layout: tuple[str, ...] = ()
 
     def changes(self, store: TableStore) -> DataFrame:
         """All stored changes, superseded ones included. Unlike :meth:`read` this never needs a shuffle."""
         return store.load(self._stored(store))
 
-    def read(self, store: TableStore, *, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows, if wanted only those that match ``keys`` (some key columns) and ``where``.
+    def read(self, store: TableStore, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or ``only`` those that a filter keeps.
 
-        Both are applied before older changes are weeded out. So if ``where`` holds for any change of
-        a key, it must hold for the latest too.
+        The filter is applied before older changes are weeded out. So if it keeps any change of a key, it
+        must keep the latest too.
         """
-        changes = self.changes(store)
-        if where is not None:
-            changes = changes.filter(where)
-        if keys is not None:
-            changes = changes.join(keys, keys.columns, "left_semi")
+        changes = self.changes(store) if only is None else only(self.changes(store))
         if not self.key:
             return changes
         latest = self._latest(changes) if len(self._stored(store).parts) > 1 else changes
@@ -56,13 +55,18 @@ class LiveTable:
         defaults = {SEQUENCE: F.lit(batch), REMOVED: F.lit(False)}
         filled = changes.withColumns({name: value for name, value in defaults.items() if name not in changes.columns})
         table = self._stored(store)
-        table += store.write(self.name, filled.to(StructType.fromDDL(table.schema)))
+        table += store.write(self.name, self._laid_out(filled.to(StructType.fromDDL(table.schema))))
         if (count := _parts_to_merge(batch)) == 1:
             return table
         recent = store.load(StoredTable(table.schema, table.parts[-count:]))
-        merged = store.write(self.name, self._latest(recent) if self.key else recent)
+        if self.layout:
+            recent = recent.repartitionByRange(*self.layout)
+        merged = store.write(self.name, self._laid_out(self._latest(recent) if self.key else recent))
         return StoredTable(table.schema, table.parts[:-count]) + merged
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.layout) if self.layout else rows
+
     def _stored(self, store: TableStore) -> StoredTable:
         schema = f"{self.schema}, {SEQUENCE} bigint, {REMOVED} boolean" if self.key else self.schema
         return store.tables.get(self.name, StoredTable(schema, []))

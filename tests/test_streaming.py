@@ -104,6 +104,23 @@ def test_a_late_quote_joins_two_sessions(spark, tmp_path):
     assert rows_of(joined) == [("u", MIDNIGHT, MIDNIGHT + timedelta(hours=1), 3, 2, 1.0, 3.0)]
 
 
+@pytest.mark.parametrize(
+    "job", [daily.keep_daily_prices, repricing.keep_quote_jumps, repricing.keep_repricing_sessions]
+)
+def test_a_batch_about_one_card_takes_no_stored_row_of_another(spark, tmp_path, monkeypatch, job):
+    feed, read, taken = Feed(spark, tmp_path, "quote_feed", job), tables.LiveTable.read, set()
+    feed.deliver([quote_row(number, 10, uuid=uuid, path="retail.foil") for number, uuid in enumerate("tuv")])
+
+    def read_and_watch(table, store, only=None):
+        if "uuid" in table.schema:
+            taken.update(rows_of(only(table.changes(store)), "uuid"))
+        return read(table, store, only)
+
+    monkeypatch.setattr(tables.LiveTable, "read", read_and_watch)
+    feed.deliver([quote_row(9, 20, quoted_at=MIDNIGHT - timedelta(6))])
+    assert taken == {("u",)}
+
+
 def test_an_older_json_file_does_not_bring_a_blanked_price_back(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
     inbox, target = tmp_path / "inbox", str(tmp_path / "target")
