@@ -3,27 +3,26 @@
 Each window of a text has an anchor, the one of its shorter substrings with the lowest hash. Equal
 windows have the same anchor at the same place, so it is enough to sort the suffixes that start at
 anchors (Grabowski and Raniszewski, "Sampling the suffix array with minimizers", 2015). And a suffix
-whose anchor no other document has is already told apart by it. Exchanging the hashes of the anchors
+whose anchor occurs nowhere else is already told apart by it. Exchanging the hashes of the anchors
 first, as in Bingmann, Sanders and Schimek, "Communication-efficient string sorting" (2020), spares
 those suffixes the exchange. A collision of hashes only lets a needless suffix through.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from binderlake.llm.arrays import GOLDEN_RATIO, eight_bytes, gathered, mix, pack, record_array, starts_run, unpack
+from binderlake.llm import arrays
 from binderlake.llm.frames import bucket_count
 
 _ANCHOR_BITS = 48
-_SIGHTING = np.dtype([("anchor", "<i8"), ("doc_id", "<i8"), ("documents", "<f4")])
+_SIGHTING = np.dtype([("anchor", "<i8"), ("shard", "<i4"), ("times", "<f4")])
 # A task holds about this many sightings at a time, on either side of the exchange.
 _SIGHTINGS_PER_TASK = 500_000
 
@@ -51,7 +50,8 @@ def phrases(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[Phra
     """Every window of consecutive texts in exactly one phrase, in batches of bounded size."""
     for low in range(0, len(data) - window + 1, _PIECE_WINDOWS):
         piece = data[low : low + _PIECE_WINDOWS + window - 1]
-        hashes = _substring_hashes(piece, anchor_length(window))
+        words, substrings = _scrambled(arrays.eight_bytes(piece)), len(piece) - anchor_length(window) + 1
+        hashes = _combined(words[step : step + substrings] for step in range(0, anchor_length(window), 8))
         ranked = hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64)
         chosen = (_sliding_minimum(ranked, window - anchor_length(window) + 1) & _PLACE_MASK).view(np.int64)
 
@@ -59,35 +59,44 @@ def phrases(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[Phra
         crossing = (borders[:, None] - np.arange(1, window)).ravel()
         chosen[crossing[(crossing >= 0) & (crossing < len(chosen))]] = -1
 
-        firsts = np.flatnonzero(starts_run(chosen))
+        firsts = np.flatnonzero(arrays.starts_run(chosen))
         within = chosen[firsts] >= 0
         firsts, windows = firsts[within], np.diff(firsts, append=len(chosen))[within]
-        anchors = (mix(hashes[chosen[firsts]]) >> np.uint64(64 - _ANCHOR_BITS)).view(np.int64)
         texts = np.searchsorted(offsets, low + firsts, "right") - 1
-        yield Phrases(texts, low + firsts, windows, low + chosen[firsts], anchors)
+        yield Phrases(texts, low + firsts, windows, low + chosen[firsts], _anchor_ids(hashes[chosen[firsts]]))
 
 
-def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """``doc_id, anchor, documents`` for the anchors of the binary ``text`` that occur in another document too.
+def anchors_of(substrings: np.ndarray) -> np.ndarray:
+    """The numbers that :func:`phrases` gives anchors with the bytes of these rows."""
+    return _anchor_ids(_combined(_scrambled(np.ascontiguousarray(substrings).view("<u8")).T))
 
-    One row of each anchor says in about how many documents, and the others say 0. A task sends an
-    anchor once for all the documents in which it saw it, so common passages make no hot key.
+
+def shared_anchors(texts: DataFrame, total_bytes: int, window: int, crowded_above: int) -> DataFrame:
+    """The anchors of the binary ``text`` that occur more than once, for each ``shard`` of the texts.
+
+    A row holds some of a shard's ``anchors`` as 64-bit integers. Further rows, without a shard, name each
+    ``crowded`` anchor and about how many ``times`` it occurs. A task sends an anchor once however often it
+    saw it, so common passages make no hot key.
     """
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    expected = 2 * size // (window - anchor_length(window) + 2)
+    expected = 2 * total_bytes // (window - anchor_length(window) + 2)
     send = partial(_send_sightings, window, bucket_count(texts.sparkSession, expected, _SIGHTINGS_PER_TASK))
-    packets = texts.select("doc_id", "text").mapInArrow(send, "bucket long, unsettled binary, shared binary")
-    return packets.groupBy("bucket").applyInArrow(_settle_bucket, "doc_id long, anchor long, documents float")
+    sent = texts.select("shard", "text").mapInArrow(send, "bucket long, unsettled binary, shared binary")
+    schema = "shard int, anchors binary, crowded long, times float"
+    return sent.groupBy("bucket").applyInArrow(lambda packets: _settle_bucket(packets, crowded_above), schema)
+
+
+def _scrambled(words: np.ndarray) -> np.ndarray:
+    words = words * arrays.GOLDEN_RATIO
+    return words ^ words >> np.uint64(32)
 
 
-def _substring_hashes(piece: np.ndarray, length: int) -> np.ndarray:
-    words = eight_bytes(piece) * GOLDEN_RATIO
-    words ^= words >> np.uint64(32)
-    hashes = np.zeros(len(piece) - length + 1, np.uint64)
-    for step in range(0, length, 8):
-        hashes += words[step : step + len(hashes)]
-        hashes *= GOLDEN_RATIO
-    return hashes
+def _combined(words: Iterable[np.ndarray]) -> np.ndarray:
+    return reduce(lambda hashes, word: (hashes + word) * arrays.GOLDEN_RATIO, words, np.uint64(0))
+
+
+def _anchor_ids(hashes: np.ndarray) -> np.ndarray:
+    # The hashes of anchors are the low ones, so they are mixed again before they choose a bucket.
+    return (arrays.mix(hashes) >> np.uint64(64 - _ANCHOR_BITS)).view(np.int64)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -101,40 +110,33 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _send_sightings(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def scan() -> Iterator[np.ndarray]:
         for batch in batches:
-            doc_ids = batch["doc_id"].to_numpy()
-            for found in phrases(*unpack(batch["text"]), window):
-                yield record_array(_SIGHTING, found.anchor, doc_ids[found.text], 1)
+            shards = batch["shard"].to_numpy()
+            for found in phrases(*arrays.unpack(batch["text"]), window):
+                yield arrays.record_array(_SIGHTING, found.anchor, shards[found.text], 1)
 
-    for sightings in gathered(scan(), _SIGHTINGS_PER_TASK):
+    for sightings in arrays.gathered(scan(), _SIGHTINGS_PER_TASK):
         unsettled, shared = _one_per_anchor(sightings)
-        targets = unsettled["anchor"] // ((1 << _ANCHOR_BITS) // buckets + 1)
+        targets, packets = arrays.packets(unsettled, unsettled["anchor"] // ((1 << _ANCHOR_BITS) // buckets + 1))
         # What is settled already only needs a ride to the result, with any bucket.
-        rides = (mix(shared["doc_id"].astype(np.uint64)) % np.uint64(buckets)).view(np.int64)
-        by_ride = np.argsort(rides, kind="stable")
-        edges = np.append(np.union1d(targets, rides), buckets)
-        yield pa.record_batch(
-            {
-                "bucket": edges[:-1],
-                "unsettled": pack(unsettled, np.searchsorted(targets, edges)),
-                "shared": pack(shared[by_ride], np.searchsorted(rides[by_ride], edges)),
-            }
-        )
-
-
-def _settle_bucket(packets: pa.Table) -> pa.Table:
-    unsettled, shared = (unpack(packets[name].combine_chunks(), _SIGHTING)[0] for name in ("unsettled", "shared"))
+        riders = arrays.pack(shared, np.linspace(0, len(shared), len(targets) + 1).astype(int))
+        yield pa.record_batch({"bucket": targets, "unsettled": packets, "shared": riders})
+
+
+def _settle_bucket(packets: pa.Table, crowded_above: int) -> pa.Table:
+    unsettled, _ = arrays.unpack(packets["unsettled"].combine_chunks(), _SIGHTING)
+    riders, _ = arrays.unpack(packets["shared"].combine_chunks(), _SIGHTING)
     firsts, others = _one_per_anchor(unsettled)
-    found = np.concatenate([shared, others, firsts[firsts["documents"] > 1]])
-    by_document = np.argsort(found["doc_id"], kind="stable")
-    return pa.table({name: found[name][by_document] for name in ("doc_id", "anchor", "documents")})
+    shared = arrays.joined([riders, others, firsts.compress(firsts["times"] > 1)])
+    crowded = firsts.compress(firsts["times"] > crowded_above)
+    by_shard = pa.table(arrays.packets(shared["anchor"], shared["shard"]), ["shard", "anchors"])
+    counts = pa.table({"crowded": crowded["anchor"], "times": crowded["times"]})
+    return pa.concat_tables([by_shard, counts], promote_options="default")
 
 
 def _one_per_anchor(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One sighting of each anchor that counts all its documents, and the others, which are thereby shared."""
-    ordered = sightings.take(np.argsort(sightings["anchor"], kind="stable"))
-    ordered = ordered[starts_run(ordered["anchor"]) | starts_run(ordered["doc_id"]) | (ordered["documents"] > 1)]
-    is_first = starts_run(ordered["anchor"])
-    firsts, others = ordered[is_first], ordered[~is_first]
-    firsts["documents"] = np.add.reduceat(ordered["documents"], np.flatnonzero(is_first))
-    others["documents"] = 0
-    return firsts, others
+    """One sighting of each anchor that counts them all, and the others, which are thereby shared."""
+    ordered = sightings.take(np.argsort(sightings["anchor"]))
+    is_first = arrays.starts_run(ordered["anchor"])
+    firsts = ordered.compress(is_first)
+    firsts["times"] = np.add.reduceat(ordered["times"], np.flatnonzero(is_first))
+    return firsts, ordered.compress(~is_first)

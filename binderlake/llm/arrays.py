@@ -114,6 +114,13 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def packets(values: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The distinct targets, and for each one binary with its values. A shuffle moves these far faster than rows."""
+    order = np.argsort(targets, kind="stable")
+    firsts = np.flatnonzero(starts_run(targets[order]))
+    return targets[order[firsts]], pack(values.take(order), np.append(firsts, len(values)))
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """Consecutive pieces of an array as Arrow lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

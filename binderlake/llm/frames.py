@@ -8,7 +8,7 @@ from itertools import count
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from binderlake.llm.arrays import BLOCK_BYTES, block_slices
@@ -91,6 +91,13 @@ def bucket_count(spark: SparkSession, items: int, per_bucket: int) -> int:
     return max(items // per_bucket + 1, 3 * shuffle_partitions(spark))
 
 
+def measured(store: Store, rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """``store(rows)`` and an aggregate over them, 0 if it is null, which is taken on the way and costs no job."""
+    observation = Observation()
+    stored = store(rows.observe(observation, total.alias("total")))
+    return stored, observation.get["total"] or 0
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Store]:
     """A function that writes rows to the shared folder and continues from there, until the block ends.

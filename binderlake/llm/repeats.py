@@ -14,31 +14,35 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binderlake.functions.core import bind
 from binderlake.llm import arrays
-from binderlake.llm.anchors import Phrases, anchor_length, phrases, shared_anchors
-from binderlake.llm.frames import bucket_count, by_blocks, records, row_key, with_findings, working_tables
+from binderlake.llm.anchors import Phrases, anchor_length, anchors_of, phrases, shared_anchors
+from binderlake.llm.frames import bucket_count, measured, records, row_key, with_findings, working_tables
 from binderlake.llm.sorted_runs import as_strings, common_prefixes, decode_run, front_code, merge_runs, read_run
 from binderlake.sources.scratch import materialize
 
 # A task sorts about this many suffixes at a time, and a bucket merges about as many.
 _SUFFIXES_PER_TASK = 200_000
+# Texts are hashed into shards of about this many bytes, to which their anchors and verdicts are addressed.
+_SHARD_BYTES = 8 << 20
 
-# The most crowded anchors that are sent to every task, 8 MB. The list steers balance, never a result.
-_MAX_CROWDED_ANCHORS = 1_000_000
+# The most crowded anchors that are sent to every task, 2 MB. The list steers balance, never a result.
+_MAX_CROWDED_ANCHORS = 250_000
 
 # A verdict is about consecutive windows. With shift 0 they repeat an earlier document. Otherwise they
 # equal the windows that many bytes earlier in their own text, and share their fate.
 _VERDICT = np.dtype([("doc_id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("windows", "<i4"), ("shift", "<i4")])
-_VERDICTS_PER_PACKET = 256
+_VERDICTS_PER_PACKET, _VERDICTS_PER_STEP = 256, 1 << 15
+_PACKET = "bucket long, prefix_lengths binary, tails binary, verdicts binary"
 _SPANS = "array<struct<start int, end int>>"
 _SIGN_BIT = np.uint64(1 << 63)
 
@@ -62,24 +66,32 @@ def remove_repeats(documents: DataFrame, window: int = 50, crowded_above: int =
     spark = documents.sparkSession
     texts = documents.select(row_key().alias("key"), F.col("text").cast("binary")).select("key.*", "text")
     texts = texts.filter(F.col("doc_id").isNotNull() & (F.length("text") >= window))
+    total_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = bucket_count(spark, total_bytes, _SHARD_BYTES)
+    texts = texts.withColumn("shard", F.pmod(F.col("doc_id").bitwiseXOR(F.col("text_hash")), F.lit(shards)).cast("int"))
     with working_tables(spark) as store:
-        shared = store(shared_anchors(texts, window))
-        crowded = shared.filter(F.col("documents") > crowded_above).orderBy(F.desc("documents"), "anchor")
-        crowded = np.sort(crowded.limit(_MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy())
-        send = partial(_send_runs, window, crowded, bucket_count(spark, shared.count(), _SUFFIXES_PER_TASK))
-        verdicts = (
-            texts.join(shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "doc_id")
-            .mapInArrow(send, "bucket long, prefix_lengths binary, tails binary, verdicts binary")
+        anchors = shared_anchors(texts, total_bytes, window, crowded_above)
+        anchors, anchor_bytes = measured(store, anchors, F.sum(F.length("anchors")))
+        buckets = bucket_count(spark, anchor_bytes // 8, _SUFFIXES_PER_TASK)
+        spans = (
+            texts.unionByName(anchors.select("shard", "anchors").dropna(), allowMissingColumns=True)
+            .repartition("shard")
+            .sortWithinPartitions("shard", F.col("anchors").isNull())
+            .mapInArrow(partial(_send_runs, window, _most_crowded(anchors), buckets), _PACKET)
             .groupBy("bucket")
-            .applyInArrow(_bucket_merger(window), "doc_id long, text_hash long, start int, windows int, shift int")
-            .groupBy("doc_id", "text_hash")
-            .agg(F.collect_list(F.struct("start", "windows", "shift")).alias("verdicts"))
+            .applyInArrow(lambda packets: _merge_bucket(packets, window, shards), "shard long, verdicts binary")
+            .groupBy("shard")
+            .applyInArrow(lambda packets: _spans(packets, window), f"doc_id long, text_hash long, spans {_SPANS}")
         )
-        spans = by_blocks(partial(_spans, window), F.col("verdicts"), _SPANS)
-        findings = materialize(verdicts.select("doc_id", "text_hash", spans.alias("spans")), "spans")
+        findings = materialize(spans, "spans")
     return with_findings(documents, findings, lambda found: _cut(F.coalesce(found["spans"], F.array().cast(_SPANS))))
 
 
+def _most_crowded(anchors: DataFrame) -> np.ndarray:
+    crowded = anchors.select("crowded", "times").dropna().orderBy(F.desc("times"), "crowded")
+    return np.sort(crowded.limit(_MAX_CROWDED_ANCHORS).toArrow()["crowded"].to_numpy())
+
+
 def _cut(spans: Column) -> Column:
     def describe(content: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content))
@@ -143,34 +155,39 @@ def _single_windows(suffixes: np.ndarray) -> Iterator[np.ndarray]:
 def _send_runs(
     window: int, crowded: np.ndarray, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    marked = np.dtype([("suffix", _suffix_type(window)), ("is_crowded", bool)])
-
-    def scan() -> Iterator[np.ndarray]:
-        for batch in batches:
-            wanted = np.sort(pc.list_flatten(batch["anchors"]).to_numpy())
-            data, offsets = arrays.unpack(batch["text"])
+    for suffixes in arrays.gathered(_selected_suffixes(window, batches), _SUFFIXES_PER_TASK):
+        unsettled, verdicts = _sort_and_settle(suffixes)
+        is_crowded = arrays.is_among(anchors_of(unsettled["ahead"][:, : anchor_length(window)]), crowded)
+        yield from _packets(unsettled.compress(~is_crowded), verdicts, anchor_length(window), buckets)
+        for singles in arrays.gathered(_single_windows(unsettled.compress(is_crowded)), _SUFFIXES_PER_TASK):
+            yield from _packets(*_sort_and_settle(singles), window, buckets)
+
+
+def _selected_suffixes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The suffixes at shared anchors, from rows in which each shard's anchors come before its texts."""
+    shard, wanted = None, np.empty(0, np.int64)
+    for batch in batches:
+        sections = 2 * batch["shard"].to_numpy().astype(np.int64) + batch["anchors"].is_null().to_numpy(False)
+        for start, end in pairwise([*np.flatnonzero(arrays.starts_run(sections)), len(batch)]):
+            rows, (own_shard, has_texts) = batch[start:end], divmod(sections[start], 2)
+            shard, wanted = own_shard, wanted if own_shard == shard else wanted[:0]
+            if not has_texts:
+                wanted = np.sort(np.append(wanted, arrays.unpack(rows["anchors"], np.int64)[0]))
+                continue
+            data, offsets = arrays.unpack(rows["text"])
             for found in phrases(data, offsets, window):
                 if (is_shared := arrays.is_among(found.anchor, wanted)).any():
-                    chosen = Phrases(*(column[is_shared] for column in found))
-                    suffixes = _cut_out(batch, data, offsets, chosen, window)
-                    yield arrays.record_array(marked, suffixes, arrays.is_among(chosen.anchor, crowded))
-
-    for selected in arrays.gathered(scan(), _SUFFIXES_PER_TASK):
-        yield from _packets(selected["suffix"][~selected["is_crowded"]], anchor_length(window), buckets)
-        distinct, verdicts = _sort_and_settle(selected["suffix"][selected["is_crowded"]])
-        yield _verdict_packets(verdicts, buckets)
-        for singles in arrays.gathered(_single_windows(distinct), _SUFFIXES_PER_TASK):
-            yield from _packets(singles, window, buckets)
+                    yield _cut_out(rows, data, offsets, Phrases(*(column[is_shared] for column in found)), window)
 
 
-def _packets(suffixes: np.ndarray, routing_bytes: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """A sorted run for each bucket, which a suffix's first bytes choose, and the verdicts reached on the way."""
-    unsettled, verdicts = _sort_and_settle(suffixes)
+def _packets(unsettled: np.ndarray, verdicts: np.ndarray, routing_bytes: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Sorted suffixes as a run for each bucket, which their first bytes choose, and the verdicts reached on the way."""
     yield _verdict_packets(verdicts, buckets)
     targets = _buckets_of(unsettled, routing_bytes, buckets)
     by_bucket = np.argsort(targets, kind="stable")
     firsts = np.flatnonzero(arrays.starts_run(targets[by_bucket]))
-    prefix_lengths, tails = front_code(_bytes_of(unsettled)[by_bucket], np.append(firsts, len(targets)))
+    prefix_lengths, tails = front_code(_bytes_of(unsettled.take(by_bucket)), np.append(firsts, len(targets)))
+    tails = pa.array(map(zstandard.ZstdCompressor(level=1).compress, tails.to_numpy(False)), pa.binary())
     yield _packet_batch(targets[by_bucket[firsts]], prefix_lengths=prefix_lengths, tails=tails)
 
 
@@ -195,7 +212,7 @@ def _buckets_of(items: np.ndarray, leading_bytes: int, buckets: int) -> np.ndarr
 def _sort_and_settle(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ordered = suffixes.take(np.argsort(as_strings(_bytes_of(suffixes)), kind="stable"))
     is_unsettled, verdicts = _settle_equals(ordered, common_prefixes(_bytes_of(ordered)))
-    return ordered[is_unsettled], verdicts
+    return ordered.compress(is_unsettled), verdicts
 
 
 def _settle_equals(ordered: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -211,7 +228,7 @@ def _settle_equals(ordered: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray,
     first_in_text = first_agreeing_before("start")
     shifts = np.where(is_later, 0, ordered["start"] - ordered["start"][first_in_text])
     settled = is_later | (shifts > 0)
-    verdicts = _verdicts(ordered[settled], 0, _window_counts(ordered)[settled], shifts[settled])
+    verdicts = _verdicts(ordered.compress(settled), 0, _window_counts(ordered)[settled], shifts[settled])
     return ~is_later & (first_in_text == np.arange(len(ordered))), verdicts
 
 
@@ -224,7 +241,7 @@ def _settle_overlaps(ordered: np.ndarray, shared: np.ndarray) -> np.ndarray:
     window, reach = ordered["ahead"].shape[1], ordered["behind"].shape[1]
     follows_rival = shared >= anchor_length(window)
     has_rival = follows_rival | np.roll(follows_rival, -1)
-    ordered, shared = ordered[has_rival], shared[has_rival]
+    ordered, shared = ordered.compress(has_rival), shared[has_rival]
 
     backwards = np.argsort(as_strings(ordered["behind"]))
     shared_behind, backward_rank = common_prefixes(ordered["behind"][backwards]), np.argsort(backwards)
@@ -239,7 +256,7 @@ def _settle_overlaps(ordered: np.ndarray, shared: np.ndarray) -> np.ndarray:
         later = having[doc_rank[having] > earliest[np.cumsum(is_first) - 1]]
         repeated[later, ordered["behind_length"][later] - behind] = True
     starts, ends = arrays.true_runs(repeated.ravel())
-    return _verdicts(ordered[starts // (reach + 2)], starts % (reach + 2), ends - starts, 0)
+    return _verdicts(ordered.take(starts // (reach + 2)), starts % (reach + 2), ends - starts, 0)
 
 
 def _verdicts(suffixes: np.ndarray, skipped: np.ndarray | int, windows: np.ndarray, shifts: np.ndarray | int):
@@ -247,42 +264,52 @@ def _verdicts(suffixes: np.ndarray, skipped: np.ndarray | int, windows: np.ndarr
     return arrays.record_array(_VERDICT, doc_ids, suffixes["text_hash"], suffixes["start"] + skipped, windows, shifts)
 
 
-def _bucket_merger(window: int):
-    layout = _suffix_type(window)
-
-    def merge_bucket(packets: pa.Table) -> pa.Table:
-        coded = zip(packets["prefix_lengths"].to_pylist(), packets["tails"].to_pylist())
-        runs = [read_run(prefix_lengths, tails, layout.itemsize) for prefix_lengths, tails in coded if prefix_lengths]
-        rows, shared = decode_run(merge_runs(runs, layout.itemsize), layout.itemsize)
-        ordered = rows.view(layout).ravel()
-        is_unsettled, on_equals = _settle_equals(ordered, shared)
-        on_overlaps = _settle_overlaps(ordered[is_unsettled], shared[is_unsettled])
-        passing, _ = arrays.unpack(packets["verdicts"].combine_chunks(), _VERDICT)
-        verdicts = np.concatenate([passing, on_equals, on_overlaps])
-        return pa.table({name: verdicts[name] for name in _VERDICT.names})
-
-    return merge_bucket
-
-
-def _spans(window: int, verdicts: pa.Array) -> pa.Array:
-    columns = np.array([column.to_numpy() for column in pc.list_flatten(verdicts).flatten()])
-    by_text = np.split(columns, arrays.list_offsets(verdicts)[1:-1], axis=1)
-    starts, ends = zip(*(_spans_of_text(window, *of_text) for of_text in by_text))
-    spans = records(start=np.concatenate(starts).astype(np.int32), end=np.concatenate(ends).astype(np.int32))
-    return arrays.lists(spans, arrays.offsets_of(list(map(len, starts))))
-
-
-def _spans_of_text(window: int, starts: np.ndarray, counts: np.ndarray, shifts: np.ndarray):
-    is_repeat, size = shifts == 0, (starts + counts).max()
-    depth_changes = np.zeros(size + 1, np.int32)
-    np.add.at(depth_changes, starts[is_repeat], np.int32(1))
-    np.add.at(depth_changes, (starts + counts)[is_repeat], np.int32(-1))
-    repeated = np.cumsum(depth_changes, dtype=np.int32) > 0
-    if not is_repeat.all():
-        followers = arrays.ranges(starts[~is_repeat], counts[~is_repeat])
-        leaders = followers - np.repeat(shifts[~is_repeat], counts[~is_repeat])
-        while (catching_up := repeated[leaders] & ~repeated[followers]).any():
-            repeated[followers[catching_up]] = True
-    firsts, ends = arrays.true_runs(repeated)
-    joints = np.flatnonzero(firsts[1:] < ends[:-1] + window)
-    return np.delete(firsts, joints + 1), np.delete(ends, joints) + window - 1
+def _merge_bucket(packets: pa.Table, window: int, shards: int) -> pa.Table:
+    layout, decompress = _suffix_type(window), zstandard.ZstdDecompressor().decompress
+    coded = zip(packets["prefix_lengths"].to_pylist(), packets["tails"].to_pylist())
+    runs = [read_run(lengths, decompress(tails), layout.itemsize) for lengths, tails in coded if lengths]
+    rows, shared = decode_run(merge_runs(runs, layout.itemsize), layout.itemsize)
+    ordered = rows.view(layout).ravel()
+    is_unsettled, on_equals = _settle_equals(ordered, shared)
+    on_overlaps = _settle_overlaps(ordered.compress(is_unsettled), shared[is_unsettled])
+    passing, _ = arrays.unpack(packets["verdicts"].combine_chunks(), _VERDICT)
+    verdicts = arrays.joined([passing, on_equals, on_overlaps])
+    own_shards = (verdicts["doc_id"] ^ verdicts["text_hash"]) % shards
+    return pa.table(arrays.packets(verdicts, own_shards), ["shard", "verdicts"])
+
+
+def _spans(packets: pa.Table, window: int) -> pa.Table:
+    """The spans of a shard's texts. Their windows are numbered through, with the text's number above the place."""
+    verdicts, _ = arrays.unpack(packets["verdicts"].combine_chunks(), _VERDICT)
+    verdicts = verdicts.take(np.lexsort((verdicts["doc_id"], verdicts["text_hash"])))
+    is_first = arrays.starts_run(verdicts["doc_id"]) | arrays.starts_run(verdicts["text_hash"])
+    starts, counts, shifts = (np.cumsum(is_first) - 1 << 32) + verdicts["start"], verdicts["windows"], verdicts["shift"]
+    follows = shifts > 0
+    edges = _union(starts[~follows], (starts + counts)[~follows])
+    while len(gained := _following(edges, starts[follows], counts[follows], shifts[follows])):
+        edges = _union(np.append(edges[::2], gained[::2]), np.append(edges[1::2], gained[1::2]))
+
+    numbers, places = np.divmod(_union(edges[::2], edges[1::2] + window - 1), 1 << 32)
+    firsts = np.flatnonzero(arrays.starts_run(numbers[::2]))
+    spans = records(start=places[::2].astype(np.int32), end=places[1::2].astype(np.int32))
+    texts = verdicts.compress(is_first).take(numbers[::2][firsts])
+    columns = {name: texts[name] for name in ("doc_id", "text_hash")}
+    return pa.table(columns | {"spans": arrays.lists(spans, np.append(firsts, len(spans)))})
+
+
+def _following(edges: np.ndarray, starts: np.ndarray, counts: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    """The edges of the windows outside some runs that equal a window inside them."""
+    gained = [edges[:0]]
+    for low in range(0, len(starts), _VERDICTS_PER_STEP):
+        step = slice(low, low + _VERDICTS_PER_STEP)
+        windows = arrays.ranges(starts[step], counts[step])
+        own, leaders = np.searchsorted(edges, [windows, windows - np.repeat(shifts[step], counts[step])], "right") % 2
+        gained.append(_union(windows[leaders > own], windows[leaders > own] + 1))
+    return np.concatenate(gained)
+
+
+def _union(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The starts and ends, in turns, of the maximal runs that some intervals cover."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    joints = np.flatnonzero(starts[1:] <= ends[:-1])
+    return np.column_stack([np.delete(starts, joints + 1), np.delete(ends, joints)]).ravel()
