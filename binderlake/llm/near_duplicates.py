@@ -16,20 +16,21 @@ Every link is confirmed on the two full sets of words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import lru_cache, partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from binderlake.functions.core import add_up
+from binderlake.functions.core import add_up, varies
 from binderlake.llm import arrays
 from binderlake.llm.frames import (
-    Store,
     by_blocks,
+    measured,
     private_name,
     records,
     row_key,
@@ -40,9 +41,13 @@ from binderlake.llm.frames import (
 )
 from binderlake.llm.sketches import Banding, band_keys, exact_shingles, hashed_shingles, sketch
 from binderlake.operators.graph import connected_components
-from binderlake.operators.joins import MAX_BROADCAST_KEYS, lookup_join
 from binderlake.sources.scratch import materialize
 
+# The most rows, of a few numbers each, that are broadcast. Larger tables are joined by a shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
+
+Hint = Callable[[DataFrame], DataFrame]
+
 # Each wave lets this many times more nodes of a shingle look for partners than the one before.
 _WAVE_GROWTH = 16
 
@@ -76,28 +81,29 @@ def group_near_duplicates(
         rows = store(_sketch_rows(texts, shingle_words, banding))
         firsts = [F.min(name).alias(name) for name in ("node", "doc_id", "text_hash")]
         nodes = store(rows.dropna(subset="digest").groupBy("digest").agg(*firsts, F.first("bands").alias("bands")))
-        members = store(_bucket_members(nodes))
-        candidates = store(_texts_of(store(nodes.drop("bands").join(members, "node", "left_semi")), texts))
-
-        def confirmed(pairs: DataFrame) -> DataFrame:
-            return store(_verify(pairs, candidates, shingle_words, similarity))
-
-        tried = store(_pairs_with_centers(members))
-        links = confirmed(tried)
-        components = store(connected_components(links))
-        undecided = candidates.join(_in_mixed_buckets(members, components, tried), "node", "left_semi")
-        prefixes = _rarest_shingles(store(_shingle_sets(undecided, shingle_words)), similarity)
-        wave, most_outsiders = first_wave, None
-        while most_outsiders != 0:
-            prefixes = store(_contested(store(prefixes) if most_outsiders is None else prefixes, components))
-            most_outsiders = prefixes.agg(F.max("outsiders")).first()[0] or 0
-            if most_outsiders:
-                links = links.union(confirmed(_pairs_across_groups(prefixes, similarity, wave)))
-                components = store(connected_components(links))
+        members, memberships = measured(store, _bucket_members(nodes), F.count("*"))
+        # No table of the buckets or of their nodes has more rows than there are memberships.
+        small = _hint_for(memberships)
+        wanted = nodes.join(small(members), "node", "left_semi").select("node", "doc_id", "text_hash")
+        candidates = texts.join(small(wanted), ["doc_id", "text_hash"]).select("node", "text")
+        candidates = store(candidates.dropDuplicates(["node"]))
+
+        tried = store(_pairs_with_centers(members, small))
+        links = store(_verify(tried, candidates, small, shingle_words, similarity))
+        components = small(store(connected_components(links)))
+        undecided = candidates.join(small(_in_mixed_buckets(members, components, tried, small)), "node", "left_semi")
+        sets = store(_shingle_sets(undecided, shingle_words))
+        prefixes, prefix_rows = measured(store, _rarest_shingles(sets, similarity), F.count("*"))
+        for wave in (first_wave * _WAVE_GROWTH**number for number in count()):
+            contested = _contested(prefixes, components, _hint_for(prefix_rows))
+            prefixes, most_outsiders = measured(store, contested, F.max("outsiders"))
+            pairs, pair_rows = measured(store, _pairs_across_groups(prefixes, similarity, wave), F.count("*"))
+            if pair_rows:
+                links = links.union(store(_verify(pairs, candidates, _hint_for(pair_rows), shingle_words, similarity)))
+                components = small(store(connected_components(links)))
             if most_outsiders <= wave:
                 break
-            wave *= _WAVE_GROWTH
-        findings = materialize(_label_rows(rows, nodes, components), "groups")
+        findings = materialize(_label_rows(rows, nodes, components, small), "groups")
 
     def describe(found: Column) -> Column:
         kept = found["component_id"].eqNullSafe(F.col("doc_id"))
@@ -147,40 +153,39 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return members.join(buckets, "band")
 
 
-def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = nodes.select("node", "doc_id", "text_hash")
-    if wanted.count() <= MAX_BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
-    return texts.join(wanted, ["doc_id", "text_hash"]).select("node", "text").dropDuplicates(["node"])
+def _hint_for(rows: int) -> Hint:
+    return F.broadcast if rows <= MAX_BROADCAST_ROWS else lambda table: table
+
 
+def _pairs_with_centers(members: DataFrame, small: Hint) -> DataFrame:
+    """At most one pair ``a < b`` for each node. A bucket's center is the member whose buckets are fullest."""
+    reach = members.groupBy("node").agg(F.sum("bucket_size").alias("reach"))
+    center = F.max(F.struct("reach", "node"))["node"].alias("center")
+    centers = members.join(small(reach), "node").groupBy("band").agg(center)
+    votes = members.join(small(centers), "band").filter(F.col("node") != F.col("center"))
+    return _in_order(votes.groupBy("node").agg(F.mode("center", True).alias("center")), "node", "center")
 
-def _pairs_with_centers(members: DataFrame) -> DataFrame:
-    """At most one pair for each node. A bucket's center is the member whose buckets are fullest."""
-    reach = members.withColumn("reach", F.sum("bucket_size").over(Window.partitionBy("node")))
-    centers = reach.groupBy("band").agg(F.max(F.struct("reach", "node"))["node"].alias("center"))
-    votes = members.join(centers, "band").filter(F.col("node") != F.col("center"))
-    return _unordered(votes.groupBy("node").agg(F.mode("center", True).alias("center")), "node", "center")
 
+def _in_order(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
 
-def _unordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
+def _verify(pairs: DataFrame, texts: DataFrame, hint: Hint, width: int, similarity: Fraction) -> DataFrame:
+    """Those of some distinct pairs whose full sets are similar."""
 
-def _verify(pairs: DataFrame, texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         set_of = lru_cache(4)(partial(exact_shingles, width=width))
         for batch in batches:
             linked = []
-            for pair in zip(batch["text_a"], batch["text_b"]):
-                first, second = (set_of(text.as_py()) for text in pair)
+            for pair in batch["texts"]:
+                first, second = map(set_of, pair.as_py())
                 common = len(first & second)
                 linked.append(common >= similarity * (len(first) + len(second) - common))
             yield batch.select(["a", "b"]).filter(linked)
 
-    for end in ("a", "b"):
-        side = texts.select(F.col("node").alias(end), F.col("text").cast("binary").alias(f"text_{end}"))
-        pairs = pairs.join(side, end)
-    return pairs.mapInArrow(keep_similar, "a long, b long")
+    ends = pairs.withColumn("node", F.explode(F.array("a", "b")))
+    both = F.collect_list(F.col("text").cast("binary")).alias("texts")
+    return texts.join(hint(ends), "node").groupBy("a", "b").agg(both).mapInArrow(keep_similar, "a long, b long")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -189,16 +194,16 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _in_mixed_buckets(members: DataFrame, components: DataFrame, tried: DataFrame) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, components: DataFrame, tried: DataFrame, small: Hint) -> DataFrame:
     """The nodes that share a bucket with another group, unless the bucket is a pair that was tried."""
     mixed = (
         _with_component(members, components)
         .groupBy("band", "bucket_size")
-        .agg(F.min("node").alias("a"), F.max("node").alias("b"), (F.min("component") < F.max("component")).alias("mixed"))
+        .agg(F.min("node").alias("a"), F.max("node").alias("b"), varies("component").alias("mixed"))
         .filter("mixed")
-        .join(tried.withColumn("bucket_size", F.lit(2)), ["a", "b", "bucket_size"], "left_anti")
+        .join(small(tried.withColumn("bucket_size", F.lit(2))), ["a", "b", "bucket_size"], "left_anti")
     )
-    return members.join(mixed, "band", "left_semi").select("node").distinct()
+    return members.join(small(mixed), "band", "left_semi").select("node")
 
 
 def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -240,7 +245,7 @@ def _rarest_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
     )
 
 
-def _contested(prefixes: DataFrame, components: DataFrame) -> DataFrame:
+def _contested(prefixes: DataFrame, components: DataFrame, hint: Hint) -> DataFrame:
     """The rows of shingles that several groups have, with the ``main`` group and the number of ``outsiders``."""
     placed = _with_component(prefixes.drop("main", "outsiders"), components)
     contests = (
@@ -252,7 +257,7 @@ def _contested(prefixes: DataFrame, components: DataFrame) -> DataFrame:
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
     )
-    return placed.join(contests.filter(F.col("outsiders") > 0), "shingle")
+    return placed.join(hint(contests.filter(F.col("outsiders") > 0)), "shingle")
 
 
 def _pairs_across_groups(contested: DataFrame, similarity: Fraction, wave: int) -> DataFrame:
@@ -264,17 +269,17 @@ def _pairs_across_groups(contested: DataFrame, similarity: Fraction, wave: int)
     differences = add_up(
         F.bit_count(F.col("parity")[word].bitwiseXOR(seeker["parity"][word])) for word in range(_PARITY_WORDS)
     )
-    possible = lookup_join(contested, seekers, ["shingle"], spread_by=["node"]).filter(
+    possible = contested.join(seekers, "shingle").filter(
         (F.col("component") != seeker["component"])
         & _is_enough(F.least("remaining", seeker["remaining"]), sizes, similarity)
         & _is_enough(sizes - differences, 2 * sizes, similarity)
     )
-    return _unordered(possible, "node", "seeker.node")
+    return _in_order(possible, "node", "seeker.node").distinct()
 
 
-def _label_rows(rows: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    placed = _with_component(nodes.select("node", "digest", "doc_id"), components)
-    names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labelled = rows.join(placed.join(names, "component").select("digest", "component_id"), "digest", "left")
-    component_id = F.coalesce("component_id", "doc_id").alias("component_id")
+def _label_rows(rows: DataFrame, nodes: DataFrame, components: DataFrame, small: Hint) -> DataFrame:
+    names = nodes.join(components, "node").groupBy("component").agg(F.min("doc_id").alias("name"))
+    named = _with_component(nodes, components).join(small(names), "component", "left")
+    labelled = rows.join(named.select("digest", F.coalesce("name", "doc_id").alias("name")), "digest", "left")
+    component_id = F.coalesce("name", "doc_id").alias("component_id")
     return labelled.select("doc_id", "text_hash", "n_shingles", component_id).distinct()
