@@ -28,6 +28,8 @@ _CLOSING_WORDS = 3
 # Common words line up by chance, so a match must also hold this share of the IDF of the item's words.
 # An answer that the benchmark states counts toward it, which the closing words do already.
 _MIN_WEIGHT_SHARE = 0.5
+# A single rare word can point a passage toward an item. A candidate also reaches this share of the way.
+_MIN_PROJECTION = 0.4
 _COSINES_PER_STEP = 1 << 18
 
 _MATCH = "item_id long, overlap double, cosine double, answer_found boolean"
@@ -45,7 +47,7 @@ class Search:
 
     rank: int = 128
     power_iterations: int = 0
-    min_cosine: float = 0.55
+    min_cosine: float = 0.45
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     block_bytes: int = 250_000
@@ -112,16 +114,16 @@ def _search_for(block: pa.Table, texts: DataFrame, search: Search) -> DataFrame:
     spark, schema = texts.sparkSession, f"doc_id long, text_hash long, {_MATCH}"
     questions, answers = (block[name].combine_chunks() for name in ("text", "answer"))
     vocabulary = pa.array(np.unique(np.concatenate([_word_hashes(questions)[0], _word_hashes(answers)[0]])))
-    queries = _term_lists(vocabulary, questions)
+    queries, solutions = (latent.term_lists(_packed_terms(vocabulary, part)) for part in (questions, answers))
     if not len(queries.values):
         return spark.createDataFrame([], schema)
 
     with working_tables(spark) as store:
-        terms = by_blocks(partial(_term_lists, vocabulary), F.col("text"), "array<int>")
+        terms = by_blocks(partial(_packed_terms, vocabulary), F.col("text"), "binary")
         corpus = store(texts.select("doc_id", "text_hash", terms.alias("terms")))
         weights, corpus_passages = latent.inverse_frequencies(corpus, queries, len(vocabulary) + 1)
         space = latent.term_vectors(corpus, corpus_passages, queries, weights, search.rank, search.power_iterations)
-        columns = block["item_id"], queries, _term_lists(vocabulary, answers)
+        columns = block["item_id"], queries, solutions
         items = [_Item.of(*values, weights) for values in zip(*(column.to_pylist() for column in columns))]
         return materialize(corpus.mapInArrow(partial(_scan, search, space, queries, items), schema), "matches")
 
@@ -131,18 +133,19 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return arrays.hash_pieces(data, starts, ends), offsets
 
 
-def _term_lists(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
+def _packed_terms(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
     hashes, offsets = _word_hashes(texts)
-    return arrays.lists(pc.index_in(hashes, vocabulary).fill_null(-1).to_numpy() + 1, offsets)
+    return arrays.pack(pc.index_in(hashes, vocabulary).fill_null(-1).to_numpy() + 1, offsets)
 
 
 def _scan(
     search: Search, space: np.ndarray, queries: pa.Array, items: list[_Item], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words, offsets = pc.list_flatten(batch["terms"]).to_numpy(), arrays.list_offsets(batch["terms"]).tolist()
+        texts = latent.term_lists(batch["terms"])
+        words, offsets = texts.values.to_numpy(), texts.offsets.to_pylist()
         rows, matches = [], []
-        for row, number, start, cosine in _candidates(batch["terms"], queries, space, search.min_cosine):
+        for row, number, start, cosine in _candidates(texts, queries, space, search.min_cosine):
             item = items[number]
             slack = 2 * latent.SEGMENT_WORDS + len(item.words) // 4
             nearby = words[offsets[row] : offsets[row + 1]][max(start - slack, 0) : start + len(item.words) + slack]
@@ -160,18 +163,19 @@ def _candidates(
 ) -> Iterator[tuple[int, int, int, float]]:
     """For each close pair of passages: the text, the item, the word at which the item would start, the cosine."""
     sought = list(latent.passages(queries))
-    directions = np.vstack([latent.unit_rows(some.times(space)) for some in sought])
+    directions, query_lengths = latent.directions(np.vstack([some.times(space) for some in sought]))
     item_of = np.concatenate([some.text for some in sought])
     word_in_item = np.concatenate([some.first_word for some in sought])
     step = max(_COSINES_PER_STEP // len(directions), 64)
     for some in latent.passages(texts):
-        vectors = latent.unit_rows(some.times(space))
+        vectors, lengths = latent.directions(some.times(space))
         for low in range(0, len(vectors), step):
             cosines = (vectors[low : low + step] @ directions.T).ravel()
             close = np.flatnonzero(cosines >= min_cosine)
             here, there = low + close // len(directions), close % len(directions)
             columns = some.text[here], item_of[there], some.first_word[here] - word_in_item[there], cosines[close]
-            yield from zip(*(column.tolist() for column in columns))
+            is_substantial = cosines[close] * lengths[here] >= _MIN_PROJECTION * query_lengths[there]
+            yield from zip(*(column[is_substantial].tolist() for column in columns))
 
 
 def _confirm(item: _Item, nearby: list[int], search: Search) -> tuple[float, bool] | None:

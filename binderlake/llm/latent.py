@@ -1,6 +1,7 @@
 """Latent semantic analysis of overlapping passages, by a distributed randomized SVD.
 
-A text is a list of term numbers, with 0 for a word outside the vocabulary. Its passages are the rows
+A text is a list of term numbers, with 0 for a word outside the vocabulary. A corpus stores it as the
+binary column ``terms``, which Spark moves many times faster than an array. Its passages are the rows
 of a TF-IDF matrix A that is never built: the SVD only needs products with A's Gram matrix, and each
 task multiplies by its own rows (Halko, Martinsson and Tropp, "Finding structure with randomness",
 2011). What is shuffled and collected has the size of the vocabulary, not of the corpus.
@@ -23,10 +24,11 @@ SEGMENT_WORDS = 16
 
 # A task holds the vectors of at most this many passages, and adds up this many in one step.
 _PASSAGES_PER_STEP = 1 << 15
-_CACHED_VECTORS = 512
+_CACHED_VECTORS = 256
 # The partial results of all tasks are added up in this many parts.
 _SUM_PARTS = 32
 _OVERSAMPLING = 8
+_MAX_SHRINKAGE = 3
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,9 @@ class Passages:
         sums = np.zeros((len(self.segments), term_vectors.shape[1]), np.float32)
         for low in range(0, len(sums), _CACHED_VECTORS):
             part = sums[low : low + _CACHED_VECTORS]
-            for terms in self.segments[low : low + _CACHED_VECTORS].T:
-                part += term_vectors.take(terms, axis=0)
+            taken = np.empty_like(part)
+            for terms in self.segments[low : low + _CACHED_VECTORS].T.astype(np.intp, order="C"):
+                part += term_vectors.take(terms, axis=0, out=taken, mode="clip")
         return sums[self.first_segment] + sums[self.first_segment + 1]
 
     def gram_times(self, term_vectors: np.ndarray) -> np.ndarray:
@@ -69,6 +72,11 @@ class Passages:
         return product
 
 
+def term_lists(packed: pa.Array) -> pa.Array:
+    """The lists of terms in a corpus's binaries."""
+    return arrays.lists(*arrays.unpack(packed, np.int32))
+
+
 def passages(texts: pa.Array) -> Iterator[Passages]:
     """All passages of lists of terms, a bounded number at a time. A short text is one passage."""
     for block in arrays.block_slices(texts, SEGMENT_WORDS * _PASSAGES_PER_STEP * 3 // 4):
@@ -102,6 +110,9 @@ def term_vectors(
     The matrix has the passages of the corpus and of the queries, scaled so that both sides weigh the
     same. Otherwise a large corpus would leave no dimension for what sets the queries apart. The corpus
     is read ``power_iterations + 1`` times.
+
+    Axes along which the whole corpus spreads, such as those that only tell languages apart, are shrunk
+    so that they do not decide the cosines.
     """
     column, query_passages = weights[:, None], list(passages(queries))
 
@@ -123,13 +134,17 @@ def term_vectors(
     # The Nyström approximation of the Gram matrix gives its eigenvectors without a further pass.
     values, vectors = np.linalg.eigh(basis.T.astype(float) @ sample)
     sound = values > 1e-6 * values[-1]
-    singular = np.linalg.svd(sample @ (vectors[:, sound] / np.sqrt(values[sound])), full_matrices=False).U
-    return (column * singular[:, :rank]).astype(np.float32)
+    factors = np.linalg.svd(sample @ (vectors[:, sound] / np.sqrt(values[sound])), full_matrices=False)
+    axes = factors.U[:, :rank].astype(np.float32)
+    in_queries = (axes * queries_times(axes)).sum(axis=0)
+    commonness = np.clip((factors.S[:rank] ** 2 - in_queries) * rank / in_queries.sum(), 0, _MAX_SHRINKAGE**2 - 1)
+    return (column * axes / np.sqrt(1 + commonness)).astype(np.float32)
 
 
-def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    """The rows scaled to length 1, so that their products are cosines. Zero rows stay."""
-    return vectors / np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-20))[:, None]
+def directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows scaled to length 1, so that their products are cosines, and their lengths. Zero rows stay."""
+    lengths = np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-20))
+    return vectors / lengths[:, None], lengths
 
 
 def _sum_over_passages(corpus: DataFrame, measure: Callable[[Passages], np.ndarray], zero: np.ndarray) -> np.ndarray:
@@ -137,7 +152,7 @@ def _sum_over_passages(corpus: DataFrame, measure: Callable[[Passages], np.ndarr
     kind, edges = zero.dtype, np.linspace(0, zero.size, _SUM_PARTS + 1).astype(int)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(measure(some) for batch in batches for some in passages(batch["terms"]))
+        total = sum(measure(some) for batch in batches for some in passages(term_lists(batch["terms"])))
         if np.ndim(total):
             yield pa.record_batch({"part": np.arange(_SUM_PARTS), "sums": arrays.pack(total.ravel(), edges)})
 
