@@ -106,10 +106,11 @@ def test_price_effects_solve_the_ridge_problem(spark, folder):
         [1, kind == "Creature", *(cost == it for it in buckets), *(it in colors for it in "WUBRG"), *uses(text, terms)]
         for kind, cost, colors, text, _ in rows
     ]
-    design = np.array(design, dtype=int).reshape(len(rows), len(names))
-    penalty = np.eye(len(names))[1:]
-    weights = np.linalg.lstsq(np.vstack([design, penalty]), [row[-1] for row in rows] + [0] * len(penalty))[0]
-    assert_same_rows(prices.price_drivers(spark, folder), list(zip(names, design.sum(axis=0), weights)))
+    design = np.array(design, dtype=float).reshape(len(rows), len(names))
+    # Without rows the intercept is penalized too, which makes it 0 instead of undetermined.
+    penalties = np.diag([not rows] + [1] * (len(names) - 1))
+    weights = np.linalg.solve(design.T @ design + penalties, design.T @ [row[-1] for row in rows])
+    assert_same_rows(prices.price_drivers(spark, folder), list(zip(names, map(int, design.sum(axis=0)), weights)))
 
 
 @with_any_number_of_terms
