@@ -89,9 +89,9 @@ def box_stats(rows: DataFrame, value: str, by: Sequence[str], method: str = "haz
     Quartiles are found in cents, where they are exact, so a value on a fence is never misjudged.
     """
     group, amount = F.struct(*by).alias("_group"), cents(value)
-    counts = ranked_prices(value_counts(rows.filter(F.col(value).isNotNull()), by, value), by, value)
-    quartiles = counts.groupBy(group).agg(*(quantile(amount, p, method).alias(name) for name, p in QUARTILES.items()))
-    boxed = counts.select("*", group).join(quartiles, "_group")
+    counts = value_counts(rows.filter(F.col(value).isNotNull()), by, value)
+    quartiles = (quantile(amount, p, method).alias(name) for name, p in QUARTILES.items())
+    boxed = counts.select("*", group).join(ranked_prices(counts, by, value).groupBy(group).agg(*quartiles), "_group")
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     within = amount.between(F.col("q1") - reach, F.col("q3") + reach)
     return boxed.groupBy(*by).agg(
