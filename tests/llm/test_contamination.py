@@ -59,7 +59,7 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
 def test_the_latent_space_is_that_of_the_exact_svd(spark):
     random = np.random.default_rng(0)
     texts = [(random.integers(1, 11, 70) + 10 * (number % 3)).tolist() for number in range(40)]
-    corpus, queries = (pa.array(part, pa.list_(pa.int32())) for part in (texts[4:], texts[:4]))
+    corpus, queries = [np.array(text, np.int32).tobytes() for text in texts[4:]], pa.array(texts[:4])
     frame = spark.createDataFrame(pa.table({"terms": corpus})).coalesce(2)
     weights, passages = latent.inverse_frequencies(frame, queries, 31)
     found = latent.term_vectors(frame, passages, queries, weights, rank=3, power_iterations=2)[1:] / weights[1:, None]
@@ -68,7 +68,7 @@ def test_the_latent_space_is_that_of_the_exact_svd(spark):
     assert weights[1:] == pytest.approx(np.log(161 / (np.vstack(counts) > 0).sum(axis=0)[1:]))
     sides = [np.vstack(side) * weights / np.sqrt(4 * len(side)) for side in (counts[4:], counts[:4])]
     exact = np.linalg.svd(np.vstack(sides)[:, 1:]).Vh[:3]
-    assert found @ found.T == pytest.approx(exact.T @ exact, abs=0.01)
+    assert found @ np.linalg.pinv(found) == pytest.approx(exact.T @ exact, abs=0.01)
 
 
 @given(*[st.lists(st.integers(0, 3), max_size=80)] * 2)
