@@ -17,6 +17,7 @@ from binderlake.sources.scratch import scratch_folder
 Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(text: Column | str) -> Column:
@@ -32,7 +33,13 @@ def private_name() -> str:
 def by_blocks(
     compute: Callable[[pa.Array], pa.Array], values: Column, result_type: str, block_size: int = BLOCK_BYTES
 ) -> Column:
-    """A column that ``compute`` makes from blocks of whole values, so that its memory does not follow the batch."""
+    """A column that ``compute`` makes from blocks of whole values, so that its memory does not follow the batch.
+
+    A batch is held several times over, by the JVM and by Python. So unless the session has a limit of
+    its own, it gets one of 8 MB in place of Spark's 64 MB.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, "8m"))
 
     def over_batch(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(batch[block]) for block in block_slices(batch, block_size)])
