@@ -48,8 +48,10 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 Hint = Callable[[DataFrame], DataFrame]
 
-# Each wave lets this many times more nodes of a shingle look for partners than the one before.
-_WAVE_GROWTH = 16
+MISS_RATE = 1e-7
+
+# This many nodes of a shingle look for partners at first, and in each further wave that many times more.
+FIRST_WAVE, _WAVE_GROWTH = 128, 16
 
 # A set's parity has a bit for the oddness of each of 1,024 hash classes. Two sets differ in at least as
 # many elements as their parities do in bits.
@@ -60,8 +62,8 @@ def group_near_duplicates(
     documents: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    miss_rate: float = 1e-7,
-    first_wave: int = 128,
+    miss_rate: float = MISS_RATE,
+    first_wave: int = FIRST_WAVE,
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over links) and ``kept``.
 
@@ -73,14 +75,42 @@ def group_near_duplicates(
     are kept. Repeated rows get equal results, and rows that share only their id are judged apart. Texts
     count whole, and no rows give no rows.
     """
+
+    def describe(found: Column) -> Column:
+        kept = found["component_id"].eqNullSafe(F.col("doc_id"))
+        return F.struct(*(found[name].alias(name) for name in ("n_shingles", "component_id")), kept.alias("kept"))
+
+    return with_findings(documents, _find_groups(documents, shingle_words, threshold, miss_rate, first_wave), describe)
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The first document of each group of :func:`group_near_duplicates`, with the columns that it came with.
+
+    Of rows that repeat both the id and the text, one stays.
+    """
+    key, number, first = (private_name() for _ in range(3))
+    groups = _find_groups(documents, shingle_words, threshold, MISS_RATE, FIRST_WAVE)
+    later = groups.filter(F.col("component_id") < F.col("doc_id"))
+    later = later.select(F.struct("doc_id", "text_hash").alias(key), F.col("component_id").alias(first))
+    # Spark thins out repeated rows before the shuffle, and the join then uses the same shuffle.
+    copies = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text")))
+    single = documents.withColumn(key, row_key()).withColumn(number, F.row_number().over(copies))
+    judged = single.filter(F.col(number) == 1).join(later, key, "left")
+    return judged.filter(F.col(first).isNull()).drop(key, number, first)
+
+
+def _find_groups(
+    documents: DataFrame, shingle_words: int, threshold: float, miss_rate: float, first_wave: int
+) -> DataFrame:
+    """``n_shingles, component_id`` for each ``doc_id, text_hash``."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
     similarity, banding = Fraction(str(threshold)).limit_denominator(10_000), Banding.catching(threshold, miss_rate)
     texts = documents.select(row_key().alias("key"), whole_text("text").alias("text")).select("key.*", "text")
     with working_tables(documents.sparkSession) as store:
         rows = store(_sketch_rows(texts, shingle_words, banding))
-        firsts = [F.min(name).alias(name) for name in ("node", "doc_id", "text_hash")]
-        nodes = store(rows.dropna(subset="digest").groupBy("digest").agg(*firsts, F.first("bands").alias("bands")))
+        first_row = F.min_by(F.struct("node", "doc_id", "text_hash", "bands"), "doc_id").alias("row")
+        nodes = store(rows.dropna(subset="digest").groupBy("digest").agg(first_row).select("digest", "row.*"))
         members, memberships = measured(store, _bucket_members(nodes), F.count("*"))
         # No table of the buckets or of their nodes has more rows than there are memberships.
         small = _hint_for(memberships)
@@ -103,26 +133,7 @@ def group_near_duplicates(
                 components = small(store(connected_components(links)))
             if most_outsiders <= wave:
                 break
-        findings = materialize(_label_rows(rows, nodes, components, small), "groups")
-
-    def describe(found: Column) -> Column:
-        kept = found["component_id"].eqNullSafe(F.col("doc_id"))
-        return F.struct(*(found[name].alias(name) for name in ("n_shingles", "component_id")), kept.alias("kept"))
-
-    return with_findings(documents, findings, describe)
-
-
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The first document of each group of :func:`group_near_duplicates`, with the columns that it came with.
-
-    Of rows that repeat both the id and the text, one stays.
-    """
-    whole, number = private_name(), private_name()
-    packed = documents.select("doc_id", "text", F.struct("*").alias(whole))
-    kept = group_near_duplicates(packed, shingle_words, threshold).filter("kept").select(f"{whole}.*")
-    others = F.to_json(F.struct("*").dropFields("text"))
-    copies = Window.partitionBy(row_key()).orderBy(others)
-    return kept.withColumn(number, F.row_number().over(copies)).filter(F.col(number) == 1).drop(number)
+        return materialize(_label_rows(rows, nodes, components, small), "groups")
 
 
 def _sketch_rows(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
