@@ -117,16 +117,16 @@ def _send_sightings(window: int, buckets: int, batches: Iterator[pa.RecordBatch]
     for sightings in arrays.gathered(scan(), _SIGHTINGS_PER_TASK):
         unsettled, shared = _one_per_anchor(sightings)
         targets, packets = arrays.packets(unsettled, unsettled["anchor"] // ((1 << _ANCHOR_BITS) // buckets + 1))
-        # What is settled already only needs a ride to the result, with any bucket.
-        riders = arrays.pack(shared, np.linspace(0, len(shared), len(targets) + 1).astype(int))
-        yield pa.record_batch({"bucket": targets, "unsettled": packets, "shared": riders})
+        yield pa.record_batch({"bucket": targets, "unsettled": packets, "shared": pa.repeat(b"", len(targets))})
+        targets, packets = arrays.dealt(shared, buckets)
+        yield pa.record_batch({"bucket": targets, "unsettled": pa.repeat(b"", len(targets)), "shared": packets})
 
 
 def _settle_bucket(packets: pa.Table, crowded_above: int) -> pa.Table:
     unsettled, _ = arrays.unpack(packets["unsettled"].combine_chunks(), _SIGHTING)
-    riders, _ = arrays.unpack(packets["shared"].combine_chunks(), _SIGHTING)
+    passing, _ = arrays.unpack(packets["shared"].combine_chunks(), _SIGHTING)
     firsts, others = _one_per_anchor(unsettled)
-    shared = arrays.joined([riders, others, firsts.compress(firsts["times"] > 1)])
+    shared = arrays.joined([passing, others, firsts.compress(firsts["times"] > 1)])
     crowded = firsts.compress(firsts["times"] > crowded_above)
     by_shard = pa.table(arrays.packets(shared["anchor"], shared["shard"]), ["shard", "anchors"])
     counts = pa.table({"crowded": crowded["anchor"], "times": crowded["times"]})

@@ -121,6 +121,13 @@ def packets(values: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, pa.Arr
     return targets[order[firsts]], pack(values.take(order), np.append(firsts, len(values)))
 
 
+def dealt(values: np.ndarray, buckets: int) -> tuple[np.ndarray, pa.Array]:
+    """Records that only pass through a shuffle, in small packets that are spread evenly over all buckets."""
+    offsets = np.append(np.arange(0, len(values), 256), len(values))
+    hashes = hash_pieces(values.view(np.uint8), offsets[:-1] * values.itemsize, offsets[1:] * values.itemsize)
+    return (hashes % np.uint64(buckets)).view(np.int64), pack(values, offsets)
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """Consecutive pieces of an array as Arrow lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -88,14 +88,9 @@ def count_below(ordered: Column, value: Column) -> Column:
     return F.aggregate(powers, F.lit(0), advance)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def bucket_count(spark: SparkSession, items: int, per_bucket: int) -> int:
-    """Enough hash buckets to keep each at about ``per_bucket`` items, and to give every partition a few."""
-    return max(items // per_bucket + 1, 3 * shuffle_partitions(spark))
+    """Enough hash buckets to keep each at about ``per_bucket`` items, and to give every core a few."""
+    return max(items // per_bucket + 1, 4 * spark.sparkContext.defaultParallelism)
 
 
 def measured(store: Store, rows: DataFrame, total: Column) -> tuple[DataFrame, int]:

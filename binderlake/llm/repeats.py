@@ -41,7 +41,7 @@ _MAX_CROWDED_ANCHORS = 250_000
 # A verdict is about consecutive windows. With shift 0 they repeat an earlier document. Otherwise they
 # equal the windows that many bytes earlier in their own text, and share their fate.
 _VERDICT = np.dtype([("doc_id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("windows", "<i4"), ("shift", "<i4")])
-_VERDICTS_PER_PACKET, _VERDICTS_PER_STEP = 256, 1 << 15
+_VERDICTS_PER_STEP = 1 << 15
 _PACKET = "bucket long, prefix_lengths binary, tails binary, verdicts binary"
 _SPANS = "array<struct<start int, end int>>"
 _SIGN_BIT = np.uint64(1 << 63)
@@ -173,6 +173,7 @@ def _selected_suffixes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             shard, wanted = own_shard, wanted if own_shard == shard else wanted[:0]
             if not has_texts:
                 wanted = np.sort(np.append(wanted, arrays.unpack(rows["anchors"], np.int64)[0]))
+                wanted = wanted[arrays.starts_run(wanted)]
                 continue
             data, offsets = arrays.unpack(rows["text"])
             for found in phrases(data, offsets, window):
@@ -182,8 +183,11 @@ def _selected_suffixes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _packets(unsettled: np.ndarray, verdicts: np.ndarray, routing_bytes: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Sorted suffixes as a run for each bucket, which their first bytes choose, and the verdicts reached on the way."""
-    yield _verdict_packets(verdicts, buckets)
-    targets = _buckets_of(unsettled, routing_bytes, buckets)
+    targets, passing = arrays.dealt(verdicts, buckets)
+    yield _packet_batch(targets, verdicts=passing)
+    starts = np.arange(len(unsettled)) * unsettled.itemsize
+    hashes = arrays.hash_pieces(unsettled.view(np.uint8), starts, starts + routing_bytes)
+    targets = (hashes % np.uint64(buckets)).view(np.int64)
     by_bucket = np.argsort(targets, kind="stable")
     firsts = np.flatnonzero(arrays.starts_run(targets[by_bucket]))
     prefix_lengths, tails = front_code(_bytes_of(unsettled.take(by_bucket)), np.append(firsts, len(targets)))
@@ -191,24 +195,11 @@ def _packets(unsettled: np.ndarray, verdicts: np.ndarray, routing_bytes: int, bu
     yield _packet_batch(targets[by_bucket[firsts]], prefix_lengths=prefix_lengths, tails=tails)
 
 
-def _verdict_packets(verdicts: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Verdicts only pass through a bucket, so they are dealt out evenly."""
-    firsts = np.arange(0, len(verdicts), _VERDICTS_PER_PACKET)
-    targets = _buckets_of(verdicts[firsts], verdicts.itemsize, buckets)
-    return _packet_batch(targets, verdicts=arrays.pack(verdicts, np.append(firsts, len(verdicts))))
-
-
 def _packet_batch(targets: np.ndarray, **content: pa.Array) -> pa.RecordBatch:
     blank = dict.fromkeys(("prefix_lengths", "tails", "verdicts"), pa.repeat(b"", len(targets)))
     return pa.record_batch({"bucket": targets} | blank | content)
 
 
-def _buckets_of(items: np.ndarray, leading_bytes: int, buckets: int) -> np.ndarray:
-    starts = np.arange(len(items)) * items.itemsize
-    hashes = arrays.hash_pieces(items.view(np.uint8), starts, starts + leading_bytes)
-    return (hashes % np.uint64(buckets)).view(np.int64)
-
-
 def _sort_and_settle(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ordered = suffixes.take(np.argsort(as_strings(_bytes_of(suffixes)), kind="stable"))
     is_unsettled, verdicts = _settle_equals(ordered, common_prefixes(_bytes_of(ordered)))
@@ -218,7 +209,8 @@ def _sort_and_settle(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _settle_equals(ordered: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which sorted suffixes are still open, and verdicts on the others.
 
-    Of equal suffixes, only the first in each text of the earliest document stays open.
+    Of equal suffixes, only the first in each text of the earliest document stays open. Those of a
+    repeated row need one verdict between them.
     """
 
     def first_agreeing_before(field: str) -> np.ndarray:
@@ -227,7 +219,7 @@ def _settle_equals(ordered: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray,
     is_later = ordered["doc_rank"] != ordered["doc_rank"][first_agreeing_before("doc_rank")]
     first_in_text = first_agreeing_before("start")
     shifts = np.where(is_later, 0, ordered["start"] - ordered["start"][first_in_text])
-    settled = is_later | (shifts > 0)
+    settled = (is_later | (shifts > 0)) & (shared < ordered.itemsize)
     verdicts = _verdicts(ordered.compress(settled), 0, _window_counts(ordered)[settled], shifts[settled])
     return ~is_later & (first_in_text == np.arange(len(ordered))), verdicts
 
