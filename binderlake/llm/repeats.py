@@ -7,7 +7,9 @@
    array with the common prefix lengths, from which equal windows are read.
 4. The verdicts on a document's windows become its spans.
 
-Hashes only select and route. Whether two windows are equal is always decided by their bytes.
+Hashes only select and route. Whether two windows are equal is always decided by their bytes. What a
+task settles itself depends on the order of its texts, so they are sorted first: a task that is repeated
+after the loss of an executor then sends every bucket exactly what it sent before.
 """
 
 from __future__ import annotations
@@ -58,7 +60,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, crowded_above: int =
     nothing and takes nothing away. Rows with one id do not count against each other, and repeated rows
     get equal results. Long texts are scanned in pieces, and no rows give no rows.
 
-    The suffixes of an anchor that more than ``crowded_above`` documents share do not go to one bucket.
+    The suffixes of an anchor that occurs more than ``crowded_above`` times do not go to one bucket.
     Each of their windows is sorted as a suffix of its own, which spreads them over all buckets.
     """
     if not 16 <= window <= 144:
@@ -70,13 +72,13 @@ def remove_repeats(documents: DataFrame, window: int = 50, crowded_above: int =
     shards = bucket_count(spark, total_bytes, _SHARD_BYTES)
     texts = texts.withColumn("shard", F.pmod(F.col("doc_id").bitwiseXOR(F.col("text_hash")), F.lit(shards)).cast("int"))
     with working_tables(spark) as store:
-        anchors = shared_anchors(texts, total_bytes, window, crowded_above)
+        anchors = shared_anchors(texts.sortWithinPartitions("doc_id", "text_hash"), total_bytes, window, crowded_above)
         anchors, anchor_bytes = measured(store, anchors, F.sum(F.length("anchors")))
         buckets = bucket_count(spark, anchor_bytes // 8, _SUFFIXES_PER_TASK)
         spans = (
             texts.unionByName(anchors.select("shard", "anchors").dropna(), allowMissingColumns=True)
             .repartition("shard")
-            .sortWithinPartitions("shard", F.col("anchors").isNull())
+            .sortWithinPartitions("shard", F.asc_nulls_first("doc_id"), "text_hash", "anchors")
             .mapInArrow(partial(_send_runs, window, _most_crowded(anchors), buckets), _PACKET)
             .groupBy("bucket")
             .applyInArrow(lambda packets: _merge_bucket(packets, window, shards), "shard long, verdicts binary")
