@@ -39,29 +39,34 @@ def ranked(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def ranked_in_blocks(counts: DataFrame, by: Sequence[str], value: str, block: Column) -> DataFrame:
+def ranked_in_blocks(
+    counts: DataFrame, by: Sequence[str], value: str, block: Column, *, few_blocks: bool = False
+) -> DataFrame:
     """:func:`ranked` for groups with too many distinct values for one task.
 
     ``block`` must not decrease as the value grows. ``counts`` is read twice, for the totals of the blocks
-    and to rank within them. If it has no further columns, Spark serves both from one shuffle.
+    and to rank within them. If it has no further columns, Spark serves both from one shuffle. A caller
+    that knows a bound on the blocks of all groups says ``few_blocks`` to have their totals broadcast.
     """
     # As a struct the key is never null, so null groups join, and no filter makes the two readings differ.
     blocked = counts.withColumn("_key", F.struct(*by, block.alias("_block"))).drop(*by).repartition("_key")
     totals = blocked.groupBy("_key").agg(F.sum(F.when(F.col(value).isNotNull(), F.col("weight"))).alias("weight"))
     offsets = ranked(totals.select("*", "_key.*"), by, "_block")
+    offsets = offsets.select("_key", F.col("below").alias("_offset"), "group_size")
     return (
         ranked(blocked, ["_key"], value)
         .drop("group_size")
-        .join(offsets.select("_key", F.col("below").alias("_offset"), "group_size"), "_key")
+        .join(F.broadcast(offsets) if few_blocks else offsets, "_key")
         .withColumn("below", F.col("below") + F.col("_offset"))
         .select("*", "_key.*")
         .drop("_key", "_block", "_offset")
     )
 
 
-def ranked_prices(counts: DataFrame, by: Sequence[str], value: str = "price") -> DataFrame:
+def ranked_prices(counts: DataFrame, by: Sequence[str], value: str = "price", *, few_groups: bool = False) -> DataFrame:
     """:func:`ranked_in_blocks` for amounts in the range of a stored price."""
-    return ranked_in_blocks(counts, by, value, F.floor(F.col(value).cast("double") / _PRICE_BLOCK))
+    block = F.floor(F.col(value).cast("double") / _PRICE_BLOCK)
+    return ranked_in_blocks(counts, by, value, block, few_blocks=few_groups)
 
 
 def quantile(value: ColumnOrName, p: float, method: str = "hazen") -> Column:
@@ -83,15 +88,19 @@ def median_cents() -> Column:
     return quantile(cents("price"), 0.5)
 
 
-def box_stats(rows: DataFrame, value: str, by: Sequence[str], method: str = "hazen") -> DataFrame:
+def box_stats(
+    rows: DataFrame, value: str, by: Sequence[str], method: str = "hazen", *, few_groups: bool = False
+) -> DataFrame:
     """The numbers behind a box plot of a two-place decimal, for each group.
 
     Quartiles are found in cents, where they are exact, so a value on a fence is never misjudged.
+    ``few_groups`` says that ``by`` has a fixed, small number of values, which allows broadcasts.
     """
     group, amount = F.struct(*by).alias("_group"), cents(value)
     counts = value_counts(rows.filter(F.col(value).isNotNull()), by, value)
     quartiles = (quantile(amount, p, method).alias(name) for name, p in QUARTILES.items())
-    boxed = counts.select("*", group).join(ranked_prices(counts, by, value).groupBy(group).agg(*quartiles), "_group")
+    boxes = ranked_prices(counts, by, value, few_groups=few_groups).groupBy(group).agg(*quartiles)
+    boxed = counts.select("*", group).join(F.broadcast(boxes) if few_groups else boxes, "_group")
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     within = amount.between(F.col("q1") - reach, F.col("q3") + reach)
     return boxed.groupBy(*by).agg(

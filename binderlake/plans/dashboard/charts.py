@@ -111,8 +111,8 @@ def fitted_scores(scores: DataFrame) -> DataFrame:
 
 
 def price_boxes(priced: DataFrame, by: str) -> DataFrame:
-    """Box plot statistics of ``price`` for each cost bucket and value of ``by``."""
-    return box_stats(priced, "price", ["cmc_bucket", by])
+    """Box plot statistics of ``price`` for each cost bucket and value of ``by``, a label such as class or era."""
+    return box_stats(priced, "price", ["cmc_bucket", by], few_groups=True)
 
 
 def volatility_series(weeks: DataFrame, tables: Tables, min_rows: int = volatility.MIN_SAMPLE) -> DataFrame:
