@@ -66,9 +66,20 @@ class Database:
             ]
         return self.spark.read.jdbc(self._options["url"], table, predicates=ranges, properties=self._options)
 
-    def query(self, sql: str) -> DataFrame:
-        """The result of a query that the database runs itself."""
-        return self.spark.read.format("jdbc").options(**self._options, query=sql).load()
+    def query(self, sql: str, split_by: str | None = None) -> DataFrame:
+        """The result of a query that the database runs itself.
+
+        One task reads it, unless ``split_by`` names an integer or date column of the result. Then each
+        connection runs the query for one range of that column, so it must give the same rows every time.
+        Rows in which the column is null come with the first range.
+        """
+        reader = self.spark.read.format("jdbc").options(**self._options)
+        if split_by:
+            result, column = f"({sql}) query_result", self._dialect.quoteIdentifier(split_by)
+            low, high = self.query(f'SELECT MIN({column}) AS "low", MAX({column}) AS "high" FROM {result}').first()
+            if low is not None:
+                return reader.load(dbtable=result, partitionColumn=split_by, lowerBound=str(low), upperBound=str(high))
+        return reader.load(query=sql)
 
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""

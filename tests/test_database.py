@@ -69,6 +69,20 @@ def test_ids_of_any_form_are_read_back(spark, database):
     assert_same_rows(database["card_price"], rows["card_price"])
 
 
+@pytest.mark.parametrize("split_by", ["date", "amount"])
+def test_a_query_is_read_whole_in_ranges_of_a_column(spark, url, split_by):
+    database = Database(spark, url, USER, PASSWORD, numPartitions="4")
+    rows = frames(spark, card_price=[price_row("a", day, day) for day in range(20)] * 2)["card_price"]
+    append_table(rows, database, "card_price")
+    sql = 'SELECT "date", NULLIF(CAST("price" AS INT), 7) AS "amount" FROM card_price'
+
+    split = database.query(sql, split_by)
+    assert split.selectExpr("spark_partition_id()").distinct().count() == 4
+    assert split.count() == 40
+    assert_same_rows(split, database.query(sql))
+    assert database.query(f"{sql} WHERE 1 = 0", split_by).isEmpty()
+
+
 def test_batches_are_appended_once_across_a_stop(spark, database, small_dir):
     assert_same_rows(append_price_batches(spark, small_dir, database), stated_result(small_dir, "append_price_batches"))
 
