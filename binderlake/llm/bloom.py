@@ -23,6 +23,10 @@ MAX_BITS = 1 << 29
 _MIN_PROBES = 4
 
 
+class CascadeTooLargeError(ValueError):
+    """A list has too many keys for a cascade of the allowed size."""
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """One level of a cascade."""
@@ -61,7 +65,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, store: Store, max_bits
 
     The universe is scanned twice and never shuffled: the first level is sized to let through about as
     many of its keys as are listed. So the cascade grows with the list, and only with the logarithm of
-    the universe. One that would exceed ``max_bits`` raises ``ValueError`` before it is collected.
+    the universe. One that would exceed ``max_bits`` raises :class:`CascadeTooLargeError` before it is collected.
     """
     inside = store(listed.select("key").dropna().distinct())
     outside = universe.select("key").dropna()
@@ -71,7 +75,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, store: Store, max_bits
         probes = max(_MIN_PROBES, round(math.log2(max(outside_size, 1) / size)))
         words = math.ceil(size * probes / math.log(2) / 64)
         if 64 * (words + sum(len(level.words) for level in levels)) > max_bits:
-            raise ValueError(f"The cascade needs more than {max_bits} bits. Allow more, or split the list.")
+            raise CascadeTooLargeError(f"The cascade needs more than {max_bits} bits.")
         levels.append(_fill(inside, len(levels), probes, words))
         mistakes = outside.filter(levels[-1].passes(F.col("key")))
         if len(levels) == 1:

@@ -3,6 +3,7 @@
 A URL could be listed under a few keys: an ending of its host followed by a beginning of its path.
 The keys of all URLs are the universe of a cascade that knows exactly which of them are rules. So the
 pages are judged where they lie, with no join and no shuffle, however many of them share a host.
+Only a list too long for a cascade that every task can hold is joined instead, with the same results.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binderlake.functions.core import constant
-from binderlake.llm.bloom import MAX_BITS, build_cascade
+from binderlake.llm.bloom import MAX_BITS, CascadeTooLargeError, build_cascade
 from binderlake.llm.frames import working_tables
+from binderlake.operators.joins import lookup_join
+from binderlake.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -31,7 +34,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_bit
 
     Where no rule fits, ``rule`` is null and the verdict is ``default``. A URL that is null or has no
     ``://`` has an empty host and path. Repeated rows repeat, and either table may be empty. ``pages`` is
-    read more than once and must hold the same URLs each time.
+    read more than once and must hold the same URLs each time. ``max_bits`` bounds the size of a cascade,
+    not the number of rules.
     """
     parts = {
         "host": _ascii_lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, 1)),
@@ -45,9 +49,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_bit
         "verdict",
     )
     keys = _possible_keys([shape.asDict() for shape in listed.select("labels", "path_length").distinct().collect()])
-    with working_tables(pages.sparkSession) as store:
-        is_rule = build_cascade(listed, located.select(F.explode(keys["key"]).alias("key")), store, max_bits)
-        blocks = build_cascade(listed.filter(F.col("verdict") == BLOCK), listed, store, max_bits)
+    try:
+        with working_tables(pages.sparkSession) as store:
+            is_rule = build_cascade(listed, located.select(F.explode(keys["key"]).alias("key")), store, max_bits)
+            blocks = build_cascade(listed.filter(F.col("verdict") == BLOCK), listed, store, max_bits)
+    except CascadeTooLargeError:
+        return _judge_by_joins(located, listed, keys, default)
 
     longest = F.array_max(F.filter(keys, lambda candidate: is_rule.contains(candidate["key"])))["key"]
     rule = F.col("rule")
@@ -55,6 +62,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_bit
     return located.withColumn("rule", longest).withColumn("verdict", verdict)
 
 
+def _judge_by_joins(located: DataFrame, listed: DataFrame, keys: Column, default: str) -> DataFrame:
+    """Judge each distinct address once. A key that many addresses share, or an address of many pages, is salted."""
+    address = ["host", "path"]
+    strictest = F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW).alias("verdict")
+    candidates = materialize(located.select(address).distinct().select(*address, F.inline(keys)), "url-keys")
+    fitting = lookup_join(candidates, listed.groupBy("key").agg(strictest), ["key"], spread_by=address)
+    longest = fitting.groupBy(address).agg(F.max(F.struct("length", "labels", "key", "verdict")).alias("fit"))
+    packed = located.select(*address, F.struct("*").alias("page"))
+    joined = lookup_join(packed, longest, address, "left", spread_by=["page.url"])
+    verdict = F.coalesce("fit.verdict", F.lit(default))
+    judged = F.col("page").withField("rule", F.col("fit.key")).withField("verdict", verdict)
+    return joined.select(judged.alias("page")).select("page.*")
+
+
 def _possible_keys(shapes: list[dict]) -> Column:
     """A URL's key for each shape that some rule has, as structs that sort by precedence."""
     host, path = F.col("host"), F.col("path")

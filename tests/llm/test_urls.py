@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from binderlake.llm.bloom import build_cascade
+from binderlake.llm.bloom import MAX_BITS, build_cascade
 from binderlake.llm.frames import working_tables
 from binderlake.llm.queries import URL_RULES
 from binderlake.llm.urls import judge_urls
@@ -17,13 +18,15 @@ from tests.llm.corpora import results, table
 RULES = "verdict string, host string, path string"
 
 
-def test_verdicts_equal_a_search_of_all_rules(spark, capsys):
+@pytest.mark.parametrize(("max_bits", "steps"), [(MAX_BITS, set()), (1, {"Join", "Exchange"})])
+def test_verdicts_equal_a_search_of_all_rules(spark, capsys, max_bits, steps):
     hosts = ["com", "WWW.Example.com", "a.www.example.com", "badexample.com", "x..net", "É.org", "net:80", "a." * 9_000]
     paths = ["", "/", "/en", "/en/", "/EN/", "/es/é?x=/en/", "?a://com/", "/fr/#top", "/en/" + "p" * 50_000]
     urls = [None, "", "example.com/en/", "://", *(f"http://{host}{path}" for host, path in product(hosts, paths))] * 2
     rules = [*URL_RULES, ("block", "org", ""), ("allow", "net", "/es/é")]
     listed = table(spark, RULES, [*rules, ("allow", "NET", "/fr/"), (None, "com", "/en"), ("allow", None, "/")])
-    judged = judge_urls(table(spark, "url string", list(zip(urls))).withColumn("host", F.lit("old")), listed)
+    pages = table(spark, "url string", list(zip(urls))).withColumns({"host": F.lit("old"), "rule": F.lit(0)})
+    judged = judge_urls(pages, listed, max_bits=max_bits)
     found = results(judged)
     assert len(found) == len(urls)
     for row in found:
@@ -37,7 +40,14 @@ def test_verdicts_equal_a_search_of_all_rules(spark, capsys):
         rule, verdict = max(fitting, key=lambda fit: len(fit[0]), default=(None, "allow"))
         assert (row["host"], row["path"], row["rule"], row["verdict"]) == (host, path, rule, verdict)
     judged.explain(True)
-    assert not re.search("Join|Exchange|Python|Arrow", capsys.readouterr().out)
+    assert set(re.findall("Join|Exchange|Python|Arrow", capsys.readouterr().out)) == steps
+
+
+def test_a_list_beyond_the_cascade_size_judges_hot_hosts_and_addresses(spark):
+    urls = ["http://a.net/es/same"] * 900 + [f"http://example.com/en/{number}" for number in range(900)] + [None] * 900
+    judged = judge_urls(table(spark, "url string", list(zip(urls))), table(spark, RULES, URL_RULES), max_bits=1)
+    outcomes = Counter((row["rule"], row["verdict"]) for row in results(judged))
+    assert outcomes == {("net/es/", "block"): 900, ("example.com/en/", "block"): 900, (None, "allow"): 900}
 
 
 def test_either_table_may_be_empty(spark):
