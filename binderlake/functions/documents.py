@@ -54,6 +54,11 @@ def document_status(body: str, has_entries: Column) -> Column:
     )
 
 
+def has_mistyped_data(body: str) -> Column:
+    """Whether a well-formed document gives ``data`` a value that is neither an object nor null."""
+    return parse_document(body, "struct<data:map<string,string>>").isNull()
+
+
 def json_shape(value: ColumnOrName) -> Column:
     """The JSON type of a variant: ``absent``, ``string``, ``object``, ``list`` or ``other``."""
 

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from binderlake.functions.documents import ANY_OBJECT, MALFORMED, NO_DATA, OK, document_status, typed_entries
+from binderlake.functions.documents import (
+    ANY_OBJECT,
+    MALFORMED,
+    NO_DATA,
+    OK,
+    document_status,
+    has_mistyped_data,
+    typed_entries,
+)
 from binderlake.functions.text import fill_default
 from binderlake.sources.folders import arrow_uri
 from binderlake.sources.scratch import materialize
@@ -53,26 +61,44 @@ def split_documents(files: DataFrame, tasks: int, piece_bytes: int = PIECE_BYTES
     ranges = files.select("path", "length", starts).withColumn("end", F.least(F.col("start") + piece_bytes, "length"))
     scanned = _for_each(ranges, tasks, _scan_range, _RANGE_REPORT)
     pieces = _for_each(_piece_bounds(scanned), tasks, _read_piece, "body binary")
-    pieces = pieces.select("path", "length", "start", F.col("body").cast("string"))
-    counted = pieces.withColumn("entries", F.array_size(F.map_keys(typed_entries("body", ANY_OBJECT))))
-    judged = materialize(counted.withColumn("status", document_status("body", F.col("entries").isNotNull())), "pieces")
+    judged = materialize(_judge_pieces(pieces), "pieces")
 
     file, in_order = Window.partitionBy("path"), Window.partitionBy("path").orderBy("start")
+    last_data_start = F.max(F.when(F.col("opens_data"), F.col("start")).otherwise(0)).over(file)
+    # The bodies stay out of the windows, which would bring all of a file into one task.
+    outlines = judged.drop("body").withColumn("is_superseded", F.col("start") < last_data_start)
+    outlines = outlines.withColumn("entries", F.when(~F.col("is_superseded"), F.col("entries")))
     is_damaged = F.bool_or(~F.col("status").isin(OK, NO_DATA)).over(file)
+    has_data = (F.count("entries").over(file) > 0) & ~F.bool_or("is_mistyped").over(file)
     split = F.struct(
         F.row_number().over(in_order).alias("piece"),
         _total_before(F.col("entries")).cast("int").alias("entries_before"),
         F.col("length").alias("bytes"),
-        F.when(is_damaged, MALFORMED).when(F.count("entries").over(file) > 0, OK).otherwise(NO_DATA).alias("status"),
+        F.when(is_damaged, MALFORMED).when(has_data, OK).otherwise(NO_DATA).alias("status"),
     )
     is_readable = F.col("split.status") == OK
-    # The bodies stay out of the windows, which would bring all of a file into one task.
-    verdicts = judged.select("path", "start", split.alias("split")).filter(is_readable | (F.col("split.piece") == 1))
+    verdicts = outlines.select("path", "start", "is_superseded", split.alias("split"))
+    verdicts = verdicts.filter(is_readable | (F.col("split.piece") == 1))
     dated = materialize(verdicts.join(files.select("path", "modificationTime"), "path"), "piece-verdicts")
-    body = F.when(is_readable, F.col("body")).alias("body")
+    # Of a repeated key only the last value counts, so a further one voids a piece's entries and keeps its other members.
+    voided = F.concat(F.left("body", F.length("body") - 1), F.lit(',"data":null}'))
+    body = F.when(is_readable, F.when(F.col("is_superseded"), voided).otherwise(F.col("body"))).alias("body")
     return judged.join(dated, ["path", "start"]).select("path", "modificationTime", body, "split")
 
 
+def _judge_pieces(pieces: DataFrame) -> DataFrame:
+    """Each piece's number of ``entries`` and ``status``, and whether a ``data`` opens in it or is mistyped."""
+    continues_member = F.col("before.heading").isNotNull()
+    own_keys = F.filter(F.json_object_keys("body"), lambda _, place: (place > 0) | ~continues_member)
+    return (
+        pieces.withColumn("body", F.col("body").cast("string"))
+        .select("path", "length", "start", "body", F.array_contains(own_keys, "data").alias("opens_data"))
+        .withColumn("entries", F.array_size(F.map_keys(typed_entries("body", ANY_OBJECT))))
+        .withColumn("status", document_status("body", F.col("entries").isNotNull()))
+        .withColumn("is_mistyped", (F.col("status") == NO_DATA) & has_mistyped_data("body"))
+    )
+
+
 def _earlier_ranges() -> WindowSpec:
     return Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
 

@@ -245,6 +245,26 @@ def test_reading_in_pieces_changes_no_result(spark, splitting_session, damaged_d
     assert_same_rows(plan(splitting_session, str(damaged_dumps)), whole)
 
 
+def test_a_repeated_data_key_is_read_alike_whole_and_in_pieces(spark, splitting_session, tmp_path):
+    old, new = ({f"{age} {number}": {"cards": []} for number in range(30)} for age in ("old", "new"))
+    # Made-up documents that give the key several times, with these values.
+    repeats = [(old, new), (old, {"tiny": None}), ({"tiny": None}, new), (old, None, new), (old, {})]
+    repeats += [(old, None), (old, 5), (5, new), (list(old) * 3, new), (old, "")]
+    for dump in ("catalog_files", "price_files"):
+        (tmp_path / dump).mkdir()
+    for file_id, values in enumerate(repeats):
+        members = ", ".join(f'"data": {json.dumps(value)}' for value in values)
+        (tmp_path / "catalog_files" / f"{file_id}.json").write_text(f'{{"meta": {{"date": "2026-05-01"}}, {members}}}')
+    (tmp_path / "price_files" / "1.json").write_text("{}")
+
+    sets = catalog.read_catalog(splitting_session, str(tmp_path))
+    assert dict(rows_of(sets.groupBy("file_id").count())) == {0: 30, 1: 1, 2: 30, 3: 30}
+    assert_same_rows(sets, catalog.read_catalog(spark, str(tmp_path)).toArrow())
+    whole_audit = audit_dump_files(spark, str(tmp_path)).toArrow()
+    assert_same_rows(audit_dump_files(splitting_session, str(tmp_path)), whole_audit)
+    assert dump_day(read_documents(splitting_session, tmp_path / "catalog_files" / "0.json")) == date(2026, 5, 1)
+
+
 def test_a_split_file_keeps_its_id_and_its_day(splitting_session, damaged_dumps):
     documents = read_documents(splitting_session, damaged_dumps / "price_files")
     pieces = dict(rows_of(documents.groupBy("file_id").count()))
