@@ -141,9 +141,14 @@ def list_offsets(values: pa.Array) -> np.ndarray:
 def block_slices(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut strings, binaries or lists into blocks of about ``size`` bytes or items. No value is cut."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    return sized_slices(lengths.fill_null(0).to_numpy(), size)
+
+
+def sized_slices(lengths: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[slice]:
+    """:func:`block_slices` for values of these lengths."""
     # Each value also counts for what is kept about it, which limits the rows of a block of tiny texts.
-    starts = offsets_of(lengths.fill_null(0).to_numpy() + 64)[:-1]
-    edges = [*np.flatnonzero(starts_run(starts // size)).tolist(), len(values)]
+    starts = offsets_of(lengths + 64)[:-1]
+    edges = [*np.flatnonzero(starts_run(starts // size)).tolist(), len(lengths)]
     return map(slice, edges, edges[1:])
 
 

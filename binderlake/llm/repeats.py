@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from binderlake.functions.core import bind
 from binderlake.llm import arrays
 from binderlake.llm.anchors import Phrases, anchor_length, anchors_of, phrases, shared_anchors
-from binderlake.llm.frames import bucket_count, measured, records, row_key, with_findings, working_tables
+from binderlake.llm.frames import bucket_count, by_blocks, measured, records, row_key, with_findings, working_tables
 from binderlake.llm.sorted_runs import as_strings, common_prefixes, decode_run, front_code, merge_runs, read_run
 from binderlake.sources.scratch import materialize
 
@@ -76,7 +76,8 @@ def remove_repeats(documents: DataFrame, window: int = 50, crowded_above: int =
         anchors, anchor_bytes = measured(store, anchors, F.sum(F.length("anchors")))
         buckets = bucket_count(spark, anchor_bytes // 8, _SUFFIXES_PER_TASK)
         spans = (
-            texts.unionByName(anchors.select("shard", "anchors").dropna(), allowMissingColumns=True)
+            texts.withColumn("text", by_blocks(_compressed, F.col("text"), "binary"))
+            .unionByName(anchors.select("shard", "anchors").dropna(), allowMissingColumns=True)
             .repartition("shard")
             .sortWithinPartitions("shard", F.asc_nulls_first("doc_id"), "text_hash", "anchors")
             .mapInArrow(partial(_send_runs, window, _most_crowded(anchors), buckets), _PACKET)
@@ -94,6 +95,18 @@ def _most_crowded(anchors: DataFrame) -> np.ndarray:
     return np.sort(crowded.limit(_MAX_CROWDED_ANCHORS).toArrow()["crowded"].to_numpy())
 
 
+def _compressed(contents: pa.Array) -> pa.Array:
+    """Each binary as a zstandard frame. Spark's default codec for shuffles saves only about a fifth of prose."""
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, contents.to_numpy(False)), pa.binary())
+
+
+def _decompressed(rows: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Blocks of rows with the bytes and offsets of their texts. A block is bounded however well they compress."""
+    frames, decompress = rows["text"].to_pylist(), zstandard.ZstdDecompressor().decompress
+    for block in arrays.sized_slices(np.fromiter(map(zstandard.frame_content_size, frames), np.int64)):
+        yield rows[block], *arrays.unpack(pa.array(map(decompress, frames[block]), pa.large_binary()))
+
+
 def _cut(spans: Column) -> Column:
     def describe(content: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content))
@@ -166,7 +179,7 @@ def _send_runs(
 
 
 def _selected_suffixes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The suffixes at shared anchors, from rows in which each shard's anchors come before its texts."""
+    """The suffixes at shared anchors, from rows in which each shard's anchors come before its compressed texts."""
     shard, wanted = None, np.empty(0, np.int64)
     for batch in batches:
         sections = 2 * batch["shard"].to_numpy().astype(np.int64) + batch["anchors"].is_null().to_numpy(False)
@@ -177,10 +190,10 @@ def _selected_suffixes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterat
                 wanted = np.sort(np.append(wanted, arrays.unpack(rows["anchors"], np.int64)[0]))
                 wanted = wanted[arrays.starts_run(wanted)]
                 continue
-            data, offsets = arrays.unpack(rows["text"])
-            for found in phrases(data, offsets, window):
-                if (is_shared := arrays.is_among(found.anchor, wanted)).any():
-                    yield _cut_out(rows, data, offsets, Phrases(*(column[is_shared] for column in found)), window)
+            for block, data, offsets in _decompressed(rows):
+                for found in phrases(data, offsets, window):
+                    if (is_shared := arrays.is_among(found.anchor, wanted)).any():
+                        yield _cut_out(block, data, offsets, Phrases(*(column[is_shared] for column in found)), window)
 
 
 def _packets(unsettled: np.ndarray, verdicts: np.ndarray, routing_bytes: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -193,8 +206,7 @@ def _packets(unsettled: np.ndarray, verdicts: np.ndarray, routing_bytes: int, bu
     by_bucket = np.argsort(targets, kind="stable")
     firsts = np.flatnonzero(arrays.starts_run(targets[by_bucket]))
     prefix_lengths, tails = front_code(_bytes_of(unsettled.take(by_bucket)), np.append(firsts, len(targets)))
-    tails = pa.array(map(zstandard.ZstdCompressor(level=1).compress, tails.to_numpy(False)), pa.binary())
-    yield _packet_batch(targets[by_bucket[firsts]], prefix_lengths=prefix_lengths, tails=tails)
+    yield _packet_batch(targets[by_bucket[firsts]], prefix_lengths=prefix_lengths, tails=_compressed(tails))
 
 
 def _packet_batch(targets: np.ndarray, **content: pa.Array) -> pa.RecordBatch:
