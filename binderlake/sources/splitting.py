@@ -80,7 +80,7 @@ def split_documents(files: DataFrame, tasks: int, piece_bytes: int = PIECE_BYTES
     verdicts = outlines.select("path", "start", "is_superseded", split.alias("split"))
     verdicts = verdicts.filter(is_readable | (F.col("split.piece") == 1))
     dated = materialize(verdicts.join(files.select("path", "modificationTime"), "path"), "piece-verdicts")
-    # Of a repeated key only the last value counts, so a further one voids a piece's entries and keeps its other members.
+    # Of a repeated key only the last value counts, so one more voids a piece's entries and keeps its other members.
     voided = F.concat(F.left("body", F.length("body") - 1), F.lit(',"data":null}'))
     body = F.when(is_readable, F.when(F.col("is_superseded"), voided).otherwise(F.col("body"))).alias("body")
     return judged.join(dated, ["path", "start"]).select("path", "modificationTime", body, "split")
