@@ -11,12 +11,14 @@ Only the groups are wanted, not every link, so the members of a bucket are never
    shingle's main group look for partners there, in waves of growing size, so that groups that turn out
    to be one stop being compared.
 
-Every link is confirmed on the two full sets of words.
+Every link is confirmed on the two full sets of words. One group may hold much of the corpus, so in a
+large one the joins on what its members share (text, band, shingle, center and component) are salted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache, partial
 from itertools import count
@@ -41,13 +43,12 @@ from binderlake.llm.frames import (
 )
 from binderlake.llm.sketches import Banding, band_keys, exact_shingles, hashed_shingles, sketch
 from binderlake.operators.graph import connected_components
+from binderlake.operators.joins import lookup_join
 from binderlake.sources.scratch import materialize
 
-# The most rows, of a few numbers each, that are broadcast. Larger tables are joined by a shuffle.
+# The most rows, of a few numbers each, that are broadcast or that one key may bring into one task.
 MAX_BROADCAST_ROWS = 1_000_000
 
-Hint = Callable[[DataFrame], DataFrame]
-
 MISS_RATE = 1e-7
 
 # This many nodes of a shingle look for partners at first, and in each further wave that many times more.
@@ -58,6 +59,23 @@ FIRST_WAVE, _WAVE_GROWTH = 128, 16
 _PARITY_WORDS = 16
 
 
+@dataclass(frozen=True)
+class _Joins:
+    """How to join, given a counted bound on the ``rows`` involved."""
+
+    rows: int
+
+    def small(self, table: DataFrame) -> DataFrame:
+        """A table of at most ``rows`` rows, marked for broadcast if that is few."""
+        return F.broadcast(table) if self.rows <= MAX_BROADCAST_ROWS else table
+
+    def by_group(self, members: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """Join on a key that up to ``rows`` members share. Spark cannot split it itself if ``table`` aggregates it."""
+        if self.rows <= MAX_BROADCAST_ROWS:
+            return members.join(table, on, how)
+        return lookup_join(members, table, [on], how, spread_by=members.columns)
+
+
 def group_near_duplicates(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -108,32 +126,35 @@ def _find_groups(
     similarity, banding = Fraction(str(threshold)).limit_denominator(10_000), Banding.catching(threshold, miss_rate)
     texts = documents.select(row_key().alias("key"), whole_text("text").alias("text")).select("key.*", "text")
     with working_tables(documents.sparkSession) as store:
-        rows = store(_sketch_rows(texts, shingle_words, banding))
+        rows, row_count = measured(store, _sketch_rows(texts, shingle_words, banding), F.count("*"))
+        in_corpus = _Joins(row_count)
         first_row = F.min_by(F.struct("node", "doc_id", "text_hash", "bands"), "doc_id").alias("row")
         nodes = store(rows.dropna(subset="digest").groupBy("digest").agg(first_row).select("digest", "row.*"))
-        members, memberships = measured(store, _bucket_members(nodes), F.count("*"))
+        members, memberships = measured(store, _bucket_members(nodes, in_corpus), F.count("*"))
         # No table of the buckets or of their nodes has more rows than there are memberships.
-        small = _hint_for(memberships)
+        in_buckets = _Joins(memberships)
+        small = in_buckets.small
         wanted = nodes.join(small(members), "node", "left_semi").select("node", "doc_id", "text_hash")
         candidates = texts.join(small(wanted), ["doc_id", "text_hash"]).select("node", "text")
         candidates = store(candidates.dropDuplicates(["node"]))
 
-        tried = store(_pairs_with_centers(members, small))
-        links = store(_verify(tried, candidates, small, shingle_words, similarity))
+        tried = store(_pairs_with_centers(members, in_buckets))
+        links = store(_verify(tried, candidates, in_buckets, shingle_words, similarity))
         components = small(store(connected_components(links)))
-        undecided = candidates.join(small(_in_mixed_buckets(members, components, tried, small)), "node", "left_semi")
-        sets = store(_shingle_sets(undecided, shingle_words))
-        prefixes, prefix_rows = measured(store, _rarest_shingles(sets, similarity), F.count("*"))
+        undecided = _in_mixed_buckets(members, components, tried, in_buckets)
+        sets = store(_shingle_sets(candidates.join(small(undecided), "node", "left_semi"), shingle_words))
+        prefixes, prefix_rows = measured(store, _rarest_shingles(sets, similarity, in_corpus), F.count("*"))
         for wave in (first_wave * _WAVE_GROWTH**number for number in count()):
-            contested = _contested(prefixes, components, _hint_for(prefix_rows))
+            contested = _contested(prefixes, components, _Joins(prefix_rows))
             prefixes, most_outsiders = measured(store, contested, F.max("outsiders"))
-            pairs, pair_rows = measured(store, _pairs_across_groups(prefixes, similarity, wave), F.count("*"))
+            pairs = _pairs_across_groups(prefixes, similarity, wave, in_corpus)
+            pairs, pair_rows = measured(store, pairs, F.count("*"))
             if pair_rows:
-                links = links.union(store(_verify(pairs, candidates, _hint_for(pair_rows), shingle_words, similarity)))
+                links = links.union(store(_verify(pairs, candidates, _Joins(pair_rows), shingle_words, similarity)))
                 components = small(store(connected_components(links)))
             if most_outsiders <= wave:
                 break
-        return materialize(_label_rows(rows, nodes, components, small), "groups")
+        return materialize(_label_rows(rows, nodes, components, in_corpus, in_buckets), "groups")
 
 
 def _sketch_rows(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
@@ -157,23 +178,19 @@ def _sketch_block(width: int, banding: Banding, texts: pa.Array) -> pa.Array:
     return records(n_shingles=np.diff(offsets), bands=bands)
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
+def _bucket_members(nodes: DataFrame, joins: _Joins) -> DataFrame:
     """``band, node, bucket_size`` for the buckets of more than one node."""
     members = nodes.select("node", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.count("*").alias("bucket_size")).filter(F.col("bucket_size") > 1)
-    return members.join(buckets, "band")
-
+    return joins.by_group(members, buckets, "band")
 
-def _hint_for(rows: int) -> Hint:
-    return F.broadcast if rows <= MAX_BROADCAST_ROWS else lambda table: table
 
-
-def _pairs_with_centers(members: DataFrame, small: Hint) -> DataFrame:
+def _pairs_with_centers(members: DataFrame, joins: _Joins) -> DataFrame:
     """At most one pair ``a < b`` for each node. A bucket's center is the member whose buckets are fullest."""
     reach = members.groupBy("node").agg(F.sum("bucket_size").alias("reach"))
     center = F.max(F.struct("reach", "node"))["node"].alias("center")
-    centers = members.join(small(reach), "node").groupBy("band").agg(center)
-    votes = members.join(small(centers), "band").filter(F.col("node") != F.col("center"))
+    centers = members.join(joins.small(reach), "node").groupBy("band").agg(center)
+    votes = joins.by_group(members, joins.small(centers), "band").filter(F.col("node") != F.col("center"))
     return _in_order(votes.groupBy("node").agg(F.mode("center", True).alias("center")), "node", "center")
 
 
@@ -181,7 +198,7 @@ def _in_order(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, hint: Hint, width: int, similarity: Fraction) -> DataFrame:
+def _verify(pairs: DataFrame, texts: DataFrame, joins: _Joins, width: int, similarity: Fraction) -> DataFrame:
     """Those of some distinct pairs whose full sets are similar."""
 
     def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +213,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, hint: Hint, width: int, similari
 
     ends = pairs.withColumn("node", F.explode(F.array("a", "b")))
     both = F.collect_list(F.col("text").cast("binary")).alias("texts")
-    return texts.join(hint(ends), "node").groupBy("a", "b").agg(both).mapInArrow(keep_similar, "a long, b long")
+    with_texts = joins.by_group(joins.small(ends), texts, "node")
+    return with_texts.groupBy("a", "b").agg(both).mapInArrow(keep_similar, "a long, b long")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -205,16 +223,16 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _in_mixed_buckets(members: DataFrame, components: DataFrame, tried: DataFrame, small: Hint) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, components: DataFrame, tried: DataFrame, joins: _Joins) -> DataFrame:
     """The nodes that share a bucket with another group, unless the bucket is a pair that was tried."""
     mixed = (
         _with_component(members, components)
         .groupBy("band", "bucket_size")
         .agg(F.min("node").alias("a"), F.max("node").alias("b"), varies("component").alias("mixed"))
         .filter("mixed")
-        .join(small(tried.withColumn("bucket_size", F.lit(2))), ["a", "b", "bucket_size"], "left_anti")
+        .join(joins.small(tried.withColumn("bucket_size", F.lit(2))), ["a", "b", "bucket_size"], "left_anti")
     )
-    return members.join(small(mixed), "band", "left_semi").select("node")
+    return joins.by_group(members, joins.small(mixed.select("band")), "band", "left_semi").select("node")
 
 
 def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -238,7 +256,7 @@ def _is_enough(overlap: Column, sizes: Column, similarity: Fraction) -> Column:
     return overlap * (similarity.numerator + similarity.denominator) >= sizes * similarity.numerator
 
 
-def _rarest_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _rarest_shingles(sets: DataFrame, similarity: Fraction, joins: _Joins) -> DataFrame:
     """The shingles that could be the rarest one that their set shares with a similar set.
 
     ``remaining`` counts the set's shingles that are no rarer, the most that the two could then share.
@@ -248,7 +266,7 @@ def _rarest_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
     common_first = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
     remaining, size = F.col("remaining"), F.col("size")
     return (
-        elements.join(shared.filter(F.col("sets") > 1), "shingle")
+        joins.by_group(elements, shared.filter(F.col("sets") > 1), "shingle")
         .withColumn("remaining", F.row_number().over(common_first).cast("long"))
         .filter(_is_enough(remaining, size + F.greatest(remaining, "smallest"), similarity))
         .select("shingle", "node", "size", "remaining")
@@ -256,7 +274,7 @@ def _rarest_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
     )
 
 
-def _contested(prefixes: DataFrame, components: DataFrame, hint: Hint) -> DataFrame:
+def _contested(prefixes: DataFrame, components: DataFrame, joins: _Joins) -> DataFrame:
     """The rows of shingles that several groups have, with the ``main`` group and the number of ``outsiders``."""
     placed = _with_component(prefixes.drop("main", "outsiders"), components)
     contests = (
@@ -268,10 +286,10 @@ def _contested(prefixes: DataFrame, components: DataFrame, hint: Hint) -> DataFr
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
     )
-    return placed.join(hint(contests.filter(F.col("outsiders") > 0)), "shingle")
+    return joins.by_group(placed, joins.small(contests.filter(F.col("outsiders") > 0)), "shingle")
 
 
-def _pairs_across_groups(contested: DataFrame, similarity: Fraction, wave: int) -> DataFrame:
+def _pairs_across_groups(contested: DataFrame, similarity: Fraction, wave: int, joins: _Joins) -> DataFrame:
     """The possible partners of about ``wave`` outsiders of each shingle, or of all if there are no more."""
     in_wave = F.pmod(F.xxhash64("node"), F.ceil(F.col("outsiders") / wave)) == 0
     seekers = contested.filter((F.col("component") != F.col("main")) & in_wave)
@@ -280,7 +298,7 @@ def _pairs_across_groups(contested: DataFrame, similarity: Fraction, wave: int)
     differences = add_up(
         F.bit_count(F.col("parity")[word].bitwiseXOR(seeker["parity"][word])) for word in range(_PARITY_WORDS)
     )
-    possible = contested.join(seekers, "shingle").filter(
+    possible = joins.by_group(contested, seekers, "shingle").filter(
         (F.col("component") != seeker["component"])
         & _is_enough(F.least("remaining", seeker["remaining"]), sizes, similarity)
         & _is_enough(sizes - differences, 2 * sizes, similarity)
@@ -288,9 +306,13 @@ def _pairs_across_groups(contested: DataFrame, similarity: Fraction, wave: int)
     return _in_order(possible, "node", "seeker.node").distinct()
 
 
-def _label_rows(rows: DataFrame, nodes: DataFrame, components: DataFrame, small: Hint) -> DataFrame:
+def _label_rows(
+    rows: DataFrame, nodes: DataFrame, components: DataFrame, in_corpus: _Joins, in_buckets: _Joins
+) -> DataFrame:
     names = nodes.join(components, "node").groupBy("component").agg(F.min("doc_id").alias("name"))
-    named = _with_component(nodes, components).join(small(names), "component", "left")
-    labelled = rows.join(named.select("digest", F.coalesce("name", "doc_id").alias("name")), "digest", "left")
+    placed = _with_component(nodes.select("node", "digest", "doc_id"), components)
+    named = in_buckets.by_group(placed, in_buckets.small(names), "component", "left")
+    named = named.select("digest", F.coalesce("name", "doc_id").alias("name"))
+    labelled = in_corpus.by_group(rows.drop("bands"), named, "digest", "left")
     component_id = F.coalesce("name", "doc_id").alias("component_id")
     return labelled.select("doc_id", "text_hash", "n_shingles", component_id).distinct()

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from binderlake.llm import near_duplicates
 from binderlake.llm.arrays import mix
 from binderlake.llm.near_duplicates import group_near_duplicates
 from binderlake.llm.sketches import Banding, sketch
+from binderlake.operators import joins
 from tests.llm.corpora import documents, edited, odd_rows, prose, results
 
 
@@ -50,6 +52,28 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert row["kept"] == (row["doc_id"] == row["component_id"])
 
 
+def test_a_dominant_group_is_salted_in_a_corpus_beyond_the_broadcast_limit(spark, monkeypatch):
+    salted, find_hot_keys = set(), joins.hot_keys
+
+    def noting_hot_keys(rows, on):
+        if hot := find_hot_keys(rows, on):
+            salted.update(on)
+        return hot
+
+    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 100)
+    monkeypatch.setattr(joins, "hot_keys", noting_hot_keys)
+    original = prose(1, 60)
+    texts = [original] * 150 + [f"{original} end{number}" for number in range(250)]
+    texts += [edited(original, seed, 2 + seed % 2) for seed in range(30)]
+    rows = [*zip(range(900, 0, -2), texts), *odd_rows(1_000)]
+    expected = groups_by_brute_force(rows, 4)
+    found = results(group_near_duplicates(documents(spark, rows), shingle_words=4))
+    assert salted == {"digest", "band", "node", "shingle", "component"}
+    assert len(found) == len(rows)
+    assert {(row["doc_id"], row["text"]): (row["n_shingles"], row["component_id"]) for row in found} == expected
+
+
 @pytest.mark.parametrize("size", [1, 10, 1_000])
 def test_every_bin_fills_and_agreement_estimates_similarity(size):
     pairs, bins = 200, 128
