@@ -28,8 +28,6 @@ _CLOSING_WORDS = 3
 # Common words line up by chance, so a match must also hold this share of the IDF of the item's words.
 # An answer that the benchmark states counts toward it, which the closing words do already.
 _MIN_WEIGHT_SHARE = 0.5
-# A single rare word can point a passage toward an item. A candidate also reaches this share of the way.
-_MIN_PROJECTION = 0.4
 _COSINES_PER_STEP = 1 << 18
 
 _MATCH = "item_id long, overlap double, cosine double, answer_found boolean"
@@ -68,6 +66,33 @@ class _Item:
         return cls(item_id, words, answer or words[-_CLOSING_WORDS:], own_weights, needed_weight)
 
 
+class _Weights:
+    """The weights of all items' words as flat arrays, to weigh many candidates at once."""
+
+    def __init__(self, items: list[_Item]):
+        self._sizes = np.array([len(item.weights) for item in items])
+        self._offsets = arrays.offsets_of(self._sizes)
+        self._terms = np.array([term for item in items for term in item.weights], np.int64) << 32
+        self._weights = np.array([weight for item in items for weight in item.weights.values()])
+        # Sums in another order round differently, which must not cost a match.
+        self._needed = np.array([item.needed_weight for item in items]) * (1 - 1e-9)
+
+    def suffice(self, words: np.ndarray, numbers: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """Whether each ``words[low:high]`` holds the weight that :func:`_confirm` needs for the numbered item."""
+        enough = np.zeros(len(numbers), bool)
+        for part in arrays.sized_slices(self._sizes[numbers]):
+            number, low, high = numbers[part], lows[part], highs[part]
+            places = low.min() + np.flatnonzero(words[low.min() : high.max()])
+            postings = np.append(np.sort(words[places].astype(np.int64) << 32 | places), np.iinfo(np.int64).max)
+            sizes = self._sizes[number]
+            entries = arrays.ranges(self._offsets[number], sizes)
+            terms = self._terms[entries]
+            is_there = postings[np.searchsorted(postings, terms | low.repeat(sizes))] < (terms | high.repeat(sizes))
+            held = arrays.piece_sums(self._weights[entries] * is_there, arrays.offsets_of(sizes))
+            enough[part] = held >= self._needed[number]
+        return enough
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """Add ``contaminated`` and ``matches``, a list of ``item_id, overlap, cosine, answer_found`` by item.
 
@@ -141,17 +166,21 @@ def _packed_terms(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
 def _scan(
     search: Search, space: np.ndarray, queries: pa.Array, items: list[_Item], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    weights, sizes = _Weights(items), np.array([len(item.words) for item in items])
     for batch in batches:
         texts = latent.term_lists(batch["terms"])
-        words, offsets = texts.values.to_numpy(), texts.offsets.to_pylist()
+        words, offsets = texts.values.to_numpy(), arrays.list_offsets(texts)
         rows, matches = [], []
-        for row, number, start, cosine in _candidates(texts, queries, space, search.min_cosine):
-            item = items[number]
-            slack = 2 * latent.SEGMENT_WORDS + len(item.words) // 4
-            nearby = words[offsets[row] : offsets[row + 1]][max(start - slack, 0) : start + len(item.words) + slack]
-            if evidence := _confirm(item, nearby.tolist(), search):
-                rows.append(row)
-                matches.append((item.item_id, evidence[0], round(min(cosine, 1.0), 3), evidence[1]))
+        for owners, numbers, starts, cosines in _candidates(texts, queries, space, search.min_cosine):
+            slack = 2 * latent.SEGMENT_WORDS + sizes[numbers] // 4
+            lows = offsets[owners] + np.maximum(starts - slack, 0)
+            highs = np.minimum(offsets[owners] + starts + sizes[numbers] + slack, offsets[owners + 1])
+            kept = weights.suffice(words, numbers, lows, highs)
+            columns = owners, numbers, lows, highs, cosines
+            for row, number, low, high, cosine in zip(*(column[kept].tolist() for column in columns)):
+                if evidence := _confirm(items[number], words[low:high].tolist(), search):
+                    rows.append(row)
+                    matches.append((items[number].item_id, evidence[0], round(min(cosine, 1.0), 3), evidence[1]))
         if rows:
             kinds = {"item_id": pa.int64(), "overlap": pa.float64(), "cosine": pa.float64(), "answer_found": pa.bool_()}
             found = {name: pa.array(values, kinds[name]) for name, values in zip(kinds, zip(*matches))}
@@ -160,22 +189,20 @@ def _scan(
 
 def _candidates(
     texts: pa.Array, queries: pa.Array, space: np.ndarray, min_cosine: float
-) -> Iterator[tuple[int, int, int, float]]:
-    """For each close pair of passages: the text, the item, the word at which the item would start, the cosine."""
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Close pairs of passages as columns: the text, the item, the word at which the item would start, the cosine."""
     sought = list(latent.passages(queries))
-    directions, query_lengths = latent.directions(np.vstack([some.times(space) for some in sought]))
+    directions = latent.directions(np.vstack([some.times(space) for some in sought]))
     item_of = np.concatenate([some.text for some in sought])
     word_in_item = np.concatenate([some.first_word for some in sought])
     step = max(_COSINES_PER_STEP // len(directions), 64)
     for some in latent.passages(texts):
-        vectors, lengths = latent.directions(some.times(space))
+        vectors = latent.directions(some.times(space))
         for low in range(0, len(vectors), step):
             cosines = (vectors[low : low + step] @ directions.T).ravel()
             close = np.flatnonzero(cosines >= min_cosine)
             here, there = low + close // len(directions), close % len(directions)
-            columns = some.text[here], item_of[there], some.first_word[here] - word_in_item[there], cosines[close]
-            is_substantial = cosines[close] * lengths[here] >= _MIN_PROJECTION * query_lengths[there]
-            yield from zip(*(column[is_substantial].tolist() for column in columns))
+            yield some.text[here], item_of[there], some.first_word[here] - word_in_item[there], cosines[close]
 
 
 def _confirm(item: _Item, nearby: list[int], search: Search) -> tuple[float, bool] | None:

@@ -141,10 +141,10 @@ def term_vectors(
     return (column * axes / np.sqrt(1 + commonness)).astype(np.float32)
 
 
-def directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows scaled to length 1, so that their products are cosines, and their lengths. Zero rows stay."""
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1, so that their products are cosines. Zero rows stay."""
     lengths = np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-20))
-    return vectors / lengths[:, None], lengths
+    return vectors / lengths[:, None]
 
 
 def _sum_over_passages(corpus: DataFrame, measure: Callable[[Passages], np.ndarray], zero: np.ndarray) -> np.ndarray:

@@ -17,6 +17,11 @@ from tests.llm.corpora import documents, edited, odd_rows, prose, results, table
 ITEMS = "item_id long, text string, answer string"
 
 
+def overlaps(searched) -> dict[tuple[int, int], float]:
+    rows = results(searched)
+    return {(row["doc_id"], match["item_id"]): match["overlap"] for row in rows for match in row["matches"]}
+
+
 def test_recall_of_copies_and_paraphrases_in_the_sample_corpus(spark, sample_dir):
     corpus = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
     items = pq.read_table(f"{sample_dir}/benchmark.parquet").sort_by("item_id")["text"].to_pylist()
@@ -51,6 +56,17 @@ def test_answers_blocks_and_odd_rows(spark):
     assert items == {1: [0], 2: [1], None: [None]}
 
 
+def test_paraphrases_that_replace_the_rarest_words_are_found(spark):
+    # Made-up items of 20 words that the corpus often has and 8 of their own, of which the paraphrases replace 7.
+    random, common = np.random.default_rng(0), [f"common{number}" for number in range(600)]
+    shared = [common[20 * number : 20 * number + 20] for number in range(10)]
+    items = [" ".join([*words, *[f"own{number}a", f"own{number}b"] * 4]) for number, words in enumerate(shared)]
+    paraphrases = [" ".join([*words, f"own{number}a", *["other"] * 7]) for number, words in enumerate(shared)]
+    corpus = documents(spark, list(enumerate(paraphrases + [" ".join(random.choice(common, 200)) for _ in range(200)])))
+    benchmark = table(spark, ITEMS, [(number, item, "") for number, item in enumerate(items)])
+    assert overlaps(find_contamination(corpus, benchmark)) == {(number, number): 21 / 28 for number in range(10)}
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     (row,) = results(find_contamination(documents(spark, [(1, "text")]), table(spark, ITEMS, [])))
     assert (row["contaminated"], row["matches"]) == (False, [])
