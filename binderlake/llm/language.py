@@ -31,6 +31,10 @@ _BREAK = ord(" ")
 
 # One labelled text in this many is held out of the model that calibrates rejection.
 _CALIBRATION_FOLDS = 10
+# Fewer distinct held-out texts than this say too little about how far a language's texts spread.
+_MIN_CALIBRATION_TEXTS = 30
+# Bits a character allowed beyond the held-out quantile, which a finite sample tends to put too low.
+_CALIBRATION_MARGIN = 0.5
 
 
 @dataclass(frozen=True)
@@ -80,8 +84,8 @@ def train_language_models(
     ``max_ngrams`` n-grams together; the probability of rarer ones goes to the lower orders.
 
     A language's rejection limit is the cross-entropy that ``false_rejection_rate`` of its held-out
-    texts exceed. It is never below that of a blind guess among the language's letters, which protects
-    languages with few texts.
+    texts exceed, plus half a bit. Only for a language with fewer than about 30 distinct held-out texts
+    is it instead the higher of that cross-entropy and that of a blind guess among the language's letters.
     """
     texts = labelled.filter(F.col("lang").isNotNull()).select("lang", whole_text("text").alias("text"))
     texts = texts.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
@@ -92,11 +96,13 @@ def train_language_models(
         for language in sorted(entries["lang"].unique().to_pylist())
     }
 
-    trial_models = {language: _character_model(rows, "trial_", 0.0) for language, rows in by_language.items()}
+    trial_models = {language: _character_model(rows, "trial_") for language, rows in by_language.items()}
     trials = identify_language(texts.filter("calibrates"), trial_models).filter(F.col("lang") == F.col("lang_pred"))
     limit = F.percentile_approx("cross_entropy", 1 - false_rejection_rate, 100_000)
-    limits = dict(trials.groupBy("lang").agg(limit).collect())
-    return {language: _character_model(rows, "", limits.get(language) or 0.0) for language, rows in by_language.items()}
+    # Copies of a text have one cross-entropy, so they count once.
+    measured = trials.groupBy("lang").agg(limit, F.approx_count_distinct("cross_entropy")).collect()
+    held_out = {language: (quantile or 0.0, distinct) for language, quantile, distinct in measured}
+    return {language: _character_model(rows, "", *held_out.get(language, ())) for language, rows in by_language.items()}
 
 
 def identify_language(documents: DataFrame, models: dict[str, CharacterModel]) -> DataFrame:
@@ -200,7 +206,7 @@ def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
     return graded.join(F.broadcast(grades), ["lang", "order", "grade"]).drop("grade", "grams", "needed")
 
 
-def _character_model(entries: pa.Table, fold: str, calibrated_limit: float) -> CharacterModel:
+def _character_model(entries: pa.Table, fold: str, quantile: float = 0.0, held_out_texts: int = 0) -> CharacterModel:
     shares, backoffs = [], []
     for order in range(1, ORDER + 1):
         rows = entries.filter((pc.field("order") == order) & (pc.field(f"{fold}count") > 0)).sort_by("gram")
@@ -209,8 +215,10 @@ def _character_model(entries: pa.Table, fold: str, calibrated_limit: float) -> C
         contexts, context_of = np.unique(grams >> np.uint64(_SYMBOL_BITS), return_inverse=True)
         shares.append(HashArray.of(grams, share))
         backoffs.append(HashArray.of(contexts, np.maximum(1 - np.bincount(context_of, share), 1e-15)))
+    if held_out_texts >= _MIN_CALIBRATION_TEXTS:
+        return CharacterModel(shares, backoffs, quantile + _CALIBRATION_MARGIN)
     blind_guess = np.log2(max(len(shares[0].hashes), 2))
-    return CharacterModel(shares, backoffs, max(calibrated_limit, blind_guess))
+    return CharacterModel(shares, backoffs, max(quantile, blind_guess))
 
 
 def _identify_block(models: dict[str, CharacterModel], symbol_table: np.ndarray, texts: pa.Array) -> pa.Array:

@@ -62,6 +62,20 @@ def test_unseen_texts_are_identified_and_foreign_ones_rejected(spark, models):
         assert row["lang"] is None or (row["lang_pred"] == row["lang"] and 0.99 < row["score"] <= 1)
 
 
+def test_an_unlearned_language_in_the_same_alphabet_is_rejected(spark):
+    # Made-up languages. The unlearned one has most syllables of the learned one, and no letter of its own.
+    learned = train_language_models(table(spark, SCHEMA, [("north", prose(seed, 60)) for seed in range(600)]))
+    known = [("north", prose(seed, 30)) for seed in range(1_000, 1_200)]
+    unlearned = [(None, prose(seed, 300, "ka lo mi tu ser né ga ri bo fun dal sem")) for seed in range(20)]
+    found = results(identify_language(table(spark, SCHEMA, known + unlearned), learned))
+    assert [row["rejected"] for row in found] == [row["lang"] is None for row in found]
+
+
+def test_copies_of_few_texts_do_not_calibrate_a_language(spark):
+    learned = train_language_models(table(spark, SCHEMA, [("north", prose(seed, 60)) for seed in range(60)] * 40))
+    assert learned["north"].max_cross_entropy == pytest.approx(math.log2(len(set(SYLLABLES["north"]))))
+
+
 def test_odd_rows(spark, models):
     found = results(identify_language(documents(spark, odd_rows(0)).withColumn("score", F.lit("old")), models))
     assert len(found) == len(odd_rows(0))
