@@ -1,9 +1,9 @@
 """Finding license statements by conditional compression.
 
 The stretches of a text around legal words are its candidate blocks. A block is compressed with each
-template as a raw zstandard dictionary, and the templates are ranked by how much of their possible
-saving they achieve. The winners are aligned with the block word by word. A match stands if little
-differs and nothing that decides: a version, a condition, a negation.
+template as a raw zstandard dictionary, and the templates are judged by how much of their possible
+saving they achieve. All that save enough are aligned with the block word by word. A match stands if
+little differs and nothing that decides: a version, a condition, a negation.
 """
 
 from __future__ import annotations
@@ -34,7 +34,6 @@ _FILLERS = frozenset({"v", "version"})
 _REVERSALS = frozenset({"no", "not", "never", "non", "only", "except"})
 # A negation shortly before a statement, in its sentence, voids it.
 _DENIAL = re.compile(r"(?i)(?:\bnot|\bnever|\bno longer|n['’]t)(?: +\w+){0,2} +\Z")
-_WINNERS = 6
 # A template that achieves less of its possible saving is not worth aligning.
 _MIN_SAVING = 0.25
 
@@ -131,8 +130,7 @@ class _Scanner:
                 continue
             plain = self._plain_size(spelled)
             savings = [(plain - size(spelled)) / possible for size, possible in zip(self._sizes, self._possible)]
-            winners = sorted(range(len(savings)), key=lambda number: -savings[number])[:_WINNERS]
-            confirmed = (self._confirm(number, savings[number], words) for number in sorted(winners))
+            confirmed = (self._confirm(number, saving, words) for number, saving in enumerate(savings))
             if best := max(filter(None, confirmed), key=lambda match: match[0], default=None):
                 yield (found := best[1])
                 pending.append([word for word in words if word.end <= found.start])
@@ -143,6 +141,9 @@ class _Scanner:
         if saving < _MIN_SAVING:
             return None
         wording, words = self._wordings[number], [word.text for word in block]
+        # No alignment can pair an essential word that the block lacks.
+        if self._essentials[number].intersection(wording).difference(words):
+            return None
         core = SequenceMatcher(None, wording, words, autojunk=False).find_longest_match()
         slack = 2 + len(wording) // 5
         low = max(core.b - core.a - slack, 0)

@@ -35,6 +35,16 @@ def test_statements_templates_and_odd_rows(spark):
     assert [row["licenses"] for row in found] == [expected.get(row["text"], []) for row in found]
 
 
+def test_templates_that_save_more_but_fail_do_not_hide_a_statement(spark):
+    # A made-up notice. No template has this Creative Commons version, but many come close.
+    text = (
+        "Text licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 2.5. "
+        "Code licensed under the MIT License."
+    )
+    (row,) = results(scan_licenses(documents(spark, [(1, text)])))
+    assert row["licenses"] == ["MIT"]
+
+
 def test_a_finding_says_where_it_is_and_how_it_differs(spark):
     text = f"{prose(1, 30_000)} Released under the MIT License."
     ((finding,),) = (row["findings"] for row in results(scan_licenses(documents(spark, [(1, text)]))))
