@@ -1,9 +1,10 @@
 """Finding documents that hold a benchmark item, word for word or paraphrased.
 
 Passages of the corpus and of the benchmark are placed in one latent semantic space (see ``latent``).
-Every corpus passage is compared with the benchmark's by cosine. Around each close one, the document's
-words are aligned with the whole item by their longest common subsequence, and searched for the item's
-answer. The corpus is only ever scanned, never shuffled.
+Every corpus passage is compared with the benchmark's by cosine. A passage's other words can drown an
+item, so the items' rarest words are also looked up exactly. Around each close passage and each hit, the
+document's words are aligned with the whole item by their longest common subsequence, and searched for
+the item's answer. The corpus is only ever scanned, never shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ _CLOSING_WORDS = 3
 # An answer that the benchmark states counts toward it, which the closing words do already.
 _MIN_WEIGHT_SHARE = 0.5
 _COSINES_PER_STEP = 1 << 18
+_WORDS_PER_STEP = 1 << 15
 
 _MATCH = "item_id long, overlap double, cosine double, answer_found boolean"
 
@@ -37,7 +40,8 @@ _MATCH = "item_id long, overlap double, cosine double, answer_found boolean"
 class Search:
     """How contamination is looked for.
 
-    A passage is a candidate from ``min_cosine`` on, in a space of ``rank`` dimensions. A candidate is
+    A passage is a candidate from ``min_cosine`` on, in a space of ``rank`` dimensions. So is a place with
+    one of an item's rarest words, whatever its cosine and the item's length. A candidate is
     confirmed if ``min_overlap`` of the item's words appear there in order, or ``min_overlap_with_answer``
     of them and the answer too. The benchmark is searched for in blocks of about ``block_bytes``, each
     with a space of its own, which bounds what is sent to the tasks.
@@ -65,6 +69,52 @@ class _Item:
         needed_weight = _MIN_WEIGHT_SHARE * sum(map(own_weights.get, set(words)))
         return cls(item_id, words, answer or words[-_CLOSING_WORDS:], own_weights, needed_weight)
 
+    def rare_words(self) -> list[tuple[int, tuple[int]]]:
+        """The rarest words after their places, so many that the rest are too light for any match."""
+        rare, rest = set(), sum(self.weights.values())
+        for word in sorted(self.weights, key=self.weights.get, reverse=True):
+            if self.words and rest >= self.needed_weight:
+                rare.add(word)
+            rest -= self.weights[word]
+        answer_only = [word for word in self.answer if word not in self.words]
+        return [(place, (word,)) for place, word in enumerate(self.words + answer_only) if word in rare]
+
+
+class _Seeds:
+    """Word n-grams of one length to look up exactly, given for each item after their places in it."""
+
+    def __init__(self, by_item: list[list[tuple[int, tuple[int, ...]]]]):
+        seeds = [(number, place, gram) for number, own in enumerate(by_item) for place, gram in own]
+        numbers, places, grams = map(np.array, zip(*seeds))
+        self._length = grams.shape[1]
+        hashes = self._hash(grams.ravel())[:: self._length]
+        order = np.argsort(hashes)
+        distinct, self._firsts, self._counts = np.unique(hashes[order], return_index=True, return_counts=True)
+        self._hashes, self._numbers, self._places = pa.array(distinct), numbers[order], places[order]
+
+    def hits(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """All occurrences in consecutive texts, as the columns of :func:`_candidates` with a cosine of -inf."""
+        for low in range(0, len(words) - self._length + 1, _WORDS_PER_STEP):
+            hashes = self._hash(words[low : low + _WORDS_PER_STEP + self._length - 1])
+            grams = pc.index_in(hashes, self._hashes).fill_null(-1).to_numpy()
+            found = np.flatnonzero(grams >= 0)
+            for part in arrays.sized_slices(self._counts[grams[found]]):
+                gram = grams[found[part]]
+                seeds = arrays.ranges(self._firsts[gram], self._counts[gram])
+                places = (low + found[part]).repeat(self._counts[gram])
+                owners = np.searchsorted(offsets, places, side="right") - 1
+                columns = np.stack([owners, self._numbers[seeds], places - offsets[owners] - self._places[seeds]])
+                columns = columns[:, np.lexsort(columns[::-1])]
+                is_new = np.diff(columns, prepend=-1).any(axis=0)
+                yield *columns[:, is_new], np.full(is_new.sum(), -np.inf)
+
+    def _hash(self, words: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(words) - self._length + 1, np.uint64)
+        for shift in range(self._length):
+            hashes *= arrays.GOLDEN_RATIO
+            hashes += words[shift : shift + len(hashes)].astype(np.uint64)
+        return hashes
+
 
 class _Weights:
     """The weights of all items' words as flat arrays, to weigh many candidates at once."""
@@ -167,11 +217,13 @@ def _scan(
     search: Search, space: np.ndarray, queries: pa.Array, items: list[_Item], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     weights, sizes = _Weights(items), np.array([len(item.words) for item in items])
+    rare_words = _Seeds([item.rare_words() for item in items])
     for batch in batches:
         texts = latent.term_lists(batch["terms"])
         words, offsets = texts.values.to_numpy(), arrays.list_offsets(texts)
-        rows, matches = [], []
-        for owners, numbers, starts, cosines in _candidates(texts, queries, space, search.min_cosine):
+        best: dict[tuple[int, int], tuple[float, float, bool, int, int]] = {}
+        close = _candidates(texts, queries, space, search.min_cosine)
+        for owners, numbers, starts, cosines in chain(close, rare_words.hits(words, offsets)):
             slack = 2 * latent.SEGMENT_WORDS + sizes[numbers] // 4
             lows = offsets[owners] + np.maximum(starts - slack, 0)
             highs = np.minimum(offsets[owners] + starts + sizes[numbers] + slack, offsets[owners + 1])
@@ -179,8 +231,14 @@ def _scan(
             columns = owners, numbers, lows, highs, cosines
             for row, number, low, high, cosine in zip(*(column[kept].tolist() for column in columns)):
                 if evidence := _confirm(items[number], words[low:high].tolist(), search):
-                    rows.append(row)
-                    matches.append((items[number].item_id, evidence[0], round(min(cosine, 1.0), 3), evidence[1]))
+                    match = evidence[0], cosine, evidence[1], low, high
+                    best[row, number] = max(match, best.get((row, number), match))
+        rows, matches = [], []
+        for (row, number), (overlap, cosine, has_answer, low, high) in best.items():
+            if cosine == -math.inf:
+                cosine = _best_cosine(words[low:high].tolist(), items[number].words, space)
+            rows.append(row)
+            matches.append((items[number].item_id, overlap, round(min(cosine, 1.0), 3), has_answer))
         if rows:
             kinds = {"item_id": pa.int64(), "overlap": pa.float64(), "cosine": pa.float64(), "answer_found": pa.bool_()}
             found = {name: pa.array(values, kinds[name]) for name, values in zip(kinds, zip(*matches))}
@@ -205,6 +263,15 @@ def _candidates(
             yield some.text[here], item_of[there], some.first_word[here] - word_in_item[there], cosines[close]
 
 
+def _best_cosine(first: list[int], second: list[int], space: np.ndarray) -> float:
+    """The cosine of the closest passages of two texts."""
+    here, there = (
+        latent.directions(np.vstack([some.times(space) for some in latent.passages(pa.array([words]))]))
+        for words in (first, second)
+    )
+    return float((here @ there.T).max())
+
+
 def _confirm(item: _Item, nearby: list[int], search: Search) -> tuple[float, bool] | None:
     """The overlap and whether the answer is there, if these words hold the item."""
     if sum(map(item.weights.get, item.weights.keys() & nearby)) < item.needed_weight:

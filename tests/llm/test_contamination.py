@@ -67,6 +67,20 @@ def test_paraphrases_that_replace_the_rarest_words_are_found(spark):
     assert overlaps(find_contamination(corpus, benchmark)) == {(number, number): 21 / 28 for number in range(10)}
 
 
+@pytest.mark.parametrize("search", [Search(), Search(min_cosine=2)], ids=["with cosines", "without"])
+def test_items_drowned_by_a_repeated_word_are_found(spark, search):
+    # Made-up items of 1 to 40 words, whole or with every third word replaced, amid a word of another item.
+    items = [[f"item{size}word{place}" for place in range(size)] for size in (1, 2, 6, 15, 40)]
+    reworded = [["other" if place % 3 == 2 else word for place, word in enumerate(item)] for item in items]
+    texts = [" ".join(["for"] * 45 + words + ["for"] * 45) for words in items + reworded]
+    corpus = documents(spark, list(enumerate(texts + [prose(seed, 400) for seed in range(100)])))
+    rows = [(number, " ".join(item), "") for number, item in enumerate(items)]
+    benchmark = table(spark, ITEMS, [*rows, (5, "for whom does it toll", ""), (6, "", "for")])
+    found = overlaps(find_contamination(corpus, benchmark, search))
+    assert found.keys() == {(doc_id, doc_id % 5) for doc_id in range(10)}
+    assert all(found[number, number] == 1 for number in range(5))
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     (row,) = results(find_contamination(documents(spark, [(1, "text")]), table(spark, ITEMS, [])))
     assert (row["contaminated"], row["matches"]) == (False, [])
