@@ -2,9 +2,9 @@
 
 Passages of the corpus and of the benchmark are placed in one latent semantic space (see ``latent``).
 Every corpus passage is compared with the benchmark's by cosine. A passage's other words can drown an
-item, so the items' rarest words are also looked up exactly. Around each close passage and each hit, the
-document's words are aligned with the whole item by their longest common subsequence, and searched for
-the item's answer. The corpus is only ever scanned, never shuffled.
+item, so the items' rarest words and long runs of words are also looked up exactly. Around each close
+passage and each hit, the document's words are aligned with the whole item by their longest common
+subsequence, and searched for the item's answer. The corpus is only ever scanned, never shuffled.
 """
 
 from __future__ import annotations
@@ -41,10 +41,11 @@ class Search:
     """How contamination is looked for.
 
     A passage is a candidate from ``min_cosine`` on, in a space of ``rank`` dimensions. So is a place with
-    one of an item's rarest words, whatever its cosine and the item's length. A candidate is
-    confirmed if ``min_overlap`` of the item's words appear there in order, or ``min_overlap_with_answer``
-    of them and the answer too. The benchmark is searched for in blocks of about ``block_bytes``, each
-    with a space of its own, which bounds what is sent to the tasks.
+    one of an item's rarest words, whatever its cosine and the item's length. A candidate with half the
+    item's IDF is confirmed if ``min_overlap`` of the item's words appear there in order, or
+    ``min_overlap_with_answer`` of them and the answer too. ``min_run`` consecutive words of an item are a
+    match by themselves. The benchmark is searched for in blocks of about ``block_bytes``, each with a
+    space of its own, which bounds what is sent to the tasks.
     """
 
     rank: int = 128
@@ -53,6 +54,7 @@ class Search:
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     block_bytes: int = 250_000
+    min_run: int = 13
 
 
 @dataclass(frozen=True)
@@ -128,7 +130,7 @@ class _Weights:
         self._needed = np.array([item.needed_weight for item in items]) * (1 - 1e-9)
 
     def suffice(self, words: np.ndarray, numbers: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-        """Whether each ``words[low:high]`` holds the weight that :func:`_confirm` needs for the numbered item."""
+        """Whether each ``words[low:high]`` holds the needed weight of the numbered item."""
         enough = np.zeros(len(numbers), bool)
         for part in arrays.sized_slices(self._sizes[numbers]):
             number, low, high = numbers[part], lows[part], highs[part]
@@ -218,21 +220,25 @@ def _scan(
 ) -> Iterator[pa.RecordBatch]:
     weights, sizes = _Weights(items), np.array([len(item.words) for item in items])
     rare_words = _Seeds([item.rare_words() for item in items])
+    runs = [list(enumerate(_ngrams(item.words, search.min_run))) for item in items]
+    long_runs = _Seeds(runs) if any(runs) else None
     for batch in batches:
         texts = latent.term_lists(batch["terms"])
         words, offsets = texts.values.to_numpy(), arrays.list_offsets(texts)
         best: dict[tuple[int, int], tuple[float, float, bool, int, int]] = {}
-        close = _candidates(texts, queries, space, search.min_cosine)
-        for owners, numbers, starts, cosines in chain(close, rare_words.hits(words, offsets)):
-            slack = 2 * latent.SEGMENT_WORDS + sizes[numbers] // 4
-            lows = offsets[owners] + np.maximum(starts - slack, 0)
-            highs = np.minimum(offsets[owners] + starts + sizes[numbers] + slack, offsets[owners + 1])
-            kept = weights.suffice(words, numbers, lows, highs)
-            columns = owners, numbers, lows, highs, cosines
-            for row, number, low, high, cosine in zip(*(column[kept].tolist() for column in columns)):
-                if evidence := _confirm(items[number], words[low:high].tolist(), search):
-                    match = evidence[0], cosine, evidence[1], low, high
-                    best[row, number] = max(match, best.get((row, number), match))
+        weighed = chain(_candidates(texts, queries, space, search.min_cosine), rare_words.hits(words, offsets))
+        verbatim = long_runs.hits(words, offsets) if long_runs else ()
+        for needs_weight, candidates in (True, weighed), (False, verbatim):
+            for owners, numbers, starts, cosines in candidates:
+                slack = 2 * latent.SEGMENT_WORDS + sizes[numbers] // 4
+                lows = offsets[owners] + np.maximum(starts - slack, 0)
+                highs = np.minimum(offsets[owners] + starts + sizes[numbers] + slack, offsets[owners + 1])
+                kept = weights.suffice(words, numbers, lows, highs) if needs_weight else slice(None)
+                columns = owners, numbers, lows, highs, cosines
+                for row, number, low, high, cosine in zip(*(column[kept].tolist() for column in columns)):
+                    if evidence := _confirm(items[number], words[low:high].tolist(), search):
+                        match = evidence[0], cosine, evidence[1], low, high
+                        best[row, number] = max(match, best.get((row, number), match))
         rows, matches = [], []
         for (row, number), (overlap, cosine, has_answer, low, high) in best.items():
             if cosine == -math.inf:
@@ -272,11 +278,17 @@ def _best_cosine(first: list[int], second: list[int], space: np.ndarray) -> floa
     return float((here @ there.T).max())
 
 
+def _ngrams(words: list[int], length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[shift:] for shift in range(length)))
+
+
 def _confirm(item: _Item, nearby: list[int], search: Search) -> tuple[float, bool] | None:
-    """The overlap and whether the answer is there, if these words hold the item."""
-    if sum(map(item.weights.get, item.weights.keys() & nearby)) < item.needed_weight:
-        return None
+    """The overlap and whether the answer is there, if these words hold the item or a long run of it."""
+    has_weight = sum(map(item.weights.get, item.weights.keys() & nearby)) >= item.needed_weight
     overlap = common_subsequence_length(item.words, nearby) / len(item.words)
     has_answer = any(nearby[start : start + len(item.answer)] == item.answer for start in range(len(nearby)))
     needed = search.min_overlap_with_answer if has_answer else search.min_overlap
-    return (overlap, has_answer) if overlap >= needed else None
+    if has_weight and overlap >= needed:
+        return overlap, has_answer
+    has_run = not set(_ngrams(item.words, search.min_run)).isdisjoint(_ngrams(nearby, search.min_run))
+    return (overlap, has_answer) if has_run else None

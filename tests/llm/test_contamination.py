@@ -81,6 +81,16 @@ def test_items_drowned_by_a_repeated_word_are_found(spark, search):
     assert all(found[number, number] == 1 for number in range(5))
 
 
+def test_a_long_verbatim_run_is_a_match_by_itself(spark):
+    items = [[f"item{size}word{place}" for place in range(size)] for size in (56, 250)]
+    runs = [items[0][:28], items[1][70:170], items[1][-13:], items[1][:12]]
+    texts = [f"{prose(seed, 50)} {' '.join(run)} {prose(seed + 9, 50)}" for seed, run in enumerate(runs)]
+    halves = [" ".join(items[1][:10]), " ".join(items[1][10:20])]
+    benchmark = table(spark, ITEMS, [(number, " ".join(item), "") for number, item in enumerate(items)])
+    found = overlaps(find_contamination(documents(spark, list(enumerate(texts + halves)), 1), benchmark))
+    assert found == {(0, 0): 28 / 56, (1, 1): 100 / 250, (2, 1): 13 / 250}
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     (row,) = results(find_contamination(documents(spark, [(1, "text")]), table(spark, ITEMS, [])))
     assert (row["contaminated"], row["matches"]) == (False, [])
