@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binderlake.sources.literals import literal_table
@@ -32,8 +32,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     a sample of the key columns. They steer balance only, never a result.
     """
     total = rows.count()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(total * min(MAX_SLICE_SHARE, 1 / partitions), MIN_SLICE_ROWS)
+    slice_rows = _slice_rows(rows.sparkSession, total)
     if total <= slice_rows:
         return {}
     sample = rows.select(F.xxhash64(*on).alias("key")).sample(_SAMPLED_ROWS_PER_SLICE / slice_rows, seed=0)
@@ -41,6 +40,13 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(count / _SAMPLED_ROWS_PER_SLICE) for key, count in hot.collect()}
 
 
+def counted_hot_keys(counts: DataFrame, on: Sequence[str], weight: str, total: int) -> dict[int, int]:
+    """:func:`hot_keys` without a scan, from distinct keys with their ``weight`` among ``total`` rows."""
+    slice_rows = _slice_rows(counts.sparkSession, total)
+    hot = counts.filter(F.col(weight) > slice_rows).select(F.xxhash64(*on), F.ceil(F.col(weight) / slice_rows))
+    return dict(hot.collect())
+
+
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -49,6 +55,7 @@ def lookup_join(
     *,
     spread_by: Sequence[str],
     keys_like: DataFrame | None = None,
+    hot: dict[int, int] | None = None,
 ) -> DataFrame:
     """``facts.join(dimension, on, how)`` for an inner, left, semi or anti join, with hot keys salted.
 
@@ -56,11 +63,13 @@ def lookup_join(
     slice. A row's slice is a hash of ``spread_by`` and of its partition, which parts even exact copies.
     Unlike a random number or a row counter, it is the same when a task is retried.
 
-    Finding the hot keys counts and samples the facts, or ``keys_like`` if that has about the same keys.
+    Unless the ``hot`` keys are given, finding them counts and samples the facts, or ``keys_like`` if that has about
+    the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched dimension rows of hot keys.")
-    hot = hot_keys(facts if keys_like is None else keys_like, on)
+    if hot is None:
+        hot = hot_keys(facts if keys_like is None else keys_like, on)
     if not hot:
         return facts.join(dimension, list(on), how)
 
@@ -111,3 +120,8 @@ def key_filter(
         wanted = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         matches = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
     return lambda rows: rows.filter(F.col(on).between(lowest, highest)).join(F.broadcast(wanted), matches, "left_semi")
+
+
+def _slice_rows(spark: SparkSession, total: int) -> float:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(total * min(MAX_SLICE_SHARE, 1 / partitions), MIN_SLICE_ROWS)
