@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binderlake.llm import bpe
+from binderlake.llm.collocations import mine_collocations, top_collocations
 from binderlake.llm.contamination import find_contamination
+from binderlake.llm.exact_duplicates import group_exact_duplicates
 from binderlake.llm.extraction import extract_main_text, train_content_model
 from binderlake.llm.frames import by_blocks
 from binderlake.llm.language import identify_language, train_language_models
@@ -28,6 +30,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 TOXIC_FROM = 0.7
 
+PHRASES_PER_LANGUAGE = 2_000
+
 URL_RULES = (
     (ALLOW, "com", "/"),
     (BLOCK, "example.com", "/en/"),
@@ -118,6 +122,18 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest collocations among the phrases of two to five words that occur 100 times."""
+    return top_collocations(mine_collocations(read(spark, data_dir, "documents")), PHRASES_PER_LANGUAGE)
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one with the same text that stays, the size of their group and the text's digest."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    grouped = group_exact_duplicates(read(spark, data_dir, "documents").withColumn("text_sha256", digest))
+    return grouped.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(remainder)
 

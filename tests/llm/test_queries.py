@@ -13,6 +13,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from binderlake.llm import queries
+from tests.llm.test_collocations import ranking_by_counting
+from tests.llm.test_exact_duplicates import groups_by_dictionary
 from tests.llm.test_near_duplicates import groups_by_brute_force
 from tests.llm.test_repeats import spans_by_brute_force
 from tests.support import rows_of
@@ -53,3 +55,15 @@ def test_token_digests(spark, small_dir, texts):
         ids = np.array(library.encode(text, add_special_tokens=False).ids, "<u4")
         expected.append((doc_id, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()))
     assert rows_of(queries.token_digests(spark, small_dir)) == expected
+
+
+def test_strongest_phrases(spark, sample_dir):
+    rows = rows_of(pq.read_table(f"{sample_dir}/documents.parquet"), "lang", "text")
+    expected = ranking_by_counting(rows, 100, queries.PHRASES_PER_LANGUAGE)
+    assert expected and rows_of(queries.strongest_phrases(spark, sample_dir)) == expected
+
+
+def test_exact_duplicate_groups(spark, small_dir, texts):
+    groups = groups_by_dictionary(texts)
+    expected = [(doc_id, *group, sha256(text.encode()).hexdigest()) for doc_id, text, *group in groups]
+    assert rows_of(queries.exact_duplicate_groups(spark, small_dir)) == expected
