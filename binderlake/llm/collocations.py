@@ -26,8 +26,9 @@ UNKNOWN_LANGUAGE = "und"
 # The most surviving keys that are broadcast, 32 MB. More are joined to the texts that hold them.
 MAX_BROADCAST_KEYS = 4_000_000
 
-# Phrases are counted in blocks of this much text, and one task ranks about so many of them.
-_COUNTED_BYTES = 4 << 20
+# Phrases are counted in blocks of this much text. One task adds up, or ranks, about so many of them.
+_COUNTED_BYTES = 2 << 20
+_SUMMED_PHRASES = 600_000
 _RANKED_PHRASES = 1_000_000
 
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -124,13 +125,31 @@ def _count_in_place(texts: DataFrame, survivors: DataFrame, space: KeySpace, max
     wanted = texts.sparkSession.sparkContext.broadcast(np.sort(survivors.toArrow()["key"].to_numpy()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in arrays.block_slices(batch["text"], _COUNTED_BYTES):
-                yield from _phrase_counts(batch[block], wanted.value, space, max_words)
+        blocks = (batch[rows] for batch in batches for rows in arrays.block_slices(batch["text"], _COUNTED_BYTES))
+        return _summed(counts for block in blocks for counts in _phrase_counts(block, wanted.value, space, max_words))
 
     return texts.mapInArrow(count, _COUNTS)
 
 
+def _summed(partial_counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of a task's blocks, for as long as the sums take little room."""
+
+    def added(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        phrases = pa.Table.from_batches(batches).group_by(["lang", "phrase"], use_threads=False)
+        return phrases.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).to_batches()
+
+    held = []
+    for counts in partial_counts:
+        held.append(counts)
+        if sum(map(len, held)) > _SUMMED_PHRASES:
+            held = added(held)
+            if sum(map(len, held)) > _SUMMED_PHRASES // 2:
+                yield from held
+                held = []
+    if held:
+        yield from added(held)
+
+
 def _count_in_chunks(
     texts: DataFrame, survivors: DataFrame, space: KeySpace, max_words: int, chunks: int, store: Store
 ) -> DataFrame:
