@@ -21,9 +21,11 @@ UNPRICED_CARDS_QUERY = """
 _WEEK_STATISTICS = ("sample_size", "avg_price", "stddev_price")
 
 
-def read_table(spark: SparkSession, source: Source, query: str = UNPRICED_CARDS_QUERY) -> DataFrame:
+def read_table(
+    spark: SparkSession, source: Source, query: str = UNPRICED_CARDS_QUERY, split_by: str | None = None
+) -> DataFrame:
     """A SQL query over the warehouse; by default the cards that the price charts miss for lack of a price."""
-    return sources.read_table(spark, source, query=query)
+    return sources.read_table(spark, source, query=query, split_by=split_by)
 
 
 def filter_by_type(spark: SparkSession, source: Source, word: str = "creature") -> DataFrame:

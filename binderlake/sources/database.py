@@ -1,18 +1,30 @@
-"""The warehouse tables in a JDBC database such as PostgreSQL."""
+"""The warehouse tables in a JDBC database such as PostgreSQL.
+
+Executors never write to a table that readers use. They fill a new one in parallel, and mark each row with the
+partition and the task attempt that sent it. Every attempt commits all of its rows or none, so if Spark repeats a task
+after its commit, the marks tell which rows to leave out. One transaction then publishes what arrived.
+"""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
+from dataclasses import dataclass
 from itertools import pairwise
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from binderlake.schemas import CARD_TABLES, MAX_LENGTHS, REQUIRED_COLUMNS, TABLES, WAREHOUSE_TABLES
-from binderlake.session import require_settings
+from binderlake.schemas import WAREHOUSE_TABLES, columns_of, schema_of
+from binderlake.session import require_settings, run_together
+from binderlake.sources.ddl import TableDefinitions, quoted
 
 CONNECTION_SETTINGS = ("url", "user", "password")
 
@@ -22,12 +34,27 @@ BATCH_ROWS = 200_000
 # Card ids are hexadecimal, so their first four digits cut a table into ranges of about equal size.
 _ID_PREFIXES = 16**4
 
+_PART, _ATTEMPT = "sent_part", "sent_attempt"
+
+
+@dataclass(frozen=True)
+class _Delivery:
+    """A freshly filled table, the one attempt that counts for each of its partitions, and their rows."""
+
+    table: str
+    attempts: list[int]
+    rows: int
+
+    @property
+    def is_accepted(self) -> str:
+        return f'"{_ATTEMPT}" IN ({", ".join(map(str, self.attempts))})' if self.attempts else "1 = 0"
+
 
 class Database:
     """A database that executors read and write in parallel. Column names are quoted and lower-case.
 
     ``options`` go to Spark's JDBC source; ``numPartitions`` among them sets the number of connections,
-    and thereby of the tasks that read or write a table.
+    and thereby of the tasks that read or write a table. The database must be able to roll back DDL.
     """
 
     def __init__(self, spark: SparkSession, url: str | None, user: str | None, password: str | None, **options: str):
@@ -36,17 +63,13 @@ class Database:
         self.spark = spark
         self._spark_sql = spark._jvm.org.apache.spark.sql
         self._dialect = self._spark_sql.jdbc.JdbcDialects.get(url)
+        self._definitions = TableDefinitions(url)
         self._options = {"numPartitions": "16", "fetchsize": "10000", **options, **connection}
 
     @classmethod
     def from_settings(cls, spark: SparkSession, **options: str) -> Database:
         """Connect by ``spark.binderlake.jdbc.url`` or else ``BINDERLAKE_JDBC_URL``; user and password alike."""
-        values = (
-            spark.conf.get(f"spark.binderlake.jdbc.{setting}", None)
-            or os.environ.get(f"BINDERLAKE_JDBC_{setting.upper()}")
-            for setting in CONNECTION_SETTINGS
-        )
-        return cls(spark, *values, **options)
+        return cls(spark, *_connection_settings(spark), **options)
 
     def __contains__(self, table: str) -> bool:
         with self._transaction() as connection:
@@ -55,7 +78,7 @@ class Database:
             return catalog.getTables(None, connection.getSchema(), name, None).next()
 
     def __getitem__(self, table: str) -> DataFrame:
-        """A table. Warehouse tables are read in ranges of ``card_id``, one task for each."""
+        """A table. Warehouse tables have their declared columns, and are read in ranges of ``card_id``."""
         parts, ranges = min(int(self._options["numPartitions"]), _ID_PREFIXES), None
         if table in WAREHOUSE_TABLES and parts > 1:
             bounds = [f"{part * _ID_PREFIXES // parts:04x}" for part in range(1, parts)]
@@ -64,7 +87,11 @@ class Database:
                 *(f"\"card_id\" >= '{low}' AND \"card_id\" < '{high}'" for low, high in pairwise(bounds)),
                 f"\"card_id\" >= '{bounds[-1]}'",
             ]
-        return self.spark.read.jdbc(self._options["url"], table, predicates=ranges, properties=self._options)
+        rows = self.spark.read.jdbc(self._options["url"], table, predicates=ranges, properties=self._options)
+        if table not in WAREHOUSE_TABLES:
+            return rows
+        declared = StructType.fromDDL(schema_of(table))
+        return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in declared))
 
     def query(self, sql: str, split_by: str | None = None) -> DataFrame:
         """The result of a query that the database runs itself.
@@ -81,6 +108,10 @@ class Database:
                 return reader.load(dbtable=result, partitionColumn=split_by, lowerBound=str(low), upperBound=str(high))
         return reader.load(query=sql)
 
+    def count(self, table: str) -> int:
+        """How many rows a table has, by the database's own count."""
+        return self._numbers(f"SELECT COUNT(*) FROM {table}")[0][0]
+
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
         with self._transaction() as connection:
@@ -90,54 +121,101 @@ class Database:
     def create(self, table: str) -> None:
         """Create a warehouse table with its keys and limits, unless it exists."""
         if table not in self:
-            columns = ", ".join(self._column_definition(table, column) for column in TABLES[table])
-            self.execute(f"CREATE TABLE {table} ({columns})")
+            definitions = self._definitions
+            keys = [*definitions.primary_key(table, table), *definitions.foreign_key(table)]
+            self.execute(f"CREATE TABLE {table} ({definitions.warehouse_columns(table)})", *keys)
 
     def append(self, rows: DataFrame, table: str, batch_rows: int = BATCH_ROWS, also: Sequence[str] = ()) -> int:
         """Add all rows or none, in one transaction with the statements in ``also``. Returns their number."""
         self.create(table)
-        with self._staged(rows, batch_rows) as (staging, count):
-            self.execute(_copy(rows, staging, table), *also)
-        return count
+        with self._new_table(self._definitions.plain_columns(rows)) as staging:
+            sent, columns = self._deliver(rows, staging, batch_rows), quoted(rows.columns)
+            self.execute(
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} WHERE {sent.is_accepted}", *also
+            )
+        return sent.rows
 
     def replace_warehouse(
-        self, tables: Mapping[str, DataFrame], batch_rows: int = BATCH_ROWS, also: Sequence[str] = ()
+        self,
+        tables: Mapping[str, DataFrame],
+        batch_rows: int = BATCH_ROWS,
+        also: Sequence[str] = (),
+        *,
+        enforce: bool = True,
     ) -> dict[str, int]:
-        """Replace the rows of all four warehouse tables in one transaction. Returns the row counts.
+        """Recreate the four warehouse tables with these rows. Returns the row counts.
+
+        The new tables are filled side by side under other names. One transaction then drops the old ones, renames
+        the new ones and adds their foreign keys, so no row is copied and readers see all of them or none. If a row
+        breaks a key or limit, the old tables stay; with ``enforce`` off, there are no keys or limits.
 
         The tables named in ``also``, such as the quarantine, are replaced with them. They have no keys or
-        limits, and their lists are stored as text.
+        limits either, and their lists are stored as text.
         """
-        names, counts, copies = [*WAREHOUSE_TABLES, *also], {}, []
+        definitions, checked = self._definitions, WAREHOUSE_TABLES if enforce else ()
+        rows = {name: tables[name].select(columns_of(name)) for name in WAREHOUSE_TABLES}
+        rows |= {name: _lists_as_text(tables[name]) for name in also}
+        columns = {name: definitions.plain_columns(rows[name]) for name in rows}
+        columns |= {name: definitions.warehouse_columns(name) for name in checked}
         with ExitStack() as cleanup:
-            for table in names:
-                rows = _lists_as_text(tables[table])
-                if table in also:
-                    rows.limit(0).write.format("jdbc").options(**self._options, dbtable=table).mode("ignore").save()
-                else:
-                    self.create(table)
-                staging, counts[table] = cleanup.enter_context(self._staged(rows, batch_rows))
-                copies.append(_copy(rows, staging, table))
-            self.execute(*(f"DELETE FROM {table}" for table in reversed(names)), *copies)
-        return counts
+            fresh = {name: cleanup.enter_context(self._new_table(columns[name])) for name in rows}
+            sent = run_together(self.spark, lambda name: self._deliver(rows[name], fresh[name], batch_rows), rows)
+            for name in rows:
+                self._seal(sent[name])
+            self.execute(*(key for name in checked for key in definitions.primary_key(name, fresh[name])))
+            self.execute(
+                *(f"DROP TABLE {name}" for name in reversed(rows) if name in self),
+                *(definitions.rename(fresh[name], name) for name in rows),
+                *(key for name in checked for key in definitions.foreign_key(name)),
+            )
+        return {name: sent[name].rows for name in rows}
 
     @contextmanager
-    def _staged(self, rows: DataFrame, batch_rows: int) -> Iterator[tuple[str, int]]:
-        """Write rows to a table of their own, and drop that table afterwards.
-
-        Tasks commit one by one, and a task whose executor is lost after its commit is run again.
-        So rows only move on if the database holds exactly as many as Spark sent.
-        """
-        staging, sent = f"staging_{uuid4().hex}", rows.count()
+    def _new_table(self, columns: str) -> Iterator[str]:
+        """A table with these columns and the marks. It is dropped after the block unless it was renamed."""
+        table = f"staging_{uuid4().hex}"
+        self.execute(f'CREATE TABLE {table} ({columns}, "{_PART}" INT, "{_ATTEMPT}" BIGINT)')
         try:
-            rows.write.format("jdbc").options(**self._options, dbtable=staging, batchsize=batch_rows).save()
-            (arrived,) = self.query(f'SELECT COUNT(*) AS "arrived" FROM {staging}').first()
-            if arrived != sent:
-                raise RuntimeError(f"Sent {sent} rows but {arrived} arrived; nothing was stored.")
-            yield staging, arrived
+            yield table
         finally:
-            if staging in self:
-                self.execute(f"DROP TABLE {staging}")
+            if table in self:
+                self.execute(f"DROP TABLE {table}")
+
+    def _deliver(self, rows: DataFrame, table: str, batch_rows: int) -> _Delivery:
+        """Send rows to a new table, and accept the last attempt that committed for each partition."""
+        self._send(rows, table, batch_rows)
+        marks = quoted([_PART, _ATTEMPT])
+        arrived = self._numbers(f"SELECT {marks}, COUNT(*) FROM {table} GROUP BY {marks} ORDER BY {marks}")
+        accepted = dict({part: (attempt, count) for part, attempt, count in arrived}.values())
+        return _Delivery(table, list(accepted), sum(accepted.values()))
+
+    def _send(self, rows: DataFrame, table: str, batch_rows: int) -> None:
+        def attempt(parts: pa.Array) -> pa.Array:
+            return pa.repeat(TaskContext.get().taskAttemptId(), len(parts))
+
+        # Dealing by a hash of the whole row gives a repeated task the same rows, whatever order they come in.
+        dealt = rows.repartition(int(self._options["numPartitions"]), *rows.columns)
+        marked = dealt.withColumn(_PART, F.spark_partition_id())
+        marked = marked.withColumn(_ATTEMPT, F.arrow_udf(attempt, "bigint").asNondeterministic()(_PART))
+        options = self._options | {"dbtable": table, "batchsize": batch_rows, "isolationLevel": "READ_COMMITTED"}
+        marked.write.format("jdbc").options(**options).mode("append").save()
+
+    def _seal(self, sent: _Delivery) -> None:
+        """Remove surplus attempts and the marks. A task that was given up but still runs can then add nothing."""
+        self.execute(
+            f"LOCK TABLE {sent.table} IN EXCLUSIVE MODE",
+            f"DELETE FROM {sent.table} WHERE NOT ({sent.is_accepted})",
+            *(f'ALTER TABLE {sent.table} DROP COLUMN "{mark}"' for mark in (_ATTEMPT, _PART)),
+        )
+
+    def _numbers(self, sql: str) -> list[list[int]]:
+        """The few rows of whole numbers that a query gives."""
+        with self._transaction() as connection:
+            result, rows = connection.createStatement().executeQuery(sql), []
+            places = range(1, result.getMetaData().getColumnCount() + 1)
+            while result.next():
+                rows.append([result.getLong(place) for place in places])
+            return rows
 
     @contextmanager
     def _transaction(self) -> Iterator:
@@ -153,24 +231,39 @@ class Database:
             connection.rollback()
             connection.close()
 
-    def _column_definition(self, table: str, column: str) -> str:
-        kind = TABLES[table][column]
-        if column in MAX_LENGTHS:
-            kind = f"VARCHAR({MAX_LENGTHS[column]})"
-        elif kind == "string":
-            kind = "TEXT" if self._options["url"].startswith("jdbc:postgresql:") else "CLOB"
-        words = [f'"{column}"', kind.upper()]
-        if column in REQUIRED_COLUMNS:
-            words.append("NOT NULL")
-        if column == "card_id" and table in CARD_TABLES:
-            words.append("PRIMARY KEY" if table == "card" else 'PRIMARY KEY REFERENCES card ("card_id")')
-        return " ".join(words)
 
+def has_connection_settings(spark: SparkSession) -> bool:
+    """Whether any of the settings of :meth:`Database.from_settings` is given."""
+    return any(_connection_settings(spark))
+
+
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[Database]:
+    """A new, empty Derby database inside Spark's own process, for the length of a ``with`` block.
+
+    It needs no server, but no other process sees it. So it serves for trial runs on one machine only.
+    """
+    if not spark._jsc.sc().isLocal():
+        raise ValueError(f"Executors cannot reach an embedded database. Set {', '.join(CONNECTION_SETTINGS)}.")
+    # Derby would otherwise start a log file in the working directory.
+    system = spark._jvm.java.lang.System
+    system.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    with TemporaryDirectory(prefix="binderlake-") as folder:
+        url = f"jdbc:derby:{folder}/warehouse"
+        try:
+            yield Database(spark, f"{url};create=true", "app", uuid4().hex, numPartitions="4")
+        finally:
+            # Derby reports a successful shutdown as an error.
+            with suppress(Py4JJavaError):
+                spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
 
-def _lists_as_text(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.array_join(name, ", ") for name, kind in rows.dtypes if kind.startswith("array")})
 
+def _connection_settings(spark: SparkSession) -> list[str | None]:
+    return [
+        spark.conf.get(f"spark.binderlake.jdbc.{setting}", None) or os.environ.get(f"BINDERLAKE_JDBC_{setting.upper()}")
+        for setting in CONNECTION_SETTINGS
+    ]
 
-def _copy(rows: DataFrame, staging: str, table: str) -> str:
-    columns = ", ".join(f'"{column}"' for column in rows.columns)
-    return f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+
+def _lists_as_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.array_join(name, ", ") for name, kind in rows.dtypes if kind.startswith("array")})

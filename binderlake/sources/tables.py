@@ -29,7 +29,7 @@ Source = str | PathLike | Tables
 
 
 class DataFolder:
-    """A folder with one ``<table>.parquet`` for each table. A dump may be a subfolder of JSON files."""
+    """A folder with one ``<table>.parquet`` for each table. A dump may be a subfolder of JSON files or records."""
 
     def __init__(self, spark: SparkSession, folder: Folder):
         self._spark = spark
@@ -62,16 +62,20 @@ def replacing(tables: Tables, **stand_ins: DataFrame) -> Tables:
 
 
 def read_table(
-    spark: SparkSession, source: Source, table: str | None = None, query: str | None = None
+    spark: SparkSession, source: Source, table: str | None = None, query: str | None = None, split_by: str | None = None
 ) -> DataFrame:
-    """One table by name, or the result of a SQL query over the warehouse tables."""
+    """One table by name, or the result of a SQL query over the warehouse tables.
+
+    A database runs a query itself. To read a large result from there in parallel, name an integer or date column of
+    it to ``split_by``. Other sources need none.
+    """
     if (table is None) == (query is None):
         raise ValueError("Give either a table or a query.")
     tables = open_tables(spark, source)
     if table is not None:
         return tables[table]
     if isinstance(tables, Database):
-        return tables.query(query)
+        return tables.query(query, split_by)
     # Common table expressions name the tables for this query alone; views would affect the session.
     named = {name: tables[name] for name in WAREHOUSE_TABLES if name in tables}
     definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in named)

@@ -6,15 +6,26 @@ from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from binderlake.cli import main
 from binderlake.plans.dashboard.charts import price_by_characteristic
 from binderlake.plans.warehouse.append import append_in_batches, append_price_batches
+from binderlake.plans.warehouse.database import IncompleteCopy, copy_database, load_database
 from binderlake.schemas import WAREHOUSE_TABLES
 from binderlake.sources.database import Database
 from binderlake.sources.store import TableStore
 from binderlake.sources.tables import append_table, open_tables, read_table
-from tests.support import assert_same_rows, frames, price_row, rows_of, stated_result
+from tests.support import (
+    assert_same_rows,
+    document,
+    frames,
+    normal_prices,
+    price_row,
+    rows_of,
+    stated_result,
+    write_tables,
+)
 
 # Made up for the tests. An in-memory database accepts any credentials.
 USER, PASSWORD = "app", "made-up"
@@ -76,7 +87,7 @@ def test_a_query_is_read_whole_in_ranges_of_a_column(spark, url, split_by):
     append_table(rows, database, "card_price")
     sql = 'SELECT "date", NULLIF(CAST("price" AS INT), 7) AS "amount" FROM card_price'
 
-    split = database.query(sql, split_by)
+    split = read_table(spark, database, query=sql, split_by=split_by)
     assert split.selectExpr("spark_partition_id()").distinct().count() == 4
     assert split.count() == 40
     assert_same_rows(split, database.query(sql))
@@ -87,18 +98,79 @@ def test_batches_are_appended_once_across_a_stop(spark, database, small_dir):
     assert_same_rows(append_price_batches(spark, small_dir, database), stated_result(small_dir, "append_price_batches"))
 
 
-def test_rows_that_a_repeated_task_doubled_are_never_stored(spark, database, tmp_path, monkeypatch):
-    rows = frames(spark, card_price=[price_row("a", 0, 1)] * 3)["card_price"]
-    query = database.query
+@pytest.fixture
+def repeated_tasks(monkeypatch):
+    """Have the tasks that send rows run again after their commit, all of them once and some twice."""
+    send = Database._send
 
-    def double_and_query(sql: str):
-        staging = sql.split()[-1]
-        database.execute(f"INSERT INTO {staging} SELECT * FROM {staging}")
-        return query(sql)
+    def send_again(database, rows, table, batch_rows):
+        in_some_partitions = F.pmod(F.hash(*rows.columns), F.lit(16)) < 5
+        for repeated in (rows, rows.repartition(3), rows.filter(in_some_partitions)):
+            send(database, repeated, table, batch_rows)
 
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="Sent 3 rows but 6 arrived"):
-        patch.setattr(database, "query", double_and_query)
-        append_in_batches(rows, database, "card_price", tmp_path)
+    monkeypatch.setattr(Database, "_send", send_again)
+
+
+def test_a_repeated_task_neither_doubles_rows_nor_fails_an_append(spark, database, tmp_path, repeated_tasks):
+    rows = frames(spark, card_price=[price_row("a", day, 1) for day in range(30)] * 3)["card_price"]
+    assert append_table(rows, database, "card_price") == 90
     for _ in range(2):
         append_in_batches(rows, database, "card_price", tmp_path)
-    assert_same_rows(database["card_price"], rows)
+    assert_same_rows(database["card_price"], rows.union(rows))
+
+
+def test_a_repeated_task_neither_doubles_rows_nor_fails_a_replacement(spark, database, small_dir, repeated_tasks):
+    tables = open_tables(spark, small_dir)
+    assert database.replace_warehouse(tables) == {name: tables[name].count() for name in WAREHOUSE_TABLES}
+    for name in WAREHOUSE_TABLES:
+        assert_same_rows(database[name], tables[name])
+
+
+def test_a_load_recreates_the_tables_with_their_keys_and_alters_no_text(spark, database, tmp_path, monkeypatch):
+    texts = {"a": "😀" * 150, "a ": "padded  ", "A": " "}
+    cards = [{"uuid": uuid, "name": name, "text": name * 300, "types": "Creature"} for uuid, name in texts.items()]
+    payloads = dict.fromkeys(texts, normal_prices({"1970-01-03": 1.5}))
+    write_tables(tmp_path, catalog_files=[document(1, {"S": {"cards": cards}})], price_files=[document(1, payloads)])
+    database.execute('CREATE TABLE card ("legacy" INT)', "INSERT INTO card VALUES (1)")
+    execute, statements = database.execute, []
+    monkeypatch.setattr(database, "execute", lambda *sql: statements.extend(sql) or execute(*sql))
+
+    totals = {(table, column): rest for table, column, *rest in rows_of(load_database(spark, str(tmp_path), database))}
+    assert len(totals) == 22 and not any(statement.startswith("INSERT") for statement in statements)
+    assert totals["card", "name"] == [3, 0, 0, 159] and totals["card", "layout"] == [3, 3, 0, 0]
+    assert totals["card_types", "types"] == [3, 0, 0, 24] and totals["card_mana", "mana_cost"] == [3, 0, 3, 0]
+    assert totals["card_price", "date"] == [3, 0, 0, 6] and totals["card_price", "price"] == [3, 0, 0, 4.5]
+    stored = rows_of(database["card"], "card_id", "name", "text")
+    assert stored == sorted((uuid, name, name * 300) for uuid, name in texts.items())
+    refused = {
+        "duplicate key": """card ("card_id", "name", "is_funny") VALUES ('a', 'again', FALSE)""",
+        "foreign key": """card_types ("card_id") VALUES ('unknown')""",
+        "NULL value": """card_price ("card_id") VALUES ('a')""",
+    }
+    for reason, row in refused.items():
+        with pytest.raises(Py4JJavaError, match=reason):
+            execute(f"INSERT INTO {row}")
+
+
+def test_a_load_with_incomplete_settings_fails_before_it_reads(spark, monkeypatch):
+    monkeypatch.setenv("BINDERLAKE_JDBC_USER", USER)
+    with pytest.raises(ValueError, match="Missing settings: url, password"):
+        load_database(spark, "no such folder")
+
+
+def test_a_copy_is_only_published_if_it_is_whole(spark, database, url, awkward_dir, tmp_path, monkeypatch):
+    tables = open_tables(spark, awkward_dir)
+    database.replace_warehouse(tables, enforce=False)
+    for setting, value in {"URL": url, "USER": USER, "PASSWORD": PASSWORD}.items():
+        monkeypatch.setenv(f"BINDERLAKE_JDBC_{setting}", value)
+    for _ in range(2):
+        main(["import", "--target", str(tmp_path)])
+    monkeypatch.setattr(database, "count", lambda _: 0)
+    with pytest.raises(IncompleteCopy, match="card has 0 rows"):
+        copy_database(database, tmp_path)
+
+    copy = TableStore(spark, tmp_path)
+    assert copy.version == 2
+    for name in WAREHOUSE_TABLES:
+        assert copy[name].dtypes == tables[name].dtypes
+        assert_same_rows(copy[name], tables[name])
