@@ -77,13 +77,13 @@ def overlap_counts(cards: DataFrame, day_counts: DataFrame) -> DataFrame:
     )
 
 
-def attach_printings(series: DataFrame, cards: DataFrame) -> DataFrame:
-    """The price series of the kept cards under ``card_id``, each with its card's ``printings``.
+def attach_printings(series: DataFrame, cards: DataFrame, *totals: Column) -> DataFrame:
+    """The price series of the kept cards under ``card_id``, each with its card's ``printings`` and any ``totals``.
 
     If several cards share an id, the last one in the catalog supplies the value. Joining while a
     series is still one row moves each card once rather than once for every day.
     """
-    printings = cards.groupBy("card_id").agg(F.max_by("printings", catalog_place()).alias("printings"))
+    printings = cards.groupBy("card_id").agg(F.max_by("printings", catalog_place()).alias("printings"), *totals)
     return series.withColumnRenamed("uuid", "card_id").join(printings, "card_id")
 
 

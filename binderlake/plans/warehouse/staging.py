@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,15 +10,14 @@ from pyspark.sql import functions as F
 
 from binderlake.functions.dates import lenient_date
 from binderlake.functions.money import round_cents, to_money
-from binderlake.functions.text import fill_default
 from binderlake.operators import constraints, shaping
 from binderlake.operators.catalog import CARD_COLUMNS, CATALOG_ORDER, first_per_name, flatten_catalog
 from binderlake.operators.joins import lookup_join
 from binderlake.operators.prices import STORES, current_series, daily_means, daily_prices, day_counts, quote_dates
 from binderlake.operators.selection import with_computed
 from binderlake.schemas import CARD_TABLES, DUMP_TABLES, columns_of
-from binderlake.sources.scratch import materialize
-from binderlake.sources.store import publish_table
+from binderlake.sources.scratch import Keep, materialize
+from binderlake.sources.store import open_target, publish_table
 from binderlake.sources.tables import Source, open_json_dumps
 
 logger = logging.getLogger(__name__)
@@ -27,13 +25,16 @@ logger = logging.getLogger(__name__)
 # The name under which a load keeps its series, one for each id that the two dumps share.
 SERIES = "card_series"
 
+# Stands among the broken rules of a price whose card is not stored.
+CARD_REJECTED = "card_rejected"
+
 
 @dataclass(frozen=True)
 class StagedLoad:
     """The priced cards of a load and their price series, before anything is rejected.
 
     ``series`` has one row for each id, with the map of its daily ``means``. It is only spread into days
-    on the way to its destination. In both, ``broken_rules`` lists what is wrong with the card, or is null.
+    on the way to its destination. Both say whether the id ``is_shared`` by cards, and whether it ``is_rejected``.
     """
 
     cards: DataFrame
@@ -41,11 +42,11 @@ class StagedLoad:
 
     def unvalidated(self) -> dict[str, DataFrame]:
         """The four tables with all their rows."""
-        return _card_tables(self.cards) | {"card_price": _price_rows(self.series).drop("broken_rules")}
+        return _card_tables(self.cards) | {"card_price": _price_rows(self.series).drop("is_rejected")}
 
     def accepted_cards(self) -> DataFrame:
         """The sound cards, with the columns of all three card tables."""
-        return self.cards.filter(F.col("broken_rules").isNull()).select(*shaping.WIDE_COLUMNS)
+        return self.cards.filter(~F.col("is_rejected")).select(*shaping.WIDE_COLUMNS)
 
     def accepted(self) -> dict[str, DataFrame]:
         """The four tables as they are stored. A faulty card is in none; a faulty price is left out alone."""
@@ -53,30 +54,31 @@ class StagedLoad:
         return _card_tables(self.accepted_cards()) | {"card_price": prices.select(columns_of("card_price"))}
 
     def rejected(self) -> dict[str, DataFrame]:
-        """The quarantine: all rows that are not accepted, with the rules that they or their card break."""
-        all_broken = F.concat(fill_default("broken_rules", []), constraints.broken_row_rules("card_price"))
-        suspects = _price_rows(self.series.filter(F.col("broken_rules").isNotNull() | F.col("has_outsized_mean")))
+        """The quarantine: all rows that are not accepted, each with the sorted rules that it breaks itself."""
+        card_rules = constraints.broken_card_rules(F.col("is_shared")).alias("broken_rules")
+        of_card = F.array_compact(F.array(F.when(F.col("is_rejected"), CARD_REJECTED)))
+        price_rules = F.sort_array(F.concat(constraints.broken_row_rules("card_price"), of_card)).alias("broken_rules")
+        suspects = _price_rows(self.series.filter(F.col("is_rejected") | F.col("has_outsized_mean")))
         return {
-            "rejected_cards": self.cards.filter(F.col("broken_rules").isNotNull()),
-            "rejected_prices": suspects.filter(_is_rejected_price()).withColumn("broken_rules", all_broken),
+            "rejected_cards": self.cards.filter("is_rejected").select(*shaping.WIDE_COLUMNS, card_rules),
+            "rejected_prices": suspects.filter(_is_rejected_price()).select(*columns_of("card_price"), price_rules),
         }
 
 
-def stage_load(
-    catalog: DataFrame, prices: DataFrame, keep: Callable[[DataFrame, str], DataFrame] = materialize
-) -> StagedLoad:
+def stage_load(catalog: DataFrame, prices: DataFrame, keep: Keep = materialize) -> StagedLoad:
     """Parse each dump once. ``keep`` stores an intermediate result under a name and returns it.
 
     Cards are judged while each series is still one row. A price row so carries its card's verdict from
     the start, and the largest table is neither shuffled nor written more than once.
     """
     cards = keep(_named_cards(catalog, [*shaping.WIDE_COLUMNS, "printings"]), "named_cards")
-    faults = constraints.faulty_cards(_card_tables(cards))
-    series = shaping.attach_printings(current_series(prices), cards).join(faults, "card_id", "left")
+    is_shared = F.count("*") > 1
+    is_rejected = (is_shared | F.bool_or(constraints.breaks_a_card_rule())).alias("is_rejected")
+    series = shaping.attach_printings(current_series(prices), cards, is_shared.alias("is_shared"), is_rejected)
     # Only a series with a mean near the limit can lose single days to the quarantine.
     is_outsized = F.exists(F.map_values("means"), lambda mean: F.abs(mean) > constraints.PRICE_LIMIT - 1)
     series = keep(daily_means(series).withColumn("has_outsized_mean", is_outsized), SERIES)
-    verdicts = series.select("card_id", "broken_rules")
+    verdicts = series.select("card_id", "is_shared", "is_rejected")
     priced = lookup_join(cards.select(*shaping.WIDE_COLUMNS), verdicts, ["card_id"], spread_by=["name"])
     return StagedLoad(keep(priced, "priced_cards"), series)
 
@@ -113,6 +115,19 @@ def check_constraints(spark: SparkSession, source: Source, *, strict: bool = Fal
     return constraints.check_constraints(tables)
 
 
+def rejected_rows(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Quarantine the cards and prices that a refresh would not store; returns them with the rules that each breaks.
+
+    The tables ``rejected_cards`` and ``rejected_prices`` of the target get all their values, however long or large.
+    """
+    store = open_target(spark, target, "quarantine")
+    with open_json_dumps(spark, source, *DUMP_TABLES) as dumps:
+        store.publish(store.write_all(stage_load(*dumps).rejected()))
+    cards = store["rejected_cards"].withColumn("kind", F.lit("card"))
+    both = cards.unionByName(store["rejected_prices"].withColumn("kind", F.lit("price")), allowMissingColumns=True)
+    return both.select("kind", "card_id", "name", "date", "price", F.col("broken_rules").alias("rules"))
+
+
 def card_price_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every kept card's fields beside each of its days of store quotes, unvalidated, for exploration."""
     with open_json_dumps(spark, source, *DUMP_TABLES) as (catalog, prices):
@@ -145,10 +160,10 @@ def _card_tables(cards: DataFrame) -> dict[str, DataFrame]:
 
 
 def _price_rows(series: DataFrame) -> DataFrame:
-    days = series.select("card_id", "printings", "broken_rules", F.explode("means").alias("date", "price"))
+    days = series.select("card_id", "printings", "is_rejected", F.explode("means").alias("date", "price"))
     priced = with_computed(with_computed(days, "price", round_cents("price")), "date", lenient_date("date"))
-    return shaping.complete_prices(priced).select(*columns_of("card_price"), "broken_rules")
+    return shaping.complete_prices(priced).select(*columns_of("card_price"), "is_rejected")
 
 
 def _is_rejected_price() -> Column:
-    return F.col("broken_rules").isNotNull() | constraints.breaks_a_row_rule("card_price")
+    return F.col("is_rejected") | constraints.breaks_a_row_rule("card_price")

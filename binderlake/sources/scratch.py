@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 from pathlib import Path
 
@@ -13,6 +14,9 @@ from binderlake.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PREFIX = "binderlake"
 
+# A function that stores rows under a name and gives them back as stored, like :func:`materialize`.
+Keep = Callable[[DataFrame, str], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may go without."""
@@ -34,13 +38,13 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return Folder(spark, shared_folder(spark)).temporary(_PREFIX)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into a scratch table and continue from there.
+def materialize(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
+    """Compute rows once into a scratch table, by default in a new ``folder``, and continue from there.
 
     This cuts the lineage in a way that survives lost executors. Later steps also read only the
     columns they need, and Spark chooses their joins from the table's true size.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    path = f"{folder}/{purpose}" if folder else scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -83,8 +83,8 @@ def test_refresh_replaces_the_tables_and_quarantines_the_rest(spark, dumps, old_
     ]
     assert rows_of(store["rejected_prices"], "card_id", "price", "broken_rules") == [
         ("sound", 2_500_000, ["card_price.price.range"]),
-        ("strong", 3, ["card.power.max_length"]),
-        ("twin", 4, ["card.card_id.primary_key"]),
+        ("strong", 3, ["card_rejected"]),
+        ("twin", 4, ["card_rejected"]),
     ]
     assert report.shared_ids == 4
     quarantined = {"rejected_cards": 3, "rejected_prices": 3}
