@@ -45,9 +45,17 @@ def raw_payloads(documents: DataFrame) -> DataFrame:
 
 def paper_payloads(documents: DataFrame, stores: Sequence[str] = STORES) -> DataFrame:
     """Every delivered payload as ``uuid, file_id, entry_pos, paper``, reading only the given stores."""
-    paper_type = ",".join(f"{store}:{_STORE_TYPE}" for store in stores)
-    payloads = deliveries(documents, typed_entries("body", f"struct<paper:struct<{paper_type}>>"))
-    return payloads.select(*_DELIVERY, "payload.paper")
+    return deliveries(documents, typed_entries("body", payload_type(stores))).select(*_DELIVERY, "payload.paper")
+
+
+def payload_type(stores: Sequence[str] = STORES) -> str:
+    """The declared type of a payload, with the series of the given stores."""
+    return f"struct<paper:struct<{','.join(f'{store}:{_STORE_TYPE}' for store in stores)}>>"
+
+
+def quote_count(series: Column) -> Column:
+    """How many entries of a series have a quote; 0 for a null series."""
+    return F.coalesce(F.array_size(F.array_compact(F.map_values(series))), F.lit(0)).cast("long")
 
 
 def series_of(store: str, path: str) -> Column:

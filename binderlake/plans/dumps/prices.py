@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binderlake.functions.core import add_up
@@ -40,7 +40,7 @@ def select_price_series(spark: SparkSession, source: Source) -> DataFrame:
             F.lit(store).alias("store"),
             prices.chosen_path(store).alias("path"),
             F.size(prices.chosen_series(store)).cast("long").alias("entries"),
-            _quote_count(prices.chosen_series(store)).alias("quotes"),
+            prices.quote_count(prices.chosen_series(store)).alias("quotes"),
         )
         for store in prices.STORES
     )
@@ -66,7 +66,7 @@ def lookup_price_payloads(spark: SparkSession, source: Source, target: str | Non
     requests = read_table(spark, source, "card_requests").select("request_id", "uuid")
     payloads = prices.raw_payloads(read_table(spark, source, "price_files"))
     quotes = add_up(
-        _quote_count(F.try_variant_get("payload", f"$.paper.{store}.{path}", prices.SERIES_TYPE))
+        prices.quote_count(F.try_variant_get("payload", f"$.paper.{store}.{path}", prices.SERIES_TYPE))
         for store in prices.STORES
         for path in prices.PATHS
     )
@@ -83,7 +83,3 @@ def lookup_price_payloads(spark: SparkSession, source: Source, target: str | Non
         "payload",
         fill_default("quotes", 0).alias("quotes"),
     )
-
-
-def _quote_count(series: Column) -> Column:
-    return fill_default(F.array_size(F.array_compact(F.map_values(series))), 0).cast("long")

@@ -24,13 +24,13 @@ COMPARED_FIELDS = ("text", "power", "toughness", "mana_cost", "converted_mana_co
 def audit_dump_files(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The state and size of every delivered file, and which earlier file it repeats.
 
-    Files that cannot be read are stored in ``quarantined_files``, with their bodies unless they are too
-    large for one row. Copies are recognized by their SHA-256 digest, so no body is ever shuffled.
+    Files that cannot be read are stored in ``quarantined_files``, with their bodies or, if they are too large
+    for one row, their ``path``. Copies are recognized by their SHA-256 digest, so no body is ever shuffled.
     """
     tables = open_tables(spark, source)
     dumps = {"catalog": _describe_files(tables["catalog_files"]), "prices": _describe_files(tables["price_files"])}
     files = materialize(union_tagged(dumps, "dump"), "dump-files")
-    unreadable = files.filter(F.col("status") != OK).select("dump", "file_id", "status", "body")
+    unreadable = files.filter(F.col("status") != OK).select("dump", "file_id", "status", "body", "path")
     publish_table(unreadable, "quarantined_files", target)
 
     originals = files.groupBy("dump", "digest").agg(F.min("file_id").alias("original"))
@@ -133,6 +133,8 @@ def _describe_files(documents: DataFrame) -> DataFrame:
     """``file_id, status, bytes, entries``, with the ``digest`` of a readable file and the ``body`` of another."""
     keys = F.array_distinct(F.map_keys(typed_entries("body", ANY_OBJECT)))
     if "split" in documents.columns:
+        if "status" not in documents.schema["split"].dataType.names:
+            raise ValueError("Records only hold what was readable. Audit the dump that they were cut from.")
         whole = _describe_files(documents.filter(F.col("split").isNull()).drop("split"))
         pieces = documents.filter(F.col("split").isNotNull()).select("file_id", "split.*", "body", keys.alias("keys"))
         return whole.unionByName(_describe_split_files(pieces), allowMissingColumns=True)
@@ -144,6 +146,7 @@ def _describe_files(documents: DataFrame) -> DataFrame:
         "entries",
         F.when(is_readable, F.sha2("body", 256)).alias("digest"),
         F.when(~is_readable, F.col("body")).alias("body"),
+        F.lit(None).cast("string").alias("path"),
     )
 
 
@@ -153,8 +156,9 @@ def _describe_split_files(pieces: DataFrame) -> DataFrame:
     entries = digested.select("file_id", F.explode("keys")).distinct().groupBy("file_id").count()
     digests = F.sort_array(F.collect_list(F.struct("piece", "digest")))["digest"].alias("digests")
     is_readable = F.col("status") == OK
-    return digested.groupBy("file_id", "status", "bytes").agg(digests).join(entries, "file_id", "left").select(
+    return digested.groupBy("file_id", "path", "status", "bytes").agg(digests).join(entries, "file_id", "left").select(
         "file_id",
+        "path",
         "status",
         "bytes",
         F.when(is_readable, F.coalesce("count", F.lit(0))).alias("entries"),

@@ -1,10 +1,10 @@
 """Reading a dump as ``file_id, received_at, body``, one row for each JSON document.
 
-A dump is either a folder of UTF-8 ``*.json`` files or an archive: a Parquet table that holds the
+A dump is a folder of UTF-8 ``*.json`` files, a folder of ``records``, or an archive: a Parquet table that holds the
 documents in those three columns. ``file_id`` is a document's place in the dump.
 
-A very large file comes as several rows with one id. Such a dump has a further column ``split`` (see
-``splitting``), by which :func:`with_entries` gives each entry its place in the whole file.
+A very large file comes as several rows with one id, and so do its records. Such a dump has a further column ``split``
+(see ``splitting``), by which :func:`with_entries` gives each entry its place in the whole file.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from binderlake.operators.quantiles import ranked_in_blocks
 from binderlake.schemas import schema_of
 from binderlake.session import run_together
 from binderlake.sources.folders import Folder, arrow_uri, listed_paths
-from binderlake.sources.scratch import materialize, scratch_folder
-from binderlake.sources.splitting import PIECE_BYTES, split_documents
+from binderlake.sources.records import RECORDS_MARK, read_records
+from binderlake.sources.scratch import Keep, materialize, scratch_folder
+from binderlake.sources.splitting import PIECE_BYTES, entries_before, split_documents
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ _JSON_FILES = "*.json"
 def read_documents(
     spark: SparkSession, path: str, piece_bytes: int | None = None, *, with_empty_files: bool = True
 ) -> DataFrame:
-    """The documents of an archive, a folder of JSON files or a single JSON file.
+    """The documents of an archive, a folder of JSON files or of records, or a single JSON file.
 
     A numbered file has its number as its id. Files without a number, or with one that an earlier path
     has, are counted on from the highest number, or from 1, in the order of their paths.
@@ -51,8 +52,11 @@ def read_documents(
     path = str(path).rstrip("/")
     if path.endswith(ARCHIVE_SUFFIX):
         return spark.read.schema(schema_of("catalog_files")).parquet(path)
-    piece_bytes = piece_bytes or int(spark.conf.get(PIECE_SETTING, str(PIECE_BYTES)))
-    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(path, pathGlobFilter=_JSON_FILES)
+    folder = Folder(spark, path)
+    if folder.has(RECORDS_MARK):
+        return read_records(spark, path)
+    piece_bytes, names = piece_bytes or _piece_bytes(spark), "*" if folder.is_file() else _JSON_FILES
+    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(path, pathGlobFilter=names)
     paths, is_large = listed_paths(files), F.col("length") > 2 * piece_bytes
     large = files.filter(is_large).drop("content")
     count, numbers, highest, large_bytes = (
@@ -85,17 +89,34 @@ def read_dumps(spark: SparkSession, *paths: str) -> list[DataFrame]:
 def with_entries(documents: DataFrame, entries: Column, place: str, key: str, value: str) -> DataFrame:
     """``file_id`` and, under the given names, the place, key and value of each of the parsed ``entries``."""
     exploded = documents.select("*", F.posexplode(entries).alias(place, key, value))
-    if "split" in documents.columns:
-        exploded = exploded.withColumn(place, F.col(place) + F.coalesce("split.entries_before", F.lit(0)))
-    return exploded.select("file_id", place, key, value)
+    return exploded.select("file_id", (F.col(place) + entries_before(documents)).alias(place), key, value)
 
 
 def stream_documents(spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    """The numbered JSON files that arrive in a folder, as a stream. Each must appear whole."""
+    """The numbered JSON files that arrive in a folder, as a stream. Each must appear whole.
+
+    The stream does not open a file that :func:`read_documents` would read in pieces. Its row has no body but a
+    ``length`` and a ``path``, by which :func:`with_large_files` reads it within its batch.
+    """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.load(str(folder), pathGlobFilter=_JSON_FILES, **options)
     unnumbered = F.raise_error(F.concat(F.lit("A streamed file needs a number: "), F.col("path")))
-    return _as_documents(_with_body(files), F.coalesce(_file_number(), unnumbered))
+    is_large = F.col("length") > 2 * _piece_bytes(spark)
+    small, large = _with_body(files.filter(~is_large)), files.filter(is_large).drop("content")
+    arrivals = small.unionByName(large, allowMissingColumns=True)
+    return _as_documents(arrivals, F.coalesce(_file_number(), unnumbered), "path", "length")
+
+
+def with_large_files(arrivals: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """The documents of one batch of :func:`stream_documents`, with its large files in pieces. It is read twice."""
+    is_large, piece_bytes = F.col("length").isNotNull(), _piece_bytes(arrivals.sparkSession)
+    documents = arrivals.filter(~is_large).drop("path", "length")
+    (large_bytes,) = arrivals.agg(F.sum("length")).first()
+    if not large_bytes:
+        return documents
+    large = arrivals.filter(is_large).select("path", F.col("received_at").alias("modificationTime"), "length")
+    pieces = split_documents(large, large_bytes // piece_bytes, piece_bytes, keep)
+    return documents.unionByName(_as_documents(pieces, _file_number()), allowMissingColumns=True)
 
 
 def unpack_documents(documents: DataFrame, folder: str) -> None:
@@ -153,6 +174,10 @@ def _stray_ids(paths: DataFrame, first_id: int) -> DataFrame:
     return materialize(ranked.select("path", (F.col("below") + first_id).alias("stray_id")), "file-ids")
 
 
+def _piece_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(PIECE_SETTING, str(PIECE_BYTES)))
+
+
 def _file_number() -> Column:
     return F.regexp_extract("path", _FILE_NUMBER, 1).try_cast("bigint")
 
@@ -161,6 +186,6 @@ def _with_body(files: DataFrame) -> DataFrame:
     return files.selectExpr("path", "modificationTime", "string(content) AS body")
 
 
-def _as_documents(files: DataFrame, file_id: Column) -> DataFrame:
+def _as_documents(files: DataFrame, file_id: Column, *kept: str) -> DataFrame:
     split = {"split"}.intersection(files.columns)
-    return files.select(file_id.alias("file_id"), F.col("modificationTime").alias("received_at"), "body", *split)
+    return files.select(file_id.alias("file_id"), F.col("modificationTime").alias("received_at"), "body", *split, *kept)

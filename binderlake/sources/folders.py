@@ -49,6 +49,10 @@ class Folder:
             return False
         return True
 
+    def is_file(self) -> bool:
+        """Whether the path leads to a file instead."""
+        return self._files.isFile(self._locate())
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._locate(name))

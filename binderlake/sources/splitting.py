@@ -32,7 +32,7 @@ from binderlake.functions.documents import (
 )
 from binderlake.functions.text import fill_default
 from binderlake.sources.folders import arrow_uri
-from binderlake.sources.scratch import materialize
+from binderlake.sources.scratch import Keep, materialize
 
 PIECE_BYTES = 16 * 2**20
 
@@ -43,7 +43,7 @@ _LOOK_BACK = 1_024
 
 # For each byte: whether it is a bracket or comma, and how it changes the depth.
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b"{}[],"))
-_DEPTH_STEPS = np.isin(np.arange(256), list(b"{[")).astype(np.int64) - np.isin(np.arange(256), list(b"}]"))
+DEPTH_STEPS = np.isin(np.arange(256), list(b"{[")).astype(np.int64) - np.isin(np.arange(256), list(b"}]"))
 
 # A member's heading runs from after the comma before its key to the bracket that opens its value.
 _HEADING = "struct<after: long, bracket: long>"
@@ -51,17 +51,17 @@ _READING = f"in_string boolean, depth long, cut long, in_member boolean, at_cut
 _RANGE_REPORT = f"flips boolean, deeper array<long>, readings array<struct<{_READING}>>"
 
 
-def split_documents(files: DataFrame, tasks: int, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def split_documents(files: DataFrame, tasks: int, piece_bytes: int, keep: Keep = materialize) -> DataFrame:
     """``path, modificationTime, body, split`` for the pieces of files as Spark lists them. No entry is divided.
 
-    ``split`` holds the ``piece``'s place, the number of ``entries_before`` it, and the ``bytes`` and
-    ``status`` of the whole file. A file that cannot be read is one row without a body.
+    ``split`` holds the ``piece``'s place, the number of ``entries_before`` it, and the ``path``, ``bytes``
+    and ``status`` of the whole file. A file that cannot be read is one row without a body.
     """
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))).alias("start")
     ranges = files.select("path", "length", starts).withColumn("end", F.least(F.col("start") + piece_bytes, "length"))
     scanned = _for_each(ranges, tasks, _scan_range, _RANGE_REPORT)
     pieces = _for_each(_piece_bounds(scanned), tasks, _read_piece, "body binary")
-    judged = materialize(_judge_pieces(pieces), "pieces")
+    judged = keep(_judge_pieces(pieces), "pieces")
 
     file, in_order = Window.partitionBy("path"), Window.partitionBy("path").orderBy("start")
     last_data_start = F.max(F.when(F.col("opens_data"), F.col("start")).otherwise(0)).over(file)
@@ -73,19 +73,35 @@ def split_documents(files: DataFrame, tasks: int, piece_bytes: int = PIECE_BYTES
     split = F.struct(
         F.row_number().over(in_order).alias("piece"),
         _total_before(F.col("entries")).cast("int").alias("entries_before"),
+        "path",
         F.col("length").alias("bytes"),
         F.when(is_damaged, MALFORMED).when(has_data, OK).otherwise(NO_DATA).alias("status"),
     )
     is_readable = F.col("split.status") == OK
     verdicts = outlines.select("path", "start", "is_superseded", split.alias("split"))
     verdicts = verdicts.filter(is_readable | (F.col("split.piece") == 1))
-    dated = materialize(verdicts.join(files.select("path", "modificationTime"), "path"), "piece-verdicts")
+    dated = keep(verdicts.join(files.select("path", "modificationTime"), "path"), "piece-verdicts")
     # Of a repeated key only the last value counts, so one more voids a piece's entries and keeps its other members.
     voided = F.concat(F.left("body", F.length("body") - 1), F.lit(',"data":null}'))
     body = F.when(is_readable, F.when(F.col("is_superseded"), voided).otherwise(F.col("body"))).alias("body")
     return judged.join(dated, ["path", "start"]).select("path", "modificationTime", body, "split")
 
 
+def entries_before(documents: DataFrame) -> Column:
+    """How many entries of its file precede a row of a dump; 0 unless that is a later piece."""
+    return fill_default("split.entries_before", 0) if "split" in documents.columns else F.lit(0)
+
+
+def punctuation(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+    """A text's brackets and commas: their places, their bytes, and whether an odd number of
+    quotation marks precedes each. Last comes whether that number is odd for the whole text.
+    """
+    codes = np.frombuffer(text.replace(b"\\\\", b"  ").replace(b'\\"', b"  "), np.uint8)
+    quotes = np.flatnonzero(codes == ord('"'))
+    places = np.flatnonzero(_IS_PUNCTUATION[codes])
+    return places, codes[places], np.searchsorted(quotes, places) % 2 == 1, len(quotes) % 2 == 1
+
+
 def _judge_pieces(pieces: DataFrame) -> DataFrame:
     """Each piece's number of ``entries`` and ``status``, and whether a ``data`` opens in it or is mistyped."""
     continues_member = F.col("before.heading").isNotNull()
@@ -152,10 +168,12 @@ def _scan_range(file: pa.NativeFile, span: dict) -> dict:
 
     No depth is negative, so only three depths at the start would put a place to cut into the range.
     """
-    places, marks, quoted, flips = _punctuation(file, span["start"], span["end"])
+    text = _read(file, span["start"], span["end"])
+    places, marks, quoted, flips = punctuation(b" " + text[1:] if _is_escaped(file, span["start"]) else text)
+    places += span["start"]
     deeper, readings = [], []
     for in_string in (False, True):
-        outside, steps = places[quoted == in_string], _DEPTH_STEPS[marks[quoted == in_string]]
+        outside, steps = places[quoted == in_string], DEPTH_STEPS[marks[quoted == in_string]]
         changes = steps.cumsum()
         deeper.append(steps.sum())
         for depth in np.arange(_ENTRY_DEPTH + 1) - changes.min(initial=0):
@@ -200,19 +218,6 @@ def _heading(file: pa.NativeFile, cut: dict) -> bytes:
     return _read(file, cut["heading"]["after"] + 1, cut["heading"]["bracket"] + 1) if cut["heading"] else b""
 
 
-def _punctuation(file: pa.NativeFile, start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
-    """A range's brackets and commas: their places, their bytes, and whether an odd number of the range's
-    quotation marks precedes each. Last comes whether that number is odd for the whole range.
-    """
-    text = _read(file, start, end)
-    if _is_escaped(file, start):
-        text = b" " + text[1:]
-    codes = np.frombuffer(text.replace(b"\\\\", b"  ").replace(b'\\"', b"  "), np.uint8)
-    quotes = np.flatnonzero(codes == ord('"'))
-    places = np.flatnonzero(_IS_PUNCTUATION[codes])
-    return start + places, codes[places], np.searchsorted(quotes, places) % 2 == 1, len(quotes) % 2 == 1
-
-
 def _is_escaped(file: pa.NativeFile, at: int) -> bool:
     """Whether an odd number of backslashes stands directly before a byte."""
     run_start = at

@@ -1,4 +1,7 @@
-"""Following the dumps file by file. The streams have the columns ``file_id`` and ``body``."""
+"""Following the dumps file by file, from ``stream_documents`` or any stream with ``file_id`` and ``body``.
+
+A file of any size may arrive. A large one is cut into pieces within its batch and read by many tasks.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from binderlake.operators.catalog import name_index
+from binderlake.operators.catalog import CATALOG_ORDER, name_index
+from binderlake.operators.joins import key_filter
 from binderlake.operators.prices import current_prices
+from binderlake.operators.selection import union_tagged
 from binderlake.schemas import STAGED_PRICE
+from binderlake.sources.dumps import with_large_files
 from binderlake.sources.tables import Source
 from binderlake.streaming.runner import REPLAY_DELIVERIES, Batch, Changes, replay, start_stream
 from binderlake.streaming.tables import REMOVED, SEQUENCE, LiveTable
@@ -17,6 +23,7 @@ FIRST_PRINTINGS = LiveTable(
     "first_printings",
     "name string, card_id string, set_code string, file_id bigint, set_pos int, card_pos int, printing_rows bigint",
     key=("name",),
+    layout=("name",),
 )
 CURRENT_PRICES = LiveTable(
     "current_prices",
@@ -26,8 +33,24 @@ CURRENT_PRICES = LiveTable(
 
 
 def keep_first_printings(documents: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Keep each name's first printing current. A late file with a lower id displaces the one kept so far."""
-    return start_stream(name_index(documents), target, lambda batch: {FIRST_PRINTINGS: batch.rows}, every)
+    """Keep each name's first printing current. A late file with a lower id displaces the one kept so far.
+
+    A batch is reduced to its names first, and only their stored rows are looked up.
+    """
+
+    def step(batch: Batch) -> Changes:
+        fresh = batch.share(name_index(_documents(batch)))
+        of_fresh_names = key_filter(fresh.select("name"), "name")
+        stored = FIRST_PRINTINGS.read(batch.store, lambda rows: of_fresh_names(rows).union(rows.filter("name IS NULL")))
+        names = union_tagged({"stored": stored, "fresh": fresh}, "origin").groupBy("name")
+        merged = names.agg(
+            F.min(F.struct(*CATALOG_ORDER, "card_id", "set_code")).alias("first"),
+            F.sum("printing_rows").alias("printing_rows"),
+            F.bool_or(F.col("origin") == "fresh").alias("has_changed"),
+        )
+        return {FIRST_PRINTINGS: merged.filter("has_changed").select("name", "first.*", "printing_rows")}
+
+    return start_stream(documents, target, step, every)
 
 
 def keep_current_prices(documents: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -37,7 +60,7 @@ def keep_current_prices(documents: DataFrame, target: str, every: str | None = N
     """
 
     def step(batch: Batch) -> Changes:
-        prices = current_prices(batch.rows).withColumnRenamed("file_id", SEQUENCE)
+        prices = current_prices(_documents(batch)).withColumnRenamed("file_id", SEQUENCE)
         return {CURRENT_PRICES: prices.withColumn(REMOVED, F.col("priced_days") == 0)}
 
     return start_stream(documents, target, step, every)
@@ -51,3 +74,7 @@ def stream_catalog_files(spark: SparkSession, source: Source, deliveries: int =
 def stream_price_files(spark: SparkSession, source: Source, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
     """Replay the price files through :func:`keep_current_prices`."""
     return CURRENT_PRICES.read(replay(spark, source, "price_files", keep_current_prices, deliveries))
+
+
+def _documents(batch: Batch) -> DataFrame:
+    return with_large_files(batch.share(batch.rows), batch.keep) if "length" in batch.rows.columns else batch.rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from binderlake.schemas import schema_of
 from binderlake.session import require_settings, run_together
 from binderlake.sources.folders import Folder
-from binderlake.sources.scratch import scratch_folder, scratch_path
+from binderlake.sources.scratch import materialize, scratch_folder, scratch_path
 from binderlake.sources.store import TableStore
 from binderlake.sources.tables import Source, read_table
 from binderlake.streaming.tables import LiveTable
@@ -36,19 +37,22 @@ class Batch:
     def __init__(self, rows: DataFrame, store: TableStore):
         self.rows, self.store = rows, store
         self.notes: dict[str, object] = {}
-        self._cached: list[DataFrame] = []
+        self._cleanup = ExitStack()
         for setting, value in _BATCH_SETTINGS.items():
             rows.sparkSession.conf.set(setting, value)
 
     def share(self, rows: DataFrame) -> DataFrame:
         """Cache rows that several tables are computed from, until the batch is done."""
-        self._cached.append(rows.persist())
+        self._cleanup.callback(rows.persist().unpersist)
         return rows
 
+    def keep(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Write rows to a scratch table that lasts until the batch is done."""
+        return materialize(rows, purpose, self._cleanup.enter_context(scratch_folder(rows.sparkSession)))
+
     def release(self) -> None:
-        """Drop what was cached."""
-        for rows in reversed(self._cached):
-            rows.unpersist()
+        """Drop what was cached or kept."""
+        self._cleanup.close()
 
 
 Changes = dict[LiveTable, DataFrame]
@@ -113,14 +117,16 @@ def replay(
         inbox.create()
         for delivery in sorted(pending.names("delivery=*"), key=lambda name: int(name.removeprefix("delivery="))):
             pending.move(delivery, inbox)
-            job(stream_table(spark, inbox.path, table), target).awaitTermination()
+            arriving = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path)
+            job(arriving, target).awaitTermination()
     return TableStore(spark, target)
 
 
 def _delivery_number(rows: DataFrame, at_least: int) -> Column:
     arrival = F.unix_seconds("received_at") if "received_at" in rows.columns else F.unix_date("date").cast("long")
-    bounds = rows.withColumn("split", F.spark_partition_id()).agg(F.min(arrival), F.max(arrival), F.max("split"))
+    bounds = rows.withColumn("task", F.spark_partition_id()).agg(F.min(arrival), F.max(arrival), F.max("task"))
     first, last, splits = (bound or 0 for bound in bounds.first())
     cores = rows.sparkSession.sparkContext.defaultParallelism
     deliveries = max(at_least, splits // (cores * _SPLITS_PER_CORE))
-    return F.floor((arrival - first) * deliveries / (last - first + 1))
+    # Spark does not tell when an empty file arrived.
+    return F.floor((F.coalesce(arrival, F.lit(first)) - first) * deliveries / (last - first + 1))

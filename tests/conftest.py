@@ -9,7 +9,9 @@ import pytest
 
 from binderlake.schemas import TABLES
 from binderlake.session import build_session
+from binderlake.sources.dumps import PIECE_SETTING
 from tests.awkward_tables import awkward_tables
+from tests.damaged_files import write_damaged_dumps
 from tests.support import write_tables
 
 
@@ -55,6 +57,19 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **{table: [] for table in TABLES})
 
 
+@pytest.fixture(scope="session")
+def damaged_dumps(tmp_path_factory) -> Path:
+    return write_damaged_dumps(tmp_path_factory.mktemp("damaged"))
+
+
+@pytest.fixture(scope="session")
+def splitting_session(spark):
+    """A session for which a file of more than 500 bytes is large."""
+    session = spark.newSession()
+    session.conf.set(PIECE_SETTING, 250)
+    return session
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def folder(request) -> str:
     """Each of the three data folders in turn."""

@@ -17,9 +17,10 @@ from binderlake.plans.dumps import catalog, prices
 from binderlake.plans.quality.audits import audit_dump_files
 from binderlake.plans.warehouse.maintenance import dump_day
 from binderlake.plans.warehouse.refresh import refresh_warehouse
-from binderlake.sources.dumps import PIECE_SETTING, json_folders, read_documents, unpack_documents
+from binderlake.sources.dumps import json_folders, read_documents, unpack_documents
 from binderlake.sources.folders import Folder
 from binderlake.sources.store import TableStore
+from tests.damaged_files import tangled_document
 from tests.support import assert_same_rows, document, frames, normal_prices, rows_of, stated_result, write_tables
 
 A, B = "cardmarket", "tcgplayer"
@@ -177,17 +178,6 @@ def test_a_single_value_in_a_list_field_is_kept_as_text(spark):
     ]
 
 
-def tangled_document(random: Random) -> dict:
-    """A made-up document whose strings are full of what the splitter looks for."""
-
-    def text() -> str:
-        return "".join(random.choices(['"', "\\", "{", "}", "[", "]", ",", "é", '"data":{', "\\" * 9], k=6))
-
-    decoy = {"data": {"a": 1, "b": text()}}
-    data = {f"{number}{text()}": random.choice([None, text(), [text(), decoy]]) for number in range(25)}
-    return {"meta": decoy, 'x"data': {"a": 1, "b": 2}, "data": data | {"z": "\\" * 700}, "y": [1, 2]}
-
-
 @pytest.mark.parametrize(("piece_bytes", "indent"), [(173, None), (250, 1), (1_000, None)])
 def test_a_large_file_is_read_in_pieces_that_add_up_to_it(spark, tmp_path, piece_bytes, indent):
     whole = tangled_document(Random(piece_bytes))
@@ -199,42 +189,6 @@ def test_a_large_file_is_read_in_pieces_that_add_up_to_it(spark, tmp_path, piece
     assert {key for piece in pieces for key in piece} == set(whole)
 
 
-@pytest.fixture(scope="module")
-def damaged_dumps(tmp_path_factory) -> Path:
-    """Both dumps as JSON files: sound and repeated ones, and deliberately corrupted ones made up for the tests."""
-    damages = [
-        lambda body: body,
-        lambda body: body[:-70],
-        lambda body: body[:-200] + body[-200:].replace(": {", ": oops{", 1),
-        lambda body: body.replace('"data"', '"other"'),
-        lambda body: body.replace('"data"', '"other"').replace("}, ", "} ", 3),
-        lambda body: body[:-2] + " " * 300 + "," + body[-2:],
-        lambda body: f"[{body}, {body}]",
-        lambda body: f'{body[:-1]}, "pad": {list(range(200))}, "meta": {{"date": "2026-05-01"}}}}',
-        lambda _: '{"data": {"tiny": null}}',
-        lambda _: "",
-    ]
-    entries = {
-        "catalog_files": lambda name: {"cards": [{"name": name, "uuid": name}]},
-        "price_files": lambda name: normal_prices({"2026-01-05": len(name)}),
-    }
-    root = tmp_path_factory.mktemp("damaged")
-    for dump, entry in entries.items():
-        (root / dump).mkdir()
-        for file_id, damage in enumerate(damages, start=1):
-            names = ["shared", *(f"card {file_id}.{number}" for number in range(12))]
-            (root / dump / f"{file_id}.json").write_text(damage(document(0, {it: entry(it) for it in names})["body"]))
-        (root / dump / "20.json").write_text((root / dump / "1.json").read_text())
-    return root
-
-
-@pytest.fixture(scope="module")
-def splitting_session(spark):
-    session = spark.newSession()
-    session.conf.set(PIECE_SETTING, 250)
-    return session
-
-
 @pytest.mark.parametrize(
     ("plan", "rows"),
     [(catalog.read_catalog, 40), (prices.read_prices, 26), (audit_dump_files, 22), (refresh_warehouse, 25)],
