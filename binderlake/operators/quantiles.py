@@ -12,8 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from binderlake.functions.core import ColumnOrName, as_column
-from binderlake.functions.money import cents
+from binderlake.functions.core import ColumnOrName, any_of, as_column
+from binderlake.functions.money import cents, from_cents
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -65,8 +65,7 @@ def ranked_in_blocks(
 
 def ranked_prices(counts: DataFrame, by: Sequence[str], value: str = "price", *, few_groups: bool = False) -> DataFrame:
     """:func:`ranked_in_blocks` for amounts in the range of a stored price."""
-    block = F.floor(F.col(value).cast("double") / _PRICE_BLOCK)
-    return ranked_in_blocks(counts, by, value, block, few_blocks=few_groups)
+    return ranked_in_blocks(counts, by, value, _price_block(value), few_blocks=few_groups)
 
 
 def quantile(value: ColumnOrName, p: float, method: str = "hazen") -> Column:
@@ -75,11 +74,7 @@ def quantile(value: ColumnOrName, p: float, method: str = "hazen") -> Column:
     ``hazen`` places it at rank ``n * p + 0.5`` and ``linear`` at ``(n - 1) * p + 1``: types 5 and 7
     of Hyndman and Fan, "Sample Quantiles in Statistical Packages" (1996). Their medians agree.
     """
-    size, below = F.col("group_size"), F.col("below")
-    ranks = {"hazen": F.least(F.greatest(size * p + 0.5, F.lit(1.0)), size), "linear": (size - 1) * p + 1}
-    if method not in ranks:
-        raise ValueError(f"Unknown quantile method {method!r}; choose from {', '.join(ranks)}.")
-    share = F.least(ranks[method] - below, below + F.col("weight") + 1 - ranks[method], F.lit(1.0))
+    share = _share(p, method)
     return F.sum(F.when(share > 0, share * as_column(value)))
 
 
@@ -96,22 +91,51 @@ def box_stats(
     Quartiles are found in cents, where they are exact, so a value on a fence is never misjudged.
     ``few_groups`` says that ``by`` has a fixed, small number of values, which allows broadcasts.
     """
-    group, amount = F.struct(*by).alias("_group"), cents(value)
-    counts = value_counts(rows.filter(F.col(value).isNotNull()), by, value)
-    quartiles = (quantile(amount, p, method).alias(name) for name, p in QUARTILES.items())
-    boxes = ranked_prices(counts, by, value, few_groups=few_groups).groupBy(group).agg(*quartiles)
-    boxed = counts.select("*", group).join(F.broadcast(boxes) if few_groups else boxes, "_group")
-    reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
-    within = amount.between(F.col("q1") - reach, F.col("q3") + reach)
-    return boxed.groupBy(*by).agg(
+    quartiles = {name: quantile("low", p, method).over(Window.partitionBy("_group")) for name, p in QUARTILES.items()}
+    boxed = ranked(box_spans(rows, value, by, method, few_groups=few_groups), ["_group"], "low").withColumns(quartiles)
+    within = F.col("low").between(_fence("q1", "q3"), _fence("q3", "q1"))
+
+    def amount(in_cents: Column) -> Column:
+        return from_cents(in_cents, rows.schema[value].dataType.simpleString())
+
+    boxes = boxed.groupBy("_group").agg(
         F.sum("weight").alias("n"),
-        F.min(value).alias(f"min_{value}"),
+        amount(F.min("low")).alias(f"min_{value}"),
         *((F.max(name) / 100).alias(name) for name in QUARTILES),
-        F.max(value).alias(f"max_{value}"),
-        F.min(F.when(within, F.col(value))).alias("lower_whisker"),
-        F.max(F.when(within, F.col(value))).alias("upper_whisker"),
+        amount(F.max("high")).alias(f"max_{value}"),
+        amount(F.min(F.when(within, F.col("low")))).alias("lower_whisker"),
+        amount(F.max(F.when(within, F.col("high")))).alias("upper_whisker"),
         F.sum(F.when(within, 0).otherwise(F.col("weight"))).alias("n_outliers"),
     )
+    return boxes.select("_group.*", *boxes.columns[1:])
+
+
+def box_spans(rows: DataFrame, value: str, by: Sequence[str], method: str, *, few_groups: bool = False) -> DataFrame:
+    """``_group, low, high, weight``: all that a box plot needs to know of a group's values, in cents.
+
+    The totals of the blocks show which of them hold a quartile or may hold a fence, sixteen at most. Only those are
+    given value by value. Any other lies on one side of every quartile and fence, and is a single row.
+    """
+    counts = value_counts(rows.filter(F.col(value).isNotNull()), by, value)
+    key = F.struct(F.struct(*by).alias("_group"), _price_block(value).alias("_block")).alias("_key")
+    values = counts.select(key, cents(value).alias("low"), cents(value).alias("high"), "weight")
+    extent = (F.min("low").alias("low"), F.max("high").alias("high"), F.sum("weight").alias("weight"))
+    blocks = ranked(values.groupBy("_key").agg(*extent).select("*", "_key._group"), ["_group"], "low")
+    # A quartile lies between what it would be if all values were at the low end of their blocks, and at the high end.
+    bounds = {
+        f"{name}_{end}": quantile(end, QUARTILES[name], method).over(Window.partitionBy("_group"))
+        for name in ("q1", "q3")
+        for end in ("low", "high")
+    }
+    holds_quartile = (_share(p, method) > 0 for p in QUARTILES.values())
+    may_hold_fence = (
+        (F.col("high") >= _fence(f"{near}_low", f"{far}_high")) & (F.col("low") <= _fence(f"{near}_high", f"{far}_low"))
+        for near, far in (("q1", "q3"), ("q3", "q1"))
+    )
+    marked = blocks.withColumns(bounds).withColumn("is_open", any_of([*holds_quartile, *may_hold_fence]))
+    opened, closed = marked.filter("is_open").select("_key"), marked.filter(~F.col("is_open")).select(values.columns)
+    spans = values.join(F.broadcast(opened) if few_groups else opened, "_key").unionByName(closed)
+    return spans.select("_key._group", "low", "high", "weight")
 
 
 def rank_correlation(cells: DataFrame, by: Sequence[str], day: str, price: str) -> DataFrame:
@@ -134,3 +158,22 @@ def rank_correlation(cells: DataFrame, by: Sequence[str], day: str, price: str)
         .groupBy(*by)
         .agg(F.sum(weight).alias("n"), F.try_divide(F.sum(weight * dx * dy), scale).alias("rank_correlation"))
     )
+
+
+def _share(p: float, method: str) -> Column:
+    """With what weight a row of :func:`ranked` counts enters the ``p`` quantile; 0 or less if it does not."""
+    ranks = {
+        "hazen": f"least(greatest(group_size * {p}D + 0.5D, 1D), group_size)",
+        "linear": f"(group_size - 1) * {p}D + 1",
+    }
+    if method not in ranks:
+        raise ValueError(f"Unknown quantile method {method!r}; choose from {', '.join(ranks)}.")
+    return F.expr(f"least({ranks[method]} - below, below + weight + 1 - ({ranks[method]}), 1D)")
+
+
+def _fence(near: str, far: str) -> Column:
+    return F.expr(f"{near} + {WHISKER_REACH}D * ({near} - {far})")
+
+
+def _price_block(value: str) -> Column:
+    return F.floor(F.col(value).cast("double") / _PRICE_BLOCK)

@@ -71,9 +71,7 @@ def test_the_cohort_is_applied_before_prices_are_shuffled(explain, plan):
     assert "BroadcastHashJoin LeftSemi" in above_scan
 
 
-@pytest.mark.parametrize(
-    "plan", ["box_stats", "price_by_era_boxes", "price_cube", "print_date_price_correlation"]
-)
+@pytest.mark.parametrize("plan", ["chart_coverage", "price_cube", "print_date_price_correlation"])
 def test_prices_are_ranked_in_blocks(explain, plan):
     windows = re.findall(r"windowspecdefinition\(([^()]*), price#\d+ ASC", explain(plan))
     assert windows and all(partition.startswith("_key") for partition in windows)
