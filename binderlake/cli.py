@@ -11,9 +11,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from binderlake.plans.dashboard.publish import run_day, write_dashboard
+from binderlake.plans.dumps.records import split_dump
 from binderlake.plans.warehouse import maintenance
 from binderlake.plans.warehouse.append import append_in_batches
+from binderlake.plans.warehouse.database import copy_database
+from binderlake.plans.warehouse.feed import merge_feed
 from binderlake.plans.warehouse.refresh import Refresh
+from binderlake.plans.warehouse.repair import repair_tables
 from binderlake.plans.warehouse.staging import stage_load
 from binderlake.registry import all_plans
 from binderlake.schemas import DUMP_TABLES, WAREHOUSE_TABLES, schema_of
@@ -48,8 +52,11 @@ STREAMS = {
 }
 
 _ARGUMENTS = {
-    "--catalog": {"required": True, "help": "the catalog dump: a JSON file, a folder of them, or an archive"},
+    "--catalog": {"required": True, "help": "the catalog dump: a JSON file, a folder of them, records or an archive"},
     "--prices": {"required": True, "help": "the price dump, likewise"},
+    "--dump": {"required": True, "help": "either dump: a JSON file of any size, a folder of them, or an archive"},
+    "--skip-unreadable": {"action": "store_true", "help": "leave out damaged documents instead of failing"},
+    "--feed": {"help": "a Parquet table of live quotes, whose daily prices fill the days that no dump covers"},
     "--warehouse": {"required": True, "help": f"the folder of the warehouse; to refresh, also '{DATABASE}'"},
     "--source": {"required": True, "help": f"a data folder, a table store, '{DATABASE}' or '{NAMESPACE}NAME'"},
     "--target": {"required": True, "help": "where to store the result"},
@@ -97,10 +104,13 @@ def _parser() -> ArgumentParser:
 
     command("daily", _daily, "--catalog", "--prices", "--warehouse", "--target", "--run-id", "--keyword-terms")
     command("refresh", _refresh, "--catalog", "--prices", "--warehouse", "--run-id", "--strict")
-    command("merge", _merge, "--catalog", "--prices", "--warehouse")
+    command("split", _split, "--dump", "--target", "--skip-unreadable")
+    command("merge", _merge, "--catalog", "--prices", "--warehouse", "--feed")
+    command("repair", _repair, "--warehouse")
     command("roll", _roll, "--prices", "--warehouse", "--days")
     command("dashboard", _dashboard, "--source", "--target", "--keyword-terms")
     command("export", _export, "--source")
+    command("import", _import, "--target")
     command("bucket", _bucket, "--source", "--namespace", "--buckets")
     command("append", _append, "--source", "--target", "--work-dir", "--table", "--batch-rows")
     command("stream", _stream, "job", "--inbox", "--target", "--every", "--cards")
@@ -124,13 +134,26 @@ def _refresh(options: Namespace) -> None:
     Refresh(spark, *places, run_id=options.run_id, strict=options.strict).run()
 
 
+def _split(options: Namespace) -> None:
+    """Cut a dump into a new folder of JSON Lines, which later jobs read in its place."""
+    split_dump(_session(), options.dump, options.target, skip_unreadable=options.skip_unreadable)
+
+
 def _merge(options: Namespace) -> None:
-    """Merge the dumps into an existing warehouse, keeping its history."""
+    """Merge the dumps, and optionally the live feed, into an existing warehouse, keeping its history."""
     spark = _session()
-    store = TableStore(spark, options.warehouse)
-    if not all(table in store for table in WAREHOUSE_TABLES):
-        raise SystemExit(f"There is no warehouse in {options.warehouse}; run 'binderlake refresh' first.")
-    maintenance.merge_load(store, stage_load(*read_dumps(spark, options.catalog, options.prices)))
+    store = _existing_warehouse(spark, options)
+    load = stage_load(*read_dumps(spark, options.catalog, options.prices))
+    if options.feed:
+        quotes = spark.read.schema(schema_of("quote_feed")).parquet(options.feed)
+        merge_feed(store, load, quotes, also=maintenance.merged_cards(store, load))
+    else:
+        maintenance.merge_load(store, load)
+
+
+def _repair(options: Namespace) -> None:
+    """Move doubled rows, rival prices and rows of unknown cards from a warehouse to its quarantine."""
+    repair_tables(_existing_warehouse(_session(), options))
 
 
 def _roll(options: Namespace) -> None:
@@ -147,11 +170,16 @@ def _dashboard(options: Namespace) -> None:
 
 
 def _export(options: Namespace) -> None:
-    """Replace the four tables in the database with those of a warehouse, in one transaction."""
+    """Recreate the four tables in the database from those of a warehouse, and swap them in together."""
     spark = _session()
     print(Database.from_settings(spark).replace_warehouse(_tables(spark, options.source)))
 
 
+def _import(options: Namespace) -> None:
+    """Copy the four tables of the database into a folder, if the copy proves whole."""
+    copy_database(Database.from_settings(_session()), options.target)
+
+
 def _bucket(options: Namespace) -> None:
     """Copy a warehouse into bucketed tables, on which analyses by card need no shuffle."""
     spark = _session()
@@ -224,6 +252,13 @@ def _warehouse(spark: SparkSession, options: Namespace) -> str | Database:
     return Database.from_settings(spark) if options.warehouse == DATABASE else options.warehouse
 
 
+def _existing_warehouse(spark: SparkSession, options: Namespace) -> TableStore:
+    store = TableStore(spark, options.warehouse)
+    if not all(table in store for table in WAREHOUSE_TABLES):
+        raise SystemExit(f"There is no warehouse in {options.warehouse}; run 'binderlake refresh' first.")
+    return store
+
+
 def _source(spark: SparkSession, text: str) -> Source:
     if text == DATABASE:
         return Database.from_settings(spark)

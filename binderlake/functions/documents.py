@@ -74,6 +74,21 @@ def json_shape(value: ColumnOrName) -> Column:
     return bind(F.schema_of_variant(value), name)
 
 
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant by its name in JSON, but ``list`` for an array. An object is not looked into."""
+
+    def name(schema: Column) -> Column:
+        return (
+            F.when(schema.isNull() | (schema == "VOID"), "null")
+            .when(schema.isin("STRING", "BOOLEAN"), F.lower(schema))
+            .when(schema.startswith("ARRAY"), "list")
+            .otherwise("number")
+        )
+
+    is_object = F.try_variant_get(value, "$", ANY_OBJECT).isNotNull()
+    return F.when(is_object, "object").otherwise(bind(F.schema_of_variant(value), name))
+
+
 def _document_sql(body: str, data_type: str) -> str:
     # from_json alone ignores whatever follows the first value, and keeps the readable part of a document
     # that was cut off. A frame exposes both: its end mark is the second item only after exactly one value.

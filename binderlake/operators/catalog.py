@@ -37,7 +37,7 @@ CARD_COLUMNS = tuple(CARD_FIELDS)
 CATALOG_ORDER = ("file_id", "set_pos", "card_pos")
 
 # These arrive as numbers or as text, so they are parsed as text and then converted.
-_MANA_NUMBERS = ("converted_mana_cost", "mana_value")
+MANA_NUMBERS = ("converted_mana_cost", "mana_value")
 
 
 def catalog_sets(
@@ -64,7 +64,7 @@ def flatten_catalog(
     def field(column: str) -> Column:
         key, _ = CARD_FIELDS[column]
         value = F.col("card")[key]
-        return (lenient_number(value) if column in _MANA_NUMBERS else value).alias(column)
+        return (lenient_number(value) if column in MANA_NUMBERS else value).alias(column)
 
     return (
         catalog_sets(documents, columns, dates_as_text=dates_as_text)

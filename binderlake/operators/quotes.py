@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from binderlake.functions.core import any_of
 from binderlake.functions.dates import lenient_date
-from binderlake.operators.prices import PATHS, STORES
+from binderlake.functions.money import count_present
+from binderlake.operators.prices import FOIL_PATHS, NORMAL_PATH, PATHS, STORES, with_mean_price
 from binderlake.operators.selection import drop_incomplete
 from binderlake.schemas import columns_of
 
@@ -42,3 +43,23 @@ def usable_quotes(quote_feed: DataFrame) -> DataFrame:
     """
     complete = drop_incomplete(quote_feed, columns_of("quote_feed")).filter(has_valid_price())
     return drop_incomplete(complete.withColumn("date", lenient_date("quote_date")), ["date"])
+
+
+def daily_feed_prices(quote_feed: DataFrame) -> DataFrame:
+    """``uuid, date, is_foil_price, stores, price``: each day's mean of the last quotes in the chosen series.
+
+    Series are chosen as in a dump, from all that a card was ever quoted in. Quotes are first reduced to the last of
+    each series and day, so the windows over a card see at most twelve rows a day, however often it is quoted.
+    """
+    path, (preferred, fallback) = F.col("path"), FOIL_PATHS
+    listed = usable_quotes(quote_feed).filter(F.col("store").isin(*STORES) & path.isin(*PATHS))
+    last_quote = F.max(F.struct("quoted_at", "quote_id", "price"))["price"].alias("quote")
+    modes = {
+        "is_foil_price": ~F.bool_or(path == NORMAL_PATH).over(Window.partitionBy("uuid")),
+        "has_preferred": F.bool_or(path == preferred).over(Window.partitionBy("uuid", "store")),
+    }
+    chosen = F.when(~F.col("is_foil_price"), NORMAL_PATH).when(F.col("has_preferred"), preferred).otherwise(fallback)
+    quotes = listed.groupBy("uuid", "date", "store", "path").agg(last_quote).withColumns(modes).filter(path == chosen)
+    by_store = (F.max(F.when(F.col("store") == store, F.col("quote"))).alias(store) for store in STORES)
+    days = quotes.groupBy("uuid", "date", "is_foil_price").agg(*by_store).withColumn("stores", count_present(STORES))
+    return with_mean_price(days).drop(*STORES)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from binderlake.functions.core import any_of
 from binderlake.functions.dates import lenient_date, week_start
+from binderlake.functions.money import mean_across
+from binderlake.functions.text import fill_default
 from binderlake.operators import prices
 from binderlake.operators.quantiles import quantile, ranked_in_blocks, value_counts
+from binderlake.operators.selection import drop_incomplete
 from binderlake.sources.scratch import materialize
 from binderlake.sources.tables import Source, read_table
 
@@ -29,6 +33,31 @@ def store_price_gaps(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def store_mix_effect(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of each printing's daily price movement is repricing, and how much comes of stores entering or leaving.
+
+    A move lies between two consecutive priced days. Its repricing is the move of the mean over the stores that quote on
+    both days, and the rest is mix. Stores differ in level, so the mix can move a price that no store has changed.
+    """
+    days = prices.daily_prices(prices.current_series(read_table(spark, source, "price_files")))
+    priced = drop_incomplete(days.withColumn("date", lenient_date("date")), ["date", "price"])
+    # A printing's days come from one payload, so they are already in one task.
+    before = F.lag(F.struct("date", *prices.STORES)).over(Window.partitionBy("uuid").orderBy("date"))
+    moves = priced.withColumn("before", before).filter(F.datediff("date", "before.date") == 1)
+
+    earlier, later = ([F.col(prefix + store) for store in prices.STORES] for prefix in ("before.", ""))
+    change = mean_across(later) - mean_across(earlier)
+    is_mixed = any_of(old.isNull() != new.isNull() for old, new in zip(earlier, later))
+    common_change = fill_default(mean_across([new - old for old, new in zip(earlier, later)]), 0.0)
+    repricing = F.when(is_mixed, common_change).otherwise(change)
+    parts = {"total_change": change, "total_repricing": repricing, "total_mix": change - repricing}
+    return moves.groupBy("uuid").agg(
+        F.count("*").alias("moves"),
+        F.count_if(is_mixed).alias("mixed_moves"),
+        *(F.sum(F.abs(part)).cast("decimal(28,4)").alias(name) for name, part in parts.items()),
+    )
+
+
 def foil_premium(spark: SparkSession, source: Source) -> DataFrame:
     """For each store and week, the exact median of a foil quote over the normal quote of the same day.
 

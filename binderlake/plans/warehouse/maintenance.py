@@ -33,12 +33,12 @@ ARCHIVE_TABLE = "card_price_archive"
 def merge_load(store: TableStore, load: StagedLoad) -> None:
     """:func:`merge_cards` and :func:`merge_prices` in one step, so that no reader sees one without the other."""
     merged, untouched = _write_merged_prices(store, load)
-    store.publish(store.write_all(_merged_cards(store, load) | load.rejected()) | {"card_price": untouched + merged})
+    store.publish(store.write_all(merged_cards(store, load) | load.rejected()) | {"card_price": untouched + merged})
 
 
 def merge_cards(store: TableStore, load: StagedLoad) -> None:
     """Upsert a load's accepted cards into the three card tables, and list them in ``card_changes``."""
-    store.publish(store.write_all(_merged_cards(store, load) | {"rejected_cards": load.rejected()["rejected_cards"]}))
+    store.publish(store.write_all(merged_cards(store, load) | {"rejected_cards": load.rejected()["rejected_cards"]}))
 
 
 def merge_prices(store: TableStore, load: StagedLoad) -> DataFrame:
@@ -130,7 +130,8 @@ def compact_price_periods(spark: SparkSession, source: Source, target: str | Non
     return publish_table(periods.drop("period"), "price_periods", target)
 
 
-def _merged_cards(store: TableStore, load: StagedLoad) -> dict[str, DataFrame]:
+def merged_cards(store: TableStore, load: StagedLoad) -> dict[str, DataFrame]:
+    """The three card tables with a load's accepted cards upserted, and the list of ``card_changes``."""
     incoming = load.accepted()
     merged = {name: merging.upsert(store[name], incoming[name], "card_id") for name in CARD_TABLES}
     return merged | {"card_changes": merging.card_changes(merging.all_cards(store), load.accepted_cards())}
@@ -138,6 +139,8 @@ def _merged_cards(store: TableStore, load: StagedLoad) -> dict[str, DataFrame]:
 
 def _write_merged_prices(store: TableStore, load: StagedLoad) -> tuple[StoredTable, StoredTable]:
     """The rewritten months, with two columns that describe the merge, and the others with the table's own four."""
+    if "source" in store["card_price"].columns:
+        raise ValueError(f"{store.root} holds prices from the feed. Merge with the feed, so that they stay marked.")
     incoming = load.accepted()["card_price"]
     (months,) = incoming.agg(F.collect_set(F.trunc("date", "month"))).first()
     touched, untouched = store.tables["card_price"].split_months(lambda month: month in months)
