@@ -12,8 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from binderlake.functions.core import ColumnOrName, any_of, as_column
-from binderlake.functions.money import cents, from_cents
+from binderlake.functions.core import ColumnOrName, as_column
+from binderlake.functions.money import cents
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -23,6 +23,11 @@ WHISKER_REACH = 1.5
 # A block of stored prices is this wide. It holds at most 10,000 of them, and there are at most 20,000 blocks.
 _PRICE_BLOCK = 100
 
+_RANKS_IN_GROUP = (
+    "sum(weight) OVER (PARTITION BY _group ORDER BY low) - weight AS below",
+    "sum(weight) OVER (PARTITION BY _group) AS group_size",
+)
+
 
 def value_counts(rows: DataFrame, by: Sequence[str], value: str, *more: Column) -> DataFrame:
     """Each group's distinct values with their ``weight``, the number of rows, and ``more`` aggregates."""
@@ -65,7 +70,8 @@ def ranked_in_blocks(
 
 def ranked_prices(counts: DataFrame, by: Sequence[str], value: str = "price", *, few_groups: bool = False) -> DataFrame:
     """:func:`ranked_in_blocks` for amounts in the range of a stored price."""
-    return ranked_in_blocks(counts, by, value, _price_block(value), few_blocks=few_groups)
+    block = F.floor(F.col(value).cast("double") / _PRICE_BLOCK)
+    return ranked_in_blocks(counts, by, value, block, few_blocks=few_groups)
 
 
 def quantile(value: ColumnOrName, p: float, method: str = "hazen") -> Column:
@@ -74,7 +80,7 @@ def quantile(value: ColumnOrName, p: float, method: str = "hazen") -> Column:
     ``hazen`` places it at rank ``n * p + 0.5`` and ``linear`` at ``(n - 1) * p + 1``: types 5 and 7
     of Hyndman and Fan, "Sample Quantiles in Statistical Packages" (1996). Their medians agree.
     """
-    share = _share(p, method)
+    share = F.expr(_share(p, method))
     return F.sum(F.when(share > 0, share * as_column(value)))
 
 
@@ -91,23 +97,21 @@ def box_stats(
     Quartiles are found in cents, where they are exact, so a value on a fence is never misjudged.
     ``few_groups`` says that ``by`` has a fixed, small number of values, which allows broadcasts.
     """
-    quartiles = {name: quantile("low", p, method).over(Window.partitionBy("_group")) for name, p in QUARTILES.items()}
-    boxed = ranked(box_spans(rows, value, by, method, few_groups=few_groups), ["_group"], "low").withColumns(quartiles)
-    within = F.col("low").between(_fence("q1", "q3"), _fence("q3", "q1"))
-
-    def amount(in_cents: Column) -> Column:
-        return from_cents(in_cents, rows.schema[value].dataType.simpleString())
-
-    boxes = boxed.groupBy("_group").agg(
-        F.sum("weight").alias("n"),
-        amount(F.min("low")).alias(f"min_{value}"),
-        *((F.max(name) / 100).alias(name) for name in QUARTILES),
-        amount(F.max("high")).alias(f"max_{value}"),
-        amount(F.min(F.when(within, F.col("low")))).alias("lower_whisker"),
-        amount(F.max(F.when(within, F.col("high")))).alias("upper_whisker"),
-        F.sum(F.when(within, 0).otherwise(F.col("weight"))).alias("n_outliers"),
+    quartiles = (f"{_over_group('low', p, method)} AS {name}" for name, p in QUARTILES.items())
+    spans = box_spans(rows, value, by, method, few_groups=few_groups)
+    boxed = spans.selectExpr("*", *_RANKS_IN_GROUP).selectExpr("*", *quartiles)
+    within = f"low BETWEEN {_fence('q1', 'q3')} AND {_fence('q3', 'q1')}"
+    amount = f"CAST({{}} * 0.01 AS {rows.schema[value].dataType.simpleString()})".format
+    figures = (
+        "sum(weight) AS n",
+        f"{amount('min(low)')} AS min_{value}",
+        *(f"max({name}) / 100 AS {name}" for name in QUARTILES),
+        f"{amount('max(high)')} AS max_{value}",
+        f"{amount(f'min(low) FILTER (WHERE {within})')} AS lower_whisker",
+        f"{amount(f'max(high) FILTER (WHERE {within})')} AS upper_whisker",
+        f"sum(IF({within}, 0, weight)) AS n_outliers",
     )
-    return boxes.select("_group.*", *boxes.columns[1:])
+    return boxed.groupBy("_group").agg(F.expr(f"struct({', '.join(figures)}) AS box")).select("_group.*", "box.*")
 
 
 def box_spans(rows: DataFrame, value: str, by: Sequence[str], method: str, *, few_groups: bool = False) -> DataFrame:
@@ -116,26 +120,23 @@ def box_spans(rows: DataFrame, value: str, by: Sequence[str], method: str, *, fe
     The totals of the blocks show which of them hold a quartile or may hold a fence, sixteen at most. Only those are
     given value by value. Any other lies on one side of every quartile and fence, and is a single row.
     """
-    counts = value_counts(rows.filter(F.col(value).isNotNull()), by, value)
-    key = F.struct(F.struct(*by).alias("_group"), _price_block(value).alias("_block")).alias("_key")
-    values = counts.select(key, cents(value).alias("low"), cents(value).alias("high"), "weight")
-    extent = (F.min("low").alias("low"), F.max("high").alias("high"), F.sum("weight").alias("weight"))
-    blocks = ranked(values.groupBy("_key").agg(*extent).select("*", "_key._group"), ["_group"], "low")
+    counts = value_counts(rows.filter(f"{value} IS NOT NULL"), by, value)
+    key = f"struct(struct({', '.join(by)}) AS _group, floor({value} / {_PRICE_BLOCK}D)) AS _key"
+    values = counts.selectExpr(key, f"bigint({value} * 100) AS amount", "weight AS rows")
+    extent = map(F.expr, ("min(amount) AS low", "max(amount) AS high", "sum(rows) AS weight"))
+    blocks = values.groupBy("_key").agg(*extent).selectExpr("*", "_key._group").selectExpr("*", *_RANKS_IN_GROUP)
     # A quartile lies between what it would be if all values were at the low end of their blocks, and at the high end.
-    bounds = {
-        f"{name}_{end}": quantile(end, QUARTILES[name], method).over(Window.partitionBy("_group"))
-        for name in ("q1", "q3")
-        for end in ("low", "high")
-    }
-    holds_quartile = (_share(p, method) > 0 for p in QUARTILES.values())
-    may_hold_fence = (
-        (F.col("high") >= _fence(f"{near}_low", f"{far}_high")) & (F.col("low") <= _fence(f"{near}_high", f"{far}_low"))
-        for near, far in (("q1", "q3"), ("q3", "q1"))
+    q1, q3 = ({end: _over_group(end, QUARTILES[name], method) for end in ("low", "high")} for name in ("q1", "q3"))
+    reasons = [f"{_share(p, method)} > 0" for p in QUARTILES.values()] + [
+        f"high >= {_fence(near['low'], far['high'])} AND low <= {_fence(near['high'], far['low'])}"
+        for near, far in ((q1, q3), (q3, q1))
+    ]
+    marked = blocks.selectExpr("*", f"{' OR '.join(reasons)} AS is_open")
+    return (
+        values.join(F.broadcast(marked) if few_groups else marked, "_key")
+        .filter("is_open OR amount = low")
+        .selectExpr("_group", "amount AS low", "IF(is_open, amount, high) high", "IF(is_open, rows, weight) weight")
     )
-    marked = blocks.withColumns(bounds).withColumn("is_open", any_of([*holds_quartile, *may_hold_fence]))
-    opened, closed = marked.filter("is_open").select("_key"), marked.filter(~F.col("is_open")).select(values.columns)
-    spans = values.join(F.broadcast(opened) if few_groups else opened, "_key").unionByName(closed)
-    return spans.select("_key._group", "low", "high", "weight")
 
 
 def rank_correlation(cells: DataFrame, by: Sequence[str], day: str, price: str) -> DataFrame:
@@ -160,20 +161,20 @@ def rank_correlation(cells: DataFrame, by: Sequence[str], day: str, price: str)
     )
 
 
-def _share(p: float, method: str) -> Column:
-    """With what weight a row of :func:`ranked` counts enters the ``p`` quantile; 0 or less if it does not."""
+def _share(p: float, method: str) -> str:
+    """SQL for the weight with which a row of :func:`ranked` counts enters a quantile; 0 or less if it does not."""
     ranks = {
         "hazen": f"least(greatest(group_size * {p}D + 0.5D, 1D), group_size)",
         "linear": f"(group_size - 1) * {p}D + 1",
     }
     if method not in ranks:
         raise ValueError(f"Unknown quantile method {method!r}; choose from {', '.join(ranks)}.")
-    return F.expr(f"least({ranks[method]} - below, below + weight + 1 - ({ranks[method]}), 1D)")
+    return f"least({ranks[method]} - below, below + weight + 1 - ({ranks[method]}), 1D)"
 
 
-def _fence(near: str, far: str) -> Column:
-    return F.expr(f"{near} + {WHISKER_REACH}D * ({near} - {far})")
+def _over_group(end: str, p: float, method: str) -> str:
+    return f"sum(greatest({_share(p, method)}, 0D) * {end}) OVER (PARTITION BY _group)"
 
 
-def _price_block(value: str) -> Column:
-    return F.floor(F.col(value).cast("double") / _PRICE_BLOCK)
+def _fence(near: str, far: str) -> str:
+    return f"{1 + WHISKER_REACH}D * {near} - {WHISKER_REACH}D * {far}"
