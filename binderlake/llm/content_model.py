@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from binderlake.llm.dom import Forest, Hint, Kind
+from binderlake.llm.dom import Forest, Hint, Kind, Naming
 from binderlake.llm.fitting import minimize
 
 _LENGTH_BINS = (1, 12, 30, 80, 200, 600)
@@ -93,7 +93,10 @@ def node_features(forest: Forest) -> Features:
     share = letters / np.maximum(letters[forest.depth == 0][forest.page], 1)
     # Some sites wrap all of a page in one form, which then says nothing.
     wraps_page = (forest.kind == Kind.FORM) & (share > 0.9) & (leaves > 3)
-    forest = replace(forest, kind=np.where(wraps_page, Kind.BOX, forest.kind))
+    # A name that may be a topic places no landmark. It is a feature of its own, whose weight is learned.
+    is_topical = _may_name_topic(forest)
+    topic, naming = (forest.hint * is_topical, len(Hint)), (forest.naming * is_topical, len(Naming))
+    forest = replace(forest, kind=np.where(wraps_page, Kind.BOX, forest.kind), hint=forest.hint * ~is_topical)
     kind, hint, parent = forest.kind, forest.hint, forest.parent
     link_share = forest.subtree_sums(forest.link_letters) / np.maximum(letters, 1)
     in_article = forest.path_sums((kind == Kind.ARTICLE) | (hint == Hint.CONTENT)) > 0
@@ -116,12 +119,15 @@ def node_features(forest: Forest) -> Features:
     size, usual = binned(leaves, _LEAF_BINS), binned(family_share, (0.2, 0.5))
     has_control = forest.subtree_sums(kind == Kind.CONTROL) > 0, 2
     like_core = forest.style == core_style[parent], 2
+    inside, has_paragraph = (in_article[parent], 2), (np.bincount(parent, kind == Kind.PARAGRAPH, len(kind)) > 0, 2)
     groups = [
         [],
         *([single] for single in (tag, purpose, aside, zone, links, length)),
         *([zone, other] for other in (tag, purpose, aside, links, size, has_control, like_core)),
         *([tag, other] for other in (links, usual, (kind[parent], len(Kind)))),
-        [zone, tag, (in_article[parent], 2)],
+        *([zone, other, inside] for other in (tag, like_core)),
+        *([naming, other, inside] for other in (tag, links, has_paragraph)),
+        [topic],
     ]
     active, count = [], 0
     for group in groups:
@@ -133,6 +139,14 @@ def node_features(forest: Forest) -> Features:
     return Features(np.array(active), count, share)
 
 
+def _may_name_topic(forest: Forest) -> np.ndarray:
+    """Whether the name behind a node's hint may say what a text is about, as ids made from headings do."""
+    in_article = forest.path_sums((forest.kind == Kind.ARTICLE) | (forest.hint == Hint.CONTENT)) > 0
+    is_anchor = (forest.naming == Naming.ID) & np.isin(forest.kind, (Kind.SECTION, Kind.HEADING, Kind.TITLE))
+    within_text = (forest.naming == Naming.MIXED_CLASS) | is_anchor & (forest.hint != Hint.COMMENTS)
+    return (forest.hint > Hint.CONTENT) & ((forest.naming == Naming.MIXED_ID) | in_article & within_text)
+
+
 def _potentials(features: Features, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     *by_parent, own = (part.take(features.active).sum(axis=0) for part in weights.reshape(3, -1))
     log_odds = np.array(by_parent)

@@ -1,7 +1,8 @@
 """The block structure of HTML pages, as arrays over all their nodes.
 
 The nodes of a page are its root, its block elements, and as leaves the runs of text between block
-boundaries. Inline markup leaves no node. Broken markup is repaired as browsers mostly do.
+boundaries. Inline markup leaves no node, nor does a wrapper that only repeats its parent, so the depth of
+nesting changes nothing. Broken markup is repaired as browsers mostly do.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ Kind = IntEnum(
     start=0,
 )
 Hint = IntEnum("Hint", "NONE CONTENT HEADER DETAILS FOOTER MENU ASIDE NOTICE ADVERT COMMENTS", start=0)
+# Where a hint stands. A mixed name also has words that say nothing of layout, like "side-effects", and may be a topic.
+Naming = IntEnum("Naming", "NONE MIXED_ID MIXED_CLASS ID CLASS", start=0)
 
 _TAGS = {
     Kind.PARAGRAPH: "p",
@@ -55,6 +58,11 @@ HINT_WORDS = {
     Hint.ADVERT: "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner",
     Hint.COMMENTS: "comment comments reply replies discussion responses thread",
 }
+# Words that names of any purpose share.
+_LAYOUT_WORDS = frozenset(
+    "area bar block box column container global inner item js left list module outer page panel primary right "
+    "secondary section site slot unit wrap wrapper".split()
+)
 _KIND_OF = {tag: int(kind) for kind, tags in _TAGS.items() for tag in tags.split()}
 _HINT_OF = {word: int(hint) for hint, words in HINT_WORDS.items() for word in words.split()}
 
@@ -62,8 +70,6 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 # The open elements that a start tag ends without saying so. Every block ends a paragraph.
 _ENDS = {tag: {"p", *group.split()} for group in ("li", "dt dd", "td th") for tag in group.split()}
 _ENDS["tr"] = {"p", "td", "th", "tr"}
-# As in browsers, elements beyond some depth become siblings. None of their text is lost.
-_MAX_DEPTH = 256
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -85,6 +91,7 @@ class Forest:
     depth: np.ndarray
     kind: np.ndarray
     hint: np.ndarray
+    naming: np.ndarray
     style: np.ndarray
     letters: np.ndarray
     link_letters: np.ndarray
@@ -116,23 +123,36 @@ def read_pages(pages: Iterable[str]) -> Forest:
     builder = _Builder()
     for html in pages:
         builder.add_page(html)
-    columns = np.array(builder.nodes, np.int64).reshape(-1, 7).T.copy()
-    by_depth = np.argsort(columns[1], kind="stable")
-    return Forest(*columns, builder.leaf_texts, np.split(by_depth, np.cumsum(np.bincount(columns[1])))[1:-1])
+    parent, kind, hint, *_ = columns = np.array(builder.nodes, np.int64).reshape(-1, 7).T
+    is_only_child = (np.bincount(parent)[parent] == 1) & (kind != Kind.ROOT)
+    stays = ~(is_only_child & (kind == kind[parent]) & (hint == hint[parent]))
+    # What stands for a node that goes is the node before it, its parent.
+    parent = (np.cumsum(stays) - 1)[parent[stays]]
+    depth = _depths(parent)
+    levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth)))[1:-1]
+    return Forest(parent, depth, *np.ascontiguousarray(columns[1:, stays]), builder.leaf_texts, levels)
+
+
+def _depths(parent: np.ndarray) -> np.ndarray:
+    """Each node's distance from its root, by jumps that double in length."""
+    depth = (parent != np.arange(len(parent))).astype(np.int64)
+    while depth[parent].any():
+        depth, parent = depth + depth[parent], parent[parent]
+    return depth
 
 
 class _Builder:
     def __init__(self):
         self.nodes: list[tuple[int, ...]] = []
         self.leaf_texts: list[str] = []
-        self._described: dict[tuple[str, str], tuple[int, int, bool]] = {}
+        self._described: dict[tuple[str, str], tuple[int, int, int, bool]] = {}
         self._styles: dict[tuple[str, str], int] = {}
 
     def add_page(self, html: str) -> None:
-        # An open element is its tag, its node, that node's depth and whether it is hidden.
-        self._open, self._open_tags = [("", len(self.nodes), 0, False)], Counter()
+        # An open element is its tag, its node and whether it is hidden.
+        self._open, self._open_tags = [("", len(self.nodes), False)], Counter()
         self._run, self._link_letters, self._link_depth, self._after_break = [], 0, 0, False
-        self.nodes.append((len(self.nodes), 0, Kind.ROOT, 0, 0, 0, 0))
+        self.nodes.append((len(self.nodes), Kind.ROOT, 0, 0, 0, 0, 0))
         parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("&#0", html))
         self._text(parts[0])
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -145,7 +165,7 @@ class _Builder:
         self._end_run()
 
     def _text(self, text: str) -> None:
-        if not self._open[-1][3]:
+        if not self._open[-1][2]:
             self._run.append(unescape(text))
             self._after_break &= text.isspace()
             if self._link_depth:
@@ -153,7 +173,7 @@ class _Builder:
 
     def _start(self, tag: str, attributes: str) -> None:
         kind = _KIND_OF.get(tag)
-        hint, style, hidden = self._described.get((tag, attributes)) or self._describe(tag, attributes)
+        hint, naming, style, hidden = self._described.get((tag, attributes)) or self._describe(tag, attributes)
         if kind or tag == "hr" or tag == "br" and self._after_break:
             self._end_run()
         elif tag == "br":
@@ -164,14 +184,13 @@ class _Builder:
         while kind and self._open[-1][0] in _ENDS.get(tag, ("p",)):
             self._close_last()
 
-        _, node, depth, in_hidden = self._open[-1]
-        hidden = hidden or in_hidden or not kind and hint == Hint.ADVERT
+        _, node, in_hidden = self._open[-1]
+        hidden = hidden or in_hidden
         if kind and not hidden:
-            self.nodes.append((node, depth + 1, kind, hint, style, 0, 0))
-            if depth < _MAX_DEPTH:
-                node, depth = len(self.nodes) - 1, depth + 1
+            self.nodes.append((node, kind, hint, naming, style, 0, 0))
+            node = len(self.nodes) - 1
         if (kind or hidden and not attributes.endswith("/")) and tag not in _VOID_TAGS:
-            self._open.append((tag, node, depth, hidden))
+            self._open.append((tag, node, hidden))
             self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -192,17 +211,26 @@ class _Builder:
 
     def _end_run(self) -> None:
         if self._run and (text := " ".join("".join(self._run).split())):
-            _, node, depth, _ = self._open[-1]
-            self.nodes.append((node, depth + 1, Kind.TEXT, 0, 0, len(text), min(self._link_letters, len(text))))
+            self.nodes.append((self._open[-1][1], Kind.TEXT, 0, 0, 0, len(text), min(self._link_letters, len(text))))
             self.leaf_texts.append(text)
         self._run, self._link_letters, self._after_break = [], 0, False
 
-    def _describe(self, tag: str, attributes: str) -> tuple[int, int, bool]:
-        """An element's hint, a number that is equal for one tag and class, and whether it is hidden."""
+    def _describe(self, tag: str, attributes: str) -> tuple[int, int, int, bool]:
+        """An element's hint and its naming, a number that is equal for one tag and class, and whether it is hidden."""
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role", "aria-label"))
-        hint = max((_HINT_OF.get(word.lower(), 0) for word in _NAME_WORD.findall(names)), default=0)
+        classes = [*values.get("class", "").split(), values.get("role", ""), values.get("aria-label", "")]
+        by_class = (_hint_in(name, Naming.CLASS, Naming.MIXED_CLASS) for name in classes)
+        _, hint, naming = max(_hint_in(values.get("id", ""), Naming.ID, Naming.MIXED_ID), *by_class)
         style = self._styles.setdefault((tag, values.get("class", "")), len(self._styles) + 1)
         looks = values.get("style", "").replace(" ", "").lower()
         hidden = "hidden" in values or "display:none" in looks or "visibility:hidden" in looks
-        return self._described.setdefault((tag, attributes), (hint, style, hidden))
+        return self._described.setdefault((tag, attributes), (hint, naming, style, hidden))
+
+
+def _hint_in(name: str, plain: Naming, mixed: Naming) -> tuple[bool, int, int]:
+    """Whether a name is plainly one of layout, its hint, and its naming."""
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    if not (hint := max((_HINT_OF.get(word, 0) for word in words), default=0)):
+        return False, Hint.NONE, Naming.NONE
+    is_plain = all(word in _HINT_OF or word in _LAYOUT_WORDS for word in words)
+    return is_plain, hint, plain if is_plain else mixed

@@ -1,7 +1,7 @@
 """Labelled pages for training where nobody has labelled any: articles set into the usual page layouts.
 
 The content model reads no words, so the pages are written in filler. What they teach is structure:
-semantic tags, telling class names, meaningless ones or none, and furniture in and around the article.
+semantic tags; telling, misleading or meaningless names, or none; and furniture in and around the article.
 """
 
 from __future__ import annotations
@@ -46,9 +46,15 @@ class _Composer(random.Random):
         self.markup = self.choice(("semantic", "semantic", "named", "named", "opaque", "bare"))
         self.telling = self.markup in ("semantic", "named")
         self.in_table = not self.telling and self.chance(0.25)
+        self.topical, self.plain_names = self.chance(0.35), False
         self.paragraph_tag = self.choice(("p",) * 7 + ("div", "br"))
 
     def page(self) -> str:
+        if self.chance(0.03):
+            return self.some(0.8, self.site_header, self.menu) + (self.footer() if self.telling else "")
+        if self.chance(0.04):
+            note = "".join(self.paragraph() for _ in range(self.randint(1, 2)))
+            return self.choice((note, self.box(Hint.CONTENT, note)))
         if self.chance(0.08):
             return self.article(boxed=self.chance(0.4))
         top = self.some(0.7, self.site_header, self.menu) + self.some(0.4, self.notice, self.advert)
@@ -70,12 +76,21 @@ class _Composer(random.Random):
             title = self.box(Hint.HEADER, title + self.some(0.5, self.details))
         part = self.choice(("<section>{}</section>", self.box(Hint.NONE, "{}"), self.box(Hint.CONTENT, "{}")))
         parts = self.choice((["{}"], ["{}"], [part], [part] * self.randint(2, 3)))
-        body = "".join(wrapper.format(self.passage()) for wrapper in parts)
+        chapters = self.choice((0, 1, 2, 3)) * self.topical
+        body = "".join(wrapper.format(self.passage()) for wrapper in parts if not chapters or self.chance(0.7))
+        body += "".join(self.chapter() for _ in range(chapters))
+        # Prose inside the article could not be told from a chapter if its name were not plain.
+        self.plain_names = True
         extras = self.some(0.25, self.details, self.comments, self.sidebar, self.footer) if self.telling else ""
+        self.plain_names = False
         if not boxed or parts[0] != "{}" and title.startswith("<h1") and self.chance(0.1):
             return title + body
         return self.box(Hint.CONTENT, self.some(0.1, self.menu) + title + body + extras + self.some(0.1, self.form))
 
+    def chapter(self) -> str:
+        heading = f"<h2>{self.content(6)}</h2>" if self.chance(0.7) else ""
+        return self.by_topic(self.choice(("section", "section", "div")), heading + self.passage())
+
     def passage(self) -> str:
         intruders = (self.advert, self.notice, self.menu) if self.telling else (self.menu, self.form)
         count = self.choice((0, 1, 2, 3, 5, 9))
@@ -84,6 +99,8 @@ class _Composer(random.Random):
 
     def paragraph(self) -> str:
         text, tag = self.content(self.choice((3, 15, 60, 60, 150))), self.paragraph_tag
+        if self.topical and self.chance(0.15):
+            return self.by_topic(self.choice(("p", "p", "h2", "pre")), text)
         return f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def structure(self) -> str:
@@ -151,8 +168,19 @@ class _Composer(random.Random):
         tag = self.choice(_SEMANTIC_TAGS[purpose]) if purpose and self.markup == "semantic" else "div"
         if self.markup == "bare" or tag in _SELF_EXPLAINING_TAGS and self.chance(0.7):
             return f"<{tag}>{inner}</{tag}>"
-        name = self.choice(HINT_WORDS[purpose].split()) if purpose and self.telling else f"c{self.randrange(999)}"
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        if not (purpose and self.telling):
+            return f'<{tag} class="c{self.randrange(999)}">{inner}</{tag}>'
+        name = self.choice(HINT_WORDS[purpose].split())
+        is_varied = tag == "div" and not self.plain_names and self.chance(0.3)
+        naming = self.choice(('id="{}"', 'id="acme-{}"', 'class="acme-{}"')) if is_varied else 'class="{}"'
+        return f"<{tag} {naming.format(name)}>{inner}</{tag}>"
+
+    def by_topic(self, tag: str, inner: str) -> str:
+        """An element of the article that is named after a topic with a word of the furniture in it."""
+        word = self.choice(HINT_WORDS[self.choice(list(Hint)[Hint.HEADER :])].split())
+        is_anchor = tag in ("section", "h2") and word not in HINT_WORDS[Hint.COMMENTS].split()
+        naming = self.choice(('id="{}-topic"', 'id="{}"' if is_anchor else 'id="topic-{}"', 'class="{}-topic"'))
+        return f"<{tag} {naming.format(word)}>{inner}</{tag}>"
 
     def some(self, probability: float, *makers) -> str:
         return "".join(make() for make in self.sample(makers, len(makers)) if self.chance(probability))

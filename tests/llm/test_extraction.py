@@ -54,6 +54,32 @@ def test_hand_written_and_odd_pages(spark, weights):
     assert results(extract_main_text(pages.limit(0), weights)) == []
 
 
+@pytest.mark.parametrize(
+    "name",
+    ['id="binary-search"', 'id="side-effects"', 'id="thread-safety"', 'id="adHocRules"', 'class="social-history"'],
+)
+def test_a_topic_that_sounds_like_furniture_loses_no_text(weights, name):
+    parts = (
+        f"<section {name}><h2>Part</h2><p>{OTHER}</p></section>",
+        f"<div {name}><h2>Part</h2><p>{OTHER}</p></div>",
+        f"<h2 {name}>Part</h2><section {name}><p>{OTHER}</p></section>",
+        f'<section id="search"><h2>Part</h2><p {name}>{OTHER}</p></section>',
+        f'<h2>P<span id="year-AD">ar</span><a {name}>t</a></h2><p>{OTHER}</p>',
+    )
+    around = f'<nav><ul>{LINKS}</ul></nav><article>{{}}</article><div id="acme-comments"><p>{TWO}</p></div>'
+    pages = [around.format(article) for part in parts for article in (ARTICLE + part, f"<h1>Title</h1>{part * 2}")]
+    expected = [f"{TEXT}\nPart\n{OTHER}", "Title" + f"\nPart\n{OTHER}" * 2]
+    assert main_texts(weights, pa.array(pages)).to_pylist() == expected * len(parts)
+
+
+@pytest.mark.parametrize("wrapper", ["<div>", "<div><section>", "<div><p></p>"])
+def test_the_depth_of_nesting_changes_nothing(weights, wrapper):
+    page = f"""<nav><ul>{LINKS}</ul></nav><article>{ARTICLE}</article><div class="comments"><p>{OTHER}</p></div>
+    <aside><p>{OTHER}</p></aside><footer>{OTHER}</footer>"""
+    pages = [wrapper * depth + page for depth in (0, 10, 260, 3_000)]
+    assert main_texts(weights, pa.array(pages)).to_pylist() == [TEXT] * 4
+
+
 def test_the_sample_pages_give_exactly_their_articles(weights, sample_dir):
     def article(html: str) -> str:
         blocks = html.partition("<article>")[2].partition("</article>")[0].split("<p>")
