@@ -6,16 +6,23 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a license. A match must have every word of the ``essential`` part."""
+    """A wording of a license. A match must have every word of the ``essential`` part.
+
+    A wording that is a ``lead`` and a name may go on with further names, as in "Licensed under A or B".
+    """
 
     license: str
     wording: str
     essential: str = ""
+    lead: str = ""
+
 
+_BY_NAME, _BY_TAG = "Licensed under", "SPDX-License-Identifier:"
 
 # SPDX identifiers and the names that their licenses go by.
 _NAMES = {
     "MIT": ["the MIT License"],
+    "MIT-0": ["the MIT-0 License", "the MIT No Attribution License"],
     "ISC": ["the ISC License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
@@ -33,6 +40,24 @@ _NAMES = {
     "Unlicense": ["the Unlicense"],
 }
 
+# The GNU licenses with their titles. Each also exists with the permission to use any later version.
+_GNU_TITLES = {
+    "GPL-2.0": "General Public License Version 2, June 1991",
+    "GPL-3.0": "General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.3": "Free Documentation License Version 1.3, 3 November 2008",
+}
+_LATER_NAMES = {f"{gnu}-or-later": [f"{name} or later" for name in _NAMES[gnu]] for gnu in _GNU_TITLES}
+
+# How the whole texts of licenses begin.
+_TITLES = {gnu: f"GNU {title}" for gnu, title in _GNU_TITLES.items()} | {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+}
+
 # The conditions of the Creative Commons licenses, and the combinations in which they exist.
 _CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
@@ -93,6 +118,13 @@ _NOTICES = (
     Template("LGPL-2.1-or-later", _GNU_NOTICE.format("Lesser General", "2.1"), "Lesser 2.1 later"),
     Template("LGPL-3.0-or-later", _GNU_NOTICE.format("Lesser General", "3"), "Lesser 3 later"),
     Template("AGPL-3.0-or-later", _GNU_NOTICE.format("Affero General", "3"), "Affero 3 later"),
+    Template(
+        "CC0-1.0",
+        """To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer hereby overtly,
+        fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's
+        Copyright and Related Rights""",
+        "Affirmer waives",
+    ),
     Template(
         "Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered domain"
     ),
@@ -100,11 +132,16 @@ _NOTICES = (
 
 
 def _statements(license_id: str, names: list[str]) -> list[Template]:
-    by_name = [Template(license_id, f"Licensed under {name}", name.removeprefix("the ")) for name in names]
-    return [*by_name, Template(license_id, f"SPDX-License-Identifier: {license_id}", f"SPDX {license_id}")]
+    spellings = [license_id, *[f"{license_id}-only"] * (license_id in _GNU_TITLES)]
+    return [
+        *(Template(license_id, f"{_BY_NAME} {name}", name.removeprefix("the "), _BY_NAME) for name in names),
+        *(Template(license_id, f"{_BY_TAG} {spelling}", f"SPDX {spelling}", _BY_TAG) for spelling in spellings),
+    ]
 
 
+_NAMED = _NAMES | _LATER_NAMES | _CREATIVE_COMMONS_NAMES
 TEMPLATES = (
     *_NOTICES,
-    *(template for entry in (_NAMES | _CREATIVE_COMMONS_NAMES).items() for template in _statements(*entry)),
+    *(Template(license_id, title, title) for license_id, title in _TITLES.items()),
+    *(template for entry in _NAMED.items() for template in _statements(*entry)),
 )

@@ -1,9 +1,9 @@
 """Finding license statements by conditional compression.
 
 The stretches of a text around legal words are its candidate blocks. A block is compressed with each
-template as a raw zstandard dictionary, and the templates are judged by how much of their possible
-saving they achieve. All that save enough are aligned with the block word by word. A match stands if
-little differs and nothing that decides: a version, a condition, a negation.
+template as a raw zstandard dictionary, and the templates are ranked by the bytes that they save. In that
+order they are aligned with the block word by word, and the first that holds wins. A match holds if
+little differs and nothing that decides: a version, a condition, a negation, a longer name.
 """
 
 from __future__ import annotations
@@ -27,13 +27,14 @@ from binderlake.llm.license_templates import TEMPLATES, Template
 # Every template holds one of these, and only the text around them is examined.
 CUES = r"(?i)licen[cs]|copyright|rights|permission|distribut|released|commons|domain|\bcc[ -]?(?:by|0)|gpl"
 
-# Numbers with their dots, and runs of letters. The "v" of "GPLv3" is a word of its own.
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+?(?=v\d)|[^\W\d_]+")
-_FILLERS = frozenset({"v", "version"})
+# Numbers with their dots, and runs of letters. The "v" of "GPLv3" is a word of its own, and so is the "+" of "GPL-2.0+".
+_WORD = re.compile(r"\d+(?:\.\d+)*|(?<=\d)\+|[^\W\d_]+?(?=v\d)|[^\W\d_]+")
+_READINGS = {"v": (), "version": (), "+": ("or", "later")}
+_CONJUNCTIONS = frozenset({"or", "and"})
 # Adding or dropping one of these changes what a statement means.
 _REVERSALS = frozenset({"no", "not", "never", "non", "only", "except"})
-# A negation shortly before a statement, in its sentence, voids it.
-_DENIAL = re.compile(r"(?i)(?:\bnot|\bnever|\bno longer|n['’]t)(?: +\w+){0,2} +\Z")
+# A negation shortly before a statement, in its sentence, voids it, also across lines and comment signs.
+_DENIAL = re.compile(r"(?i)(?:\bnot|\bnever|\bno longer|n['’]t)(?:[\s*#/>]++\w+){0,2}[\s*#/>]+\Z")
 # A template that achieves less of its possible saving is not worth aligning.
 _MIN_SAVING = 0.25
 
@@ -56,6 +57,7 @@ class _Word(NamedTuple):
     text: str
     start: int
     end: int
+    is_hyphenated: bool = False
 
 
 def scan_licenses(
@@ -65,7 +67,7 @@ def scan_licenses(
 
     A finding has its ``start`` and ``end`` in code points, the ``license``, the share of the template's
     ``saving`` that compression achieved, the ``similarity`` of the words, and those ``missing`` or ``added``.
-    Of overlapping matches the one with more matching words wins, then the earlier template.
+    Of templates that match the same words, the one that saves more bytes wins, then the earlier one.
 
     A null or empty text has two empty lists. Rows are scanned one by one, without a shuffle, so
     repeated rows repeat and no rows give no rows.
@@ -89,6 +91,7 @@ class _Scanner:
         self._templates, self._min_similarity, self._cues = templates, min_similarity, re.compile(cues)
         self._wordings = [[word.text for word in _words(template.wording)] for template in templates]
         self._essentials = [{word.text for word in _words(template.essential)} for template in templates]
+        self._leads = [[word.text for word in _words(template.lead)] for template in templates]
         self._names = set().union(*self._essentials)
         self._plain_size = size_meter(b"", thorough=False)
         spelled = [_spell(wording) for wording in self._wordings]
@@ -106,6 +109,7 @@ class _Scanner:
             if not findings or match.start >= findings[-1].end:
                 findings.append(match)
             elif match.end - match.start > findings[-1].end - findings[-1].start:
+                # The edge of one block has cut a statement that another block holds whole.
                 findings[-1] = match
         return [found for found in findings if not _DENIAL.search(text, max(found.start - 60, 0), found.start)]
 
@@ -125,21 +129,31 @@ class _Scanner:
         pending = [block]
         while pending:
             words = pending.pop()
-            spelled = _spell([word.text for word in words])
-            if not self._cues.search(spelled.decode()):
-                continue
-            plain = self._plain_size(spelled)
-            savings = [(plain - size(spelled)) / possible for size, possible in zip(self._sizes, self._possible)]
-            confirmed = (self._confirm(number, saving, words) for number, saving in enumerate(savings))
-            if best := max(filter(None, confirmed), key=lambda match: match[0], default=None):
-                yield (found := best[1])
-                pending.append([word for word in words if word.end <= found.start])
-                pending.append([word for word in words if word.start >= found.end])
-
-    def _confirm(self, number: int, saving: float, block: list[_Word]) -> tuple[int, _Finding] | None:
-        """The number of matching words and the finding, if the differences from a template allow one."""
-        if saving < _MIN_SAVING:
-            return None
+            for number, saving in self._ranking(words):
+                if found := self._confirm(number, saving, words):
+                    yield found
+                    pending.append([word for word in words if word.end <= found.start])
+                    pending.append(self._continued(number, [word for word in words if word.start >= found.end]))
+                    break
+
+    def _ranking(self, block: list[_Word]) -> list[tuple[int, float]]:
+        """The templates worth aligning, from the one that saves most bytes, with their share of the possible saving."""
+        spelled = _spell([word.text for word in block])
+        if not self._cues.search(spelled.decode()):
+            return []
+        plain = self._plain_size(spelled)
+        sizes = sorted((size(spelled), number) for number, size in enumerate(self._sizes))
+        savings = ((number, (plain - size) / self._possible[number]) for size, number in sizes)
+        return [(number, saving) for number, saving in savings if saving >= _MIN_SAVING]
+
+    def _continued(self, number: int, rest: list[_Word]) -> list[_Word]:
+        """The words after a match. An "or" or "and" there stands for the lead of its template."""
+        if not rest or rest[0].text not in _CONJUNCTIONS:
+            return rest
+        return [*(rest[0]._replace(text=word) for word in self._leads[number]), *rest[1:]]
+
+    def _confirm(self, number: int, saving: float, block: list[_Word]) -> _Finding | None:
+        """The finding, if the differences from a template allow one."""
         wording, words = self._wordings[number], [word.text for word in block]
         # No alignment can pair an essential word that the block lacks.
         if self._essentials[number].intersection(wording).difference(words):
@@ -160,8 +174,10 @@ class _Scanner:
         lost = self._essentials[number].intersection(missing)
         if similarity < self._min_similarity or foreign or lost or _REVERSALS.intersection(missing + added):
             return None
+        if block[last].is_hyphenated:
+            return None
         span, name = (block[first].start, block[last].end), self._templates[number].license
-        return len(paired), _Finding(*span, name, min(saving, 1.0), similarity, missing, added)
+        return _Finding(*span, name, min(saving, 1.0), similarity, missing, added)
 
 
 def _words(text: str, start: int = 0, end: int | None = None) -> list[_Word]:
@@ -170,8 +186,9 @@ def _words(text: str, start: int = 0, end: int | None = None) -> list[_Word]:
     for match in _WORD.finditer(text, start):
         if end is not None and match.start() >= end:
             break
-        if (word := match[0].lower().replace("licenc", "licens").removesuffix(".0")) not in _FILLERS:
-            words.append(_Word(word, *match.span()))
+        word = match[0].lower().replace("licenc", "licens").removesuffix(".0")
+        is_hyphenated = text.startswith("-", match.end()) and text[match.end() + 1 : match.end() + 2].isalnum()
+        words += (_Word(reading, *match.span(), is_hyphenated) for reading in _READINGS.get(word, [word]))
     return words
 
 

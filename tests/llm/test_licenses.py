@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import textwrap
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from binderlake.llm import licenses
 from binderlake.llm.license_templates import TEMPLATES, Template
 from binderlake.llm.licenses import scan_licenses
+from binderlake.llm.queries import stated_licenses
 from tests.llm.corpora import documents, odd_rows, prose, results
+from tests.support import rows_of
 
 STATEMENTS = {
     "Released under the MIT License.": ["MIT"],
@@ -19,7 +23,16 @@ STATEMENTS = {
     "Licensed under CC BY-NC 4.0. All rights reserved.": ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"],
     "All rights reserved. " * 300: ["LicenseRef-All-Rights-Reserved"],
     "This is not licensed under the MIT License.": [],
+    "# This is not\n# licensed under the MIT License.": [],
     "Licensed under the Apache License, Version 1.1": [],
+    "SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0-or-later"],
+    "SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+    "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    "SPDX-License-Identifier: MIT-CMU": [],
+    "SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache-2.0", "MIT"],
+    "SPDX-License-Identifier: (MIT OR GPL-2.0-only) AND ISC": ["GPL-2.0", "ISC", "MIT"],
+    "Licensed under the MIT License or the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+    "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": ["LGPL-3.0"],
     "Some rights reserved.": [],
     "They lost a driving license under the bridge.": [],
 }
@@ -45,6 +58,32 @@ def test_templates_that_save_more_but_fail_do_not_hide_a_statement(spark):
     assert row["licenses"] == ["MIT"]
 
 
+def test_the_ranking_finds_what_aligning_all_templates_finds(spark, sample_dir, monkeypatch):
+    def by_matching_words(scanner, block) -> list[tuple[int, float]]:
+        aligned = {number: scanner._confirm(number, 1.0, block) for number in range(len(TEMPLATES))}
+        unmatched = {n: len(found.missing) - len(scanner._wordings[n]) for n, found in aligned.items() if found}
+        return [(number, 1.0) for number in sorted(unmatched, key=unmatched.get)]
+
+    found = rows_of(stated_licenses(spark, sample_dir), "doc_id", "licenses")
+    monkeypatch.setattr(licenses._Scanner, "_ranking", by_matching_words)
+    scanner = licenses._Scanner(TEMPLATES, 0.8, licenses.CUES)
+
+    def stated(text: str) -> list[str]:
+        return sorted({finding.license for finding in scanner.scan(text)})
+
+    texts = rows_of(pq.read_table(f"{sample_dir}/documents.parquet"), "doc_id", "text")
+    assert any(names for _, names in found) and found == [(doc_id, stated(text)) for doc_id, text in texts]
+    assert {text: stated(text) for text in STATEMENTS} == STATEMENTS
+
+
+def test_the_greater_saving_wins_and_then_the_earlier_template(spark):
+    # Made-up licenses.
+    short = "Permission to brew is granted to everyone"
+    templates = [Template("First", short), Template("Second", short), Template("Long", f"{short} who shares the beer")]
+    texts = documents(spark, [(1, f"{short}."), (2, templates[-1].wording)])
+    assert [row["licenses"] for row in results(scan_licenses(texts, templates))] == [["First"], ["Long"]]
+
+
 def test_a_finding_says_where_it_is_and_how_it_differs(spark):
     text = f"{prose(1, 30_000)} Released under the MIT License."
     ((finding,),) = (row["findings"] for row in results(scan_licenses(documents(spark, [(1, text)]))))
