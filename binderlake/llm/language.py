@@ -4,10 +4,13 @@ Spark counts the character 4-grams of all labelled texts and derives the continu
 lower orders. Each language's model is a few sorted arrays of n-gram hashes. A text gets the language
 under which its cross-entropy per character is lowest, and is rejected if even that is higher than
 held-out texts of the language reach.
+
+Every n-gram is kept. Models too large for a task are cut into shards, each of which answers for some of the 4-grams.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,11 +19,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from binderlake.llm.arrays import block_slices, mix, offsets_of, piece_sums
-from binderlake.llm.frames import Store, by_blocks, records, whole_text, with_fields, working_tables
+from binderlake.llm.arrays import block_slices, lists, mix, offsets_of, piece_sums
+from binderlake.llm.frames import Store, by_blocks, private_name, records, whole_text, with_fields, working_tables
+from binderlake.operators.selection import union_all
+from binderlake.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -28,9 +34,14 @@ UNDETERMINED = "und"
 ORDER = 4
 _SYMBOL_BITS = 16
 _BREAK = ord(" ")
+_TWO_SYMBOLS = (1 << 2 * _SYMBOL_BITS) - 1
+_MIXING_PRIME = 40_507
+
+_BLOCK_BYTES = 1 << 21
 
-# One labelled text in this many is held out of the model that calibrates rejection.
-_CALIBRATION_FOLDS = 10
+# To calibrate rejection, each labelled text is judged by models that lack its fold. One more model has all folds.
+_FOLDS = 10
+_COUNTS = [f"count_{left_out}" for left_out in range(_FOLDS + 1)]
 # Fewer distinct held-out texts than this say too little about how far a language's texts spread.
 _MIN_CALIBRATION_TEXTS = 30
 # Bits a character allowed beyond the held-out quantile, which a finite sample tends to put too low.
@@ -39,7 +50,7 @@ _CALIBRATION_MARGIN = 0.5
 
 @dataclass(frozen=True)
 class HashArray:
-    """Numbers by n-gram, stored in the order of the n-grams' hashes."""
+    """For each model, numbers by n-gram, stored in the order of the n-grams' hashes."""
 
     hashes: np.ndarray
     values: np.ndarray
@@ -48,13 +59,13 @@ class HashArray:
     def of(cls, grams: np.ndarray, values: np.ndarray) -> HashArray:
         hashes = mix(grams)
         order = np.argsort(hashes)
-        return cls(hashes[order], values[order].astype(np.float32))
+        return cls(hashes[order], values[:, order].astype(np.float32, order="C"))
 
-    def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+    def get(self, hashes: np.ndarray, left_out: int, default: float) -> np.ndarray:
         if not len(self.hashes):
             return np.full(len(hashes), default)
         places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[places] == hashes, self.values[places], default)
+        return np.where(self.hashes[places] == hashes, self.values[left_out, places], default)
 
 
 @dataclass(frozen=True)
@@ -63,59 +74,97 @@ class CharacterModel:
 
     shares: list[HashArray]
     backoffs: list[HashArray]
-    max_cross_entropy: float
 
-    def bits(self, grams: np.ndarray) -> np.ndarray:
-        """The surprise of the last character of each 4-gram."""
+    def bits(self, grams: np.ndarray, left_out: int) -> np.ndarray:
+        """The surprise of the last character of each 4-gram, under the model that lacks one fold, if any."""
         probabilities = np.full(len(grams), 2.0**-_SYMBOL_BITS)
         for order, (shares, backoffs) in enumerate(zip(self.shares, self.backoffs), 1):
             ending = grams & np.uint64((1 << _SYMBOL_BITS * order) - 1)
-            probabilities *= backoffs.get(mix(ending >> np.uint64(_SYMBOL_BITS)), 1.0)
-            probabilities += shares.get(mix(ending), 0.0)
+            probabilities *= backoffs.get(mix(ending >> np.uint64(_SYMBOL_BITS)), left_out, 1.0)
+            probabilities += shares.get(mix(ending), left_out, 0.0)
         return -np.log2(probabilities)
 
 
+@dataclass(frozen=True)
+class LanguageModels:
+    """The highest cross-entropy that each language accepts, and broadcast shards with a model for each in turn."""
+
+    limits: dict[str, float]
+    shards: list[Broadcast[list[CharacterModel]]]
+
+
 def train_language_models(
-    labelled: DataFrame, false_rejection_rate: float = 0.001, max_ngrams: int = 2_000_000
-) -> dict[str, CharacterModel]:
+    labelled: DataFrame, false_rejection_rate: float = 0.001, shard_ngrams: int = 500_000
+) -> LanguageModels:
     """A model for each ``lang``, from every whole ``text``. Rows without a label or a letter teach nothing.
 
-    All counts cover all rows, repeated ones as often as they occur. The models hold at most
-    ``max_ngrams`` n-grams together; the probability of rarer ones goes to the lower orders.
+    All counts cover all rows, repeated ones as often as they occur. A task holds about ``shard_ngrams``
+    n-grams. More take a further reading of the texts for each shard, and change no result.
 
-    A language's rejection limit is the cross-entropy that ``false_rejection_rate`` of its held-out
-    texts exceed, plus half a bit. Only for a language with fewer than about 30 distinct held-out texts
+    A language's rejection limit is the cross-entropy that ``false_rejection_rate`` of its texts exceed when
+    they are held out, plus half a bit. Only for a language with fewer than about 30 distinct texts
     is it instead the higher of that cross-entropy and that of a blind guess among the language's letters.
     """
     texts = labelled.filter(F.col("lang").isNotNull()).select("lang", whole_text("text").alias("text"))
-    texts = texts.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
+    texts = texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
     with working_tables(labelled.sparkSession) as store:
-        entries = _most_frequent(_kneser_ney_counts(texts, store), max_ngrams).toArrow()
-    by_language = {
-        language: entries.filter(pc.field("lang") == language).drop_columns("lang")
-        for language in sorted(entries["lang"].unique().to_pylist())
-    }
-
-    trial_models = {language: _character_model(rows, "trial_") for language, rows in by_language.items()}
-    trials = identify_language(texts.filter("calibrates"), trial_models).filter(F.col("lang") == F.col("lang_pred"))
-    limit = F.percentile_approx("cross_entropy", 1 - false_rejection_rate, 100_000)
+        counts = _kneser_ney_counts(texts, store)
+        statistics = {(row.lang, row.order): row for row in _order_statistics(counts).collect()}
+        languages = sorted({language for language, _ in statistics})
+        parts = sum(row.grams for row in statistics.values()) // shard_ngrams + 1
+        shards = [_shard(counts, statistics, languages, number, parts) for number in range(parts)]
+
+    trials = _judged(texts, F.col("fold"), LanguageModels(dict.fromkeys(languages, np.inf), shards))
+    quantile = F.percentile_approx("cross_entropy", 1 - false_rejection_rate, 100_000)
     # Copies of a text have one cross-entropy, so they count once.
-    measured = trials.groupBy("lang").agg(limit, F.approx_count_distinct("cross_entropy")).collect()
-    held_out = {language: (quantile or 0.0, distinct) for language, quantile, distinct in measured}
-    return {language: _character_model(rows, "", *held_out.get(language, ())) for language, rows in by_language.items()}
+    measured = trials.filter("lang = lang_pred").groupBy("lang").agg(quantile, F.approx_count_distinct("cross_entropy"))
+    limits = {language: math.log2(max(statistics[language, 1].grams, 2)) for language in languages}
+    for language, reached, distinct in measured.collect():
+        is_calibrated = distinct >= _MIN_CALIBRATION_TEXTS
+        limits[language] = reached + _CALIBRATION_MARGIN if is_calibrated else max(reached, limits[language])
+    return LanguageModels(limits, shards)
+
 
+def identify_language(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """Add ``lang_pred``, ``score``, ``cross_entropy`` (bits a character) and ``rejected``.
 
-def identify_language(documents: DataFrame, models: dict[str, CharacterModel]) -> DataFrame:
-    """Add ``lang_pred``, ``score`` (its posterior), ``cross_entropy`` (bits a character) and ``rejected``.
+    Only the letters of the whole ``text`` count, in lower case. The score is the posterior of the nearest language
+    against the others and against an unknown one, whose cross-entropy is the limit. So a rejected text, which still
+    names its nearest language, scores less than a half. A tie goes to the first name.
 
-    Only the letters of the whole ``text`` count, in lower case. A rejected text still names its nearest
-    language, and a tie goes to the first name. A text that is null or has no letter is ``und`` with
-    score 0, and rejected. Without any model all texts are ``und``, and only those are rejected. Rows
-    are judged one by one, without a shuffle.
+    A text that is null or has no letter is ``und`` with score 0, and rejected. Without any model all texts are
+    ``und``, and only those are rejected. Repeated rows repeat, and no rows give no rows. With one shard, rows are
+    judged where they lie, without a shuffle.
     """
+    return _judged(documents, F.lit(_FOLDS), models)
+
+
+def _judged(documents: DataFrame, left_out: Column, models: LanguageModels) -> DataFrame:
+    symbols, text = _symbol_table(), whole_text("text")
+
+    def measures(number: int) -> Column:
+        shard, parts = models.shards[number], len(models.shards)
+
+        def measure(texts: pa.Array, folds: pa.Array) -> pa.Array:
+            return _measure(shard, number, parts, symbols, texts, folds)
+
+        return F.arrow_udf(measure, "array<double>").asNondeterministic()(text, left_out)
+
+    key, total = private_name(), private_name()
+    if len(models.shards) == 1:
+        measured = documents.withColumn(total, measures(0))
+    else:
+        keyed = documents.withColumn(key, F.sha2(text, 256))
+        by_shard = (
+            keyed.select(key, F.lit(number).alias("shard"), measures(number).alias("part"))
+            for number in range(len(models.shards))
+        )
+        sums = (F.sum(F.col("part")[place]) for place in range(len(models.limits) + 1))
+        totals = union_all(by_shard).dropDuplicates([key, "shard"]).groupBy(key).agg(F.array(*sums).alias(total))
+        # The sums are stored, so that Spark is free to split the partition of a much copied text.
+        measured = keyed.join(materialize(totals, "language-bits"), key, "left")
     fields = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    judge = partial(_identify_block, models, _symbol_table())
-    return with_fields(documents, by_blocks(judge, whole_text("text"), fields, 1 << 21))
+    return with_fields(measured, by_blocks(partial(_decide, models.limits), F.col(total), fields)).drop(key, total)
 
 
 def _symbol_table() -> np.ndarray:
@@ -147,96 +196,101 @@ def _grams(symbol_table: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.nd
 
 def _count_grams(symbol_table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for group in pa.table(batch).group_by(["lang", "calibrates"], use_threads=False).aggregate([]).to_pylist():
-            in_group = pc.and_(*(pc.equal(batch[name], value) for name, value in group.items()))
-            texts = batch["text"].filter(in_group)
-            for block in block_slices(texts, 1 << 21):
-                grams, counts = pc.value_counts(_grams(symbol_table, texts[block])[0].view(np.int64)).flatten()
-                labels = {name: pa.repeat(value, len(grams)) for name, value in group.items()}
-                yield pa.record_batch(labels | {"gram": grams, "count": counts})
+        for language in batch["lang"].unique():
+            own = batch.filter(pc.equal(batch["lang"], language))
+            for block in block_slices(own["text"], _BLOCK_BYTES):
+                grams, offsets = _grams(symbol_table, own["text"][block])
+                encoded = pa.array(grams.view(np.int64)).dictionary_encode()
+                cells = encoded.indices.to_numpy() * _FOLDS + own["fold"][block].to_numpy().repeat(np.diff(offsets))
+                in_fold = np.bincount(cells, minlength=len(encoded.dictionary) * _FOLDS).reshape(-1, _FOLDS).T
+                counts = dict(zip(_COUNTS, [*(in_fold.sum(axis=0) - in_fold), in_fold.sum(axis=0)]))
+                labels = {"lang": pa.repeat(language, len(encoded.dictionary)), "gram": encoded.dictionary}
+                yield pa.record_batch(labels | counts)
 
 
 def _kneser_ney_counts(texts: DataFrame, store: Store) -> DataFrame:
-    """``lang, order, gram, count, trial_count``. The trial count leaves out the texts that calibrate.
+    """``lang, order, gram`` and its count in each model.
 
     The highest order counts occurrences. A lower one counts the different characters seen before it.
     """
-    counted = texts.mapInArrow(
-        partial(_count_grams, _symbol_table()), "lang string, calibrates boolean, gram long, count long"
-    )
-    trial_count = F.sum(F.when(F.col("calibrates"), 0).otherwise(F.col("count"))).alias("trial_count")
-    highest = store(counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"), trial_count))
+    schema = ", ".join(["lang string", "gram long", *(f"{count} long" for count in _COUNTS)])
+    counted = texts.mapInArrow(partial(_count_grams, _symbol_table()), schema)
+
+    def for_each_model(aggregate: str) -> Iterator[Column]:
+        return (F.expr(f"{aggregate.format(count)} AS {count}") for count in _COUNTS)
 
     def ending(order: int) -> Column:
         return F.col("gram") if order == ORDER else F.col("gram").bitwiseAND((1 << _SYMBOL_BITS * order) - 1)
 
+    highest = store(counted.groupBy("lang", "gram").agg(*for_each_model("sum({})")))
     endings = [
         F.struct(F.lit(order).alias("order"), ending(order).alias("gram"), ending(order + 1).alias("extended"))
         for order in range(1, ORDER)
     ]
     lower = (
-        highest.select("lang", "trial_count", F.inline(F.array(*endings)))
+        highest.select("lang", *_COUNTS, F.inline(F.array(*endings)))
         .groupBy("lang", "order", "gram", "extended")
-        .agg(F.max("trial_count").alias("in_trial"))
+        .agg(*for_each_model("max({})"))
         .groupBy("lang", "order", "gram")
-        .agg(F.count("*").alias("count"), F.count_if(F.col("in_trial") > 0).alias("trial_count"))
+        .agg(*for_each_model("count_if({} > 0)"))
     )
-    # A context has at most 2^16 continuations, which bounds these windows.
-    context = Window.partitionBy("lang", "order", F.shiftrightunsigned("gram", _SYMBOL_BITS))
-    totals = {f"{fold}total": F.sum(f"{fold}count").over(context) for fold in ("", "trial_")}
-    return store(highest.withColumn("order", F.lit(ORDER)).unionByName(lower).withColumns(totals))
-
-
-def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """The n-grams that fit into an equal share of ``max_ngrams`` for each language and order, with its discount."""
-    room = max_ngrams // (ORDER * max(counts.select("lang").distinct().count(), 1))
-    # Counts are graded in eighths of a doubling, so a language and order has at most 512 grades.
-    graded = counts.withColumn("grade", F.round(8 * F.log2("count")))
-    table = Window.partitionBy("lang", "order")
-    once, twice = (
-        1 + F.sum(F.when(F.col("grade") == grade, F.col("grams")).otherwise(0)).over(table) for grade in (0, 8)
-    )
-    grades = (
-        graded.groupBy("lang", "order", "grade")
-        .agg(F.count("*").alias("grams"))
-        .withColumn("discount", once / (once + 2 * twice))
-        .withColumn("needed", F.sum("grams").over(table.orderBy(F.desc("grade"))))
-        .filter(F.col("needed") <= room)
+    return highest.withColumn("order", F.lit(ORDER)).unionByName(store(lower))
+
+
+def _order_statistics(counts: DataFrame) -> DataFrame:
+    """For each language and order, the number of ``grams`` and the ``discounts`` of the models."""
+    discounts = (f"(1 + count_if({n} = 1)) / (3 + count_if({n} = 1) + 2 * count_if({n} = 2))" for n in _COUNTS)
+    return counts.groupBy("lang", "order").agg(
+        F.count("*").alias("grams"), F.array(*map(F.expr, discounts)).alias("discounts")
     )
-    return graded.join(F.broadcast(grades), ["lang", "order", "grade"]).drop("grade", "grams", "needed")
-
-
-def _character_model(entries: pa.Table, fold: str, quantile: float = 0.0, held_out_texts: int = 0) -> CharacterModel:
-    shares, backoffs = [], []
-    for order in range(1, ORDER + 1):
-        rows = entries.filter((pc.field("order") == order) & (pc.field(f"{fold}count") > 0)).sort_by("gram")
-        grams = rows["gram"].to_numpy().view(np.uint64)
-        share = (rows[f"{fold}count"].to_numpy() - rows["discount"].to_numpy()) / rows[f"{fold}total"].to_numpy()
-        contexts, context_of = np.unique(grams >> np.uint64(_SYMBOL_BITS), return_inverse=True)
-        shares.append(HashArray.of(grams, share))
-        backoffs.append(HashArray.of(contexts, np.maximum(1 - np.bincount(context_of, share), 1e-15)))
-    if held_out_texts >= _MIN_CALIBRATION_TEXTS:
-        return CharacterModel(shares, backoffs, quantile + _CALIBRATION_MARGIN)
-    blind_guess = np.log2(max(len(shares[0].hashes), 2))
-    return CharacterModel(shares, backoffs, max(quantile, blind_guess))
-
-
-def _identify_block(models: dict[str, CharacterModel], symbol_table: np.ndarray, texts: pa.Array) -> pa.Array:
-    grams, offsets = _grams(symbol_table, texts)
-    lengths = np.diff(offsets)
-    unknown = (lengths == 0) | (not models)
-    encoded = pa.array(grams).dictionary_encode()
-    distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-
-    bits = np.zeros((max(len(models), 1), len(texts)))
-    for row, model in zip(bits, models.values()):
-        row[:] = piece_sums(model.bits(distinct).take(places), offsets)
-    best = np.where(unknown, len(models), bits.argmin(axis=0))
-    cross_entropy = bits.min(axis=0) / np.maximum(lengths, 1)
-    limits = np.array([*(model.max_cross_entropy for model in models.values()), np.inf])
+
+
+def _shard(counts: DataFrame, statistics: dict[tuple, Row], languages: list[str], number: int, parts: int) -> Broadcast:
+    """The models for those 4-grams whose two middle characters have a remainder. They hold all shorter contexts."""
+    is_own = F.shiftright("gram", _SYMBOL_BITS).bitwiseAND(_TWO_SYMBOLS) % _MIXING_PRIME % parts == number
+    entries = counts.filter((F.col("order") <= 2) | is_own).toArrow().sort_by("gram")
+
+    def model(language: str) -> CharacterModel:
+        own, shares, backoffs = entries.filter(pc.field("lang") == language), [], []
+        for order in range(1, ORDER + 1):
+            rows = own.filter(pc.field("order") == order)
+            grams, seen = rows["gram"].to_numpy().view(np.uint64), np.array([rows[count] for count in _COUNTS])
+            contexts, firsts, context_of = np.unique(grams >> _SYMBOL_BITS, return_index=True, return_inverse=True)
+            discounted = np.maximum(seen - np.c_[statistics[language, order].discounts], 0)
+            share = discounted / np.maximum(np.add.reduceat(seen, firsts, axis=1), 1)[:, context_of]
+            shares.append(HashArray.of(grams, share))
+            backoffs.append(HashArray.of(contexts, np.maximum(1 - np.add.reduceat(share, firsts, axis=1), 1e-15)))
+        return CharacterModel(shares, backoffs)
+
+    return counts.sparkSession.sparkContext.broadcast([model(language) for language in languages])
+
+
+def _measure(
+    shard: Broadcast, number: int, parts: int, symbol_table: np.ndarray, texts: pa.Array, left_out: pa.Array
+) -> pa.Array:
+    """For each text, how many of its 4-grams are the shard's, and their bits under each language."""
+    measures, folds = np.zeros((len(texts), 1 + len(shard.value))), left_out.to_numpy()
+    for fold in np.unique(folds):
+        rows = np.flatnonzero(folds == fold)
+        own = texts.take(rows)
+        for block in block_slices(own, _BLOCK_BYTES):
+            grams, offsets = _grams(symbol_table, own[block])
+            encoded = pa.array(grams).dictionary_encode()
+            distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+            is_own = (distinct >> _SYMBOL_BITS & _TWO_SYMBOLS) % _MIXING_PRIME % parts == number
+            for column, bits in enumerate([1.0, *(model.bits(distinct, fold) for model in shard.value)]):
+                measures[rows[block], column] = piece_sums((is_own * bits).take(places), offsets)
+    return lists(measures.ravel(), measures.shape[1] * np.arange(len(texts) + 1))
+
+
+def _decide(limits: dict[str, float], measures: pa.Array) -> pa.Array:
+    lengths, *bits = measures.flatten().to_numpy().reshape(len(measures), -1).T
+    bits, unknown = np.array(bits or [0 * lengths]), (lengths == 0) | (not limits)
+    best, least = np.where(unknown, len(limits), bits.argmin(axis=0)), bits.min(axis=0)
+    allowed = np.array([*limits.values(), np.inf])[best] * np.maximum(lengths, 1)
     return records(
-        lang_pred=pa.array([*models, UNDETERMINED]).take(best),
-        score=np.where(unknown, 0.0, 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)),
-        cross_entropy=pa.array(cross_entropy, mask=unknown),
-        rejected=(lengths == 0) | (cross_entropy > limits[best]),
+        lang_pred=pa.array([*limits, UNDETERMINED]).take(best),
+        score=np.where(unknown, 0.0, np.exp2(-np.logaddexp2.reduce([*(least - bits), least - allowed]))),
+        cross_entropy=pa.array(least / np.maximum(lengths, 1), mask=unknown),
+        rejected=(lengths == 0) | (least > allowed),
     )

@@ -8,8 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from binderlake.llm.language import ORDER, identify_language, train_language_models
+from binderlake.llm.language import ORDER, LanguageModels, identify_language, train_language_models
 from tests.llm.corpora import documents, odd_rows, prose, results, table
+from tests.support import assert_same_rows
 
 SYLLABLES = {
     "north": "ka lo mi tu ser né ga ri bo fun dal es",
@@ -21,7 +22,7 @@ SCHEMA = "lang string, text string"
 
 
 @pytest.fixture(scope="module")
-def models(spark) -> dict:
+def models(spark) -> LanguageModels:
     useless = [(None, "unlabelled"), ("mute", "123"), ("mute", None)]
     return train_language_models(table(spark, SCHEMA, LABELLED + useless))
 
@@ -60,6 +61,7 @@ def test_unseen_texts_are_identified_and_foreign_ones_rejected(spark, models):
     for row in results(identify_language(table(spark, SCHEMA, known + foreign), models)):
         assert row["lang_pred"] in SYLLABLES and row["rejected"] == (row["lang"] is None)
         assert row["lang"] is None or (row["lang_pred"] == row["lang"] and 0.99 < row["score"] <= 1)
+        assert row["rejected"] == (row["score"] < 0.5)
 
 
 def test_an_unlearned_language_in_the_same_alphabet_is_rejected(spark):
@@ -72,11 +74,19 @@ def test_an_unlearned_language_in_the_same_alphabet_is_rejected(spark):
 
 
 def test_copies_of_few_texts_do_not_calibrate_a_language(spark):
-    learned = train_language_models(table(spark, SCHEMA, [("north", prose(seed, 60)) for seed in range(60)] * 40))
-    assert learned["north"].max_cross_entropy == pytest.approx(math.log2(len(set(SYLLABLES["north"]))))
+    learned = train_language_models(table(spark, SCHEMA, [("north", prose(seed, 60)) for seed in range(20)] * 40))
+    assert learned.limits["north"] == pytest.approx(math.log2(len(set(SYLLABLES["north"]))))
+
+
+def test_every_text_calibrates_under_the_model_that_lacks_its_fold(spark):
+    texts = table(spark, SCHEMA, [("north", prose(seed, 5)) for seed in range(36)])
+    folds = texts.selectExpr("pmod(xxhash64(text), 10)", "text").collect()
+    held_out = [cross_entropy_by_formula([other for at, other in folds if at != fold], text) for fold, text in folds]
+    assert train_language_models(texts).limits == {"north": pytest.approx(max(held_out) + 0.5, rel=1e-5)}
 
 
 def test_odd_rows(spark, models):
+    assert results(identify_language(documents(spark, []), models)) == []
     found = results(identify_language(documents(spark, odd_rows(0)).withColumn("score", F.lit("old")), models))
     assert len(found) == len(odd_rows(0))
     for row in found:
@@ -86,13 +96,17 @@ def test_odd_rows(spark, models):
 
 def test_a_tie_goes_to_the_first_name_and_no_model_names_nothing(spark, models):
     text = documents(spark, [(1, "kalo")])
-    (tied,) = results(identify_language(text, dict.fromkeys("ab", models["north"])))
-    (unjudged,) = results(identify_language(text, {}))
+    twice = spark.sparkContext.broadcast(models.shards[0].value[1:2] * 2)
+    (tied,) = results(identify_language(text, LanguageModels(dict.fromkeys("ab", math.inf), [twice])))
+    (unjudged,) = results(identify_language(text, train_language_models(table(spark, SCHEMA, []))))
     assert (tied["lang_pred"], tied["score"], unjudged["lang_pred"], unjudged["rejected"]) == ("a", 0.5, "und", False)
 
 
-def test_a_bounded_model_still_identifies(spark):
+def test_models_in_shards_keep_every_ngram_and_change_no_result(spark, models):
     texts = table(spark, SCHEMA, LABELLED)
-    small = train_language_models(texts, max_ngrams=900)
-    assert sum(len(order.hashes) for model in small.values() for order in model.shares) <= 900
-    assert all(row["lang_pred"] == row["lang"] for row in results(identify_language(texts, small)))
+    sharded = train_language_models(texts, shard_ngrams=600)
+    sizes = [sum(len(model.shares[-1].hashes) for model in shard.value) for shard in (*models.shards, *sharded.shards)]
+    assert len(sharded.shards) > 2 and sum(sizes[1:]) == sizes[0] > 2 * max(sizes[1:])
+    assert sharded.limits == pytest.approx(models.limits)
+    rows, columns = documents(spark, odd_rows(0) + [(99, LABELLED[-1][1])]), ("doc_id", "lang_pred", "cross_entropy")
+    assert_same_rows(*(identify_language(rows, either).select(*columns, "rejected") for either in (sharded, models)))
