@@ -1,10 +1,10 @@
 """Finding documents that hold a benchmark item, word for word or paraphrased.
 
 Passages of the corpus and of the benchmark are placed in one latent semantic space (see ``latent``).
-Every corpus passage is compared with the benchmark's by cosine. A passage's other words can drown an
-item, so the items' rarest words and long runs of words are also looked up exactly. Around each close
+Every corpus passage is compared with the benchmark's by cosine, which is how paraphrases are found.
+Verbatim copies are also looked up by their runs of words, so that none is missed. Around each close
 passage and each hit, the document's words are aligned with the whole item by their longest common
-subsequence, and searched for the item's answer. The corpus is only ever scanned, never shuffled.
+subsequence, and searched for the item's answer. The corpus is cut into words once, and never shuffled.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import chain
+from functools import partial
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binderlake.llm import arrays, latent
-from binderlake.llm.frames import by_blocks, row_key, whole_text, with_findings, working_tables
+from binderlake.llm.frames import by_blocks, measured, row_key, whole_text, with_findings, working_tables
+from binderlake.operators.selection import union_all
 from binderlake.sources.scratch import materialize
 
 # An item without an answer of its own is taken to end in it.
@@ -30,7 +31,10 @@ _CLOSING_WORDS = 3
 # Common words line up by chance, so a match must also hold this share of the IDF of the item's words.
 # An answer that the benchmark states counts toward it, which the closing words do already.
 _MIN_WEIGHT_SHARE = 0.5
-_COSINES_PER_STEP = 1 << 18
+# A word is known by this many bits of its hash, which bounds the vocabulary of any benchmark at 64 MB.
+_WORD_BITS = 24
+# Cosines are computed in square tiles of this many passages.
+_TILE = 512
 _WORDS_PER_STEP = 1 << 15
 
 _MATCH = "item_id long, overlap double, cosine double, answer_found boolean"
@@ -40,20 +44,19 @@ _MATCH = "item_id long, overlap double, cosine double, answer_found boolean"
 class Search:
     """How contamination is looked for.
 
-    A passage is a candidate from ``min_cosine`` on, in a space of ``rank`` dimensions. So is a place with
-    one of an item's rarest words, whatever its cosine and the item's length. A candidate with half the
+    A passage is a candidate from ``min_cosine`` on, in a space of ``rank`` dimensions. A candidate with half the
     item's IDF is confirmed if ``min_overlap`` of the item's words appear there in order, or
     ``min_overlap_with_answer`` of them and the answer too. ``min_run`` consecutive words of an item are a
-    match by themselves. The benchmark is searched for in blocks of about ``block_bytes``, each with a
-    space of its own, which bounds what is sent to the tasks.
+    match by themselves, and so is the whole of a shorter item. A task searches for about ``block_bytes``
+    of the benchmark. A larger one takes more tasks in the same job, and gives the same matches.
     """
 
     rank: int = 128
-    power_iterations: int = 0
+    power_iterations: int = 1
     min_cosine: float = 0.45
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
-    block_bytes: int = 250_000
+    block_bytes: int = 2 << 20
     min_run: int = 13
 
 
@@ -67,29 +70,20 @@ class _Item:
 
     @classmethod
     def of(cls, item_id: int | None, words: list[int], answer: list[int], weights: np.ndarray) -> _Item:
-        own_weights = dict(zip(words + answer, weights[words + answer].tolist()))
+        own_weights = dict(zip(words + answer, weights[latent.column_of(np.array(words + answer))].tolist()))
         needed_weight = _MIN_WEIGHT_SHARE * sum(map(own_weights.get, set(words)))
         return cls(item_id, words, answer or words[-_CLOSING_WORDS:], own_weights, needed_weight)
 
-    def rare_words(self) -> list[tuple[int, tuple[int]]]:
-        """The rarest words after their places, so many that the rest are too light for any match."""
-        rare, rest = set(), sum(self.weights.values())
-        for word in sorted(self.weights, key=self.weights.get, reverse=True):
-            if self.words and rest >= self.needed_weight:
-                rare.add(word)
-            rest -= self.weights[word]
-        answer_only = [word for word in self.answer if word not in self.words]
-        return [(place, (word,)) for place, word in enumerate(self.words + answer_only) if word in rare]
-
 
 class _Seeds:
-    """Word n-grams of one length to look up exactly, given for each item after their places in it."""
-
-    def __init__(self, by_item: list[list[tuple[int, tuple[int, ...]]]]):
-        seeds = [(number, place, gram) for number, own in enumerate(by_item) for place, gram in own]
-        numbers, places, grams = map(np.array, zip(*seeds))
-        self._length = grams.shape[1]
-        hashes = self._hash(grams.ravel())[:: self._length]
+    """The runs of ``length`` words of some numbered items, to look up exactly."""
+
+    def __init__(self, items: dict[int, list[int]], length: int):
+        self._length = length
+        runs = np.array([len(words) - length + 1 for words in items.values()])
+        numbers, places = np.repeat(list(items), runs), arrays.ranges(0, runs)
+        starts = arrays.ranges(arrays.offsets_of(runs + length - 1)[:-1], runs)
+        hashes = self._hash(np.concatenate(list(items.values())))[starts]
         order = np.argsort(hashes)
         distinct, self._firsts, self._counts = np.unique(hashes[order], return_index=True, return_counts=True)
         self._hashes, self._numbers, self._places = pa.array(distinct), numbers[order], places[order]
@@ -151,17 +145,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, search: Searc
     ``benchmark`` has ``item_id, text`` and may have ``answer``. Words are runs of letters and digits in
     any case, and whole texts are searched. A text or item that is null or has no word matches nothing.
     Null and repeated ids are carried along, repeated rows get equal results, and either table may be empty.
+    Of several matches with one item id, that with the greatest overlap counts, then that with the greatest cosine.
     """
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text"), answer.alias("answer"))
-    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 8)).first()[0] or 1
-    blocks = math.ceil(size / search.block_bytes)
-    block_of = F.pmod(F.xxhash64(*items.columns), F.lit(blocks))
-
     texts = documents.select(row_key().alias("key"), whole_text("text").alias("text")).select("key.*", "text")
-    parts = (items.filter(block_of == block).distinct().toArrow().sort_by("text") for block in range(blocks))
     findings = (
-        reduce(DataFrame.union, (_search_for(part, texts, search) for part in parts))
+        _search_for(items.distinct(), texts, search)
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(F.max(F.struct("item_id", "overlap", "cosine", "answer_found")).alias("match"))
         .groupBy("doc_id", "text_hash")
@@ -187,27 +177,35 @@ def common_subsequence_length(first: list[int], second: list[int]) -> int:
     return len(first) - unmatched.bit_count()
 
 
-def _search_for(block: pa.Table, texts: DataFrame, search: Search) -> DataFrame:
+def _search_for(items: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     spark, schema = texts.sparkSession, f"doc_id long, text_hash long, {_MATCH}"
-    questions, answers = (block[name].combine_chunks() for name in ("text", "answer"))
-    vocabulary = pa.array(np.unique(np.concatenate([_word_hashes(questions)[0], _word_hashes(answers)[0]])))
-    queries, solutions = (latent.term_lists(_packed_terms(vocabulary, part)) for part in (questions, answers))
-    if not len(queries.values):
-        return spark.createDataFrame([], schema)
+    words = by_blocks(lambda some: arrays.lists(*_word_hashes(some)), F.concat_ws(" ", "text", "answer"), "array<int>")
+    vocabulary = items.select(words.alias("word")).select(F.explode("word")).distinct().toArrow()[0].sort()
+
+    def terms(column: str) -> Column:
+        return by_blocks(partial(_packed_terms, vocabulary.combine_chunks()), F.col(column), "binary")
 
     with working_tables(spark) as store:
-        terms = by_blocks(partial(_packed_terms, vocabulary), F.col("text"), "binary")
-        corpus = store(texts.select("doc_id", "text_hash", terms.alias("terms")))
-        weights, corpus_passages = latent.inverse_frequencies(corpus, queries, len(vocabulary) + 1)
-        space = latent.term_vectors(corpus, corpus_passages, queries, weights, search.rank, search.power_iterations)
-        columns = block["item_id"], queries, solutions
-        items = [_Item.of(*values, weights) for values in zip(*(column.to_pylist() for column in columns))]
-        return materialize(corpus.mapInArrow(partial(_scan, search, space, queries, items), schema), "matches")
+        coded = items.select("item_id", terms("text").alias("terms"), terms("answer").alias("answer"))
+        size = F.sum(F.length("terms") + F.length("answer") + 64)
+        queries, size = measured(store, coded.filter(F.length("terms") > 0), size)
+        if not size:
+            return spark.createDataFrame([], schema)
+        corpus = store(texts.select("doc_id", "text_hash", terms("text").alias("terms")))
+        weights, passages = latent.inverse_frequencies(corpus, queries, len(vocabulary) + 1)
+        space = latent.term_vectors(corpus, queries, passages, weights, search.rank, search.power_iterations)
+
+        def scan_for(block: DataFrame) -> DataFrame:
+            return corpus.mapInArrow(partial(_scan, search, space, weights, block.toArrow().sort_by("terms")), schema)
+
+        blocks = math.ceil(size / search.block_bytes)
+        block_of = F.pmod(F.xxhash64(*queries.columns), F.lit(blocks))
+        return materialize(union_all(scan_for(queries.filter(block_of == block)) for block in range(blocks)), "matches")
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, starts, ends, offsets = arrays.plain_words(texts)
-    return arrays.hash_pieces(data, starts, ends), offsets
+    return (arrays.hash_pieces(data, starts, ends) >> np.uint64(64 - _WORD_BITS)).astype(np.int32), offsets
 
 
 def _packed_terms(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
@@ -216,18 +214,22 @@ def _packed_terms(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
 
 
 def _scan(
-    search: Search, space: np.ndarray, queries: pa.Array, items: list[_Item], batches: Iterator[pa.RecordBatch]
+    search: Search, space: np.ndarray, idf: np.ndarray, block: pa.Table, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    weights, sizes = _Weights(items), np.array([len(item.words) for item in items])
-    rare_words = _Seeds([item.rare_words() for item in items])
-    runs = [list(enumerate(_ngrams(item.words, search.min_run))) for item in items]
-    long_runs = _Seeds(runs) if any(runs) else None
+    if not len(block):
+        return
+    queries, answers = (latent.term_lists(block[name].combine_chunks()) for name in ("terms", "answer"))
+    items = [_Item.of(*row, idf) for row in zip(block["item_id"].to_pylist(), queries.to_pylist(), answers.to_pylist())]
+    weights, sizes, by_run_length = _Weights(items), np.array([len(item.words) for item in items]), {}
+    for number, item in enumerate(items):
+        by_run_length.setdefault(min(len(item.words), search.min_run), {})[number] = item.words
+    seeds, sought = [_Seeds(own, length) for length, own in by_run_length.items()], _placed(queries, space)
     for batch in batches:
         texts = latent.term_lists(batch["terms"])
         words, offsets = texts.values.to_numpy(), arrays.list_offsets(texts)
         best: dict[tuple[int, int], tuple[float, float, bool, int, int]] = {}
-        weighed = chain(_candidates(texts, queries, space, search.min_cosine), rare_words.hits(words, offsets))
-        verbatim = long_runs.hits(words, offsets) if long_runs else ()
+        weighed = _candidates(texts, sought, space, search.min_cosine)
+        verbatim = chain.from_iterable(runs.hits(words, offsets) for runs in seeds)
         for needs_weight, candidates in (True, weighed), (False, verbatim):
             for owners, numbers, starts, cosines in candidates:
                 slack = 2 * latent.SEGMENT_WORDS + sizes[numbers] // 4
@@ -251,30 +253,30 @@ def _scan(
             yield pa.record_batch({name: batch[name].take(rows) for name in ("doc_id", "text_hash")} | found)
 
 
+def _placed(texts: pa.Array, space: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For all passages of a few texts: their directions in the space, their text and their first word."""
+    parts = ((latent.directions(some.times(space)), some.text, some.first_word) for some in latent.passages(texts))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
 def _candidates(
-    texts: pa.Array, queries: pa.Array, space: np.ndarray, min_cosine: float
+    texts: pa.Array, sought: tuple[np.ndarray, ...], space: np.ndarray, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Close pairs of passages as columns: the text, the item, the word at which the item would start, the cosine."""
-    sought = list(latent.passages(queries))
-    directions = latent.directions(np.vstack([some.times(space) for some in sought]))
-    item_of = np.concatenate([some.text for some in sought])
-    word_in_item = np.concatenate([some.first_word for some in sought])
-    step = max(_COSINES_PER_STEP // len(directions), 64)
+    directions, item_of, word_in_item = sought
     for some in latent.passages(texts):
         vectors = latent.directions(some.times(space))
-        for low in range(0, len(vectors), step):
-            cosines = (vectors[low : low + step] @ directions.T).ravel()
+        for low, left in product(range(0, len(vectors), _TILE), range(0, len(directions), _TILE)):
+            tile = directions[left : left + _TILE]
+            cosines = (vectors[low : low + _TILE] @ tile.T).ravel()
             close = np.flatnonzero(cosines >= min_cosine)
-            here, there = low + close // len(directions), close % len(directions)
+            here, there = low + close // len(tile), left + close % len(tile)
             yield some.text[here], item_of[there], some.first_word[here] - word_in_item[there], cosines[close]
 
 
 def _best_cosine(first: list[int], second: list[int], space: np.ndarray) -> float:
     """The cosine of the closest passages of two texts."""
-    here, there = (
-        latent.directions(np.vstack([some.times(space) for some in latent.passages(pa.array([words]))]))
-        for words in (first, second)
-    )
+    here, there = (_placed(pa.array([words]), space)[0] for words in (first, second))
     return float((here @ there.T).max())
 
 

@@ -5,12 +5,15 @@ binary column ``terms``, which Spark moves many times faster than an array. Its
 of a TF-IDF matrix A that is never built: the SVD only needs products with A's Gram matrix, and each
 task multiplies by its own rows (Halko, Martinsson and Tropp, "Finding structure with randomness",
 2011). What is shuffled and collected has the size of the vocabulary, not of the corpus.
+
+A term counts once in each half of a passage, so that a repeated word cannot drown its neighbors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,9 @@ from binderlake.llm import arrays
 # A passage is two segments of this many words, and the next one starts at its second segment.
 SEGMENT_WORDS = 16
 
+# The matrix has at most this many columns. The terms of a larger vocabulary share them.
+MAX_COLUMNS = 1 << 15
+
 # A task holds the vectors of at most this many passages, and adds up this many in one step.
 _PASSAGES_PER_STEP = 1 << 15
 _CACHED_VECTORS = 256
@@ -77,13 +83,21 @@ def term_lists(packed: pa.Array) -> pa.Array:
     return arrays.lists(*arrays.unpack(packed, np.int32))
 
 
+def column_of(terms: np.ndarray) -> np.ndarray:
+    """The column of the matrix for each term. Only the term 0 has the column 0."""
+    return np.fmod(terms - 1, MAX_COLUMNS - 1) + 1
+
+
 def passages(texts: pa.Array) -> Iterator[Passages]:
     """All passages of lists of terms, a bounded number at a time. A short text is one passage."""
     for block in arrays.block_slices(texts, SEGMENT_WORDS * _PASSAGES_PER_STEP * 3 // 4):
         lengths = np.diff(arrays.list_offsets(texts[block]))
         offsets = arrays.offsets_of(np.maximum(-(-lengths // SEGMENT_WORDS), 2) * (lengths > 0))
         segments = np.zeros((offsets[-1], SEGMENT_WORDS), np.int32)
-        segments.ravel()[arrays.ranges(offsets[:-1] * SEGMENT_WORDS, lengths)] = pc.list_flatten(texts[block])
+        terms = pc.list_flatten(texts[block]).to_numpy()
+        segments.ravel()[arrays.ranges(offsets[:-1] * SEGMENT_WORDS, lengths)] = column_of(terms)
+        segments.sort()
+        segments[:, 1:] *= segments[:, 1:] != segments[:, :-1]
         owners = arrays.owners_of(offsets)
         firsts = np.flatnonzero(owners[1:] == owners[:-1])
         for low in range(0, len(firsts), _PASSAGES_PER_STEP):
@@ -93,37 +107,37 @@ def passages(texts: pa.Array) -> Iterator[Passages]:
             yield Passages(own_segments, chosen - chosen[0], block.start + owners[chosen], first_words)
 
 
-def inverse_frequencies(corpus: DataFrame, queries: pa.Array, terms: int) -> tuple[np.ndarray, int]:
-    """Each term's IDF over all passages of the column ``terms`` and of the queries, and the corpus's passages."""
-    in_corpus = _sum_over_passages(corpus, lambda some: some.term_counts(terms), np.zeros(terms, np.int64))
-    counts = in_corpus + sum(some.term_counts(terms) for some in passages(queries))
+def inverse_frequencies(corpus: DataFrame, queries: DataFrame, terms: int) -> tuple[np.ndarray, tuple[int, int]]:
+    """Each column's IDF over the passages of two tables of ``terms``, and how many passages each has."""
+    columns = min(terms, MAX_COLUMNS)
+    sides = _sum_over_passages(corpus, queries, lambda some: some.term_counts(columns), np.zeros(columns, np.int64))
+    counts = sides.sum(axis=0)
     weights = np.log((counts[0] + 1) / np.maximum(counts, 1)).astype(np.float32)
     weights[0] = 0
-    return weights, int(in_corpus[0])
+    return weights, tuple(sides[:, 0].tolist())
 
 
 def term_vectors(
-    corpus: DataFrame, corpus_passages: int, queries: pa.Array, weights: np.ndarray, rank: int, power_iterations: int
+    corpus: DataFrame, queries: DataFrame, sizes: tuple[int, int], weights: np.ndarray, rank: int, power_iterations: int
 ) -> np.ndarray:
-    """Each term's weighted coordinates along the ``rank`` leading right singular vectors of the TF-IDF matrix.
+    """Each column's weighted coordinates along the ``rank`` leading right singular vectors of the TF-IDF matrix.
 
-    The matrix has the passages of the corpus and of the queries, scaled so that both sides weigh the
-    same. Otherwise a large corpus would leave no dimension for what sets the queries apart. The corpus
+    The matrix has the passages of the corpus and of the queries, scaled by their ``sizes`` so that both sides weigh
+    the same. Otherwise a large corpus would leave no dimension for what sets the queries apart. The corpus
     is read ``power_iterations + 1`` times.
 
     Axes along which the whole corpus spreads, such as those that only tell languages apart, are shrunk
     so that they do not decide the cosines.
     """
-    column, query_passages = weights[:, None], list(passages(queries))
+    column = weights[:, None]
 
-    def queries_times(basis: np.ndarray) -> np.ndarray:
-        product = sum(some.gram_times(column * basis) for some in query_passages)
-        return column * product / sum(len(some.text) for some in query_passages)
-
-    def gram_times(basis: np.ndarray) -> np.ndarray:
+    def gram_times(basis: np.ndarray, texts: DataFrame = corpus) -> np.ndarray:
         weighted = column * basis
-        product = _sum_over_passages(corpus, lambda some: some.gram_times(weighted), np.zeros_like(weighted))
-        return column * product / max(corpus_passages, 1) + queries_times(basis)
+        sides = _sum_over_passages(texts, queries, lambda some: some.gram_times(weighted), np.zeros_like(weighted))
+        return column * sum(product / max(size, 1) for product, size in zip(sides, sizes))
+
+    def queries_times(basis: np.ndarray) -> np.ndarray:
+        return gram_times(basis, corpus.limit(0))
 
     shape = len(weights), min(rank + _OVERSAMPLING, len(weights))
     sample = queries_times(np.random.default_rng(0).standard_normal(shape, np.float32))
@@ -147,21 +161,29 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / lengths[:, None]
 
 
-def _sum_over_passages(corpus: DataFrame, measure: Callable[[Passages], np.ndarray], zero: np.ndarray) -> np.ndarray:
-    """The sum of an array-valued function over all passages of a corpus."""
+def _sum_over_passages(
+    corpus: DataFrame, queries: DataFrame, measure: Callable[[Passages], np.ndarray], zero: np.ndarray
+) -> np.ndarray:
+    """The sums of an array-valued function over all passages of the corpus, and over those of the queries."""
     kind, edges = zero.dtype, np.linspace(0, zero.size, _SUM_PARTS + 1).astype(int)
 
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_partition(side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(measure(some) for batch in batches for some in passages(term_lists(batch["terms"])))
         if np.ndim(total):
-            yield pa.record_batch({"part": np.arange(_SUM_PARTS), "sums": arrays.pack(total.ravel(), edges)})
+            parts = side * _SUM_PARTS + np.arange(_SUM_PARTS)
+            yield pa.record_batch({"part": parts, "sums": arrays.pack(total.ravel(), edges)})
 
     def sum_part(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (arrays.unpack(batch["sums"], kind)[0].reshape(len(batch), -1) for batch in batches)
         total = sum(some.sum(axis=0, dtype=np.promote_types(kind, np.int64)) for some in rows)
         yield pa.record_batch({"part": [key[0].as_py()], "sums": [total.astype(kind).tobytes()]})
 
-    schema = "part long, sums binary"
-    parts = corpus.select("terms").mapInArrow(sum_partition, schema).groupBy("part").applyInArrow(sum_part, schema)
-    content = b"".join(sums for _, sums in sorted(parts.collect()))
-    return np.frombuffer(content, kind).reshape(zero.shape) if content else zero
+    schema, totals = "part long, sums binary", np.zeros((2, zero.size), kind)
+    of_corpus, of_queries = (
+        texts.select("terms").mapInArrow(partial(sum_partition, side), schema)
+        for side, texts in enumerate((corpus, queries))
+    )
+    for number, sums in of_corpus.union(of_queries).groupBy("part").applyInArrow(sum_part, schema).collect():
+        side, part = divmod(number, _SUM_PARTS)
+        totals[side, edges[part] : edges[part + 1]] = np.frombuffer(sums, kind)
+    return totals.reshape(2, *zero.shape)

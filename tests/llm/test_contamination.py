@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from itertools import product
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -38,6 +42,28 @@ def test_recall_of_copies_and_paraphrases_in_the_sample_corpus(spark, sample_dir
     assert all(overlap > 0.9 for pair, overlap in found.items() if pair not in paraphrases)
 
 
+def test_recall_of_the_cosine_search_alone_against_all_subsequences(spark, sample_dir):
+    random, words = Random(0), re.compile(r"[^\W_]+").findall
+    corpus = [words(text.lower()) for text in pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()]
+    benchmark = spark.read.parquet(f"{sample_dir}/benchmark.parquet")
+    items = {item_id: words(text.lower()) for item_id, text in benchmark.collect()}
+    planted = []
+    for item in list(items.values()) * 3:
+        # Every fourth word is replaced, so no run of words is long enough to be looked up.
+        host, shift = random.choice([text for text in corpus if len(text) > 80])[:80], random.randrange(4)
+        reworded = [random.choice(host) if (place + shift) % 4 == 0 else word for place, word in enumerate(item)]
+        planted.append(host[: random.randrange(16, 32)] + reworded + host[-20:])
+    expected = {
+        (doc_id, item_id)
+        for (doc_id, text), (item_id, item) in product(enumerate(planted), items.items())
+        if common_subsequence_length(item, text) >= 0.6 * len(item)
+    }
+    rows = documents(spark, list(enumerate(map(" ".join, planted + corpus))))
+    found = overlaps(find_contamination(rows, benchmark, Search(min_run=10_000)))
+    assert len(expected) >= len(planted) and len(expected & found.keys()) >= 0.95 * len(expected)
+    assert overlaps(find_contamination(rows, benchmark, Search(min_run=10_000, block_bytes=15_000))) == found
+
+
 def test_answers_blocks_and_odd_rows(spark):
     questions = [prose(f"question {number}", 30) for number in range(3)]
     half_reworded = edited(questions[1], 0, 14)
@@ -67,8 +93,8 @@ def test_paraphrases_that_replace_the_rarest_words_are_found(spark):
     assert overlaps(find_contamination(corpus, benchmark)) == {(number, number): 21 / 28 for number in range(10)}
 
 
-@pytest.mark.parametrize("search", [Search(), Search(min_cosine=2)], ids=["with cosines", "without"])
-def test_items_drowned_by_a_repeated_word_are_found(spark, search):
+@pytest.mark.parametrize(("search", "reach"), [(Search(), 10), (Search(min_cosine=2), 7)], ids=["cosines", "none"])
+def test_items_amid_a_repeated_word_are_found_and_paraphrases_only_by_their_cosine(spark, search, reach):
     # Made-up items of 1 to 40 words, whole or with every third word replaced, amid a word of another item.
     items = [[f"item{size}word{place}" for place in range(size)] for size in (1, 2, 6, 15, 40)]
     reworded = [["other" if place % 3 == 2 else word for place, word in enumerate(item)] for item in items]
@@ -77,7 +103,7 @@ def test_items_drowned_by_a_repeated_word_are_found(spark, search):
     rows = [(number, " ".join(item), "") for number, item in enumerate(items)]
     benchmark = table(spark, ITEMS, [*rows, (5, "for whom does it toll", ""), (6, "", "for")])
     found = overlaps(find_contamination(corpus, benchmark, search))
-    assert found.keys() == {(doc_id, doc_id % 5) for doc_id in range(10)}
+    assert found.keys() == {(doc_id, doc_id % 5) for doc_id in range(reach)}
     assert all(found[number, number] == 1 for number in range(5))
 
 
@@ -91,7 +117,8 @@ def test_a_long_verbatim_run_is_a_match_by_itself(spark):
     assert found == {(0, 0): 28 / 56, (1, 1): 100 / 250, (2, 1): 13 / 250}
 
 
-def test_an_empty_benchmark_contaminates_nothing(spark):
+def test_an_empty_benchmark_contaminates_nothing_and_no_documents_give_no_rows(spark):
+    assert results(find_contamination(documents(spark, []), table(spark, ITEMS, [(1, "a question", "")]))) == []
     (row,) = results(find_contamination(documents(spark, [(1, "text")]), table(spark, ITEMS, [])))
     assert (row["contaminated"], row["matches"]) == (False, [])
 
@@ -99,12 +126,13 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
 def test_the_latent_space_is_that_of_the_exact_svd(spark):
     random = np.random.default_rng(0)
     texts = [(random.integers(1, 11, 70) + 10 * (number % 3)).tolist() for number in range(40)]
-    corpus, queries = [np.array(text, np.int32).tobytes() for text in texts[4:]], pa.array(texts[:4])
-    frame = spark.createDataFrame(pa.table({"terms": corpus})).coalesce(2)
+    packed = pa.table({"terms": [np.array(text, np.int32).tobytes() for text in texts]})
+    frame, queries = (spark.createDataFrame(side).coalesce(2) for side in (packed[4:], packed[:4]))
     weights, passages = latent.inverse_frequencies(frame, queries, 31)
-    found = latent.term_vectors(frame, passages, queries, weights, rank=3, power_iterations=2)[1:] / weights[1:, None]
+    found = latent.term_vectors(frame, queries, passages, weights, rank=3, power_iterations=2)[1:] / weights[1:, None]
 
-    counts = [[np.bincount(text[low : low + 32], minlength=31) for low in range(0, 64, 16)] for text in texts]
+    halves = np.array([[np.isin(range(31), text[low : low + 16]) for low in range(0, 80, 16)] for text in texts], int)
+    counts = halves[:, :-1] + halves[:, 1:]
     assert weights[1:] == pytest.approx(np.log(161 / (np.vstack(counts) > 0).sum(axis=0)[1:]))
     sides = [np.vstack(side) * weights / np.sqrt(4 * len(side)) for side in (counts[4:], counts[:4])]
     exact = np.linalg.svd(np.vstack(sides)[:, 1:]).Vh[:3]
