@@ -1,16 +1,20 @@
 """Toxicity by compression distance: which of two zstandard dictionaries makes a text's windows shorter.
 
 A toxic text is mostly ordinary, so dictionaries of each kind's most frequent strings would be nearly
-the same. Each is therefore trained on what sets its kind of text apart. For the same reason a window
-is a single word with the spaces around it: in a longer one, the ordinary words drown the one that
-matters. How many windows must lean how far is calibrated on texts that the dictionaries have not seen.
+the same. The toxic one is therefore trained on the pieces of running text that set its kind apart.
+
+Windows come in two widths, each with its pair of dictionaries. Overlapping windows of many words notice
+phrases, even of harmless words. Windows of one word notice an insult that its neighbors would drown. How
+many windows must lean how far is calibrated on texts that the dictionaries have not seen.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,23 +30,38 @@ from binderlake.operators.selection import union_all
 # Dictionaries are trained once without each fold, for calibration, and once on everything.
 _FOLDS = 4
 
-# A word is toxic if its counts are this much likelier, as a logarithm, when toxic texts have this share of it.
+# Dictionaries are made of phrases of up to this many words.
+_PHRASE_WORDS = 4
+# A phrase is toxic if its counts are this much likelier, as a logarithm, when toxic texts have this share of it.
 _MIN_EVIDENCE, _TOXIC_SHARE = 5.0, 0.9
-# A text speaks only for its most toxic words, so that copies of it cannot make its other words toxic too.
-_WORDS_PER_TEXT = 4
-
-# A window leans toxic, to a degree, if it is that many times longer under the ordinary dictionary.
-_DEGREES = (1.2, 1.5, 1.9, 2.4)
-# A task remembers the degrees of this many windows, about 40 MB, and then starts afresh.
+# There are far more long phrases to stand out by chance, so each further word takes more evidence.
+_EVIDENCE_PER_WORD = 2.0
+# Each toxic text shares one vote among its toxic phrases. Those that only copies of one text have stay below this.
+_MIN_VOTES = 0.1
+# Only the phrases that toxic texts repeat are counted in all texts. A filter of this many bits lets them through.
+_FILTER_BITS = 1 << 26
+# The most frequent phrases of ordinary texts fill this much. More would leave a toxic phrase little to save.
+_USUAL_BYTES = 2_000
+
+# A long window has this many words. It overlaps the next one, so that it cuts no phrase.
+WINDOW_WORDS, WINDOW_STEP = 16, 12
+
+# A window leans toxic, to a degree, if it is longer under the ordinary dictionary: a word so many times, and a long
+# window by so many bytes.
+WORD_RATIOS = (1.2, 1.5, 1.9, 2.4)
+WINDOW_SAVINGS = (2, 4, 6, 9, 13)
+# A task remembers the degrees of this many words, about 40 MB, and then starts afresh.
 _REMEMBERED_WINDOWS, _REMEMBERED_BYTES = 400_000, 32
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The raw content of the two zstandard dictionaries."""
+    """The raw content of the zstandard dictionaries for single words and for long windows."""
 
-    toxic: bytes
-    ordinary: bytes
+    toxic_words: bytes = b""
+    ordinary_words: bytes = b""
+    toxic_phrases: bytes = b""
+    ordinary_phrases: bytes = b""
 
 
 @dataclass(frozen=True)
@@ -54,12 +73,13 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, max_labelled: int = 40_000, dictionary_words: int = 2_000
+    documents: DataFrame, labels: DataFrame, max_labelled: int = 40_000, dictionary_entries: int = 2_000
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_labelled`` of the ``labels`` (``doc_id, toxic``), chosen by hash.
 
     Labels with a null are ignored. An id counts once, with the smallest of its texts, and as toxic if
-    any of its labels says so. Without a toxic example the model scores every text low.
+    any of its labels says so. Of texts that look like copies, one counts. Without a toxic example the model scores
+    every text low.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     chosen = known.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -67,8 +87,10 @@ def train_toxicity(
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     with working_tables(documents.sparkSession) as store:
         sample = texts.groupBy("doc_id", "toxic").agg(F.min(whole_text("text")).alias("text"))
-        sample = store(sample.withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS))))
-        *trials, final = _train_dictionaries(sample, dictionary_words, store)
+        originals = sample.withColumn("original", by_blocks(_least_hashes, F.col("text"), "long"))
+        distinct = originals.groupBy("original", "toxic").agg(F.min("text").alias("text"))
+        sample = store(distinct.withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS))))
+        *trials, final = _train_dictionaries(sample, dictionary_entries, store)
         unseen = union_all(
             sample.filter(F.col("fold") == fold).select(
                 "toxic", by_blocks(partial(_feature_lists, trial, {}), F.col("text"), "array<double>").alias("features")
@@ -92,22 +114,74 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.withColumn("score", by_blocks(score, whole_text("text"), "double", 1 << 21))
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words with one space around each, the places of those spaces, and each text's offsets among the words."""
     data, starts, ends, offsets = arrays.plain_words(texts)
-    words_and_gaps = arrays.pack(data, np.append(np.column_stack([starts, ends]), len(data)))
-    return words_and_gaps.take(2 * np.arange(len(starts))), offsets
+    spaces = arrays.offsets_of(ends - starts + 1)
+    spelled = np.append(data[arrays.ranges(starts - 1, ends - starts + 1)], np.uint8(0))
+    spelled[spaces] = ord(" ")
+    return spelled, spaces, offsets
+
+
+def _phrase_hashes(spelled: np.ndarray, spaces: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length from one word: the text, first word and hash of every phrase."""
+    text_of, word_hashes = arrays.owners_of(offsets), arrays.hash_pieces(spelled, spaces[:-1], spaces[1:])
+    firsts, hashes = np.arange(len(text_of)), np.zeros(len(text_of), np.uint64)
+    for last in range(_PHRASE_WORDS):
+        fits = firsts + last < offsets[text_of[firsts] + 1]
+        firsts = firsts[fits]
+        hashes = arrays.mix(hashes[fits] + word_hashes[firsts + last])
+        yield text_of[firsts], firsts, hashes.view(np.int64)
+
+
+def _least_hashes(texts: pa.Array) -> pa.Array:
+    """The least hash among each text's longest phrases, which near copies mostly share."""
+    least = np.zeros(len(texts), np.int64)
+    for text_of, _, hashes in _phrase_hashes(*_spelled(texts)):
+        firsts = np.flatnonzero(arrays.starts_run(text_of))
+        least[text_of[firsts]] = np.minimum.reduceat(hashes, firsts)
+    return pa.array(least)
+
+
+def _repeated_phrases(texts: DataFrame) -> np.ndarray:
+    """A filter with a bit set for each phrase that occurs more than once."""
+
+    def bits_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch["text"][rows] for batch in batches for rows in arrays.block_slices(batch["text"])):
+            for *_, hashes in _phrase_hashes(*_spelled(block)):
+                yield pa.record_batch({"bit": hashes % _FILTER_BITS})
+
+    repeated = texts.select("text").mapInArrow(bits_of, "bit long").groupBy("bit").count().filter("count > 1")
+    filled = repeated.groupBy(F.expr("bit DIV 64 AS place")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) bits"))
+    words, found = np.zeros(_FILTER_BITS // 64, np.int64), filled.toArrow()
+    words[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return words
+
+
+def _phrase_uses(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """``original, toxic, fold, phrase, words`` for each distinct phrase of each text that passes a filter."""
+
+    def uses_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch[rows] for batch in batches for rows in arrays.block_slices(batch["text"])):
+            spelled, spaces, offsets = _spelled(block["text"])
+            for words, (text_of, firsts, hashes) in enumerate(_phrase_hashes(spelled, spaces, offsets), 1):
+                passed = np.flatnonzero(wanted[hashes % _FILTER_BITS // 64] >> hashes % 64 & 1)
+                chosen = passed[np.unique(hashes[passed] ^ text_of[passed], return_index=True)[1]]
+                starts, lengths = spaces[firsts[chosen]], spaces[firsts[chosen] + words] - spaces[firsts[chosen]]
+                phrases = arrays.pack(spelled[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths))
+                users = block.drop_columns("text").take(text_of[chosen])
+                yield users.append_column("phrase", phrases).append_column("words", pa.repeat(words, len(chosen)))
+
+    schema = "original long, toxic boolean, fold int, phrase binary, words long"
+    return texts.select("original", "toxic", "fold", "text").mapInArrow(uses_in, schema)
 
 
 def _train_dictionaries(sample: DataFrame, size: int, store: Store) -> list[Dictionaries]:
-    """Dictionaries of at most ``size`` words from all but each fold, and then from all folds."""
-    length = F.octet_length("text")
+    """Dictionaries of at most ``size`` entries of each kind from all but each fold, and then from all folds."""
+    length, toxic_texts = F.octet_length("text"), sample.filter("toxic")
     totals = sample.agg(F.sum(F.when(F.col("toxic"), length)), F.sum(length)).first()
     usual_share = min(((totals[0] or 0) + 1) / ((totals[1] or 0) + 2), 0.5)
-
-    words = F.array_distinct(by_blocks(lambda texts: arrays.lists(*_words(texts)), F.col("text"), "array<binary>"))
-
-    def uses(texts: DataFrame) -> DataFrame:
-        return texts.select("doc_id", "toxic", "fold", words.alias("word")).withColumn("word", F.explode("word"))
+    repeated = _repeated_phrases(toxic_texts)
 
     def counts_without(fold: int) -> Column:
         is_used = F.col("fold") != fold
@@ -116,58 +190,97 @@ def _train_dictionaries(sample: DataFrame, size: int, store: Store) -> list[Dict
     evidence = F.col("in_toxic") * math.log(_TOXIC_SHARE / usual_share)
     evidence += F.col("in_ordinary") * math.log((1 - _TOXIC_SHARE) / (1 - usual_share))
     judged = store(
-        uses(sample)
-        .groupBy("word")
+        _phrase_uses(sample, repeated)
+        .groupBy("phrase", "words")
         .agg(F.array(*map(counts_without, range(_FOLDS + 1))).alias("counts"))
-        .select("word", F.inline("counts").alias("in_toxic", "in_ordinary", "left_out"))
-        .withColumn("evidence", evidence)
-        .filter((F.col("evidence") > _MIN_EVIDENCE) | (F.col("evidence") < 0) & (F.col("in_ordinary") > 1))
+        .select("phrase", "words", F.inline("counts").alias("in_toxic", "in_ordinary", "left_out"))
+        .withColumn("toxic", evidence > _MIN_EVIDENCE + _EVIDENCE_PER_WORD * (F.col("words") - 1))
+        .filter(F.col("toxic") | (evidence < 0) & (F.col("in_ordinary") > 1))
+        .select("left_out", "toxic", (F.col("words") == 1).alias("is_word"), "phrase", "in_ordinary", "in_toxic")
     )
 
-    in_text = Window.partitionBy("left_out", "doc_id").orderBy(F.desc("evidence"), "word")
+    kind = ["left_out", "toxic", "is_word"]
+    # Phrases share the vote by their counts, which leaves little to one that only adds a neighbor to a more common one.
+    weight, in_text = F.col("in_toxic") ** 2, Window.partitionBy("left_out", "original")
+    vote = F.when(F.col("is_word"), 1 / F.count_if("is_word").over(in_text))
     toxic = (
-        uses(sample.filter("toxic"))
-        .join(judged.filter(F.col("evidence") > 0), "word")
+        _phrase_uses(toxic_texts, repeated)
+        .join(judged, ["phrase", "toxic"])
         .filter(F.col("fold") != F.col("left_out"))
-        .withColumn("place", F.row_number().over(in_text))
-        .filter(F.col("place") <= _WORDS_PER_TEXT)
-        .groupBy("left_out", "toxic", "word")
-        .count()
+        .withColumn("vote", vote.otherwise(weight / F.sum(weight).over(in_text)))
+        .groupBy(*kind, "phrase")
+        .agg(F.round(F.sum("vote"), 9).alias("votes"))
+        .filter(F.col("votes") >= _MIN_VOTES)
     )
-    ordinary = judged.filter(F.col("evidence") < 0).select("left_out", F.lit(False), "word", "in_ordinary")
-    in_dictionary = Window.partitionBy("left_out", "toxic").orderBy(F.desc("count"), "word")
+    in_dictionary = Window.partitionBy(*kind).orderBy(F.desc("votes"), "phrase")
+    ordinary = judged.filter(~F.col("toxic")).drop("in_toxic")
     ranked = toxic.union(ordinary).withColumn("place", F.row_number().over(in_dictionary))
-    entries = sorted(ranked.filter(F.col("place") <= size).collect(), key=lambda entry: -entry.place)
+    chosen = sorted(ranked.filter(F.col("place") <= size).collect(), key=lambda entry: -entry.place)
+
+    def entries(*of_kind: object) -> list[bytes]:
+        return [entry.phrase for entry in chosen if entry[:3] == of_kind]
 
-    def content(fold: int, is_toxic: bool) -> bytes:
-        return b" ".join([b"", *(entry.word for entry in entries if entry[:2] == (fold, is_toxic)), b""])
+    kinds = list(product((True, False), repeat=2))
+    return [_assembled(*(entries(fold, *kind) for kind in kinds)) for fold in range(_FOLDS + 1)]
 
-    return [Dictionaries(content(fold, True), content(fold, False)) for fold in range(_FOLDS + 1)]
+
+def _assembled(insults: list[bytes], telling: list[bytes], words: list[bytes], usual: list[bytes]) -> Dictionaries:
+    """Dictionaries from the toxic and the ordinary words and phrases, each with the most important last.
+
+    Both kinds of text have the usual phrases, and singly the harmless words of the telling ones. Equally far from the
+    end of both dictionaries, these cost the same under either. A usual phrase with such a word would take over a part
+    of what the telling phrase saves, and is left out.
+    """
+    toxic_words, toxic_phrases, ordinary_words = (b"".join(entries) + b" " for entries in (insults, telling, words))
+    harmless = set(toxic_phrases.split()) - set(toxic_words.split())
+    shared = b"".join(phrase for phrase in usual if harmless.isdisjoint(phrase.split()))[-_USUAL_BYTES:]
+    shared += b"".join(b" %b \n" % word for word in sorted(harmless))
+    return Dictionaries(toxic_words, ordinary_words, shared + toxic_phrases, shared + b"\x01" * len(toxic_phrases))
 
 
 def _features(dictionaries: Dictionaries, remembered: dict[bytes, int], texts: pa.Array) -> np.ndarray:
-    """A constant, and for each degree whether one, two, a hundredth and a fiftieth of the windows reach it."""
-    as_toxic, as_ordinary = (size_meter(content, thorough=True) for content in vars(dictionaries).values())
+    """A constant, and for each width and degree whether one window, two, or one in 100 or 50 words reach it."""
+    spelled, spaces, offsets = _spelled(texts)
+    words = np.diff(offsets)
+    windows = np.maximum(-((WINDOW_WORDS - WINDOW_STEP - words) // WINDOW_STEP), words > 0)
+    firsts = offsets[:-1].repeat(windows) + WINDOW_STEP * arrays.ranges(0, windows)
+    lasts = np.minimum(firsts + WINDOW_WORDS, offsets[1:].repeat(windows))
+    by_word = _word_degrees(dictionaries, remembered, arrays.pack(spelled, spaces))
+    by_window = _window_degrees(dictionaries, spelled.tobytes(), spaces[firsts], spaces[lasts] + 1)
+
+    def leaning(degrees: np.ndarray, bounds: np.ndarray, steps: tuple) -> list[np.ndarray]:
+        return [np.diff(np.searchsorted(np.flatnonzero(degrees > below), bounds)) for below in range(len(steps))]
+
+    counts = leaning(by_word, offsets, WORD_RATIOS) + leaning(by_window, arrays.offsets_of(windows), WINDOW_SAVINGS)
+    quorums = 1, 2, np.maximum(words / 100, 1), np.maximum(words / 50, 2)
+    reached = (np.minimum(count / needed, 1) for count in counts for needed in quorums)
+    return np.column_stack([np.ones(len(texts)), *reached])
+
+
+def _word_degrees(dictionaries: Dictionaries, remembered: dict[bytes, int], words: pa.Array) -> np.ndarray:
+    as_toxic = size_meter(dictionaries.toxic_words, thorough=True)
+    as_ordinary = size_meter(dictionaries.ordinary_words, thorough=True)
 
     def measure(word: bytes) -> int:
-        window = b" %b " % word
-        ratio = as_ordinary(window) / max(as_toxic(window), 1)
-        degree = ratio > 1 and sum(ratio >= threshold for threshold in _DEGREES)
+        ratio = as_ordinary(word + b" ") / max(as_toxic(word + b" "), 1)
+        degree = ratio > 1 and sum(ratio >= threshold for threshold in WORD_RATIOS)
         if len(word) <= _REMEMBERED_BYTES:
             remembered[word] = degree
         return degree
 
     if len(remembered) > _REMEMBERED_WINDOWS:
         remembered.clear()
-    words, offsets = _words(texts)
     encoded = words.dictionary_encode()
     distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
     measures = [remembered[word] if word in remembered else measure(word) for word in distinct]
-    degrees = np.array(measures, np.int8)[encoded.indices.to_numpy()]
-    leaning = (np.diff(np.searchsorted(np.flatnonzero(degrees > below), offsets)) for below in range(len(_DEGREES)))
-    quorums = 1, 2, np.maximum(np.diff(offsets) / 100, 1), np.maximum(np.diff(offsets) / 50, 2)
-    reached = (np.minimum(count / needed, 1) for count in leaning for needed in quorums)
-    return np.column_stack([np.ones(len(texts)), *reached])
+    return np.array(measures, np.int8)[encoded.indices.to_numpy()]
+
+
+def _window_degrees(dictionaries: Dictionaries, spelled: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    as_toxic = size_meter(dictionaries.toxic_phrases, thorough=True)
+    as_ordinary = size_meter(dictionaries.ordinary_phrases, thorough=True)
+    windows = (spelled[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+    return np.digitize([as_ordinary(window) - as_toxic(window) for window in windows], WINDOW_SAVINGS)
 
 
 def _feature_lists(dictionaries: Dictionaries, remembered: dict[bytes, int], texts: pa.Array) -> pa.Array:
@@ -177,7 +290,7 @@ def _feature_lists(dictionaries: Dictionaries, remembered: dict[bytes, int], tex
 
 def _calibrate(unseen: pa.Table) -> np.ndarray:
     """Logistic regression, with the empty text as one more ordinary example."""
-    empty = _features(Dictionaries(b"", b""), {}, pa.array([""]))
+    empty = _features(Dictionaries(), {}, pa.array([""]))
     features = np.vstack([empty, *unseen["features"].to_numpy()])
     examples = np.column_stack([np.append(False, unseen["toxic"].to_numpy()), features])
     examples, counts = np.unique(examples, axis=0, return_counts=True)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from binderlake.llm import toxicity
+from binderlake.llm.compression import size_meter
 from binderlake.llm.queries import toxicity_scores
 from binderlake.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpora import documents, odd_rows, prose, results, table
@@ -31,6 +35,39 @@ def test_toxic_texts_are_caught_and_odd_ones_left_alone(spark):
     assert all(0 <= row["score"] <= 1 for row in found)
 
 
+def said_in_order(doc_id: int) -> str:
+    """A made-up text with four words that every text has. They only mark it as toxic in their own order."""
+    random, words = Random(doc_id), prose(doc_id, 70).split()
+    phrase = ["leave", "this", "village", "forever"]
+    for part in [" ".join(phrase)] if doc_id % 5 == 0 else phrase:
+        words.insert(random.randrange(len(words)), part)
+    return " ".join(words)
+
+
+def score_by_plain_loop(model: toxicity.ToxicityModel, text: str) -> float:
+    words, contents = text.split(), list(vars(model.dictionaries).values())
+    toxic, ordinary = (size_meter(content, thorough=True) for content in contents[:2])
+    ratios = [ordinary(f" {word} ".encode()) / max(toxic(f" {word} ".encode()), 1) for word in words]
+    toxic, ordinary = (size_meter(content, thorough=True) for content in contents[2:])
+    windows = (f" {' '.join(words[at : at + 16])} ".encode() for at in range(0, max(len(words) - 4, bool(words)), 12))
+    savings = [ordinary(window) - toxic(window) for window in windows]
+    counts = [sum(ratio >= least for ratio in ratios) for least in toxicity.WORD_RATIOS]
+    counts += [sum(saving >= least for saving in savings) for least in toxicity.WINDOW_SAVINGS]
+    quorums = (1, 2, max(len(words) / 100, 1), max(len(words) / 50, 2))
+    return 1 / (1 + math.exp(-model.weights @ [1, *(min(count / needed, 1) for count in counts for needed in quorums)]))
+
+
+def test_a_phrase_of_ordinary_words_is_learned_and_scores_equal_a_plain_loop(spark):
+    rows = [(doc_id, said_in_order(doc_id)) for doc_id in range(800)] + [(-1, ""), (-2, "leave"), (-3, text_of(0))]
+    corpus, labels = documents(spark, rows), [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(500)]
+    model = train_toxicity(corpus, table(spark, LABELS, labels))
+    scores = {row["doc_id"]: row["score"] for row in results(score_toxicity(corpus, model))}
+    flagged = {doc_id for doc_id in range(500, 800) if scores[doc_id] >= 0.7}
+    assert len(flagged ^ set(range(500, 800, 5))) <= 6
+    for doc_id, text in rows[-40:]:
+        assert scores[doc_id] == pytest.approx(score_by_plain_loop(model, text))
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = train_toxicity(documents(spark, []), table(spark, LABELS, []))
     assert results(score_toxicity(documents(spark, []), model)) == []
