@@ -17,14 +17,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from binderlake.llm import arrays
-from binderlake.llm.frames import bucket_count
+from binderlake.llm.frames import Store, bucket_count
+from binderlake.llm.relays import Route
 
 _ANCHOR_BITS = 48
 _SIGHTING = np.dtype([("anchor", "<i8"), ("shard", "<i4"), ("times", "<f4")])
 # A task holds about this many sightings at a time, on either side of the exchange.
 _SIGHTINGS_PER_TASK = 500_000
+_PACKET = "bucket long, unsettled binary, shared binary"
 
 # Texts are scanned in pieces of this many windows. A place in a piece fits below the mask.
 _PIECE_WINDOWS = 1 << 15
@@ -71,7 +74,9 @@ def anchors_of(substrings: np.ndarray) -> np.ndarray:
     return _anchor_ids(_combined(_scrambled(np.ascontiguousarray(substrings).view("<u8")).T))
 
 
-def shared_anchors(texts: DataFrame, total_bytes: int, window: int, crowded_above: int) -> DataFrame:
+def shared_anchors(
+    texts: DataFrame, shards: Route, total_bytes: int, window: int, crowded_above: int, store: Store
+) -> DataFrame:
     """The anchors of the binary ``text`` that occur more than once, for each ``shard`` of the texts.
 
     A row holds some of a shard's ``anchors`` as 64-bit integers. Further rows, without a shard, name each
@@ -79,10 +84,16 @@ def shared_anchors(texts: DataFrame, total_bytes: int, window: int, crowded_abov
     saw it, so common passages make no hot key.
     """
     expected = 2 * total_bytes // (window - anchor_length(window) + 2)
-    send = partial(_send_sightings, window, bucket_count(texts.sparkSession, expected, _SIGHTINGS_PER_TASK))
-    sent = texts.select("shard", "text").mapInArrow(send, "bucket long, unsettled binary, shared binary")
+    buckets = Route.to(bucket_count(texts.sparkSession, expected, _SIGHTINGS_PER_TASK))
+    sent = texts.select("shard", "text").mapInArrow(partial(_send_sightings, window, buckets), _PACKET)
     schema = "shard int, anchors binary, crowded long, times float"
-    return sent.groupBy("bucket").applyInArrow(lambda packets: _settle_bucket(packets, crowded_above), schema)
+    arrived = buckets.relay(sent, _relay_to_buckets).groupBy("bucket")
+    settled = arrived.applyInArrow(lambda packets: _settle_bucket(packets, crowded_above, shards), schema)
+    if len(shards.widths) == 1:
+        return settled
+    settled = store(settled)
+    by_shard = shards.relay(settled.select("shard", "anchors").dropna(), _relay_to_shards)
+    return settled.filter(F.col("shard").isNull()).unionByName(by_shard, allowMissingColumns=True)
 
 
 def _scrambled(words: np.ndarray) -> np.ndarray:
@@ -107,7 +118,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _send_sightings(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_sightings(window: int, buckets: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def scan() -> Iterator[np.ndarray]:
         for batch in batches:
             shards = batch["shard"].to_numpy()
@@ -115,22 +126,41 @@ def _send_sightings(window: int, buckets: int, batches: Iterator[pa.RecordBatch]
                 yield arrays.record_array(_SIGHTING, found.anchor, shards[found.text], 1)
 
     for sightings in arrays.gathered(scan(), _SIGHTINGS_PER_TASK):
-        unsettled, shared = _one_per_anchor(sightings)
-        targets, packets = arrays.packets(unsettled, unsettled["anchor"] // ((1 << _ANCHOR_BITS) // buckets + 1))
-        yield pa.record_batch({"bucket": targets, "unsettled": packets, "shared": pa.repeat(b"", len(targets))})
-        targets, packets = arrays.dealt(shared, buckets)
-        yield pa.record_batch({"bucket": targets, "unsettled": pa.repeat(b"", len(targets)), "shared": packets})
-
-
-def _settle_bucket(packets: pa.Table, crowded_above: int) -> pa.Table:
-    unsettled, _ = arrays.unpack(packets["unsettled"].combine_chunks(), _SIGHTING)
-    passing, _ = arrays.unpack(packets["shared"].combine_chunks(), _SIGHTING)
-    firsts, others = _one_per_anchor(unsettled)
-    shared = arrays.joined([passing, others, firsts.compress(firsts["times"] > 1)])
+        yield from _to_buckets(*_one_per_anchor(sightings), buckets)
+
+
+def _to_buckets(unsettled: np.ndarray, shared: np.ndarray, buckets: Route) -> Iterator[pa.RecordBatch]:
+    own_buckets = unsettled["anchor"] // ((1 << _ANCHOR_BITS) // buckets.targets + 1)
+    targets, packets = arrays.packets(unsettled, buckets.address(own_buckets))
+    yield pa.record_batch({"bucket": targets, "unsettled": packets, "shared": pa.repeat(b"", len(targets))})
+    targets, packets = arrays.dealt(shared, buckets.addresses)
+    yield pa.record_batch({"bucket": targets, "unsettled": pa.repeat(b"", len(targets)), "shared": packets})
+
+
+def _relay_to_buckets(packets: pa.Table, buckets: Route) -> pa.Table:
+    unsettled, shared = (_sightings(packets[name].sort()) for name in ("unsettled", "shared"))
+    return pa.Table.from_batches(_to_buckets(unsettled, shared, buckets))
+
+
+def _settle_bucket(packets: pa.Table, crowded_above: int, shards: Route) -> pa.Table:
+    firsts, others = _one_per_anchor(_sightings(packets["unsettled"]))
+    shared = arrays.joined([_sightings(packets["shared"]), others, firsts.compress(firsts["times"] > 1)])
     crowded = firsts.compress(firsts["times"] > crowded_above)
-    by_shard = pa.table(arrays.packets(shared["anchor"], shared["shard"]), ["shard", "anchors"])
     counts = pa.table({"crowded": crowded["anchor"], "times": crowded["times"]})
-    return pa.concat_tables([by_shard, counts], promote_options="default")
+    return pa.concat_tables([_to_shards(shared, shards), counts], promote_options="default")
+
+
+def _to_shards(shared: np.ndarray, shards: Route) -> pa.Table:
+    content = shared["anchor"] if len(shards.widths) == 1 else shared
+    return pa.table(arrays.packets(content, shards.address(shared["shard"])), ["shard", "anchors"])
+
+
+def _relay_to_shards(packets: pa.Table, shards: Route) -> pa.Table:
+    return _to_shards(_sightings(packets["anchors"]), shards)
+
+
+def _sightings(packets: pa.ChunkedArray) -> np.ndarray:
+    return arrays.unpack(packets.combine_chunks(), _SIGHTING)[0]
 
 
 def _one_per_anchor(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

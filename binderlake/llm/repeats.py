@@ -7,6 +7,9 @@
    array with the common prefix lengths, from which equal windows are read.
 4. The verdicts on a document's windows become its spans.
 
+With more buckets or shards than one task should address, every exchange goes through ``relays``. A relay of runs
+merges them with the same loser tree, which makes this a multi-level merge sort.
+
 Hashes only select and route. Whether two windows are equal is always decided by their bytes. What a
 task settles itself depends on the order of its texts, so they are sorted first: a task that is repeated
 after the loss of an executor then sends every bucket exactly what it sent before.
@@ -29,6 +32,7 @@ from binderlake.functions.core import bind
 from binderlake.llm import arrays
 from binderlake.llm.anchors import Phrases, anchor_length, anchors_of, phrases, shared_anchors
 from binderlake.llm.frames import bucket_count, by_blocks, measured, records, row_key, with_findings, working_tables
+from binderlake.llm.relays import Route
 from binderlake.llm.sorted_runs import as_strings, common_prefixes, decode_run, front_code, merge_runs, read_run
 from binderlake.sources.scratch import materialize
 
@@ -69,20 +73,27 @@ def remove_repeats(documents: DataFrame, window: int = 50, crowded_above: int =
     texts = documents.select(row_key().alias("key"), F.col("text").cast("binary")).select("key.*", "text")
     texts = texts.filter(F.col("doc_id").isNotNull() & (F.length("text") >= window))
     total_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = bucket_count(spark, total_bytes, _SHARD_BYTES)
-    texts = texts.withColumn("shard", F.pmod(F.col("doc_id").bitwiseXOR(F.col("text_hash")), F.lit(shards)).cast("int"))
+    shards = Route.to(bucket_count(spark, total_bytes, _SHARD_BYTES))
+    texts = texts.withColumn("shard", F.expr(f"int(pmod(doc_id ^ text_hash, {shards.targets}))"))
     with working_tables(spark) as store:
-        anchors = shared_anchors(texts.sortWithinPartitions("doc_id", "text_hash"), total_bytes, window, crowded_above)
+        in_order = texts.sortWithinPartitions("doc_id", "text_hash")
+        anchors = shared_anchors(in_order, shards, total_bytes, window, crowded_above, store)
         anchors, anchor_bytes = measured(store, anchors, F.sum(F.length("anchors")))
-        buckets = bucket_count(spark, anchor_bytes // 8, _SUFFIXES_PER_TASK)
-        spans = (
+        buckets = Route.to(bucket_count(spark, anchor_bytes // 8, _SUFFIXES_PER_TASK))
+        runs = (
             texts.withColumn("text", by_blocks(_compressed, F.col("text"), "binary"))
             .unionByName(anchors.select("shard", "anchors").dropna(), allowMissingColumns=True)
             .repartition("shard")
             .sortWithinPartitions("shard", F.asc_nulls_first("doc_id"), "text_hash", "anchors")
             .mapInArrow(partial(_send_runs, window, _most_crowded(anchors), buckets), _PACKET)
+        )
+        verdicts = (
+            buckets.relay(runs, partial(_relay_runs, window))
             .groupBy("bucket")
             .applyInArrow(lambda packets: _merge_bucket(packets, window, shards), "shard long, verdicts binary")
+        )
+        spans = (
+            shards.relay(verdicts, lambda packets, rest: _to_shards(_passing(packets), rest))
             .groupBy("shard")
             .applyInArrow(lambda packets: _spans(packets, window), f"doc_id long, text_hash long, spans {_SPANS}")
         )
@@ -125,10 +136,10 @@ def _whole_characters(piece: Column) -> Column:
 
 
 def _suffix_type(window: int) -> np.dtype:
-    """A suffix as it is sorted: its bytes, the bytes before it backwards, and then where it stands."""
+    """A suffix as it is sorted: its bytes, the bytes before it backwards, where it stands, and what routes it."""
     content = [("ahead", "u1", window), ("ahead_length", "u1")]
     content += [("behind", "u1", window - anchor_length(window)), ("behind_length", "u1")]
-    return np.dtype([*content, ("doc_rank", ">u8"), ("text_hash", ">i8"), ("start", ">i4")])
+    return np.dtype([*content, ("doc_rank", ">u8"), ("text_hash", ">i8"), ("start", ">i4"), ("routing_bytes", "u1")])
 
 
 def _bytes_of(suffixes: np.ndarray) -> np.ndarray:
@@ -147,6 +158,7 @@ def _cut_out(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, found
     suffixes["doc_rank"] = batch["doc_id"].to_numpy()[found.text].view(np.uint64) ^ _SIGN_BIT
     suffixes["text_hash"] = batch["text_hash"].to_numpy()[found.text]
     suffixes["start"] = found.first_window - offsets[found.text]
+    suffixes["routing_bytes"] = anchor_length(window)
 
     low, reach = found.first_window[0], suffixes["behind"].shape[1]
     stretch = np.pad(data[low : found.anchor_place[-1] + window], (reach, window))
@@ -164,18 +176,19 @@ def _single_windows(suffixes: np.ndarray) -> Iterator[np.ndarray]:
         singles["ahead"] = np.hstack([singles["behind"][:, :behind][:, ::-1], singles["ahead"][:, : window - behind]])
         singles["start"] += singles["behind_length"] - behind
         singles["ahead_length"], singles["behind"], singles["behind_length"] = window, 0, 0
+        singles["routing_bytes"] = window
         yield singles
 
 
 def _send_runs(
-    window: int, crowded: np.ndarray, buckets: int, batches: Iterator[pa.RecordBatch]
+    window: int, crowded: np.ndarray, buckets: Route, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for suffixes in arrays.gathered(_selected_suffixes(window, batches), _SUFFIXES_PER_TASK):
         unsettled, verdicts = _sort_and_settle(suffixes)
         is_crowded = arrays.is_among(anchors_of(unsettled["ahead"][:, : anchor_length(window)]), crowded)
-        yield from _packets(unsettled.compress(~is_crowded), verdicts, anchor_length(window), buckets)
+        yield from _packets(unsettled.compress(~is_crowded), verdicts, buckets)
         for singles in arrays.gathered(_single_windows(unsettled.compress(is_crowded)), _SUFFIXES_PER_TASK):
-            yield from _packets(*_sort_and_settle(singles), window, buckets)
+            yield from _packets(*_sort_and_settle(singles), buckets)
 
 
 def _selected_suffixes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -196,13 +209,13 @@ def _selected_suffixes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterat
                         yield _cut_out(block, data, offsets, Phrases(*(column[is_shared] for column in found)), window)
 
 
-def _packets(unsettled: np.ndarray, verdicts: np.ndarray, routing_bytes: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _packets(unsettled: np.ndarray, verdicts: np.ndarray, buckets: Route) -> Iterator[pa.RecordBatch]:
     """Sorted suffixes as a run for each bucket, which their first bytes choose, and the verdicts reached on the way."""
-    targets, passing = arrays.dealt(verdicts, buckets)
+    targets, passing = arrays.dealt(verdicts, buckets.addresses)
     yield _packet_batch(targets, verdicts=passing)
     starts = np.arange(len(unsettled)) * unsettled.itemsize
-    hashes = arrays.hash_pieces(unsettled.view(np.uint8), starts, starts + routing_bytes)
-    targets = (hashes % np.uint64(buckets)).view(np.int64)
+    hashes = arrays.hash_pieces(unsettled.view(np.uint8), starts, starts + unsettled["routing_bytes"])
+    targets = buckets.address((hashes % np.uint64(buckets.targets)).view(np.int64))
     by_bucket = np.argsort(targets, kind="stable")
     firsts = np.flatnonzero(arrays.starts_run(targets[by_bucket]))
     prefix_lengths, tails = front_code(_bytes_of(unsettled.take(by_bucket)), np.append(firsts, len(targets)))
@@ -270,18 +283,34 @@ def _verdicts(suffixes: np.ndarray, skipped: np.ndarray | int, windows: np.ndarr
     return arrays.record_array(_VERDICT, doc_ids, suffixes["text_hash"], suffixes["start"] + skipped, windows, shifts)
 
 
-def _merge_bucket(packets: pa.Table, window: int, shards: int) -> pa.Table:
+def _merged_runs(packets: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes of some runs in order, and their common prefixes."""
     layout, decompress = _suffix_type(window), zstandard.ZstdDecompressor().decompress
     coded = zip(packets["prefix_lengths"].to_pylist(), packets["tails"].to_pylist())
     runs = [read_run(lengths, decompress(tails), layout.itemsize) for lengths, tails in coded if lengths]
     rows, shared = decode_run(merge_runs(runs, layout.itemsize), layout.itemsize)
-    ordered = rows.view(layout).ravel()
+    return rows.view(layout).ravel(), shared
+
+
+def _passing(packets: pa.Table) -> np.ndarray:
+    """The verdicts in some packets, in an order that does not depend on their arrival."""
+    return arrays.unpack(packets["verdicts"].sort().combine_chunks(), _VERDICT)[0]
+
+
+def _relay_runs(window: int, packets: pa.Table, buckets: Route) -> pa.Table:
+    return pa.Table.from_batches(_packets(_merged_runs(packets, window)[0], _passing(packets), buckets))
+
+
+def _merge_bucket(packets: pa.Table, window: int, shards: Route) -> pa.Table:
+    ordered, shared = _merged_runs(packets, window)
     is_unsettled, on_equals = _settle_equals(ordered, shared)
     on_overlaps = _settle_overlaps(ordered.compress(is_unsettled), shared[is_unsettled])
-    passing, _ = arrays.unpack(packets["verdicts"].combine_chunks(), _VERDICT)
-    verdicts = arrays.joined([passing, on_equals, on_overlaps])
-    own_shards = (verdicts["doc_id"] ^ verdicts["text_hash"]) % shards
-    return pa.table(arrays.packets(verdicts, own_shards), ["shard", "verdicts"])
+    return _to_shards(arrays.joined([_passing(packets), on_equals, on_overlaps]), shards)
+
+
+def _to_shards(verdicts: np.ndarray, shards: Route) -> pa.Table:
+    own_shards = (verdicts["doc_id"] ^ verdicts["text_hash"]) % shards.targets
+    return pa.table(arrays.packets(verdicts, shards.address(own_shards)), ["shard", "verdicts"])
 
 
 def _spans(packets: pa.Table, window: int) -> pa.Table:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from binderlake.llm import anchors, repeats, sorted_runs
+from binderlake.llm import anchors, relays, repeats, sorted_runs
 from tests.llm.corpora import documents, edited, odd_rows, prose, results
 
 
@@ -46,8 +47,18 @@ def tangled_corpus() -> list[tuple]:
     return [*zip(ids, texts), *odd_rows(100), (200, prose("long", 30_000)[1:]), (201, "ba" * 20_000)]
 
 
-@pytest.mark.parametrize(("window", "crowded_above"), [(50, 1_000), (50, 3), (16, 5)])
-def test_spans_equal_those_of_brute_force(spark, monkeypatch, window, crowded_above):
+@pytest.mark.parametrize("targets", [1, 1_024, 1_025, 10**7])
+def test_no_task_addresses_more_than_the_fan_out_however_many_targets_there_are(targets):
+    route = relays.Route.to(targets)
+    fan_outs = [route.addresses, *(wide // narrow for wide, narrow in pairwise(route.widths))]
+    assert route.widths[-1] == 1 and max(fan_outs) <= relays.FAN_OUT and len(fan_outs) <= 3
+
+
+@pytest.mark.parametrize(
+    ("window", "crowded_above", "fan_out"), [(50, 1_000, 1_024), (50, 3, 1_024), (16, 5, 1_024), (50, 3, 4)]
+)
+def test_spans_equal_those_of_brute_force(spark, monkeypatch, window, crowded_above, fan_out):
+    monkeypatch.setattr(relays, "FAN_OUT", fan_out)
     monkeypatch.setattr(repeats, "_SUFFIXES_PER_TASK", 9_000)
     monkeypatch.setattr(anchors, "_PIECE_WINDOWS", 2_000)
     rows = tangled_corpus()
