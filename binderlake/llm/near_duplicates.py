@@ -10,6 +10,8 @@ Only the groups are wanted, not every link, so the members of a bucket are never
    duplicate detection", 2008), which a common passage alone does not give them. The nodes outside a
    shingle's main group look for partners there, in waves of growing size, so that groups that turn out
    to be one stop being compared.
+4. Texts made from one template have no rare shingle. Where they would meet in too many pairs, they are
+   sketched again with longer bands, and more of them, until few but the similar ones share a bucket.
 
 Every link is confirmed on the two full sets of words. One group may hold much of the corpus, so in a
 large one the joins on what its members share (text, band, shingle, center and component) are salted.
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 from binderlake.functions.core import add_up, varies
 from binderlake.llm import arrays
 from binderlake.llm.frames import (
+    Store,
     by_blocks,
     measured,
     private_name,
@@ -54,6 +57,10 @@ MISS_RATE = 1e-7
 # This many nodes of a shingle look for partners at first, and in each further wave that many times more.
 FIRST_WAVE, _WAVE_GROWTH = 128, 16
 
+# Bands grow by this many coordinates at a time. One band of one node costs about as much as so many pairs that meet.
+_BAND_GROWTH, _PAIRS_PER_BAND = 4, 50
+_BANDS_PER_SKETCH = 64
+
 # A set's parity has a bit for the oddness of each of 1,024 hash classes. Two sets differ in at least as
 # many elements as their parities do in bits.
 _PARITY_WORDS = 16
@@ -76,6 +83,23 @@ class _Joins:
         return lookup_join(members, table, [on], how, spread_by=members.columns)
 
 
+@dataclass(frozen=True)
+class _Contest:
+    """Stored rows of :func:`_contested`: their number, their nodes, and how many pairs they would bring together."""
+
+    table: DataFrame
+    rows: int
+    nodes: int
+    pairs: int
+    most_outsiders: int
+
+    @classmethod
+    def among(cls, holders: DataFrame, rows: int, components: DataFrame, store: Store) -> _Contest:
+        table = store(_contested(holders, components, _Joins(rows)))
+        totals = table.agg(F.count("*"), F.approx_count_distinct("node"), F.sum("outsiders"), F.max("outsiders"))
+        return cls(table, *(total or 0 for total in totals.first()))
+
+
 def group_near_duplicates(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -145,14 +169,21 @@ def _find_groups(
         sets = store(_shingle_sets(candidates.join(small(undecided), "node", "left_semi"), shingle_words))
         prefixes, prefix_rows = measured(store, _rarest_shingles(sets, similarity, in_corpus), F.count("*"))
         for wave in (first_wave * _WAVE_GROWTH**number for number in count()):
-            contested = _contested(prefixes, components, _Joins(prefix_rows))
-            prefixes, most_outsiders = measured(store, contested, F.max("outsiders"))
+            contest = _Contest.among(prefixes, prefix_rows, components, store)
+            while wave > first_wave:
+                longer = Banding.of_length(banding.rows + _BAND_GROWTH, threshold, miss_rate)
+                if contest.pairs <= _PAIRS_PER_BAND * contest.nodes * longer.bands or longer.bands == banding.bands:
+                    break
+                banding, crowd = longer, sets.join(contest.table.select("node").distinct(), "node")
+                by_band = _Contest.among(*_band_holders(crowd, banding, in_corpus, store), components, store)
+                contest = min(contest, by_band, key=lambda rival: rival.pairs)
+            prefixes, prefix_rows = contest.table, contest.rows
             pairs = _pairs_across_groups(prefixes, similarity, wave, in_corpus)
             pairs, pair_rows = measured(store, pairs, F.count("*"))
             if pair_rows:
                 links = links.union(store(_verify(pairs, candidates, _Joins(pair_rows), shingle_words, similarity)))
                 components = small(store(connected_components(links)))
-            if most_outsiders <= wave:
+            if contest.most_outsiders <= wave:
                 break
         return materialize(_label_rows(rows, nodes, components, in_corpus, in_buckets), "groups")
 
@@ -274,6 +305,26 @@ def _rarest_shingles(sets: DataFrame, similarity: Fraction, joins: _Joins) -> Da
     )
 
 
+def _band_holders(sets: DataFrame, banding: Banding, joins: _Joins, store: Store) -> tuple[DataFrame, int]:
+    """Rows like those of :func:`_rarest_shingles`, with shared bands of new sketches as shingles, and their bound."""
+    part = Banding(_BANDS_PER_SKETCH, banding.rows)
+
+    def bands_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch[rows] for batch in batches for rows in arrays.block_slices(batch["shingles"], 1 << 15)):
+            hashes, offsets = block["shingles"].flatten().to_numpy(), arrays.list_offsets(block["shingles"])
+            for first in range(0, banding.bands, part.bands):
+                rehashed = arrays.mix((hashes ^ (banding.rows << 32 | first)).view(np.uint64))
+                keys = band_keys(sketch(rehashed, offsets, part.bands * part.rows), part).view(np.int64)
+                yield pa.record_batch({"node": block["node"].to_numpy().repeat(part.bands), "shingle": keys.ravel()})
+
+    tasks = sets.sparkSession.sparkContext.defaultParallelism
+    banded = sets.select("node", "shingles").repartition(tasks, "node").mapInArrow(bands_of, "node long, shingle long")
+    holders, rows = measured(store, banded, F.count("*"))
+    shared = holders.groupBy("shingle").count().filter(F.col("count") > 1)
+    described = sets.select("node", "size", F.col("size").alias("remaining"), "parity")
+    return joins.by_group(holders, shared, "shingle", "left_semi").join(described, "node"), rows
+
+
 def _contested(prefixes: DataFrame, components: DataFrame, joins: _Joins) -> DataFrame:
     """The rows of shingles that several groups have, with the ``main`` group and the number of ``outsiders``."""
     placed = _with_component(prefixes.drop("main", "outsiders"), components)

@@ -32,6 +32,11 @@ class Banding(NamedTuple):
     def catching(cls, similarity: float, miss_rate: float) -> Banding:
         """Bands that a pair of this Jaccard similarity shares about a third of, and enough of them."""
         rows = max(rows for rows in range(1, 17) if rows == 1 or similarity**rows >= 0.3)
+        return cls.of_length(rows, similarity, miss_rate)
+
+    @classmethod
+    def of_length(cls, rows: int, similarity: float, miss_rate: float) -> Banding:
+        """So many bands of this length that a pair of this similarity shares none with probability ``miss_rate``."""
         return cls(1 if similarity == 1 else math.ceil(math.log(miss_rate, 1 - similarity**rows)), rows)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pytest
@@ -52,6 +53,10 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert row["kept"] == (row["doc_id"] == row["component_id"])
 
 
+def test_no_documents_give_no_rows(spark):
+    assert results(group_near_duplicates(documents(spark, []))) == []
+
+
 def test_a_dominant_group_is_salted_in_a_corpus_beyond_the_broadcast_limit(spark, monkeypatch):
     salted, find_hot_keys = set(), joins.hot_keys
 
@@ -74,6 +79,27 @@ def test_a_dominant_group_is_salted_in_a_corpus_beyond_the_broadcast_limit(spark
     assert {(row["doc_id"], row["text"]): (row["n_shingles"], row["component_id"]) for row in found} == expected
 
 
+def test_texts_from_one_template_are_parted_by_longer_bands(spark, monkeypatch):
+    random, template, met, pair_up = Random(0), prose(1, 150).split(), [], near_duplicates._pairs_across_groups
+
+    def counting_pairs(contested, *arguments):
+        met.append(contested.agg(F.sum("outsiders")).first()[0] or 0)
+        return pair_up(contested, *arguments)
+
+    def filled_in() -> str:
+        return " ".join(word if at % 6 else f"slot{at}-{random.randrange(3)}" for at, word in enumerate(template, 1))
+
+    monkeypatch.setattr(near_duplicates, "_PAIRS_PER_BAND", 2)
+    monkeypatch.setattr(near_duplicates, "_pairs_across_groups", counting_pairs)
+    texts = [filled_in() for _ in range(500)]
+    rows = list(enumerate(texts + [re.sub(r"(slot\d+)-\d", r"\1-0", text, count=4) for text in texts[:30]]))
+    expected = groups_by_brute_force(rows, 4)
+    found = results(group_near_duplicates(documents(spark, rows), shingle_words=4, first_wave=4))
+    assert {(row["doc_id"], row["text"]): (row["n_shingles"], row["component_id"]) for row in found} == expected
+    assert sum(not row["kept"] for row in found) >= 30
+    assert met[-1] < len(rows) ** 2 / 4 and met[0] > 2 * len(rows) ** 2
+
+
 @pytest.mark.parametrize("size", [1, 10, 1_000])
 def test_every_bin_fills_and_agreement_estimates_similarity(size):
     pairs, bins = 200, 128
