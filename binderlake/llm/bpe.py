@@ -86,7 +86,7 @@ def decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids`` with its special tokens.
 
     A null list gives the empty text, null and unknown ids are skipped, and bytes that are not UTF-8
-    become U+FFFD.
+    become U+FFFD. Each row is decoded on its own, so repeated rows repeat and no rows give no rows.
     """
     return documents.withColumn("decoded", by_blocks(partial(_decode_block, vocabulary), F.col("token_ids"), "string"))
 

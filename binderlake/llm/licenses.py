@@ -27,7 +27,7 @@ from binderlake.llm.license_templates import TEMPLATES, Template
 # Every template holds one of these, and only the text around them is examined.
 CUES = r"(?i)licen[cs]|copyright|rights|permission|distribut|released|commons|domain|\bcc[ -]?(?:by|0)|gpl"
 
-# Numbers with their dots, and runs of letters. The "v" of "GPLv3" is a word of its own, and so is the "+" of "GPL-2.0+".
+# Numbers with their dots, and runs of letters. The "v" of "GPLv3" and the "+" of "GPL-2.0+" are words too.
 _WORD = re.compile(r"\d+(?:\.\d+)*|(?<=\d)\+|[^\W\d_]+?(?=v\d)|[^\W\d_]+")
 _READINGS = {"v": (), "version": (), "+": ("or", "later")}
 _CONJUNCTIONS = frozenset({"or", "and"})

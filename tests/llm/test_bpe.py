@@ -55,6 +55,10 @@ def test_decoding_of_any_ids_equals_the_library(spark, vocabulary, library):
         assert row["decoded"] == library.decode(known, skip_special_tokens=False)
 
 
+def test_no_rows_give_no_rows(spark, vocabulary):
+    assert results(bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary)) == []
+
+
 def test_a_word_is_cut_where_no_token_could_span(vocabulary):
     assert not any(b"qj" in token for token in vocabulary.token_bytes.to_pylist())
     assert bpe.fragment_starts(vocabulary, *unpack(pa.array(["iraqjet the"]))).tolist() == [0, 4, 7, 11]

@@ -80,13 +80,15 @@ def test_the_depth_of_nesting_changes_nothing(weights, wrapper):
     assert main_texts(weights, pa.array(pages)).to_pylist() == [TEXT] * 4
 
 
-def test_the_sample_pages_give_exactly_their_articles(weights, sample_dir):
-    def article(html: str) -> str:
-        blocks = html.partition("<article>")[2].partition("</article>")[0].split("<p>")
-        return "\n".join(filter(None, (" ".join(unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+def article_in(html: str) -> str:
+    """The main text of a page of the sample tables."""
+    blocks = html.partition("<article>")[2].partition("</article>")[0].split("<p>")
+    return "\n".join(filter(None, (" ".join(unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+
 
+def test_the_sample_pages_give_exactly_their_articles(weights, sample_dir):
     pages = pq.read_table(f"{sample_dir}/pages.parquet")["html"].combine_chunks()
-    assert main_texts(weights, pages).to_pylist() == list(map(article, pages.to_pylist()))
+    assert main_texts(weights, pages).to_pylist() == list(map(article_in, pages.to_pylist()))
 
 
 def test_accuracy_on_layouts_that_were_not_trained_on(weights):

@@ -1,13 +1,16 @@
-"""Fingerprints against the collision probability that defines Order MinHash."""
+"""Fingerprints against plain Python, and against the collision probability that defines Order MinHash."""
 
 from __future__ import annotations
 
 import re
+import struct
 from collections import Counter
+from functools import reduce
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from binderlake.llm.fingerprints import fingerprint_text, likeness, with_fingerprint
@@ -29,6 +32,31 @@ def collision_probability(*texts: str) -> float:
     return in_order / (len(first | second) * (len(first | second) - 1) / 2)
 
 
+def spark_hash(*parts: bytes) -> int:
+    """The upper half of what Spark's ``xxhash64`` makes of values with these bytes."""
+    hashed = reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+    return int(np.uint64(hashed).view(np.int64)) >> 32
+
+
+def ordered_minima(text: str, coordinates: int = 64) -> list[list[int]]:
+    """For each coordinate, the two numbered 2-mers that it ranks first, in the order of the text."""
+    seen, numbered, minima = Counter(), [], []
+    for kmer in pairwise(text.encode().split()):
+        seen[kmer] += 1
+        numbered.append(spark_hash(struct.pack("<q", spark_hash(*kmer)), struct.pack("<i", seen[kmer])))
+    for origin in range(-(2**31), 2**31, 2**32 // coordinates):
+        first_two = sorted(numbered, key=lambda hashed: (hashed - origin) % 2**32)[:2]
+        minima.append([hashed % 2**32 for hashed in numbered if hashed in first_two])
+    return minima
+
+
+def test_fingerprints_equal_those_of_a_pass_over_the_text_for_each_coordinate(spark):
+    texts = [prose(1, 200), prose(2, 3), "to be or not to be " * 9]
+    rows = table(spark, "text string, minima array<array<long>>", [(text, ordered_minima(text)) for text in texts])
+    for row in results(with_fingerprint(rows).withColumn("expected", F.transform("minima", lambda it: F.hash(it)))):
+        assert row["fingerprint"] == row["expected"]
+
+
 def test_likeness_estimates_the_collision_probability(spark):
     halves = [(prose(seed, 150), prose(seed + 100, 150)) for seed in range(20)]
     kinds = {

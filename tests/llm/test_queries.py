@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from hashlib import sha256
 from pathlib import Path
+from urllib.parse import urlsplit
 from zlib import crc32
 
 import numpy as np
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from binderlake.llm import queries
 from tests.llm.test_collocations import ranking_by_counting
 from tests.llm.test_exact_duplicates import groups_by_dictionary
+from tests.llm.test_extraction import article_in
 from tests.llm.test_near_duplicates import groups_by_brute_force
 from tests.llm.test_repeats import spans_by_brute_force
 from tests.support import rows_of
@@ -67,3 +69,28 @@ def test_exact_duplicate_groups(spark, small_dir, texts):
     groups = groups_by_dictionary(texts)
     expected = [(doc_id, *group, sha256(text.encode()).hexdigest()) for doc_id, text, *group in groups]
     assert rows_of(queries.exact_duplicate_groups(spark, small_dir)) == expected
+
+
+def test_benchmark_leaks(spark, small_dir, texts):
+    items = pq.read_table(f"{small_dir}/benchmark.parquet")["text"].to_pylist()
+    expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts]
+    assert rows_of(queries.benchmark_leaks(spark, small_dir), "doc_id", "contaminated") == expected
+
+
+def test_url_verdicts(spark, small_dir):
+    expected = []
+    for page_id, url in rows_of(pq.read_table(f"{small_dir}/pages.parquet"), "page_id", "url"):
+        host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
+        fitting = [
+            (ending + beginning, verdict)
+            for verdict, ending, beginning in queries.URL_RULES
+            if f".{host}".endswith(f".{ending}") and path.startswith(beginning)
+        ]
+        expected.append((page_id, host, path, *max(fitting, key=lambda fit: len(fit[0]), default=(None, "allow"))))
+    assert rows_of(queries.url_verdicts(spark, small_dir)) == expected
+
+
+def test_page_texts(spark, small_dir):
+    pages = rows_of(pq.read_table(f"{small_dir}/pages.parquet"), "page_id", "url", "html")
+    expected = [(page_id, url, article_in(html), len(article_in(html))) for page_id, url, html in pages]
+    assert rows_of(queries.page_texts(spark, small_dir)) == expected
