@@ -30,6 +30,8 @@ MAX_BROADCAST_KEYS = 4_000_000
 _COUNTED_BYTES = 2 << 20
 _SUMMED_PHRASES = 600_000
 _RANKED_PHRASES = 1_000_000
+# A task sends a count for most frequent phrases, however little it reads. So it is given this much text for each.
+_TEXT_BYTES_PER_COUNT = 1 << 10
 
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _IS_WORD_BYTE = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(b" \t"))
@@ -114,7 +116,9 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, max_words: int
     with working_tables(spark) as store:
         survivors, count = measured(store, surviving_keys(texts, hashes_of, space, min_count), F.count("*"))
         if count <= MAX_BROADCAST_KEYS:
-            partial = _count_in_place(texts, survivors, space, max_words)
+            task_bytes = _TEXT_BYTES_PER_COUNT * (min(count, _SUMMED_PHRASES // 2) + 1)
+            tasks = max(size // task_bytes, spark.sparkContext.defaultParallelism)
+            partial = _count_in_place(texts.coalesce(tasks), survivors, space, max_words)
         else:
             partial = _count_in_chunks(texts, survivors, space, max_words, size // _COUNTED_BYTES + 1, store)
         totals = partial.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
