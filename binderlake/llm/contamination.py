@@ -31,6 +31,8 @@ _CLOSING_WORDS = 3
 # Common words line up by chance, so a match must also hold this share of the IDF of the item's words.
 # An answer that the benchmark states counts toward it, which the closing words do already.
 _MIN_WEIGHT_SHARE = 0.5
+# The words of an item are light as long as they add up to less than this share of what a match needs.
+_LIGHT_SHARE = 0.8
 # A word is known by this many bits of its hash, which bounds the vocabulary of any benchmark at 64 MB.
 _WORD_BITS = 24
 # Cosines are computed in square tiles of this many passages.
@@ -118,25 +120,40 @@ class _Weights:
     def __init__(self, items: list[_Item]):
         self._sizes = np.array([len(item.weights) for item in items])
         self._offsets = arrays.offsets_of(self._sizes)
-        self._terms = np.array([term for item in items for term in item.weights], np.int64) << 32
-        self._weights = np.array([weight for item in items for weight in item.weights.values()])
+        ranked = [sorted(item.weights.items(), key=lambda entry: -entry[1]) for item in items]
+        terms, self._weights = map(np.array, zip(*chain.from_iterable(ranked)))
+        self._terms = terms << 32
         # Sums in another order round differently, which must not cost a match.
         self._needed = np.array([item.needed_weight for item in items]) * (1 - 1e-9)
+        lighter = [own[::-1].cumsum() for own in np.split(self._weights, self._offsets[1:-1])]
+        light = [sums[sums < _LIGHT_SHARE * needed] for sums, needed in zip(lighter, self._needed)]
+        self._heavy_sizes = self._sizes - [len(sums) for sums in light]
+        self._heavy_needed = self._needed - [sums.max(initial=0) for sums in light]
 
     def suffice(self, words: np.ndarray, numbers: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-        """Whether each ``words[low:high]`` holds the needed weight of the numbered item."""
-        enough = np.zeros(len(numbers), bool)
-        for part in arrays.sized_slices(self._sizes[numbers]):
+        """Whether each ``words[low:high]`` holds the needed weight of the numbered item.
+
+        An item's heavy words are sought first. Mostly they show that all the others together would not be enough.
+        """
+        enough = self._held(words, self._heavy_sizes, numbers, lows, highs) >= self._heavy_needed[numbers]
+        left = numbers[enough]
+        enough[enough] = self._held(words, self._sizes, left, lows[enough], highs[enough]) >= self._needed[left]
+        return enough
+
+    def _held(
+        self, words: np.ndarray, heaviest: np.ndarray, numbers: np.ndarray, lows: np.ndarray, highs: np.ndarray
+    ) -> np.ndarray:
+        held = np.zeros(len(numbers))
+        for part in arrays.sized_slices(heaviest[numbers]):
             number, low, high = numbers[part], lows[part], highs[part]
             places = low.min() + np.flatnonzero(words[low.min() : high.max()])
             postings = np.append(np.sort(words[places].astype(np.int64) << 32 | places), np.iinfo(np.int64).max)
-            sizes = self._sizes[number]
+            sizes = heaviest[number]
             entries = arrays.ranges(self._offsets[number], sizes)
             terms = self._terms[entries]
             is_there = postings[np.searchsorted(postings, terms | low.repeat(sizes))] < (terms | high.repeat(sizes))
-            held = arrays.piece_sums(self._weights[entries] * is_there, arrays.offsets_of(sizes))
-            enough[part] = held >= self._needed[number]
-        return enough
+            held[part] = arrays.piece_sums(self._weights[entries] * is_there, arrays.offsets_of(sizes))
+        return held
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:

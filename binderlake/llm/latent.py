@@ -56,12 +56,17 @@ class Passages:
     def times(self, term_vectors: np.ndarray) -> np.ndarray:
         """The sum of the vectors of each passage's words."""
         sums = np.zeros((len(self.segments), term_vectors.shape[1]), np.float32)
+        # A segment begins with its zeros. Segments with equally many are added side by side, and skip them.
+        zeros = (self.segments == 0).sum(axis=1, dtype=np.uint8)
+        order = np.argsort(zeros, kind="stable")
         for low in range(0, len(sums), _CACHED_VECTORS):
-            part = sums[low : low + _CACHED_VECTORS]
+            part, rows = sums[low : low + _CACHED_VECTORS], order[low : low + _CACHED_VECTORS]
             taken = np.empty_like(part)
-            for terms in self.segments[low : low + _CACHED_VECTORS].T.astype(np.intp, order="C"):
+            for terms in self.segments[rows, zeros[rows[0]] :].T.astype(np.intp, order="C"):
                 part += term_vectors.take(terms, axis=0, out=taken, mode="clip")
-        return sums[self.first_segment] + sums[self.first_segment + 1]
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return sums[place[self.first_segment]] + sums[place[self.first_segment + 1]]
 
     def gram_times(self, term_vectors: np.ndarray) -> np.ndarray:
         """For each term, the sum over its occurrences of the passage's row of :meth:`times`."""
@@ -98,6 +103,7 @@ def passages(texts: pa.Array) -> Iterator[Passages]:
         segments.ravel()[arrays.ranges(offsets[:-1] * SEGMENT_WORDS, lengths)] = column_of(terms)
         segments.sort()
         segments[:, 1:] *= segments[:, 1:] != segments[:, :-1]
+        segments.sort()
         owners = arrays.owners_of(offsets)
         firsts = np.flatnonzero(owners[1:] == owners[:-1])
         for low in range(0, len(firsts), _PASSAGES_PER_STEP):
