@@ -33,19 +33,24 @@ def private_name() -> str:
 def by_blocks(
     compute: Callable[[pa.Array], pa.Array], values: Column, result_type: str, block_size: int = BLOCK_BYTES
 ) -> Column:
-    """A column that ``compute`` makes from blocks of whole values, so that its memory does not follow the batch.
+    """A column that ``compute`` makes from blocks of whole values, so that its memory does not follow the batch."""
+
+    def over_batch(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(batch[block]) for block in block_slices(batch, block_size)])
+
+    return by_batches(over_batch, result_type, values)
+
+
+def by_batches(compute: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
+    """A column that ``compute`` makes from Arrow batches of other columns.
 
     A batch is held several times over, by the JVM and by Python. So unless the session has a limit of
     its own, it gets one of 8 MB in place of Spark's 64 MB.
     """
     settings = SparkSession.active().conf
     settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, "8m"))
-
-    def over_batch(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(batch[block]) for block in block_slices(batch, block_size)])
-
     # The mark keeps the optimizer from evaluating the function a second time for a filter on its result.
-    return F.arrow_udf(over_batch, result_type).asNondeterministic()(values)
+    return F.arrow_udf(compute, result_type).asNondeterministic()(*columns)
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

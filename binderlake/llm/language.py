@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +24,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from binderlake.llm.arrays import block_slices, lists, mix, offsets_of, piece_sums
-from binderlake.llm.frames import Store, by_blocks, private_name, records, whole_text, with_fields, working_tables
+from binderlake.llm.frames import (
+    Store,
+    by_batches,
+    by_blocks,
+    private_name,
+    records,
+    whole_text,
+    with_fields,
+    working_tables,
+)
 from binderlake.operators.selection import union_all
 from binderlake.sources.scratch import materialize
 
@@ -37,7 +46,7 @@ _BREAK = ord(" ")
 _TWO_SYMBOLS = (1 << 2 * _SYMBOL_BITS) - 1
 _MIXING_PRIME = 40_507
 
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 20
 
 # To calibrate rejection, each labelled text is judged by models that lack its fold. One more model has all folds.
 _FOLDS = 10
@@ -140,31 +149,31 @@ def identify_language(documents: DataFrame, models: LanguageModels) -> DataFrame
 
 
 def _judged(documents: DataFrame, left_out: Column, models: LanguageModels) -> DataFrame:
-    symbols, text = _symbol_table(), whole_text("text")
+    symbols, text, parts = _symbol_table(), whole_text("text"), len(models.shards)
+    decide = partial(_decide, models.limits)
+    fields = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
-    def measures(number: int) -> Column:
-        shard, parts = models.shards[number], len(models.shards)
+    def from_shard(number: int, finish: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+        shard = models.shards[number]
 
         def measure(texts: pa.Array, folds: pa.Array) -> pa.Array:
-            return _measure(shard, number, parts, symbols, texts, folds)
+            return finish(_measure(shard, number, parts, symbols, texts, folds))
 
-        return F.arrow_udf(measure, "array<double>").asNondeterministic()(text, left_out)
+        return by_batches(measure, result_type, text, left_out)
 
+    if parts == 1:
+        return with_fields(documents, from_shard(0, decide, fields))
     key, total = private_name(), private_name()
-    if len(models.shards) == 1:
-        measured = documents.withColumn(total, measures(0))
-    else:
-        keyed = documents.withColumn(key, F.sha2(text, 256))
-        by_shard = (
-            keyed.select(key, F.lit(number).alias("shard"), measures(number).alias("part"))
-            for number in range(len(models.shards))
-        )
-        sums = (F.sum(F.col("part")[place]) for place in range(len(models.limits) + 1))
-        totals = union_all(by_shard).dropDuplicates([key, "shard"]).groupBy(key).agg(F.array(*sums).alias(total))
-        # The sums are stored, so that Spark is free to split the partition of a much copied text.
-        measured = keyed.join(materialize(totals, "language-bits"), key, "left")
-    fields = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return with_fields(measured, by_blocks(partial(_decide, models.limits), F.col(total), fields)).drop(key, total)
+    keyed = documents.withColumn(key, F.sha2(text, 256))
+    by_shard = (
+        keyed.select(key, F.lit(number).alias("shard"), from_shard(number, pa.array, "array<double>").alias("part"))
+        for number in range(parts)
+    )
+    sums = (F.sum(F.col("part")[place]) for place in range(len(models.limits) + 1))
+    totals = union_all(by_shard).dropDuplicates([key, "shard"]).groupBy(key).agg(F.array(*sums).alias(total))
+    # The sums are stored, so that Spark is free to split the partition of a much copied text.
+    measured = keyed.join(materialize(totals, "language-bits"), key, "left")
+    return with_fields(measured, by_blocks(decide, F.col(total), fields)).drop(key, total)
 
 
 def _symbol_table() -> np.ndarray:
