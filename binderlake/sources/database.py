@@ -11,7 +11,6 @@ import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass
-from itertools import pairwise
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
@@ -25,14 +24,18 @@ from pyspark.sql.types import StructType
 from binderlake.schemas import WAREHOUSE_TABLES, columns_of, schema_of
 from binderlake.session import require_settings, run_together
 from binderlake.sources.ddl import TableDefinitions, quoted
+from binderlake.sources.shares import Bound, deal_evenly, range_conditions
 
 CONNECTION_SETTINGS = ("url", "user", "password")
 
 # The most rows that are sent to a target in one piece.
 BATCH_ROWS = 200_000
 
-# Card ids are hexadecimal, so their first four digits cut a table into ranges of about equal size.
-_ID_PREFIXES = 16**4
+# With this many sampled rows for each, ranges differ in size by about a tenth.
+_SAMPLED_PER_RANGE = 100
+
+# The codes of the numeric types in java.sql.Types, whose literals take no quotes.
+_NUMERIC_TYPES = {-6, -5, 2, 3, 4, 5, 6, 7, 8}
 
 _PART, _ATTEMPT = "sent_part", "sent_attempt"
 
@@ -65,6 +68,8 @@ class Database:
         self._dialect = self._spark_sql.jdbc.JdbcDialects.get(url)
         self._definitions = TableDefinitions(url)
         self._options = {"numPartitions": "16", "fetchsize": "10000", **options, **connection}
+        self._connections = int(self._options["numPartitions"])
+        self._table_ranges: dict[str, list[str]] = {}
 
     @classmethod
     def from_settings(cls, spark: SparkSession, **options: str) -> Database:
@@ -78,35 +83,25 @@ class Database:
             return catalog.getTables(None, connection.getSchema(), name, None).next()
 
     def __getitem__(self, table: str) -> DataFrame:
-        """A table. Warehouse tables have their declared columns, and are read in ranges of ``card_id``."""
-        parts, ranges = min(int(self._options["numPartitions"]), _ID_PREFIXES), None
-        if table in WAREHOUSE_TABLES and parts > 1:
-            bounds = [f"{part * _ID_PREFIXES // parts:04x}" for part in range(1, parts)]
-            ranges = [
-                f"\"card_id\" < '{bounds[0]}' OR \"card_id\" IS NULL",
-                *(f"\"card_id\" >= '{low}' AND \"card_id\" < '{high}'" for low, high in pairwise(bounds)),
-                f"\"card_id\" >= '{bounds[-1]}'",
-            ]
-        rows = self.spark.read.jdbc(self._options["url"], table, predicates=ranges, properties=self._options)
+        """A table. Warehouse tables have their declared columns, and are read in ranges of card and day."""
         if table not in WAREHOUSE_TABLES:
-            return rows
+            return self._read(table)
+        if table not in self._table_ranges:
+            order = [column for column in ("card_id", "date", "price") if column in columns_of(table)]
+            self._table_ranges[table] = self._ranges(table, order)
+        rows = self._read(table, self._table_ranges[table])
         declared = StructType.fromDDL(schema_of(table))
         return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in declared))
 
-    def query(self, sql: str, split_by: str | None = None) -> DataFrame:
+    def query(self, sql: str, split_by: str | Sequence[str] | None = None) -> DataFrame:
         """The result of a query that the database runs itself.
 
-        One task reads it, unless ``split_by`` names an integer or date column of the result. Then each
-        connection runs the query for one range of that column, so it must give the same rows every time.
-        Rows in which the column is null come with the first range.
+        One task reads it, unless ``split_by`` names columns of the result that the database can sort by. Then each
+        connection runs the query for one range of them, so it must give the same rows every time. The ranges hold
+        about equally many rows: a later column parts those that share a value, or a null, in the earlier ones.
         """
-        reader = self.spark.read.format("jdbc").options(**self._options)
-        if split_by:
-            result, column = f"({sql}) query_result", self._dialect.quoteIdentifier(split_by)
-            low, high = self.query(f'SELECT MIN({column}) AS "low", MAX({column}) AS "high" FROM {result}').first()
-            if low is not None:
-                return reader.load(dbtable=result, partitionColumn=split_by, lowerBound=str(low), upperBound=str(high))
-        return reader.load(query=sql)
+        result, order = f"({sql}) query_result", [split_by] if isinstance(split_by, str) else split_by
+        return self._read(result, self._ranges(result, order) if split_by else None)
 
     def count(self, table: str) -> int:
         """How many rows a table has, by the database's own count."""
@@ -133,6 +128,7 @@ class Database:
             self.execute(
                 f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} WHERE {sent.is_accepted}", *also
             )
+        self._table_ranges.pop(table, None)
         return sent.rows
 
     def replace_warehouse(
@@ -168,8 +164,21 @@ class Database:
                 *(definitions.rename(fresh[name], name) for name in rows),
                 *(key for name in checked for key in definitions.foreign_key(name)),
             )
+        self._table_ranges.clear()
         return {name: sent[name].rows for name in rows}
 
+    def _read(self, table: str, ranges: list[str] | None = None) -> DataFrame:
+        return self.spark.read.jdbc(self._options["url"], table, predicates=ranges, properties=self._options)
+
+    def _ranges(self, table: str, order: Sequence[str]) -> list[str]:
+        """A condition for each connection, from a sample whose size depends only on their number."""
+        columns, sample = [self._dialect.quoteIdentifier(column) for column in order], []
+        if self._connections > 1 and (rows := self.count(table)):
+            share, listed = _SAMPLED_PER_RANGE * self._connections / rows, ", ".join(columns)
+            ascending = ", ".join(f"{column} NULLS LAST" for column in columns)
+            sample = self._literals(f"SELECT {listed} FROM {table} WHERE RANDOM() < {share:E} ORDER BY {ascending}")
+        return range_conditions(columns, sample, self._connections)
+
     @contextmanager
     def _new_table(self, columns: str) -> Iterator[str]:
         """A table with these columns and the marks. It is dropped after the block unless it was renamed."""
@@ -193,9 +202,7 @@ class Database:
         def attempt(parts: pa.Array) -> pa.Array:
             return pa.repeat(TaskContext.get().taskAttemptId(), len(parts))
 
-        # Dealing by a hash of the whole row gives a repeated task the same rows, whatever order they come in.
-        dealt = rows.repartition(int(self._options["numPartitions"]), *rows.columns)
-        marked = dealt.withColumn(_PART, F.spark_partition_id())
+        marked = deal_evenly(rows, self._connections).withColumn(_PART, F.spark_partition_id())
         marked = marked.withColumn(_ATTEMPT, F.arrow_udf(attempt, "bigint").asNondeterministic()(_PART))
         options = self._options | {"dbtable": table, "batchsize": batch_rows, "isolationLevel": "READ_COMMITTED"}
         marked.write.format("jdbc").options(**options).mode("append").save()
@@ -210,11 +217,20 @@ class Database:
 
     def _numbers(self, sql: str) -> list[list[int]]:
         """The few rows of whole numbers that a query gives."""
+        return [list(map(int, row)) for row in self._literals(sql)]
+
+    def _literals(self, sql: str) -> list[Bound]:
+        """The few rows that a query gives, each value as the database spells it, whatever the session's time zone."""
+
+        def literal(text: str | None, kind: int) -> str | None:
+            return text if text is None or kind in _NUMERIC_TYPES else self._dialect.compileValue(text)
+
         with self._transaction() as connection:
             result, rows = connection.createStatement().executeQuery(sql), []
-            places = range(1, result.getMetaData().getColumnCount() + 1)
+            columns = result.getMetaData()
+            kinds = {place: columns.getColumnType(place) for place in range(1, columns.getColumnCount() + 1)}
             while result.next():
-                rows.append([result.getLong(place) for place in places])
+                rows.append(tuple(literal(result.getString(place), kind) for place, kind in kinds.items()))
             return rows
 
     @contextmanager

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from os import PathLike
 from typing import Protocol
@@ -62,12 +62,16 @@ def replacing(tables: Tables, **stand_ins: DataFrame) -> Tables:
 
 
 def read_table(
-    spark: SparkSession, source: Source, table: str | None = None, query: str | None = None, split_by: str | None = None
+    spark: SparkSession,
+    source: Source,
+    table: str | None = None,
+    query: str | None = None,
+    split_by: str | Sequence[str] | None = None,
 ) -> DataFrame:
     """One table by name, or the result of a SQL query over the warehouse tables.
 
-    A database runs a query itself. To read a large result from there in parallel, name an integer or date column of
-    it to ``split_by``. Other sources need none.
+    A database runs a query itself. To read a large result from there in parallel, name one or more of its columns
+    to ``split_by``. Other sources need none.
     """
     if (table is None) == (query is None):
         raise ValueError("Give either a table or a query.")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from threading import Lock
 from uuid import uuid4
 
 import pytest
@@ -14,6 +15,7 @@ from binderlake.plans.warehouse.append import append_in_batches, append_price_ba
 from binderlake.plans.warehouse.database import IncompleteCopy, copy_database, load_database
 from binderlake.schemas import WAREHOUSE_TABLES
 from binderlake.sources.database import Database
+from binderlake.sources.shares import deal_evenly
 from binderlake.sources.store import TableStore
 from binderlake.sources.tables import append_table, open_tables, read_table
 from tests.support import (
@@ -101,12 +103,17 @@ def test_batches_are_appended_once_across_a_stop(spark, database, small_dir):
 @pytest.fixture
 def repeated_tasks(monkeypatch):
     """Have the tasks that send rows run again after their commit, all of them once and some twice."""
-    send = Database._send
+    send, one_table_at_a_time = Database._send, Lock()
+
+    def some_partitions(rows, parts):
+        return deal_evenly(rows, parts).filter(F.spark_partition_id() < 5)
 
     def send_again(database, rows, table, batch_rows):
-        in_some_partitions = F.pmod(F.hash(*rows.columns), F.lit(16)) < 5
-        for repeated in (rows, rows.repartition(3), rows.filter(in_some_partitions)):
-            send(database, repeated, table, batch_rows)
+        with one_table_at_a_time, monkeypatch.context() as patch:
+            send(database, rows, table, batch_rows)
+            send(database, rows.repartition(3), table, batch_rows)
+            patch.setattr("binderlake.sources.database.deal_evenly", some_partitions)
+            send(database, rows, table, batch_rows)
 
     monkeypatch.setattr(Database, "_send", send_again)
 
