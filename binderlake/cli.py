@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from binderlake.plans.dashboard.publish import run_day, write_dashboard
-from binderlake.plans.dumps.records import split_dump
+from binderlake.plans.dumps.records import COMPRESSIONS, split_dump
 from binderlake.plans.warehouse import maintenance
 from binderlake.plans.warehouse.append import append_in_batches
 from binderlake.plans.warehouse.database import copy_database
@@ -25,6 +25,7 @@ from binderlake.session import build_session, require_settings
 from binderlake.sources.database import BATCH_ROWS, Database
 from binderlake.sources.dumps import read_documents, read_dumps, stream_documents
 from binderlake.sources.metastore import CatalogTables
+from binderlake.sources.records import stream_records
 from binderlake.sources.store import TableStore
 from binderlake.sources.tables import Source, Tables, open_tables
 from binderlake.streaming import daily, dumps, ingest, prices, repricing
@@ -62,10 +63,13 @@ _ARGUMENTS = {
     "--target": {"required": True, "help": "where to store the result"},
     "--run-id": {"help": "a name for this run, under which it resumes after a stop"},
     "--strict": {"action": "store_true", "help": "fail on any violation instead of quarantining rows"},
+    "--min-share": {"type": float, "default": 0.0, "help": "fail if a table would shrink below this share, like 0.9"},
+    "--compression": {"choices": COMPRESSIONS, "default": "none"},
+    "--records": {"action": "store_true", "help": "the inbox gets folders from 'split' instead of JSON files"},
     "--keyword-terms": {"help": "a Parquet table of terms to use instead of the built-in ones"},
     "--days": {"type": int, "default": maintenance.WINDOW_DAYS, "help": "how many days stay live"},
     "--table": {"default": "card_price", "choices": WAREHOUSE_TABLES},
-    "--work-dir": {"required": True, "help": "a shared folder for this job; pass it again to resume"},
+    "--work-dir": {"help": "a shared folder for an append, or for the refresh of a database; pass it again to resume"},
     "--batch-rows": {"type": int, "default": BATCH_ROWS},
     "--namespace": {"required": True, "help": "a namespace of Spark's catalog without these tables"},
     "--buckets": {"type": int, "required": True, "help": "enough for a bucket of prices to suit one task"},
@@ -102,9 +106,10 @@ def _parser() -> ArgumentParser:
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
-    command("daily", _daily, "--catalog", "--prices", "--warehouse", "--target", "--run-id", "--keyword-terms")
-    command("refresh", _refresh, "--catalog", "--prices", "--warehouse", "--run-id", "--strict")
-    command("split", _split, "--dump", "--target", "--skip-unreadable")
+    loading = ("--catalog", "--prices", "--warehouse", "--run-id", "--strict", "--min-share", "--work-dir")
+    command("daily", _daily, *loading, "--target", "--keyword-terms")
+    command("refresh", _refresh, *loading)
+    command("split", _split, "--dump", "--target", "--skip-unreadable", "--compression")
     command("merge", _merge, "--catalog", "--prices", "--warehouse", "--feed")
     command("repair", _repair, "--warehouse")
     command("roll", _roll, "--prices", "--warehouse", "--days")
@@ -113,7 +118,7 @@ def _parser() -> ArgumentParser:
     command("import", _import, "--target")
     command("bucket", _bucket, "--source", "--namespace", "--buckets")
     command("append", _append, "--source", "--target", "--work-dir", "--table", "--batch-rows")
-    command("stream", _stream, "job", "--inbox", "--target", "--every", "--cards")
+    command("stream", _stream, "job", "--inbox", "--target", "--every", "--cards", "--records")
     command("query", _query, "plan", "--source", "--set", "--output")
     command("plans", _plans)
     command("unused", _unused, "--target")
@@ -124,19 +129,20 @@ def _daily(options: Namespace) -> None:
     """Refresh the warehouse, then publish the dashboard's data."""
     spark = _session()
     places = (options.catalog, options.prices, _warehouse(spark, options), options.target)
-    run_day(spark, *places, keyword_terms=_keyword_terms(spark, options), run_id=options.run_id)
+    run_day(spark, *places, keyword_terms=_keyword_terms(spark, options), **_refresh_settings(options))
 
 
 def _refresh(options: Namespace) -> None:
     """Rebuild the four warehouse tables from the dumps."""
     spark = _session()
     places = (options.catalog, options.prices, _warehouse(spark, options))
-    Refresh(spark, *places, run_id=options.run_id, strict=options.strict).run()
+    Refresh(spark, *places, **_refresh_settings(options)).run()
 
 
 def _split(options: Namespace) -> None:
     """Cut a dump into a new folder of JSON Lines, which later jobs read in its place."""
-    split_dump(_session(), options.dump, options.target, skip_unreadable=options.skip_unreadable)
+    settings = {"skip_unreadable": options.skip_unreadable, "compression": options.compression}
+    split_dump(_session(), options.dump, options.target, **settings)
 
 
 def _merge(options: Namespace) -> None:
@@ -188,6 +194,7 @@ def _bucket(options: Namespace) -> None:
 
 def _append(options: Namespace) -> None:
     """Append a table to a folder or to 'database' in bounded batches."""
+    require_settings(work_dir=options.work_dir)
     spark = _session()
     target = Database.from_settings(spark) if options.target == DATABASE else TableStore(spark, options.target)
     rows = _tables(spark, options.source)[options.table]
@@ -204,7 +211,7 @@ def _stream(options: Namespace) -> None:
         static_tables["card_mana"] = _tables(spark, options.cards)["card_mana"]
     limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
     if table in DUMP_TABLES:
-        rows = stream_documents(spark, options.inbox, **limit)
+        rows = (stream_records if options.records else stream_documents)(spark, options.inbox, **limit)
     else:
         rows = stream_table(spark, options.inbox, table, **limit)
     job(rows, options.target, options.every, **static_tables).awaitTermination()
@@ -252,6 +259,10 @@ def _warehouse(spark: SparkSession, options: Namespace) -> str | Database:
     return Database.from_settings(spark) if options.warehouse == DATABASE else options.warehouse
 
 
+def _refresh_settings(options: Namespace) -> dict[str, object]:
+    return {name: getattr(options, name) for name in ("run_id", "strict", "min_share", "work_dir")}
+
+
 def _existing_warehouse(spark: SparkSession, options: Namespace) -> TableStore:
     store = TableStore(spark, options.warehouse)
     if not all(table in store for table in WAREHOUSE_TABLES):

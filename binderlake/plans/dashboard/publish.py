@@ -43,11 +43,14 @@ def run_day(
     output: str,
     *,
     keyword_terms: DataFrame | None = None,
-    run_id: str | None = None,
+    **refresh_settings: object,
 ) -> TableStore:
-    """The one call for a daily scheduler: refresh the warehouse and, if that succeeds, the dashboard."""
+    """The one call for a daily scheduler: refresh the warehouse and, if that succeeds, the dashboard.
+
+    ``refresh_settings``, such as ``run_id`` and ``min_share``, go to :class:`Refresh`.
+    """
     require_settings(catalog=catalog, prices=prices, warehouse=warehouse, output=output)
-    Refresh(spark, catalog, prices, warehouse, run_id=run_id).run()
+    Refresh(spark, catalog, prices, warehouse, **refresh_settings).run()
     return write_dashboard(spark, warehouse, output, keyword_terms)
 
 

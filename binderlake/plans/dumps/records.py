@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 import posixpath
 from dataclasses import asdict, dataclass
@@ -19,10 +18,13 @@ from binderlake.plans.warehouse.maintenance import dump_day
 from binderlake.session import require_settings
 from binderlake.sources.dumps import read_documents
 from binderlake.sources.folders import Folder
-from binderlake.sources.records import RECORDS_MARK, as_records, record_payload
+from binderlake.sources.records import RECORDS_MARK, as_records, mark_records, record_payload
 
 logger = logging.getLogger(__name__)
 
+# Spark cannot cut a gzip file, but each holds only what one task has read.
+COMPRESSIONS = ("none", "gzip", "bzip2")
+
 _STATES = (OK, MISSING, MALFORMED, NO_DATA)
 
 
@@ -38,7 +40,9 @@ class SplitReport:
     records: int
 
 
-def split_dump(spark: SparkSession, dump: str, output: str, *, skip_unreadable: bool = False) -> SplitReport:
+def split_dump(
+    spark: SparkSession, dump: str, output: str, *, skip_unreadable: bool = False, compression: str = "none"
+) -> SplitReport:
     """Write a dump, usually one JSON file of any size, as records to the new folder ``output``.
 
     The folder appears whole or not at all. A document that cannot be read, wherever its damage lies, raises
@@ -57,11 +61,11 @@ def split_dump(spark: SparkSession, dump: str, output: str, *, skip_unreadable:
     readable = _with_status(documents).observe(states, *counts).filter(F.col("status") == OK)
     records = as_records(readable, dump_day(documents)).observe(lines, F.count("*").alias("records"))
     with parent.temporary("_draft") as draft:
-        records.write.text(f"{draft}/{name}")
+        records.write.text(f"{draft}/{name}", compression)
         report = SplitReport({state: count for state, count in states.get.items() if count}, lines.get["records"])
         if set(report.documents) - {OK} and not skip_unreadable:
             raise UnreadableDump(f"Nothing was stored, since the documents of {dump} are {report.documents}.")
-        Folder(spark, f"{draft}/{name}").add_text(RECORDS_MARK, json.dumps(asdict(report)))
+        mark_records(Folder(spark, f"{draft}/{name}"), **asdict(report))
         Folder(spark, draft).move(name, parent)
     logger.info("Split %s into %s: %s", dump, output, report)
     return report

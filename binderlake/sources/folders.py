@@ -66,6 +66,10 @@ class Folder:
         entries = self._matches(pattern)
         return entries[-1].getPath().getName() if entries else None
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._locate()).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
         self._files.mkdirs(self._locate())

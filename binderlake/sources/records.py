@@ -20,14 +20,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from binderlake.sources.folders import Folder
 from binderlake.sources.splitting import DEPTH_STEPS, entries_before, punctuation
 
-# The file by which a folder of records is recognized.
+# The file by which a folder of records is recognized. It says how many bytes they have.
 RECORDS_MARK = "_RECORDS"
 
 _KEY = r'"(?:[^"\\]++|\\.)*+"'
 
 
+class IncompleteRecords(OSError):
+    """A folder of records has lost a file, or the end of one, since it was written."""
+
+
 def as_records(documents: DataFrame, day: date | None = None) -> DataFrame:
     """The lines, as ``value``, for readable documents or their pieces. Each states ``day`` as that of its dump."""
     meta = json.dumps({"date": day and day.isoformat()}, separators=",:").encode()
@@ -52,10 +57,31 @@ def from_records(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"file_id": head[1].cast("long"), "body": F.col("value"), "split": place}).drop("value")
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records in a folder, with the columns of any other dump."""
-    lines = spark.read.text(folder, lineSep="\n").withColumn("received_at", F.col("_metadata.file_modification_time"))
-    return from_records(lines).select("file_id", "received_at", "body", "split")
+def mark_records(folder: Folder, **notes: object) -> None:
+    """Declare that a folder holds all its records."""
+    folder.add_text(RECORDS_MARK, json.dumps({"bytes": folder.size(), **notes}))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records in a folder, with the columns of any other dump.
+
+    Each line can be read without the others, so a copy that broke off would pass for a smaller dump. It raises
+    :class:`IncompleteRecords` instead, which takes a listing but no scan.
+    """
+    folder = Folder(spark, path)
+    mark = folder.read_text(RECORDS_MARK)
+    if (lost := json.loads(mark).get("bytes", 0) + len(mark) - folder.size()) > 0:
+        raise IncompleteRecords(f"{path} lacks {lost} bytes of the records that were written.")
+    return _as_documents(spark.read.text(path, lineSep="\n"))
+
+
+def stream_records(spark: SparkSession, inbox: str, **options: object) -> DataFrame:
+    """The records of all folders that arrive below ``inbox``, as a stream. Each folder must appear whole.
+
+    A record knows its place, so one large document may be spread over many batches in any order. Number the
+    documents before they are split, like ``prices_17.json``, for that number tells which of them is the later.
+    """
+    return _as_documents(spark.readStream.options(recursiveFileLookup=True, **options).text(str(inbox), lineSep="\n"))
 
 
 def record_payload() -> Column:
@@ -63,6 +89,11 @@ def record_payload() -> Column:
     return F.nullif(F.regexp_extract("body", rf'(?s)"data":\{{{_KEY}\s*+:\s*+(.*)\}}\}}', 1), F.lit("null"))
 
 
+def _as_documents(lines: DataFrame) -> DataFrame:
+    dated = lines.withColumn("received_at", F.col("_metadata.file_modification_time"))
+    return from_records(dated).select("file_id", "received_at", "body", "split")
+
+
 def _entries(document: bytes) -> list[bytes]:
     members = _members(document.translate(bytes.maketrans(b"\r\n", b"  ")))
     data = [text for text in members if json.loads(re.match(_KEY.encode(), text)[0].decode("latin-1")) == "data"]

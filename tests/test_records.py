@@ -20,6 +20,7 @@ from binderlake.plans.warehouse.maintenance import dump_day
 from binderlake.plans.warehouse.refresh import refresh_warehouse
 from binderlake.schemas import DUMP_TABLES
 from binderlake.sources.dumps import PIECE_SETTING, read_documents, stream_documents
+from binderlake.sources.records import IncompleteRecords, stream_records
 from binderlake.sources.store import TableStore
 from binderlake.streaming import dumps
 from tests.damaged_files import tangled_document
@@ -123,3 +124,37 @@ def test_a_stream_reads_large_files_in_pieces(spark, damaged_dumps, tmp_path):
             job(stream_documents(session, tmp_path / dump), str(tmp_path / f"{dump}-target")).awaitTermination()
     for dump, (_, table), expected in zip(DUMP_TABLES, jobs, batch_results(spark, tmp_path)):
         assert_same_rows(table.read(TableStore(spark, tmp_path / f"{dump}-target")), expected)
+
+
+@pytest.mark.parametrize("compression", ["gzip", "bzip2"])
+def test_compressed_records_stand_for_their_dump(spark, small_dir, tmp_path, compression):
+    archive, records = f"{small_dir}/price_files.parquet", tmp_path / "price_files"
+    main(f"split --dump {archive} --target {records} --skip-unreadable --compression {compression}".split())
+    assert {part.suffix for part in records.glob("part-*")} <= {".gz", ".bz2"}
+    assert_same_rows(prices.read_prices(spark, str(tmp_path)), stated_result(small_dir, "read_prices"))
+
+
+def test_a_copy_of_records_that_broke_off_is_refused(spark, damaged_dumps, tmp_path):
+    report = split_dump(spark, damaged_dumps / "price_files/1.json", tmp_path / "records")
+    copy = shutil.copytree(tmp_path / "records", tmp_path / "copy", ignore=shutil.ignore_patterns(".*"))
+    assert read_documents(spark, copy).count() == report.records
+    part = max(copy.glob("part-*"), key=lambda file: file.stat().st_size)
+    part.write_bytes(part.read_bytes()[:-7])
+    with pytest.raises(IncompleteRecords, match="lacks 7 bytes"):
+        read_documents(spark, copy)
+
+
+def test_streams_of_records_equal_the_batch_results(spark, splitting_session, damaged_dumps, tmp_path):
+    for dump in DUMP_TABLES:
+        (tmp_path / dump).mkdir()
+    for file_id in (20, 1):
+        for dump in DUMP_TABLES:
+            published = shutil.copy(damaged_dumps / dump / f"{file_id}.json", tmp_path / dump)
+            split_dump(splitting_session, published, tmp_path / "inbox" / dump / str(file_id), skip_unreadable=True)
+        arrivals = stream_records(spark, tmp_path / "inbox/catalog_files", maxFilesPerTrigger=3)
+        dumps.keep_first_printings(arrivals, str(tmp_path / "names")).awaitTermination()
+        main(f"stream current_prices --records --inbox {tmp_path}/inbox/price_files --target {tmp_path}/prices".split())
+    names, priced = batch_results(spark, tmp_path)
+    assert len(names) and len(priced)
+    assert_same_rows(dumps.FIRST_PRINTINGS.read(TableStore(spark, tmp_path / "names")), names)
+    assert_same_rows(dumps.CURRENT_PRICES.read(TableStore(spark, tmp_path / "prices")), priced)

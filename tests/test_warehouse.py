@@ -13,9 +13,10 @@ from binderlake.operators.constraints import ConstraintViolation, check_constrai
 from binderlake.plans.dashboard.publish import run_day
 from binderlake.plans.warehouse import maintenance
 from binderlake.plans.warehouse.append import Progress, append_in_batches, append_price_batches
-from binderlake.plans.warehouse.refresh import Refresh, adopt_tables
+from binderlake.plans.warehouse.refresh import Refresh, ShrunkenLoad, adopt_tables
 from binderlake.plans.warehouse.staging import stage_load
 from binderlake.schemas import CARD_TABLES, TABLES, WAREHOUSE_TABLES
+from binderlake.sources.database import Database, embedded_database
 from binderlake.sources.dumps import read_documents
 from binderlake.sources.store import TableStore
 from tests.support import MONDAY, assert_same_rows, frames, normal_prices, price_row, rows_of
@@ -91,6 +92,38 @@ def test_refresh_replaces_the_tables_and_quarantines_the_rest(spark, dumps, old_
     assert report.rows_written == dict.fromkeys(CARD_TABLES, 2) | {"card_price": 1} | quarantined
 
 
+def test_a_cut_off_dump_does_not_empty_the_warehouse_and_its_retry_reads_anew(spark, dumps, tmp_path):
+    prices, target = tmp_path / "prices.json", str(tmp_path / "warehouse")
+    whole = Path(dumps[1]).read_text()
+
+    def refresh(text: str, run_id: str) -> dict[str, int]:
+        prices.write_text(text)
+        return Refresh(spark, dumps[0], str(prices), target, run_id=run_id, min_share=1.0).run().rows_written
+
+    written, before = refresh(whole, "monday"), contents(spark, target)
+    with pytest.raises(ShrunkenLoad, match="card from 2 to 0 rows"):
+        refresh(whole[:-9], "tuesday")
+    assert contents(spark, target) == before
+    assert refresh(whole, "tuesday") == written
+
+
+def test_a_database_refresh_resumes_without_parsing_again(spark, dumps, load, tmp_path, monkeypatch):
+    settings = {"run_id": "monday", "work_dir": str(tmp_path / "work")}
+    with embedded_database(spark) as database:
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(Database, "_seal", stop)
+            Refresh(spark, *dumps, database, **settings).run()
+        assert "card" not in database
+
+        with monkeypatch.context() as patch:
+            patch.setattr(TableStore, "write", stop)
+            assert Refresh(spark, *dumps, database, **settings).run().shared_ids == 4
+        with pytest.raises(ShrunkenLoad, match="card_price from 1 to 0 rows"):
+            Refresh(spark, dumps[0], dumps[0], database, min_share=0.5).run()
+        for name, rows in load.accepted().items():
+            assert_same_rows(database[name], rows)
+
+
 def test_a_stopped_refresh_is_invisible_and_resumes(spark, dumps, load, old_warehouse, monkeypatch):
     before, write, written = contents(spark, old_warehouse), TableStore.write, []
 
