@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binderlake.functions.core import constant
 from binderlake.llm.frames import Store
 
 # A cascade is part of the query plan. This many bits, 64 MB, hold some twenty million listed keys.
@@ -22,6 +21,11 @@ MAX_BITS = 1 << 29
 # Each probe halves the mistakes of a level. More probes cost bits, but save levels and thereby jobs.
 _MIN_PROBES = 4
 
+# The size of the bitmaps that Spark aggregates.
+_PAGE_BYTES = 4_096
+# Spark only makes a number of a byte cheaply if that is an ASCII character, so the top bit is left unused.
+_BITS_PER_BYTE = 7
+
 
 class CascadeTooLargeError(ValueError):
     """A list has too many keys for a cascade of the allowed size."""
@@ -33,15 +37,15 @@ class BloomFilter:
 
     seed: int
     probes: int
-    words: list[int]
+    bitmap: bytes
 
     def passes(self, key: Column) -> Column:
         """True for every key that was put in, and for about one in ``2 ** probes`` of the others."""
-        words = constant(self.words, "array<bigint>")
 
         def is_set(probe: Column) -> Column:
-            bit = _bit_number(key, self.seed, probe, len(self.words))
-            return F.getbit(F.get(words, F.shiftright(bit, 6).cast("int")), (bit % 64).cast("int")) == 1
+            bit = _bit_number(key, self.seed, probe, len(self.bitmap))
+            byte = F.substring(F.lit(self.bitmap), F.shiftright(bit, 3).cast("int") + 1, 1)
+            return F.getbit(F.ascii(byte.cast("string")), (bit % 8).cast("int")) == 1
 
         return F.forall(F.sequence(F.lit(1), F.lit(self.probes)), is_set)
 
@@ -73,10 +77,10 @@ def build_cascade(listed: DataFrame, universe: DataFrame, store: Store, max_bits
     levels: list[BloomFilter] = []
     while size := inside.count():
         probes = max(_MIN_PROBES, round(math.log2(max(outside_size, 1) / size)))
-        words = math.ceil(size * probes / math.log(2) / 64)
-        if 64 * (words + sum(len(level.words) for level in levels)) > max_bits:
+        length = max(math.ceil(size * probes / math.log(2) / _BITS_PER_BYTE), 8)
+        if 8 * (length + sum(len(level.bitmap) for level in levels)) > max_bits:
             raise CascadeTooLargeError(f"The cascade needs more than {max_bits} bits.")
-        levels.append(_fill(inside, len(levels), probes, words))
+        levels.append(_fill(inside, len(levels), probes, length))
         mistakes = outside.filter(levels[-1].passes(F.col("key")))
         if len(levels) == 1:
             mistakes = mistakes.distinct().join(inside, "key", "left_anti")
@@ -84,18 +88,16 @@ def build_cascade(listed: DataFrame, universe: DataFrame, store: Store, max_bits
     return Cascade(levels)
 
 
-def _bit_number(key: Column, seed: int, probe: Column, words: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), probe, key), F.lit(64 * words))
+def _bit_number(key: Column, seed: int, probe: Column, length: int) -> Column:
+    among_used = F.pmod(F.xxhash64(F.lit(seed), probe, key), F.lit(_BITS_PER_BYTE * length))
+    return F.call_function("div", among_used * 8, F.lit(_BITS_PER_BYTE))
 
 
-def _fill(keys: DataFrame, seed: int, probes: int, words: int) -> BloomFilter:
-    bit = _bit_number(F.col("key"), seed, F.col("probe"), words)
-    filled = (
-        keys.withColumn("probe", F.explode(F.sequence(F.lit(1), F.lit(probes))))
-        .groupBy(F.shiftright(bit, 6))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))))
-    )
-    content = [0] * words
-    for place, word in filled.collect():
-        content[place] = word
-    return BloomFilter(seed, probes, content)
+def _fill(keys: DataFrame, seed: int, probes: int, length: int) -> BloomFilter:
+    """A level of ``length`` bytes. Tasks set its bits page by page, and it stays binary all the way into the plan."""
+    probed = keys.withColumn("probe", F.explode(F.sequence(F.lit(1), F.lit(probes))))
+    bits = probed.select((_bit_number(F.col("key"), seed, F.col("probe"), length) + 1).alias("bit"))
+    pages = bits.groupBy(F.bitmap_bucket_number("bit") - 1).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")))
+    filled = dict(pages.collect())
+    bitmap = b"".join(filled.get(page, bytes(_PAGE_BYTES)) for page in range(math.ceil(length / _PAGE_BYTES)))
+    return BloomFilter(seed, probes, bitmap[:length])

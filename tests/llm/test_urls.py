@@ -65,3 +65,13 @@ def test_a_cascade_is_exact_where_one_filter_is_not(spark):
             build_cascade(universe, universe, store, max_bits=1_000)
     assert len(cascade.levels) > 2
     assert universe.filter(cascade.contains(F.col("key")) != is_listed).isEmpty()
+
+
+def test_a_level_of_many_pages_is_half_full_and_holds_every_key(spark):
+    universe = spark.range(200_000, numPartitions=4).select("id", F.col("id").cast("string").alias("key"))
+    is_listed = F.col("id") % 7 == 0
+    with working_tables(spark) as store:
+        cascade = build_cascade(universe.filter(is_listed), universe, store)
+    bitmap = cascade.levels[0].bitmap
+    assert len(bitmap) > 20_000 and int.from_bytes(bitmap).bit_count() / len(bitmap) == pytest.approx(3.5, abs=0.1)
+    assert universe.filter(cascade.contains(F.col("key")) != is_listed).isEmpty()
