@@ -25,20 +25,28 @@ TABLE_BYTES = 32 << 20
 
 # The first buckets are sized for texts of this length. Longer ones take further rounds.
 _EXPECTED_TEXT_BYTES = 16 << 10
+# A task works through buckets of about this size in all, so their number follows the texts that are left.
+_TASK_BYTES = 512 << 20
+_BYTES_BESIDE_TEXT = 28
 _HASH_BITS = 64
 _BITS_PER_ROUND = 4
 
 _RECORD = "text_hash bigint, text binary, keep_id bigint, group_size bigint"
 
 
-def group_exact_duplicates(documents: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
+def group_exact_duplicates(
+    documents: DataFrame, table_bytes: int = TABLE_BYTES, *, content: Column | str = "text"
+) -> DataFrame:
     """Add ``keep_id``, the largest ``doc_id`` with the same text; ``group_size``; and ``kept``, if it is the row's own.
 
     Texts are equal if all their bytes are, however long; a null text is the empty one. A task holds about
     ``table_bytes`` of texts at a time, which changes no result. A null id is the smallest. Repeated rows each
     count, and are kept or dropped together. No rows give no rows.
+
+    ``content`` is the text to compare: another column such as ``html``, or a normal form such as ``F.lower("text")``.
+    The rows keep their own texts either way.
     """
-    text = F.coalesce("text", F.lit("")).cast("binary")
+    text = F.coalesce(content, F.lit("")).cast("binary")
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         text.alias("text"),
@@ -70,6 +78,12 @@ def group_exact_duplicates(documents: DataFrame, table_bytes: int = TABLE_BYTES)
     )
 
 
+def drop_exact_duplicates(documents: DataFrame, *, content: Column | str = "text") -> DataFrame:
+    """The rows that :func:`group_exact_duplicates` keeps, with just their own columns, whatever those are called."""
+    packed = documents.select("doc_id", F.coalesce(content, F.lit("")).alias("text"), F.struct("*").alias("own"))
+    return group_exact_duplicates(packed).filter("kept").select("own.*")
+
+
 def _text_hash(text: Column) -> Column:
     return F.xxhash64(text)
 
@@ -82,18 +96,20 @@ def _repeated_texts(records: DataFrame, total: int, table_bytes: int, spill: Sto
             yield table
 
     def settle(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, is_whole in _filled_tables(bucket, table_bytes):
+        for table, is_whole in _filled_tables((batch.drop_columns("bucket") for batch in bucket), table_bytes):
             left = _repeated_only(table) if is_whole else table
             yield left.append_column("settled", pa.repeat(is_whole, len(left)))
 
-    buckets = bucket_count(records.sparkSession, total * _EXPECTED_TEXT_BYTES, table_bytes)
-    pending, bits, settled = records.mapInArrow(merge_copies, _RECORD), (buckets - 1).bit_length(), []
+    spark, size = records.sparkSession, total * _EXPECTED_TEXT_BYTES
+    bits = (bucket_count(spark, size, table_bytes) - 1).bit_length()
+    overflow = F.sum(F.when(~F.col("settled"), F.length("text").cast("long") + _BYTES_BESIDE_TEXT))
+    pending, settled = records.mapInArrow(merge_copies, _RECORD), []
     while True:
-        bucket = F.shiftrightunsigned("text_hash", max(_HASH_BITS - bits, 0))
-        outcome = pending.groupBy(bucket).applyInArrow(settle, f"{_RECORD}, settled boolean")
-        spilled, overflow = measured(spill, outcome, F.count_if(~F.col("settled")))
+        bucketed = pending.withColumn("bucket", F.shiftrightunsigned("text_hash", max(_HASH_BITS - bits, 0)))
+        buckets = bucketed.repartition(bucket_count(spark, size, _TASK_BYTES), "bucket").groupBy("bucket")
+        spilled, size = measured(spill, buckets.applyInArrow(settle, f"{_RECORD}, settled boolean"), overflow)
         settled.append(spilled.filter("settled"))
-        if not overflow:
+        if not size:
             return union_all(settled)
         pending, bits = spilled.filter(~F.col("settled")).drop("settled"), bits + _BITS_PER_ROUND
 

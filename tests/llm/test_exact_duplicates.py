@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from binderlake.llm import exact_duplicates
-from binderlake.llm.exact_duplicates import TABLE_BYTES, group_exact_duplicates
+from binderlake.llm.exact_duplicates import TABLE_BYTES, drop_exact_duplicates, group_exact_duplicates
 from tests.llm.corpora import documents, odd_rows, prose, results
 from tests.support import sort_rows
 
@@ -70,3 +70,13 @@ def test_a_task_sends_one_record_for_any_number_of_copies():
 
 def test_no_documents_give_no_rows(spark):
     assert grouped(spark, []) == []
+
+
+def test_dropping_by_a_normal_form_keeps_the_rows_as_they_were(spark, corpus):
+    frame = documents(spark, corpus).withColumns({name: F.lit("mine") for name in ("kept", "own", "bucket")})
+    left = results(drop_exact_duplicates(frame, content=F.trim(F.lower("text"))))
+    normal = [(doc_id, (text or "").lower().strip(" ")) for doc_id, text in corpus]
+    stays = {(doc_id, text) for doc_id, text, *_, kept in groups_by_dictionary(normal) if kept}
+    expected = sort_rows(row for row, key in zip(corpus, normal) if key in stays)
+    assert sort_rows((row["doc_id"], row["text"]) for row in left) == expected
+    assert list(left[0]) == frame.columns and {(row["kept"], row["own"]) for row in left} == {("mine", "mine")}
