@@ -31,6 +31,8 @@ _KEYS_AT_A_TIME = 1 << 21
 # One shuffle parts keys by at most so many bits. More partitions take further shuffles, and parcels keep their size.
 _FAN_OUT_BITS = 10
 _BITS_IN_PARTITION = 32
+# A task merges this many partitions in turn, so their number follows the mass and not the session's settings.
+_PARTITIONS_PER_TASK = 4
 
 _PARCEL = "part bigint, mass bigint, counters binary"
 
@@ -95,7 +97,9 @@ def surviving_keys(
     parcels = rows.mapInArrow(summarize, _PARCEL).withColumn("sender", F.spark_partition_id())
     for bits in range(open_bits, 0, -_FAN_OUT_BITS):
         parcels = _relayed(parcels, bits)
-    weighed = parcels.withColumn("total_mass", F.sum("mass").over(Window.partitionBy("part")))
+    tasks = bucket_count(rows.sparkSession, 2**space.partition_bits, _PARTITIONS_PER_TASK)
+    dealt = parcels.withColumn("part", F.col("part").cast("int")).repartitionById(tasks, "part")
+    weighed = dealt.withColumn("total_mass", F.sum("mass").over(Window.partitionBy("part")))
     return weighed.groupBy("part").applyInArrow(survive, "key bigint")
 
 

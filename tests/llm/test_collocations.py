@@ -107,3 +107,9 @@ def test_every_frequent_key_survives_and_no_rare_one(spark, monkeypatch):
     counts, found = Counter(space.keys(mix(items.view(np.uint64))).tolist()), {key for (key,) in rows_of(survivors)}
     assert {key for key, count in counts.items() if count >= 40} <= found
     assert min(counts[key] for key in found) >= 20
+
+
+def test_more_partitions_get_more_tasks_in_the_same_single_shuffle(spark, capsys):
+    survivors = surviving_keys(spark.range(10), lambda _: [], KeySpace(partition_bits=10), 40)
+    survivors.explain()
+    assert re.findall(r"Exchange .*, (\d+)\), ", capsys.readouterr().out) == ["257"]
