@@ -29,7 +29,7 @@ SEGMENT_WORDS = 16
 MAX_COLUMNS = 1 << 15
 
 # A task holds the vectors of at most this many passages, and adds up this many in one step.
-_PASSAGES_PER_STEP = 1 << 15
+_PASSAGES_PER_STEP = 1 << 13
 _CACHED_VECTORS = 256
 # The partial results of all tasks are added up in this many parts.
 _SUM_PARTS = 32
@@ -66,20 +66,23 @@ class Passages:
                 part += term_vectors.take(terms, axis=0, out=taken, mode="clip")
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        return sums[place[self.first_segment]] + sums[place[self.first_segment + 1]]
+        return sums.take(place[self.first_segment], axis=0) + sums.take(place[self.first_segment + 1], axis=0)
 
     def gram_times(self, term_vectors: np.ndarray) -> np.ndarray:
         """For each term, the sum over its occurrences of the passage's row of :meth:`times`."""
-        passage_vectors = self.times(term_vectors)
-        covering = np.zeros((len(self.segments), term_vectors.shape[1]), np.float32)
-        covering[self.first_segment] = passage_vectors
-        covering[self.first_segment + 1] += passage_vectors
+        ending = np.zeros((len(self.segments) + 1, term_vectors.shape[1]), np.float32)
+        ending[self.first_segment + 1] = self.times(term_vectors)
+        covering = ending[:-1] + ending[1:]
         places = np.flatnonzero(self.segments)
         postings = np.sort(self.segments.ravel()[places].astype(np.int64) << 32 | places // SEGMENT_WORDS)
         firsts = np.flatnonzero(arrays.starts_run(postings >> 32))
+        sizes, holders = np.diff(firsts, append=len(postings)), postings & 0xFFFFFFFF
         product = np.zeros_like(term_vectors)
-        for term, segments in zip(postings[firsts] >> 32, np.split(postings & 0xFFFFFFFF, firsts[1:])):
-            product[term] = covering.take(segments, axis=0).sum(axis=0)
+        # Most terms are rare. Those that occur equally often are added up side by side.
+        for size in np.unique(sizes):
+            alike = firsts[sizes == size]
+            vectors = covering.take(holders[alike[:, None] + np.arange(size)], axis=0, mode="clip")
+            product[postings[alike] >> 32] = np.ones(size, np.float32) @ vectors
         return product
 
 
