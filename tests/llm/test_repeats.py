@@ -74,6 +74,35 @@ def test_spans_equal_those_of_brute_force(spark, monkeypatch, window, crowded_ab
         assert row["kept_text"] == "".join(gap.decode(errors="ignore") for gap in gaps)
 
 
+def test_suffixes_that_outweigh_the_texts_are_sorted_in_waves_with_equal_spans(spark, monkeypatch):
+    waves, next_wave = [], repeats._next_wave
+
+    def watched(session, first, suffixes, run_bytes, room):
+        waves.append(next_wave(session, first, suffixes, run_bytes, room))
+        return waves[-1]
+
+    monkeypatch.setattr(repeats, "_next_wave", watched)
+    monkeypatch.setattr(repeats, "_MIN_WAVE_BYTES", 1)
+    monkeypatch.setattr(repeats, "_WAVE_SHARE", 2)
+    rows = [(number, edited(prose(number % 20, 300), number, 25)) for number in range(40)]
+    found = results(repeats.remove_repeats(documents(spark, rows, partitions=3)))
+    assert {(row["doc_id"], row["text"]): row["spans"] for row in found} == spans_by_brute_force(rows, 50)
+    assert len(waves) > 1 and [lot for lots, _ in waves for lot in lots] == list(range(repeats._LOTS))
+
+
+def test_waves_without_any_suffix_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_MIN_WAVE_BYTES", 1)
+    rows = [(1, "a" * 3_000), (2, "a" * 60)]
+    found = results(repeats.remove_repeats(documents(spark, rows)))
+    assert {(row["doc_id"], row["text"]): row["spans"] for row in found} == spans_by_brute_force(rows, 50)
+
+
+@pytest.mark.parametrize("text_bytes", [10**9, 10**10, 10**12])
+def test_the_runs_of_a_wave_fit_their_room_at_every_level_of_relays(spark, text_bytes):
+    lots, buckets = repeats._next_wave(spark, 0, text_bytes // 14, 5 * text_bytes, text_bytes)
+    assert 0.5 < 5 * len(lots) / repeats._LOTS * len(buckets.widths) <= 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert results(repeats.remove_repeats(documents(spark, []))) == []
 
