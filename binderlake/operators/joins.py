@@ -21,17 +21,20 @@ MAX_BROADCAST_KEYS = 500_000
 # A Bloom filter has a 64-bit word for every four keys, but no more words than this, about 64 MB.
 _MAX_BLOOM_WORDS = 4_000_000
 
+# A task of :func:`per_key` gets about as many rows as it can sort in memory, and enough to be worth starting.
+_MAX_TASK_ROWS, _MIN_TASK_ROWS = 400_000, 20_000
+
 # Enough sampled rows to tell a key's size to about a tenth of a slice.
 _SAMPLED_ROWS_PER_SLICE = 100
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, on: Sequence[str], total: int | None = None) -> dict[int, int]:
     """The hash of each key that fills more than one slice, with the number of slices it needs.
 
     There cannot be more such keys than slices, however many rows there are. Sizes are estimated from
-    a sample of the key columns. They steer balance only, never a result.
+    a sample of the key columns. They steer balance only, never a result. A known ``total`` spares counting the rows.
     """
-    total = rows.count()
+    total = rows.count() if total is None else total
     slice_rows = _slice_rows(rows.sparkSession, total)
     if total <= slice_rows:
         return {}
@@ -87,6 +90,32 @@ def lookup_join(
     return dealt.join(copied, [*on, "_slice"], how).drop("_slice")
 
 
+def per_key(
+    rows: DataFrame,
+    on: Sequence[str],
+    compute: Callable[[DataFrame], DataFrame],
+    *,
+    keys_like: DataFrame | None = None,
+    when_hot: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """``compute(rows)`` for aggregates and windows that all group by ``on`` and perhaps by more.
+
+    Ordinary keys are shuffled once, to tasks of bounded size, and every step finds its groups in place. Nothing is
+    sorted before that shuffle, and a key's rows stay side by side, where they compress well. Hot keys are left to the
+    finer shuffles of ``compute`` itself, or of ``when_hot`` if that gives the same rows in a way that suits them.
+
+    The rows are counted and sampled at once, or ``keys_like`` if that has about the same keys.
+    """
+    sized = rows if keys_like is None else keys_like
+    total, cores = sized.count(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(total // _MAX_TASK_ROWS + 1, min(total // _MIN_TASK_ROWS, cores))
+    if not (hot := hot_keys(sized, on, total)):
+        return compute(rows.repartition(tasks, *on))
+    is_hot = F.xxhash64(*on).isin(list(hot))
+    ordinary = compute(rows.filter(~is_hot).repartition(tasks, *on))
+    return ordinary.unionByName((when_hot or compute)(rows.filter(is_hot)))
+
+
 def reduce_for_keys(
     rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:

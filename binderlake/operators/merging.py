@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from binderlake.operators.joins import per_key
 from binderlake.operators.selection import union_tagged
 from binderlake.sources.tables import Tables
 
@@ -36,7 +37,8 @@ def card_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def one_row_per_day(card_price: DataFrame) -> DataFrame:
     """Give stored prices a key: of a card's rows for a day, the highest price with the greatest ``printings``."""
-    best = card_price.groupBy("card_id", "date").agg(F.max(F.struct("price", "printings")).alias("best"))
+    highest = F.max(F.struct("price", "printings")).alias("best")
+    best = per_key(card_price, ["card_id"], lambda rows: rows.groupBy("card_id", "date").agg(highest))
     return best.select("card_id", "best.price", "date", "best.printings")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from binderlake.functions.core import any_of
 from binderlake.functions.dates import lenient_date
 from binderlake.functions.money import count_present
+from binderlake.operators.joins import per_key
 from binderlake.operators.prices import FOIL_PATHS, NORMAL_PATH, PATHS, STORES, with_mean_price
 from binderlake.operators.selection import drop_incomplete
 from binderlake.schemas import columns_of
@@ -51,8 +52,12 @@ def daily_feed_prices(quote_feed: DataFrame) -> DataFrame:
     Series are chosen as in a dump, from all that a card was ever quoted in. Quotes are first reduced to the last of
     each series and day, so the windows over a card see at most twelve rows a day, however often it is quoted.
     """
+    listed = usable_quotes(quote_feed).filter(F.col("store").isin(*STORES) & F.col("path").isin(*PATHS))
+    return per_key(listed, ["uuid"], _daily_means, keys_like=quote_feed)
+
+
+def _daily_means(listed: DataFrame) -> DataFrame:
     path, (preferred, fallback) = F.col("path"), FOIL_PATHS
-    listed = usable_quotes(quote_feed).filter(F.col("store").isin(*STORES) & path.isin(*PATHS))
     last_quote = F.max(F.struct("quoted_at", "quote_id", "price"))["price"].alias("quote")
     modes = {
         "is_foil_price": ~F.bool_or(path == NORMAL_PATH).over(Window.partitionBy("uuid")),

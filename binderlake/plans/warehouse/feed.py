@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binderlake.functions.money import to_money
+from binderlake.functions.money import cents, to_money
 from binderlake.functions.text import fill_default
 from binderlake.operators.constraints import PRICE_LIMIT
+from binderlake.operators.joins import per_key
 from binderlake.operators.merging import one_row_per_day
 from binderlake.operators.quotes import daily_feed_prices
 from binderlake.operators.selection import union_all
@@ -28,6 +29,9 @@ REJECTED_FEED = "rejected_feed_prices"
 
 HISTORY_SCHEMA = f"{schema_of('card_price')}, source string, feed_price {STORED_PRICE}"
 
+# No stored price is this many cents away from zero.
+_CENTS_BOUND = 10**8
+
 
 def price_history_from_feed(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge the dumps' prices and the feed's daily prices into the stored ones. The feed only fills gaps."""
@@ -61,7 +65,9 @@ def merge_feed(
     touched, untouched = history.split_months(lambda month: month in months or not is_marked)
     printings = _latest_printings(stored_rows(history).unionByName(dump))
     feed = _arriving(accepted.join(printings, "card_id", "left"), FEED, F.col("price"))
-    merged = store.write("card_price", _best_rows(union_all([stored_rows(touched), dump, feed])), month_of="date")
+    ids = union_all(rows.select("card_id") for rows in (stored_rows(touched), dump, accepted))
+    best = per_key(union_all([stored_rows(touched), dump, feed]), ["card_id"], _best_rows, keys_like=ids)
+    merged = store.write("card_price", best, month_of="date")
     others = load.rejected() | {REJECTED_FEED: judged.filter(~is_accepted)} | (also or {})
     store.publish(store.write_all(others) | {"card_price": untouched + merged})
 
@@ -80,8 +86,14 @@ def _arriving(rows: DataFrame, source: str, feed_price: Column) -> DataFrame:
 
 
 def _latest_printings(rows: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("date", "is_new", "price", "printings"))
-    return rows.filter(F.col("source") != FEED).groupBy("card_id").agg(latest["printings"].alias("printings"))
+    """The ``printings`` of each card's last row by date, newness and price, the feed's aside.
+
+    That order is packed into one integer, since the maximum of a struct would take a sort of the whole history.
+    """
+    age = F.unix_date("date").cast("long") * 2 + F.col("is_new").cast("long")
+    order = age * 2 * _CENTS_BOUND + fill_default(cents("price"), -_CENTS_BOUND)
+    variants = rows.filter(F.col("source") != FEED).groupBy("card_id", "printings").agg(F.max(order).alias("order"))
+    return variants.groupBy("card_id").agg(F.max(F.struct("order", "printings"))["printings"].alias("printings"))
 
 
 def _best_rows(rows: DataFrame) -> DataFrame:
