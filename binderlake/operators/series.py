@@ -68,21 +68,25 @@ def price_in_force(days: DataFrame, card_price: DataFrame) -> DataFrame:
     return calendar.withColumns(carried).filter("asked").select("card_id", "date", *carried)
 
 
-def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, piece: Column) -> DataFrame:
+def with_previous(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, piece: Column, *, mark_last: bool = False
+) -> DataFrame:
     """Add ``previous``: the ``value`` of the row before in a series that may be too long for one task.
 
     ``piece`` cuts every series into stretches and must not decrease along ``order``. Most rows find
     their predecessor within their stretch. Only the two ends of each stretch are then brought
-    together, to pass values across the cuts.
+    together, to pass values across the cuts. ``mark_last`` also adds whether a row ``is_last`` in its series.
     """
     within = Window.partitionBy(*by, "_piece").orderBy(*order)
     across = Window.partitionBy(*by, "_inner_piece").orderBy(*order)
     at_an_end = F.col("_opens") | F.lead(F.lit(False), 1, True).over(within)
+    previous = F.when(F.col("_opens"), F.lag(value).over(across)).otherwise(F.col("previous"))
+    is_last = F.col("_inner_piece").isNull() & F.lead(F.lit(False), 1, True).over(across)
     return (
         rows.withColumn("_piece", piece)
         .withColumns({"previous": F.lag(value).over(within), "_opens": F.row_number().over(within) == 1})
         .withColumn("_inner_piece", F.when(~at_an_end, F.col("_piece")))
-        .withColumn("previous", F.when(F.col("_opens"), F.lag(value).over(across)).otherwise(F.col("previous")))
+        .withColumns({"previous": previous} | ({"is_last": is_last} if mark_last else {}))
         .drop("_piece", "_opens", "_inner_piece")
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from binderlake.functions.dates import time_slot
-from binderlake.operators.joins import key_filter
+from binderlake.operators.joins import key_filter, per_key
 from binderlake.operators.quotes import usable_quotes
 from binderlake.operators.series import with_previous
 from binderlake.sources.tables import Source
@@ -89,19 +89,31 @@ def _advance(batch: Batch) -> DataFrame:
 
 
 def _find_jumps(batch: Batch) -> Changes:
+    """One pass over each series gives both its alerts and its last quote.
+
+    A copy directly follows its quote at the same price, so it raises nothing. Copies are only weeded out of hot
+    series, where they could crowd one stretch.
+    """
     fresh = _advance(batch)
-    newest = batch.share(fresh.groupBy(*_SERIES).agg(F.max(F.struct(*_ARRIVAL, "price")).alias("last")))
-    of_quoted_cards = key_filter(newest.select("uuid").distinct(), "uuid")
-    quotes = fresh.distinct().unionByName(LAST_QUOTES.read(batch.store, of_quoted_cards))
+    quotes = fresh.withColumn("is_fresh", F.lit(True))
+    if LAST_QUOTES.name in batch.store:
+        of_quoted_cards = key_filter(batch.share(fresh.select("uuid").distinct()), "uuid")
+        quotes = quotes.unionByName(LAST_QUOTES.read(batch.store, of_quoted_cards).withColumn("is_fresh", F.lit(False)))
+    compared = per_key(quotes, _SERIES, _compared, keys_like=fresh, when_hot=lambda hot: _compared(hot.distinct()))
+    is_jump, is_newest = F.col("direction").isNotNull(), F.col("is_last") & F.col("is_fresh")
+    notable = batch.share(compared.filter(is_jump | is_newest))
+    return {QUOTE_JUMPS: notable.filter(is_jump), LAST_QUOTES: notable.filter(is_newest)}
+
+
+def _compared(quotes: DataFrame) -> DataFrame:
+    """Add ``previous_price``, the ``direction`` of a jump, and whether the quote ``is_last`` in its series."""
     price, previous = F.col("price"), F.col("previous_price")
     direction = F.when(price >= previous * JUMP_FACTOR, "up").when(price * JUMP_FACTOR <= previous, "down")
-    jumps = (
-        with_previous(quotes, _SERIES, _ARRIVAL, "price", time_slot("received_at", _STRETCH_SECONDS))
+    return (
+        with_previous(quotes, _SERIES, _ARRIVAL, "price", time_slot("received_at", _STRETCH_SECONDS), mark_last=True)
         .withColumnRenamed("previous", "previous_price")
         .withColumn("direction", direction)
-        .filter(F.col("direction").isNotNull())
     )
-    return {QUOTE_JUMPS: jumps, LAST_QUOTES: newest.select(*_SERIES, "last.*")}
 
 
 def _extend_sessions(batch: Batch) -> Changes:
