@@ -10,7 +10,7 @@ from binderlake.operators.selection import union_tagged
 from binderlake.operators.volatility import card_weeks
 from binderlake.plans.dashboard import charts
 from binderlake.plans.warehouse.refresh import Refresh
-from binderlake.schemas import DUMP_TABLES
+from binderlake.schemas import CARD_TABLES, DUMP_TABLES
 from binderlake.session import require_settings, run_together
 from binderlake.sources.database import Database
 from binderlake.sources.dumps import json_folders
@@ -18,13 +18,16 @@ from binderlake.sources.scratch import materialize, scratch_path
 from binderlake.sources.store import TableStore
 from binderlake.sources.tables import Source, Tables, open_tables, replacing
 
+# With more cards than this, the card tables are joined by shuffles and never broadcast.
+MAX_BROADCAST_CARDS = 100_000
+
 
 def write_dashboard(
     spark: SparkSession, warehouse: Source, output: str, keyword_terms: DataFrame | None = None
 ) -> TableStore:
     """Compute all data sets from one state of the warehouse and replace those in ``output`` together."""
     store = TableStore(spark, output)
-    tables = open_tables(spark, warehouse)
+    tables = _with_bounded_broadcasts(open_tables(spark, warehouse))
     if keyword_terms is not None:
         tables = replacing(tables, keyword_terms=keyword_terms)
     # The data sets of a section share their costly first step, and sections run side by side.
@@ -75,6 +78,17 @@ def daily_run(spark: SparkSession, data_dir: str, target: str | None = None) ->
     return published["price_volatility_by_color"]
 
 
+def _with_bounded_broadcasts(tables: Tables) -> Tables:
+    """The tables, with a hint against broadcasts on the card tables if those are large.
+
+    Spark judges a table by its compressed files, which are many times smaller than its rows. It would therefore
+    collect even large card tables whole, and anew for each data set.
+    """
+    if tables["card"].count() <= MAX_BROADCAST_CARDS:
+        return tables
+    return replacing(tables, **{name: tables[name].hint("merge") for name in CARD_TABLES})
+
+
 def _power_section(_: SparkSession, tables: Tables) -> dict[str, DataFrame]:
     scores = materialize(charts.era_scores(tables), "scores")
     return {"power_creep": charts.fitted_scores(scores), "power_creep_curves": charts.score_curves(scores)}
