@@ -46,6 +46,7 @@ SESSIONS = LiveTable(
     "min_price double, max_price double",
     key=("uuid", "first_at"),
     layout=("uuid", "first_at"),
+    gather_by=("uuid",),
 )
 
 
@@ -117,25 +118,36 @@ def _compared(quotes: DataFrame) -> DataFrame:
 
 
 def _extend_sessions(batch: Batch) -> Changes:
-    """Quotes within one slot as long as the gap share a session, so slots stand in for their quotes.
-
-    However often a card is quoted, its number of slots is bounded by the time that has passed.
-    """
+    """New quotes and the ``stored`` sessions within their reach meet in one shuffle by card."""
     fresh = batch.share(unseen_quotes(batch.rows, SEEN_QUOTES.read(batch.store)))
-    slots = fresh.groupBy("uuid", time_slot("quoted_at", SESSION_GAP_SECONDS).alias("slot")).agg(
-        F.min("quoted_at").alias("first_at"),
-        F.max("quoted_at").alias("last_at"),
-        F.count("*").alias("quotes"),
-        F.collect_set("store").alias("stores"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-    )
     gap = timedelta(seconds=SESSION_GAP_SECONDS)
-    reaches = batch.share(slots).groupBy("uuid").agg((F.min("first_at") - gap).alias("since"))
+    reaches = batch.share(fresh.groupBy("uuid").agg((F.min("quoted_at") - gap).alias("since")))
     within_reach = key_filter(reaches, "uuid", also=F.col("last_at") >= F.col("since"))
     is_recent = F.col("last_at") >= reaches.agg(F.min("since")).scalar()
     stored = SESSIONS.read(batch.store, lambda changes: within_reach(changes.filter(is_recent)))
-    return {SEEN_QUOTES: fresh, SESSIONS: _join_spans(slots.unionByName(stored, allowMissingColumns=True), gap)}
+    packed = stored.select("uuid", F.struct(*stored.drop("uuid").columns).alias("stored"))
+    both = fresh.drop("quote_id").unionByName(packed, allowMissingColumns=True)
+    sessions = per_key(both, ["uuid"], lambda rows: _join_spans(_spans(rows), gap), keys_like=fresh)
+    return {SEEN_QUOTES: fresh, SESSIONS: sessions}
+
+
+def _spans(rows: DataFrame) -> DataFrame:
+    """A span for each ``stored`` session, and for each ``slot`` with quotes.
+
+    Quotes within one slot as long as the gap share a session, so slots stand in for their quotes.
+    However often a card is quoted, its number of slots is bounded by the time that has passed.
+    """
+    figures = {
+        "first_at": F.min("quoted_at"),
+        "last_at": F.max("quoted_at"),
+        "quotes": F.count("*"),
+        "stores": F.collect_set("store"),
+        "min_price": F.min("price"),
+        "max_price": F.max("price"),
+    }
+    slot, old_start = time_slot("quoted_at", SESSION_GAP_SECONDS), F.col("stored.first_at")
+    spans = rows.groupBy("uuid", slot.alias("slot"), old_start.alias("old_start"))
+    return spans.agg(*(F.coalesce(F.first("stored")[name], figure).alias(name) for name, figure in figures.items()))
 
 
 def _join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:

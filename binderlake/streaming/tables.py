@@ -26,12 +26,16 @@ class LiveTable:
 
     A batch only writes its own changes, at most one for each key. Readers pick the latest. Parts
     are sorted by ``layout``, so that a scan for some of those values skips the other files and pages.
+
+    ``gather_by`` is a part of the key whose values never have more rows than suit one task. Changes are then
+    shuffled by it alone, which keeps like rows side by side, where they compress well.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     layout: tuple[str, ...] = ()
+    gather_by: tuple[str, ...] = ()
 
     def changes(self, store: TableStore) -> DataFrame:
         """All stored changes, superseded ones included. Unlike :meth:`read` this never needs a shuffle."""
@@ -73,7 +77,8 @@ class LiveTable:
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*(column for column in changes.columns if column not in self.key))
-        latest = changes.groupBy(*self.key).agg(F.max_by(values, SEQUENCE).alias("latest"))
+        gathered = changes.repartition(*self.gather_by) if self.gather_by else changes
+        latest = gathered.groupBy(*self.key).agg(F.max_by(values, SEQUENCE).alias("latest"))
         return latest.select(*self.key, "latest.*").select(changes.columns)
 
 

@@ -53,3 +53,11 @@ def test_jumps_take_one_shuffle_of_the_quotes(spark, tmp_path):
 def test_jumps_of_a_hot_series_are_all_found(spark, tmp_path):
     folder = feed_folder(tmp_path, cards=1)
     assert_same_rows(repricing.stream_quote_jumps(spark, folder), stated_result(folder, "stream_quote_jumps"))
+
+
+def test_sessions_take_one_shuffle_for_copies_and_one_by_card(spark, tmp_path):
+    folder = feed_folder(tmp_path)
+    with tasks_run(spark, tmp_path) as tasks:
+        sessions = repricing.stream_repricing_sessions(spark, folder)
+    assert QUOTES <= shuffled_rows(tasks) < 2.2 * QUOTES
+    assert_same_rows(sessions, stated_result(folder, "stream_repricing_sessions"))
