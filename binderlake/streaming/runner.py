@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from binderlake.schemas import schema_of
-from binderlake.session import require_settings, run_together
+from binderlake.session import require_settings, run_together, tuned
 from binderlake.sources.folders import Folder
 from binderlake.sources.scratch import materialize, scratch_folder, scratch_path
 from binderlake.sources.store import TableStore
@@ -23,6 +23,10 @@ REPLAY_DELIVERIES = 2
 # A delivery of a large table holds about this many input splits for each core of the cluster.
 _SPLITS_PER_CORE = 4
 
+# A task writes to this many deliveries at once and holds one row group for each. By default it would sort all its rows.
+_OPEN_DELIVERIES = 32
+_DELIVERY_FORMAT = {"compression": "zstd", "parquet.block.size": 4 << 20}
+
 # These go to the session of its own that Spark gives each stream. What a batch caches is read a few
 # times and dropped, so it is not worth compressing, and needs no more partitions than its size calls for.
 _BATCH_SETTINGS = {
@@ -113,7 +117,8 @@ def replay(
     target = scratch_path(spark, "replay")
     with scratch_folder(spark) as work:
         pending, inbox = Folder(spark, f"{work}/pending"), Folder(spark, f"{work}/inbox")
-        numbered.write.option("parquet.enable.dictionary", False).partitionBy("delivery").parquet(pending.path)
+        with tuned(spark, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_DELIVERIES}):
+            numbered.write.options(**_DELIVERY_FORMAT).partitionBy("delivery").parquet(pending.path)
         inbox.create()
         for delivery in sorted(pending.names("delivery=*"), key=lambda name: int(name.removeprefix("delivery="))):
             pending.move(delivery, inbox)

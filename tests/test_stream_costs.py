@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from contextlib import contextmanager
 
-from binderlake.streaming import repricing
+from binderlake.streaming import ingest, repricing, runner
 from tests.support import assert_same_rows, quote_row, stated_result, write_tables
 
 QUOTES = 6_000
@@ -61,3 +61,14 @@ def test_sessions_take_one_shuffle_for_copies_and_one_by_card(spark, tmp_path):
         sessions = repricing.stream_repricing_sessions(spark, folder)
     assert QUOTES <= shuffled_rows(tasks) < 2.2 * QUOTES
     assert_same_rows(sessions, stated_result(folder, "stream_repricing_sessions"))
+
+
+def test_deliveries_are_written_without_holding_the_rows_in_a_sort(spark, tmp_path):
+    def drain(quotes, target):
+        return runner.start_stream(quotes, target, lambda batch: {ingest.SEEN_QUOTES: batch.rows})
+
+    with tasks_run(spark, tmp_path) as tasks:
+        store = runner.replay(spark, feed_folder(tmp_path), "quote_feed", drain)
+    (copying,) = (task for task in tasks if task["Output Metrics"]["Records Written"] == QUOTES)
+    assert copying["Peak Execution Memory"] == 0
+    assert ingest.SEEN_QUOTES.read(store).count() == QUOTES
