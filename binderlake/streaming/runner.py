@@ -27,6 +27,11 @@ _SPLITS_PER_CORE = 4
 _OPEN_DELIVERIES = 32
 _DELIVERY_FORMAT = {"compression": "zstd", "parquet.block.size": 4 << 20}
 
+# A task of a replayed batch takes at most this much of a delivery, or of a shuffle. Either is many times as large
+# in memory.
+_TASK_FILE_BYTES = 8 << 20
+_TASK_SHUFFLE_BYTES = 24 << 20
+
 # These go to the session of its own that Spark gives each stream. What a batch caches is read a few
 # times and dropped, so it is not worth compressing, and needs no more partitions than its size calls for.
 _BATCH_SETTINGS = {
@@ -121,12 +126,26 @@ def replay(
             numbered.write.options(**_DELIVERY_FORMAT).partitionBy("delivery").parquet(pending.path)
         inbox.create()
         for delivery in sorted(pending.names("delivery=*"), key=lambda name: int(name.removeprefix("delivery="))):
+            settings = _task_settings(spark, Folder(spark, f"{pending.path}/{delivery}").size())
             pending.move(delivery, inbox)
             arriving = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path)
-            job(arriving, target).awaitTermination()
+            with tuned(spark, settings):
+                job(arriving, target).awaitTermination()
     return TableStore(spark, target)
 
 
+def _task_settings(spark: SparkSession, delivery_bytes: int) -> dict[str, int]:
+    """Settings under which a larger delivery gets more tasks, not larger ones. A small one needs none."""
+    if delivery_bytes <= _TASK_FILE_BYTES:
+        return {}
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * delivery_bytes // _TASK_FILE_BYTES)
+    return {
+        "spark.sql.files.maxPartitionBytes": _TASK_FILE_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _TASK_SHUFFLE_BYTES,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+    }
+
+
 def _delivery_number(rows: DataFrame, at_least: int) -> Column:
     arrival = F.unix_seconds("received_at") if "received_at" in rows.columns else F.unix_date("date").cast("long")
     bounds = rows.withColumn("task", F.spark_partition_id()).agg(F.min(arrival), F.max(arrival), F.max("task"))

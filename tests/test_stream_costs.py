@@ -72,3 +72,15 @@ def test_deliveries_are_written_without_holding_the_rows_in_a_sort(spark, tmp_pa
     (copying,) = (task for task in tasks if task["Output Metrics"]["Records Written"] == QUOTES)
     assert copying["Peak Execution Memory"] == 0
     assert ingest.SEEN_QUOTES.read(store).count() == QUOTES
+
+
+def test_a_large_delivery_gets_more_tasks_and_the_session_keeps_its_settings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "_TASK_FILE_BYTES", 8_000)
+    monkeypatch.setitem(runner._DELIVERY_FORMAT, "parquet.block.size", 4_000)
+    session, folder = spark.newSession(), feed_folder(tmp_path)
+    settings = session.conf.getAll
+    with tasks_run(spark, tmp_path) as tasks:
+        activity = ingest.stream_store_activity(session, folder)
+    assert 0 < max(shuffled_rows([task]) for task in tasks if task["Peak Execution Memory"]) < QUOTES / 4
+    assert session.conf.getAll == settings
+    assert_same_rows(activity, stated_result(folder, "stream_store_activity"))
