@@ -66,17 +66,19 @@ def read_documents(
     )
 
     documents = _with_body(files.filter(~is_large))
-    if large_bytes:
-        pieces = split_documents(large, large_bytes // piece_bytes, piece_bytes)
-        documents = documents.unionByName(pieces, allowMissingColumns=True)
     if with_empty_files:
         # Spark lists files of no length but never reads them.
         empty = paths.join(files.select("path"), "path", "left_anti").withColumn("body", F.lit(""))
         documents = documents.unionByName(empty, allowMissingColumns=True)
     file_id = _file_number()
     if numbers < count:
-        documents = documents.join(_stray_ids(paths, (highest or 0) + 1), "path", "left")
+        # A large file gets its id before it is cut, since a join by path would bring all its pieces into one task.
+        stray_ids = _stray_ids(paths, (highest or 0) + 1)
+        documents, large = documents.join(stray_ids, "path", "left"), large.join(stray_ids, "path", "left")
         file_id = F.coalesce("stray_id", file_id)
+    if large_bytes:
+        pieces = split_documents(large, large_bytes // piece_bytes, piece_bytes)
+        documents = documents.unionByName(pieces, allowMissingColumns=True)
     return _as_documents(documents, file_id)
 
 

@@ -41,6 +41,12 @@ class Folder:
         """The path with its scheme, so that it means the same outside Spark."""
         return self._files.makeQualified(self._locate()).toString()
 
+    @property
+    def resolved_path(self) -> str:
+        """The path of an existing folder, or the one that a mount table such as ``viewfs`` redirects it to."""
+        resolved = self._files.resolvePath(self._locate()).toString()
+        return self.path if resolved == self.qualified_path else resolved
+
     def is_open_to_arrow(self) -> bool:
         """Whether Arrow knows this file system too, so that Python tasks can open its files."""
         try:

@@ -189,6 +189,19 @@ def test_a_large_file_is_read_in_pieces_that_add_up_to_it(spark, tmp_path, piece
     assert {key for piece in pieces for key in piece} == set(whole)
 
 
+def test_a_large_file_without_a_number_stays_spread_over_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    large = json.dumps({"data": {f"key {number}": "x" * 100 for number in range(50)}})
+    for name, body in {"7.json": "{}", "all.json": large, "empty.json": "", "small.json": "{}"}.items():
+        (tmp_path / name).write_text(body)
+    placed = rows_of(read_documents(session, tmp_path, 250).selectExpr("file_id", "spark_partition_id() AS task"))
+    assert Counter(file_id for file_id, _ in placed) == {7: 1, 8: 23, 9: 1, 10: 1}
+    assert max(Counter(placed).values()) < len(placed) / 2
+
+
 @pytest.mark.parametrize(
     ("plan", "rows"),
     [(catalog.read_catalog, 40), (prices.read_prices, 26), (audit_dump_files, 22), (refresh_warehouse, 25)],
