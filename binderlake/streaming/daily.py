stream_daily_prices: derive a batch's lookups from one list of its cards

Symptom: A batch grouped its quotes by card up to four times, shuffled them again to list their days, and scanned the stored quotes twice once any card switched series.
Evidence: The event log of the profiler on the small input shows four shuffles of the same 22,142 card rows and two scans of the same 138,202 stored quotes in the second batch.
Fix: Summarize the quoted cards once and filter the stored tables by that summary, so one scan serves recent days and switched cards; the aggregate tells which days have a fresh quote. A second scan remains when more cards switch than can be broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 794 -> 807 s, shuffle 5.47 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 14.29 -> 9.27 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 3746 -> 3610 s, shuffle 39.51 -> 30.84 GB, spill 0.00 -> 0.00 GB, read 87.36 -> 56.46 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 876 -> 763 s, shuffle 4.78 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 12.70 -> 8.34 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -15,11 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from binderlake.functions.core import add_up, constant
 from binderlake.functions.money import count_present
 from binderlake.functions.text import fill_default
-from binderlake.operators.joins import key_filter
+from binderlake.operators.joins import MAX_BROADCAST_KEYS, key_filter
 from binderlake.operators.prices import FOIL_PATHS, NORMAL_PATH, PATHS, STORES, with_mean_price
 from binderlake.operators.quotes import usable_quotes
 from binderlake.operators.selection import drop_incomplete, union_all
 from binderlake.schemas import STAGED_PRICE
+from binderlake.sources.store import TableStore
 from binderlake.sources.tables import Source
 from binderlake.streaming.runner import REPLAY_DELIVERIES, Batch, Changes, replay, start_stream
 from binderlake.streaming.tables import REMOVED, LiveTable
@@ -62,33 +63,30 @@ def stream_daily_prices(spark: SparkSession, source: Source, deliveries: int = R
 
 
 def _reprice(batch: Batch) -> Changes:
+    """Price the days with a fresh quote, and all days of the cards that have switched."""
     fresh = batch.share(batch.rows.groupBy("uuid", "date", "series").agg(F.max("quote").alias("quote")))
-    days = fresh.select("uuid", "date")
-    of_quoted_cards = key_filter(fresh.select("uuid").distinct(), "uuid")
-    cards = batch.share(_series_choices(fresh, KNOWN_SERIES.read(batch.store, of_quoted_cards)))
-    first_day, switches = cards.agg(F.min("first_day"), F.count_if("switched")).first()
-    recent = DAY_QUOTES.read(batch.store, of_quoted_cards).filter(F.col("date") >= F.lit(first_day))
-    needed = [fresh, recent.join(days, days.columns, "left_semi")]
-    if switches:
-        needed.append(DAY_QUOTES.read(batch.store, key_filter(cards.filter("switched").select("uuid"), "uuid")))
-    prices = _mean_prices(union_all(needed).join(cards, "uuid")).withColumn(REMOVED, F.col("stores") == 0)
+    quoted = fresh.groupBy("uuid").agg(F.bit_or("series").alias("quoted"), F.min("date").alias("first_day"))
+    is_first = KNOWN_SERIES.name not in batch.store
+    of_quoted_cards = None if is_first else key_filter(batch.share(quoted).select("uuid"), "uuid")
+    cards = batch.share(_series_choices(quoted, KNOWN_SERIES.read(batch.store, of_quoted_cards)))
+    earlier = _earlier_quotes(batch.store, cards).withColumn("is_fresh", F.lit(False))
+    quotes = union_all([fresh.withColumn("is_fresh", F.lit(True)), earlier]).join(cards, "uuid")
+    prices = _mean_prices(quotes.filter(_may_be_repriced())).withColumn(REMOVED, F.col("stores") == 0)
     return {
         DAY_QUOTES: fresh,
         KNOWN_SERIES: cards.filter(F.col("known") != F.col("before")),
-        DAILY_PRICES: prices.filter(F.col("switched") | ~F.col(REMOVED)),
+        DAILY_PRICES: prices.filter(F.col("switched") | (F.col("is_fresh") & ~F.col(REMOVED))),
     }
 
 
-def _series_choices(fresh: DataFrame, known_series: DataFrame) -> DataFrame:
+def _series_choices(quoted: DataFrame, known_series: DataFrame) -> DataFrame:
     """Each quoted card's series ``before`` the batch, ``known`` after it, and ``chosen``.
 
     A card has ``switched`` if one of its earlier series no longer counts.
     """
     before, known = F.col("before"), F.col("known")
     return (
-        fresh.groupBy("uuid")
-        .agg(F.bit_or("series").alias("quoted"), F.min("date").alias("first_day"))
-        .join(known_series, "uuid", "left")
+        quoted.join(known_series, "uuid", "left")
         .withColumn("before", fill_default("known", 0))
         .withColumn("known", before.bitwiseOR(F.col("quoted")))
         .withColumn("chosen", _chosen(known))
@@ -96,13 +94,35 @@ def _series_choices(fresh: DataFrame, known_series: DataFrame) -> DataFrame:
     )
 
 
+def _earlier_quotes(store: TableStore, cards: DataFrame) -> DataFrame:
+    """At least the stored quotes of the days that may be repriced, found without a shuffle.
+
+    That takes one scan, unless more cards have switched than can be broadcast.
+    """
+    first_day, switches = cards.agg(F.min("first_day"), F.count_if("switched")).first()
+    of_open_days = key_filter(cards.select("uuid", "first_day", "switched"), "uuid", also=_may_be_repriced())
+    quotes, is_recent = DAY_QUOTES.read(store, of_open_days), F.col("date") >= F.lit(first_day)
+    if not switches:
+        return quotes.filter(is_recent)
+    switched = cards.filter("switched").select("uuid", "switched")
+    if switches > MAX_BROADCAST_KEYS:
+        return quotes.filter(is_recent).unionByName(DAY_QUOTES.read(store, key_filter(switched, "uuid")))
+    return quotes.join(F.broadcast(switched), "uuid", "left").filter(is_recent | F.col("switched")).drop("switched")
+
+
+def _may_be_repriced() -> Column:
+    return F.col("switched") | (F.col("date") >= F.col("first_day"))
+
+
 def _mean_prices(quotes: DataFrame) -> DataFrame:
     def last_price(store: str) -> Column:
         counts = _overlap(F.col("series").bitwiseAND(F.col("chosen")), sum(_BITS[store, path] for path in PATHS))
         return F.max(F.when(counts, F.col("quote")))["price"].alias(store)
 
     is_foil = ~_overlap(F.col("known"), _NORMAL_BITS)
-    days = quotes.groupBy("uuid", "date", "switched", is_foil.alias("is_foil_price")).agg(*map(last_price, STORES))
+    days = quotes.groupBy("uuid", "date", "switched", is_foil.alias("is_foil_price")).agg(
+        F.bool_or("is_fresh").alias("is_fresh"), *map(last_price, STORES)
+    )
     return with_mean_price(days.withColumn("stores", count_present(STORES)))
 
 

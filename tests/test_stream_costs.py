@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import json
 from contextlib import contextmanager
+from functools import partial
 
-from binderlake.streaming import ingest, repricing, runner
-from tests.support import assert_same_rows, quote_row, stated_result, write_tables
+import pytest
+
+from binderlake.operators.joins import key_filter
+from binderlake.streaming import daily, ingest, repricing, runner
+from binderlake.streaming.tables import REMOVED, SEQUENCE
+from tests.support import assert_same_rows, quote_row, rows_of, stated_result, write_tables
 from tests.test_streaming import Feed, sessions_with_counts
 
 QUOTES = 6_000
@@ -82,6 +87,28 @@ def test_a_batch_reads_its_quotes_and_the_stored_sessions_once(spark, tmp_path):
     assert_same_rows(sessions_with_counts(feed.deliver([])), expected)
 
 
+@pytest.mark.parametrize(("max_keys", "scans"), [(100, 1), (1, 1), (0, 2)], ids=["few", "many cards", "many switches"])
+def test_a_switch_shares_the_scan_of_the_stored_quotes(spark, tmp_path, monkeypatch, max_keys, scans):
+    def quote(number: int, uuid: str | None, day: int, path: str = "retail.foil") -> dict:
+        return quote_row(number, number, 1.0 + number, uuid=uuid, path=path, quote_date=f"2026-01-{day:02}")
+
+    monkeypatch.setattr(daily, "MAX_BROADCAST_KEYS", max_keys, raising=False)
+    monkeypatch.setattr(daily, "key_filter", partial(key_filter, max_keys=max_keys))
+    # Made-up quotes: ten days of foil prices, then a switch, a doubled correction, a late copy and unusable ones.
+    first = [quote(number, f"card {number // 10}", number % 10 + 1) for number in range(QUOTES)]
+    second = [quote(QUOTES, "card 0", 9, "retail.normal"), *[quote(QUOTES + 1, "card 99", 5)] * 2, first[57]]
+    second += [quote(QUOTES + 2, None, 1), quote(QUOTES + 3, "card 7", 32)]
+    feed = Feed(spark, tmp_path, "quote_feed", daily.keep_daily_prices)
+    feed.deliver(first)
+    with tasks_run(spark, tmp_path) as tasks:
+        store = feed.deliver(second)
+    assert QUOTES <= rows_read(tasks) < (scans + 0.2) * QUOTES
+    written = daily.DAILY_PRICES.changes(store).filter(f"{SEQUENCE} = 2").groupBy("uuid", REMOVED).count()
+    assert rows_of(written) == [("card 0", False, 1), ("card 0", True, 9), ("card 5", False, 1), ("card 99", False, 1)]
+    expected = stated_result(write_tables(tmp_path, quote_feed=first + second), "stream_daily_prices")
+    assert_same_rows(daily.DAILY_PRICES.read(feed.deliver([])), expected)
+
+
 def test_deliveries_are_written_without_holding_the_rows_in_a_sort(spark, tmp_path):
     def drain(quotes, target):
         return runner.start_stream(quotes, target, lambda batch: {ingest.SEEN_QUOTES: batch.rows})
