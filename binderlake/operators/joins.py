@@ -96,6 +96,7 @@ def per_key(
     compute: Callable[[DataFrame], DataFrame],
     *,
     keys_like: DataFrame | None = None,
+    total: int | None = None,
     when_hot: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``compute(rows)`` for aggregates and windows that all group by ``on`` and perhaps by more.
@@ -104,10 +105,12 @@ def per_key(
     sorted before that shuffle, and a key's rows stay side by side, where they compress well. Hot keys are left to the
     finer shuffles of ``compute`` itself, or of ``when_hot`` if that gives the same rows in a way that suits them.
 
-    The rows are counted and sampled at once, or ``keys_like`` if that has about the same keys.
+    The rows are counted and sampled at once, or ``keys_like`` if that has about the same keys. A known ``total``
+    spares the count, and ``keys_like`` then only needs the rows that can make a key hot.
     """
     sized = rows if keys_like is None else keys_like
-    total, cores = sized.count(), rows.sparkSession.sparkContext.defaultParallelism
+    total = sized.count() if total is None else total
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(total // _MAX_TASK_ROWS + 1, min(total // _MIN_TASK_ROWS, cores))
     if not (hot := hot_keys(sized, on, total)):
         return compute(rows.repartition(tasks, *on))

@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from binderlake.functions.money import cents, to_money
@@ -60,13 +60,16 @@ def merge_feed(
         return store.load(table).withColumns({"source": fill_default("source", STORED), "is_new": F.lit(False)})
 
     history = StoredTable(HISTORY_SCHEMA, store.tables["card_price"].parts)
-    (months,) = dump.select("date").union(accepted.select("date")).agg(F.collect_set(F.trunc("date", "month"))).first()
+    dates = dump.select("date").union(accepted.select("date"))
+    months, arriving = dates.agg(F.collect_set(F.trunc("date", "month")), F.count("*")).first()
     is_marked = "source" in store["card_price"].columns
     touched, untouched = history.split_months(lambda month: month in months or not is_marked)
-    printings = _latest_printings(stored_rows(history).unionByName(dump))
+    printings = _latest_printings(stored_rows(untouched))
     feed = _arriving(accepted.join(printings, "card_id", "left"), FEED, F.col("price"))
-    ids = union_all(rows.select("card_id") for rows in (stored_rows(touched), dump, accepted))
-    best = per_key(union_all([stored_rows(touched), dump, feed]), ["card_id"], _best_rows, keys_like=ids)
+    stored = stored_rows(touched)
+    rows = union_all([stored, dump]).unionByName(feed, allowMissingColumns=True)
+    # The dump and the feed have one price for a card and day, so only stored rows can make a card hot.
+    best = per_key(rows, ["card_id"], _best_rows, keys_like=stored, total=stored.count() + arriving)
     merged = store.write("card_price", best, month_of="date")
     others = load.rejected() | {REJECTED_FEED: judged.filter(~is_accepted)} | (also or {})
     store.publish(store.write_all(others) | {"card_price": untouched + merged})
@@ -85,19 +88,38 @@ def _arriving(rows: DataFrame, source: str, feed_price: Column) -> DataFrame:
     return rows.withColumns({"source": F.lit(source), "feed_price": feed_price, "is_new": F.lit(True)})
 
 
-def _latest_printings(rows: DataFrame) -> DataFrame:
-    """The ``printings`` of each card's last row by date, newness and price, the feed's aside.
+def _recency() -> Column:
+    """The order of rows by date, newness and price.
 
-    That order is packed into one integer, since the maximum of a struct would take a sort of the whole history.
+    It is packed into one integer, since the maximum of a struct would take a sort of the whole history.
     """
     age = F.unix_date("date").cast("long") * 2 + F.col("is_new").cast("long")
-    order = age * 2 * _CENTS_BOUND + fill_default(cents("price"), -_CENTS_BOUND)
-    variants = rows.filter(F.col("source") != FEED).groupBy("card_id", "printings").agg(F.max(order).alias("order"))
-    return variants.groupBy("card_id").agg(F.max(F.struct("order", "printings"))["printings"].alias("printings"))
+    return age * 2 * _CENTS_BOUND + fill_default(cents("price"), -_CENTS_BOUND)
+
+
+def _latest_printings(rows: DataFrame) -> DataFrame:
+    """The ``printings`` and ``recency`` of each card's last row, the feed's aside."""
+    others = rows.filter(F.col("source") != FEED)
+    variants = others.groupBy("card_id", "printings").agg(F.max(_recency()).alias("recency"))
+    latest = variants.groupBy("card_id").agg(F.max(F.struct("recency", "printings")).alias("latest"))
+    return latest.select("card_id", "latest.*")
 
 
 def _best_rows(rows: DataFrame) -> DataFrame:
-    best = F.max(F.struct((F.col("source") != FEED).alias("is_from_dump"), "is_new", "price", "printings", "source"))
-    feed_price = F.coalesce(F.max(F.when(F.col("is_new"), F.col("feed_price"))), F.max("feed_price"))
-    days = rows.groupBy("card_id", "date").agg(best.alias("best"), feed_price.alias("feed_price"))
-    return days.select("card_id", "best.price", "date", "best.printings", "best.source", "feed_price")
+    """One row for each card and day. A new one from the feed gets the ``printings`` of its card's latest other row.
+
+    That row is among ``rows``, or else the feed's row brings its ``recency`` and ``printings`` from the other months.
+    """
+    is_from_dump, is_new = F.col("source") != FEED, F.col("is_new")
+    recency = F.when(is_from_dump, _recency()).otherwise(F.col("recency"))
+    days = rows.groupBy("card_id", "date").agg(
+        F.max(F.struct(is_from_dump.alias("is_from_dump"), "is_new", "price", "printings", "source")).alias("best"),
+        F.coalesce(F.max(F.when(is_new, F.col("feed_price"))), F.max("feed_price")).alias("feed_price"),
+        F.max(F.when(is_from_dump | is_new, F.struct(recency, "printings"))).alias("latest"),
+    )
+    inherited = F.max("latest").over(Window.partitionBy("card_id"))["printings"]
+    return (
+        days.select("card_id", "date", "best.*", "feed_price", "latest")
+        .withColumn("printings", F.when(is_new & ~is_from_dump, inherited).otherwise(F.col("printings")))
+        .select("card_id", "price", "date", "printings", "source", "feed_price")
+    )
