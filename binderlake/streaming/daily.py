stream_daily_prices: sort narrower rows when pricing days

Symptom: Marking fresh quotes widened the rows that the daily aggregate sorts.
Evidence: Under the profiler on the large input, peak task memory rose from 101 to 118 MB in that stage.
Fix: Combine a quote's series and its card's choice into one column before the sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 794 -> 807 s, shuffle 5.47 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 14.29 -> 9.27 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 3746 -> 3610 s, shuffle 39.51 -> 30.84 GB, spill 0.00 -> 0.00 GB, read 87.36 -> 56.46 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 876 -> 763 s, shuffle 4.78 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 12.70 -> 8.34 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -116,11 +116,13 @@ def _may_be_repriced() -> Column:
 
 def _mean_prices(quotes: DataFrame) -> DataFrame:
     def last_price(store: str) -> Column:
-        counts = _overlap(F.col("series").bitwiseAND(F.col("chosen")), sum(_BITS[store, path] for path in PATHS))
+        counts = _overlap(F.col("counted"), sum(_BITS[store, path] for path in PATHS))
         return F.max(F.when(counts, F.col("quote")))["price"].alias(store)
 
     is_foil = ~_overlap(F.col("known"), _NORMAL_BITS)
-    days = quotes.groupBy("uuid", "date", "switched", is_foil.alias("is_foil_price")).agg(
+    # One column in place of two keeps the rows narrow, which the aggregate has to sort.
+    narrow = quotes.withColumn("counted", F.col("series").bitwiseAND(F.col("chosen")))
+    days = narrow.groupBy("uuid", "date", "switched", is_foil.alias("is_foil_price")).agg(
         F.bool_or("is_fresh").alias("is_fresh"), *map(last_price, STORES)
     )
     return with_mean_price(days.withColumn("stores", count_present(STORES)))
